@@ -1,0 +1,7 @@
+-- uses: top_visit_count, employee_statuses, prior_year_fines, community_service_roster
+SELECT max_visits,
+    (SELECT count(*) FROM employees) AS employees,
+    (SELECT count(*) FROM employee_statuses) AS credential_rows,
+    (SELECT count(*) FROM prior_year_fines) AS fine_rows,
+    (SELECT count(*) FROM community_service_roster) AS roster_rows
+FROM top_visit_count
