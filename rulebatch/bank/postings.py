@@ -86,7 +86,7 @@ def payment_versions(postings: DataFrame) -> DataFrame:
         .running_sums(version_no=F.lit(1))
         .following(valid_to=F.col("posted_at"))
     )
-    return versions.rows().withColumnRenamed("posted_at", "valid_from")
+    return versions.rows().drop("payment_before").withColumnRenamed("posted_at", "valid_from")
 
 
 def installment_payment_history(

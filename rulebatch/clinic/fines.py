@@ -138,6 +138,10 @@ def late_payment_fines(
     output: str | None = None,
     as_of: date = AS_OF,
     rules: FineRules = FineRules(),
+    strict: bool = False,
 ) -> DataFrame:
-    """Fine last year's late payments and refresh ``late_payments``. An empty run keeps the table."""
-    return reload_fines(Extracts(spark, source), Store(spark, output), as_of, rules).rows
+    """Fine last year's late payments and refresh ``late_payments``.
+
+    A run without fines keeps the old table, and fails if ``strict``.
+    """
+    return reload_fines(Extracts(spark, source), Store(spark, output), as_of, rules).result(strict)

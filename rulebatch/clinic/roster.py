@@ -149,10 +149,11 @@ def community_service_roster(
     output: str | None = None,
     as_of: date = AS_OF,
     email_domain: str = RosterRules.email_domain,
+    strict: bool = False,
 ) -> DataFrame:
     """Post every doctor below last year's top visit count, and recreate ``service_roster``.
 
-    Returns the roster even if its checks failed and the table was kept as it was.
+    Unless ``strict``, it returns the roster even if its checks failed and the old table was kept.
     """
     rules = RosterRules(email_domain=email_domain)
-    return reload_roster(Extracts(spark, source), Store(spark, output), as_of, rules).rows
+    return reload_roster(Extracts(spark, source), Store(spark, output), as_of, rules).result(strict)

@@ -23,7 +23,7 @@ LOAN_DEFAULT_RISK = RiskModel(
     key="loan_id",
     outcome="defaulted",
     categories=("product_code", "type_code"),
-    numbers=("log_amount", "log_term", "late_before", "punctual_before"),
+    numbers=("log_amount", "log_term", "late_share"),
 )
 
 
@@ -44,9 +44,11 @@ def loan_examples(
     fallen_due = installments.where(F.col("due_on") < score_before)
     late = unpaid_on(F.col("due_on")).cast("int")
     movements = lookup(fallen_due, dated_loans(loans), ["loan_id"], spread_by="installment_no").select(
-        "client_id", F.col("due_on").alias("moved_on"), late.alias("late"), (1 - late).alias("punctual")
+        "client_id", F.col("due_on").alias("moved_on"), late.alias("late"), F.lit(1).alias("due")
     )
-    measures = {f"{kind}_before": F.log1p(sum_before(kind)) for kind in ("late", "punctual")}
+    # A share, since plain counts grow with the age of the book and would make later loans look safer.
+    late_before, due_before = sum_before("late"), sum_before("due")
+    measures = {"late_share": (late_before + 1) / (due_before + 3)}
     records = history_at_request(loans, movements, measures).select("loan_id", *measures)
     requested = (
         loans.where(F.col("requested_on") < score_before)

@@ -13,6 +13,10 @@ from rulebatch.sources.tables import Load, Notes, Table
 log = logging.getLogger(__name__)
 
 
+class LoadRefused(RuntimeError):
+    """A load failed its check, and the table was kept as it was."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """How a checked load ended. ``rows`` are the produced rows as written, published or not."""
@@ -25,6 +29,12 @@ class LoadReport:
     def published(self) -> bool:
         return self.outcome == "published"
 
+    def result(self, strict: bool) -> DataFrame:
+        """The produced rows. If ``strict``, a refusal is an error, which a scheduler will notice."""
+        if strict and not self.published:
+            raise LoadRefused(f"{self.outcome}: {self.measures}")
+        return self.rows
+
 
 def guarded_load(
     table: Table,

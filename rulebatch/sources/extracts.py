@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulebatch.sources.files import Files
 from rulebatch.sources.schemas import SCHEMAS
 
 # The process date that jobs use unless told otherwise: the day after the current extracts end.
@@ -50,6 +51,11 @@ class Extracts:
         # A file stream refuses the path of a single file, but accepts a glob that matches it.
         return reader.parquet(self._path("{" + name + "}"))
 
+    def delivered(self) -> list[str]:
+        """The extracts that the folder holds. A job needs only those that it reads."""
+        files = Files(self.spark, self.folder)
+        return [name for name in SCHEMAS if files.exists(self._path(name))]
+
     def verify(self, *names: str) -> None:
         """Refuse extracts stored under another schema, whose missing columns would read as null."""
         for name in names:

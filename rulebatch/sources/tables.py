@@ -67,10 +67,16 @@ class Load:
 @dataclass
 class _Version:
     number: int = 0
+    spec: dict[str, object] = field(default_factory=dict)
     parts: dict[str, str] = field(default_factory=dict)
     stamps: dict[str, int] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
 
+    @classmethod
+    def latest(cls, files: Files, path: str) -> "_Version":
+        name = files.last_name(f"{path}/versions/*.json")
+        return cls(**json.loads(files.read_text(f"{path}/versions/{name}"))) if name else cls()
+
 
 class Table:
     """A result table: named parts, each of them one published load."""
@@ -131,6 +137,7 @@ class Table:
         """Show staged loads to readers in one step. Each replaces the part with its name."""
         version = self._current()
         version.number += 1
+        version.spec = asdict(self.spec)
         if not keep_others:
             version.parts.clear()
         version.parts.update({name: load.folder for name, load in parts.items()})
@@ -182,10 +189,7 @@ class Table:
         return Load(folder, self._scan([folder]), {"rows": rows})
 
     def _current(self) -> _Version:
-        name = self._files.last_name(f"{self.path}/versions/*.json")
-        if name is None:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/versions/{name}")))
+        return _Version.latest(self._files, self.path)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [self.load_path(folder) for folder in folders]
@@ -208,6 +212,13 @@ class Store:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder}/{spec.name}", spec)
 
+    def read(self, name: str) -> DataFrame:
+        """A published table by its name alone, under the schema with which it was last written."""
+        spec = _Version.latest(Files(self.spark, self.folder), f"{self.folder}/{name}").spec
+        if not spec:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return self[TableSpec(**spec)].read()
+
     def stage_routed(
         self, rows: DataFrame, route: Column, targets: Mapping[str, TableSpec]
     ) -> dict[str, Load]:

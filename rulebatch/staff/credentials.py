@@ -111,11 +111,13 @@ def employee_credentials(
     output: str | None = None,
     as_of: date = AS_OF,
     rules: CredentialRules = CredentialRules(),
+    strict: bool = False,
 ) -> DataFrame:
     """Derive all usernames and initial passwords, and refresh ``credentials`` if the counts agree.
 
-    Returns the derived rows even if the table was kept as it was.
+    Unless ``strict``, it returns the derived rows even if the table was kept as it was.
     """
     extracts = Extracts(spark, source)
     employees, statuses = extracts["employees"], extracts.codes("marital_status")
-    return reload_credentials(Store(spark, output), employees, statuses, as_of, rules).rows
+    report = reload_credentials(Store(spark, output), employees, statuses, as_of, rules)
+    return report.result(strict)

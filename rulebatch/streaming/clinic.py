@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import FineRules, finable_bills, paid_late, with_fine
@@ -111,12 +111,11 @@ def stream_visit_payment_match(
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[VISIT_VERDICTS]
 
-    def timed(name: str, time: str, *columns: str) -> DataFrame:
-        # Watermarks need instants. Read as UTC, the wall-clock times have no daylight-saving jumps.
-        instant = F.concat(F.col("recorded_at").cast("string"), F.lit("Z")).cast("timestamp")
-        rows = extracts.stream(name, pace.files_per_batch)
-        rows = rows.select("visit_id", *columns, instant.alias(time))
-        return rows.withWatermark(time, f"{disorder_days} days")
+    def timed(name: str, side: str, *columns: str) -> DataFrame:
+        recorded_at = F.col("recorded_at")
+        times = recorded_at.alias(f"{side}_clock"), recorded_at.cast("timestamp").alias(f"{side}_time")
+        rows = extracts.stream(name, pace.files_per_batch).select("visit_id", *columns, *times)
+        return rows.withWatermark(f"{side}_time", f"{disorder_days} days")
 
     def store_verdicts(events: DataFrame, stamp: Stamp) -> None:
         flagged = events.withColumn("matched", F.isnotnull("paid_on"))
@@ -124,17 +123,23 @@ def stream_visit_payment_match(
         verdicts = latest_per_key(flagged, ["visit_id"], ["matched"])
         add_once(table, verdicts.withColumn("status", status.otherwise("on_time")), stamp)
 
-    visits = timed("visits", "visit_time", "patient_id")
-    paid = timed("payments", "payment_time", "due_on", "paid_on").dropna(subset="paid_on")
+    visits = timed("visits", "visit", "patient_id")
+    paid = timed("payments", "payment", "due_on", "paid_on").dropna(subset="paid_on")
     paid = paid.distinct().withColumnRenamed("visit_id", "paid_visit")
-    visit_time, reach = F.col("visit_time"), timedelta(days=match_days)
-    matches = visits.join(
-        paid,
-        (F.col("visit_id") == F.col("paid_visit"))
-        & F.col("payment_time").between(visit_time - reach, visit_time + reach),
-    )
+    # Watermarks need instants, which shift with daylight saving. So the wall-clock times decide on
+    # a match, and the instants, with a day to spare, only tell Spark when to forget a row.
+    same_visit = F.col("visit_id") == F.col("paid_visit")
+    matches = visits.join(paid, same_visit & _near("clock", match_days) & _near("time", match_days + 1))
     events = union_all(
-        [matches.select("visit_id", "patient_id", "due_on", "paid_on"), visits.drop("visit_time")]
+        [
+            matches.select("visit_id", "patient_id", "due_on", "paid_on"),
+            visits.select("visit_id", "patient_id"),
+        ]
     )
     run_stream("visit_payment_match", events, store, store_verdicts, pace)
     return table.read().drop("matched")
+
+
+def _near(kind: str, days: int) -> Column:
+    visit, reach = F.col(f"visit_{kind}"), timedelta(days=days)
+    return F.col(f"payment_{kind}").between(visit - reach, visit + reach)
