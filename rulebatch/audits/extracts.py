@@ -1,6 +1,6 @@
 """What is wrong with the extracts themselves: broken rules, control totals and dangling keys."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.functions.money import total
@@ -40,6 +40,13 @@ PRIMARY_KEYS = {
     "doctors": "national_id",
     "visits": "visit_id",
 }
+# The feeds, with the day on which something happened and the time at which it was recorded.
+FEED_TIMES = {
+    "loans": ("requested_on", "recorded_at"),
+    "installment_postings": ("paid_on", "posted_at"),
+    "visits": ("visited_on", "recorded_at"),
+    "payments": ("paid_on", "recorded_at"),
+}
 
 
 def source_constraint_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -94,7 +101,8 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     counts = ["row_count", "filled", "distinct_values"]
     schema = "slot int, table_name string, column_name string, is_date boolean"
     profile = report_frame(spark, columns, schema).join(totals, "slot", "left").fillna(0, counts)
-    return profile.select("table_name", "column_name", *counts, *map(as_text, ("lowest", "highest")))
+    ends = as_text("lowest"), as_text("highest")
+    return profile.select("table_name", "column_name", *counts, *ends)
 
 
 def broken_reference_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -133,6 +141,25 @@ def broken_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     return audited.join(totals, "slot", "left").drop("slot").fillna(0)
 
 
+def recording_lag_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Show how complete each feed is after each number of days, to time the year-end runs."""
+    extracts = Extracts(spark, source)
+    lags = union_all(
+        extracts[table]
+        .dropna(subset=happened)
+        .dropDuplicates([REDELIVERED[table]])
+        .select(
+            F.lit(table).alias("table_name"),
+            F.greatest(F.datediff(recorded, happened), F.lit(0)).alias("lag_days"),
+        )
+        for table, (happened, recorded) in FEED_TIMES.items()
+    )
+    feed, rows = Window.partitionBy("table_name"), F.sum("row_count")
+    complete = rows.over(feed.orderBy("lag_days")) / rows.over(feed)
+    counts = lags.groupBy("table_name", "lag_days").agg(F.count("*").alias("row_count"))
+    return counts.withColumn("share_recorded", complete)
+
+
 def _is_empty(name: str) -> Column:
     return F.isnull(name) | (F.col(name) == "")
 

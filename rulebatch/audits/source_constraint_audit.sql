@@ -30,4 +30,6 @@ WITH people AS (
 )
 SELECT table_name, rule, checked_rows, violations
 FROM (SELECT * FROM person_counts UNION ALL BY NAME SELECT * FROM dated_counts)
-UNPIVOT (violations FOR rule IN (name_missing, id_missing, name_too_long, date_missing, key_repeated))
+UNPIVOT (
+    violations FOR rule IN (name_missing, id_missing, name_too_long, date_missing, key_repeated)
+)

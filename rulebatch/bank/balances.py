@@ -71,7 +71,7 @@ def history_at_request(
 
 
 def client_debt_at_request(spark: SparkSession, source: str, recent_days: int = 365) -> DataFrame:
-    """Give, for every loan, what its client had borrowed and still owed on the day of the request."""
+    """Give, for every loan, what its client had borrowed and still owed on the request's day."""
     extracts = Extracts(spark, source)
     loans = extracts["loans"]
     owed = lookup(

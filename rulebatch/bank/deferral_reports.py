@@ -95,3 +95,24 @@ def deferral_cash_flow_shift(
         total(amount * after, INSTALLMENT_TOTAL).alias("amount_after"),
         total(F.when(amount.isNull(), after), "bigint").alias("unpriced_after"),
     )
+
+
+def deferral_costs_by_product(
+    spark: SparkSession, source: str, as_of: date = AS_OF, rules: DeferralRules = DeferralRules()
+) -> DataFrame:
+    """Weigh the interest that the pending deferrals earn against what they write off.
+
+    Also counts the real payments that a write-off would overwrite, which someone should look at.
+    """
+    amount, added = F.col("last.amount"), F.col("rows_added")
+    interest = with_interest(amount, F.col("factor")) - amount
+    was_paid = F.isnotnull("last.paid_on")
+    granted = pending_decisions(Extracts(spark, source), as_of, rules).where(is_granted())
+    return granted.groupBy("product_code").agg(
+        F.count("*").alias("requests"),
+        F.sum(added).alias("installments_added"),
+        total(F.when(interest.isNull(), added), "bigint").alias("unpriced_installments"),
+        total(interest * added, INSTALLMENT_TOTAL).alias("interest_earned"),
+        total(F.when(settles() & ~was_paid, amount), INSTALLMENT_TOTAL).alias("written_off"),
+        F.count_if(settles() & was_paid).alias("payments_overwritten"),
+    )

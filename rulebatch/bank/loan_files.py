@@ -92,7 +92,7 @@ def loan_file_ingest(spark: SparkSession, source: str, output: str | None = None
 def loan_book_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert new and restated loans from the loan files into ``loan_book``. The latest line wins.
 
-    The book starts from the loans extract. Returns it as stored, with what this run did to each loan.
+    The book starts from the loans extract. Returns it as stored, with this run's action per loan.
     """
     store = Store(spark, output)
     book = store[LOAN_BOOK]

@@ -11,7 +11,7 @@ from rulebatch.functions.dates import in_prior_year, year_start
 from rulebatch.functions.money import whole_units
 from rulebatch.functions.text import blank_padded_id, full_name
 from rulebatch.operators.checks import match_problem
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import merge_action
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
@@ -84,7 +84,7 @@ def with_points(
 ) -> DataFrame:
     """Add the client's columns and ``points`` to the totals of clients with a listed type."""
     points = rules.points(F.col("total_requested"), F.col("type_name"))
-    typed = clients.join(client_types, "type_code")
+    typed = join_codes(clients, client_types)
     return totals.join(typed, "client_id").withColumn("points", points)
 
 
@@ -200,7 +200,8 @@ def client_points_late_merge(
     touched = clients.join(late_totals, "client_id", "left_semi")
     table.add(client_points(touched, types, loans, as_of, rules))
 
-    action = merge_action(F.isnotnull("old"), F.col("old.total_requested"), F.col("total_requested"))
+    old = F.col("old")
+    action = merge_action(old.isNotNull(), old["total_requested"], F.col("total_requested"))
     merged = table.read().join(before, "client_id", "left")
     return merged.select(
         "client_id",

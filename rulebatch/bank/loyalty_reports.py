@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.bank.loyalty import LoyaltyRules, prior_year_points, prior_year_totals, yearly_totals
 from rulebatch.functions.dates import in_period, year_start
 from rulebatch.functions.money import total
 from rulebatch.operators.checks import match_problem
+from rulebatch.operators.joins import join_codes
 from rulebatch.operators.keyed import first_per_key
 from rulebatch.sources.extracts import AS_OF, Extracts
 
@@ -18,9 +19,8 @@ def client_lookup_audit(spark: SparkSession, source: str, as_of: date = AS_OF) -
     extracts = Extracts(spark, source)
     types = extracts.codes("client_type").select("type_code", F.lit(True).alias("listed"))
     per_id = (
-        extracts["bank_clients"]
+        join_codes(extracts["bank_clients"], types, "left")
         .dropna(subset="national_id")
-        .join(types, "type_code", "left")
         .join(prior_year_totals(extracts["loans"], as_of), "client_id", "left")
         .groupBy("national_id")
         .agg(
@@ -41,11 +41,14 @@ def loyalty_tier_migration(
     extracts = Extracts(spark, source)
     years = {f"requested_{year}": year for year in (as_of.year - 2, as_of.year - 1)}
     both_years = in_period("requested_on", year_start(as_of, -2), year_start(as_of))
-    requested = F.coalesce("total_requested", F.lit(0))
+
+    def requested_in(year: int) -> Column:
+        return F.when(F.col("loan_year") == year, F.coalesce("total_requested", F.lit(0)))
+
     totals = (
         yearly_totals(extracts["loans"].where(both_years))
         .groupBy("client_id")
-        .agg(*(F.sum(F.when(F.col("loan_year") == y, requested)).alias(n) for n, y in years.items()))
+        .agg(*(F.sum(requested_in(year)).alias(name) for name, year in years.items()))
     )
     from_tier, to_tier = (
         F.coalesce(rules.by_tier(F.col(name), "low", "middle", "high"), F.lit("none"))

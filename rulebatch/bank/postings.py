@@ -56,9 +56,9 @@ def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None
     schedule, quarantine = store[SCHEDULE], store[UNMATCHED_POSTINGS]
     rows = schedule.read()
     if not quarantine.has(stamp):
-        distinct = postings.dropDuplicates(["posting_id"])
+        distinct, known = postings.dropDuplicates(["posting_id"]), rows.select(*KEY)
         unmatched = lookup(
-            distinct, rows.select(*KEY), KEY, "left_anti", spread_by="posting_id", keys_from=postings
+            distinct, known, KEY, "left_anti", spread_by="posting_id", keys_from=postings
         )
         log.info("%s postings quarantined", quarantine.add(unmatched, stamp).measures["rows"])
     if not schedule.has(stamp):
@@ -69,7 +69,7 @@ def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None
 def installment_payment_merge(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Update the stored schedule's payment fields from the feed, corrections and reversals included."""
+    """Update the stored schedule's payment fields from the feed, with corrections and reversals."""
     extracts, store = Extracts(spark, source), Store(spark, output)
     schedule = open_schedule(extracts, store)
     apply_postings(store, extracts["installment_postings"])

@@ -33,7 +33,9 @@ def decisions_in_order(
 ) -> OrderedGroups:
     """Decide every request and line them up by loan. ``loans`` is ``deferrable_loans``."""
     distinct = requests.select("request_id", "loan_id", "n", "requested_at").distinct()
-    joined = lookup(distinct, loans, ["loan_id"], "left", spread_by="request_id", keys_from=requests)
+    joined = lookup(
+        distinct, loans, ["loan_id"], "left", spread_by="request_id", keys_from=requests
+    )
     return OrderedGroups.of(decide(joined, F.lit(False), rules), ["loan_id"], order)
 
 
@@ -60,7 +62,7 @@ def deferral_replay(
 ) -> DataFrame:
     """Replay all deferral requests in time order, as running the job once per request would.
 
-    Returns the installments that were marked paid or added, the latter with the request that did it.
+    Returns the installments that were marked paid or added, the latter with their request.
     """
     extracts = Extracts(spark, source)
     loans = deferrable_loans(

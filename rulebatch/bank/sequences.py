@@ -18,7 +18,7 @@ _BLOCK_BITS = 16
 
 
 def schedule_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Find schedules that are unsafe to extend: missing numbers or values, or dates out of order."""
+    """Find schedules that are unsafe to extend: missing numbers or values, dates out of order."""
     number, due_on = F.col("installment_no"), F.col("due_on")
     in_block = Window.partitionBy("loan_id", "block").orderBy(number)
     blocks = (
@@ -62,7 +62,7 @@ def late_installment_streaks(
     late = _in_blocks(Extracts(spark, source)["installments"]).where(
         (F.col("due_on") < as_of) & unpaid_on(F.col("due_on"))
     )
-    # Along a run, the number and the count of late rows rise together, so their difference names it.
+    # Along a run, the number and the count of late rows rise together. Their difference names it.
     place = F.row_number().over(Window.partitionBy("loan_id", "block").orderBy(number))
     pieces = (
         late.withColumn("run", number.cast("bigint") - place)

@@ -15,7 +15,8 @@ Query = Callable[..., DataFrame]
 def queries_in(area: str) -> dict[str, Query]:
     """An area's public functions that need nothing but ``spark`` and the ``source`` folder."""
     package = import_module(f"{__package__}.{area}")
-    modules = (import_module(f"{package.__name__}.{m.name}") for m in iter_modules(package.__path__))
+    found = iter_modules(package.__path__, f"{package.__name__}.")
+    modules = (import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="folder of the extracts")
     run.add_argument("--output", required=True, help="folder of the result tables")
     run.add_argument(
-        "--as-of", type=date.fromisoformat, default=date.today(), help="process date (default: today)"
+        "--as-of", type=date.fromisoformat, default=date.today(), help="process date, else today"
     )
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one batch")

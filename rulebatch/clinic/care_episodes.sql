@@ -5,7 +5,8 @@ WITH gaps AS (
     FROM unique_visits
     WHERE patient_id IS NOT NULL AND visited_on IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY patient_id ORDER BY visited_on) AS episode
+    SELECT *,
+        count(*) FILTER (gap > 30) OVER (PARTITION BY patient_id ORDER BY visited_on) AS episode
     FROM gaps
 )
 SELECT patient_id, min(visited_on) AS started_on, max(visited_on) AS ended_on,

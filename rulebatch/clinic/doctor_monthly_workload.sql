@@ -8,7 +8,8 @@ WITH months AS (
         count(visit_id) AS trailing_visits
     FROM months
     LEFT JOIN unique_visits v
-        ON v.doctor_id = national_id AND date_diff('month', visited_on, month_start) BETWEEN 0 AND 11
+        ON v.doctor_id = national_id
+        AND date_diff('month', visited_on, month_start) BETWEEN 0 AND 11
     GROUP BY national_id, month_start, unit_code
 )
 SELECT *,

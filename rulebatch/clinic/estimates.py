@@ -61,7 +61,7 @@ def approx_heavy_visit_keys(
     ids = Extracts(spark, source)["visits"].select("doctor_id", "patient_id")
     # One task merges the summaries, so there is one for each core and not for each input split.
     summaries = ids.coalesce(spark.sparkContext.defaultParallelism)
-    candidates = summaries.freqItems(ids.columns, min_share * 0.8).first()
+    candidates = summaries.freqItems(ids.columns, min_share / 2).first()
     cells = []
     for name, frequent in zip(ids.columns, candidates, strict=True):
         value = F.col(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rulebatch.functions.dates import in_prior_year, whole_years
 from rulebatch.functions.money import FINE, FINE_TOTAL, total
 from rulebatch.functions.text import full_name
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.tables import Store, TableSpec
@@ -56,7 +56,8 @@ class FineRules:
     )
 
     def daily_rate(self, specialty: Column) -> Column:
-        return F.coalesce(*(F.when(specialty.isin(*codes), rate) for codes, rate in self.daily_rates))
+        rates = (F.when(specialty.isin(*codes), rate) for codes, rate in self.daily_rates)
+        return F.coalesce(*rates)
 
     def age_factor(self, age: Column) -> Column:
         return F.coalesce(*(F.when(age <= band.max_age, band.factor) for band in self.age_bands))
@@ -77,9 +78,15 @@ def load_order() -> list[Column]:
 
 
 def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each bill once, with its visit. Dropping the repeats and joining share one shuffle."""
-    bills, seen = (rows.drop("recorded_at").dropDuplicates(["visit_id"]) for rows in (payments, visits))
-    return bills.join(seen, "visit_id")
+    """Each bill once, with its visit.
+
+    A few bills, such as a stream's batch, are broadcast, and the visits are only scanned. Otherwise
+    dropping the repeats and joining share one shuffle of each side.
+    """
+    bills = payments.drop("recorded_at").dropDuplicates(["visit_id"])
+    if is_small(bills):
+        return F.broadcast(bills).join(visits, "visit_id").dropDuplicates(["visit_id"])
+    return bills.join(visits.dropDuplicates(["visit_id"]), "visit_id")
 
 
 def patient_bills(
@@ -87,7 +94,7 @@ def patient_bills(
 ) -> DataFrame:
     """The bills that can be fined: those with a visit, a known patient and a listed specialty."""
     visits = visits.withColumnRenamed("patient_id", "national_id")
-    bills = billed_visits(payments, visits).join(specialties, "specialty_code")
+    bills = join_codes(billed_visits(payments, visits), specialties)
     return lookup(bills, patients, ["national_id"], spread_by="visit_id", keys_from=visits)
 
 
@@ -128,7 +135,10 @@ def reload_fines(
 ) -> LoadReport:
     """Replace ``late_payments`` unless there are no fines. Also reports null and total fines."""
     fines = prior_year_fines(extracts, as_of, rules).withColumn("full_name", full_name())
-    measures = {"null_fines": F.count_if(F.isnull("fine")), "total_fines": total("fine", FINE_TOTAL)}
+    measures = {
+        "null_fines": F.count_if(F.isnull("fine")),
+        "total_fines": total("fine", FINE_TOTAL),
+    }
     return guarded_load(store[LATE_PAYMENTS], fines.orderBy(*load_order()), measures=measures)
 
 

@@ -1,13 +1,17 @@
 """Finding people who were registered as a patient more than once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulebatch.clinic.fines import prior_year_fines
+from rulebatch.functions.money import FINE_TOTAL
 from rulebatch.functions.text import NAME_COLUMNS, full_name
 from rulebatch.operators.graph import connected_components
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.similarity import near_pairs
-from rulebatch.sources.extracts import Extracts
+from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
 
 
@@ -38,6 +42,8 @@ def duplicate_patient_pairs(spark: SparkSession, source: str, max_distance: int
     )
     for side, other in (("id_a", "id_b"), ("id_b", "id_a")):
         holders = namesakes.toDF(side, "holder")
+        # One row can turn into many, so the rows are spread over all cores however few they are.
+        pairs = pairs.repartition(spark.sparkContext.defaultParallelism, side, other)
         pairs = lookup(pairs, holders, [side], "left", spread_by=other, keys_from=holders)
         pairs = pairs.withColumn(side, F.coalesce("holder", side)).drop("holder")
     return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
@@ -85,3 +91,18 @@ def patient_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
         F.coalesce("person_id", "national_id").alias("person_id"),
         F.coalesce("record_count", F.lit(1)).alias("record_count"),
     )
+
+
+def fines_per_person(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """Add up last year's fines over each person's registrations, so that each gets one demand."""
+    per_patient = (
+        prior_year_fines(Extracts(spark, source), as_of)
+        .groupBy("national_id")
+        .agg(F.count("*").alias("fines"), F.sum("fine").alias("amount"))
+    )
+    people = per_patient.join(patient_identity_clusters(spark, source), "national_id")
+    return people.groupBy("person_id").agg(
+        F.count("*").alias("fined_records"),
+        F.sum("fines").alias("fine_count"),
+        F.sum("amount").cast(FINE_TOTAL).alias("total_fine"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rulebatch.functions.dates import in_prior_year
 from rulebatch.functions.text import full_name, joined, letters_at, text_slice, zero_padded_id
 from rulebatch.operators.checks import max_widths, not_null
+from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.operators.ordered import sequential_id
 from rulebatch.sources.extracts import AS_OF, Extracts
@@ -53,14 +54,16 @@ class RosterRules:
             )
         )
 
-    def email(self) -> Column:
+    def mailbox(self) -> Column:
         return joined(
             text_slice("unit_name", 1, 2),
             letters_at("paternal_surname", -3, -2),
             text_slice(F.col("national_id").cast("string"), -3, 3),
-            F.lit(f"@{self.email_domain}"),
         )
 
+    def email(self) -> Column:
+        return F.concat(self.mailbox(), F.lit(f"@{self.email_domain}"))
+
 
 def visits_between(visits: DataFrame, period: Column) -> DataFrame:
     """The distinct visits of a period that name a doctor, who becomes ``national_id``."""
@@ -97,7 +100,7 @@ def posted_doctors(
     loads: DataFrame, units: DataFrame, rules: RosterRules = RosterRules()
 ) -> DataFrame:
     """The doctors on the roster, with all its columns but ``roster_id``."""
-    posted = loads.where(below_top(loads)).join(units, "unit_code")
+    posted = join_codes(loads.where(below_top(loads)), units)
     return posted.select(
         "national_id",
         "paternal_surname",
@@ -132,7 +135,7 @@ def roster_constraints() -> dict[str, Column]:
 def reload_roster(
     extracts: Extracts, store: Store, as_of: date, rules: RosterRules = RosterRules()
 ) -> LoadReport:
-    """Recreate ``service_roster`` if the roster is valid and not empty. Also reports ``max_visits``."""
+    """Recreate ``service_roster`` from a valid, non-empty roster. Also reports ``max_visits``."""
     loads, max_visits = materialize_measured(prior_year_loads(extracts, as_of), top_count())
     return guarded_load(
         store[SERVICE_ROSTER],

@@ -13,8 +13,10 @@ from rulebatch.clinic.roster import (
     visits_between,
 )
 from rulebatch.functions.dates import in_period, in_prior_year, year_start
-from rulebatch.operators.joins import lookup
+from rulebatch.functions.text import numbered_name
+from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import ordered_list
+from rulebatch.operators.ordered import sequential_id
 from rulebatch.operators.overlap import best_partners
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
@@ -53,6 +55,25 @@ def roster_email_collisions(spark: SparkSession, source: str, as_of: date = AS_O
     return addresses.where(F.col("doctor_count") > 1)
 
 
+def unique_doctor_emails(
+    spark: SparkSession, source: str, rules: RosterRules = RosterRules()
+) -> DataFrame:
+    """Give each doctor of a listed unit an address of their own, numbering those that collide.
+
+    Doctors who aren't posted count too, so an address doesn't change with the year's roster.
+    """
+    extracts = Extracts(spark, source)
+    derived = join_codes(extracts["doctors"], extracts.codes("unit")).select(
+        F.col("national_id").alias("doctor_id"),
+        rules.email().alias("email"),
+        F.lower(rules.mailbox()).alias("mailbox"),
+    )
+    mailbox = numbered_name(F.col("mailbox"), F.col("number"))
+    return sequential_id(derived, "number", ["doctor_id"], ["mailbox"]).select(
+        "doctor_id", "email", F.concat(mailbox, F.lit(f"@{rules.email_domain}")).alias("address")
+    )
+
+
 def roster_year_changes(
     spark: SparkSession, source: str, as_of: date = AS_OF, rules: RosterRules = RosterRules()
 ) -> DataFrame:
@@ -75,9 +96,9 @@ def roster_year_changes(
         .when(~old.eqNullSafe(new), "moved")
     )
     return (
-        loads.withColumn("was_posted", below_top(loads, "old_visits"))
+        join_codes(loads, extracts.codes("unit"))
+        .withColumn("was_posted", below_top(loads, "old_visits"))
         .withColumn("is_posted", below_top(loads, "new_visits"))
-        .join(extracts.codes("unit"), "unit_code")
         .select(
             F.col("national_id").alias("doctor_id"),
             change.alias("change_kind"),
@@ -99,7 +120,7 @@ def roster_cover_doctors(spark: SparkSession, source: str, as_of: date = AS_OF)
         .select(F.col("doctor_id").alias("member"), "patient_id")
         .dropna()
     )
-    doctors = extracts["doctors"].join(extracts.codes("unit"), "unit_code", "left_semi")
+    doctors = join_codes(extracts["doctors"], extracts.codes("unit"))
     units = doctors.select(F.col("national_id").alias("member"), "unit_code")
     # A patient is a separate item in each unit, so only colleagues can share one.
     known = materialize(

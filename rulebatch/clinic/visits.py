@@ -55,7 +55,9 @@ def visits_validated_load(spark: SparkSession, source: str, output: str | None =
     extracts.verify("visits")
     route = F.when(F.col("status") == "accepted", "clean").otherwise("quarantine")
     loads = store.stage_routed(validated_visits(extracts), route, VISIT_TABLES)
-    stored = union_all(store[VISIT_TABLES[name]].replace(load).stored for name, load in loads.items())
+    for name, load in loads.items():
+        store[VISIT_TABLES[name]].replace(load)
+    stored = union_all(load.stored for load in loads.values())
     return stored.groupBy("visit_year", "status").agg(
         F.count("*").alias("visit_count"),
         F.sum("repeats").alias("repeats_dropped"),
@@ -95,7 +97,7 @@ def care_episodes(spark: SparkSession, source: str, max_gap_days: int = 30) -> D
 
 
 def handoffs(visits: DataFrame, doctors: DataFrame) -> DataFrame:
-    """``count`` how often a patient's visit to doctor ``source`` was followed by one to ``target``."""
+    """``count`` how often a patient went from doctor ``source`` straight to doctor ``target``."""
     dated = visits.select("visit_id", "patient_id", "visited_on", "doctor_id").dropna()
     known = doctors.select(F.col("national_id").alias("doctor_id"))
     kept = lookup(
@@ -122,7 +124,8 @@ def doctor_handoff_rank(
         sums = flows.groupBy(F.col(end).alias("id")).agg(F.sum("count").alias(name))
         doctors = doctors.join(sums, "id", "left")
     doctors = materialize(doctors.fillna(0))
-    weighted = lookup(flows, doctors.withColumnRenamed("id", "source"), ["source"], spread_by="target")
+    givers = doctors.withColumnRenamed("id", "source")
+    weighted = lookup(flows, givers, ["source"], spread_by="target")
     share = F.col("count") / F.col("handoffs_out")
     edges = materialize(weighted.select("source", "target", share.alias("share")))
     return page_rank(doctors, edges, iterations, damping).withColumnRenamed("id", "doctor_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rulebatch.clinic.roster import prior_year_loads, visits_between
 from rulebatch.functions.dates import in_period, month_index, year_start
 from rulebatch.functions.money import whole_units
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
@@ -90,10 +90,9 @@ def workload_rebalancing(spark: SparkSession, source: str, as_of: date = AS_OF)
     load, size, unit_load = map(F.col, ("visit_count", "size", "unit_load"))
     gets_one_more = (F.col("place") <= unit_load % size).cast("int")
     excess = load - whole_units(unit_load, size) - gets_one_more
+    loads = _listed_loads(Extracts(spark, source), as_of)
     stretches = (
-        OrderedGroups.of(
-            _listed_loads(Extracts(spark, source), as_of), ["unit_code"], [load.desc(), "national_id"]
-        )
+        OrderedGroups.of(loads, ["unit_code"], [load.desc(), "national_id"])
         .totals(size=F.lit(1), unit_load=load)
         .running_sums(place=F.lit(1))
         .running_sums(given=F.when(excess > 0, excess), taken=F.when(excess < 0, -excess))
@@ -119,5 +118,5 @@ def workload_rebalancing(spark: SparkSession, source: str, as_of: date = AS_OF)
 
 
 def _listed_loads(extracts: Extracts, as_of: date) -> DataFrame:
-    listed = prior_year_loads(extracts, as_of).join(extracts.codes("unit"), "unit_code")
+    listed = join_codes(prior_year_loads(extracts, as_of), extracts.codes("unit"))
     return listed.select("unit_code", "national_id", "visit_count")

@@ -31,6 +31,11 @@ def last_digits(number: Column, count: int) -> Column:
     return F.lpad(F.abs(number % 10**count).cast("string"), count, "0")
 
 
+def numbered_name(name: Column, number: Column) -> Column:
+    """Tell the holders of one name apart: ``name``, ``name.2``, ``name.3`` and so on."""
+    return F.concat_ws(".", name, F.when(number > 1, number.cast("string")))
+
+
 def blank_padded_id(separator: str = ".") -> Column:
     """A person's id as the bank prints it: ``'  12.345.678-5'``."""
     digits = _in_threes(F.col("national_id").cast("string"), separator)

@@ -40,7 +40,7 @@ def posting_signals(extracts: Extracts) -> DataFrame:
 
 
 def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Rank all postings for review: odd amounts, back-dated payments and repeated reversals first."""
+    """Rank all postings for review: odd amounts, back-dating and repeated reversals first."""
     bins = {
         "odd_amount": _log_bin((F.col("amount_ratio") - 1) * 100),
         "odd_date": _log_bin(F.col("days_backdated")),

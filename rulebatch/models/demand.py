@@ -64,7 +64,7 @@ def forecast_visits(
 def visit_demand_forecast(
     spark: SparkSession, source: str, as_of: date = AS_OF, held_out_months: int = 2
 ) -> DataFrame:
-    """Forecast the last finished months from the visits before them, beside what really happened."""
+    """Forecast the last finished months from the visits before them, beside the real counts."""
     extracts = Extracts(spark, source)
     specialties = extracts.codes("specialty")
     first_day = month_start(as_of, -held_out_months)
@@ -84,7 +84,7 @@ def visit_demand_forecast(
 
 
 def _ratio(part: str, whole: str, default: float) -> Column:
-    """A specialty's ratio, drawn toward the whole clinic's, or the default if that has no visits."""
+    """A specialty's ratio, drawn toward the whole clinic's. The default if that has no visits."""
     clinic = Window.partitionBy("forecast_on")
     pooled = F.try_divide(F.sum(part).over(clinic), F.sum(whole).over(clinic))
     blended = (F.col(part) + PRIOR_VISITS * pooled) / (F.col(whole) + PRIOR_VISITS)

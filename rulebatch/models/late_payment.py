@@ -40,7 +40,10 @@ def bill_examples(extracts: Extracts, learn_before: date, score_before: date) ->
         )
     )
     is_training, was_late = F.col("is_training"), F.col("was_late")
-    kinds = {"other_late_bills": is_training & was_late, "other_punctual_bills": is_training & ~was_late}
+    kinds = {
+        "other_late_bills": is_training & was_late,
+        "other_punctual_bills": is_training & ~was_late,
+    }
     records = (
         bills.groupBy("national_id")
         .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
@@ -48,7 +51,8 @@ def bill_examples(extracts: Extracts, learn_before: date, score_before: date) ->
     )
     features = {name: F.log1p(F.col(name) - kind.cast("int")) for name, kind in kinds.items()}
     features["age_decade"] = F.floor(whole_years("born_on", due_on) / 10)
-    return lookup(bills, records, ["national_id"], "left", spread_by="visit_id").withColumns(features)
+    described = lookup(bills, records, ["national_id"], "left", spread_by="visit_id")
+    return described.withColumns(features)
 
 
 def late_payment_risk_model(

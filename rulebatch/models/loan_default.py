@@ -43,10 +43,11 @@ def loan_examples(
     )
     fallen_due = installments.where(F.col("due_on") < score_before)
     late = unpaid_on(F.col("due_on")).cast("int")
-    movements = lookup(fallen_due, dated_loans(loans), ["loan_id"], spread_by="installment_no").select(
+    owned = lookup(fallen_due, dated_loans(loans), ["loan_id"], spread_by="installment_no")
+    movements = owned.select(
         "client_id", F.col("due_on").alias("moved_on"), late.alias("late"), F.lit(1).alias("due")
     )
-    # A share, since plain counts grow with the age of the book and would make later loans look safer.
+    # A share, since counts grow with the age of the book and would make later loans look safer.
     late_before, due_before = sum_before("late"), sum_before("due")
     measures = {"late_share": (late_before + 1) / (due_before + 3)}
     records = history_at_request(loans, movements, measures).select("loan_id", *measures)
@@ -72,5 +73,6 @@ def loan_default_model(
     """Learn which loans default early, and score the latest ones whose outcome is known."""
     score_before = month_start(as_of, -MONTHS_TO_OUTCOME)
     learn_before = month_start(score_before, -held_out_months)
-    examples = loan_examples(Extracts(spark, source), learn_before, score_before, month_start(as_of))
+    extracts = Extracts(spark, source)
+    examples = loan_examples(extracts, learn_before, score_before, month_start(as_of))
     return LOAN_DEFAULT_RISK.train_and_score(examples, Store(spark, output))

@@ -62,7 +62,8 @@ class RiskModel:
         """How well risks match outcomes. ``auc`` is the chance that a yes outranks a no."""
         yes, no, risk = F.col("yes"), F.col("no"), F.col("risk")
         outcome = F.col(self.outcome).cast("double")
-        levels = scores.groupBy(risk).agg(F.sum(outcome).alias("yes"), F.sum(1 - outcome).alias("no"))
+        counts = F.sum(outcome).alias("yes"), F.sum(1 - outcome).alias("no")
+        levels = scores.groupBy(risk).agg(*counts)
         ranked = OrderedGroups.of(levels, [], ["risk"]).running_sums(no_so_far=no).rows()
         rows = F.sum(yes + no)
         wins = F.sum(yes * (F.col("no_so_far") - no / 2))
@@ -75,7 +76,7 @@ class RiskModel:
         return measures.first().asDict()
 
     def train_and_score(self, examples: DataFrame, store: Store) -> DataFrame:
-        """Learn from the examples with ``is_training``, and score the others with the stored model."""
+        """Learn from the examples with ``is_training``. Score the others with the stored model."""
         columns = [self.key, self.outcome, "is_training", *self.categories, *self.numbers]
         examples = materialize(examples.select(*columns))
         table = store[self.scores]

@@ -53,14 +53,14 @@ def client_segments(
     segments: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Group borrowers by k-means on standardised features, and store the scaling and the centres."""
+    """Group borrowers by k-means on standardised features, storing the scaling and the centres."""
     profiles = materialize(borrower_profiles(Extracts(spark, source), month_start(as_of)))
     features = [F.expr(feature) for feature in FEATURES]
     moments = profiles.agg(*(F.array(F.avg(f), F.stddev_pop(f)) for f in features)).first()
     if moments[0][0] is None:
         return profiles.withColumn("segment", F.lit(0))
     scaling = [(mean, deviation if deviation > 1e-12 else 1.0) for mean, deviation in moments]
-    scaled = ((f - mean) / deviation for f, (mean, deviation) in zip(features, scaling, strict=True))
+    scaled = ((f - mean) / spread for f, (mean, spread) in zip(features, scaling, strict=True))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
     centres = [

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every pass is stored, so losing an executor costs one pass at most."""
+"""Iterative graph algorithms. Every pass is stored, so a lost executor costs one pass at most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from rulebatch.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links ``high``-``low``, with ``high > low``, into one link per node to its lowest relative.
+    """From links with ``high > low``, link each node straight to the lowest of its component.
 
     The lowest node of a component gets no row. Large-star and small-star steps alternate (Kiveris
     et al., "Connected Components in MapReduce and Beyond", 2014), which never adds links and needs
@@ -41,23 +41,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     always sum to 1, so whatever didn't travel along an edge is the part that all nodes share.
     """
     count = max(nodes.count(), 1)
-    hot = HotKeys.of(edges, ["source"])
+    # A loop that carries nothing keeps a node that receives nothing in every pass.
+    loops = nodes.selectExpr("id AS source", "id AS target", "0.0D AS share")
+    hot, on = HotKeys.of(edges, ["source"]), ["source", SALT]
+    spread = hot.spread(edges.unionByName(loops), "target")
     # Partitioned and sorted once, so that each pass shuffles only one row per node.
-    on = ["source", SALT]
-    placed = hot.spread(edges, "target").repartition(*on).sortWithinPartitions(*on).persist()
+    placed = spread.repartition(*on).sortWithinPartitions(*on).persist()
     try:
-        received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
-        score = F.lit(1 / count)
+        scores = nodes.select(F.col("id").alias("source"), F.lit(1 / count).alias("score"))
         for _ in range(iterations):
-            flows = placed.join(hot.repeat(received.withColumnRenamed("id", "source")), on, "left")
-            arrived = F.sum(F.col("share") * score * damping).alias("received")
+            flows = placed.join(hot.repeat(scores), on).groupBy("target")
             received, travelled = materialize_measured(
-                flows.groupBy(F.col("target").alias("id")).agg(arrived), F.sum("received")
+                flows.agg(F.sum(F.col("share") * F.col("score")).alias("flow")), F.sum("flow")
             )
-            score = (1 - (travelled or 0.0)) / count + F.coalesce("received", F.lit(0.0))
+            score = (1 - damping * (travelled or 0.0)) / count + damping * F.col("flow")
+            scores = received.select(F.col("target").alias("source"), score.alias("score"))
     finally:
         placed.unpersist()
-    return nodes.join(received, "id", "left").withColumn("score", score).drop("received")
+    return nodes.join(scores.withColumnRenamed("source", "id"), "id")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ MAX_HOT_KEYS = 1000
 
 SALT = "_salt"
 
+# A code list of up to this many bytes is broadcast.
+MAX_CODE_LIST_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -26,7 +29,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find them with one small job. Rows that are small altogether have none and need no job."""
+        """Find them with one small job. A small table has none and needs no job."""
         values, hottest = rows.select(*keys), []
         if not is_small(values):
             sample = values.sample(fraction=SAMPLE_FRACTION, seed=0)
@@ -67,15 +70,25 @@ def lookup(
 
     ``keys_from`` is a cheaper frame with the same hot keys, such as the extract behind the facts.
     """
-    if not is_small(dimension):
-        hot = HotKeys.of(facts if keys_from is None else keys_from, keys)
+    values = (facts if keys_from is None else keys_from).select(*keys)
+    if not (is_small(values) or is_small(dimension)):
+        hot = HotKeys.of(values, keys)
         if hot.hashes:
             salted = hot.spread(facts, spread_by).join(hot.repeat(dimension), [*keys, SALT], how)
             return salted.drop(SALT)
     return facts.join(dimension, [*keys], how)
 
 
+def join_codes(rows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a code list on its first column. Shuffling on so few values would idle most tasks."""
+    is_tiny = _estimated_bytes(codes) <= MAX_CODE_LIST_BYTES
+    return rows.join(F.broadcast(codes) if is_tiny else codes, codes.columns[0], how)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

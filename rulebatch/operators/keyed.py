@@ -15,7 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``, which must be filled and tell different rows apart.
 
-    It is an aggregate and not a window, so a hot key shrinks to one row per task before the shuffle.
+    It is an aggregate, not a window, so a hot key shrinks to one row per task before the shuffle.
     """
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     values = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]

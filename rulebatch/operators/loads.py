@@ -30,7 +30,7 @@ class LoadReport:
         return self.outcome == "published"
 
     def result(self, strict: bool) -> DataFrame:
-        """The produced rows. If ``strict``, a refusal is an error, which a scheduler will notice."""
+        """The produced rows. If ``strict``, a refusal is an error that a scheduler will notice."""
         if strict and not self.published:
             raise LoadRefused(f"{self.outcome}: {self.measures}")
         return self.rows

@@ -22,7 +22,7 @@ MAX_CELL_PAIRS = 2048
 def near_pairs(
     texts: DataFrame, max_distance: int, max_cell_pairs: int = MAX_CELL_PAIRS
 ) -> DataFrame:
-    """From ``id``, ``block`` and ``text``, give ``id_a < id_b``, their ``block`` and ``distance``."""
+    """From ``id``, ``block`` and ``text``, give ``id_a < id_b``, ``block`` and ``distance``."""
     entries, compared = _by_length(texts, max_distance), []
     while True:
         cells, crowded = materialize_measured(

@@ -35,7 +35,7 @@ _JOBS = (
 
 
 def bank_jobs(extracts: Extracts, store: Store, as_of: date) -> Iterator[str]:
-    """Run the jobs that haven't finished for this date, yielding each name when its rows are stored.
+    """Run the jobs that haven't finished for this date, yielding each name once it has.
 
     A job is recorded as finished by the same step that publishes its rows. Wherever a stop falls,
     a job has therefore either happened or left no trace in its table.

@@ -53,7 +53,8 @@ def clinic_guarded_reload(spark: SparkSession, source: str, as_of: date = AS_OF)
             (SERVICE_ROSTER, reload_roster(extracts, store, day, rules)),
         ):
             counts = report.measures["rows"], report.measures["bad_rows"]
-            lines.append((run_no, target.name, *counts, report.outcome, store[target].read().count()))
+            stored_rows = store[target].read().count()
+            lines.append((run_no, target.name, *counts, report.outcome, stored_rows))
     return report_frame(
         spark,
         lines,

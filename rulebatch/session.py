@@ -8,11 +8,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams remember every key that they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Runs and micro-batches repeat the same stages, so keep their compiled code. Isolation would
     # give each stream and checkpoint its own class loader, and with it an empty cache.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import month_stamp, whole_years
 from rulebatch.functions.text import full_name, joined, last_digits, letters_at, text_slice
+from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, reconciled_load
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.tables import Store, TableSpec
@@ -73,7 +74,7 @@ class CredentialRules:
 
 def listed_employees(extracts: Extracts) -> DataFrame:
     """The employees who get credentials: those whose marital status is listed."""
-    return extracts["employees"].join(extracts.codes("marital_status"), "status_code")
+    return join_codes(extracts["employees"], extracts.codes("marital_status"))
 
 
 def credentials(
@@ -83,7 +84,7 @@ def credentials(
     rules: CredentialRules = CredentialRules(),
 ) -> DataFrame:
     """The rows of the credentials table. An employee without a listed status gets none."""
-    return employees.join(statuses, "status_code").select(
+    return join_codes(employees, statuses).select(
         "employee_id",
         "national_id",
         "check_digit",

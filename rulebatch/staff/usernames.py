@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import shift_months, whole_years
+from rulebatch.functions.text import numbered_name
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.staff.credentials import CredentialRules, listed_employees
@@ -17,7 +18,7 @@ def unique_usernames(
     as_of: date = AS_OF,
     rules: CredentialRules = CredentialRules(),
 ) -> DataFrame:
-    """Give each employee a login of their own. Of those who collide, the lowest id keeps the name."""
+    """Give each employee a login of their own. In a collision, the lowest id keeps the name."""
     accounts = (
         listed_employees(Extracts(spark, source))
         .select("employee_id", rules.username(as_of).alias("username"))
@@ -29,8 +30,7 @@ def unique_usernames(
         .totals(sharers=F.lit(1))
         .rows()
     )
-    suffix = F.when(F.col("number") > 1, F.col("number").cast("string"))
-    login = F.concat_ws(".", "folded", suffix)
+    login = numbered_name(F.col("folded"), F.col("number"))
     return numbered.select("employee_id", "username", "sharers", login.alias("login"))
 
 

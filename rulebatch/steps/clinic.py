@@ -18,7 +18,7 @@ from rulebatch.clinic.roster import (
 )
 from rulebatch.functions.dates import in_prior_year, whole_years
 from rulebatch.operators.checks import constraint_check
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import ordered_list, union_all
 from rulebatch.operators.ordered import sequential_id
 from rulebatch.sources.extracts import AS_OF, Extracts
@@ -72,7 +72,7 @@ def fines_in_load_order(spark: SparkSession, source: str, as_of: date = AS_OF) -
 def statement_pages(
     spark: SparkSession, source: str, as_of: date = AS_OF, page_size: int = 100
 ) -> DataFrame:
-    """Each patient's fines as ordered lists, on as many pages as they need. No row can grow large."""
+    """Each patient's fines as ordered lists, on as many pages as it takes to keep rows small."""
     fines = prior_year_fines(Extracts(spark, source), as_of)
     fines = fines.select("national_id", "due_on", "visit_id", "fine")
     lines = sequential_id(fines, "line_no", ["due_on", "visit_id"], ["national_id"])
@@ -90,7 +90,8 @@ def doctor_visits(spark: SparkSession, source: str, as_of: date = AS_OF) -> Data
     doctors = extracts["doctors"].select("national_id", "unit_code")
     period = in_prior_year("visited_on", as_of)
     busy = extracts["visits"].where(period).select(F.col("doctor_id").alias("national_id"))
-    visits = visits_between(extracts["visits"], period).select("national_id", "visit_id", "visited_on")
+    columns = ("national_id", "visit_id", "visited_on")
+    visits = visits_between(extracts["visits"], period).select(*columns)
     matched = lookup(visits, doctors, ["national_id"], spread_by="visit_id", keys_from=busy)
     return union_all([matched, doctors.join(busy.distinct(), "national_id", "left_anti")])
 
@@ -122,7 +123,7 @@ def doctor_destinations(spark: SparkSession, source: str, as_of: date = AS_OF) -
 def doctor_emails(spark: SparkSession, source: str) -> DataFrame:
     """The address of each doctor who has a listed unit."""
     extracts = Extracts(spark, source)
-    doctors = extracts["doctors"].join(extracts.codes("unit"), "unit_code")
+    doctors = join_codes(extracts["doctors"], extracts.codes("unit"))
     return doctors.select("national_id", RosterRules().email().alias("email"))
 
 
@@ -133,6 +134,6 @@ def roster_ids(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFra
 
 
 def roster_violations(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """How many roster rows break each rule of the roster table, which tells why a load is refused."""
+    """How many roster rows break each rule of the table, which tells why a load is refused."""
     roster = numbered(prior_year_postings(Extracts(spark, source), as_of))
     return constraint_check(roster, roster_constraints(), ["roster_id"])

@@ -25,7 +25,7 @@ DRAFT_ROSTER = TableSpec(
 def append_new_installments(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Append the pending installments to a copy of the schedule. Their payment fields become null."""
+    """Append the pending installments to a copy of the schedule, with null payment fields."""
     table = Store(spark, output)[EXTENDED_SCHEDULE]
     if not table.exists():
         table.add(Extracts(spark, source)["installments"])
@@ -85,4 +85,5 @@ def expected_totals(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
         "roster_rows": prior_year_postings(extracts, as_of),
     }
     top = prior_year_loads(extracts, as_of).agg(top_count().alias("max_visits"))
-    return top.withColumns({name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()})
+    counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
+    return top.withColumns(counts)

@@ -62,7 +62,7 @@ def stream_loyalty_points(
 def stream_installment_postings(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the stored ``schedule`` current from the postings. A late arrival undoes nothing newer."""
+    """Keep the stored ``schedule`` current from the postings. A late one undoes nothing newer."""
     extracts, store = Extracts(spark, source), Store(spark, output)
     schedule = open_schedule(extracts, store)
     postings = extracts.stream("installment_postings", pace.files_per_batch)
@@ -81,7 +81,8 @@ def answer_requests(
     answer = F.struct(*(F.max_by(f"last_{name}", "request_id").alias(name) for name in fields))
     original = F.struct(*(F.col("last")[name].alias(name) for name in fields))
     latest = answered.where(is_granted()).groupBy("loan_id").agg(answer.alias("answer"))
-    standing = loans.join(latest, "loan_id", "left").withColumn("last", F.coalesce("answer", original))
+    last = F.coalesce("answer", original)
+    standing = loans.join(latest, "loan_id", "left").withColumn("last", last)
 
     new = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
     decisions = decisions_in_order(new, standing.drop("answer"), ["request_id"], rules)

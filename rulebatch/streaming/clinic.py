@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import FineRules, finable_bills, paid_late, with_fine
@@ -105,17 +105,19 @@ def stream_visit_payment_match(
     A visit is stored as ``no_payment`` when it arrives, and a match overrides that. So the newest
     visits have a verdict too, where an outer join would hold them back until their time is up.
 
-    Both streams must come in ``recorded_at`` order, give or take ``disorder_days``. Rows are
-    forgotten once the other stream has moved too far for a match.
+    The two meet in sliding windows that overlap by more than ``match_days``. That takes one
+    aggregate, which absorbs repeats before the shuffle and costs far less state than a join. Both
+    streams must come in ``recorded_at`` order, give or take ``disorder_days``, and a window is
+    forgotten once both have passed its end.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[VISIT_VERDICTS]
 
-    def timed(name: str, side: str, *columns: str) -> DataFrame:
-        recorded_at = F.col("recorded_at")
-        times = recorded_at.alias(f"{side}_clock"), recorded_at.cast("timestamp").alias(f"{side}_time")
-        rows = extracts.stream(name, pace.files_per_batch).select("visit_id", *columns, *times)
-        return rows.withWatermark(f"{side}_time", f"{disorder_days} days")
+    def timed(name: str, clock: str, *columns: str) -> DataFrame:
+        rows = extracts.stream(name, pace.files_per_batch).withColumnRenamed("recorded_at", clock)
+        instant = F.col(clock).cast("timestamp").alias("instant")
+        events = rows.select("visit_id", instant, clock, *columns)
+        return events.withWatermark("instant", f"{disorder_days} days")
 
     def store_verdicts(events: DataFrame, stamp: Stamp) -> None:
         flagged = events.withColumn("matched", F.isnotnull("paid_on"))
@@ -123,23 +125,18 @@ def stream_visit_payment_match(
         verdicts = latest_per_key(flagged, ["visit_id"], ["matched"])
         add_once(table, verdicts.withColumn("status", status.otherwise("on_time")), stamp)
 
-    visits = timed("visits", "visit", "patient_id")
-    paid = timed("payments", "payment", "due_on", "paid_on").dropna(subset="paid_on")
-    paid = paid.distinct().withColumnRenamed("visit_id", "paid_visit")
-    # Watermarks need instants, which shift with daylight saving. So the wall-clock times decide on
-    # a match, and the instants, with a day to spare, only tell Spark when to forget a row.
-    same_visit = F.col("visit_id") == F.col("paid_visit")
-    matches = visits.join(paid, same_visit & _near("clock", match_days) & _near("time", match_days + 1))
-    events = union_all(
-        [
-            matches.select("visit_id", "patient_id", "due_on", "paid_on"),
-            visits.select("visit_id", "patient_id"),
-        ]
+    visits = timed("visits", "visit_at", "patient_id")
+    paid = timed("payments", "payment_at", "due_on", "paid_on").dropna(subset="paid_on")
+    events = union_all([visits, paid])
+    # Instants shift with daylight saving, so windows have a day to spare and wall clocks decide.
+    overlap = match_days + 1
+    window = F.window("instant", f"{2 * overlap} days", f"{overlap} days")
+    matches = (
+        events.groupBy("visit_id", window)
+        .agg(*(F.max(name).alias(name) for name in events.drop("visit_id", "instant").columns))
+        .where(F.abs(F.col("payment_at") - F.col("visit_at")) <= timedelta(days=match_days))
+        .select("visit_id", "patient_id", "due_on", "paid_on")
     )
-    run_stream("visit_payment_match", events, store, store_verdicts, pace)
+    news = union_all([matches, visits.select("visit_id", "patient_id")])
+    run_stream("visit_payment_match", news, store, store_verdicts, pace, "update")
     return table.read().drop("matched")
-
-
-def _near(kind: str, days: int) -> Column:
-    visit, reach = F.col(f"visit_{kind}"), timedelta(days=days)
-    return F.col(f"payment_{kind}").between(visit - reach, visit + reach)

@@ -31,7 +31,7 @@ def run_stream(
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Pass each batch to ``handle``, resuming from the checkpoint that the store keeps for ``name``."""
+    """Pass each batch to ``handle``, resuming from the store's checkpoint for ``name``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         rows.writeStream.outputMode(output_mode)

@@ -36,7 +36,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         *codes("client_type", {4: "trabajadores independientes "}),
         *codes("marital_status", {10: "Married", 20: "Éloigné", 30: "", 40: None, 50: "separated"}),
         *codes("marital_status", {60: "\U00020b9f", 70: "Other"}),
-        *codes("specialty", {100: "Bones", 200: None, 700: "General", 800: "General", 1800: "Scans"}),
+        *codes("specialty", {100: "Bones", 200: None, 700: "Skin", 800: "Skin", 1800: "Scans"}),
         *codes("unit", {100: "Day", 200: "Ward", 700: "Ward", 600: None, 900: "É", 1100: "Desk"}),
     ]
     return {"code_lists": code_lists, **_bank(draw), **_staff(draw), **_clinic(draw)}
@@ -186,7 +186,10 @@ def _clinic(draw: _Draw) -> dict[str, list[dict]]:
         for national_id in patient_ids
     ]
     units = [200, 100, 600, 700, 900, 1100, 800]
-    doctors = [dict(national_id=i, unit_code=draw.pointer(units), **draw.person()) for i in doctor_ids]
+    doctors = [
+        dict(national_id=national_id, unit_code=draw.pointer(units), **draw.person())
+        for national_id in doctor_ids
+    ]
     visits = [
         dict(
             visit_id=visit_id,

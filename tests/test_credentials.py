@@ -47,7 +47,8 @@ CASES = [
 def derived(spark, tmp_path_factory):
     employees = [{**MARCELA, **case[0], "employee_id": i} for i, case in enumerate(CASES)]
     folder = write_extracts(tmp_path_factory.mktemp("in"), code_lists=STATUSES, employees=employees)
-    return by_key(employee_credentials(spark, folder), "employee_id", "username", "initial_password")
+    result = employee_credentials(spark, folder)
+    return by_key(result, "employee_id", "username", "initial_password")
 
 
 @pytest.mark.parametrize("employee_id", range(len(CASES)))
@@ -61,7 +62,8 @@ def test_a_load_that_loses_an_employee_keeps_the_old_table(spark, source, output
     complete = source(code_lists=STATUSES, employees=[MARCELA])
     employee_credentials(spark, complete, output, date(2024, 11, 15))
     unlisted = {**MARCELA, "employee_id": 110, "status_code": 99}
-    refused = employee_credentials(spark, source(code_lists=STATUSES, employees=[MARCELA, unlisted]), output)
+    incomplete = source(code_lists=STATUSES, employees=[MARCELA, unlisted])
+    refused = employee_credentials(spark, incomplete, output)
 
     table = Store(spark, output)[CREDENTIALS]
     assert rows(refused, "initial_password") == [("31982999ro10032025",)]

@@ -50,7 +50,8 @@ def deferred(spark, tmp_path_factory):
             dict(loan_id=i, installment_no=36, due_on=DUE, amount=AMOUNT),
         ]
         tables["deferral_requests"] += [dict(request_id=i, loan_id=i, n=n)] * 2
-    return rows(installment_deferral(spark, write_extracts(tmp_path_factory.mktemp("in"), **tables)))
+    folder = write_extracts(tmp_path_factory.mktemp("in"), **tables)
+    return rows(installment_deferral(spark, folder))
 
 
 @pytest.mark.parametrize(("loan_id", "case"), list(enumerate(CASES)))

@@ -49,7 +49,8 @@ def test_the_audit_sample_is_even_and_weighted(spark, folder):
     strata, drawn = defaultdict(list), defaultdict(list)
     for specialty, visit_id, fine in in_order(fines.fetchall()):
         strata[specialty].append((visit_id, fine))
-    for visit_id, specialty, fine, population, weight in rows(late_payment_audit_sample(spark, folder)):
+    sample = late_payment_audit_sample(spark, folder)
+    for visit_id, specialty, fine, population, weight in rows(sample):
         assert (population, weight) == (len(strata[specialty]), population / min(50, population))
         drawn[specialty].append((strata[specialty].index((visit_id, fine)) + 0.5) / population)
     for specialty, stratum in strata.items():

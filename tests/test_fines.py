@@ -20,7 +20,8 @@ def bills(*cases):
     for i, case in enumerate(cases):
         age = case.get("age", 40)
         tables["patients"].append(dict(national_id=i, born_on=age and date(2025 - age, 3, 15)))
-        tables["visits"].append(dict(visit_id=i, patient_id=i, specialty_code=case.get("code", 100)))
+        code = case.get("code", 100)
+        tables["visits"].append(dict(visit_id=i, patient_id=i, specialty_code=code))
         due_on, paid_on = case.get("days", (date(2024, 5, 1), date(2024, 5, 11)))
         tables["payments"].append(dict(visit_id=i, due_on=due_on, paid_on=paid_on))
     return dict(tables, code_lists=codes("specialty", dict.fromkeys(range(100, 1900, 100))))
@@ -45,7 +46,7 @@ def test_daily_rate_of_every_specialty(spark, source):
         **{700: 11_000, 800: None, 900: 17_000, 1100: 20_000, 1400: 23_000, 1800: 23_000},
         **{9900: "no row", None: "no row"},
     }
-    assert fines_of(spark, source, [dict(code=code) for code in expected]) == list(expected.values())
+    assert fines_of(spark, source, [dict(code=code) for code in expected]) == [*expected.values()]
 
 
 def test_the_payment_date_decides_the_year(spark, source):
@@ -56,7 +57,7 @@ def test_the_payment_date_decides_the_year(spark, source):
         (date(2024, 5, 1), None): "no row",
         (None, date(2024, 5, 1)): "no row",
     }
-    assert fines_of(spark, source, [dict(days=days) for days in expected]) == list(expected.values())
+    assert fines_of(spark, source, [dict(days=days) for days in expected]) == [*expected.values()]
 
 
 def test_an_empty_run_keeps_the_old_table_and_says_so(spark, source, output, caplog):
@@ -79,6 +80,7 @@ def test_table_and_register_files_hold_the_fines_in_order(spread_spark, odd_sour
         with path.open(newline="", encoding="utf-8") as file:
             entries += csv.DictReader(file)
     assert len(table_files) > 1 and len(register_files) > 1
-    assert [i for path in table_files for i in pq.read_table(path)["visit_id"].to_pylist()] == expected
-    assert [(int(e["entry_no"]), int(e["visit_id"])) for e in entries] == list(enumerate(expected, 1))
-    assert [r["visit_id"] for r in records(fines_in_load_order(spread_spark, odd_source))] == expected
+    assert pq.read_table(table_files)["visit_id"].to_pylist() == expected
+    assert [(int(e["entry_no"]), int(e["visit_id"])) for e in entries] == [*enumerate(expected, 1)]
+    returned = records(fines_in_load_order(spread_spark, odd_source))
+    assert [fine["visit_id"] for fine in returned] == expected

@@ -38,7 +38,8 @@ LINES = {
 def test_loan_file_lines_are_staged_or_quarantined(spark, source, output):
     lines = [dict(line_id=i, file_name="a", line_text=text) for i, text in enumerate(LINES)]
     result = loan_files.loan_file_ingest(spark, source(loan_file_lines=lines), output)
-    stored = {name: Store(spark, output)[spec].read() for name, spec in loan_files.LINE_TABLES.items()}
+    store = Store(spark, output)
+    stored = {name: store[spec].read() for name, spec in loan_files.LINE_TABLES.items()}
     assert by_key(result, "line_id", "status") == dict(enumerate(LINES.values()))
     assert rows(stored["accepted"], *loan_files.FIELDS) == [(7, None, date(2024, 2, 29), -5, 1)]
     assert by_key(stored["rejected"], "line_text", "status") == {
@@ -81,7 +82,8 @@ def test_a_late_posting_revives_one_that_had_changed_nothing(spark, source, outp
             )
             for day, amount in paid
         ]
-        return postings.installment_payment_history(spark, source(installment_postings=feed), output)
+        folder = source(installment_postings=feed)
+        return postings.installment_payment_history(spark, folder, output)
 
     assert rows(load((1, 10), (5, 10)), "version_no", "posting_id") == [(1, 1)]
     history = load((3, 99))
@@ -98,7 +100,8 @@ def test_validated_visits_are_stored_once_and_by_year(spark, odd_source, output)
     assert rows(clean.union(quarantine), "visit_id") == sorted(distinct)
     assert set(rows(clean, "status")) == {("accepted",)}
     assert ("accepted",) not in rows(quarantine, "status")
-    assert "PartitionFilters: [isnotnull(visit_year" in physical_plan(clean.where("visit_year = 2024"))
+    one_year = clean.where("visit_year = 2024")
+    assert "PartitionFilters: [isnotnull(visit_year" in physical_plan(one_year)
 
 
 def test_visits_under_another_schema_are_refused(spark, source, output):

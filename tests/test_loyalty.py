@@ -7,6 +7,7 @@ from rulebatch.sources.tables import Store
 from tests.support import by_key, codes, frame, physical_plan, rows
 
 EMPLOYED, INDEPENDENT = 1, 2
+JUNE = datetime(2024, 6, 1)
 TYPES = codes("client_type", {EMPLOYED: "Employed", INDEPENDENT: "Trabajadores independientes"})
 
 
@@ -14,7 +15,7 @@ def client(client_id, type_code=INDEPENDENT, **columns):
     return dict(client_id=client_id, type_code=type_code, **columns)
 
 
-def loan(loan_id, client_id, amount, requested_on=date(2024, 6, 1), recorded_at=datetime(2024, 6, 1)):
+def loan(loan_id, client_id, amount, requested_on=JUNE.date(), recorded_at=JUNE):
     return dict(
         loan_id=loan_id,
         client_id=client_id,
@@ -46,7 +47,10 @@ def test_only_last_years_distinct_loans_count(spark, source):
     names = dict(first_name="Ana", paternal_surname="Rojas", maternal_surname="Mora")
     folder = source(
         code_lists=TYPES,
-        bank_clients=[client(1, EMPLOYED, national_id=12345678, check_digit="5", **names), client(2)],
+        bank_clients=[
+            client(1, EMPLOYED, national_id=12345678, check_digit="5", **names),
+            client(2),
+        ],
         loans=[
             *[loan(1, 1, 150_000, date(2024, 1, 1))] * 2,
             loan(2, 1, 150_000, date(2024, 12, 31)),
@@ -57,17 +61,19 @@ def test_only_last_years_distinct_loans_count(spark, source):
     assert rows(loyalty.loyalty_points(spark, folder)) == [
         (1, "  12.345.678-5", "Ana  Rojas Mora", "Employed", 300_000, 3600)
     ]
-    assert rows(loyalty.loyalty_points(spark, folder, as_of=date(2026, 1, 1)), "client_id") == [(2,)]
+    next_year = loyalty.loyalty_points(spark, folder, as_of=date(2026, 1, 1))
+    assert rows(next_year, "client_id") == [(2,)]
 
 
 def test_runs_for_chosen_ids_append_to_the_table(spark, source, output):
     folder = source(
         code_lists=TYPES,
-        bank_clients=[client(i, national_id=national_id) for i, national_id in enumerate([10, 20, 20])],
+        bank_clients=[client(i, national_id=number) for i, number in enumerate([10, 20, 20])],
         loans=[loan(i, i, 100_000) for i in range(3)],
     )
     wanted = frame(spark, "national_id bigint", [[10], [10], [20], [30], [None]])
-    first = loyalty.loyalty_points(spark, folder, output, national_ids=wanted.where("national_id > 10"))
+    shared_or_unknown = wanted.where("national_id > 10")
+    first = loyalty.loyalty_points(spark, folder, output, national_ids=shared_or_unknown)
     answers = loyalty.award_on_request(spark, folder, wanted, output)
     assert rows(first, "client_id") == [(1,), (2,)]
     assert rows(answers) == [
@@ -105,4 +111,5 @@ def test_backfill_can_be_rerun_and_read_by_year(spark, odd_source, output):
     loyalty.loyalty_points_backfill(spark, odd_source, output)
     stored = Store(spark, output)[loyalty.YEARLY_POINTS].read()
     assert rows(stored) == first
-    assert "PartitionFilters: [isnotnull(loan_year" in physical_plan(stored.where("loan_year = 2023"))
+    one_year = stored.where("loan_year = 2023")
+    assert "PartitionFilters: [isnotnull(loan_year" in physical_plan(one_year)

@@ -123,7 +123,7 @@ def test_the_forecast_beats_a_flat_one(spark, large_source):
 
 def test_the_forecast_ignores_the_days_that_it_predicts(spark, odd_source, source):
     tables = odd_tables()
-    tables["visits"] = [v for v in tables["visits"] if v["visited_on"] and v["visited_on"].year < 2025]
+    tables["visits"] = [v for v in tables["visits"] if (v["visited_on"] or date.min).year < 2025]
     seen, blind = (
         rows(visit_demand_forecast(spark, folder).drop("actual_visits"))
         for folder in (odd_source, source(**tables))

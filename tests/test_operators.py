@@ -41,7 +41,9 @@ def test_lookup_on_small_tables_is_not_salted(spark):
 def test_ordered_groups_equal_plain_windows(spread_spark, keys):
     draw = random.Random(1)
     # The hot groups span several slices, some of which hold no value at all.
-    values = [(i, draw.choice([None, 5, 5, 5, i % 9]), i if i % 170 < 4 else None) for i in range(600)]
+    values = [
+        (i, draw.choice([None, 5, 5, 5, i % 9]), i if i % 170 < 4 else None) for i in range(600)
+    ]
     table = frame(spread_spark, "id int, key int, value int", values)
     value, kept = F.col("value"), (F.col("id") % 7 != 0) & ~F.col("id").between(200, 420)
     found = (
@@ -77,7 +79,8 @@ def test_upsert_treats_null_as_a_key(spark):
 
 
 def test_constraint_check_counts_each_rule(spark):
-    table = frame(spark, "key int, name string", [(1, "ñññ"), (1, None), (None, "four"), (None, "")])
+    values = [(1, "ñññ"), (1, None), (None, "four"), (None, "")]
+    table = frame(spark, "key int, name string", values)
     audit = constraint_check(table, not_null(["key"]) | max_widths({"name": 3}), ["key"])
     assert rows(audit) == [("key_missing", 4, 2), ("key_repeated", 4, 1), ("name_too_long", 4, 1)]
 
@@ -103,7 +106,8 @@ def test_near_pairs_loses_nothing_when_every_cell_is_split(spark, max_distance):
     def mutated(word):
         for _ in range(draw.randrange(4)):
             at = draw.randrange(len(word) + 1)
-            word = word[:at] + draw.choice(["", "a", "b", "\U00020b9f"]) + word[at + draw.randrange(2) :]
+            inserted, deleted = draw.choice(["", "a", "b", "\U00020b9f"]), draw.randrange(2)
+            word = word[:at] + inserted + word[at + deleted :]
         return word
 
     stems = ["", "ab", "abba", "aaaaaaa", "abaabbaabab", "maria de la vega"]

@@ -21,7 +21,8 @@ SAME_BIRTHDAY = [
 
 def test_duplicate_pairs_equal_comparing_everyone(spread_spark, source):
     def name(patient):
-        return re.sub(" +", " ", " ".join(patient[c] or "" for c in NAME_COLUMNS).lower()).strip(" ")
+        joined = " ".join(patient[column] or "" for column in NAME_COLUMNS)
+        return re.sub(" +", " ", joined.lower()).strip(" ")
 
     expected = [
         (a["national_id"], b["national_id"], a["born_on"], distance)

@@ -33,7 +33,8 @@ def test_the_backfill_redoes_only_unfinished_years(spark, odd_source, source, ou
     assert table.parts() == ["2022"]
     first_files = table.read("2022").inputFiles()
 
-    assert_matches_sql(backfill_fines(spark, odd_source, output), odd_source, sql_for("fines_backfill"))
+    finished = backfill_fines(spark, odd_source, output)
+    assert_matches_sql(finished, odd_source, sql_for("fines_backfill"))
     assert table.read("2022").inputFiles() == first_files
 
     other_years = rows(table.read("2022", "2024"))

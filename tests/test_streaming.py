@@ -60,7 +60,7 @@ def test_rows_may_come_in_any_order(interrupted, odd_source, stream, feed):
     assert_matches_sql(result, odd_source, sql_for(stream.__name__))
 
 
-def test_postings_update_the_schedule_or_are_quarantined_once(spark, interrupted, odd_source, output):
+def test_postings_are_applied_or_quarantined_once(spark, interrupted, odd_source, output):
     feed = shuffled("installment_postings")
     schedule = interrupted(bank.stream_installment_postings, installment_postings=feed)
     quarantine = Store(spark, output)[UNMATCHED_POSTINGS].read()
@@ -79,13 +79,15 @@ def test_deferral_answers_equal_applying_the_requests_one_by_one(interrupted):
     tables = odd_tables()
     feed = thirds(tables["deferral_requests"])
     _, expected = defer_one_by_one(tables, itemgetter("request_id"))
-    assert rows(interrupted(bank.stream_deferral_requests, deferral_requests=feed)) == in_order(expected)
+    answers = interrupted(bank.stream_deferral_requests, deferral_requests=feed)
+    assert rows(answers) == in_order(expected)
 
 
 def test_visits_and_payments_match_whichever_comes_first(interrupted, odd_source):
     tables = odd_tables()
     visits, payments = (
-        thirds(sorted(tables[name], key=itemgetter("recorded_at"))) for name in ("visits", "payments")
+        thirds(sorted(tables[name], key=itemgetter("recorded_at")))
+        for name in ("visits", "payments")
     )
     # The first visits come again at the very end, long after their payments were forgotten.
     visits[2] += visits[0]
@@ -94,14 +96,23 @@ def test_visits_and_payments_match_whichever_comes_first(interrupted, odd_source
 
 
 def test_the_match_forgets_visits_that_can_no_longer_be_paid_in_time(spark, source, output):
-    moments = [datetime(2024, 1, 1) + timedelta(days) for days in (0, 100, 150, 200)]
+    moments = [datetime(2024, 1, 1) + timedelta(days) for days in (0, 70, 140, 200)]
     folder = source(
         visits=[dict(visit_id=i, recorded_at=moment) for i, moment in enumerate(moments)],
-        payments=[dict(visit_id=9, paid_on=moments[-1].date(), recorded_at=moments[-1])],
+        payments=[dict(visit_id=3, paid_on=moments[-1].date(), recorded_at=moments[-1])],
     )
     clinic.stream_visit_payment_match(spark, folder, output)
-    checkpoint = f"{output}/_checkpoints/visit_payment_match"
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    join = operators.where("operatorName = 'symmetricHashJoin'").first()["operatorId"]
-    state = spark.read.format("statestore").load(checkpoint, operatorId=join, joinSide="left")
-    assert rows(state.select("value.visit_id")) == [(2,), (3,)]
+    state = spark.read.format("statestore").load(f"{output}/_checkpoints/visit_payment_match")
+    assert set(rows(state.select("key.visit_id"))) == {(2,), (3,)}
+
+
+def test_a_visit_waits_for_a_payment_stream_that_lags_behind(spark, source, output):
+    start = datetime(2024, 1, 1)
+    visits = [dict(visit_id=i, recorded_at=start + timedelta(400 * i)) for i in range(2)]
+    folder = source(visits=visits, payments=[dict(visit_id=9, recorded_at=start)])
+    before = clinic.stream_visit_payment_match(spark, folder, output)
+    payment = dict(visit_id=0, paid_on=start.date(), recorded_at=start + timedelta(60))
+    deliver(folder, "payments", [payment])
+    after = clinic.stream_visit_payment_match(spark, folder, output)
+    assert rows(before, "visit_id", "status") == [(0, "no_payment"), (1, "no_payment")]
+    assert rows(after, "visit_id", "status") == [(0, "on_time"), (1, "no_payment")]

@@ -79,7 +79,8 @@ def test_a_stamp_is_accepted_once(store, things):
 def test_a_keyed_table_upserts_and_compacts_itself(store, things, monkeypatch):
     monkeypatch.setattr(tables, "MAX_KEYED_PARTS", 4)
     table, expected = store[replace(SPEC, keys=("key",))], {}
-    for batch, changes in enumerate([{1: "a", None: "a"}, {1: "b", 2: "b"}, {1: None}, {None: "d"}]):
+    batches = [{1: "a", None: "a"}, {1: "b", 2: "b"}, {1: None}, {None: "d"}]
+    for batch, changes in enumerate(batches):
         table.add(things(*changes.items()), Stamp("feed", batch))
         expected.update(changes)
         assert set(rows(table.read())) == set(expected.items())
