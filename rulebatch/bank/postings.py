@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, open_schedule
 from rulebatch.functions.dates import year_start
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import lookup, narrowed
 from rulebatch.operators.keyed import latest_per_key
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.sources.extracts import AS_OF, Extracts
@@ -54,7 +54,7 @@ def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None
     Applying postings again, or in another order, leaves the same rows in both tables.
     """
     schedule, quarantine = store[SCHEDULE], store[UNMATCHED_POSTINGS]
-    rows = schedule.read()
+    rows = narrowed(schedule.read(), postings, KEY)
     if not quarantine.has(stamp):
         distinct, known = postings.dropDuplicates(["posting_id"]), rows.select(*KEY)
         unmatched = lookup(
@@ -83,6 +83,7 @@ def payment_versions(postings: DataFrame) -> DataFrame:
         OrderedGroups.of(postings, KEY, ORDER)
         .previous(payment_before=payment)
         .where(~payment.eqNullSafe(F.col("payment_before")))
+        .pinned()
         .running_sums(version_no=F.lit(1))
         .following(valid_to=F.col("posted_at"))
     )
@@ -101,7 +102,8 @@ def installment_payment_history(
     history, posting_log = store[PAYMENT_HISTORY], store[POSTING_LOG]
     postings = Extracts(spark, source)["installment_postings"].dropna(subset=KEY)
     distinct = postings.dropDuplicates(["posting_id"])
-    posting_log.add(distinct.join(posting_log.read(), "posting_id", "left_anti"))
+    logged = narrowed(posting_log.read(), postings, ["posting_id"])
+    posting_log.add(distinct.join(logged, "posting_id", "left_anti"))
     if not history.exists():
         return history.replace(payment_versions(posting_log.read())).stored
     touched = postings.select(*KEY).distinct()

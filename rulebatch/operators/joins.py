@@ -79,6 +79,15 @@ def lookup(
     return facts.join(dimension, [*keys], how)
 
 
+def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows that a small batch doesn't name while they are scanned, ahead of any shuffle.
+
+    Beside a large batch all rows stay, so use it only where that gives the same result.
+    """
+    wanted = batch.select(*keys)
+    return rows.join(F.broadcast(wanted), [*keys], "left_semi") if is_small(wanted) else rows
+
+
 def join_codes(rows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a code list on its first column. Shuffling on so few values would idle most tasks."""
     is_tiny = _estimated_bytes(codes) <= MAX_CODE_LIST_BYTES

@@ -24,7 +24,8 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: tuple[str, ...]
-    _several_slices: bool
+    # The group of each slice's first row: no other can span slices. None if there is one slice.
+    _spanning: DataFrame | None
 
     @classmethod
     def of(
@@ -38,8 +39,10 @@ class OrderedGroups:
         stored = materialize(
             ordered.withColumns({"_row": F.monotonically_increasing_id(), "_all": F.lit(True)})
         )
+        group = tuple(keys) or ("_all",)
+        firsts = stored.where(F.col("_row") % 2**_ROW_BITS == 0).select(*group)
         sliced = stored.withColumn("_slice", F.shiftright("_row", _ROW_BITS))
-        return cls(sliced, tuple(keys) or ("_all",), len(stored.inputFiles()) > 1)
+        return cls(sliced, group, firsts if len(stored.inputFiles()) > 1 else None)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -49,6 +52,10 @@ class OrderedGroups:
         """Keep some rows, in the same order."""
         return replace(self, _rows=self._rows.where(condition))
 
+    def pinned(self) -> "OrderedGroups":
+        """Store the columns added so far, if the next steps would compute them repeatedly."""
+        return self if self._spanning is None else replace(self, _rows=materialize(self._rows))
+
     def running_sums(self, **values: Column) -> "OrderedGroups":
         """Add the sum of each value over the group so far, this row included. Null counts as 0."""
         return self._sums(values, Window.currentRow)
@@ -70,7 +77,7 @@ class OrderedGroups:
         filled = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
         local = self._within_slice(F.asc).rowsBetween(*frame)
         rows = self._rows.withColumns({name: F.sum(v).over(local) for name, v in filled.items()})
-        if self._several_slices:
+        if self._spanning is not None:
             totals = self._per_slice({name: F.sum(value) for name, value in filled.items()})
             slices = self._across_slices(F.asc).rowsBetween(*frame)
             carry = F.struct(*((F.sum(n).over(slices) - F.col(n)).alias(n) for n in values))
@@ -85,7 +92,7 @@ class OrderedGroups:
         rows = self._rows.withColumns(
             {name: F.last(value, ignorenulls=True).over(passed) for name, value in values.items()}
         )
-        if self._several_slices:
+        if self._spanning is not None:
             place = F.col("_row") * direction
             ends = self._per_slice(
                 {name: F.max_by(v, F.when(v.isNotNull(), place)) for name, v in values.items()}
@@ -104,13 +111,7 @@ class OrderedGroups:
         return Window.partitionBy(*self._keys).orderBy(sort("_slice"))
 
     def _per_slice(self, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Aggregates per slice of the groups that open a slice. No other can span two."""
-        openers = self._rows.groupBy("_slice").agg(
-            F.min_by(F.struct(*self._keys), "_row").alias("group")
-        )
-        spanning = join_null_safe(
-            self._rows, F.broadcast(openers.select("group.*")), self._keys, "left_semi"
-        )
+        spanning = join_null_safe(self._rows, F.broadcast(self._spanning), self._keys, "left_semi")
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return spanning.groupBy(*self._keys, "_slice").agg(*named)
 

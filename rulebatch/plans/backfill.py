@@ -43,7 +43,7 @@ def reload_fine_years(
         F.col("paid_year").cast("string"),
         {str(year): YEARLY_FINES for year in years},
     )
-    table.publish(loads, keep_others=True)
+    table.publish(loads)
     log.info("fines stored by year: %s", {y: load.measures["rows"] for y, load in loads.items()})
 
 

@@ -25,7 +25,7 @@ from rulebatch.operators.keyed import latest_per_key, union_all, upsert
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_folder
 
-# A table with a key is rewritten as one part when it has this many, which keeps reading it cheap.
+# A table with a key merges its changes into one part when it has this many, to keep reading cheap.
 MAX_KEYED_PARTS = 16
 
 Notes = Mapping[str, object]
@@ -130,7 +130,7 @@ class Table:
         self,
         parts: Mapping[str, Load],
         *,
-        keep_others: bool,
+        dropping: Iterable[str] = (),
         stamp: Stamp | None = None,
         notes: Notes | None = None,
     ) -> None:
@@ -138,8 +138,8 @@ class Table:
         version = self._current()
         version.number += 1
         version.spec = asdict(self.spec)
-        if not keep_others:
-            version.parts.clear()
+        for name in dropping:
+            del version.parts[name]
         version.parts.update({name: load.folder for name, load in parts.items()})
         version.stamps.update([stamp] if stamp else [])
         version.notes.update(notes or {})
@@ -148,12 +148,12 @@ class Table:
 
     def note(self, notes: Notes) -> None:
         """Record notes without changing the rows."""
-        self.publish({}, keep_others=True, notes=notes)
+        self.publish({}, notes=notes)
 
     def replace(self, rows: DataFrame | Load, notes: Notes | None = None) -> Load:
         """Make the rows the whole table."""
         load = rows if isinstance(rows, Load) else self.stage(rows)
-        self.publish({load.folder: load}, keep_others=False, notes=notes)
+        self.publish({load.folder: load}, dropping=self.parts(), notes=notes)
         return load
 
     def add(self, rows: DataFrame | Load, stamp: Stamp | None = None) -> Load:
@@ -161,9 +161,10 @@ class Table:
         if self.has(stamp):
             raise ValueError(f"{self.spec.name} already has the rows of {stamp}")
         load = rows if isinstance(rows, Load) else self.stage(rows)
-        self.publish({load.folder: load}, keep_others=True, stamp=stamp)
-        if self.spec.keys and len(self.parts()) >= MAX_KEYED_PARTS:
-            self.compact()
+        self.publish({load.folder: load}, stamp=stamp)
+        if self.spec.keys and len(parts := self.parts()) >= MAX_KEYED_PARTS:
+            changes = self.stage(self.read(*parts[1:]))
+            self.publish({changes.folder: changes}, dropping=parts[1:])
         return load
 
     def compact(self) -> None:

@@ -14,6 +14,7 @@ from rulebatch.bank.replay import decisions_in_order, with_loan_position
 from rulebatch.bank.schedule import COLUMNS, open_schedule
 from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import total
+from rulebatch.operators.joins import narrowed
 from rulebatch.operators.keyed import union_all
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
@@ -73,7 +74,7 @@ def stream_installment_postings(
 def answer_requests(
     requests: DataFrame, answered: DataFrame, loans: DataFrame, rules: DeferralRules
 ) -> DataFrame:
-    """Answer the requests that are new, going on from each loan's latest answer.
+    """Answer new requests, going on from each loan's latest answer.
 
     ``loans`` is ``deferrable_loans``, which tells where a loan stands before its first request.
     """
@@ -83,9 +84,7 @@ def answer_requests(
     latest = answered.where(is_granted()).groupBy("loan_id").agg(answer.alias("answer"))
     last = F.coalesce("answer", original)
     standing = loans.join(latest, "loan_id", "left").withColumn("last", last)
-
-    new = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
-    decisions = decisions_in_order(new, standing.drop("answer"), ["request_id"], rules)
+    decisions = decisions_in_order(requests, standing.drop("answer"), ["request_id"], rules)
     months = F.col("months_so_far")
     position = {
         "last_installment_no": F.col("last.installment_no") + months,
@@ -115,7 +114,10 @@ def stream_deferral_requests(
     loans = materialize(deferrable_loans(*(extracts[name] for name in names), as_of))
 
     def append_answers(requests: DataFrame, stamp: Stamp) -> None:
-        add_once(answers, answer_requests(requests, answers.read(), loans, rules), stamp)
+        answered, named = (narrowed(r, requests, ["loan_id"]) for r in (answers.read(), loans))
+        seen = narrowed(answers.read(), requests, ["request_id"])
+        new = requests.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
+        add_once(answers, answer_requests(new, answered, named, rules), stamp)
 
     requests = extracts.stream("deferral_requests", pace.files_per_batch).drop("reason")
     run_stream("deferral_requests", requests, store, append_answers, pace)

@@ -85,7 +85,10 @@ def test_a_keyed_table_upserts_and_compacts_itself(store, things, monkeypatch):
         expected.update(changes)
         assert set(rows(table.read())) == set(expected.items())
         assert table.read().count() == len(expected)
-    assert len(table.parts()) < 4 and table.has(Stamp("feed", 3))
+    assert len(table.parts()) == 2
+    table.compact()
+    assert set(rows(table.read())) == set(expected.items())
+    assert len(table.parts()) == 1 and table.has(Stamp("feed", 3))
 
 
 def test_routing_gives_an_empty_load_for_an_unused_route(store, things):
