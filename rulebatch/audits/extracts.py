@@ -9,7 +9,7 @@ from rulebatch.operators.checks import constraint_check
 from rulebatch.operators.keyed import union_all
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import REDELIVERED
-from rulebatch.sources.scratch import report_frame
+from rulebatch.sources.scratch import literal_rows
 
 MAX_NAME_LENGTH = 50
 PERSON_TABLES = ("bank_clients", "employees", "patients", "doctors")
@@ -100,7 +100,7 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
 
     counts = ["row_count", "filled", "distinct_values"]
     schema = "slot int, table_name string, column_name string, is_date boolean"
-    profile = report_frame(spark, columns, schema).join(totals, "slot", "left").fillna(0, counts)
+    profile = literal_rows(spark, columns, schema).join(totals, "slot", "left").fillna(0, counts)
     ends = as_text("lowest"), as_text("highest")
     return profile.select("table_name", "column_name", *counts, *ends)
 
@@ -137,7 +137,7 @@ def broken_reference_audit(spark: SparkSession, source: str) -> DataFrame:
         total(F.when(is_unmatched, uses), "bigint").alias("unmatched_rows"),
         F.count_if(is_unmatched).alias("unmatched_values"),
     )
-    audited = report_frame(spark, names, "slot int, reference string")
+    audited = literal_rows(spark, names, "slot int, reference string")
     return audited.join(totals, "slot", "left").drop("slot").fillna(0)
 
 

@@ -13,21 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.bank.loyalty import prior_year_totals
-from rulebatch.bank.schedule import COLUMNS, KEY, last_installments, open_schedule
+from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, last_installments, open_schedule
 from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import with_interest
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import keyed_update, union_all
 from rulebatch.sources.extracts import AS_OF, Extracts
-from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 log = logging.getLogger(__name__)
 
 FACTOR = "decimal(5,3)"
 SKIP_REASONS = ("invalid", "duplicate_request", "no_installments")
-SKIPPED_REQUESTS = TableSpec(
-    "skipped_deferral_requests", "request_id bigint, loan_id bigint, n int, outcome string"
+
+# What the latest run decided on each request, with the last installment as it was before the run.
+DECISIONS = TableSpec(
+    "deferral_decisions",
+    f"request_id bigint, loan_id bigint, n int, outcome string, factor {FACTOR}, rows_added int, "
+    f"last struct<{SCHEDULE.schema}>",
 )
 
 
@@ -196,21 +199,20 @@ def installment_deferral(
     """Apply deferral requests, by default those in the extracts, to the stored ``schedule``.
 
     Settled and added rows are published together, and the rest of the schedule isn't rewritten.
-    Skipped requests go to ``skipped_deferral_requests`` with the reason. Every run defers again,
-    but the table refuses a ``stamp`` that it has seen. Returns the schedule as stored.
+    ``deferral_decisions`` tells what became of each request, or why it was skipped. Every run
+    defers again, but the table refuses a ``stamp`` that it has seen. Returns the stored schedule.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
     schedule = open_schedule(extracts, store)
+    schedule.refuse_repeat(stamp)
     if requests is None:
         requests = extracts["deferral_requests"]
-    decisions = materialize(
-        deferral_decisions(
-            schedule.read(), extracts["loans"], extracts["bank_clients"], requests, as_of, rules
-        )
+    decisions = deferral_decisions(
+        schedule.read(), extracts["loans"], extracts["bank_clients"], requests, as_of, rules
     )
-    reasons = {reason: F.count_if(F.col("outcome") == reason) for reason in SKIP_REASONS}
-    report = store[SKIPPED_REQUESTS]
-    skipped = report.replace(report.stage(decisions.where(is_skipped()), **reasons))
-    changed = schedule.add(schedule_changes(decisions), stamp)
-    log.info("%s installments changed; skipped: %s", changed.measures["rows"], skipped.measures)
+    skipped = {reason: F.count_if(F.col("outcome") == reason) for reason in SKIP_REASONS}
+    report = store[DECISIONS]
+    decided = report.replace(report.stage(decisions, **skipped))
+    changed = schedule.add(schedule_changes(decided.stored), stamp)
+    log.info("%s installments changed by requests %s", changed.measures["rows"], decided.measures)
     return schedule.read().select(*COLUMNS)

@@ -8,44 +8,54 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from rulebatch.catalog import AREAS, all_queries, queries_in
+from rulebatch.catalog import AREAS, Query, all_queries, queries_in
 from rulebatch.operators.loads import LoadRefused
 from rulebatch.session import build_session
 from rulebatch.sources.extracts import Extracts, SchemaMismatch
+from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
 from rulebatch.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+# Options that only some queries take, and the parameter that a query needs for each.
+_NARROW_OPTIONS = {
+    "national_id": "national_ids",
+    "defer": "requests",
+    "email_domain": "email_domain",
+    "files_per_batch": "pace",
+    "every": "pace",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. The exit status is 1 if an extract or a load was refused."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         print(_listing())
         return 0
+    query = all_queries()[options.name]
+    accepted = inspect.signature(query).parameters
+    for option, parameter in _NARROW_OPTIONS.items():
+        if getattr(options, option) is not None and parameter not in accepted:
+            parser.error(f"{options.name} takes no --{option.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        _run(spark or build_session(options.master), options)
+        _run(spark or build_session(options.master), query, options)
     except (LoadRefused, SchemaMismatch) as refusal:
         log.error("%s was refused: %s", options.name, refusal)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, query: Query, options: argparse.Namespace) -> None:
     extracts = Extracts(spark, options.source)
     extracts.verify(*extracts.delivered())
-    query = all_queries()[options.name]
     accepted = inspect.signature(query).parameters
-    offered = {
-        "output": options.output,
-        "as_of": options.as_of,
-        "pace": Pace(options.files_per_batch, options.every),
-        "strict": True,
-    }
-    result = query(spark, options.source, **{k: v for k, v in offered.items() if k in accepted})
+    given = {name: value for name, value in _arguments(spark, options).items() if name in accepted}
+    result = query(spark, options.source, **given)
     if options.save_result or "output" not in accepted:
         spec = TableSpec(f"reports/{options.name}", result.schema.toDDL().replace(" NOT NULL", ""))
         table = Store(spark, options.output)[spec]
@@ -53,6 +63,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         log.info("%s rows written to %s", load.measures["rows"], table.load_path(load.folder))
 
 
+def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
+    arguments = {
+        "output": options.output,
+        "as_of": options.as_of,
+        "pace": Pace(options.files_per_batch, options.every),
+        "strict": True,
+    }
+    if options.email_domain:
+        arguments["email_domain"] = options.email_domain
+    if options.national_id:
+        ids = [[national_id] for national_id in options.national_id]
+        arguments["national_ids"] = literal_rows(spark, ids, "national_id bigint")
+    if options.defer:
+        asked = [(request_id, *request) for request_id, request in enumerate(options.defer, 1)]
+        schema = "request_id bigint, loan_id bigint, n int"
+        arguments["requests"] = literal_rows(spark, asked, schema)
+    return arguments
+
+
 def _listing() -> str:
     lines = []
     for area in AREAS:
@@ -68,12 +97,24 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="show the jobs and reports")
     run = commands.add_parser("run", help="run a job or report")
     run.add_argument("name", choices=all_queries(), metavar="NAME")
-    run.add_argument("--source", required=True, help="folder of the extracts")
+    run.add_argument("--source", required=True, help="folder of the extracts, or catalog:DATABASE")
     run.add_argument("--output", required=True, help="folder of the result tables")
     run.add_argument(
         "--as-of", type=date.fromisoformat, default=date.today(), help="process date, else today"
     )
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    run.add_argument(
+        "--national-id", type=int, action="append", help="points: award only this client"
+    )
+    run.add_argument(
+        "--defer",
+        type=int,
+        nargs=2,
+        action="append",
+        metavar=("LOAN_ID", "N"),
+        help="deferral: apply this request instead of those in the extracts",
+    )
+    run.add_argument("--email-domain", help="roster: domain of the doctors' addresses")
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one batch")
     run.add_argument("--every", help="streams: keep running at this interval, such as '1 minute'")
     run.add_argument(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,8 @@ from rulebatch.functions.text import full_name, joined, letters_at, text_slice,
 from rulebatch.operators.checks import max_widths, not_null
 from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, guarded_load
-from rulebatch.operators.ordered import sequential_id
+from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.sources.extracts import AS_OF, Extracts
-from rulebatch.sources.scratch import materialize_measured
 from rulebatch.sources.tables import Store, TableSpec
 
 SERVICE_ROSTER = TableSpec(
@@ -65,6 +65,13 @@ class RosterRules:
         return F.concat(self.mailbox(), F.lit(f"@{self.email_domain}"))
 
 
+class Roster(NamedTuple):
+    """The posted doctors, and the visit count that exempts the others."""
+
+    rows: DataFrame
+    max_visits: int
+
+
 def visits_between(visits: DataFrame, period: Column) -> DataFrame:
     """The distinct visits of a period that name a doctor, who becomes ``national_id``."""
     named = visits.where(period & F.isnotnull("doctor_id"))
@@ -96,35 +103,51 @@ def below_top(loads: DataFrame, name: str = "visit_count") -> Column:
     return F.col(name) < loads.agg(top_count(name)).scalar()
 
 
-def posted_doctors(
-    loads: DataFrame, units: DataFrame, rules: RosterRules = RosterRules()
-) -> DataFrame:
-    """The doctors on the roster, with all its columns but ``roster_id``."""
-    posted = join_codes(loads.where(below_top(loads)), units)
-    return posted.select(
-        "national_id",
-        "paternal_surname",
-        "unit_code",
-        "unit_name",
-        zero_padded_id().alias("id_label"),
-        full_name().alias("full_name"),
-        rules.email().alias("email"),
-        "visit_count",
-        rules.destination(F.col("visit_count")).alias("destination"),
+def with_posting(doctors: DataFrame, rules: RosterRules) -> DataFrame:
+    """Add the roster's columns, but for ``roster_id``, to doctors with a load and a unit name."""
+    return doctors.withColumns(
+        {
+            "id_label": zero_padded_id(),
+            "full_name": full_name(),
+            "email": rules.email(),
+            "destination": rules.destination(F.col("visit_count")),
+        }
     )
 
 
 def prior_year_postings(
     extracts: Extracts, as_of: date, rules: RosterRules = RosterRules()
 ) -> DataFrame:
-    """``posted_doctors`` of the extracts."""
-    return posted_doctors(prior_year_loads(extracts, as_of), extracts.codes("unit"), rules)
+    """The doctors on the roster, for reports that can do without the cost of numbering them."""
+    loads = prior_year_loads(extracts, as_of)
+    return with_posting(join_codes(loads.where(below_top(loads)), extracts.codes("unit")), rules)
+
+
+def service_roster(
+    doctors: DataFrame,
+    units: DataFrame,
+    visits: DataFrame,
+    as_of: date,
+    rules: RosterRules = RosterRules(),
+) -> Roster:
+    """Post the doctors below the top count, numbered without gaps by unit name and surname."""
+    listed = units.withColumn("listed", F.lit(True))
+    loads = join_codes(doctor_loads(doctors, visits, as_of), listed, "left")
+    order = [F.asc_nulls_last("unit_name"), F.asc_nulls_last("paternal_surname"), "national_id"]
+    # Everyone is sorted, so that the top count can be read from the stored slices as well.
+    everyone = OrderedGroups.of(loads, [], order)
+    (max_visits,) = everyone.rows().agg(top_count()).first()
+    posted = everyone.where(F.col("listed") & (F.col("visit_count") < max_visits))
+    numbered = posted.running_sums(roster_id=F.lit(1)).rows().drop("listed")
+    return Roster(with_posting(numbered, rules), max_visits)
 
 
-def numbered(posted: DataFrame) -> DataFrame:
-    """Add ``roster_id``, from 1 without gaps."""
-    order = [F.asc_nulls_last("unit_name"), F.asc_nulls_last("paternal_surname"), "national_id"]
-    return sequential_id(posted, "roster_id", order)
+def prior_year_roster(
+    extracts: Extracts, as_of: date, rules: RosterRules = RosterRules()
+) -> Roster:
+    """``service_roster`` of the extracts."""
+    units = extracts.codes("unit")
+    return service_roster(extracts["doctors"], units, extracts["visits"], as_of, rules)
 
 
 def roster_constraints() -> dict[str, Column]:
@@ -136,13 +159,13 @@ def reload_roster(
     extracts: Extracts, store: Store, as_of: date, rules: RosterRules = RosterRules()
 ) -> LoadReport:
     """Recreate ``service_roster`` from a valid, non-empty roster. Also reports ``max_visits``."""
-    loads, max_visits = materialize_measured(prior_year_loads(extracts, as_of), top_count())
+    roster = prior_year_roster(extracts, as_of, rules)
     return guarded_load(
         store[SERVICE_ROSTER],
-        numbered(posted_doctors(loads, extracts.codes("unit"), rules)),
+        roster.rows,
         rules=roster_constraints(),
         unique=["roster_id"],
-        measures={"max_visits": F.lit(max_visits)},
+        measures={"max_visits": F.lit(roster.max_visits)},
     )
 
 

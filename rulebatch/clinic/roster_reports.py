@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rulebatch.clinic.roster import (
     RosterRules,
     below_top,
-    numbered,
     prior_year_postings,
+    prior_year_roster,
     visits_between,
 )
 from rulebatch.functions.dates import in_period, in_prior_year, year_start
@@ -24,13 +24,9 @@ from rulebatch.sources.scratch import materialize
 
 def unit_destination_lists(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Collect each unit's destinations into one list, in roster order."""
-    units = (
-        numbered(prior_year_postings(Extracts(spark, source), as_of))
-        .groupBy("unit_code", "unit_name")
-        .agg(
-            ordered_list("roster_id", "destination").alias("lines"),
-            F.count("*").alias("doctor_count"),
-        )
+    roster = prior_year_roster(Extracts(spark, source), as_of).rows
+    units = roster.groupBy("unit_code", "unit_name").agg(
+        ordered_list("roster_id", "destination").alias("lines"), F.count("*").alias("doctor_count")
     )
     return units.select(
         "unit_code",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.operators.keyed import union_all
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.sources.scratch import materialize, report_frame
+from rulebatch.sources.scratch import literal_rows, materialize
 from rulebatch.sources.tables import Store, TableSpec
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class RiskModel:
     def fit(self, training: DataFrame) -> PipelineModel:
         # One featureless row of each outcome is Laplace's prior. It keeps a fit possible, and the
         # risks off 0 and 1, while there is little history or only one outcome has occurred.
-        prior = report_frame(training.sparkSession, [[False], [True]], f"{self.outcome} boolean")
+        prior = literal_rows(training.sparkSession, [[False], [True]], f"{self.outcome} boolean")
         labelled = union_all([training, prior]).withColumn("label", F.col(self.outcome).cast("int"))
         features = FeatureHasher(
             numFeatures=4096,

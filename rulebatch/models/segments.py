@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import month_start, unpaid_on
 from rulebatch.sources.extracts import AS_OF, Extracts
-from rulebatch.sources.scratch import materialize, report_frame
+from rulebatch.sources.scratch import literal_rows, materialize
 from rulebatch.sources.tables import Store, TableSpec
 
 # A client belongs to the segment whose centres are nearest to (feature - mean) / deviation.
@@ -69,5 +69,5 @@ def client_segments(
         for feature, scale, value in zip(FEATURES, scaling, centre, strict=True)
     ]
     table = Store(spark, output)[SEGMENT_CENTRES]
-    table.replace(report_frame(spark, centres, SEGMENT_CENTRES.schema))
+    table.replace(literal_rows(spark, centres, SEGMENT_CENTRES.schema))
     return model.transform(points).drop("features")

@@ -45,7 +45,7 @@ def bank_jobs(extracts: Extracts, store: Store, as_of: date) -> Iterator[str]:
         table = store[job.target]
         if not table.has(job.stamp(as_of)):
             table.note({job.size_note(as_of): table.read().count()})
-            job.run(extracts.spark, extracts.folder, store.folder, as_of, stamp=job.stamp(as_of))
+            job.run(extracts.spark, extracts.source, store.folder, as_of, stamp=job.stamp(as_of))
             yield job.run.__name__
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulebatch.clinic.fines import reload_fines
 from rulebatch.clinic.roster import reload_roster
 from rulebatch.sources.extracts import AS_OF, Extracts
-from rulebatch.sources.scratch import report_frame
+from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
 
 CLINIC_RUNS = TableSpec(
@@ -40,5 +40,5 @@ def clinic_batch_run(
         roster.published,
     )
     runs = store[CLINIC_RUNS]
-    runs.add(report_frame(spark, [totals], CLINIC_RUNS.schema))
+    runs.add(literal_rows(spark, [totals], CLINIC_RUNS.schema))
     return runs.read().where(F.col("as_of") == as_of)

@@ -10,7 +10,7 @@ from rulebatch.functions.dates import shift_months
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
 from rulebatch.plans.bank_run import bank_jobs, run_bank
 from rulebatch.sources.extracts import AS_OF, Extracts
-from rulebatch.sources.scratch import report_frame
+from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store
 
 OVERLONG_DOMAIN = "staff.clinic.example"
@@ -55,7 +55,7 @@ def clinic_guarded_reload(spark: SparkSession, source: str, as_of: date = AS_OF)
             counts = report.measures["rows"], report.measures["bad_rows"]
             stored_rows = store[target].read().count()
             lines.append((run_no, target.name, *counts, report.outcome, stored_rows))
-    return report_frame(
+    return literal_rows(
         spark,
         lines,
         "run_no int, target string, produced_rows bigint, bad_rows bigint, outcome string, "

@@ -1,4 +1,4 @@
-"""The folder of raw extracts, read in batch or as streams under the declared schemas."""
+"""The raw extracts, read in batch or as streams under the declared schemas."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +13,8 @@ from rulebatch.sources.schemas import SCHEMAS
 # The process date that jobs use unless told otherwise: the day after the current extracts end.
 AS_OF = date(2025, 3, 15)
 
+CATALOG = "catalog:"
+
 # What the columns of each code list are called in the extracts that refer to it.
 _CODE_PREFIXES = {
     "client_type": "type",
@@ -28,13 +30,19 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Extracts:
-    """A folder with one ``<name>.parquet`` file or directory per extract."""
+    """Where the extracts are.
+
+    ``source`` is a folder with one ``<name>.parquet`` file or directory per extract, or
+    ``catalog:<database>`` for tables and views of those names in any catalog of the session.
+    """
 
     spark: SparkSession
-    folder: str
+    source: str
 
     def __getitem__(self, name: str) -> DataFrame:
         """The extract as delivered, repeats included."""
+        if self._database:
+            return _as_declared(self.spark.table(self._table(name)), name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def codes(self, list_name: str) -> DataFrame:
@@ -45,29 +53,49 @@ class Extracts:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The extract as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._database:
+            return _as_declared(reader.table(self._table(name)), name)
         # A file stream refuses the path of a single file, but accepts a glob that matches it.
-        return reader.parquet(self._path("{" + name + "}"))
+        return reader.schema(SCHEMAS[name]).parquet(self._path("{" + name + "}"))
 
     def delivered(self) -> list[str]:
-        """The extracts that the folder holds. A job needs only those that it reads."""
-        files = Files(self.spark, self.folder)
+        """The extracts that the source holds. A job needs only those that it reads."""
+        if self._database:
+            return [name for name in SCHEMAS if self.spark.catalog.tableExists(self._table(name))]
+        files = Files(self.spark, self.source)
         return [name for name in SCHEMAS if files.exists(self._path(name))]
 
     def verify(self, *names: str) -> None:
-        """Refuse extracts stored under another schema, whose missing columns would read as null."""
+        """Refuse extracts stored under another schema, whose missing columns could read as null."""
         for name in names:
-            declared = StructType.fromDDL(SCHEMAS[name])
-            stored = self.spark.read.parquet(self._path(name)).schema
+            declared, stored = StructType.fromDDL(SCHEMAS[name]), self._as_stored(name).schema
             if _types(stored) != _types(declared):
                 raise SchemaMismatch(
                     f"{name} is stored as {stored.simpleString()}, not {declared.simpleString()}"
                 )
 
+    @property
+    def _database(self) -> str | None:
+        return self.source.removeprefix(CATALOG) if self.source.startswith(CATALOG) else None
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if self._database:
+            return self.spark.table(self._table(name))
+        return self.spark.read.parquet(self._path(name))
+
+    def _table(self, name: str) -> str:
+        return f"{self._database}.{name}"
+
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.source}/{name}.parquet"
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*declared.names).to(declared)
 
 
 def _types(schema: StructType) -> dict:

@@ -43,8 +43,8 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, o
     return stored, observation.get["measure"]
 
 
-def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few lines of a run's report as a DataFrame, built without Python workers."""
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as a run's totals, as a DataFrame that needs no Python workers."""
     fields = StructType.fromDDL(schema).fields
     lines = [
         F.struct(

@@ -102,6 +102,11 @@ class Table:
         """Whether the stamped rows were published. An unstamped run is always new."""
         return stamp is not None and self._current().stamps.get(stamp.writer, -1) >= stamp.batch
 
+    def refuse_repeat(self, stamp: Stamp | None) -> None:
+        """Fail if the stamped rows were published."""
+        if self.has(stamp):
+            raise ValueError(f"{self.spec.name} already has the rows of {stamp}")
+
     def read(self, *parts: str) -> DataFrame:
         """The table, or the named parts, as of now. Later loads don't alter the result."""
         current = self._current().parts
@@ -158,8 +163,7 @@ class Table:
 
     def add(self, rows: DataFrame | Load, stamp: Stamp | None = None) -> Load:
         """Append the rows, or upsert them if the table has a key. Only they are written."""
-        if self.has(stamp):
-            raise ValueError(f"{self.spec.name} already has the rows of {stamp}")
+        self.refuse_repeat(stamp)
         load = rows if isinstance(rows, Load) else self.stage(rows)
         self.publish({load.folder: load}, stamp=stamp)
         if self.spec.keys and len(parts := self.parts()) >= MAX_KEYED_PARTS:

@@ -9,9 +9,8 @@ from rulebatch.clinic.fines import FineRules, finable_bills, load_order, paid_la
 from rulebatch.clinic.roster import (
     RosterRules,
     below_top,
-    numbered,
     prior_year_loads,
-    prior_year_postings,
+    prior_year_roster,
     roster_constraints,
     top_count,
     visits_between,
@@ -129,11 +128,11 @@ def doctor_emails(spark: SparkSession, source: str) -> DataFrame:
 
 def roster_ids(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Which doctor stands behind each roster id."""
-    roster = numbered(prior_year_postings(Extracts(spark, source), as_of))
+    roster = prior_year_roster(Extracts(spark, source), as_of).rows
     return roster.select("roster_id", "unit_name", "paternal_surname", "national_id")
 
 
 def roster_violations(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """How many roster rows break each rule of the table, which tells why a load is refused."""
-    roster = numbered(prior_year_postings(Extracts(spark, source), as_of))
+    roster = prior_year_roster(Extracts(spark, source), as_of).rows
     return constraint_check(roster, roster_constraints(), ["roster_id"])

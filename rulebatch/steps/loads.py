@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import LATE_PAYMENTS, prior_year_fines, reload_fines
-from rulebatch.clinic.roster import numbered, prior_year_loads, prior_year_postings, top_count
+from rulebatch.clinic.roster import (
+    prior_year_loads,
+    prior_year_postings,
+    prior_year_roster,
+    top_count,
+)
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.schemas import SCHEMAS
-from rulebatch.sources.scratch import report_frame
+from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
 from rulebatch.staff.credentials import listed_employees, reload_credentials
 from rulebatch.steps.bank import new_installments
@@ -45,7 +50,7 @@ def recreate_draft_roster(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Recreate ``draft_roster`` under its own declared schema, whatever the table held before."""
-    roster = numbered(prior_year_postings(Extracts(spark, source), as_of))
+    roster = prior_year_roster(Extracts(spark, source), as_of).rows
     return Store(spark, output)[DRAFT_ROSTER].replace(roster).stored
 
 
@@ -58,7 +63,7 @@ def credentials_load_counts(
     report = reload_credentials(Store(spark, output), employees, statuses, as_of)
     counts = (report.measures[name] for name in ("source_rows", "rows", "written_rows"))
     schema = "source_rows bigint, produced_rows bigint, written_rows bigint, published boolean"
-    return report_frame(spark, [(*counts, report.published)], schema)
+    return literal_rows(spark, [(*counts, report.published)], schema)
 
 
 def fines_load_outcome(

@@ -79,7 +79,7 @@ def answer_requests(
     ``loans`` is ``deferrable_loans``, which tells where a loan stands before its first request.
     """
     fields = ("installment_no", "due_on", "amount")
-    answer = F.struct(*(F.max_by(f"last_{name}", "request_id").alias(name) for name in fields))
+    answer = F.max(F.struct(*(F.col(f"last_{name}").alias(name) for name in fields)))
     original = F.struct(*(F.col("last")[name].alias(name) for name in fields))
     latest = answered.where(is_granted()).groupBy("loan_id").agg(answer.alias("answer"))
     last = F.coalesce("answer", original)

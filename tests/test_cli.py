@@ -1,13 +1,18 @@
+from datetime import date
+
+import pytest
+
 from rulebatch.catalog import all_queries
 from rulebatch.cli import main
 from rulebatch.clinic.fines import LATE_PAYMENTS
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, codes, rows
 
 
-def run(spark, name, source, output, as_of="2025-03-15"):
-    return main(["run", name, "--source", source, "--output", output, "--as-of", as_of], spark)
+def run(spark, name, source, output, *options, as_of="2025-03-15"):
+    folders = ["--source", source, "--output", output]
+    return main(["run", name, *folders, "--as-of", as_of, *options], spark)
 
 
 def test_the_listing_describes_every_query(capsys):
@@ -27,3 +32,23 @@ def test_a_report_is_stored_under_its_name(spark, odd_source, output):
     assert run(spark, "patient_fine_lists", odd_source, output) == 0
     stored = Store(spark, output).read("reports/patient_fine_lists")
     assert_matches_sql(stored, odd_source, sql_for("patient_fine_lists"))
+
+
+def test_the_bank_jobs_run_for_a_single_client_or_loan(spark, source, output):
+    folder = source(
+        code_lists=codes("client_type", {1: "Employed"}),
+        bank_clients=[dict(client_id=i, national_id=10 * i, type_code=1) for i in (1, 2)],
+        loans=[dict(loan_id=i, client_id=i, requested_on=date(2024, 5, 5)) for i in (1, 2)],
+        installments=[dict(loan_id=i, installment_no=1) for i in (1, 2)],
+    )
+    assert run(spark, "loyalty_points", folder, output, "--national-id", "20") == 0
+    assert run(spark, "installment_deferral", folder, output, "--defer", "2", "1") == 0
+    store = Store(spark, output)
+    assert rows(store.read("client_points"), "client_id") == [(2,)]
+    assert rows(store.read("schedule"), "loan_id", "installment_no") == [(1, 1), (2, 1), (2, 2)]
+
+
+def test_an_option_that_the_job_would_ignore_is_an_error(spark, odd_source, output, capsys):
+    with pytest.raises(SystemExit):
+        run(spark, "run_bank", odd_source, output, "--national-id", "20")
+    assert "run_bank takes no --national-id" in capsys.readouterr().err

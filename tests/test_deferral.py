@@ -4,7 +4,7 @@ from operator import itemgetter
 
 import pytest
 
-from rulebatch.bank.deferral import SKIPPED_REQUESTS, ProductTerms, installment_deferral
+from rulebatch.bank.deferral import DECISIONS, ProductTerms, installment_deferral
 from rulebatch.bank.replay import deferral_replay
 from rulebatch.sources.tables import Store
 from tests.brute_force import defer_one_by_one
@@ -68,7 +68,7 @@ def test_skipped_requests_are_stored_with_the_reason(spark, source, output):
         for i, (loan_id, n) in enumerate(asked)
     ]
     installment_deferral(spark, source(deferral_requests=requests), output)
-    assert by_key(Store(spark, output)[SKIPPED_REQUESTS].read(), "request_id", "outcome") == {
+    assert by_key(Store(spark, output)[DECISIONS].read(), "request_id", "outcome") == {
         0: "invalid",
         1: "invalid",
         2: "duplicate_request",

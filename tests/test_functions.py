@@ -1,3 +1,5 @@
+"""Column expressions. The national ids are made up for the tests."""
+
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 

@@ -1,3 +1,5 @@
+"""Patient matching, against comparing everyone. All patients are made up for the tests."""
+
 import re
 from collections import Counter
 from itertools import combinations
