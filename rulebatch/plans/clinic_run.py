@@ -1,12 +1,16 @@
 """Both clinic jobs under one process date."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import reload_fines
-from rulebatch.clinic.roster import reload_roster
+from rulebatch.clinic.roster import RosterRules, reload_roster
+from rulebatch.operators.loads import LoadReport
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
@@ -19,6 +23,20 @@ CLINIC_RUNS = TableSpec(
 )
 
 
+def reload_clinic(
+    extracts: Extracts, store: Store, as_of: date, roster_rules: RosterRules = RosterRules()
+) -> tuple[LoadReport, LoadReport]:
+    """Reload the fines and the roster side by side. Neither is held up if the other fails."""
+    loads = (reload_fines, partial(reload_roster, rules=roster_rules))
+    with ThreadPoolExecutor(len(loads)) as pool:
+        # Each thread is wrapped anew, because threads must not share Spark's local properties.
+        fines, roster = [
+            pool.submit(inheritable_thread_target(extracts.spark)(load), extracts, store, as_of)
+            for load in loads
+        ]
+    return fines.result(), roster.result()
+
+
 def clinic_batch_run(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -26,9 +44,8 @@ def clinic_batch_run(
 
     Both jobs replace their tables in one step, so a stopped run is completed by running it again.
     """
-    extracts, store = Extracts(spark, source), Store(spark, output)
-    fines = reload_fines(extracts, store, as_of)
-    roster = reload_roster(extracts, store, as_of)
+    store = Store(spark, output)
+    fines, roster = reload_clinic(Extracts(spark, source), store, as_of)
     totals = (
         as_of,
         fines.measures["rows"],

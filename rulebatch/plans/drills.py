@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulebatch.clinic.fines import LATE_PAYMENTS, reload_fines
-from rulebatch.clinic.roster import SERVICE_ROSTER, RosterRules, reload_roster
+from rulebatch.clinic.fines import LATE_PAYMENTS
+from rulebatch.clinic.roster import SERVICE_ROSTER, RosterRules
 from rulebatch.functions.dates import shift_months
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
 from rulebatch.plans.bank_run import bank_jobs, run_bank
+from rulebatch.plans.clinic_run import reload_clinic
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store
@@ -48,10 +49,8 @@ def clinic_guarded_reload(spark: SparkSession, source: str, as_of: date = AS_OF)
     )
     lines = []
     for run_no, (day, rules) in enumerate(runs, 1):
-        for target, report in (
-            (LATE_PAYMENTS, reload_fines(extracts, store, day)),
-            (SERVICE_ROSTER, reload_roster(extracts, store, day, rules)),
-        ):
+        reports = reload_clinic(extracts, store, day, rules)
+        for target, report in zip((LATE_PAYMENTS, SERVICE_ROSTER), reports, strict=True):
             counts = report.measures["rows"], report.measures["bad_rows"]
             stored_rows = store[target].read().count()
             lines.append((run_no, target.name, *counts, report.outcome, stored_rows))
