@@ -16,7 +16,7 @@ from rulebatch.bank.loyalty import prior_year_totals
 from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, last_installments, open_schedule
 from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import with_interest
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import lookup, narrowed
 from rulebatch.operators.keyed import keyed_update, union_all
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.tables import Stamp, Store, TableSpec
@@ -114,14 +114,17 @@ def decide(requests: DataFrame, is_duplicate: Column, rules: DeferralRules) -> D
 
 
 def is_skipped() -> Column:
+    """Whether a request couldn't be considered at all."""
     return F.col("outcome").isin(*SKIP_REASONS)
 
 
 def is_granted() -> Column:
+    """Whether a request takes effect, even if it adds no installment."""
     return F.col("outcome").isin("extended", "settled_and_extended")
 
 
 def settles() -> Column:
+    """Whether a request writes off the old last installment."""
     return F.col("outcome") == "settled_and_extended"
 
 
@@ -135,10 +138,11 @@ def deferral_decisions(
 ) -> DataFrame:
     """Decide a batch of requests. If several name one loan, all of them are skipped."""
     distinct = requests.select("request_id", "loan_id", "n").dropDuplicates(["request_id"])
+    named = narrowed(installments, requests, ["loan_id"])
     per_loan = (
         distinct.groupBy("loan_id")
         .agg(F.count("*").alias("requests_for_loan"))
-        .join(deferrable_loans(installments, loans, clients, as_of), "loan_id", "left")
+        .join(deferrable_loans(named, loans, clients, as_of), "loan_id", "left")
     )
     joined = lookup(
         distinct, per_loan, ["loan_id"], "left", spread_by="request_id", keys_from=requests

@@ -48,6 +48,12 @@ def posted_changes(schedule: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_postings(schedule: DataFrame, postings: DataFrame) -> DataFrame:
+    """The distinct postings that name no installment of the schedule."""
+    distinct, known = postings.dropDuplicates(["posting_id"]), schedule.select(*KEY)
+    return lookup(distinct, known, KEY, "left_anti", spread_by="posting_id", keys_from=postings)
+
+
 def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None) -> None:
     """Update the stored schedule and quarantine the postings that match no installment.
 
@@ -56,10 +62,7 @@ def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None
     schedule, quarantine = store[SCHEDULE], store[UNMATCHED_POSTINGS]
     rows = narrowed(schedule.read(), postings, KEY)
     if not quarantine.has(stamp):
-        distinct, known = postings.dropDuplicates(["posting_id"]), rows.select(*KEY)
-        unmatched = lookup(
-            distinct, known, KEY, "left_anti", spread_by="posting_id", keys_from=postings
-        )
+        unmatched = unmatched_postings(rows, postings)
         log.info("%s postings quarantined", quarantine.add(unmatched, stamp).measures["rows"])
     if not schedule.has(stamp):
         changed = schedule.add(posted_changes(rows, postings), stamp)
@@ -76,6 +79,22 @@ def installment_payment_merge(
     return schedule.read().select(*COLUMNS, "posting_id")
 
 
+def admit_new_loans(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Add the schedules of loans that the stored one lacks, and retry the quarantined postings.
+
+    Loans that are stored already are left alone, so no deferral or posting is undone.
+    """
+    extracts, store = Extracts(spark, source), Store(spark, output)
+    schedule, quarantine = open_schedule(extracts, store), store[UNMATCHED_POSTINGS]
+    installments, known = extracts["installments"], schedule.read().select("loan_id").distinct()
+    schedule.add(lookup(installments, known, ["loan_id"], "left_anti", spread_by="installment_no"))
+    waiting = quarantine.read()
+    rows = narrowed(schedule.read(), waiting, KEY)
+    schedule.add(posted_changes(rows, waiting))
+    quarantine.replace(unmatched_postings(rows, waiting))
+    return schedule.read().select(*COLUMNS, "posting_id")
+
+
 def payment_versions(postings: DataFrame) -> DataFrame:
     """One row for each of the distinct postings that changed its installment's payment fields."""
     payment = F.struct("paid_on", "paid_amount")

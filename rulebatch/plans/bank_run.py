@@ -20,17 +20,19 @@ class _Job(NamedTuple):
     run: Callable[..., DataFrame]
     target: TableSpec
     value_column: str
+    # The part of the process date for which the job may run only once, as a date format.
+    once_per: str
 
     def stamp(self, as_of: date) -> Stamp:
-        return Stamp(f"{self.run.__name__} {as_of}")
+        return Stamp(f"{self.run.__name__} {as_of:{self.once_per}}")
 
     def size_note(self, as_of: date) -> str:
         return f"rows before {self.stamp(as_of).writer}"
 
 
 _JOBS = (
-    _Job(loyalty_points, CLIENT_POINTS, "points"),
-    _Job(installment_deferral, SCHEDULE, "amount"),
+    _Job(loyalty_points, CLIENT_POINTS, "points", once_per="%Y"),
+    _Job(installment_deferral, SCHEDULE, "amount", once_per="%Y-%m-%d"),
 )
 
 
@@ -52,7 +54,11 @@ def bank_jobs(extracts: Extracts, store: Store, as_of: date) -> Iterator[str]:
 def run_bank(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Run or resume the points and deferral jobs, and summarise their stored tables."""
+    """Run or resume the points and deferral jobs, and summarise their stored tables.
+
+    Points are awarded once a year and requests are applied once per date, so resume a stopped run
+    with the date that it had.
+    """
     store = Store(spark, output)
     list(bank_jobs(Extracts(spark, source), store, as_of))
     return union_all(_summary(store, job, as_of) for job in _JOBS)

@@ -100,7 +100,13 @@ class Table:
 
     def has(self, stamp: Stamp | None) -> bool:
         """Whether the stamped rows were published. An unstamped run is always new."""
-        return stamp is not None and self._current().stamps.get(stamp.writer, -1) >= stamp.batch
+        if stamp is None:
+            return False
+        latest = self._current().stamps.get(stamp.writer, -1)
+        if latest > stamp.batch:
+            # Only the latest batch is ever replayed. Skipping an earlier one would lose its rows.
+            raise RuntimeError(f"{self.spec.name} is ahead of {stamp}; was its checkpoint reset?")
+        return latest == stamp.batch
 
     def refuse_repeat(self, stamp: Stamp | None) -> None:
         """Fail if the stamped rows were published."""

@@ -11,8 +11,10 @@ from tests.support import write_extracts
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "6g",
+        # Most plans here run once on a few rows, which never repays the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone whose clocks jump at midnight, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
@@ -25,6 +27,7 @@ def spark():
 def spread_spark(spark):
     """A session that treats small tables as large: no broadcasts, many slices and salted keys."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     with pytest.MonkeyPatch.context() as patch:

@@ -70,6 +70,16 @@ def test_postings_in_overlapping_loads_equal_one_load(spark, source, odd_source,
     )
 
 
+def test_postings_wait_in_quarantine_for_their_loans(spark, source, odd_source, output):
+    tables = odd_tables()
+    tables["installments"] = [row for row in tables["installments"] if row["loan_id"] > 110]
+    postings.installment_payment_merge(spark, source(**tables), output)
+    schedule = postings.admit_new_loans(spark, odd_source, output)
+    quarantine = Store(spark, output)[postings.UNMATCHED_POSTINGS].read()
+    assert_matches_sql(schedule, odd_source, sql_for("installment_payment_merge"))
+    assert_matches_sql(quarantine, odd_source, sql_for("unmatched_postings"))
+
+
 def test_a_late_posting_revives_one_that_had_changed_nothing(spark, source, output):
     def load(*paid):
         feed = [

@@ -1,7 +1,10 @@
 """Runs that are stopped at their worst moments still end with the right tables."""
 
+from datetime import timedelta
+
 import pytest
 
+from rulebatch.bank.loyalty import CLIENT_POINTS
 from rulebatch.plans.backfill import YEARLY_FINES, backfill_fines, reload_fine_years
 from rulebatch.plans.bank_run import run_bank
 from rulebatch.plans.clinic_run import CLINIC_RUNS, clinic_batch_run
@@ -17,6 +20,11 @@ def test_the_bank_run_applies_each_job_once(spark, odd_source, output):
     assert stops == 5
     assert_matches_sql(summary, odd_source, sql_for("bank_batch_run"))
 
+    points = Store(spark, output)[CLIENT_POINTS]
+    awarded = points.parts()
+    run_bank(spark, odd_source, output, AS_OF + timedelta(1))
+    assert points.parts() == awarded
+
 
 def test_the_clinic_run_can_be_stopped_and_repeated(spark, odd_source, output):
     _, stops = run_through_stops(lambda: clinic_batch_run(spark, odd_source, output), [1, 2])

@@ -73,7 +73,10 @@ def test_a_stamp_is_accepted_once(store, things):
     table.add(things((1, "a")), Stamp("feed", 3))
     with pytest.raises(ValueError, match="already has"):
         table.add(things((1, "a")), Stamp("feed", 3))
-    assert [table.has(Stamp("feed", batch)) for batch in (2, 3, 4)] == [True, True, False]
+    assert table.has(Stamp("feed", 3)) and not table.has(Stamp("feed", 4))
+    with pytest.raises(RuntimeError, match="checkpoint reset"):
+        table.add(things((1, "a")), Stamp("feed", 2))
+    assert rows(table.read()) == [(1, "a")]
 
 
 def test_a_keyed_table_upserts_and_compacts_itself(store, things, monkeypatch):
