@@ -1,11 +1,22 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rulebatch.catalog import all_queries
 from rulebatch.operators import joins
 from rulebatch.session import build_session
+from rulebatch.specs import sql_for
 from tests.odd_extracts import odd_tables
-from tests.support import write_extracts
+from tests.support import assert_matches_sql, write_extracts
+
+
+def is_comparison(item) -> bool:
+    return item.originalname == "test_query_matches_sql"
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=is_comparison)
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +24,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "6g",
-        # Most plans here run once on a few rows, which never repays the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone whose clocks jump at midnight, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
@@ -45,6 +54,30 @@ def odd_source(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, tmp_path_factory):
+    """The selected comparisons with SQL, by test name.
+
+    Small queries mostly wait for planning, so they run beside each other and the other tests.
+    """
+    items = [item for item in request.session.items if is_comparison(item)]
+    queries, fixture = all_queries(), request.getfixturevalue
+    empty_source = write_extracts(tmp_path_factory.mktemp("empty"))
+
+    def compare(session, folder, name):
+        session._jvm.SparkSession.setActiveSession(session._jsparkSession)
+        assert_matches_sql(queries[name](session, folder), folder, sql_for(name))
+
+    def start(extracts, name):
+        session = fixture("spread_spark" if extracts == "odd" else "spark")
+        folder = empty_source if extracts == "empty" else fixture(f"{extracts}_source")
+        return pool.submit(compare, session, folder, name)
+
+    pool = ThreadPoolExecutor(3)
+    yield {item.name: start(**item.callspec.params) for item in items}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def source(tmp_path_factory):
     """Write the given rows as a new folder of extracts. The tables left out are empty."""

@@ -14,26 +14,28 @@ _MESSAGE = "stopped by the test"
 
 
 @contextmanager
-def stop_after_publishing(times: int):
+def stop_after_publishing(output: str, times: int):
     publish, calls = Table.publish, count(1)
 
-    def publish_and_stop(*args, **kwargs):
-        publish(*args, **kwargs)
-        if next(calls) == times:
+    def publish_and_stop(table, *args, **kwargs):
+        publish(table, *args, **kwargs)
+        if table.path.startswith(output) and next(calls) == times:
             raise InterruptedError(_MESSAGE)
 
     with patch.object(Table, "publish", publish_and_stop):
         yield
 
 
-def run_through_stops(job: Callable[[], DataFrame], stops: Iterable[int]) -> tuple[DataFrame, int]:
+def run_through_stops(
+    job: Callable[..., DataFrame], output: str, stops: Iterable[int]
+) -> tuple[DataFrame, int]:
     """Start the job once for each stop and then let it finish. Also tells how many stops hit."""
     hit = 0
     for times in stops:
         try:
-            with stop_after_publishing(times):
-                job()
+            with stop_after_publishing(output, times):
+                job(output=output)
         except (InterruptedError, StreamingQueryException) as error:
             assert _MESSAGE in str(error)
             hit += 1
-    return job(), hit
+    return job(output=output), hit

@@ -1,37 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from rulebatch.catalog import all_queries
-from rulebatch.specs import has_sql, sql_for
-from tests.support import assert_matches_sql, write_extracts
-
-QUERIES = all_queries()
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, spread_spark, sample_source, odd_source, tmp_path_factory):
-    """The selected comparisons, run side by side since small queries mostly wait for planning."""
-    settings = {
-        "sample": (spark, sample_source),
-        "odd": (spread_spark, odd_source),
-        "empty": (spark, write_extracts(tmp_path_factory.mktemp("empty"))),
-    }
-
-    def compare(extracts, name):
-        session, folder = settings[extracts]
-        session._jvm.SparkSession.setActiveSession(session._jsparkSession)
-        assert_matches_sql(QUERIES[name](session, folder), folder, sql_for(name))
-
-    items = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in items}
-    pool.shutdown(cancel_futures=True)
+from rulebatch.specs import has_sql
 
 
-@pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
+@pytest.mark.parametrize("name", list(filter(has_sql, all_queries())))
 @pytest.mark.parametrize("extracts", ["sample", "odd", "empty"])
 def test_query_matches_sql(request, comparisons, extracts, name):
     comparisons[request.node.name].result()

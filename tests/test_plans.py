@@ -1,6 +1,7 @@
 """Runs that are stopped at their worst moments still end with the right tables."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -16,7 +17,8 @@ from tests.support import assert_matches_sql, rows
 
 
 def test_the_bank_run_applies_each_job_once(spark, odd_source, output):
-    summary, stops = run_through_stops(lambda: run_bank(spark, odd_source, output), [1, 1, 2, 2, 3])
+    job = partial(run_bank, spark, odd_source)
+    summary, stops = run_through_stops(job, output, [1, 1, 2, 2, 3])
     assert stops == 5
     assert_matches_sql(summary, odd_source, sql_for("bank_batch_run"))
 
@@ -27,7 +29,7 @@ def test_the_bank_run_applies_each_job_once(spark, odd_source, output):
 
 
 def test_the_clinic_run_can_be_stopped_and_repeated(spark, odd_source, output):
-    _, stops = run_through_stops(lambda: clinic_batch_run(spark, odd_source, output), [1, 2])
+    _, stops = run_through_stops(partial(clinic_batch_run, spark, odd_source), output, [1, 2])
     assert stops == 2
     stored = Store(spark, output)[CLINIC_RUNS].read()
     assert_matches_sql(stored, odd_source, sql_for("clinic_batch_run"))
@@ -36,7 +38,7 @@ def test_the_clinic_run_can_be_stopped_and_repeated(spark, odd_source, output):
 def test_the_backfill_redoes_only_unfinished_years(spark, odd_source, source, output):
     store = Store(spark, output)
     table = store[YEARLY_FINES]
-    with stop_after_publishing(1), pytest.raises(InterruptedError):
+    with stop_after_publishing(output, 1), pytest.raises(InterruptedError):
         backfill_fines(spark, odd_source, output)
     assert table.parts() == ["2022"]
     first_files = table.read("2022").inputFiles()

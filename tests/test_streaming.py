@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from operator import itemgetter
 
 import pytest
@@ -38,11 +39,12 @@ def interrupted(spark, source, output):
         folder = source(**{**odd_tables(), **{name: files[0] for name, files in feeds.items()}})
         for name, files in feeds.items():
             deliver(folder, name, files[1])
-        _, stops = run_through_stops(lambda: stream(spark, folder, output, pace=FILE_BY_FILE), [1])
+        job = partial(stream, spark, folder, pace=FILE_BY_FILE)
+        _, stops = run_through_stops(job, output, [1])
         assert stops == 1
         for name, files in feeds.items():
             deliver(folder, name, files[2])
-        return stream(spark, folder, output, pace=FILE_BY_FILE)
+        return job(output=output)
 
     return run
 
