@@ -47,6 +47,7 @@ class LoyaltyRules:
         return F.when(total < floor, low).when(total <= ceiling, middle).when(total > ceiling, high)
 
     def rate(self, total: Column, type_name: Column) -> Column:
+        """Points per unit. The type's name must match exactly, case and blanks included."""
         bonus = F.when(type_name == self.bonus_type, self.by_tier(total, *self.bonuses))
         return self.base_rate + bonus.otherwise(0)
 

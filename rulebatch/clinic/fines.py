@@ -56,13 +56,16 @@ class FineRules:
     )
 
     def daily_rate(self, specialty: Column) -> Column:
+        """Pesos per day late."""
         rates = (F.when(specialty.isin(*codes), rate) for codes, rate in self.daily_rates)
         return F.coalesce(*rates)
 
     def age_factor(self, age: Column) -> Column:
+        """The share of the fine that is due at an age."""
         return F.coalesce(*(F.when(age <= band.max_age, band.factor) for band in self.age_bands))
 
     def age_band(self, age: Column) -> Column:
+        """The label of an age's band, or ``unknown``."""
         labels = (F.when(age <= band.max_age, band.label) for band in self.age_bands)
         return F.coalesce(*labels, F.lit("unknown"))
 

@@ -55,6 +55,7 @@ class RosterRules:
         )
 
     def mailbox(self) -> Column:
+        """Pieces of the unit's name, the surname and the national id: ``Emja321``."""
         return joined(
             text_slice("unit_name", 1, 2),
             letters_at("paternal_surname", -3, -2),
@@ -62,6 +63,7 @@ class RosterRules:
         )
 
     def email(self) -> Column:
+        """The mailbox at the clinic's domain. Two doctors can get the same one."""
         return F.concat(self.mailbox(), F.lit(f"@{self.email_domain}"))
 
 

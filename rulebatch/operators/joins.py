@@ -1,7 +1,8 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1000
+# A hot key is cut into pieces of this fraction of a partition, so the hotter, the more salts.
+PIECES_PER_PARTITION = 8
 
 SALT = "_salt"
 
@@ -24,20 +27,18 @@ class HotKeys:
     """The frequent values of a join key, and how to salt the two sides of a join for them."""
 
     key: StructType
-    hashes: tuple[int, ...]
-    salts: int
+    # By the hash of each hot value, hottest first, the number of salts over which it is spread.
+    salts: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find them with one small job. A small table has none and needs no job."""
-        values, hottest = rows.select(*keys), []
-        if not is_small(values):
-            sample = values.sample(fraction=SAMPLE_FRACTION, seed=0)
-            counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-            frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
-            hottest = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        values = rows.select(*keys)
+        shares = {} if is_small(values) else _largest_shares(values)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(values.schema, tuple(row["hash"] for row in hottest), 4 * partitions)
+        pieces = PIECES_PER_PARTITION * partitions
+        salts = {hashed: ceil(share * pieces) for hashed, share in shares.items()}
+        return cls(values.schema, {hashed: ways for hashed, ways in salts.items() if ways > 1})
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task agrees."""
@@ -49,7 +50,8 @@ class HotKeys:
 
     def _ways(self) -> Column:
         hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self.key))
-        return F.when(hashed.isin(*self.hashes), self.salts).otherwise(1)
+        salts = F.map_from_arrays(F.lit([*self.salts]), F.lit([*self.salts.values()]))
+        return F.when(hashed.isin(*self.salts), salts.cast("map<bigint,int>")[hashed]).otherwise(1)
 
 
 def lookup(
@@ -73,7 +75,7 @@ def lookup(
     values = (facts if keys_from is None else keys_from).select(*keys)
     if not (is_small(values) or is_small(dimension)):
         hot = HotKeys.of(values, keys)
-        if hot.hashes:
+        if hot.salts:
             salted = hot.spread(facts, spread_by).join(hot.repeat(dimension), [*keys, SALT], how)
             return salted.drop(SALT)
     return facts.join(dimension, [*keys], how)
@@ -99,5 +101,14 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _largest_shares(values: DataFrame) -> dict[int, float]:
+    sample = values.sample(fraction=SAMPLE_FRACTION, seed=0)
+    # The rollup adds the sample's size, under a null hash.
+    counts = sample.select(F.xxhash64(*values.columns).alias("hash")).rollup("hash").count()
+    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    sampled = dict(frequent.take(MAX_HOT_KEYS + 1))
+    return {hashed: rows / sampled[None] for hashed, rows in sampled.items() if hashed is not None}
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

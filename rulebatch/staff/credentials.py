@@ -39,6 +39,7 @@ class CredentialRules:
     senior_years: int = 10
 
     def surname_letters(self) -> Column:
+        """Lower-case letters of the paternal surname. Empty for a status without positions."""
         choices = (
             F.when(F.col("status_code").isin(*codes), letters_at("paternal_surname", *positions))
             for codes, positions in self.surname_positions
@@ -51,6 +52,7 @@ class CredentialRules:
         return joined(years, F.when(years < self.senior_years, "X"))
 
     def username(self, as_of: date) -> Column:
+        """Pieces of status, first name, salary, check digit and service: ``mMar7*0510``."""
         return joined(
             F.lower(text_slice("status_name", 1, 1)),
             text_slice("first_name", 1, 3),
@@ -62,6 +64,7 @@ class CredentialRules:
         )
 
     def initial_password(self, as_of: date) -> Column:
+        """Pieces of national id, birth year, salary and surname, then employee id and month."""
         return joined(
             text_slice(F.col("national_id").cast("string"), 3, 1),
             F.year("born_on") + 2,

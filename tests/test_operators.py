@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.operators.checks import constraint_check, max_widths, not_null
 from rulebatch.operators.graph import connected_components
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import HotKeys, lookup
 from rulebatch.operators.keyed import keyed_update, upsert
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.operators.overlap import best_partners
@@ -32,6 +32,13 @@ def test_lookup_equals_a_plain_join_and_spreads_hot_keys(spread_spark, how):
     assert largest_task_share(joined) < 0.45
 
 
+def test_keys_get_salts_in_proportion_to_their_rows(spread_spark):
+    keys = [*[1] * 2000, *[2] * 500, *[3] * 30, *range(10, 1480)]
+    hot = HotKeys.of(frame(spread_spark, "id bigint, key bigint", enumerate(keys)), ["key"])
+    repeated = hot.repeat(frame(spread_spark, "key bigint", [[1], [2], [3], [10]]))
+    assert by_key(repeated.groupBy("key").count(), "key", "count") == {1: 16, 2: 4, 3: 1, 10: 1}
+
+
 def test_lookup_on_small_tables_is_not_salted(spark):
     facts = frame(spark, "id bigint, key bigint", enumerate([1] * 5000))
     assert "_salt" not in physical_plan(lookup(facts, facts.select("key"), ["key"], spread_by="id"))

@@ -85,7 +85,7 @@ def test_deferral_answers_equal_applying_the_requests_one_by_one(interrupted):
     assert rows(answers) == in_order(expected)
 
 
-def test_visits_and_payments_match_whichever_comes_first(interrupted, odd_source):
+def test_visits_and_payments_match_whichever_comes_first(interrupted, odd_source, caplog):
     tables = odd_tables()
     visits, payments = (
         thirds(sorted(tables[name], key=itemgetter("recorded_at")))
@@ -95,6 +95,7 @@ def test_visits_and_payments_match_whichever_comes_first(interrupted, odd_source
     visits[2] += visits[0]
     result = interrupted(clinic.stream_visit_payment_match, visits=visits, payments=payments)
     assert_matches_sql(result, odd_source, sql_for("stream_visit_payment_match"))
+    assert "too far out of order" in caplog.text
 
 
 def test_the_match_forgets_visits_that_can_no_longer_be_paid_in_time(spark, source, output):
