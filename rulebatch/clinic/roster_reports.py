@@ -12,7 +12,7 @@ from rulebatch.clinic.roster import (
     prior_year_roster,
     visits_between,
 )
-from rulebatch.functions.dates import in_period, in_prior_year, year_start
+from rulebatch.functions.dates import in_prior_year, in_years
 from rulebatch.functions.text import numbered_name
 from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import ordered_list
@@ -75,7 +75,7 @@ def roster_year_changes(
 ) -> DataFrame:
     """List the doctors whose posting differs from the previous year's roster."""
     extracts = Extracts(spark, source)
-    both_years = in_period("visited_on", year_start(as_of, -2), year_start(as_of))
+    both_years = in_years("visited_on", as_of.year - 2, as_of.year - 1)
     is_new = in_prior_year("visited_on", as_of)
     counts = (
         visits_between(extracts["visits"], both_years)

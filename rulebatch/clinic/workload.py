@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.roster import prior_year_loads, visits_between
-from rulebatch.functions.dates import in_period, month_index, year_start
+from rulebatch.functions.dates import in_years, month_index, year_start
 from rulebatch.functions.money import whole_units
 from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.ordered import OrderedGroups
@@ -22,7 +22,7 @@ def doctor_monthly_workload(spark: SparkSession, source: str, as_of: date = AS_O
     """Track every doctor's visits over last year's months, with a trailing year and a unit rank."""
     extracts = Extracts(spark, source)
     january = F.lit(year_start(as_of, -1))
-    both_years = in_period("visited_on", year_start(as_of, -2), year_start(as_of))
+    both_years = in_years("visited_on", as_of.year - 2, as_of.year - 1)
     counts = (
         visits_between(extracts["visits"], both_years)
         .withColumn("month", month_index("visited_on") - month_index(january))

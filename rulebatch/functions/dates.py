@@ -28,15 +28,21 @@ def year_start(day: date, years_later: int = 0) -> date:
     return date(day.year + years_later, 1, 1)
 
 
-def in_period(column: str, start: date, end: date) -> Column:
-    """From ``start`` up to but excluding ``end``. Unlike ``year(...)``, it reaches the scan."""
+def in_period(column: str, start: Column | date, end: Column | date) -> Column:
+    """From ``start`` up to but excluding ``end``."""
     day = F.col(column)
     return (day >= F.lit(start)) & (day < F.lit(end))
 
 
+def in_years(column: str, first: int, last: int) -> Column:
+    """In one of a run of calendar years. Unlike a test of ``year(...)``, it reaches the scan."""
+    start, end = (F.lit(f"{year:04d}-01-01").cast("date") for year in (first, last + 1))
+    return in_period(column, start, end)
+
+
 def in_prior_year(column: str, as_of: date) -> Column:
     """In the calendar year before that of ``as_of``."""
-    return in_period(column, year_start(as_of, -1), year_start(as_of))
+    return in_years(column, as_of.year - 1, as_of.year - 1)
 
 
 def unpaid_on(day: Column | date) -> Column:

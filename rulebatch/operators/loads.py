@@ -29,10 +29,15 @@ class LoadReport:
     def published(self) -> bool:
         return self.outcome == "published"
 
-    def result(self, strict: bool) -> DataFrame:
-        """The produced rows. If ``strict``, a refusal is an error that a scheduler will notice."""
-        if strict and not self.published:
+    def require_published(self) -> None:
+        """Make a refusal an error, which a scheduler will notice."""
+        if not self.published:
             raise LoadRefused(f"{self.outcome}: {self.measures}")
+
+    def result(self, strict: bool) -> DataFrame:
+        """The produced rows. If ``strict``, they must have been published."""
+        if strict:
+            self.require_published()
         return self.rows
 
 

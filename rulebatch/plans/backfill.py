@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import FineRules, finable_bills, paid_late, with_fine
-from rulebatch.functions.dates import in_period, year_start
+from rulebatch.functions.dates import in_years, year_start
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.tables import Store, TableSpec
 
@@ -33,7 +33,7 @@ def reload_fine_years(
     A year's run is dated on the day and month of ``as_of`` in the year after it.
     """
     paid_year = F.year("paid_on")
-    period = in_period("paid_on", date(min(years), 1, 1), date(max(years) + 1, 1, 1))
+    period = in_years("paid_on", min(years), max(years))
     late = extracts["payments"].where(paid_late() & period & paid_year.isin(*years))
     run_on = F.add_months(F.lit(as_of), (paid_year + 1 - as_of.year) * 12)
     fines = with_fine(finable_bills(extracts, late), F.col("paid_on"), run_on, rules)

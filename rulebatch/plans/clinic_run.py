@@ -38,11 +38,16 @@ def reload_clinic(
 
 
 def clinic_batch_run(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    strict: bool = False,
 ) -> DataFrame:
     """Reload the fines and the roster, each under its own checks, and store the run's totals.
 
     Both jobs replace their tables in one step, so a stopped run is completed by running it again.
+    If ``strict``, a refused load is an error, raised once everything else is stored.
     """
     store = Store(spark, output)
     fines, roster = reload_clinic(Extracts(spark, source), store, as_of)
@@ -58,4 +63,7 @@ def clinic_batch_run(
     )
     runs = store[CLINIC_RUNS]
     runs.add(literal_rows(spark, [totals], CLINIC_RUNS.schema))
+    if strict:
+        fines.require_published()
+        roster.require_published()
     return runs.read().where(F.col("as_of") == as_of)

@@ -29,7 +29,7 @@ def late_bills(spark: SparkSession, source: str) -> DataFrame:
 
 
 def payment_delays(spark: SparkSession, source: str) -> DataFrame:
-    """How many days late each of those bills was paid."""
+    """How many days late each late bill was paid."""
     days = F.datediff("paid_on", "due_on")
     return late_bills(spark, source).select("visit_id", days.alias("days_late"))
 
@@ -106,7 +106,7 @@ def top_visit_count(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
 
 
 def less_busy_doctors(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """The doctors who stayed below that number."""
+    """The doctors who had fewer visits last year than the busiest."""
     loads = visits_per_doctor(spark, source, as_of)
     return loads.where(below_top(loads))
 

@@ -95,13 +95,13 @@ def tenure_tags(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFr
 
 
 def derived_usernames(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """The usernames alone."""
+    """Each listed employee's username."""
     employees = listed_employees(Extracts(spark, source))
     return employees.select("employee_id", _RULES.username(as_of).alias("username"))
 
 
 def derived_passwords(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """The initial passwords alone. They are guessable and unfit for real authentication."""
+    """Each listed employee's initial password, which is unfit for real authentication."""
     password = _RULES.initial_password(as_of).alias("initial_password")
     return listed_employees(Extracts(spark, source)).select("employee_id", password)
 

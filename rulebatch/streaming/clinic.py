@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import FineRules, finable_bills, paid_late, with_fine
@@ -115,8 +115,7 @@ def stream_visit_payment_match(
 
     def timed(name: str, clock: str, *columns: str) -> DataFrame:
         rows = extracts.stream(name, pace.files_per_batch).withColumnRenamed("recorded_at", clock)
-        instant = F.col(clock).cast("timestamp").alias("instant")
-        events = rows.select("visit_id", instant, clock, *columns)
+        events = rows.select("visit_id", _event_time(clock).alias("instant"), clock, *columns)
         return events.withWatermark("instant", f"{disorder_days} days")
 
     def store_verdicts(events: DataFrame, stamp: Stamp) -> None:
@@ -128,7 +127,6 @@ def stream_visit_payment_match(
     visits = timed("visits", "visit_at", "patient_id")
     paid = timed("payments", "payment_at", "due_on", "paid_on").dropna(subset="paid_on")
     events = union_all([visits, paid])
-    # Instants shift with daylight saving, so windows have a day to spare and wall clocks decide.
     overlap = match_days + 1
     window = F.window("instant", f"{2 * overlap} days", f"{overlap} days")
     matches = (
@@ -140,3 +138,12 @@ def stream_visit_payment_match(
     news = union_all([matches, visits.select("visit_id", "patient_id")])
     run_stream("visit_payment_match", news, store, store_verdicts, pace, "update")
     return table.read().drop("matched")
+
+
+def _event_time(clock: str) -> Column:
+    """A wall-clock time in the form that a watermark needs, without daylight-saving jumps.
+
+    It is counted from the year 1, because to a new stream everything before 1970 is already late.
+    """
+    elapsed = F.col(clock) - F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(elapsed.cast("bigint"))

@@ -28,6 +28,12 @@ def test_a_job_fills_its_table_and_a_refusal_shows_in_the_exit_status(spark, odd
     assert_matches_sql(stored, odd_source, sql_for("late_payment_fines"))
 
 
+def test_a_refused_roster_fails_the_clinic_run_but_not_its_fines(spark, odd_source, output):
+    assert run(spark, "clinic_batch_run", odd_source, output) == 1
+    summary = Store(spark, output).read("clinic_runs")
+    assert rows(summary, "fines_published", "roster_published") == [(True, False)]
+
+
 def test_a_report_is_stored_under_its_name(spark, odd_source, output):
     assert run(spark, "patient_fine_lists", odd_source, output) == 0
     stored = Store(spark, output).read("reports/patient_fine_lists")

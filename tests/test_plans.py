@@ -1,6 +1,6 @@
 """Runs that are stopped at their worst moments still end with the right tables."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -13,7 +13,7 @@ from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
 from tests.stops import run_through_stops, stop_after_publishing
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, codes, rows
 
 
 def test_the_bank_run_applies_each_job_once(spark, odd_source, output):
@@ -50,3 +50,13 @@ def test_the_backfill_redoes_only_unfinished_years(spark, odd_source, source, ou
     other_years = rows(table.read("2022", "2024"))
     reload_fine_years(Extracts(spark, source()), store, [2023], AS_OF)
     assert rows(table.read()) == other_years
+
+
+def test_a_mistyped_year_is_backfilled_like_any_other(spark, source):
+    folder = source(
+        code_lists=codes("specialty", {100: "Bones"}),
+        patients=[dict(national_id=1)],
+        visits=[dict(visit_id=1, patient_id=1, specialty_code=100)],
+        payments=[dict(visit_id=1, due_on=date(24, 5, 1), paid_on=date(24, 5, 3))],
+    )
+    assert rows(backfill_fines(spark, folder)) == [(1, 24, 1, 2, None)]

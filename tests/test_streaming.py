@@ -109,8 +109,9 @@ def test_the_match_forgets_visits_that_can_no_longer_be_paid_in_time(spark, sour
     assert set(rows(state.select("key.visit_id"))) == {(2,), (3,)}
 
 
-def test_a_visit_waits_for_a_payment_stream_that_lags_behind(spark, source, output):
-    start = datetime(2024, 1, 1)
+@pytest.mark.parametrize("year", [1900, 2024])
+def test_a_visit_waits_for_a_payment_stream_that_lags_behind(spark, source, output, year):
+    start = datetime(year, 1, 1)
     visits = [dict(visit_id=i, recorded_at=start + timedelta(400 * i)) for i in range(2)]
     folder = source(visits=visits, payments=[dict(visit_id=9, recorded_at=start)])
     before = clinic.stream_visit_payment_match(spark, folder, output)
