@@ -28,6 +28,7 @@ PAYMENT_HISTORY = TableSpec(
     "payment_history",
     "loan_id bigint, installment_no int, version_no int, posting_id bigint, paid_on date, "
     "paid_amount decimal(18,3), valid_from timestamp_ntz, valid_to timestamp_ntz",
+    keys=(*KEY, "version_no"),
 )
 
 
@@ -123,12 +124,13 @@ def installment_payment_history(
     distinct = postings.dropDuplicates(["posting_id"])
     logged = narrowed(posting_log.read(), postings, ["posting_id"])
     posting_log.add(distinct.join(logged, "posting_id", "left_anti"))
-    if not history.exists():
-        return history.replace(payment_versions(posting_log.read())).stored
-    touched = postings.select(*KEY).distinct()
-    rebuilt = lookup(posting_log.read(), touched, KEY, "left_semi", spread_by="posting_id")
-    kept = lookup(history.read(), touched, KEY, "left_anti", spread_by="posting_id")
-    return history.replace(kept.unionByName(payment_versions(rebuilt))).stored
+    affected = posting_log.read()
+    if history.exists():
+        touched = postings.select(*KEY).distinct()
+        affected = lookup(affected, touched, KEY, "left_semi", spread_by="posting_id")
+    # A further posting never leaves an installment with fewer versions, so none must be deleted.
+    history.add(payment_versions(affected))
+    return history.read()
 
 
 def valid_at(moment: Column) -> Column:

@@ -12,6 +12,7 @@ changes nothing. A table has one writer at a time, and nothing is ever deleted.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -25,6 +26,8 @@ from rulebatch.operators.keyed import latest_per_key, union_all, upsert
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # A table with a key merges its changes into one part when it has this many, to keep reading cheap.
 MAX_KEYED_PARTS = 16
 
@@ -134,7 +137,11 @@ class Table:
         named = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.to(self.schema).observe(observation, F.count("*").alias("rows"), *named)
         writer = observed.write.format(self.spec.file_format).options(**self.spec.options)
-        writer.partitionBy(*self.spec.partition_by).save(self.load_path(folder))
+        try:
+            writer.partitionBy(*self.spec.partition_by).save(self.load_path(folder))
+        except Exception:
+            log.error("%s kept as it was: its new rows could not be written", self.spec.name)
+            raise
         return Load(folder, self._scan([folder]), observation.get)
 
     def publish(

@@ -58,7 +58,7 @@ def test_a_table_can_be_recreated_under_another_schema(store, things):
     assert (wider.read().dtypes[0], rows(wider.read())) == (("key", "bigint"), [(2, None)])
 
 
-def test_a_write_that_fails_leaves_no_rows(spark, store, things):
+def test_a_write_that_fails_leaves_no_rows(spark, store, things, caplog):
     table = store[SPEC]
     table.add(things((1, "a")))
     value = F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise("b")
@@ -66,6 +66,7 @@ def test_a_write_that_fails_leaves_no_rows(spark, store, things):
         table.add(spark.range(100, numPartitions=4).select(value.alias("value")), Stamp("run"))
     assert rows(table.read()) == [(1, "a")]
     assert not table.has(Stamp("run"))
+    assert "things kept as it was" in caplog.text
 
 
 def test_a_stamp_is_accepted_once(store, things):
