@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.functions.money import total
+from rulebatch.functions.rows import as_rows
 from rulebatch.functions.text import full_name
 from rulebatch.operators.checks import constraint_check
 from rulebatch.operators.keyed import union_all
@@ -166,5 +167,5 @@ def _is_empty(name: str) -> Column:
 
 def _stacked(rows: DataFrame, values: dict[int, Column]) -> DataFrame:
     """One row of ``slot`` and ``value`` for each row and each of the numbered values."""
-    cells = [c for slot, value in values.items() for c in (F.lit(slot), value.cast("bigint"))]
-    return rows.select(F.stack(F.lit(len(values)), *cells).alias("slot", "value"))
+    slots = ((F.lit(slot), value.cast("bigint")) for slot, value in values.items())
+    return rows.select(as_rows(*slots).alias("slot", "value"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rulebatch.bank.deferral import pending_decisions
 from rulebatch.clinic.fines import prior_year_fines
 from rulebatch.clinic.roster import prior_year_postings
+from rulebatch.functions.rows import as_rows
 from rulebatch.operators.keyed import union_all
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.staff.credentials import CredentialRules, listed_employees
@@ -38,6 +39,5 @@ def rule_gap_report(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
 
 def _gaps(results: DataFrame, **rules: tuple[Column, str]) -> DataFrame:
     """One row per result and rule with a gap. A rule is its test for a gap and its input column."""
-    cells = [c for name, (is_gap, value) in rules.items() for c in (F.when(is_gap, name), value)]
-    stacked = results.select(F.stack(F.lit(len(rules)), *cells).alias("rule", "input_value"))
-    return stacked.dropna(subset="rule")
+    found = ((F.when(is_gap, name), value) for name, (is_gap, value) in rules.items())
+    return results.select(as_rows(*found).alias("rule", "input_value")).dropna(subset="rule")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rulebatch.bank.schedule import defaulted_on
 from rulebatch.functions.dates import month_end, month_index, month_start, unpaid_on, year_start
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
+from rulebatch.functions.rows import as_rows
 from rulebatch.sources.extracts import AS_OF, Extracts
 
 # A running loan's state by its number of overdue installments. The last stands for three or more.
@@ -72,8 +73,8 @@ def monthly_moves(installments: DataFrame, as_of: date) -> DataFrame:
             for i, day in enumerate(days)
         )
     )
-    cells = [c for i in range(1, 13) for c in (F.lit(days[i]), f"state_{i - 1}", f"state_{i}")]
-    moves = states.select(F.stack(F.lit(12), *cells).alias("month_end", "from_state", "to_state"))
+    months = ((F.lit(days[i]), f"state_{i - 1}", f"state_{i}") for i in range(1, len(days)))
+    moves = states.select(as_rows(*months).alias("month_end", "from_state", "to_state"))
     return moves.groupBy(*moves.columns).agg(F.count("*").alias("loan_count"))
 
 
@@ -92,10 +93,12 @@ def arrears_projection(
     moves = monthly_moves(Extracts(spark, source)["installments"], as_of)
 
     def loans_by_state(condition: Column) -> Column:
+        """Aggregate some of the moves to an array of loans, by the state that they end in."""
         counted = (F.when(condition & (moves.to_state == s), moves.loan_count) for s in STATES)
         return F.array(*(total(count, "double") for count in counted))
 
     def chances(state: str) -> Column:
+        """A state's row of the transition matrix. One that no loan was in keeps its loans."""
         stays = F.lit([float(other == state) for other in STATES])
         if state == "closed":
             return stays

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
+from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
 from rulebatch.sources.extracts import AS_OF, Extracts
@@ -21,7 +22,7 @@ def loan_running_balance(spark: SparkSession, source: str, as_of: date = AS_OF)
     nothing = F.lit(None)
     charge, credit = ("due_on", "amount", nothing), ("paid_on", nothing, "paid_amount")
     entries = Extracts(spark, source)["installments"].select(
-        "loan_id", F.stack(F.lit(2), *charge, *credit).alias("entry_on", "charged", "paid")
+        "loan_id", as_rows(charge, credit).alias("entry_on", "charged", "paid")
     )
     days = (
         entries.where(F.col("entry_on") <= as_of)
@@ -79,7 +80,7 @@ def client_debt_at_request(spark: SparkSession, source: str, recent_days: int =
     ).where(F.isnull("paid_on") | (F.col("paid_on") > F.col("requested_on")))
     borrowed, repaid = ("requested_on", "amount"), ("paid_on", -F.col("amount"))
     movements = owed.select(
-        "client_id", F.stack(F.lit(2), *borrowed, *repaid).alias("moved_on", "debt")
+        "client_id", as_rows(borrowed, repaid).alias("moved_on", "debt")
     ).dropna()
     measures = {
         "earlier_loans": sum_before("requests"),

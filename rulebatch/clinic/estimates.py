@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import billed_visits, paid_late
+from rulebatch.functions.rows import as_rows
 from rulebatch.sources.extracts import Extracts
 
 # 2**13 registers give a distinct count with a standard error of about 1.1%.
@@ -62,12 +63,13 @@ def approx_heavy_visit_keys(
     # One task merges the summaries, so there is one for each core and not for each input split.
     summaries = ids.coalesce(spark.sparkContext.defaultParallelism)
     candidates = summaries.freqItems(ids.columns, min_share / 2).first()
-    cells = []
+    # All ids but the candidates are counted together, under null.
+    keys = []
     for name, frequent in zip(ids.columns, candidates, strict=True):
         value = F.col(name)
-        cells += [F.when(value.isNotNull(), name), F.when(value.isin(frequent), value)]
+        keys.append((F.when(value.isNotNull(), name), F.when(value.isin(frequent), value)))
     counts = (
-        ids.select(F.stack(F.lit(len(ids.columns)), *cells).alias("key_column", "key_value"))
+        ids.select(as_rows(*keys).alias("key_column", "key_value"))
         .groupBy("key_column", "key_value")
         .agg(F.count("*").alias("row_estimate"))
     )

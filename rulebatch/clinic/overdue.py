@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rulebatch.clinic.fines import FineRules, billed_visits, finable_bills, with_fine
 from rulebatch.functions.dates import each_day, unpaid_on, year_start
 from rulebatch.functions.money import FINE_TOTAL
+from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import join_codes
 from rulebatch.sources.extracts import AS_OF, Extracts
 
@@ -38,7 +39,7 @@ def daily_overdue_backlog(spark: SparkSession, source: str, as_of: date = AS_OF)
     specialties = extracts.codes("specialty").select("specialty_code")
     enters_on = F.greatest(F.date_add("due_on", 1), F.lit(first_day))
     overdue = extracts["payments"].where((F.col("due_on") < last_day) & unpaid_on(enters_on))
-    in_and_out = F.stack(F.lit(2), enters_on, F.lit(1), "paid_on", F.lit(-1))
+    in_and_out = as_rows((enters_on, F.lit(1)), ("paid_on", F.lit(-1)))
     movements = (
         join_codes(billed_visits(overdue, extracts["visits"]), specialties)
         .select("specialty_code", "due_on", in_and_out.alias("backlog_on", "bills"))

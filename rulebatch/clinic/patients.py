@@ -1,12 +1,14 @@
 """Finding people who were registered as a patient more than once."""
 
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import prior_year_fines
 from rulebatch.functions.money import FINE_TOTAL
+from rulebatch.functions.rows import as_rows
 from rulebatch.functions.text import NAME_COLUMNS, full_name
 from rulebatch.operators.graph import connected_components
 from rulebatch.operators.joins import lookup
@@ -65,14 +67,13 @@ def patient_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     folded = patients.dropna(subset="born_on").withColumns(
         {name: F.trim(F.lower(name)) for name in NAME_COLUMNS}
     )
-    signature = ["born_on", "left_out", "name_1", "name_2", "name_3"]
-    cells = [
-        cell
-        for index, left_out in enumerate(NAME_COLUMNS)
-        for cell in ("born_on", F.lit(index), *(name for name in NAME_COLUMNS if name != left_out))
-    ]
+    signature = ["born_on", "choice", "name_1", "name_2", "name_3"]
+    choices = (
+        ("born_on", F.lit(choice), *names)
+        for choice, names in enumerate(combinations(NAME_COLUMNS, 3))
+    )
     signed = folded.select(
-        F.col("national_id").alias("high"), F.stack(F.lit(4), *cells).alias(*signature)
+        F.col("national_id").alias("high"), as_rows(*choices).alias(*signature)
     ).where("name_1 != '' AND name_2 != '' AND name_3 != ''")
     lowest = (
         signed.groupBy(*signature)

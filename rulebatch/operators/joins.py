@@ -86,7 +86,7 @@ def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
     Beside a large batch all rows stay, so use it only where that gives the same result.
     """
-    wanted = batch.select(*keys)
+    wanted = batch.select(*keys).distinct()
     return rows.join(F.broadcast(wanted), [*keys], "left_semi") if is_small(wanted) else rows
 
 

@@ -12,6 +12,7 @@ block nor a very common part of the text makes the work quadratic.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
 from rulebatch.sources.scratch import materialize, materialize_measured
@@ -41,7 +42,7 @@ def _by_length(texts: DataFrame, max_distance: int) -> DataFrame:
     ``rest`` is the part that is yet to be matched, and ``width`` its length in the shorter text.
     """
     roles = [(False, 0), *((True, excess) for excess in range(max_distance + 1))]
-    role = F.stack(F.lit(len(roles)), *(F.lit(value) for pair in roles for value in pair))
+    role = as_rows(*((F.lit(is_longer), F.lit(excess)) for is_longer, excess in roles))
     width = F.length("text") - F.col("excess")
     return texts.select("*", role.alias("is_longer", "excess")).select(
         F.xxhash64("block", width).alias("cell"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import FineRules, finable_bills, paid_late, with_fine
 from rulebatch.clinic.visits import recorded_late
+from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import latest_per_key, union_all
 from rulebatch.sources.extracts import AS_OF, Extracts
@@ -75,7 +76,7 @@ def stream_unit_daily_visits(
         spread_by="visit_id",
         keys_from=extracts["visits"],
     )
-    fact = F.stack(F.lit(2), F.lit(True), "visit_id", F.lit(False), "doctor_id")
+    fact = as_rows((F.lit(True), "visit_id"), (F.lit(False), "doctor_id"))
     is_visit = F.col("is_visit")
     days = (
         visits.select(*UNIT_DAYS.keys, recorded_late().alias("late"), fact.alias("is_visit", "id"))

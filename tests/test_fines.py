@@ -32,6 +32,19 @@ def fines_of(spark, source, cases):
     return [fines.get(i, "no row") for i in range(len(cases))]
 
 
+def register_files(output):
+    return sorted(Path(output).glob("late_payment_register/loads/*/*.csv"))
+
+
+def register_entries(output):
+    """The register as a program other than Spark reads it."""
+    entries = []
+    for path in register_files(output):
+        with path.open(newline="", encoding="utf-8") as file:
+            entries += csv.DictReader(file)
+    return entries
+
+
 def test_senior_discount_at_every_band_edge(spark, source):
     expected = {
         **{-3: 12_000, 64: 12_000, 65: 11_760, 70: 11_760, 71: 11_400, 75: 11_400, 76: 11_040},
@@ -74,13 +87,21 @@ def test_table_and_register_files_hold_the_fines_in_order(spread_spark, odd_sour
     late_payment_register(spread_spark, odd_source, output)
 
     table_files = sorted(Path(output).glob("late_payments/loads/*/*.parquet"))
-    register_files = sorted(Path(output).glob("late_payment_register/loads/*/*.csv"))
-    entries = []
-    for path in register_files:
-        with path.open(newline="", encoding="utf-8") as file:
-            entries += csv.DictReader(file)
-    assert len(table_files) > 1 and len(register_files) > 1
+    entries = register_entries(output)
+    assert len(table_files) > 1 and len(register_files(output)) > 1
     assert pq.read_table(table_files)["visit_id"].to_pylist() == expected
     assert [(int(e["entry_no"]), int(e["visit_id"])) for e in entries] == [*enumerate(expected, 1)]
     returned = records(fines_in_load_order(spread_spark, odd_source))
     assert [fine["visit_id"] for fine in returned] == expected
+
+
+def test_awkward_names_survive_the_register_files(spark, source, output):
+    # Names damaged on purpose for the test.
+    names = ["\r", "a\rb", "\n", "\r\n", '"', '""', ",", "\\", '\\"', "\t", "\0", "#", "\ufeff"]
+    tables = bills(*[{}] * len(names))
+    for patient, name in zip(tables["patients"], names):
+        patient.update(first_name=name, maternal_surname=name)
+    expected = {i: f"{name}   {name}" for i, name in enumerate(names)}
+    register = late_payment_register(spark, source(**tables), output)
+    assert by_key(register, "visit_id", "full_name") == expected
+    assert {int(e["visit_id"]): e["full_name"] for e in register_entries(output)} == expected
