@@ -5,24 +5,35 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.bank.deferral import pending_decisions
-from rulebatch.clinic.fines import prior_year_fines
-from rulebatch.clinic.roster import prior_year_postings
+from rulebatch.bank.deferral import DeferralRules, pending_decisions
+from rulebatch.clinic.fines import FineRules, prior_year_fines
+from rulebatch.clinic.roster import RosterRules, prior_year_postings
 from rulebatch.functions.rows import as_rows
 from rulebatch.operators.keyed import union_all
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.staff.credentials import CredentialRules, listed_employees
 
 
-def rule_gap_report(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def rule_gap_report(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    deferral_rules: DeferralRules = DeferralRules(),
+    fine_rules: FineRules = FineRules(),
+    credential_rules: CredentialRules = CredentialRules(),
+    roster_rules: RosterRules = RosterRules(),
+) -> DataFrame:
     """Show which input values fall through the rules, and how many results each leaves empty."""
     extracts = Extracts(spark, source)
     is_unpriced = (F.col("rows_added") > 0) & F.isnull("factor")
-    statuses = [code for codes, _ in CredentialRules().surname_positions for code in codes]
+    statuses = [code for codes, _ in credential_rules.surname_positions for code in codes]
     gaps = [
-        _gaps(pending_decisions(extracts, as_of), deferral_factor=(is_unpriced, "product_code")),
         _gaps(
-            prior_year_fines(extracts, as_of),
+            pending_decisions(extracts, as_of, deferral_rules),
+            deferral_factor=(is_unpriced, "product_code"),
+        ),
+        _gaps(
+            prior_year_fines(extracts, as_of, fine_rules),
             daily_rate=(F.isnull("daily_rate"), "specialty_code"),
             age_factor=(F.isnull("age_factor"), "age"),
         ),
@@ -31,7 +42,8 @@ def rule_gap_report(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
             surname_letters=(~F.col("status_code").isin(statuses), "status_code"),
         ),
         _gaps(
-            prior_year_postings(extracts, as_of), destination=(F.isnull("destination"), "unit_code")
+            prior_year_postings(extracts, as_of, roster_rules),
+            destination=(F.isnull("destination"), "unit_code"),
         ),
     ]
     return union_all(gaps).groupBy("rule", "input_value").agg(F.count("*").alias("affected_rows"))

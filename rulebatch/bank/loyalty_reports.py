@@ -63,10 +63,14 @@ def loyalty_tier_migration(
 
 
 def top_point_earners(
-    spark: SparkSession, source: str, as_of: date = AS_OF, places: int = 20
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    places: int = 20,
+    rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
     """Rank each client type's top earners, with their share of all the type's points."""
-    earners = prior_year_points(Extracts(spark, source), as_of).where(F.col("points") > 0)
+    earners = prior_year_points(Extracts(spark, source), as_of, rules).where(F.col("points") > 0)
     type_totals = earners.groupBy("type_code").agg(F.sum("points").alias("type_points"))
     leaders = first_per_key(earners, "type_code", places, F.desc("points"), "client_id")
     share = F.col("points") / F.col("type_points")

@@ -33,13 +33,17 @@ REGISTER = TableSpec(
 
 
 def late_payment_register(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    rules: FineRules = FineRules(),
 ) -> DataFrame:
     """Export last year's fines with gapless entry numbers and a running total.
 
     The CSV files, taken in name order, hold the entries in order. Returns them as read back.
     """
-    fines = prior_year_fines(Extracts(spark, source), as_of).select(
+    fines = prior_year_fines(Extracts(spark, source), as_of, rules).select(
         "visit_id", "due_on", "paternal_surname", full_name().alias("full_name"), "fine"
     )
     entries = OrderedGroups.of(fines, [], load_order()).running_sums(
@@ -48,10 +52,12 @@ def late_payment_register(
     return Store(spark, output)[REGISTER].replace(entries.rows().orderBy("entry_no")).stored
 
 
-def patient_fine_lists(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def patient_fine_lists(
+    spark: SparkSession, source: str, as_of: date = AS_OF, rules: FineRules = FineRules()
+) -> DataFrame:
     """Collect each patient's fines into one list, by due date, for a statement."""
     statements = (
-        prior_year_fines(Extracts(spark, source), as_of)
+        prior_year_fines(Extracts(spark, source), as_of, rules)
         .groupBy("national_id")
         .agg(
             ordered_list("due_on", "visit_id", "fine").alias("lines"),
@@ -86,13 +92,18 @@ def fines_by_specialty_and_age(
 
 
 def late_payment_audit_sample(
-    spark: SparkSession, source: str, as_of: date = AS_OF, size: int = 50, seed: int = 0
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    size: int = 50,
+    seed: int = 0,
+    rules: FineRules = FineRules(),
 ) -> DataFrame:
     """Draw ``size`` of each specialty's fines at random, with weights, for checking by hand.
 
     The lowest hashes of seed and visit are drawn, so the layout of the input doesn't matter.
     """
-    fines = prior_year_fines(Extracts(spark, source), as_of)
+    fines = prior_year_fines(Extracts(spark, source), as_of, rules)
     fines = materialize(fines.select("visit_id", "specialty_code", "fine"))
     lot = F.xxhash64(F.lit(seed), "visit_id")
     drawn = first_per_key(fines, "specialty_code", size, lot, "visit_id")

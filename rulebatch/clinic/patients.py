@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.clinic.fines import prior_year_fines
+from rulebatch.clinic.fines import FineRules, prior_year_fines
 from rulebatch.functions.money import FINE_TOTAL
 from rulebatch.functions.rows import as_rows
 from rulebatch.functions.text import NAME_COLUMNS, full_name
@@ -94,10 +94,12 @@ def patient_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def fines_per_person(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def fines_per_person(
+    spark: SparkSession, source: str, as_of: date = AS_OF, rules: FineRules = FineRules()
+) -> DataFrame:
     """Add up last year's fines over each person's registrations, so that each gets one demand."""
     per_patient = (
-        prior_year_fines(Extracts(spark, source), as_of)
+        prior_year_fines(Extracts(spark, source), as_of, rules)
         .groupBy("national_id")
         .agg(F.count("*").alias("fines"), F.sum("fine").alias("amount"))
     )

@@ -1,6 +1,6 @@
 """The community-service roster: every doctor but last year's busiest is posted somewhere."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -176,12 +176,13 @@ def community_service_roster(
     source: str,
     output: str | None = None,
     as_of: date = AS_OF,
-    email_domain: str = RosterRules.email_domain,
+    email_domain: str | None = None,
+    rules: RosterRules = RosterRules(),
     strict: bool = False,
 ) -> DataFrame:
     """Post every doctor below last year's top visit count, and recreate ``service_roster``.
 
     Unless ``strict``, it returns the roster even if its checks failed and the old table was kept.
     """
-    rules = RosterRules(email_domain=email_domain)
+    rules = replace(rules, email_domain=email_domain or rules.email_domain)
     return reload_roster(Extracts(spark, source), Store(spark, output), as_of, rules).result(strict)

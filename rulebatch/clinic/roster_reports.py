@@ -22,9 +22,11 @@ from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
 
 
-def unit_destination_lists(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def unit_destination_lists(
+    spark: SparkSession, source: str, as_of: date = AS_OF, rules: RosterRules = RosterRules()
+) -> DataFrame:
     """Collect each unit's destinations into one list, in roster order."""
-    roster = prior_year_roster(Extracts(spark, source), as_of).rows
+    roster = prior_year_roster(Extracts(spark, source), as_of, rules).rows
     units = roster.groupBy("unit_code", "unit_name").agg(
         ordered_list("roster_id", "destination").alias("lines"), F.count("*").alias("doctor_count")
     )
@@ -37,10 +39,12 @@ def unit_destination_lists(spark: SparkSession, source: str, as_of: date = AS_OF
     )
 
 
-def roster_email_collisions(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def roster_email_collisions(
+    spark: SparkSession, source: str, as_of: date = AS_OF, rules: RosterRules = RosterRules()
+) -> DataFrame:
     """Find the e-mail addresses, whatever their case, that the roster gives to several doctors."""
     addresses = (
-        prior_year_postings(Extracts(spark, source), as_of)
+        prior_year_postings(Extracts(spark, source), as_of, rules)
         .groupBy(F.lower("email").alias("address"))
         .agg(
             F.count("*").alias("doctor_count"),

@@ -1,6 +1,6 @@
 """Which clinic bills will be paid late, so that patients can be reminded before a fine arises."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from rulebatch.models.risk import RiskModel
 from rulebatch.operators.joins import lookup
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
-from rulebatch.sources.tables import Store
+from rulebatch.sources.tables import Store, TableSpec
 
 LATE_PAYMENT_RISK = RiskModel(
     "late_payment_risk",
@@ -20,6 +20,10 @@ LATE_PAYMENT_RISK = RiskModel(
     categories=("specialty_code", "age_decade", "weeks_to_pay"),
     numbers=("other_late_bills", "other_punctual_bills"),
 )
+REMINDERS = TableSpec(
+    "payment_reminders",
+    "visit_id bigint, national_id bigint, due_on date, risk double, remind boolean",
+)
 
 
 def bill_examples(extracts: Extracts, learn_before: date, score_before: date) -> DataFrame:
@@ -34,6 +38,7 @@ def bill_examples(extracts: Extracts, learn_before: date, score_before: date) ->
             F.col("patient_id").alias("national_id"),
             "specialty_code",
             due_on,
+            "paid_on",
             F.floor(F.datediff(due_on, "visited_on") / 7).alias("weeks_to_pay"),
             unpaid_on(due_on).alias("was_late"),
             (due_on < learn_before).alias("is_training"),
@@ -66,3 +71,25 @@ def late_payment_risk_model(
     learn_before, score_before = month_start(as_of, -held_out_months), month_start(as_of)
     examples = bill_examples(Extracts(spark, source), learn_before, score_before)
     return LATE_PAYMENT_RISK.train_and_score(examples, Store(spark, output))
+
+
+def payment_reminders(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    days_ahead: int = 14,
+    min_risk: float = 0.4,
+) -> DataFrame:
+    """Score the unpaid bills that fall due soon, and mark whose patients should be reminded.
+
+    It replaces ``payment_reminders``, using the stored model or training one if there is none.
+    """
+    store = Store(spark, output)
+    scores = store[LATE_PAYMENT_RISK.scores]
+    if not scores.exists():
+        late_payment_risk_model(spark, source, store.folder, as_of)
+    bills = bill_examples(Extracts(spark, source), as_of, as_of + timedelta(days_ahead))
+    coming = bills.where(~F.col("is_training") & unpaid_on(as_of))
+    scored = LATE_PAYMENT_RISK.score(scores.notes()["model_path"], coming)
+    return store[REMINDERS].replace(scored.withColumn("remind", F.col("risk") >= min_risk)).stored

@@ -47,7 +47,9 @@ def reload_fine_years(
     log.info("fines stored by year: %s", {y: load.measures["rows"] for y, load in loads.items()})
 
 
-def backfill_passes(extracts: Extracts, store: Store, as_of: date) -> Iterator[list[int]]:
+def backfill_passes(
+    extracts: Extracts, store: Store, as_of: date, rules: FineRules = FineRules()
+) -> Iterator[list[int]]:
     """Load the finished years that aren't stored yet, oldest first, yielding those of each pass.
 
     Every pass scans the visits, so each takes four times as many years as the one before. A fault
@@ -58,15 +60,19 @@ def backfill_passes(extracts: Extracts, store: Store, as_of: date) -> Iterator[l
     stored = store[YEARLY_FINES].parts()
     pending, size = sorted(year for year in years if str(year) not in stored), 1
     while pending:
-        reload_fine_years(extracts, store, pending[:size], as_of)
+        reload_fine_years(extracts, store, pending[:size], as_of, rules)
         yield pending[:size]
         pending, size = pending[size:], 4 * size
 
 
 def backfill_fines(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    rules: FineRules = FineRules(),
 ) -> DataFrame:
     """Run or resume the backfill of ``yearly_fines``, and return the table."""
     store = Store(spark, output)
-    list(backfill_passes(Extracts(spark, source), store, as_of))
+    list(backfill_passes(Extracts(spark, source), store, as_of, rules))
     return store[YEARLY_FINES].read()

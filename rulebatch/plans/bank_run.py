@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.bank.deferral import installment_deferral
-from rulebatch.bank.loyalty import CLIENT_POINTS, loyalty_points
+from rulebatch.bank.deferral import DeferralRules, installment_deferral
+from rulebatch.bank.loyalty import CLIENT_POINTS, LoyaltyRules, loyalty_points
 from rulebatch.bank.schedule import SCHEDULE, open_schedule
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.operators.keyed import union_all
@@ -36,23 +36,34 @@ _JOBS = (
 )
 
 
-def bank_jobs(extracts: Extracts, store: Store, as_of: date) -> Iterator[str]:
+def bank_jobs(
+    extracts: Extracts,
+    store: Store,
+    as_of: date,
+    loyalty_rules: LoyaltyRules = LoyaltyRules(),
+    deferral_rules: DeferralRules = DeferralRules(),
+) -> Iterator[str]:
     """Run the jobs that haven't finished for this date, yielding each name once it has.
 
     A job is recorded as finished by the same step that publishes its rows. Wherever a stop falls,
     a job has therefore either happened or left no trace in its table.
     """
     open_schedule(extracts, store)
-    for job in _JOBS:
-        table = store[job.target]
-        if not table.has(job.stamp(as_of)):
+    for job, rules in zip(_JOBS, (loyalty_rules, deferral_rules), strict=True):
+        table, stamp = store[job.target], job.stamp(as_of)
+        if not table.has(stamp):
             table.note({job.size_note(as_of): table.read().count()})
-            job.run(extracts.spark, extracts.source, store.folder, as_of, stamp=job.stamp(as_of))
+            job.run(extracts.spark, extracts.source, store.folder, as_of, rules=rules, stamp=stamp)
             yield job.run.__name__
 
 
 def run_bank(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    loyalty_rules: LoyaltyRules = LoyaltyRules(),
+    deferral_rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Run or resume the points and deferral jobs, and summarise their stored tables.
 
@@ -60,7 +71,7 @@ def run_bank(
     with the date that it had.
     """
     store = Store(spark, output)
-    list(bank_jobs(Extracts(spark, source), store, as_of))
+    list(bank_jobs(Extracts(spark, source), store, as_of, loyalty_rules, deferral_rules))
     return union_all(_summary(store, job, as_of) for job in _JOBS)
 
 

@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.clinic.fines import reload_fines
+from rulebatch.clinic.fines import FineRules, reload_fines
 from rulebatch.clinic.roster import RosterRules, reload_roster
 from rulebatch.operators.loads import LoadReport
 from rulebatch.sources.extracts import AS_OF, Extracts
@@ -24,10 +24,14 @@ CLINIC_RUNS = TableSpec(
 
 
 def reload_clinic(
-    extracts: Extracts, store: Store, as_of: date, roster_rules: RosterRules = RosterRules()
+    extracts: Extracts,
+    store: Store,
+    as_of: date,
+    fine_rules: FineRules = FineRules(),
+    roster_rules: RosterRules = RosterRules(),
 ) -> tuple[LoadReport, LoadReport]:
     """Reload the fines and the roster side by side. Neither is held up if the other fails."""
-    loads = (reload_fines, partial(reload_roster, rules=roster_rules))
+    loads = (partial(reload_fines, rules=fine_rules), partial(reload_roster, rules=roster_rules))
     with ThreadPoolExecutor(len(loads)) as pool:
         # Each thread is wrapped anew, because threads must not share Spark's local properties.
         fines, roster = [
@@ -42,6 +46,8 @@ def clinic_batch_run(
     source: str,
     output: str | None = None,
     as_of: date = AS_OF,
+    fine_rules: FineRules = FineRules(),
+    roster_rules: RosterRules = RosterRules(),
     strict: bool = False,
 ) -> DataFrame:
     """Reload the fines and the roster, each under its own checks, and store the run's totals.
@@ -49,8 +55,8 @@ def clinic_batch_run(
     Both jobs replace their tables in one step, so a stopped run is completed by running it again.
     If ``strict``, a refused load is an error, raised once everything else is stored.
     """
-    store = Store(spark, output)
-    fines, roster = reload_clinic(Extracts(spark, source), store, as_of)
+    extracts, store = Extracts(spark, source), Store(spark, output)
+    fines, roster = reload_clinic(extracts, store, as_of, fine_rules, roster_rules)
     totals = (
         as_of,
         fines.measures["rows"],

@@ -49,7 +49,7 @@ def clinic_guarded_reload(spark: SparkSession, source: str, as_of: date = AS_OF)
     )
     lines = []
     for run_no, (day, rules) in enumerate(runs, 1):
-        reports = reload_clinic(extracts, store, day, rules)
+        reports = reload_clinic(extracts, store, day, roster_rules=rules)
         for target, report in zip((LATE_PAYMENTS, SERVICE_ROSTER), reports, strict=True):
             counts = report.measures["rows"], report.measures["bad_rows"]
             stored_rows = store[target].read().count()

@@ -11,7 +11,11 @@ import pytest
 from rulebatch.catalog import queries_in
 from rulebatch.models.anomalies import posting_anomaly_scores
 from rulebatch.models.demand import visit_demand_forecast
-from rulebatch.models.late_payment import LATE_PAYMENT_RISK, late_payment_risk_model
+from rulebatch.models.late_payment import (
+    LATE_PAYMENT_RISK,
+    late_payment_risk_model,
+    payment_reminders,
+)
 from rulebatch.models.loan_default import LOAN_DEFAULT_RISK, loan_default_model, loan_examples
 from rulebatch.models.segments import FEATURES, SEGMENT_CENTRES, client_segments
 from rulebatch.sources.extracts import Extracts
@@ -60,6 +64,20 @@ def test_bill_risks_ignore_how_the_held_out_bills_were_paid(spark, odd_source, s
     assert by_key(blind, "visit_id", "risk") == pytest.approx(by_key(result, "visit_id", "risk"))
 
 
+def test_reminders_go_to_bills_that_turn_out_late_more_often(spark, sample_source):
+    reminded = payment_reminders(spark, sample_source, as_of=date(2024, 8, 1), days_ahead=31)
+    reminded = by_key(reminded, "visit_id", "remind")
+    outcomes = duck(sample_source).sql("""
+        SELECT DISTINCT visit_id, coalesce(paid_on > due_on, TRUE)
+        FROM payments SEMI JOIN visits USING (visit_id)
+        WHERE strftime(due_on, '%Y-%m') = '2024-08' AND coalesce(paid_on > DATE '2024-08-01', TRUE)
+    """)
+    late = dict(outcomes.fetchall())
+    assert reminded.keys() == late.keys()
+    late_share = pd.Series(late).groupby(pd.Series(reminded)).mean()
+    assert late_share[True] > late_share[False] + 0.2
+
+
 def test_loan_features_ignore_payments_from_the_day_of_the_request_on(spark, odd_source, source):
     day, tables = date(2024, 1, 1), odd_tables()
     for installment in tables["installments"]:
