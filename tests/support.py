@@ -38,9 +38,11 @@ def deliver(folder, name: str, records: Sequence[dict]) -> None:
     directory = Path(folder) / f"{name}.parquet"
     directory.mkdir(exist_ok=True)
     number = len(list(directory.iterdir()))
-    path = directory / f"{number:04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(records), schema), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    draft = directory / ".draft"
+    pq.write_table(pa.Table.from_pylist(list(records), schema), draft)
+    os.utime(draft, (1_700_000_000 + number,) * 2)
+    draft.rename(directory / f"{number:04d}.parquet")
 
 
 def write_extracts(folder, **tables: Sequence[dict]) -> str:

@@ -1,6 +1,8 @@
 """A stream's result doesn't depend on batch boundaries, stops or the time at which files arrive."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 from operator import itemgetter
@@ -120,3 +122,22 @@ def test_a_visit_waits_for_a_payment_stream_that_lags_behind(spark, source, outp
     after = clinic.stream_visit_payment_match(spark, folder, output)
     assert rows(before, "visit_id", "status") == [(0, "no_payment"), (1, "no_payment")]
     assert rows(after, "visit_id", "status") == [(0, "on_time"), (1, "no_payment")]
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, source, output):
+    session, folder = spark.newSession(), source()
+    totals = Store(spark, output)[bank.FILE_TOTALS]
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every="1 second")
+        running = pool.submit(bank.stream_loan_file_intake, session, folder, output, pace)
+        try:
+            for count in (1, 2):
+                deliver(folder, "loan_file_lines", [dict(line_id=count, file_name="a")])
+                deadline = time.monotonic() + 120
+                while rows(totals.read(), "line_count") != [(count,)]:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.3)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows(running.result(), "file_name", "skipped") == [("a", 2)]
