@@ -57,7 +57,7 @@ class LoyaltyRules:
 
 
 def yearly_totals(loans: DataFrame) -> DataFrame:
-    """``loan_count`` and ``total_requested`` per client and ``loan_year``. Works on streams too."""
+    """``loan_count`` and ``total_requested`` per client and ``loan_year``."""
     return (
         loans.dropna(subset=["client_id", "requested_on"])
         .select("loan_id", "client_id", "requested_on", "requested_amount")

@@ -44,9 +44,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     # A loop that carries nothing keeps a node that receives nothing in every pass.
     loops = nodes.selectExpr("id AS source", "id AS target", "0.0D AS share")
     hot, on = HotKeys.of(edges, ["source"]), ["source", SALT]
-    spread = hot.spread(edges.unionByName(loops), "target")
-    # Partitioned and sorted once, so that each pass shuffles only one row per node.
-    placed = spread.repartition(*on).sortWithinPartitions(*on).persist()
+    placed = hot.spread(edges.unionByName(loops), "target")
+    if not is_small(placed):
+        # Partitioned and sorted once, so that no pass shuffles the edges again.
+        placed = placed.repartition(*on).sortWithinPartitions(*on).persist()
     try:
         scores = nodes.select(F.col("id").alias("source"), F.lit(1 / count).alias("score"))
         for _ in range(iterations):

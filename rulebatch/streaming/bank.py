@@ -20,6 +20,7 @@ from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 from rulebatch.streaming.runner import Pace, add_once, run_stream
+from rulebatch.streaming.state import accumulated, first_arrivals
 
 RUNNING_POINTS = TableSpec(
     "running_points",
@@ -50,13 +51,13 @@ def stream_loyalty_points(
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[RUNNING_POINTS]
 
-    def upsert_points(changed_totals: DataFrame, stamp: Stamp) -> None:
+    def upsert_points(new_loans: DataFrame, stamp: Stamp) -> None:
         clients, types = extracts["bank_clients"], extracts.codes("client_type")
-        totals = materialize(changed_totals, spark)
+        totals = accumulated(table, materialize(yearly_totals(new_loans), spark))
         add_once(table, with_points(totals, clients, types, rules), stamp)
 
-    totals = yearly_totals(extracts.stream("loans", pace.files_per_batch))
-    run_stream("loyalty_points", totals, store, upsert_points, pace, "update")
+    loans = extracts.stream("loans", pace.files_per_batch).drop("product_code", "recorded_at")
+    run_stream("loyalty_points", first_arrivals(loans), store, upsert_points, pace, "update")
     return table.read()
 
 
@@ -135,13 +136,16 @@ def stream_loan_file_intake(
         loads = stage_lines(store, lines)
         for route, load in loads.items():
             add_once(store[LINE_TABLES[route]], load, stamp)
-        counted = union_all(
-            load.stored.withColumns({"line_count": F.lit(1), route: F.lit(1)})
-            for route, load in loads.items()
-        ).withColumnRenamed("requested_amount", "accepted_amount")
-        so_far = totals.read().join(lines.select("file_name").distinct(), "file_name", "left_semi")
-        sums = [total(f.name, f.dataType.simpleString()).alias(f.name) for f in totals.schema[1:]]
-        add_once(totals, union_all([so_far, counted]).groupBy("file_name").agg(*sums), stamp)
+        routed = union_all(
+            load.stored.withColumn("route", F.lit(route)) for route, load in loads.items()
+        )
+        amount = F.col("requested_amount").cast("decimal(38,0)")
+        counted = routed.groupBy("file_name").agg(
+            F.count("*").alias("line_count"),
+            *(F.count_if(F.col("route") == route).alias(route) for route in loads),
+            total(amount, "decimal(38,0)").alias("accepted_amount"),
+        )
+        add_once(totals, accumulated(totals, counted), stamp)
 
     lines = Extracts(spark, source).stream("loan_file_lines", pace.files_per_batch)
     run_stream("loan_file_intake", lines, store, take_in, pace)

@@ -1,7 +1,6 @@
 """The clinic's streams. Each returns its table as stored once the stream has ended."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 from rulebatch.streaming.runner import Pace, add_once, run_stream
+from rulebatch.streaming.state import accumulated, first_arrivals
 
 RUNNING_FINES = TableSpec(
     "running_fines",
@@ -42,10 +42,7 @@ def stream_late_payment_fines(
     pace: Pace = Pace(),
     rules: FineRules = FineRules(),
 ) -> DataFrame:
-    """Fine late payments as they arrive, appending each once to ``running_fines``.
-
-    A repeat may come at any time, so the ids of late payments are remembered without a watermark.
-    """
+    """Fine late payments as they arrive, appending each once to ``running_fines``."""
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[RUNNING_FINES]
 
@@ -54,7 +51,7 @@ def stream_late_payment_fines(
         add_once(table, with_fine(bills, F.col("paid_on"), as_of, rules), stamp)
 
     late = extracts.stream("payments", pace.files_per_batch).where(paid_late()).drop("recorded_at")
-    run_stream("late_payment_fines", late.dropDuplicates(["visit_id"]), store, append_fines, pace)
+    run_stream("late_payment_fines", first_arrivals(late), store, append_fines, pace, "update")
     return table.read()
 
 
@@ -68,6 +65,15 @@ def stream_unit_daily_visits(
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[UNIT_DAYS]
+
+    def upsert_days(new_facts: DataFrame, stamp: Stamp) -> None:
+        per_unit = new_facts.groupBy(*UNIT_DAYS.keys).agg(
+            F.count("visit_id").alias("visit_count"),
+            F.count_if(F.isnull("visit_id") & F.isnotnull("doctor_id")).alias("active_doctors"),
+            F.count_if("late").alias("recorded_late"),
+        )
+        add_once(table, accumulated(table, materialize(per_unit, spark)), stamp)
+
     visits = lookup(
         extracts.stream("visits", pace.files_per_batch).dropna(subset="visited_on"),
         extracts["doctors"].select(F.col("national_id").alias("doctor_id"), "unit_code"),
@@ -76,20 +82,10 @@ def stream_unit_daily_visits(
         spread_by="visit_id",
         keys_from=extracts["visits"],
     )
-    fact = as_rows((F.lit(True), "visit_id"), (F.lit(False), "doctor_id"))
-    is_visit = F.col("is_visit")
-    days = (
-        visits.select(*UNIT_DAYS.keys, recorded_late().alias("late"), fact.alias("is_visit", "id"))
-        .dropna(subset="id")
-        .dropDuplicates(["visited_on", "is_visit", "id"])
-        .groupBy(*UNIT_DAYS.keys)
-        .agg(
-            F.count_if(is_visit).alias("visit_count"),
-            F.count_if(~is_visit).alias("active_doctors"),
-            F.count_if(is_visit & F.col("late")).alias("recorded_late"),
-        )
-    )
-    run_stream("unit_daily_visits", days, store, partial(add_once, table), pace, "update")
+    nothing = F.lit(None)
+    fact = as_rows(("visit_id", recorded_late()), (nothing, nothing)).alias("visit_id", "late")
+    facts = first_arrivals(visits.select(*UNIT_DAYS.keys, "doctor_id", fact))
+    run_stream("unit_daily_visits", facts, store, upsert_days, pace, "update")
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""Stopping a job right after it has published something, before it can record anything else."""
+"""Stopping a job at its worst moments: just before and just after it publishes something."""
 
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
@@ -14,13 +14,18 @@ _MESSAGE = "stopped by the test"
 
 
 @contextmanager
-def stop_after_publishing(output: str, times: int):
-    publish, calls = Table.publish, count(1)
+def stop_at(output: str, moment: int):
+    """Moment 1 is before the first publication in the folder, 2 after it, 3 before the second."""
+    publish, moments = Table.publish, count(1)
+
+    def stop_if_due(table):
+        if table.path.startswith(output) and next(moments) == moment:
+            raise InterruptedError(_MESSAGE)
 
     def publish_and_stop(table, *args, **kwargs):
+        stop_if_due(table)
         publish(table, *args, **kwargs)
-        if table.path.startswith(output) and next(calls) == times:
-            raise InterruptedError(_MESSAGE)
+        stop_if_due(table)
 
     with patch.object(Table, "publish", publish_and_stop):
         yield
@@ -31,9 +36,9 @@ def run_through_stops(
 ) -> tuple[DataFrame, int]:
     """Start the job once for each stop and then let it finish. Also tells how many stops hit."""
     hit = 0
-    for times in stops:
+    for moment in stops:
         try:
-            with stop_after_publishing(output, times):
+            with stop_at(output, moment):
                 job(output=output)
         except (InterruptedError, StreamingQueryException) as error:
             assert _MESSAGE in str(error)

@@ -12,14 +12,14 @@ from rulebatch.plans.clinic_run import CLINIC_RUNS, clinic_batch_run
 from rulebatch.sources.extracts import AS_OF, Extracts
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
-from tests.stops import run_through_stops, stop_after_publishing
+from tests.stops import run_through_stops, stop_at
 from tests.support import assert_matches_sql, codes, rows
 
 
 def test_the_bank_run_applies_each_job_once(spark, odd_source, output):
     job = partial(run_bank, spark, odd_source)
-    summary, stops = run_through_stops(job, output, [1, 1, 2, 2, 3])
-    assert stops == 5
+    summary, stops = run_through_stops(job, output, [1, 2, 2, 3, 4, 4, 5, 6])
+    assert stops == 8
     assert_matches_sql(summary, odd_source, sql_for("bank_batch_run"))
 
     points = Store(spark, output)[CLIENT_POINTS]
@@ -29,8 +29,10 @@ def test_the_bank_run_applies_each_job_once(spark, odd_source, output):
 
 
 def test_the_clinic_run_can_be_stopped_and_repeated(spark, odd_source, output):
-    _, stops = run_through_stops(partial(clinic_batch_run, spark, odd_source), output, [1, 2])
-    assert stops == 2
+    # The odd roster is refused, so the run publishes twice: the fines and the summary.
+    job = partial(clinic_batch_run, spark, odd_source)
+    _, stops = run_through_stops(job, output, [1, 2, 3, 4])
+    assert stops == 4
     stored = Store(spark, output)[CLINIC_RUNS].read()
     assert_matches_sql(stored, odd_source, sql_for("clinic_batch_run"))
 
@@ -38,7 +40,7 @@ def test_the_clinic_run_can_be_stopped_and_repeated(spark, odd_source, output):
 def test_the_backfill_redoes_only_unfinished_years(spark, odd_source, source, output):
     store = Store(spark, output)
     table = store[YEARLY_FINES]
-    with stop_after_publishing(output, 1), pytest.raises(InterruptedError):
+    with stop_at(output, 2), pytest.raises(InterruptedError):
         backfill_fines(spark, odd_source, output)
     assert table.parts() == ["2022"]
     first_files = table.read("2022").inputFiles()

@@ -35,15 +35,15 @@ def shuffled(name):
 
 @pytest.fixture
 def interrupted(spark, source, output):
-    """Run a stream on two files, stopped within the first batch, and later on a third file."""
+    """Run a stream on two files, stopped three times on the way, and later on a third file."""
 
     def run(stream, **feeds):
         folder = source(**{**odd_tables(), **{name: files[0] for name, files in feeds.items()}})
         for name, files in feeds.items():
             deliver(folder, name, files[1])
         job = partial(stream, spark, folder, pace=FILE_BY_FILE)
-        _, stops = run_through_stops(job, output, [1])
-        assert stops == 1
+        _, stops = run_through_stops(job, output, [1, 2, 1])
+        assert stops == 3
         for name, files in feeds.items():
             deliver(folder, name, files[2])
         return job(output=output)
