@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulebatch.operators.joins import SALT, HotKeys, lookup
+from rulebatch.operators.joins import SALT, HotKeys, is_small, lookup
 from rulebatch.sources.scratch import materialize, materialize_measured
 
 
