@@ -47,7 +47,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     placed = hot.spread(edges.unionByName(loops), "target")
     if not is_small(placed):
         # Partitioned and sorted once, so that no pass shuffles the edges again.
-        placed = placed.repartition(*on).sortWithinPartitions(*on).persist()
+        placed = placed.repartition(*on).sortWithinPartitions(*on)
+    placed.persist()
     try:
         scores = nodes.select(F.col("id").alias("source"), F.lit(1 / count).alias("score"))
         for _ in range(iterations):

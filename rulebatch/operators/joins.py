@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -42,12 +43,13 @@ class HotKeys:
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task agrees."""
-        return rows.withColumn(SALT, F.pmod(F.hash(by), self._ways()))
+        return rows.withColumn(SALT, F.pmod(F.hash(by), self._ways))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Give each row every salt that its key can have."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
+    @cached_property
     def _ways(self) -> Column:
         hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self.key))
         salts = F.map_from_arrays(F.lit([*self.salts]), F.lit([*self.salts.values()]))
