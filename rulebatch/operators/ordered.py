@@ -15,7 +15,7 @@ from rulebatch.operators.keyed import join_null_safe
 from rulebatch.sources.scratch import materialize
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class OrderedGroups:
             ordered.withColumns({"_row": F.monotonically_increasing_id(), "_all": F.lit(True)})
         )
         group = tuple(keys) or ("_all",)
-        firsts = stored.where(F.col("_row") % 2**_ROW_BITS == 0).select(*group)
-        sliced = stored.withColumn("_slice", F.shiftright("_row", _ROW_BITS))
+        firsts = stored.where(F.col("_row") % 2**ROW_BITS == 0).select(*group)
+        sliced = stored.withColumn("_slice", F.shiftright("_row", ROW_BITS))
         return cls(sliced, group, firsts if len(stored.inputFiles()) > 1 else None)
 
     def rows(self) -> DataFrame:

@@ -40,12 +40,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Create a new file, which appears whole or not at all."""
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

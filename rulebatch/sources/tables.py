@@ -162,7 +162,7 @@ class Table:
         version.stamps.update([stamp] if stamp else [])
         version.notes.update(notes or {})
         path = f"{self.path}/versions/{version.number:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(version), indent=1))
+        self._files.create(path, json.dumps(asdict(version), indent=1).encode())
 
     def note(self, notes: Notes) -> None:
         """Record notes without changing the rows."""
