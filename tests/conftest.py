@@ -44,9 +44,20 @@ def spread_spark(spark):
         yield session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_source():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_source():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -65,12 +76,13 @@ def comparisons(request, tmp_path_factory):
     empty_source = write_extracts(tmp_path_factory.mktemp("empty"))
 
     def compare(session, folder, name):
+        folder = folder or sample_folder("sf0.01")
         session._jvm.SparkSession.setActiveSession(session._jsparkSession)
         assert_matches_sql(queries[name](session, folder), folder, sql_for(name))
 
     def start(extracts, name):
         session = fixture("spread_spark" if extracts == "odd" else "spark")
-        folder = empty_source if extracts == "empty" else fixture(f"{extracts}_source")
+        folder = {"empty": empty_source, "odd": fixture("odd_source")}.get(extracts)
         return pool.submit(compare, session, folder, name)
 
     pool = ThreadPoolExecutor(3)

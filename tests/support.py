@@ -79,10 +79,9 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's extracts as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

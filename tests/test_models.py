@@ -1,6 +1,5 @@
 """The models, judged on held-out rows, and kept from seeing what they are meant to predict."""
 
-import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -25,11 +24,6 @@ from tests.odd_extracts import odd_tables
 from tests.support import assert_matches_sql, by_key, duck, records, rows
 
 
-@pytest.fixture(scope="module")
-def large_source():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 def auc(scores: pd.DataFrame, outcome: str) -> float:
     ranks = scores["risk"].rank()[scores[outcome]]
     return (ranks.mean() - (len(ranks) + 1) / 2) / (len(scores) - len(ranks))
