@@ -39,7 +39,8 @@ class HotKeys:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pieces = PIECES_PER_PARTITION * partitions
         salts = {hashed: ceil(share * pieces) for hashed, share in shares.items()}
-        return cls(values.schema, {hashed: ways for hashed, ways in salts.items() if ways > 1})
+        spread = {hashed: ways for hashed, ways in salts.items() if ways > 1}
+        return cls(values.schema.toNullable(), spread)
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task agrees."""
