@@ -1,5 +1,6 @@
 """The models, judged on held-out rows, and kept from seeing what they are meant to predict."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
