@@ -112,11 +112,11 @@ def sequences(packed: DataFrame) -> DataFrame:
 def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """The lengths in each kind of bin, and how many bins of that kind there are.
 
-    A bin is filled with the longest pieces that fit. Its shortest piece is then swapped for the two
-    unpacked ones that fill the freed room best, as long as that is tighter (Friesen and Langston,
-    "Analysis of a Compound Bin Packing Algorithm", 1991). The bin is repeated while its lengths
-    last, which leaves less than half of one of them. So however many pieces there are, the kinds
-    number at most about ``capacity * log2(capacity)``.
+    A bin is filled with the longest pieces that fit. If it holds several, the shortest is then
+    swapped for the two unpacked ones that fill the freed room best, as long as that is tighter
+    (Friesen and Langston, "Analysis of a Compound Bin Packing Algorithm", 1991). The same bin comes
+    out until one of its lengths is nearly used up, so the number of kinds follows the capacity and
+    not the number of pieces.
     """
     left = np.zeros(capacity + 1, np.int64)
     left[list(histogram)] = list(histogram.values())
@@ -128,15 +128,20 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
             content += [length] * copies
             left[length] -= copies
             room -= length * copies
-        while room and sum(pair := _best_pair(left, room + min(content))) > min(content):
+        untouched = left.copy()
+        while room and len(content) > 1:
             shortest = min(content)
+            pair = _best_pair(left, room + shortest)
+            if sum(pair) <= shortest:
+                break
+            np.subtract.at(left, pair, 1)
+            untouched = np.minimum(untouched, left)
+            left[shortest] += 1
             content.remove(shortest)
             content += pair
-            left[shortest] += 1
-            np.subtract.at(left, pair, 1)
             room = capacity - sum(content)
         kind = Counter(content)
-        repeats = min(int(left[length]) // copies for length, copies in kind.items())
+        repeats = min(int(untouched[length]) // copies for length, copies in kind.items())
         np.subtract.at(left, content, repeats)
         yield kind, 1 + repeats
 
