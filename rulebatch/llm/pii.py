@@ -7,6 +7,7 @@ only. The models are fitted to a table of vote patterns and a sample, both of bo
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from operator import add
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.llm.expressions import let, once, running
 from rulebatch.llm.logistic import fit_logistic, sigmoid
-from rulebatch.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Kind
+from rulebatch.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Kind, by_kind
 from rulebatch.sources.scratch import materialize
 
 # Each labeler starts as if it had cast this many votes and been right this often.
@@ -49,7 +50,8 @@ class SpanClassifier:
             log_odds = F.aggregate(span.features, F.lit(0.0), lambda total, i: total + weights[i])
             probability = 1 / (1 + F.exp(-log_odds))
             accepted = F.when(_is_base(span), span.valid).otherwise(probability >= threshold)
-            return F.when(accepted, _struct(span, "kind", "start", "end", probability=probability))
+            found = _struct(kind=span.kind, start=span.start, end=span.end, probability=probability)
+            return F.when(accepted, found)
 
         def named(span):
             return span.withField("kind", F.lit([kind.name for kind in KINDS])[span.kind])
@@ -128,51 +130,58 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def candidates(text: Column) -> Column:
     """All candidates: ``kind`` by number, ``start``, ``end``, ``valid`` and active ``features``."""
-    text, by_trigger = F.make_valid_utf8(text), {}
-    for number, kind in enumerate(KINDS):
-        by_trigger.setdefault(kind.trigger, []).append(_candidates_of(kind, number, text))
-    triggered = (F.when(text.rlike(trigger), F.concat(*found)) for trigger, found in by_trigger.items())
-    return F.flatten(F.array_compact(F.array(*triggered)))
-
-
-def _candidates_of(kind: Kind, number: int, text: Column) -> Column:
-    def describe(span):
-        fired = (F.when(labeler.fires(kind, span), i) for i, labeler in enumerate(LABELERS))
-        shape = F.regexp_replace(F.regexp_replace(span.value, r"\p{L}++", "a"), "[0-9]++", "9")
-        last_word = F.lower(F.regexp_extract(span.before, r"(\p{L}++)\P{L}*+$", 1))
-        traits = F.lit(""), shape, F.substring(span.value, 1, 2), last_word, span.after
-        hashed = (
-            len(LABELERS) + F.pmod(F.hash(F.lit(f"{kind.name} {i}"), trait), _HASHED_FEATURES)
-            for i, trait in enumerate(traits)
-        )
-        features, valid = F.array_compact(F.array(*fired, *hashed)), ~span.valid.eqNullSafe(False)
-        return _struct(span, "start", "end", kind=F.lit(number), valid=valid, features=features)
 
-    return F.transform(_matches(kind, text), describe)
+    def search(text):
+        by_trigger = defaultdict(list)
+        for number, kind in enumerate(KINDS):
+            by_trigger[kind.trigger].append(_matches(kind, number, text))
+        tried = (F.when(text.rlike(cheap), F.array(*kinds)) for cheap, kinds in by_trigger.items())
+        return F.array_compact(F.flatten(F.array_compact(F.array(*tried))))
+
+    located = F.transform(let(F.make_valid_utf8(text), search), _locate)
+    return F.transform(F.flatten(located), _describe)
+
+
+def _matches(kind: Kind, number: int, text: Column) -> Column:
+    """The matched ``values`` of a ``kind`` and the ``gaps`` around them, or null without any."""
 
+    def with_gaps(values):
+        found = _struct(kind=F.lit(number), values=values, gaps=F.split(text, kind.pattern))
+        return F.when(F.size(values) > 0, found)
 
-def _matches(kind: Kind, text: Column) -> Column:
-    """The matches with their context. Their offsets follow from the lengths of the gaps between."""
+    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), with_gaps)
 
-    def locate(values, gaps):
-        def match(end, i):
-            return F.struct(
-                (end - F.length(values[i])).alias("start"),
-                end.alias("end"),
-                values[i].alias("value"),
-                kind.check(values[i]).alias("valid"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-                F.substring(gaps[i + 1], 1, 1).alias("after"),
-            )
 
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(running(steps, add), match)
+def _locate(found: Column) -> Column:
+    """Each match with its context. Its offsets follow from the lengths of all that precedes it."""
+    values, gaps = found["values"], found["gaps"]
 
-    def if_any(values):
-        located = let(F.split(text, kind.pattern), lambda gaps: locate(values, gaps))
-        return F.when(F.size(values) > 0, located).otherwise(F.array())
+    def span(end, i):
+        return _struct(
+            kind=found.kind,
+            start=end - F.length(values[i]),
+            end=end,
+            value=values[i],
+            valid=by_kind(found.kind, lambda kind: kind.check(values[i])),
+            before=F.right(gaps[i], F.lit(_CONTEXT_CHARACTERS)),
+            after=F.substring(gaps[i + 1], 1, 1),
+        )
+
+    steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+    return F.transform(running(steps, add), span)
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
+
+def _describe(span: Column) -> Column:
+    fired = (F.when(labeler.fires(span), i) for i, labeler in enumerate(LABELERS))
+    shape = F.regexp_replace(F.regexp_replace(span.value, r"\p{L}++", "a"), "[0-9]++", "9")
+    last_word = F.lower(F.regexp_extract(span.before, r"(\p{L}++)\P{L}*+$", 1))
+    traits = F.lit(""), shape, F.substring(span.value, 1, 2), last_word, span.after
+    hashed = (
+        len(LABELERS) + F.pmod(F.hash(span.kind, F.lit(i), trait), _HASHED_FEATURES)
+        for i, trait in enumerate(traits)
+    )
+    features, valid = F.array_compact(F.array(*fired, *hashed)), ~span.valid.eqNullSafe(False)
+    return _struct(kind=span.kind, start=span.start, end=span.end, valid=valid, features=features)
 
 
 def _in_text_order(spans: Column) -> Column:
@@ -183,7 +192,7 @@ def _in_text_order(spans: Column) -> Column:
             ordered, lambda span, i: span.withField("covered", F.when(i > 0, reach[i - 1]).otherwise(0))
         )
 
-    keyed = F.transform(spans, lambda span: _struct(span, "start", length=-span.end, span=span))
+    keyed = F.transform(spans, lambda span: _struct(start=span.start, longer=-span.end, span=span))
     return let(
         F.sort_array(keyed).span,
         lambda ordered: let(running(ordered.end, F.greatest), lambda r: with_covered(ordered, r)),
@@ -194,8 +203,7 @@ def _is_base(span: Column) -> Column:
     return span.kind < len(BASE_KINDS)
 
 
-def _struct(source: Column, *kept: str, **added: Column) -> Column:
-    fields = {name: source[name] for name in kept} | added
+def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 

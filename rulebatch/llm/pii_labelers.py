@@ -163,7 +163,7 @@ VOTED_KINDS = (
         rf"(?=\p{{Lu}}\p{{Ll}})(?:\b(?:{FIRST_NAMES}) |(?<=\b(?:Dr|Mr|Mrs|Ms|Prof)\. |name is ))"
         rf"{_CAPITALIZED}(?: {_CAPITALIZED})?",
         trigger=r"\p{Lu}\p{Ll}",
-        listed=f"^(?:{FIRST_NAMES}) ",
+        listed=rf"^({FIRST_NAMES}) (?!\1$|(?:.* )?(?:{IMPERSONAL_WORDS})$)",
         cues="dear|dr|mr|mrs|ms|name|prof|signed",
     ),
 )
@@ -171,35 +171,46 @@ VOTED_KINDS = (
 KINDS = BASE_KINDS + VOTED_KINDS
 
 
+def by_kind(number: Column, value: Callable[[Kind], Column]) -> Column:
+    """The value for the kind that has this place in ``KINDS``."""
+    return F.coalesce(*(F.when(number == i, value(kind)) for i, kind in enumerate(KINDS)))
+
+
 @dataclass(frozen=True)
 class Labeler:
     """Casts ``vote``, 1 for personal data and -1 against, where it fires, and otherwise abstains.
 
-    ``fires`` sees the kind and a struct of ``value``, ``valid``, and the text ``before`` and ``after``.
+    ``fires`` sees a struct of ``kind``, ``value``, ``valid``, and the text ``before`` and ``after``.
     """
 
     name: str
     vote: int
-    fires: Callable[[Kind, Column], Column]
+    fires: Callable[[Column], Column]
+
+
+def _matches(field: str, pattern: str | Callable[[Kind], str]) -> Callable[[Column], Column]:
+    """Fires where a field of the span matches a pattern, which may depend on the kind."""
+    if isinstance(pattern, str):
+        return lambda span: span[field].rlike(pattern)
+    return lambda span: by_kind(span.kind, lambda kind: span[field].rlike(pattern(kind)))
 
 
-def _follows(cues: str, span: Column) -> Column:
-    """Whether one of the last three words before the span is a cue."""
-    return span.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+$")
+def _among_last_three_words(cues: str) -> str:
+    return rf"(?iu)(?<!\p{{L}})(?:{cues})(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+$"
 
 
 LABELERS = (
     # Regular expressions and checks on the value.
-    Labeler("usual_layout", 1, lambda kind, span: span.value.rlike(kind.layout)),
-    Labeler("passes_check", 1, lambda kind, span: span.valid),
-    Labeler("fails_check", -1, lambda kind, span: ~span.valid),
-    Labeler("repetitive", -1, lambda kind, span: span.value.rlike(r"^(\d|\p{L}++)(?:\W*+\1)++$")),
+    Labeler("usual_layout", 1, _matches("value", lambda kind: kind.layout)),
+    Labeler("passes_check", 1, lambda span: span.valid),
+    Labeler("fails_check", -1, lambda span: ~span.valid),
+    Labeler("repetitive", -1, _matches("value", r"^(\d|\p{L}++)(?:\W*+\1)++$")),
     # Gazetteers.
-    Labeler("listed", 1, lambda kind, span: span.value.rlike(kind.listed)),
-    Labeler("impersonal", -1, lambda kind, span: span.value.rlike(f" (?:{IMPERSONAL_WORDS})$")),
+    Labeler("listed", 1, _matches("value", lambda kind: kind.listed)),
+    Labeler("impersonal", -1, _matches("value", f" (?:{IMPERSONAL_WORDS})$")),
     # Context.
-    Labeler("personal_cue", 1, lambda kind, span: _follows(kind.cues, span)),
-    Labeler("assigned", 1, lambda kind, span: span.before.rlike("""[:=] ?["']$""")),
-    Labeler("harmless_cue", -1, lambda kind, span: _follows(HARMLESS_CUES, span)),
-    Labeler("within_number_or_path", -1, lambda kind, span: span.before.rlike("(?:[0-9][.,]|/)$")),
+    Labeler("personal_cue", 1, _matches("before", lambda kind: _among_last_three_words(kind.cues))),
+    Labeler("assigned", 1, _matches("before", """[:=] ?["']$""")),
+    Labeler("harmless_cue", -1, _matches("before", _among_last_three_words(HARMLESS_CUES))),
+    Labeler("within_number_or_path", -1, _matches("before", "(?:[0-9][.,]|/)$")),
 )
