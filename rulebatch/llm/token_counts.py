@@ -7,6 +7,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -76,7 +77,7 @@ def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> in
     return merges
 
 
-class _TokenCounter:
+class TokenCounter:
     """Takes the words from the file's own normalizer and pre-tokenizer, and merges them here."""
 
     def __init__(self, content: bytes):
@@ -93,7 +94,8 @@ class _TokenCounter:
         self._tokens_in_word = lru_cache(_REMEMBERED_WORDS)(self._count_word)
         self._cache = ChunkCache(self._count_chunks)
 
-    def count(self, texts: pa.StringArray):
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens in each text."""
         chunks, offsets = split_chunks(texts)
         return ragged.sums(self._cache.lookup(chunks).to_numpy(), offsets)
 
@@ -114,6 +116,6 @@ class _TokenCounter:
 
 
 @lru_cache(maxsize=1)
-def _counter(content: bytes) -> _TokenCounter:
+def _counter(content: bytes) -> TokenCounter:
     """One counter per worker, so that its cache serves task after task."""
-    return _TokenCounter(content)
+    return TokenCounter(content)
