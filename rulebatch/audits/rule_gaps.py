@@ -10,14 +10,16 @@ from rulebatch.clinic.fines import FineRules, prior_year_fines
 from rulebatch.clinic.roster import RosterRules, prior_year_postings
 from rulebatch.functions.rows import as_rows
 from rulebatch.operators.keyed import union_all
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.staff.credentials import CredentialRules, listed_employees
 
 
+@dated
 def rule_gap_report(
     spark: SparkSession,
     source: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     deferral_rules: DeferralRules = DeferralRules(),
     fine_rules: FineRules = FineRules(),
     credential_rules: CredentialRules = CredentialRules(),

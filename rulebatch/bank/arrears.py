@@ -9,7 +9,8 @@ from rulebatch.bank.schedule import defaulted_on
 from rulebatch.functions.dates import month_end, month_index, month_start, unpaid_on, year_start
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.functions.rows import as_rows
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 
 # A running loan's state by its number of overdue installments. The last stands for three or more.
 OPEN_STATES = ("current", "behind_1", "behind_2", "behind_3")
@@ -19,7 +20,8 @@ STATES = (*OPEN_STATES, "closed")
 AGING_BUCKETS = {0: "current", 30: "1-30", 60: "31-60", 90: "61-90"}
 
 
-def loan_arrears_aging(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def loan_arrears_aging(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Age every open loan by its oldest overdue installment, with open and overdue amounts."""
     extracts = Extracts(spark, source)
     overdue = F.col("due_on") < as_of
@@ -78,7 +80,8 @@ def monthly_moves(installments: DataFrame, as_of: date) -> DataFrame:
     return moves.groupBy(*moves.columns).agg(F.count("*").alias("loan_count"))
 
 
-def arrears_roll_rates(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def arrears_roll_rates(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Measure how running loans moved between arrears states over each month of last year."""
     moves = monthly_moves(Extracts(spark, source)["installments"], as_of)
     leaving = F.sum("loan_count").over(Window.partitionBy("month_end", "from_state"))
@@ -86,8 +89,9 @@ def arrears_roll_rates(spark: SparkSession, source: str, as_of: date = AS_OF) ->
     return running.withColumn("share", F.col("loan_count") / leaving)
 
 
+@dated
 def arrears_projection(
-    spark: SparkSession, source: str, as_of: date = AS_OF, months: int = 12
+    spark: SparkSession, source: str, as_of: date | None = None, months: int = 12
 ) -> DataFrame:
     """Project the year-end loans' arrears states as a Markov chain with last year's roll rates."""
     moves = monthly_moves(Extracts(spark, source)["installments"], as_of)
@@ -121,7 +125,8 @@ def arrears_projection(
     return ahead.select("months_ahead", by_state.alias("loan_state", "expected_loans"))
 
 
-def loan_vintage_curves(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def loan_vintage_curves(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Follow each finished month's new loans over time and give the share that has defaulted."""
     extracts = Extracts(spark, source)
     defaults = (

@@ -14,10 +14,12 @@ from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 
 
-def loan_running_balance(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def loan_running_balance(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Build each loan's statement: charges and payments by day, with the running balance."""
     nothing = F.lit(None)
     charge, credit = ("due_on", "amount", nothing), ("paid_on", nothing, "paid_amount")

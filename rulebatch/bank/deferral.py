@@ -18,7 +18,8 @@ from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import with_interest
 from rulebatch.operators.joins import lookup, narrowed
 from rulebatch.operators.keyed import keyed_update, union_all
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 log = logging.getLogger(__name__)
@@ -191,11 +192,12 @@ def deferred_schedule(installments: DataFrame, decisions: DataFrame) -> DataFram
     return union_all([settled, added_installments(decisions)])
 
 
+@dated
 def installment_deferral(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     requests: DataFrame | None = None,
     rules: DeferralRules = DeferralRules(),
     stamp: Stamp | None = None,

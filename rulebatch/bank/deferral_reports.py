@@ -18,12 +18,17 @@ from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import INSTALLMENT, INSTALLMENT_TOTAL, total, with_interest
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 
 
+@dated
 def deferral_outcomes(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: DeferralRules = DeferralRules()
+    spark: SparkSession,
+    source: str,
+    as_of: date | None = None,
+    rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Report what the deferral job does with each request, or why it skips it."""
     details = {n: F.col(n) for n in ("client_id", "prior_year_loans", "factor", "rows_added")}
@@ -59,8 +64,12 @@ def deferral_quotes(
     )
 
 
+@dated
 def deferral_cash_flow_shift(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: DeferralRules = DeferralRules()
+    spark: SparkSession,
+    source: str,
+    as_of: date | None = None,
+    rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Show how the pending deferrals change the unpaid amounts due per product and month.
 
@@ -97,8 +106,12 @@ def deferral_cash_flow_shift(
     )
 
 
+@dated
 def deferral_costs_by_product(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: DeferralRules = DeferralRules()
+    spark: SparkSession,
+    source: str,
+    as_of: date | None = None,
+    rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Weigh the interest that the pending deferrals earn against what they write off.
 

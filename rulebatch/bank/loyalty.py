@@ -13,7 +13,8 @@ from rulebatch.functions.text import blank_padded_id, full_name
 from rulebatch.operators.checks import match_problem
 from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import merge_action
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 
@@ -116,11 +117,12 @@ def client_points(
     )
 
 
+@dated
 def loyalty_points(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     national_ids: DataFrame | None = None,
     rules: LoyaltyRules = LoyaltyRules(),
     stamp: Stamp | None = None,
@@ -137,12 +139,13 @@ def loyalty_points(
     return load.stored
 
 
+@dated
 def award_on_request(
     spark: SparkSession,
     source: str,
     national_ids: DataFrame,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
     """Award points for each listed national id that matches exactly one client with points.
@@ -174,11 +177,12 @@ def award_on_request(
     )
 
 
+@dated
 def client_points_late_merge(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
     """Correct the year-end table ``client_points_<year>`` for loans recorded after the year ended.
@@ -213,11 +217,12 @@ def client_points_late_merge(
     )
 
 
+@dated
 def loyalty_points_backfill(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
     """Rebuild ``yearly_points`` for every finished year, with each client's running balance."""

@@ -11,10 +11,12 @@ from rulebatch.functions.money import total
 from rulebatch.operators.checks import match_problem
 from rulebatch.operators.joins import join_codes
 from rulebatch.operators.keyed import first_per_key
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 
 
-def client_lookup_audit(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def client_lookup_audit(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """List the national ids for which the points lookup would find no client or several."""
     extracts = Extracts(spark, source)
     types = extracts.codes("client_type").select("type_code", F.lit(True).alias("listed"))
@@ -34,8 +36,12 @@ def client_lookup_audit(spark: SparkSession, source: str, as_of: date = AS_OF) -
     )
 
 
+@dated
 def loyalty_tier_migration(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: LoyaltyRules = LoyaltyRules()
+    spark: SparkSession,
+    source: str,
+    as_of: date | None = None,
+    rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
     """Count how clients of each type moved between the amount tiers over the last two years."""
     extracts = Extracts(spark, source)
@@ -62,10 +68,11 @@ def loyalty_tier_migration(
     )
 
 
+@dated
 def top_point_earners(
     spark: SparkSession,
     source: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     places: int = 20,
     rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:

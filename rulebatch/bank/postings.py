@@ -11,7 +11,8 @@ from rulebatch.functions.dates import year_start
 from rulebatch.operators.joins import lookup, narrowed
 from rulebatch.operators.keyed import latest_per_key
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 
@@ -138,7 +139,10 @@ def valid_at(moment: Column) -> Column:
     return (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (F.col("valid_to") > moment))
 
 
-def posting_reconciliation(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def posting_reconciliation(
+    spark: SparkSession, source: str, as_of: date | None = None
+) -> DataFrame:
     """List every disagreement between the schedule and the feed, which begins with last year."""
     extracts = Extracts(spark, source)
     booked = extracts["installments"].select(

@@ -25,7 +25,8 @@ from rulebatch.functions.money import compounded
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 
 
 def decisions_in_order(
@@ -57,8 +58,12 @@ def with_loan_position(decisions: OrderedGroups, rules: DeferralRules) -> DataFr
     )
 
 
+@dated
 def deferral_replay(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: DeferralRules = DeferralRules()
+    spark: SparkSession,
+    source: str,
+    as_of: date | None = None,
+    rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Replay all deferral requests in time order, as running the job once per request would.
 

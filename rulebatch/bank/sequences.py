@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import unpaid_on
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 
 _BLOCK_BITS = 16
 
@@ -54,8 +55,9 @@ def schedule_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     return per_loan.where(F.greatest("missing_numbers", "order_breaks", "incomplete_rows") > 0)
 
 
+@dated
 def late_installment_streaks(
-    spark: SparkSession, source: str, as_of: date = AS_OF, min_length: int = 3
+    spark: SparkSession, source: str, as_of: date | None = None, min_length: int = 3
 ) -> DataFrame:
     """Find runs of consecutive late installments, which mark clients who may need a deferral."""
     number = F.col("installment_no")

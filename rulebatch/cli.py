@@ -99,9 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=all_queries(), metavar="NAME")
     run.add_argument("--source", required=True, help="folder of the extracts, or catalog:DATABASE")
     run.add_argument("--output", required=True, help="folder of the result tables")
-    run.add_argument(
-        "--as-of", type=date.fromisoformat, default=date.today(), help="process date, else today"
-    )
+    run.add_argument("--as-of", type=date.fromisoformat, help="process date, else today")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument(
         "--national-id", type=int, action="append", help="points: award only this client"

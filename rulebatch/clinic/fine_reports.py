@@ -10,7 +10,8 @@ from rulebatch.functions.money import FINE_TOTAL, total
 from rulebatch.functions.text import full_name
 from rulebatch.operators.keyed import first_per_key, ordered_list
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Store, TableSpec
 
@@ -32,11 +33,12 @@ REGISTER = TableSpec(
 )
 
 
+@dated
 def late_payment_register(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: FineRules = FineRules(),
 ) -> DataFrame:
     """Export last year's fines with gapless entry numbers and a running total.
@@ -52,8 +54,9 @@ def late_payment_register(
     return Store(spark, output)[REGISTER].replace(entries.rows().orderBy("entry_no")).stored
 
 
+@dated
 def patient_fine_lists(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: FineRules = FineRules()
+    spark: SparkSession, source: str, as_of: date | None = None, rules: FineRules = FineRules()
 ) -> DataFrame:
     """Collect each patient's fines into one list, by due date, for a statement."""
     statements = (
@@ -74,8 +77,9 @@ def patient_fine_lists(
     )
 
 
+@dated
 def fines_by_specialty_and_age(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: FineRules = FineRules()
+    spark: SparkSession, source: str, as_of: date | None = None, rules: FineRules = FineRules()
 ) -> DataFrame:
     """Total the fines and the senior discount by specialty and age band, with all subtotals."""
     fines = prior_year_fines(Extracts(spark, source), as_of, rules).withColumns(
@@ -91,10 +95,11 @@ def fines_by_specialty_and_age(
     return cube.fillna("all").withColumnsRenamed({"code": "specialty", "band": "age_band"})
 
 
+@dated
 def late_payment_audit_sample(
     spark: SparkSession,
     source: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     size: int = 50,
     seed: int = 0,
     rules: FineRules = FineRules(),

@@ -13,7 +13,8 @@ from rulebatch.functions.money import FINE, FINE_TOTAL, total
 from rulebatch.functions.text import full_name
 from rulebatch.operators.joins import is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store, TableSpec
 
 LATE_PAYMENTS = TableSpec(
@@ -145,11 +146,12 @@ def reload_fines(
     return guarded_load(store[LATE_PAYMENTS], fines.orderBy(*load_order()), measures=measures)
 
 
+@dated
 def late_payment_fines(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: FineRules = FineRules(),
     strict: bool = False,
 ) -> DataFrame:

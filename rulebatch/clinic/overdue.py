@@ -10,11 +10,13 @@ from rulebatch.functions.dates import each_day, unpaid_on, year_start
 from rulebatch.functions.money import FINE_TOTAL
 from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import join_codes
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 
 
+@dated
 def unpaid_fine_accrual(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: FineRules = FineRules()
+    spark: SparkSession, source: str, as_of: date | None = None, rules: FineRules = FineRules()
 ) -> DataFrame:
     """Give each patient's fines accrued on overdue bills that are still unpaid."""
     extracts = Extracts(spark, source)
@@ -28,7 +30,8 @@ def unpaid_fine_accrual(
     )
 
 
-def daily_overdue_backlog(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def daily_overdue_backlog(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Reconstruct the stock of overdue bills per specialty for each day of last year.
 
     A bill makes two movements, into the stock and out of it, instead of one row for each day. The
@@ -66,7 +69,10 @@ def daily_overdue_backlog(spark: SparkSession, source: str, as_of: date = AS_OF)
     )
 
 
-def overdue_recovery_curve(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def overdue_recovery_curve(
+    spark: SparkSession, source: str, as_of: date | None = None
+) -> DataFrame:
     """Estimate per specialty the share of overdue bills still unpaid after each number of days.
 
     This is the Kaplan-Meier estimate: a bill that is still open counts for as long as it has been.

@@ -13,7 +13,8 @@ from rulebatch.functions.text import NAME_COLUMNS, full_name
 from rulebatch.operators.graph import connected_components
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.similarity import near_pairs
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 
 
@@ -94,8 +95,9 @@ def patient_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@dated
 def fines_per_person(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: FineRules = FineRules()
+    spark: SparkSession, source: str, as_of: date | None = None, rules: FineRules = FineRules()
 ) -> DataFrame:
     """Add up last year's fines over each person's registrations, so that each gets one demand."""
     per_patient = (

@@ -13,7 +13,8 @@ from rulebatch.operators.checks import max_widths, not_null
 from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store, TableSpec
 
 SERVICE_ROSTER = TableSpec(
@@ -171,11 +172,12 @@ def reload_roster(
     )
 
 
+@dated
 def community_service_roster(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     email_domain: str | None = None,
     rules: RosterRules = RosterRules(),
     strict: bool = False,

@@ -18,12 +18,14 @@ from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import ordered_list
 from rulebatch.operators.ordered import sequential_id
 from rulebatch.operators.overlap import best_partners
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 
 
+@dated
 def unit_destination_lists(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: RosterRules = RosterRules()
+    spark: SparkSession, source: str, as_of: date | None = None, rules: RosterRules = RosterRules()
 ) -> DataFrame:
     """Collect each unit's destinations into one list, in roster order."""
     roster = prior_year_roster(Extracts(spark, source), as_of, rules).rows
@@ -39,8 +41,9 @@ def unit_destination_lists(
     )
 
 
+@dated
 def roster_email_collisions(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: RosterRules = RosterRules()
+    spark: SparkSession, source: str, as_of: date | None = None, rules: RosterRules = RosterRules()
 ) -> DataFrame:
     """Find the e-mail addresses, whatever their case, that the roster gives to several doctors."""
     addresses = (
@@ -74,8 +77,9 @@ def unique_doctor_emails(
     )
 
 
+@dated
 def roster_year_changes(
-    spark: SparkSession, source: str, as_of: date = AS_OF, rules: RosterRules = RosterRules()
+    spark: SparkSession, source: str, as_of: date | None = None, rules: RosterRules = RosterRules()
 ) -> DataFrame:
     """List the doctors whose posting differs from the previous year's roster."""
     extracts = Extracts(spark, source)
@@ -111,7 +115,8 @@ def roster_year_changes(
     )
 
 
-def roster_cover_doctors(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def roster_cover_doctors(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Name for each posted doctor the unit colleague who already knows most of their patients."""
     extracts = Extracts(spark, source)
     seen = (

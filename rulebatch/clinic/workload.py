@@ -14,11 +14,15 @@ from rulebatch.functions.dates import in_years, month_index, year_start
 from rulebatch.functions.money import whole_units
 from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 
 
-def doctor_monthly_workload(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def doctor_monthly_workload(
+    spark: SparkSession, source: str, as_of: date | None = None
+) -> DataFrame:
     """Track every doctor's visits over last year's months, with a trailing year and a unit rank."""
     extracts = Extracts(spark, source)
     january = F.lit(year_start(as_of, -1))
@@ -51,7 +55,8 @@ def doctor_monthly_workload(spark: SparkSession, source: str, as_of: date = AS_O
     return ranked.select(*months.columns, "unit_rank")
 
 
-def unit_workload_spread(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def unit_workload_spread(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Measure how unevenly last year's visits are spread over each unit's doctors."""
     load, doctors, up_to, size = map(F.col, ("visit_count", "count", "up_to", "size"))
     unit = Window.partitionBy("unit_code")
@@ -81,7 +86,8 @@ def unit_workload_spread(spark: SparkSession, source: str, as_of: date = AS_OF)
     )
 
 
-def workload_rebalancing(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def workload_rebalancing(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Plan transfers of visits from busy to less busy doctors that level each unit's loads.
 
     The surplus visits are laid along one line, doctor by doctor, and the free places along the same

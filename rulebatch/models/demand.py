@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import each_day, in_period, month_end, month_start
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 
 # Periods are whole weeks, so that the weekly rhythm cancels out of them.
@@ -61,8 +62,9 @@ def forecast_visits(
     return grid.select("specialty_code", "forecast_on", forecast.alias("forecast_visits"))
 
 
+@dated
 def visit_demand_forecast(
-    spark: SparkSession, source: str, as_of: date = AS_OF, held_out_months: int = 2
+    spark: SparkSession, source: str, as_of: date | None = None, held_out_months: int = 2
 ) -> DataFrame:
     """Forecast the last finished months from the visits before them, beside the real counts."""
     extracts = Extracts(spark, source)

@@ -9,7 +9,8 @@ from rulebatch.clinic.fines import billed_visits
 from rulebatch.functions.dates import month_start, unpaid_on, whole_years
 from rulebatch.models.risk import RiskModel
 from rulebatch.operators.joins import lookup
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Store, TableSpec
 
@@ -60,11 +61,12 @@ def bill_examples(extracts: Extracts, learn_before: date, score_before: date) ->
     return described.withColumns(features)
 
 
+@dated
 def late_payment_risk_model(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     held_out_months: int = 8,
 ) -> DataFrame:
     """Learn which bills are paid late, and score those due in the last finished months."""
@@ -73,11 +75,12 @@ def late_payment_risk_model(
     return LATE_PAYMENT_RISK.train_and_score(examples, Store(spark, output))
 
 
+@dated
 def payment_reminders(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     days_ahead: int = 14,
     min_risk: float = 0.4,
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from rulebatch.bank.schedule import defaulted_on
 from rulebatch.functions.dates import month_start, unpaid_on
 from rulebatch.models.risk import RiskModel
 from rulebatch.operators.joins import lookup
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store
 
 # A default counts if it hits one of this many first installments. With the days of grace after the
@@ -63,11 +64,12 @@ def loan_examples(
     return lookup(requested, types, ["client_id"], "left", spread_by="loan_id", keys_from=loans)
 
 
+@dated
 def loan_default_model(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     held_out_months: int = 11,
 ) -> DataFrame:
     """Learn which loans default early, and score the latest ones whose outcome is known."""

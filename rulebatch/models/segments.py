@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import month_start, unpaid_on
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import literal_rows, materialize
 from rulebatch.sources.tables import Store, TableSpec
 
@@ -45,11 +46,12 @@ def borrower_profiles(extracts: Extracts, due_before: date) -> DataFrame:
     )
 
 
+@dated
 def client_segments(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     segments: int = 5,
     seed: int = 0,
 ) -> DataFrame:

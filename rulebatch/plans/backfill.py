@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import FineRules, finable_bills, paid_late, with_fine
 from rulebatch.functions.dates import in_years, year_start
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store, TableSpec
 
 log = logging.getLogger(__name__)
@@ -65,11 +66,12 @@ def backfill_passes(
         pending, size = pending[size:], 4 * size
 
 
+@dated
 def backfill_fines(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: FineRules = FineRules(),
 ) -> DataFrame:
     """Run or resume the backfill of ``yearly_fines``, and return the table."""

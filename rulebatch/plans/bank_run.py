@@ -12,7 +12,8 @@ from rulebatch.bank.loyalty import CLIENT_POINTS, LoyaltyRules, loyalty_points
 from rulebatch.bank.schedule import SCHEDULE, open_schedule
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.operators.keyed import union_all
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 
@@ -57,11 +58,12 @@ def bank_jobs(
             yield job.run.__name__
 
 
+@dated
 def run_bank(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     loyalty_rules: LoyaltyRules = LoyaltyRules(),
     deferral_rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rulebatch.clinic.fines import FineRules, reload_fines
 from rulebatch.clinic.roster import RosterRules, reload_roster
 from rulebatch.operators.loads import LoadReport
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
 
@@ -41,11 +42,12 @@ def reload_clinic(
     return fines.result(), roster.result()
 
 
+@dated
 def clinic_batch_run(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     fine_rules: FineRules = FineRules(),
     roster_rules: RosterRules = RosterRules(),
     strict: bool = False,

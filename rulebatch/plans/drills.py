@@ -10,15 +10,17 @@ from rulebatch.functions.dates import shift_months
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
 from rulebatch.plans.bank_run import bank_jobs, run_bank
 from rulebatch.plans.clinic_run import reload_clinic
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store
 
 OVERLONG_DOMAIN = "staff.clinic.example"
 
 
+@dated
 def bank_batch_run(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Stop the bank run after its first job, start it twice more, and summarise its tables."""
     store = Store(spark, output)
@@ -27,8 +29,9 @@ def bank_batch_run(
     return run_bank(spark, source, store.folder, as_of)
 
 
+@dated
 def fines_backfill(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Stop the fines backfill after the earliest year, start it again, and return all years."""
     store = Store(spark, output)
@@ -36,7 +39,8 @@ def fines_backfill(
     return backfill_fines(spark, source, store.folder, as_of)
 
 
-def clinic_guarded_reload(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def clinic_guarded_reload(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Follow last year's clinic run by one with a wrong date and one with overlong addresses.
 
     It works on scratch tables, and reports what each load did to its table.

@@ -1,7 +1,6 @@
 """The raw extracts, read in batch or as streams under the declared schemas."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,6 @@ from pyspark.sql.types import StructType
 from rulebatch.sources.files import Files
 from rulebatch.sources.schemas import SCHEMAS
 
-# The process date that jobs use unless told otherwise: the day after the current extracts end.
-AS_OF = date(2025, 3, 15)
-
 CATALOG = "catalog:"
 
 # What the columns of each code list are called in the extracts that refer to it.

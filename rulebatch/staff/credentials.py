@@ -14,7 +14,8 @@ from rulebatch.functions.dates import month_stamp, whole_years
 from rulebatch.functions.text import full_name, joined, last_digits, letters_at, text_slice
 from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, reconciled_load
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store, TableSpec
 
 CREDENTIALS = TableSpec(
@@ -109,11 +110,12 @@ def reload_credentials(
     return reconciled_load(store[CREDENTIALS], rows, employees, {"as_of": as_of.isoformat()})
 
 
+@dated
 def employee_credentials(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: CredentialRules = CredentialRules(),
     strict: bool = False,
 ) -> DataFrame:

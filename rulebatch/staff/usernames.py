@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from rulebatch.functions.dates import shift_months, whole_years
 from rulebatch.functions.text import numbered_name
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.staff.credentials import CredentialRules, listed_employees
 
 
+@dated
 def unique_usernames(
     spark: SparkSession,
     source: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: CredentialRules = CredentialRules(),
 ) -> DataFrame:
     """Give each employee a login of their own. In a collision, the lowest id keeps the name."""
@@ -34,10 +36,11 @@ def unique_usernames(
     return numbered.select("employee_id", "username", "sharers", login.alias("login"))
 
 
+@dated
 def username_changes(
     spark: SparkSession,
     source: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     rules: CredentialRules = CredentialRules(),
 ) -> DataFrame:
     """List the accounts that this month's refresh renames, compared with that of a month ago."""

@@ -20,32 +20,38 @@ from rulebatch.functions.text import blank_padded_id, zero_padded_id
 from rulebatch.operators.checks import match_problem
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import keyed_update
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 
 
-def prior_year_loans(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def prior_year_loans(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The loans that count for this year's points and deferrals."""
     return Extracts(spark, source)["loans"].where(in_prior_year("requested_on", as_of)).distinct()
 
 
-def requested_per_client(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def requested_per_client(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """What each client asked to borrow last year."""
     return prior_year_totals(Extracts(spark, source)["loans"], as_of).drop("loan_count")
 
 
-def loans_per_client(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def loans_per_client(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """How many different loans each client asked for last year."""
     return prior_year_totals(Extracts(spark, source)["loans"], as_of).drop("total_requested")
 
 
-def earning_units(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def earning_units(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """How many whole units of each client's total earn points."""
     units = whole_units(F.col("total_requested"), LoyaltyRules.unit)
     return requested_per_client(spark, source, as_of).withColumn("units", units)
 
 
-def point_rates(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def point_rates(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The rate that each client's type and tier give, and the points that follow from it."""
     rate = LoyaltyRules().rate(F.col("total_requested"), F.col("type_name"))
     return prior_year_points(Extracts(spark, source), as_of).select(
@@ -93,7 +99,8 @@ def request_lookup_audit(spark: SparkSession, source: str) -> DataFrame:
     return counted.withColumn("problem", match_problem(F.col("match_count"))).dropna()
 
 
-def request_loan_counts(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def request_loan_counts(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """For each request on a known loan, how many loans its client asked for last year."""
     extracts = Extracts(spark, source)
     loans = extracts["loans"]
@@ -115,32 +122,37 @@ def request_factors(spark: SparkSession, source: str) -> DataFrame:
     return requests.select("request_id", "product_code", "n", factor.alias("factor"))
 
 
-def request_actions(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def request_actions(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The action chosen for each request."""
     decisions = pending_decisions(Extracts(spark, source), as_of)
     return decisions.select("request_id", "loan_id", "n", "outcome")
 
 
-def deferred_amounts(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def deferred_amounts(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The last installment's amount before and after interest, for each request that adds rows."""
     adding = pending_decisions(Extracts(spark, source), as_of).where(F.col("rows_added") > 0)
     new_amount = with_interest(F.col("last.amount"), F.col("factor"))
     return adding.select("request_id", "last.amount", "factor", new_amount.alias("new_amount"))
 
 
-def new_installments(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def new_installments(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The installments that the pending deferrals add."""
     return added_installments(pending_decisions(Extracts(spark, source), as_of))
 
 
-def settled_schedule(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def settled_schedule(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The existing installments, with those that the pending deferrals write off marked as paid."""
     extracts = Extracts(spark, source)
     settled = settled_installments(pending_decisions(extracts, as_of))
     return keyed_update(extracts["installments"], settled.drop("due_on", "amount"), KEY)
 
 
-def schedule_preview(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def schedule_preview(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Existing and new installments together: the deferral job's result, with no table changed."""
     extracts = Extracts(spark, source)
     decisions = materialize(pending_decisions(extracts, as_of))

@@ -20,7 +20,8 @@ from rulebatch.operators.checks import constraint_check
 from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import ordered_list, union_all
 from rulebatch.operators.ordered import sequential_id
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 
 
 def late_bills(spark: SparkSession, source: str) -> DataFrame:
@@ -42,7 +43,8 @@ def bill_details(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def patient_discounts(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def patient_discounts(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The share of a fine that each patient pays."""
     age = whole_years("born_on", as_of)
     ages = Extracts(spark, source)["patients"].select("national_id", age.alias("age"))
@@ -55,21 +57,24 @@ def visit_rates(spark: SparkSession, source: str) -> DataFrame:
     return visits.withColumn("daily_rate", FineRules().daily_rate(F.col("specialty_code")))
 
 
-def fine_workings(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def fine_workings(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each of last year's fines with the values from which it was worked out."""
     return prior_year_fines(Extracts(spark, source), as_of).select(
         "visit_id", "national_id", "days_late", "daily_rate", "age", "age_factor", "fine"
     )
 
 
-def fines_in_load_order(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def fines_in_load_order(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Last year's fines, sorted by due date and surname."""
     fines = prior_year_fines(Extracts(spark, source), as_of)
     return fines.select("due_on", "paternal_surname", "visit_id", "fine").orderBy(*load_order())
 
 
+@dated
 def statement_pages(
-    spark: SparkSession, source: str, as_of: date = AS_OF, page_size: int = 100
+    spark: SparkSession, source: str, as_of: date | None = None, page_size: int = 100
 ) -> DataFrame:
     """Each patient's fines as ordered lists, on as many pages as it takes to keep rows small."""
     fines = prior_year_fines(Extracts(spark, source), as_of)
@@ -80,7 +85,8 @@ def statement_pages(
     )
 
 
-def doctor_visits(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def doctor_visits(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each doctor's visits of last year, or one row without a visit for an idle doctor.
 
     An outer join from the doctors' side can't be salted, so the idle ones are added separately.
@@ -95,23 +101,27 @@ def doctor_visits(spark: SparkSession, source: str, as_of: date = AS_OF) -> Data
     return union_all([matched, doctors.join(busy.distinct(), "national_id", "left_anti")])
 
 
-def visits_per_doctor(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def visits_per_doctor(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each doctor's number of visits last year, zero included."""
     return prior_year_loads(Extracts(spark, source), as_of).select("national_id", "visit_count")
 
 
-def top_visit_count(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def top_visit_count(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The number of visits that exempts a doctor from community service."""
     return visits_per_doctor(spark, source, as_of).agg(top_count().alias("max_visits"))
 
 
-def less_busy_doctors(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def less_busy_doctors(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The doctors who had fewer visits last year than the busiest."""
     loads = visits_per_doctor(spark, source, as_of)
     return loads.where(below_top(loads))
 
 
-def doctor_destinations(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def doctor_destinations(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Where each doctor would be posted, exempt or not."""
     destination = RosterRules().destination(F.col("visit_count"))
     return prior_year_loads(Extracts(spark, source), as_of).select(
@@ -126,13 +136,15 @@ def doctor_emails(spark: SparkSession, source: str) -> DataFrame:
     return doctors.select("national_id", RosterRules().email().alias("email"))
 
 
-def roster_ids(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def roster_ids(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Which doctor stands behind each roster id."""
     roster = prior_year_roster(Extracts(spark, source), as_of).rows
     return roster.select("roster_id", "unit_name", "paternal_surname", "national_id")
 
 
-def roster_violations(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def roster_violations(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """How many roster rows break each rule of the table, which tells why a load is refused."""
     roster = prior_year_roster(Extracts(spark, source), as_of).rows
     return constraint_check(roster, roster_constraints(), ["roster_id"])

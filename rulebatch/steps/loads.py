@@ -12,7 +12,8 @@ from rulebatch.clinic.roster import (
     prior_year_roster,
     top_count,
 )
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
 from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
@@ -27,8 +28,9 @@ DRAFT_ROSTER = TableSpec(
 )
 
 
+@dated
 def append_new_installments(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Append the pending installments to a copy of the schedule, with null payment fields."""
     table = Store(spark, output)[EXTENDED_SCHEDULE]
@@ -38,24 +40,27 @@ def append_new_installments(
     return table.read()
 
 
+@dated
 def refresh_accounts(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Replace the table ``accounts`` by today's usernames, without any check."""
     table = Store(spark, output)[ACCOUNTS]
     return table.replace(derived_usernames(spark, source, as_of)).stored
 
 
+@dated
 def recreate_draft_roster(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Recreate ``draft_roster`` under its own declared schema, whatever the table held before."""
     roster = prior_year_roster(Extracts(spark, source), as_of).rows
     return Store(spark, output)[DRAFT_ROSTER].replace(roster).stored
 
 
+@dated
 def credentials_load_counts(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Reload the credentials, and give the three counts that decided on publishing them."""
     extracts = Extracts(spark, source)
@@ -66,8 +71,9 @@ def credentials_load_counts(
     return literal_rows(spark, [(*counts, report.published)], schema)
 
 
+@dated
 def fines_load_outcome(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Reload the fines, and tell whether there were any to publish and what the table now holds."""
     store = Store(spark, output)
@@ -80,7 +86,8 @@ def fines_load_outcome(
     )
 
 
-def expected_totals(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def expected_totals(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The totals that the staff and clinic jobs would report, without loading anything."""
     extracts = Extracts(spark, source)
     counted = {

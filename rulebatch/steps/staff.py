@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import month_stamp, whole_years
 from rulebatch.functions.text import full_name, last_digits, text_slice
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.staff.credentials import CredentialRules, listed_employees
 
 _RULES = CredentialRules()
@@ -78,29 +79,36 @@ def hiring_months(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def started_by_process_date(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def started_by_process_date(
+    spark: SparkSession, source: str, as_of: date | None = None
+) -> DataFrame:
     """The one date that all rules of a run share, and whether each employee had started by then."""
     return _per_employee(spark, source, as_of=F.lit(as_of), started=F.col("hired_on") <= as_of)
 
 
-def employee_years(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def employee_years(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each employee's age and length of service in completed years."""
     age, service = (whole_years(day, as_of) for day in ("born_on", "hired_on"))
     return _per_employee(spark, source, age=age, years_employed=service)
 
 
-def tenure_tags(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def tenure_tags(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The ending of each username."""
     return _per_employee(spark, source, tenure_tag=_RULES.tenure_tag(as_of))
 
 
-def derived_usernames(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def derived_usernames(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each listed employee's username."""
     employees = listed_employees(Extracts(spark, source))
     return employees.select("employee_id", _RULES.username(as_of).alias("username"))
 
 
-def derived_passwords(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+@dated
+def derived_passwords(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Each listed employee's initial password, which is unfit for real authentication."""
     password = _RULES.initial_password(as_of).alias("initial_password")
     return listed_employees(Extracts(spark, source)).select("employee_id", password)

@@ -16,7 +16,8 @@ from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import total
 from rulebatch.operators.joins import narrowed
 from rulebatch.operators.keyed import union_all
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 from rulebatch.streaming.runner import Pace, add_once, run_stream
@@ -97,11 +98,12 @@ def answer_requests(
     )
 
 
+@dated
 def stream_deferral_requests(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     pace: Pace = Pace(),
     rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from rulebatch.clinic.visits import recorded_late
 from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import latest_per_key, union_all
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.process_date import dated
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 from rulebatch.streaming.runner import Pace, add_once, run_stream
@@ -34,11 +35,12 @@ VISIT_VERDICTS = TableSpec(
 )
 
 
+@dated
 def stream_late_payment_fines(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     pace: Pace = Pace(),
     rules: FineRules = FineRules(),
 ) -> DataFrame:

@@ -5,16 +5,21 @@ import pytest
 
 from rulebatch.catalog import all_queries
 from rulebatch.operators import joins
+from rulebatch.process_date import AS_OF_VARIABLE
 from rulebatch.session import build_session
 from rulebatch.specs import sql_for
 from tests.odd_extracts import odd_tables
-from tests.support import assert_matches_sql, write_extracts
+from tests.support import AS_OF, assert_matches_sql, write_extracts
 
 
 def is_comparison(item) -> bool:
     return item.originalname == "test_query_matches_sql"
 
 
+def pytest_configure():
+    os.environ[AS_OF_VARIABLE] = AS_OF.isoformat()
+
+
 def pytest_collection_modifyitems(items):
     items.sort(key=is_comparison)
 

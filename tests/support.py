@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 from pathlib import Path
 
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulebatch.sources.schemas import SCHEMAS
 
+# The day after the sample extracts end, and the process date of all tests that name no other.
+AS_OF = date(2025, 3, 15)
+
 _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -9,11 +9,11 @@ from rulebatch.bank.loyalty import CLIENT_POINTS
 from rulebatch.plans.backfill import YEARLY_FINES, backfill_fines, reload_fine_years
 from rulebatch.plans.bank_run import run_bank
 from rulebatch.plans.clinic_run import CLINIC_RUNS, clinic_batch_run
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
 from tests.stops import run_through_stops, stop_at
-from tests.support import assert_matches_sql, codes, rows
+from tests.support import AS_OF, assert_matches_sql, codes, rows
 
 
 def test_the_bank_run_applies_each_job_once(spark, odd_source, output):

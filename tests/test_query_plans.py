@@ -9,8 +9,8 @@ from rulebatch.bank.loyalty import prior_year_points
 from rulebatch.bank.loyalty_reports import top_point_earners
 from rulebatch.clinic.fines import billed_visits, prior_year_fines
 from rulebatch.clinic.roster import prior_year_postings
-from rulebatch.sources.extracts import AS_OF, Extracts
-from tests.support import physical_plan
+from rulebatch.sources.extracts import Extracts
+from tests.support import AS_OF, physical_plan
 
 
 @pytest.fixture

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from rulebatch.clinic import roster
-from rulebatch.sources.extracts import AS_OF, Extracts
+from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store
-from tests.support import codes, rows
+from tests.support import AS_OF, codes, rows
 
 UNITS = codes("unit", {200: "Emergency", 600: "Psychiatry", 1100: "Admissions"})
 
