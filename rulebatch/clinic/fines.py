@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from rulebatch.functions.dates import in_prior_year, whole_years
 from rulebatch.functions.money import FINE, FINE_TOTAL, total
 from rulebatch.functions.text import full_name
-from rulebatch.operators.joins import is_small, join_codes, lookup
+from rulebatch.operators.joins import HotKeys, is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.tables import Store, TableSpec
+from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 LATE_PAYMENTS = TableSpec(
     "late_payments",
@@ -94,12 +94,17 @@ def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def patient_bills(
-    payments: DataFrame, visits: DataFrame, patients: DataFrame, specialties: DataFrame
+    payments: DataFrame,
+    visits: DataFrame,
+    patients: DataFrame,
+    specialties: DataFrame,
+    hot_patients: HotKeys | None = None,
 ) -> DataFrame:
     """The bills that can be fined: those with a visit, a known patient and a listed specialty."""
     visits = visits.withColumnRenamed("patient_id", "national_id")
     bills = join_codes(billed_visits(payments, visits), specialties)
-    return lookup(bills, patients, ["national_id"], spread_by="visit_id", keys_from=visits)
+    keys_from = hot_patients or visits
+    return lookup(bills, patients, ["national_id"], spread_by="visit_id", keys_from=keys_from)
 
 
 def finable_bills(extracts: Extracts, payments: DataFrame) -> DataFrame:
@@ -135,7 +140,11 @@ def prior_year_fines(extracts: Extracts, as_of: date, rules: FineRules = FineRul
 
 
 def reload_fines(
-    extracts: Extracts, store: Store, as_of: date, rules: FineRules = FineRules()
+    extracts: Extracts,
+    store: Store,
+    as_of: date,
+    rules: FineRules = FineRules(),
+    stamp: Stamp | None = None,
 ) -> LoadReport:
     """Replace ``late_payments`` unless there are no fines. Also reports null and total fines."""
     fines = prior_year_fines(extracts, as_of, rules).withColumn("full_name", full_name())
@@ -143,7 +152,8 @@ def reload_fines(
         "null_fines": F.count_if(F.isnull("fine")),
         "total_fines": total("fine", FINE_TOTAL),
     }
-    return guarded_load(store[LATE_PAYMENTS], fines.orderBy(*load_order()), measures=measures)
+    ordered = fines.orderBy(*load_order())
+    return guarded_load(store[LATE_PAYMENTS], ordered, measures=measures, stamp=stamp)
 
 
 @dated

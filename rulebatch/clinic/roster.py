@@ -15,7 +15,7 @@ from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.tables import Store, TableSpec
+from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 SERVICE_ROSTER = TableSpec(
     "service_roster",
@@ -159,7 +159,11 @@ def roster_constraints() -> dict[str, Column]:
 
 
 def reload_roster(
-    extracts: Extracts, store: Store, as_of: date, rules: RosterRules = RosterRules()
+    extracts: Extracts,
+    store: Store,
+    as_of: date,
+    rules: RosterRules = RosterRules(),
+    stamp: Stamp | None = None,
 ) -> LoadReport:
     """Recreate ``service_roster`` from a valid, non-empty roster. Also reports ``max_visits``."""
     roster = prior_year_roster(extracts, as_of, rules)
@@ -169,6 +173,8 @@ def reload_roster(
         rules=roster_constraints(),
         unique=["roster_id"],
         measures={"max_visits": F.lit(roster.max_visits)},
+        notes={"max_visits": roster.max_visits},
+        stamp=stamp,
     )
 
 

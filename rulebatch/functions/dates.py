@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LAST_WHOLE_YEAR = 5_881_579
+
 
 def month_start(day: date, months_later: int = 0) -> date:
     """The first day of the month that lies ``months_later`` after that of ``day``."""
@@ -87,3 +89,8 @@ def step_months(day: Column, steps: Column) -> Column:
     )
     moved = F.add_months(day, steps)
     return F.when(sticks_from <= steps, F.last_day(moved)).otherwise(moved)
+
+
+def months_of_room(day: Column) -> Column:
+    """How many months a date can be stepped on before it outgrows its 32 bits."""
+    return _LAST_WHOLE_YEAR * 12 + 12 - month_index(day)

@@ -1,6 +1,6 @@
-"""Turning one row into several."""
+"""Turning one row into several, and naming a value within a row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def as_rows(*rows: Sequence[Column | str]) -> Column:
     """Give one row for each sequence of columns. Unlike a union, it reads its input once."""
     return F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, and not again for each element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -21,6 +21,8 @@ SALT = "_salt"
 
 # A code list of up to this many bytes is broadcast.
 MAX_CODE_LIST_BYTES = 2**20
+# Up to this many values of a batch's key are handed to the scan, which skips pages without any.
+MAX_PUSHED_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,7 @@ class HotKeys:
         """Find them with one small job. A small table has none and needs no job."""
         values = rows.select(*keys)
         shares = {} if is_small(values) else _largest_shares(values)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pieces = PIECES_PER_PARTITION * partitions
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
         salts = {hashed: ceil(share * pieces) for hashed, share in shares.items()}
         spread = {hashed: ways for hashed, ways in salts.items() if ways > 1}
         return cls(values.schema.toNullable(), spread)
@@ -64,7 +65,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads hot keys, null included, over all tasks.
 
@@ -73,11 +74,13 @@ def lookup(
     only those keys' dimension rows are repeated. Spark's own skew handling isn't enough, as it
     passes over joins that directly follow an aggregation.
 
-    ``keys_from`` is a cheaper frame with the same hot keys, such as the extract behind the facts.
+    ``keys_from`` is a cheaper frame with the same hot keys, such as the extract behind the facts, or
+    the hot keys themselves if they are known.
     """
-    values = (facts if keys_from is None else keys_from).select(*keys)
+    hot = keys_from if isinstance(keys_from, HotKeys) else None
+    values = (facts if hot or keys_from is None else keys_from).select(*keys)
     if not (is_small(values) or is_small(dimension)):
-        hot = HotKeys.of(values, keys)
+        hot = hot or HotKeys.of(values, keys)
         if hot.salts:
             salted = hot.spread(facts, spread_by).join(hot.repeat(dimension), [*keys, SALT], how)
             return salted.drop(SALT)
@@ -87,10 +90,17 @@ def lookup(
 def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows that a small batch doesn't name while they are scanned, ahead of any shuffle.
 
-    Beside a large batch all rows stay, so use it only where that gives the same result.
+    Beside a large batch all rows stay, so use it only where that gives the same result. If the batch
+    has few values in the first key, files that are sorted by that key are mostly not even read.
     """
     wanted = batch.select(*keys).distinct()
-    return rows.join(F.broadcast(wanted), [*keys], "left_semi") if is_small(wanted) else rows
+    if not is_small(wanted):
+        return rows
+    if not is_small(rows.select(keys[0])):
+        values = batch.select(keys[0]).distinct().take(MAX_PUSHED_VALUES + 1)
+        if len(values) <= MAX_PUSHED_VALUES:
+            rows = rows.where(F.col(keys[0]).isin([v for (v,) in values if v is not None]))
+    return rows.join(F.broadcast(wanted), [*keys], "left_semi")
 
 
 def join_codes(rows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
@@ -99,6 +109,11 @@ def join_codes(rows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFra
     return rows.join(F.broadcast(codes) if is_tiny else codes, codes.columns[0], how)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles, before it coalesces small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulebatch.operators.checks import Rules, breaks_any
-from rulebatch.sources.tables import Load, Notes, Table
+from rulebatch.sources.tables import Load, Notes, Stamp, Table
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,8 @@ def guarded_load(
     rules: Rules | None = None,
     unique: Sequence[str] = (),
     measures: Mapping[str, Column] | None = None,
+    notes: Notes | None = None,
+    stamp: Stamp | None = None,
 ) -> LoadReport:
     """Replace the table, unless the outcome is ``empty`` or ``violations``.
 
@@ -64,12 +66,16 @@ def guarded_load(
         outcome = "violations"
     else:
         outcome = "published"
-        table.replace(load)
+        table.replace(load, notes, stamp)
     return _report(table, outcome, load, repeated_keys=repeated)
 
 
 def reconciled_load(
-    table: Table, rows: DataFrame, source: DataFrame, notes: Notes | None = None
+    table: Table,
+    rows: DataFrame,
+    source: DataFrame,
+    notes: Notes | None = None,
+    stamp: Stamp | None = None,
 ) -> LoadReport:
     """Replace the table if no source row was lost, else end with ``counts_differ``.
 
@@ -79,7 +85,7 @@ def reconciled_load(
     source_rows, written_rows = source.count(), load.stored.count()
     agree = source_rows == load.measures["rows"] == written_rows
     if agree:
-        table.replace(load, notes)
+        table.replace(load, notes, stamp)
     outcome = "published" if agree else "counts_differ"
     return _report(table, outcome, load, source_rows=source_rows, written_rows=written_rows)
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,9 @@ _CODE_PREFIXES = {
     "unit": "unit",
 }
 
+# By path, the modification time at which an extract was found to have all its columns.
+_complete_since: dict[str, int] = {}
+
 
 class SchemaMismatch(ValueError):
     """An extract's columns or types are not the declared ones."""
@@ -36,10 +40,12 @@ class Extracts:
     source: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The extract as delivered, repeats included."""
+        """The extract as delivered, repeats included. It must have all the declared columns."""
         if self._database:
             return _as_declared(self.spark.table(self._table(name)), name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        self._check_files(name)
+        return rows
 
     def codes(self, list_name: str) -> DataFrame:
         """One code list, named for joining: ``unit`` gives ``unit_code`` and ``unit_name``."""
@@ -54,6 +60,7 @@ class Extracts:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._database:
             return _as_declared(reader.table(self._table(name)), name)
+        self._check_files(name)
         # A file stream refuses the path of a single file, but accepts a glob that matches it.
         return reader.schema(SCHEMAS[name]).parquet(self._path("{" + name + "}"))
 
@@ -65,7 +72,7 @@ class Extracts:
         return [name for name in SCHEMAS if files.exists(self._path(name))]
 
     def verify(self, *names: str) -> None:
-        """Refuse extracts stored under another schema, whose missing columns could read as null."""
+        """Refuse extracts whose columns or types differ from the declared ones in any way."""
         for name in names:
             declared, stored = StructType.fromDDL(SCHEMAS[name]), self._as_stored(name).schema
             if _types(stored) != _types(declared):
@@ -77,6 +84,24 @@ class Extracts:
     def _database(self) -> str | None:
         return self.source.removeprefix(CATALOG) if self.source.startswith(CATALOG) else None
 
+    def _check_files(self, name: str) -> None:
+        """Spark would read a missing column as null. An unchanged extract is looked at only once."""
+        path, files = self._path(name), Files(self.spark, self.source)
+        if not files.exists(path):
+            return
+        modified_at = files.modified_at(path)
+        if modified_at and _complete_since.get(path) == modified_at:
+            return
+        try:
+            stored = self._as_stored(name)
+        except AnalysisException as error:
+            # A stream's folder may hold no file yet.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            _require_columns(stored, name)
+            _complete_since[path] = modified_at
+
     def _as_stored(self, name: str) -> DataFrame:
         if self._database:
             return self.spark.table(self._table(name))
@@ -89,7 +114,13 @@ class Extracts:
         return f"{self.source}/{name}.parquet"
 
 
+def _require_columns(rows: DataFrame, name: str) -> None:
+    if missing := set(StructType.fromDDL(SCHEMAS[name]).names) - set(map(str.lower, rows.columns)):
+        raise SchemaMismatch(f"{name} lacks the columns {sorted(missing)}")
+
+
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    _require_columns(rows, name)
     declared = StructType.fromDDL(SCHEMAS[name])
     return rows.select(*declared.names).to(declared)
 

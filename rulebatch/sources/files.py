@@ -18,20 +18,15 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names that match a glob, in order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob, in order and relative to the folder."""
+        depth = pattern.count("/") + 1
+        matches = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a name that is still free."""
-        self._system.mkdirs(self._path(target).getParent())
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
-            raise FileExistsError(f"cannot move {source} to {target}")
+    def modified_at(self, path: str) -> int:
+        """When a file or folder last changed. Object stores give 0 for folders."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -48,7 +43,5 @@ class Files:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, path)
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(f"cannot create {path}")

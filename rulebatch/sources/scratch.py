@@ -36,10 +36,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+def materialize_measured(
+    rows: DataFrame, measure: Column, reader: SparkSession | None = None
+) -> tuple[DataFrame, object]:
     """``materialize``, with one aggregate over the rows taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, measure.alias("measure")), reader)
     return stored, observation.get["measure"]
 
 

@@ -28,8 +28,11 @@ from rulebatch.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# A table with a key merges its changes into one part when it has this many, to keep reading cheap.
-MAX_KEYED_PARTS = 16
+# Added parts are merged whenever this many of one generation have gathered. So the number of parts
+# and the number of times that a row is rewritten both grow with the logarithm of the loads.
+PARTS_PER_MERGE = 8
+
+_ROUTED = "_routed"
 
 Notes = Mapping[str, object]
 
@@ -39,7 +42,8 @@ class TableSpec:
     """What a result table holds.
 
     With ``keys`` it has one row per key: the one added last or, with ``precedence``, the one that
-    is highest in that column.
+    is highest in that column. Files are sorted by ``sort_by``, so that a reader of a few values can
+    skip most of each.
     """
 
     name: str
@@ -47,6 +51,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     precedence: str | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -74,20 +79,32 @@ class _Version:
     parts: dict[str, str] = field(default_factory=dict)
     stamps: dict[str, int] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    generations: dict[str, int] = field(default_factory=dict)
+
+    @staticmethod
+    def file(path: str, number: int) -> str:
+        return f"{path}/versions/{number:010d}.json"
 
     @classmethod
-    def latest(cls, files: Files, path: str) -> "_Version":
-        name = files.last_name(f"{path}/versions/*.json")
-        return cls(**json.loads(files.read_text(f"{path}/versions/{name}"))) if name else cls()
+    def latest(cls, files: Files, path: str, known: int = 0) -> "_Version":
+        """Numbers have no gaps, so a few probes from a known one find the last without a listing."""
+        step = 1
+        while step:
+            if files.exists(cls.file(path, known + step)):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        return cls(**json.loads(files.read_text(cls.file(path, known)))) if known else cls()
 
 
 class Table:
     """A result table: named parts, each of them one published load."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, path, spec
+    def __init__(self, spark: SparkSession, store_folder: str, spec: TableSpec):
+        self.spark, self.path, self.spec = spark, f"{store_folder}/{spec.name}", spec
         self.schema = StructType.fromDDL(spec.schema)
-        self._files = Files(spark, path)
+        self._store_folder, self._files = store_folder, Files(spark, store_folder)
+        self._known_version = 0
 
     def exists(self) -> bool:
         """Whether a load has been published."""
@@ -135,7 +152,10 @@ class Table:
         """Write rows under the declared schema, unseen by readers. Omitted columns are null."""
         folder, observation = uuid4().hex, Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        observed = rows.to(self.schema).observe(observation, F.count("*").alias("rows"), *named)
+        rows = rows.to(self.schema)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
+        observed = rows.observe(observation, F.count("*").alias("rows"), *named)
         writer = observed.write.format(self.spec.file_format).options(**self.spec.options)
         try:
             writer.partitionBy(*self.spec.partition_by).save(self.load_path(folder))
@@ -151,6 +171,7 @@ class Table:
         dropping: Iterable[str] = (),
         stamp: Stamp | None = None,
         notes: Notes | None = None,
+        generation: int = 0,
     ) -> None:
         """Show staged loads to readers in one step. Each replaces the part with its name."""
         version = self._current()
@@ -158,30 +179,35 @@ class Table:
         version.spec = asdict(self.spec)
         for name in dropping:
             del version.parts[name]
+            version.generations.pop(name, None)
+        version.generations.update(dict.fromkeys(parts, generation))
         version.parts.update({name: load.folder for name, load in parts.items()})
         version.stamps.update([stamp] if stamp else [])
         version.notes.update(notes or {})
-        path = f"{self.path}/versions/{version.number:010d}.json"
+        path = _Version.file(self.path, version.number)
         self._files.create(path, json.dumps(asdict(version), indent=1).encode())
 
     def note(self, notes: Notes) -> None:
         """Record notes without changing the rows."""
         self.publish({}, notes=notes)
 
-    def replace(self, rows: DataFrame | Load, notes: Notes | None = None) -> Load:
+    def replace(
+        self, rows: DataFrame | Load, notes: Notes | None = None, stamp: Stamp | None = None
+    ) -> Load:
         """Make the rows the whole table."""
         load = rows if isinstance(rows, Load) else self.stage(rows)
-        self.publish({load.folder: load}, dropping=self.parts(), notes=notes)
+        self.publish({load.folder: load}, dropping=self.parts(), stamp=stamp, notes=notes)
         return load
 
-    def add(self, rows: DataFrame | Load, stamp: Stamp | None = None) -> Load:
+    def add(
+        self, rows: DataFrame | Load, stamp: Stamp | None = None, notes: Notes | None = None
+    ) -> Load:
         """Append the rows, or upsert them if the table has a key. Only they are written."""
         self.refuse_repeat(stamp)
         load = rows if isinstance(rows, Load) else self.stage(rows)
-        self.publish({load.folder: load}, stamp=stamp)
-        if self.spec.keys and len(parts := self.parts()) >= MAX_KEYED_PARTS:
-            changes = self.stage(self.read(*parts[1:]))
-            self.publish({changes.folder: changes}, dropping=parts[1:])
+        is_needed = load.measures["rows"] or not self.exists()
+        self.publish({load.folder: load} if is_needed else {}, stamp=stamp, notes=notes)
+        self._merge_latest_parts()
         return load
 
     def compact(self) -> None:
@@ -190,24 +216,41 @@ class Table:
 
     def load_path(self, folder: str) -> str:
         """Where the files of a load lie."""
-        return f"{self.path}/loads/{folder}"
+        is_routed = folder.startswith(_ROUTED)
+        return f"{self._store_folder}/{folder}" if is_routed else f"{self.path}/loads/{folder}"
 
     def unused_folders(self) -> list[str]:
         """Replaced, refused and interrupted loads, for the site's retention policy to remove."""
         used = set(self._current().parts.values())
-        written = self._files.names(self.load_path("*"))
+        written = [
+            *self._files.find(f"{self.path}/loads", "*"),
+            *self._files.find(self._store_folder, self._routed_folder("*", "*")),
+        ]
         return [self.load_path(folder) for folder in written if folder not in used]
 
-    def _adopt(self, written: str, rows: int) -> Load:
-        folder = uuid4().hex
-        if rows:
-            self._files.move(written, self.load_path(folder))
-        else:
+    def _merge_latest_parts(self) -> None:
+        """The first part, which is usually the bulk of the table, is never rewritten."""
+        version = self._current()
+        latest = list(version.parts)[1:][-PARTS_PER_MERGE:]
+        generations = {version.generations.get(name, 0) for name in latest}
+        if len(latest) == PARTS_PER_MERGE and len(generations) == 1:
+            merged = self.stage(self.read(*latest))
+            self.publish({merged.folder: merged}, dropping=latest, generation=generations.pop() + 1)
+            self._merge_latest_parts()
+
+    def _routed_folder(self, write: str, route: str) -> str:
+        return f"{_ROUTED}/{write}/table={self.spec.name}/route={route}"
+
+    def _routed_load(self, write: str, route: str, rows: int) -> Load:
+        folder = self._routed_folder(write, route)
+        if not rows:
             self._files.make_folder(self.load_path(folder))
         return Load(folder, self._scan([folder]), {"rows": rows})
 
     def _current(self) -> _Version:
-        return _Version.latest(self._files, self.path)
+        version = _Version.latest(self._files, self.path, self._known_version)
+        self._known_version = version.number
+        return version
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [self.load_path(folder) for folder in folders]
@@ -228,7 +271,7 @@ class Store:
         self.folder = folder or scratch_folder(spark)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        return Table(self.spark, self.folder, spec)
 
     def read(self, name: str) -> DataFrame:
         """A published table by its name alone, under the schema with which it was last written."""
@@ -243,15 +286,23 @@ class Store:
         """Stage a load for each value of ``route`` with a single pass over the rows.
 
         ``route`` must always give a key of ``targets``. The targets are Parquet tables that are
-        partitioned alike, and each reads those of the columns that it declares.
+        partitioned alike, and each reads those of the columns that it declares. The files stay
+        where they were written, since moving them would mean copying on an object store.
         """
         (partition_by,) = {spec.partition_by for spec in targets.values()}
-        folder, observation = f"{self.folder}/_routing/{uuid4().hex}", Observation()
-        counts = [F.count_if(F.col("route") == name).alias(name) for name in targets]
-        routed = rows.withColumn("route", route).observe(observation, *counts)
-        routed.write.partitionBy("route", *partition_by).parquet(folder)
+        sort_by = dict.fromkeys(name for spec in targets.values() for name in spec.sort_by)
+        is_for = {name: F.col("route") == name for name in targets}
+        table = F.coalesce(*(F.when(is_for[name], spec.name) for name, spec in targets.items()))
+        write, observation, folders = uuid4().hex, Observation(), ["table", "route", *partition_by]
+        (
+            rows.withColumn("route", route)
+            .withColumn("table", table)
+            .sortWithinPartitions(*folders, *sort_by)
+            .observe(observation, *(F.count_if(is_for[name]).alias(name) for name in targets))
+            .write.parquet(f"{self.folder}/{_ROUTED}/{write}", partitionBy=folders)
+        )
         written = observation.get
         return {
-            name: self[spec]._adopt(f"{folder}/route={name}", written[name])
+            name: self[spec]._routed_load(write, name, written[name])
             for name, spec in targets.items()
         }

@@ -16,7 +16,7 @@ from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, reconciled_load
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.tables import Store, TableSpec
+from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 CREDENTIALS = TableSpec(
     "credentials",
@@ -104,10 +104,11 @@ def reload_credentials(
     statuses: DataFrame,
     as_of: date,
     rules: CredentialRules = CredentialRules(),
+    stamp: Stamp | None = None,
 ) -> LoadReport:
     """Replace ``credentials``, noting ``as_of``, unless an employee would be left without any."""
     rows = credentials(employees, statuses, as_of, rules)
-    return reconciled_load(store[CREDENTIALS], rows, employees, {"as_of": as_of.isoformat()})
+    return reconciled_load(store[CREDENTIALS], rows, employees, {"as_of": as_of.isoformat()}, stamp)
 
 
 @dated

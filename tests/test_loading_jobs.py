@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulebatch.bank import loan_files, postings
+from rulebatch.bank.loyalty import loyalty_points
 from rulebatch.clinic.visits import VISIT_TABLES, visits_validated_load
 from rulebatch.sources.extracts import SchemaMismatch
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
+from rulebatch.streaming.bank import stream_loyalty_points
 from tests.odd_extracts import odd_tables
 from tests.support import assert_matches_sql, by_key, physical_plan, rows
 
@@ -120,3 +122,13 @@ def test_visits_under_another_schema_are_refused(spark, source, output):
     with pytest.raises(SchemaMismatch, match="visits"):
         visits_validated_load(spark, folder, output)
     assert not Path(output).exists()
+
+
+@pytest.mark.parametrize("job", [loyalty_points, stream_loyalty_points])
+def test_a_renamed_column_is_refused_instead_of_read_as_null(spark, source, output, job):
+    folder = source(loans=[dict(loan_id=1)])
+    file = Path(folder) / "loans.parquet" / "0000.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"requested_amount": "amount"}), file)
+    with pytest.raises(SchemaMismatch, match="requested_amount"):
+        job(spark, folder, output)
+    assert not Path(output).exists()

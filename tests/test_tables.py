@@ -1,6 +1,6 @@
 from dataclasses import replace
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rulebatch.operators.checks import not_null
 from rulebatch.operators.loads import LoadRefused, guarded_load, reconciled_load
 from rulebatch.sources import tables
+from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_folder
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 from tests.support import frame, rows
@@ -81,7 +82,7 @@ def test_a_stamp_is_accepted_once(store, things):
 
 
 def test_a_keyed_table_upserts_and_compacts_itself(store, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_KEYED_PARTS", 4)
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
     table, expected = store[replace(SPEC, keys=("key",))], {}
     batches = [{1: "a", None: "a"}, {1: "b", 2: "b"}, {1: None}, {None: "d"}]
     for batch, changes in enumerate(batches):
@@ -95,6 +96,26 @@ def test_a_keyed_table_upserts_and_compacts_itself(store, things, monkeypatch):
     assert len(table.parts()) == 1 and table.has(Stamp("feed", 3))
 
 
+def test_parts_stay_few_and_versions_are_never_listed(store, things):
+    with patch.object(Files, "find", side_effect=AssertionError):
+        for batch in range(50):
+            store[SPEC].add(things((batch, "a")), Stamp("feed", batch))
+            assert len(store[SPEC].parts()) < 2 * tables.PARTS_PER_MERGE
+    assert rows(store.read("things"), "key") == [(batch,) for batch in range(50)]
+    assert store[SPEC].has(Stamp("feed", 49))
+
+
+def test_routed_loads_are_published_where_they_were_written(store, things):
+    targets = {name: replace(SPEC, name=name) for name in "ab"}
+    loads = store.stage_routed(things((1, "a"), (2, "b")), F.col("value"), targets)
+    written = sorted(Path(store.folder).rglob("*.parquet"))
+    store[targets["a"]].replace(loads["a"])
+    assert len({file.parents[2] for file in written}) == 1
+    assert sorted(Path(store.folder).rglob("*.parquet")) == written
+    assert rows(store.read("a")) == [(1, "a")]
+    assert [store[spec].unused_folders() for spec in targets.values()] == [[], [str(written[1].parent)]]
+
+
 def test_routing_gives_an_empty_load_for_an_unused_route(store, things):
     targets = {name: replace(SPEC, name=name) for name in "abc"}
     loads = store.stage_routed(things((1, "a"), (2, "b"), (3, "a")), F.col("value"), targets)
