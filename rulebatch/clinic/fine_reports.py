@@ -51,7 +51,7 @@ def late_payment_register(
     entries = OrderedGroups.of(fines, [], load_order()).running_sums(
         entry_no=F.lit(1), running_total=F.col("fine")
     )
-    return Store(spark, output)[REGISTER].replace(entries.rows().orderBy("entry_no")).stored
+    return Store(spark, output)[REGISTER].replace(entries.rows_in_order()).stored
 
 
 @dated

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rulebatch.operators.keyed import join_null_safe
-from rulebatch.sources.scratch import materialize
+from rulebatch.sources.scratch import materialize, materialize_measured
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
 ROW_BITS = 33
@@ -24,8 +24,11 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: tuple[str, ...]
+    _slices: int
     # The group of each slice's first row: no other can span slices. None if there is one slice.
     _spanning: DataFrame | None
+    # Whether partition i holds slice i. Reading stored rows splits and combines their files.
+    _is_aligned: bool = False
 
     @classmethod
     def of(
@@ -35,26 +38,28 @@ class OrderedGroups:
 
         The slices are stored, since range boundaries are sampled anew each time a plan runs.
         """
-        ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        stored = materialize(
-            ordered.withColumns({"_row": F.monotonically_increasing_id(), "_all": F.lit(True)})
-        )
+        stored, slices = _stored_slices(rows.withColumn("_all", F.lit(True)), [*keys, *order])
         group = tuple(keys) or ("_all",)
         firsts = stored.where(F.col("_row") % 2**ROW_BITS == 0).select(*group)
-        sliced = stored.withColumn("_slice", F.shiftright("_row", ROW_BITS))
-        return cls(sliced, group, firsts if len(stored.inputFiles()) > 1 else None)
+        return cls(stored, group, slices, firsts if slices > 1 else None)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self._rows.drop("_row", "_slice", "_all")
 
+    def rows_in_order(self) -> DataFrame:
+        """The same in sorted partitions that follow each other, without sorting them all again."""
+        return replace(self, _rows=self._by_slice().sortWithinPartitions("_row")).rows()
+
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows, in the same order."""
         return replace(self, _rows=self._rows.where(condition))
 
     def pinned(self) -> "OrderedGroups":
         """Store the columns added so far, if the next steps would compute them repeatedly."""
-        return self if self._spanning is None else replace(self, _rows=materialize(self._rows))
+        if self._spanning is None:
+            return self
+        return replace(self, _rows=materialize(self._rows), _is_aligned=False)
 
     def running_sums(self, **values: Column) -> "OrderedGroups":
         """Add the sum of each value over the group so far, this row included. Null counts as 0."""
@@ -76,7 +81,7 @@ class OrderedGroups:
         frame = (Window.unboundedPreceding, end)
         filled = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
         local = self._within_slice(F.asc).rowsBetween(*frame)
-        rows = self._rows.withColumns({name: F.sum(v).over(local) for name, v in filled.items()})
+        rows = self._by_slice().withColumns({n: F.sum(v).over(local) for n, v in filled.items()})
         if self._spanning is not None:
             totals = self._per_slice({name: F.sum(value) for name, value in filled.items()})
             slices = self._across_slices(F.asc).rowsBetween(*frame)
@@ -84,12 +89,12 @@ class OrderedGroups:
             rows = self._with_carry(rows, totals, carry).withColumns(
                 {n: F.col(n) + F.coalesce(F.col("_carry")[n], F.lit(0)) for n in values}
             )
-        return replace(self, _rows=rows.drop("_carry"))
+        return replace(self, _rows=rows.drop("_carry"), _is_aligned=True)
 
     def _nearest(self, values: Mapping[str, Column], direction: int) -> "OrderedGroups":
         sort = F.asc if direction > 0 else F.desc
         passed = self._within_slice(sort).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._rows.withColumns(
+        rows = self._by_slice().withColumns(
             {name: F.last(value, ignorenulls=True).over(passed) for name, value in values.items()}
         )
         if self._spanning is not None:
@@ -102,7 +107,12 @@ class OrderedGroups:
             rows = self._with_carry(rows, ends, carry).withColumns(
                 {name: F.coalesce(name, F.col("_carry")[name]) for name in values}
             )
-        return replace(self, _rows=rows.drop("_carry"))
+        return replace(self, _rows=rows.drop("_carry"), _is_aligned=True)
+
+    def _by_slice(self) -> DataFrame:
+        if self._is_aligned:
+            return self._rows
+        return self._rows.repartitionById(self._slices, "_slice")
 
     def _within_slice(self, sort: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(*self._keys, "_slice").orderBy(sort("_row"))
@@ -125,4 +135,21 @@ def sequential_id(
     rows: DataFrame, name: str, order: Sequence[Column | str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows, or those of each key, from 1 without gaps."""
-    return OrderedGroups.of(rows, keys, order).running_sums(**{name: F.lit(1)}).rows()
+    if keys:
+        return OrderedGroups.of(rows, keys, order).running_sums(**{name: F.lit(1)}).rows()
+    # A row's place in its slice and the sizes of the earlier slices say it all, without a window.
+    stored, _ = _stored_slices(rows, order)
+    sizes = stored.groupBy("_slice").agg(F.count("*").alias("_size"))
+    earlier = F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")
+    carries = F.broadcast(sizes.select("_slice", earlier.alias("_carry")))
+    number = F.col("_carry") + F.col("_row") % 2**ROW_BITS + 1
+    return stored.join(carries, "_slice").withColumn(name, number).drop("_row", "_slice", "_carry")
+
+
+def _stored_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The sorted rows with a rising ``_row`` and their ``_slice``, and the number of slices."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ordered.withColumn("_row", F.monotonically_increasing_id())
+    slice_number = F.shiftright("_row", ROW_BITS).cast("int")
+    stored, last = materialize_measured(numbered, F.max(slice_number))
+    return stored.withColumn("_slice", slice_number), (last or 0) + 1

@@ -1,19 +1,23 @@
 """For each member, the other member who shares most items with it, found exactly.
 
 Pairing the holders of every item is quadratic as soon as one item is held by nearly everyone. So
-only rare items make pairs, and common items are merely added to the counts of those pairs. That
-leaves partners who share nothing but common items. For them, members with the same common items are
-interchangeable, so the search is repeated among two stand-ins for each such class.
+only rare items make pairs, and common items are merely added to the counts of those pairs.
+
+That leaves partners who share nothing but common items. Members with the same common items are
+interchangeable and form a class, and classes are dealt into blocks. A class is compared with a
+block only if the block holds enough of its items to match a partner that is already known, and only
+the best two of each comparison become rows. No task ever gets all the holders of a common item.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import lookup, shuffle_partitions
 from rulebatch.operators.keyed import first_per_key
 from rulebatch.sources.scratch import materialize, materialize_measured
 
 MAX_RARE_HOLDERS = 64
+CLASSES_PER_BLOCK = 256
 
 
 def best_partners(holdings: DataFrame, max_rare_holders: int = MAX_RARE_HOLDERS) -> DataFrame:
@@ -21,57 +25,95 @@ def best_partners(holdings: DataFrame, max_rare_holders: int = MAX_RARE_HOLDERS)
 
     Of equally good partners the lowest wins. A member who shares nothing gets no row.
     """
-    others = _candidates(holdings, max_rare_holders).where(F.col("member") != F.col("partner"))
-    return _best(others, 1)
-
-
-def _candidates(holdings: DataFrame, max_rare_holders: int) -> DataFrame:
-    """Pairs that include, with their exact counts, each member's best two. One may be itself."""
-    holders = holdings.groupBy("item").count().where(F.col("count") > 1)
+    counts = holdings.groupBy("item").count().where(F.col("count") > 1)
     is_common = F.col("count") > max_rare_holders
-    held, common_rows = materialize_measured(
-        lookup(holdings, holders, ["item"], spread_by="member"), F.count_if(is_common)
+    numbered, common_items = materialize_measured(
+        counts.withColumn("number", F.monotonically_increasing_id()), F.count_if(is_common)
     )
-    rare = held.where(~is_common).drop("count")
+    held = materialize(lookup(holdings, numbered, ["item"], spread_by="member").drop("item"))
+    rare = held.where(~is_common).select("member", "number")
     pairs = (
-        rare.join(rare.withColumnRenamed("member", "partner"), "item")
+        rare.join(rare.withColumnRenamed("member", "partner"), "number")
+        .where(F.col("member") != F.col("partner"))
         .groupBy("member", "partner")
         .agg(F.count("*").alias("shared"))
     )
-    if not common_rows:
-        return pairs
-    common = held.where(is_common).drop("count")
-    found = _with_common_items(materialize(pairs), common).unionByName(
-        _through_stand_ins(common, 4 * max_rare_holders)
-    )
-    return found.groupBy("member", "partner").agg(F.max("shared").alias("shared"))
+    if not common_items:
+        return _best(pairs)
+    # The most widely held of a member's items decides with whom it shares a block.
+    anchor = F.max_by("number", F.struct("count", "number")).alias("anchor")
+    items = F.sort_array(F.collect_list("number")).alias("items")
+    common = materialize(held.where(is_common).groupBy("member").agg(items, anchor))
+    known = materialize(_best(_with_common_items(materialize(pairs), common.drop("anchor"))))
+    return _best(known.unionByName(_by_common_items(common, known)))
 
 
 def _with_common_items(pairs: DataFrame, common: DataFrame) -> DataFrame:
-    of_member = lookup(pairs, common, ["member"], spread_by="partner")
-    of_both = lookup(
-        of_member,
-        common.withColumnRenamed("member", "partner"),
-        ["partner", "item"],
-        "left_semi",
-        spread_by="member",
+    of_member = lookup(pairs, common, ["member"], "left", spread_by="partner")
+    theirs = common.toDF("partner", "their_items")
+    of_both = lookup(of_member, theirs, ["partner"], "left", spread_by="member", keys_from=pairs)
+    more = F.coalesce(F.array_size(F.array_intersect("items", "their_items")), F.lit(0))
+    return of_both.select("member", "partner", (F.col("shared") + more).alias("shared"))
+
+
+def _by_common_items(common: DataFrame, known: DataFrame) -> DataFrame:
+    """The best partners by common items alone, wherever they might equal or beat the known one."""
+    # Two members stand for a class, because one of them may be the member who is asking.
+    classes = first_per_key(common, "items", 2, "member").drop("place")
+    sizes = classes.groupBy("anchor").agg(F.ceil(F.count("*") / CLASSES_PER_BLOCK).alias("blocks"))
+    block = F.struct("anchor", F.pmod(F.hash("items"), "blocks").alias("number"))
+    blocks = materialize(
+        lookup(classes, sizes, ["anchor"], spread_by="member", keys_from=common)
+        .groupBy(block.alias("block"))
+        .agg(F.collect_list(F.struct("member", "items")).alias("others"))
+    )
+    open_classes = materialize(
+        common.join(known, "member", "left")
+        .groupBy("items")
+        .agg(F.min(F.coalesce("shared", F.lit(1))).alias("needed"), F.min("member").alias("class"))
+        .where(F.col("needed") <= F.size("items"))
     )
-    counted = pairs.unionByName(of_both.select("member", "partner", F.lit(1).alias("shared")))
-    return counted.groupBy("member", "partner").agg(F.sum("shared").alias("shared"))
+    leaders = _compare(_promising_blocks(open_classes, blocks), open_classes, blocks)
+    found = lookup(common, leaders, ["items"], spread_by="member")
+    return found.where(F.col("member") != F.col("partner")).select("member", "partner", "shared")
 
 
-def _through_stand_ins(common: DataFrame, max_rare_holders: int) -> DataFrame:
-    """Each member's best two by common items alone."""
-    # A 128-bit digest of the set names the class, so no member's items are ever collected.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)))
-    classes = materialize(common.groupBy("member").agg(digest.alias("class")))
-    stand_ins = first_per_key(classes, "class", 2, "member")
-    their_items = lookup(common, stand_ins, ["member"], "left_semi", spread_by="item")
-    lowest = stand_ins.groupBy("class").agg(F.min("member").alias("member"))
-    best = _best(_candidates(materialize(their_items), max_rare_holders), 2)
-    per_class = best.join(lowest, "member").drop("member")
-    return lookup(classes, per_class, ["class"], spread_by="member").drop("class")
+def _promising_blocks(classes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Nobody in a block shares more with a class than the whole block does, or than they hold."""
+    held = blocks.select(
+        "block",
+        F.array_max(F.transform("others.items", lambda items: F.size(items))).alias("largest"),
+        F.explode(F.array_distinct(F.flatten("others.items"))).alias("number"),
+    )
+    wanted = classes.select("class", "needed", F.explode("items").alias("number"))
+    return materialize(
+        lookup(wanted, held, ["number"], spread_by="class")
+        .where(F.col("largest") >= F.col("needed"))
+        .groupBy("class", "needed", "block")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .select("class", "block")
+    )
+
+
+def _compare(meetings: DataFrame, classes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The two best partners of each class in the blocks that it meets."""
+
+    def ranked(other):
+        shared = F.size(F.array_intersect("items", other["items"])).cast("bigint")
+        return F.struct((-shared).alias("order"), other.member.alias("partner"))
+
+    best_two = F.slice(F.sort_array(F.transform("others", ranked)), 1, 2)
+    # A row stands for a whole block of comparisons, so few bytes must not mean few tasks.
+    tasks = meetings.join(classes, "class").repartition(shuffle_partitions(meetings), "class")
+    compared = (
+        lookup(tasks, blocks, ["block"], spread_by="class", keys_from=meetings)
+        .select("items", F.inline(best_two))
+        .where(F.col("order") < 0)
+    )
+    leaders = first_per_key(compared, "items", 2, "order", "partner")
+    return leaders.select("items", "partner", (-F.col("order")).alias("shared"))
 
 
-def _best(pairs: DataFrame, places: int) -> DataFrame:
-    return first_per_key(pairs, "member", places, F.desc("shared"), "partner").drop("place")
+def _best(pairs: DataFrame) -> DataFrame:
+    return first_per_key(pairs, "member", 1, F.desc("shared"), "partner").drop("place")

@@ -1,17 +1,19 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rulebatch.operators import overlap
 from rulebatch.operators.checks import constraint_check, max_widths, not_null
 from rulebatch.operators.graph import connected_components
 from rulebatch.operators.joins import HotKeys, lookup
 from rulebatch.operators.keyed import keyed_update, upsert
-from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.operators.overlap import best_partners
+from rulebatch.operators.ordered import OrderedGroups, sequential_id
 from rulebatch.operators.similarity import near_pairs
 from tests.brute_force import components, edit_distance
 from tests.support import by_key, frame, physical_plan, rows
@@ -128,10 +130,15 @@ def test_near_pairs_loses_nothing_when_every_cell_is_split(spark, max_distance):
     assert rows(near_pairs(table, max_distance, max_cell_pairs=1)) == expected
 
 
-def test_best_partners_with_items_that_nearly_everyone_holds(spark):
+@pytest.mark.parametrize(
+    "sizes",
+    [[238, 180, 30, 12, 9, *[3] * 15, *[2] * 25, 1, 1], [*[80] * 20, *[2] * 200]],
+    ids=["held by nearly all", "twenty held by a third"],
+)
+def test_best_partners_with_common_items(spark, monkeypatch, sizes):
+    monkeypatch.setattr(overlap, "CLASSES_PER_BLOCK", 12)
     draw = random.Random(4)
-    sizes = [118, 90, 30, 12, 9, *[3] * 15, *[2] * 25, 1, 1]
-    holdings = [(m, item) for item, size in enumerate(sizes) for m in draw.sample(range(120), size)]
+    holdings = [(m, item) for item, size in enumerate(sizes) for m in draw.sample(range(240), size)]
     items = defaultdict(set)
     for member, item in holdings:
         items[member].add(item)
@@ -140,5 +147,22 @@ def test_best_partners_with_items_that_nearly_everyone_holds(spark):
         shared, partner = max((len(items[member] & items[m]), -m) for m in items if m != member)
         if shared:
             expected[member] = (-partner, shared)
-    found = best_partners(frame(spark, "member int, item int", holdings), max_rare_holders=3)
+    table = frame(spark, "member int, item int", holdings)
+    with patch.object(overlap, "_compare", wraps=overlap._compare) as compare:
+        found = overlap.best_partners(table, max_rare_holders=3)
     assert by_key(found, "member", "partner", "shared") == expected
+    meetings, classes, blocks = compare.call_args.args
+    assert max(len(others) for (others,) in rows(blocks.select("others.member"))) < 30
+    assert meetings.count() < classes.count() * blocks.count()
+
+
+def test_plain_numbering_spans_slices_without_shuffling_the_rows_again(spread_spark):
+    numbered = sequential_id(spread_spark.range(500), "number", [F.desc("id")])
+    assert rows(numbered) == [(i, 500 - i) for i in range(500)]
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", physical_plan(numbered), re.MULTILINE)
+    assert shuffled and not any("id#" in exchange for exchange in shuffled)
+
+
+def test_running_sums_come_out_in_order(spread_spark):
+    summed = OrderedGroups.of(spread_spark.range(500), [], [F.desc("id")]).running_sums(n=F.lit(1))
+    assert [row.n for row in summed.rows_in_order().collect()] == list(range(1, 501))
