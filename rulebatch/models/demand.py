@@ -1,11 +1,11 @@
 """Daily visits per specialty, forecast to see how many doctors can be spared."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulebatch.functions.dates import each_day, in_period, month_end, month_start
+from rulebatch.functions.dates import each_day, month_end, month_start
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
@@ -15,50 +15,41 @@ YEAR_DAYS = 364
 SEASON_WEEKS = 4
 # A specialty's own pattern outweighs that of the whole clinic once it rests on this many visits.
 PRIOR_VISITS = 20_000
-# Growth outside this range is taken for a clinic that is starting up or closing, not for a trend.
-GROWTH_RANGE = (0.5, 1.5)
 
 
 def forecast_visits(
     daily: DataFrame, specialties: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Forecast the given days, less than a year of them, from the ``visits`` of earlier days.
+    """Forecast the given days, less than a year of them, from the ``visits`` of all earlier days.
 
-    A forecast is the visits of the past year, times the share of them that fell in the weeks around
-    the same date, times the weekday's share, times the growth over the year before.
+    A forecast is the visits of the past year, times the share of a year that falls in the weeks
+    around the same date, times the weekday's share, times the growth over the year before.
     """
-    history = daily.where(F.col("visited_on") < first_day)
     age, visits = F.datediff(F.lit(first_day), "visited_on"), F.col("visits")
-    half = YEAR_DAYS // 2
+    history = daily.where(age > 0).withColumn("years_ago", F.ceil(age / YEAR_DAYS))
+    (known_days,) = history.agg(F.coalesce(F.max(age), F.lit(0))).first()
+    # Growth compares the last half year with the same weeks a year earlier, as far as they are known.
+    span = min(YEAR_DAYS // 2, (known_days - YEAR_DAYS) // 7 * 7)
     levels = history.groupBy("specialty_code").agg(
+        F.sum(visits).alias("ever"),
         F.sum(F.when(age <= YEAR_DAYS, visits)).alias("year"),
-        F.sum(F.when(age <= half, visits)).alias("lately"),
-        F.sum(F.when((age - YEAR_DAYS).between(1, half), visits)).alias("a_year_earlier"),
+        F.sum(F.when(age <= span, visits)).alias("lately"),
+        F.sum(F.when((age - YEAR_DAYS).between(1, span), visits)).alias("a_year_earlier"),
     )
-    weekdays = (
-        history.where(age <= YEAR_DAYS)
-        .groupBy("specialty_code", F.dayofweek("visited_on").alias("weekday"))
-        .agg(F.sum(visits).alias("on_weekday"))
-    )
-    start = F.date_add("visited_on", YEAR_DAYS - SEASON_WEEKS * 7 // 2)
-    informed = F.explode(F.sequence(start, F.date_add(start, SEASON_WEEKS * 7 - 1)))
-    seasons = (
-        history.withColumn("forecast_on", informed)
-        .groupBy("specialty_code", "forecast_on")
-        .agg(F.sum(visits).alias("in_season"))
+    weekdays = history.groupBy("specialty_code", F.dayofweek("visited_on").alias("weekday")).agg(
+        F.sum(visits).alias("on_weekday")
     )
+    days = specialties.select("specialty_code", each_day(first_day, last_day).alias("forecast_on"))
     grid = (
-        specialties.select("specialty_code", each_day(first_day, last_day).alias("forecast_on"))
-        .withColumn("weekday", F.dayofweek("forecast_on"))
+        days.withColumn("weekday", F.dayofweek("forecast_on"))
         .join(levels, "specialty_code", "left")
         .join(weekdays, ["specialty_code", "weekday"], "left")
-        .join(seasons, ["specialty_code", "forecast_on"], "left")
+        .join(_seasons(history, days, first_day, known_days), days.columns, "left")
         .fillna(0)
     )
-    week_share = _ratio("in_season", "year", SEASON_WEEKS * 7 / YEAR_DAYS) / SEASON_WEEKS
-    lowest, highest = map(F.lit, GROWTH_RANGE)
-    growth = F.least(F.greatest(_ratio("lately", "a_year_earlier", 1.0), lowest), highest)
-    forecast = F.col("year") * week_share * _ratio("on_weekday", "year", 0.0) * growth
+    week_share = _ratio("in_season", "in_years", SEASON_WEEKS * 7 / YEAR_DAYS) / SEASON_WEEKS
+    growth = _ratio("lately", "a_year_earlier", 1.0)
+    forecast = F.col("year") * week_share * _ratio("on_weekday", "ever", 0.0) * growth
     return grid.select("specialty_code", "forecast_on", forecast.alias("forecast_visits"))
 
 
@@ -70,10 +61,9 @@ def visit_demand_forecast(
     extracts = Extracts(spark, source)
     specialties = extracts.codes("specialty")
     first_day = month_start(as_of, -held_out_months)
-    needed = in_period("visited_on", first_day - timedelta(1.5 * YEAR_DAYS), month_start(as_of))
     daily = materialize(
         extracts["visits"]
-        .where(needed)
+        .where(F.col("visited_on") < month_start(as_of))
         .dropDuplicates(["visit_id"])
         .groupBy("specialty_code", "visited_on")
         .agg(F.count("*").alias("visits"))
@@ -85,6 +75,31 @@ def visit_demand_forecast(
     return compared.select(*keys, "actual_visits", "forecast_visits")
 
 
+def _seasons(history: DataFrame, days: DataFrame, first_day: date, known_days: int) -> DataFrame:
+    """For each day, the visits ``in_season`` around its anniversaries, and ``in_years`` with those.
+
+    The past year always counts, and an earlier one if the history covers both it and its season.
+    """
+    reach, years_ago = SEASON_WEEKS * 7 // 2, F.col("years_ago")
+    nearby = F.sequence(F.date_sub("visited_on", reach), F.date_add("visited_on", reach - 1))
+    in_season = (
+        history.withColumn("anniversary", F.explode(nearby))
+        .withColumn("years_ago", F.ceil(F.datediff(F.lit(first_day), "anniversary") / YEAR_DAYS))
+        .withColumn("forecast_on", F.date_add("anniversary", (years_ago * YEAR_DAYS).cast("int")))
+        .groupBy(*days.columns, "years_ago")
+        .agg(F.sum("visits").alias("in_season"))
+    )
+    years = history.groupBy("specialty_code", "years_ago").agg(F.sum("visits").alias("in_years"))
+    overhang = F.greatest(reach - F.datediff("forecast_on", F.lit(first_day)), F.lit(0))
+    return (
+        days.join(years, "specialty_code")
+        .where((years_ago == 1) | (years_ago * YEAR_DAYS + overhang <= known_days))
+        .join(in_season, [*days.columns, "years_ago"], "left")
+        .groupBy(*days.columns)
+        .agg(F.sum("in_season").alias("in_season"), F.sum("in_years").alias("in_years"))
+    )
+
+
 def _ratio(part: str, whole: str, default: float) -> Column:
     """A specialty's ratio, drawn toward the whole clinic's. The default if that has no visits."""
     clinic = Window.partitionBy("forecast_on")

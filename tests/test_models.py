@@ -10,7 +10,7 @@ import pytest
 
 from rulebatch.catalog import queries_in
 from rulebatch.models.anomalies import posting_anomaly_scores
-from rulebatch.models.demand import visit_demand_forecast
+from rulebatch.models.demand import forecast_visits, visit_demand_forecast
 from rulebatch.models.late_payment import (
     LATE_PAYMENT_RISK,
     late_payment_risk_model,
@@ -22,7 +22,7 @@ from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
 from tests.odd_extracts import odd_tables
-from tests.support import assert_matches_sql, by_key, duck, records, rows
+from tests.support import assert_matches_sql, by_key, duck, frame, records, rows
 
 
 def auc(scores: pd.DataFrame, outcome: str) -> float:
@@ -145,6 +145,27 @@ def test_the_forecast_ignores_the_days_that_it_predicts(spark, odd_source, sourc
     assert all(forecast >= 0 for *_, forecast in seen)
 
 
+def daily_forecasts(spark, visits_on):
+    days = [date(2025, 1, 1) - timedelta(age) for age in range(1, 1200)]
+    history = [(100, day, visits_on(day)) for day in days]
+    daily = frame(spark, "specialty_code int, visited_on date, visits bigint", history)
+    specialties = frame(spark, "specialty_code int", [[100]])
+    forecast = forecast_visits(daily, specialties, date(2025, 1, 1), date(2025, 2, 28))
+    return by_key(forecast, "forecast_on", "forecast_visits")
+
+
+def test_demand_that_doubles_every_year_is_forecast_to_double(spark):
+    forecasts = daily_forecasts(spark, lambda day: 10 * 2 ** (day.year - 2021))
+    assert forecasts[date(2025, 2, 1)] == pytest.approx(2 * 80, rel=0.02)
+
+
+def test_the_season_is_learned_from_all_years(spark):
+    def busy_until_2023(day):
+        return 200 if day.month <= 3 and day.year <= 2023 else 100
+
+    assert 130 < daily_forecasts(spark, busy_until_2023)[date(2025, 2, 10)] < 160
+
+
 def test_planted_anomalies_rank_first(spark, source):
     def posting(i, number, **changes):
         usual = dict(paid_on=date(2024, 6, 1 + i % 2), paid_amount=Decimal(100))
