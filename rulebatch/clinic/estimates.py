@@ -1,5 +1,7 @@
 """Quick estimates from mergeable summaries, whose size doesn't grow with the data."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,18 +58,19 @@ def approx_heavy_visit_keys(
 ) -> DataFrame:
     """Spot the doctor and patient ids that hold at least ``min_share`` of the raw visits.
 
-    A frequent-items summary names a few hundred candidates, among them every heavy id. A second
-    scan counts only those, so the many other ids are never shuffled.
+    A heavy id fills a stretch of the sorted ids, so it is among quantiles that lie closer together
+    than that. Their summaries are merged in a tree of tasks and name a few hundred candidates. A
+    second scan counts only those, so the many other ids are never shuffled.
     """
     ids = Extracts(spark, source)["visits"].select("doctor_id", "patient_id")
-    # One task merges the summaries, so there is one for each core and not for each input split.
-    summaries = ids.coalesce(spark.sparkContext.defaultParallelism)
-    candidates = summaries.freqItems(ids.columns, min_share / 2).first()
+    steps = ceil(2 / min_share)
+    candidates = ids.approxQuantile(ids.columns, [i / steps for i in range(steps)], min_share / 5)
     # All ids but the candidates are counted together, under null.
     keys = []
     for name, frequent in zip(ids.columns, candidates, strict=True):
         value = F.col(name)
-        keys.append((F.when(value.isNotNull(), name), F.when(value.isin(frequent), value)))
+        is_candidate = value.cast("double").isin(set(frequent))
+        keys.append((F.when(value.isNotNull(), name), F.when(is_candidate, value)))
     counts = (
         ids.select(as_rows(*keys).alias("key_column", "key_value"))
         .groupBy("key_column", "key_value")

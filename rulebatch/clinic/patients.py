@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,11 @@ from rulebatch.operators.joins import lookup
 from rulebatch.operators.similarity import near_pairs
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.scratch import materialize
+from rulebatch.sources.scratch import materialize, materialize_measured
+
+# Patients with one spelling and birth date are paired a page at a time.
+NAMESAKES_PER_PAGE = 1000
+PAIRS_PER_TASK = 5_000_000
 
 
 def duplicate_patient_pairs(spark: SparkSession, source: str, max_distance: int = 2) -> DataFrame:
@@ -24,36 +29,46 @@ def duplicate_patient_pairs(spark: SparkSession, source: str, max_distance: int
     Each spelling is searched for once, under the lowest id that has it, however many share it.
     """
     name = F.trim(F.regexp_replace(F.lower(full_name()), " +", " "))
-    patients = (
+    patients = materialize(
         Extracts(spark, source)["patients"]
         .select("national_id", F.col("born_on").alias("block"), name.alias("text"))
         .where(F.isnotnull("block") & (F.col("text") != ""))
     )
-    spellings = materialize(
+    spellings, equal_pairs = materialize_measured(
         patients.groupBy("block", "text").agg(
             F.min("national_id").alias("id"), F.count("*").alias("holders")
-        )
+        ),
+        F.sum(F.pow("holders", 2) / 2),
     )
     shared = spellings.where(F.col("holders") > 1)
     equal = shared.selectExpr("id AS id_a", "id AS id_b", "block", "0 AS distance")
     pairs = near_pairs(spellings, max_distance).unionByName(equal)
 
-    namesakes = materialize(
-        lookup(patients, shared, ["block", "text"], spread_by="national_id").select(
-            "id", "national_id"
-        )
+    page = F.pmod(F.hash("national_id"), F.ceil(F.col("holders") / NAMESAKES_PER_PAGE))
+    pages = (
+        lookup(patients, shared, ["block", "text"], spread_by="national_id")
+        .groupBy("id", page)
+        .agg(F.sort_array(F.collect_list("national_id")))
     )
-    for side, other in (("id_a", "id_b"), ("id_b", "id_a")):
-        holders = namesakes.toDF(side, "holder")
-        # One row can turn into many, so the rows are spread over all cores however few they are.
-        pairs = pairs.repartition(spark.sparkContext.defaultParallelism, side, other)
-        pairs = lookup(pairs, holders, [side], "left", spread_by=other, keys_from=holders)
-        pairs = pairs.withColumn(side, F.coalesce("holder", side)).drop("holder")
-    return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
-        F.least("id_a", "id_b").alias("id_a"),
-        F.greatest("id_a", "id_b").alias("id_b"),
-        F.col("block").alias("born_on"),
-        "distance",
+    # One row can turn into many, so the tasks are counted by the pairs that will come out.
+    tasks = ceil((equal_pairs or 1) / PAIRS_PER_TASK)
+    for side in "ab":
+        pairs = pairs.join(pages.toDF(f"id_{side}", f"page_{side}", side), f"id_{side}", "left")
+        pairs = pairs.withColumn(side, F.coalesce(side, F.array(f"id_{side}")))
+        pairs = pairs.repartition(tasks, *pairs.drop("a", "b").columns)
+    is_near = F.col("distance") > 0
+    later = F.slice("b", F.col("place") + 2, F.size("b"))
+    partners = F.when(is_near | (F.col("page_a") < F.col("page_b")), F.col("b")).otherwise(later)
+    return (
+        pairs.where(is_near | (F.col("page_a") <= F.col("page_b")))
+        .select("*", F.posexplode("a").alias("place", "one"))
+        .withColumn("other", F.explode(partners))
+        .select(
+            F.least("one", "other").alias("id_a"),
+            F.greatest("one", "other").alias("id_b"),
+            F.col("block").alias("born_on"),
+            "distance",
+        )
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
-from rulebatch.sources.scratch import materialize, materialize_measured
+from rulebatch.sources.scratch import materialize_measured
 
 MAX_CELL_PAIRS = 2048
 
@@ -26,10 +26,10 @@ def near_pairs(
     """From ``id``, ``block`` and ``text``, give ``id_a < id_b``, ``block`` and ``distance``."""
     entries, compared = _by_length(texts, max_distance), []
     while True:
-        cells, crowded = materialize_measured(
-            _shared_cells(entries, max_distance, max_cell_pairs), F.count_if("crowded")
+        cells = _shared_cells(entries, max_distance, max_cell_pairs)
+        placed, crowded = materialize_measured(
+            lookup(entries, cells, ["cell"], spread_by="id"), F.count_if("crowded")
         )
-        placed = materialize(lookup(entries, cells, ["cell"], spread_by="id"))
         compared.append(placed.where(~F.col("crowded")))
         if not crowded:
             return _compare(union_all(compared), max_distance)

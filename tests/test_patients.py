@@ -21,7 +21,9 @@ SAME_BIRTHDAY = [
 ]
 
 
-def test_duplicate_pairs_equal_comparing_everyone(spread_spark, source):
+def test_duplicate_pairs_equal_comparing_everyone(spread_spark, source, monkeypatch):
+    monkeypatch.setattr("rulebatch.clinic.patients.NAMESAKES_PER_PAGE", 8)
+
     def name(patient):
         joined = " ".join(patient[column] or "" for column in NAME_COLUMNS)
         return re.sub(" +", " ", joined.lower()).strip(" ")
