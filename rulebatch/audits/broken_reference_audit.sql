@@ -8,6 +8,9 @@ WITH codes AS (
     SELECT 'installments.loan_id', loan_id, loan_id IN (SELECT loan_id FROM loans)
     FROM installments
     UNION ALL
+    SELECT 'installment_postings.loan_id', loan_id, loan_id IN (SELECT loan_id FROM loans)
+    FROM (SELECT DISTINCT * FROM installment_postings)
+    UNION ALL
     SELECT 'deferral_requests.loan_id', loan_id, loan_id IN (SELECT loan_id FROM loans)
     FROM unique_requests
     UNION ALL
@@ -35,7 +38,7 @@ WITH codes AS (
     SELECT unnest([
         'loans.client_id', 'installments.loan_id', 'deferral_requests.loan_id', 'payments.visit_id',
         'visits.patient_id', 'visits.doctor_id', 'bank_clients.type_code', 'employees.status_code',
-        'visits.specialty_code', 'doctors.unit_code'
+        'visits.specialty_code', 'doctors.unit_code', 'installment_postings.loan_id'
     ]) AS reference
 )
 SELECT reference, count(p.reference) AS checked_rows,

@@ -28,6 +28,7 @@ FOREIGN_KEYS = {
     "bank_clients": {"type_code": "client_type"},
     "loans": {"client_id": "bank_clients"},
     "installments": {"loan_id": "loans"},
+    "installment_postings": {"loan_id": "loans"},
     "deferral_requests": {"loan_id": "loans"},
     "employees": {"status_code": "marital_status"},
     "doctors": {"unit_code": "unit"},
