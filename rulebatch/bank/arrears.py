@@ -20,14 +20,11 @@ STATES = (*OPEN_STATES, "closed")
 AGING_BUCKETS = {0: "current", 30: "1-30", 60: "31-60", 90: "61-90"}
 
 
-@dated
-def loan_arrears_aging(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
-    """Age every open loan by its oldest overdue installment, with open and overdue amounts."""
-    extracts = Extracts(spark, source)
+def arrears_by_loan(installments: DataFrame, as_of: date) -> DataFrame:
+    """The open and overdue amounts and the days past due of each open loan."""
     overdue = F.col("due_on") < as_of
-    per_loan = (
-        extracts["installments"]
-        .where(unpaid_on(as_of))
+    return (
+        installments.where(unpaid_on(as_of))
         .groupBy("loan_id")
         .agg(
             total("amount", INSTALLMENT_TOTAL).alias("open_amount"),
@@ -36,6 +33,13 @@ def loan_arrears_aging(spark: SparkSession, source: str, as_of: date | None = No
             F.greatest(F.datediff(F.lit(as_of), F.min("due_on")), F.lit(0)).alias("days_past_due"),
         )
     )
+
+
+@dated
+def loan_arrears_aging(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """Age every open loan by its oldest overdue installment, with open and overdue amounts."""
+    extracts = Extracts(spark, source)
+    per_loan = arrears_by_loan(extracts["installments"], as_of)
     buckets = (F.when(F.col("days_past_due") <= days, name) for days, name in AGING_BUCKETS.items())
     return per_loan.join(extracts["loans"].dropDuplicates(["loan_id"]), "loan_id", "left").select(
         "loan_id",

@@ -14,24 +14,33 @@ from pyspark.sql import functions as F
 
 from rulebatch.bank.loyalty import prior_year_totals
 from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, last_installments, open_schedule
-from rulebatch.functions.dates import step_months
-from rulebatch.functions.money import with_interest
-from rulebatch.operators.joins import lookup, narrowed
+from rulebatch.functions.dates import months_of_room, step_months
+from rulebatch.functions.money import INSTALLMENT, with_interest
+from rulebatch.functions.text import joined
+from rulebatch.operators.joins import is_small, lookup, narrowed, shuffle_partitions
 from rulebatch.operators.keyed import keyed_update, union_all
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.tables import Stamp, Store, TableSpec
+from rulebatch.sources.scratch import literal_rows, materialize
+from rulebatch.sources.tables import Load, Stamp, Store, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
 FACTOR = "decimal(5,3)"
-SKIP_REASONS = ("invalid", "duplicate_request", "no_installments")
-
-# What the latest run decided on each request, with the last installment as it was before the run.
+REQUESTS = "request_id bigint, loan_id bigint, n int"
+SKIP_REASONS = ("invalid", "duplicate_request", "no_installments", "out_of_range")
+# A request for more installments than this is expanded in blocks, by many tasks.
+ROWS_PER_BLOCK = 10_000
+_MAX_INSTALLMENT_NO = 2**31 - 1
+
+# What the latest run decided on each request. ``last`` is the last installment before the run, and
+# the columns ``last_...`` describe the one after it.
 DECISIONS = TableSpec(
     "deferral_decisions",
-    f"request_id bigint, loan_id bigint, n int, outcome string, factor {FACTOR}, rows_added int, "
-    f"last struct<{SCHEDULE.schema}>",
+    "request_id bigint, loan_id bigint, n int, outcome string, client_id bigint, "
+    f"prior_year_loans bigint, product_code int, factor {FACTOR}, rows_added int, "
+    f"last struct<{SCHEDULE.schema}>, last_installment_no int, last_due_on date, "
+    f"last_amount {INSTALLMENT}, problem string",
 )
 
 
@@ -95,6 +104,22 @@ def deferrable_loans(
     return lookup(scheduled, standing, ["client_id"], spread_by="loan_id", keys_from=loans)
 
 
+def requested_loans(
+    installments: DataFrame, loans: DataFrame, clients: DataFrame, requests: DataFrame, as_of: date
+) -> DataFrame:
+    """``deferrable_loans``, for a small batch read only as far as its loans and clients need."""
+    if is_small(requests.select("loan_id")) and not is_small(loans):
+        owners = materialize(narrowed(loans, requests, ["loan_id"]).select("client_id").distinct())
+        loans, clients = (narrowed(rows, owners, ["client_id"]) for rows in (loans, clients))
+    return deferrable_loans(narrowed(installments, requests, ["loan_id"]), loans, clients, as_of)
+
+
+def room_for_installments() -> Column:
+    """How many installments can follow ``last`` before a number or a date outgrows its type."""
+    numbers = _MAX_INSTALLMENT_NO - F.col("last.installment_no").cast("bigint")
+    return F.least(numbers, months_of_room(F.col("last.due_on")), F.lit(_MAX_INSTALLMENT_NO))
+
+
 def decide(requests: DataFrame, is_duplicate: Column, rules: DeferralRules) -> DataFrame:
     """Add ``outcome``, ``factor`` and ``rows_added`` to requests joined to ``deferrable_loans``."""
     n, loan_count = F.col("n"), F.col("prior_year_loans")
@@ -103,6 +128,7 @@ def decide(requests: DataFrame, is_duplicate: Column, rules: DeferralRules) -> D
         .when(is_duplicate, "duplicate_request")
         .when(loan_count.isNull(), "no_installments")
         .when(loan_count == 0, "unchanged")
+        .when(n > room_for_installments(), "out_of_range")
         .when(loan_count == 1, "extended")
         .otherwise("settled_and_extended")
     )
@@ -139,16 +165,45 @@ def deferral_decisions(
 ) -> DataFrame:
     """Decide a batch of requests. If several name one loan, all of them are skipped."""
     distinct = requests.select("request_id", "loan_id", "n").dropDuplicates(["request_id"])
-    named = narrowed(installments, requests, ["loan_id"])
     per_loan = (
         distinct.groupBy("loan_id")
         .agg(F.count("*").alias("requests_for_loan"))
-        .join(deferrable_loans(named, loans, clients, as_of), "loan_id", "left")
+        .join(requested_loans(installments, loans, clients, requests, as_of), "loan_id", "left")
     )
-    joined = lookup(
+    with_loans = lookup(
         distinct, per_loan, ["loan_id"], "left", spread_by="request_id", keys_from=requests
     )
-    return decide(joined, F.col("requests_for_loan") > 1, rules)
+    decided = decide(with_loans, F.col("requests_for_loan") > 1, rules)
+    factor = F.when(F.col("rows_added") > 0, F.col("factor")).otherwise(F.lit(1).cast(FACTOR))
+    amount = with_interest(F.col("last.amount"), factor)
+    return with_new_last(decided, F.col("rows_added"), amount, factor.isNotNull())
+
+
+def with_new_last(
+    decisions: DataFrame, months: Column, amount: Column, is_priced: Column
+) -> DataFrame:
+    """Describe the installment that ends the loan after each request, ``months`` on from ``last``.
+
+    An amount can be null for want of a price. ``problem`` tells where it has outgrown its type.
+    """
+    described = {
+        "last_installment_no": F.col("last.installment_no") + months,
+        "last_due_on": step_months(F.col("last.due_on"), months),
+        "last_amount": F.when(is_priced, amount),
+    }
+    is_lost = is_granted() & is_priced & F.isnotnull("last.amount") & F.isnull("last_amount")
+    return decisions.withColumns(
+        {name: F.when(~is_skipped(), value) for name, value in described.items()}
+    ).withColumn("problem", F.when(is_lost, "amount_overflow"))
+
+
+def stage_decisions(table: Table, decisions: DataFrame) -> Load:
+    """Write decisions for a table, and log how many were skipped or lost their amount."""
+    skipped = {reason: F.count_if(F.col("outcome") == reason) for reason in SKIP_REASONS}
+    load = table.stage(decisions, **skipped, amount_overflow=F.count("problem"))
+    is_odd = load.measures["out_of_range"] or load.measures["amount_overflow"]
+    log.log(logging.WARNING if is_odd else logging.INFO, "%s: %s", table.spec.name, load.measures)
+    return load
 
 
 def pending_decisions(
@@ -166,18 +221,26 @@ def settled_installments(decisions: DataFrame) -> DataFrame:
 
 
 def per_added_row(decisions: DataFrame) -> DataFrame:
-    """Repeat each decision for every installment that it adds, counted by ``step`` from 1."""
-    adding = decisions.where(F.col("rows_added") > 0)
-    return adding.withColumn("step", F.explode(F.sequence(F.lit(1), "rows_added")))
+    """Repeat each stored decision for every installment that it adds, with a ``step`` from 1."""
+    count, first = F.col("rows_added"), F.col("first_step")
+    short = decisions.where(count.between(1, ROWS_PER_BLOCK)).withColumn("first_step", F.lit(1))
+    blocks = (
+        decisions.where(count > ROWS_PER_BLOCK)
+        .withColumn("first_step", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_BLOCK))))
+        .repartition(shuffle_partitions(decisions), "request_id", first)
+    )
+    steps = F.sequence(first, first + F.least(count - first, F.lit(ROWS_PER_BLOCK - 1)))
+    return short.union(blocks).withColumn("step", F.explode(steps))
 
 
 def added_installments(decisions: DataFrame) -> DataFrame:
-    """The new, unpaid installments. All of one request cost the same."""
+    """The new, unpaid installments, each ``added_by`` a request. All of one cost the same."""
     return per_added_row(decisions).select(
         "loan_id",
         (F.col("last.installment_no") + F.col("step")).alias("installment_no"),
         step_months(F.col("last.due_on"), F.col("step")).alias("due_on"),
-        with_interest(F.col("last.amount"), F.col("factor")).alias("amount"),
+        F.col("last_amount").alias("amount"),
+        F.col("request_id").alias("added_by"),
     )
 
 
@@ -189,7 +252,30 @@ def schedule_changes(decisions: DataFrame) -> DataFrame:
 def deferred_schedule(installments: DataFrame, decisions: DataFrame) -> DataFrame:
     """The whole schedule as the decisions would leave it, without storing anything."""
     settled = keyed_update(installments, settled_installments(decisions), KEY)
-    return union_all([settled, added_installments(decisions)])
+    return union_all([settled, added_installments(decisions).drop("added_by")])
+
+
+def apply_deferrals(
+    store: Store,
+    loans: DataFrame,
+    clients: DataFrame,
+    requests: DataFrame,
+    as_of: date,
+    rules: DeferralRules = DeferralRules(),
+    stamp: Stamp | None = None,
+) -> DataFrame:
+    """Apply requests to the stored ``schedule``, and return the decisions once it is published.
+
+    Settled and added rows are published together, and the rest of the schedule isn't rewritten.
+    Every call defers again, but the table refuses a ``stamp`` that it has seen.
+    """
+    schedule, report = store[SCHEDULE], store[DECISIONS]
+    schedule.refuse_repeat(stamp)
+    decisions = deferral_decisions(schedule.read(), loans, clients, requests, as_of, rules)
+    decided = report.replace(stage_decisions(report, decisions)).stored
+    changed = schedule.add(schedule_changes(decided), stamp)
+    log.info("%s installments added or settled", changed.measures["rows"])
+    return decided
 
 
 @dated
@@ -198,27 +284,60 @@ def installment_deferral(
     source: str,
     output: str | None = None,
     as_of: date | None = None,
-    requests: DataFrame | None = None,
+    requests: DataFrame | tuple[int, int] | None = None,
     rules: DeferralRules = DeferralRules(),
-    stamp: Stamp | None = None,
 ) -> DataFrame:
-    """Apply deferral requests, by default those in the extracts, to the stored ``schedule``.
+    """Apply deferral requests to the stored ``schedule``, and return it.
 
-    Settled and added rows are published together, and the rest of the schedule isn't rewritten.
-    ``deferral_decisions`` tells what became of each request, or why it was skipped. Every run
-    defers again, but the table refuses a ``stamp`` that it has seen. Returns the stored schedule.
+    ``requests`` is a table of them or one ``(loan_id, n)``, and by default those in the extracts.
+    ``deferral_decisions`` tells what became of each, or why it was skipped.
     """
-    extracts, store = Extracts(spark, source), Store(spark, output)
-    schedule = open_schedule(extracts, store)
-    schedule.refuse_repeat(stamp)
+    store = Store(spark, output)
+    _defer(Extracts(spark, source), store, requests, as_of, rules)
+    return store[SCHEDULE].read().select(*COLUMNS)
+
+
+@dated
+def deferral_notices(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date | None = None,
+    requests: DataFrame | tuple[int, int] | None = None,
+    rules: DeferralRules = DeferralRules(),
+) -> DataFrame:
+    """Run ``installment_deferral``, and give each client's notice: the terms and the new end.
+
+    Skipped requests get no notice.
+    """
+    extracts = Extracts(spark, source)
+    decided = _defer(extracts, Store(spark, output), requests, as_of, rules).where(~is_skipped())
+    clients = narrowed(extracts["bank_clients"], decided, ["client_id"])
+    return lookup(decided, clients, ["client_id"], spread_by="request_id").select(
+        "request_id",
+        "loan_id",
+        "client_id",
+        joined(F.col("first_name"), F.lit(" "), F.col("paternal_surname")).alias("client_name"),
+        "prior_year_loans",
+        "product_code",
+        F.col("last.amount").alias("installment_amount"),
+        "factor",
+        "last_due_on",
+        "last_installment_no",
+    )
+
+
+def _defer(
+    extracts: Extracts,
+    store: Store,
+    requests: DataFrame | tuple[int, int] | None,
+    as_of: date,
+    rules: DeferralRules,
+) -> DataFrame:
     if requests is None:
         requests = extracts["deferral_requests"]
-    decisions = deferral_decisions(
-        schedule.read(), extracts["loans"], extracts["bank_clients"], requests, as_of, rules
-    )
-    skipped = {reason: F.count_if(F.col("outcome") == reason) for reason in SKIP_REASONS}
-    report = store[DECISIONS]
-    decided = report.replace(report.stage(decisions, **skipped))
-    changed = schedule.add(schedule_changes(decided.stored), stamp)
-    log.info("%s installments changed by requests %s", changed.measures["rows"], decided.measures)
-    return schedule.read().select(*COLUMNS)
+    elif isinstance(requests, tuple):
+        requests = literal_rows(extracts.spark, [(1, *requests)], REQUESTS)
+    loans, clients = extracts["loans"], extracts["bank_clients"]
+    open_schedule(extracts, store)
+    return apply_deferrals(store, loans, clients, requests, as_of, rules)

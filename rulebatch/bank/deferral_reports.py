@@ -31,13 +31,12 @@ def deferral_outcomes(
     rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Report what the deferral job does with each request, or why it skips it."""
-    details = {n: F.col(n) for n in ("client_id", "prior_year_loans", "factor", "rows_added")}
-    details["last_installment_no"] = F.col("last.installment_no") + F.col("rows_added")
+    details = ("client_id", "prior_year_loans", "factor", "rows_added", "last_installment_no")
     return pending_decisions(Extracts(spark, source), as_of, rules).select(
         "request_id",
         "loan_id",
         "outcome",
-        *(F.when(~is_skipped(), value).alias(name) for name, value in details.items()),
+        *(F.when(~is_skipped(), F.col(name)).alias(name) for name in details),
     )
 
 

@@ -9,7 +9,7 @@ from rulebatch.operators.checks import breaks_any
 from rulebatch.operators.keyed import latest_per_key, merge_action, union_all
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
-from rulebatch.sources.tables import Load, Store, TableSpec
+from rulebatch.sources.tables import Load, Stamp, Store, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -89,16 +89,12 @@ def loan_file_ingest(spark: SparkSession, source: str, output: str | None = None
     return union_all(load.stored for load in loads.values()).drop("line_text")
 
 
-def loan_book_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Upsert new and restated loans from the loan files into ``loan_book``. The latest line wins.
-
-    The book starts from the loans extract. Returns it as stored, with this run's action per loan.
-    """
-    store = Store(spark, output)
+def merge_loan_files(extracts: Extracts, store: Store, stamp: Stamp | None = None) -> DataFrame:
+    """Take in the loan files and upsert their loans. Gives each loan's winning line and action."""
     book = store[LOAN_BOOK]
     if not book.exists():
-        book.replace(Extracts(spark, source)["loans"].dropDuplicates(["loan_id"]))
-    loan_file_ingest(spark, source, store.folder)
+        book.replace(extracts["loans"].dropDuplicates(["loan_id"]))
+    loan_file_ingest(extracts.spark, extracts.source, store.folder)
     staged = store[LINE_TABLES["accepted"]].read().select(*FIELDS, "line_id")
     booked = book.read().select("loan_id", F.struct(*FIELDS).alias("booked"))
     action = merge_action(F.isnotnull("booked"), F.col("booked"), F.struct(*FIELDS))
@@ -107,9 +103,18 @@ def loan_book_upsert(spark: SparkSession, source: str, output: str | None = None
         .join(booked, "loan_id", "left")
         .select(*FIELDS, action.alias("action"), "line_id")
     )
-    book.add(changes.where(F.col("action") != "unchanged"))
-    merged = book.read().join(changes.select("loan_id", "action", "line_id"), "loan_id", "left")
-    return merged.fillna({"action": "unchanged"})
+    book.add(changes.where(F.col("action") != "unchanged"), stamp)
+    return changes.select("loan_id", "action", "line_id")
+
+
+def loan_book_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Upsert new and restated loans from the loan files into ``loan_book``. The latest line wins.
+
+    The book starts from the loans extract. Returns it as stored, with this run's action per loan.
+    """
+    store = Store(spark, output)
+    changes = merge_loan_files(Extracts(spark, source), store)
+    return store[LOAN_BOOK].read().join(changes, "loan_id", "left").fillna({"action": "unchanged"})
 
 
 def _typed(name: str) -> Column:

@@ -1,7 +1,7 @@
 """Loyalty points, awarded once a year on the total that each client asked to borrow."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,18 +12,18 @@ from rulebatch.functions.money import whole_units
 from rulebatch.functions.text import blank_padded_id, full_name
 from rulebatch.operators.checks import match_problem
 from rulebatch.operators.joins import join_codes, lookup
-from rulebatch.operators.keyed import merge_action
+from rulebatch.operators.keyed import latest_per_key, merge_action, upsert
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
-from rulebatch.sources.tables import Stamp, Store, TableSpec
+from rulebatch.sources.tables import Store, TableSpec
 
 log = logging.getLogger(__name__)
 
 CLIENT_POINTS = TableSpec(
     "client_points",
     "client_id bigint, id_label string, full_name string, type_name string, "
-    "total_requested bigint, points bigint",
+    "total_requested bigint, points bigint, loan_year int",
 )
 YEARLY_POINTS = TableSpec(
     "yearly_points",
@@ -113,6 +113,7 @@ def client_points(
         "type_name",
         "total_requested",
         "points",
+        F.lit(as_of.year - 1).alias("loan_year"),
         "national_id",
     )
 
@@ -125,18 +126,17 @@ def loyalty_points(
     as_of: date | None = None,
     national_ids: DataFrame | None = None,
     rules: LoyaltyRules = LoyaltyRules(),
-    stamp: Stamp | None = None,
 ) -> DataFrame:
     """Award points on last year's loan requests and append them to ``client_points``.
 
-    ``national_ids`` narrows the run to the clients with those ids. Every run appends, but the table
-    refuses a ``stamp`` that it has seen. Returns this run's rows as stored.
+    ``national_ids`` narrows the run to the clients with those ids. Every run appends. Returns this
+    run's rows as stored, without their year.
     """
     extracts = Extracts(spark, source)
     rows = _points_of(extracts, national_ids, as_of, rules)
-    load = Store(spark, output)[CLIENT_POINTS].add(rows, stamp)
+    load = Store(spark, output)[CLIENT_POINTS].add(rows)
     log.info("%s clients awarded points for %s", load.measures["rows"], as_of.year - 1)
-    return load.stored
+    return load.stored.drop("loan_year")
 
 
 @dated
@@ -185,30 +185,32 @@ def client_points_late_merge(
     as_of: date | None = None,
     rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
-    """Correct the year-end table ``client_points_<year>`` for loans recorded after the year ended.
+    """Correct last year's rows in ``client_points`` for loans recorded after the year ended.
 
-    The first run loads the table as it stood at year end. A late loan can move its client into
-    another tier, so those clients, and only they, are recomputed from all their loans and upserted.
-    Returns each client's points before and after this run's merge.
+    Clients without an award first get the one that they were due at year end. A late loan can move
+    its client into another tier, so those clients, and only they, are recomputed from all their
+    loans. The year is left with one row per client; of repeated awards, the highest counts. Returns
+    each client's points before and after this run's merge.
     """
-    extracts = Extracts(spark, source)
+    extracts, table = Extracts(spark, source), Store(spark, output)[CLIENT_POINTS]
     clients, loans = extracts["bank_clients"], extracts["loans"]
     types = extracts.codes("client_type")
-    spec = replace(CLIENT_POINTS, name=f"client_points_{as_of.year - 1}", keys=("client_id",))
-    table = Store(spark, output)[spec]
+    in_year = F.col("loan_year") == as_of.year - 1
     is_late = F.col("recorded_at") >= F.lit(year_start(as_of)).cast("timestamp_ntz")
-    if not table.exists():
-        table.replace(client_points(clients, types, loans.where(~is_late), as_of, rules))
-    before = table.read().select("client_id", F.struct("total_requested", "points").alias("old"))
-
-    late_totals = prior_year_totals(loans.where(is_late), as_of)
-    touched = clients.join(late_totals, "client_id", "left_semi")
-    table.add(client_points(touched, types, loans, as_of, rules))
-
-    old = F.col("old")
-    action = merge_action(old.isNotNull(), old["total_requested"], F.col("total_requested"))
-    merged = table.read().join(before, "client_id", "left")
-    return merged.select(
+    unawarded = clients.join(table.read().where(in_year), "client_id", "left_anti")
+    table.add(client_points(unawarded, types, loans.where(~is_late), as_of, rules))
+
+    stored = table.read()
+    before = latest_per_key(stored.where(in_year), ["client_id"], ["total_requested", "points"])
+    touched = clients.join(prior_year_totals(loans.where(is_late), as_of), "client_id", "left_semi")
+    corrected = client_points(touched, types, loans, as_of, rules).drop("national_id")
+    merged = stored.where(~in_year).unionByName(upsert(before, corrected, ["client_id"]))
+    after = table.replace(merged).stored.where(in_year)
+
+    old = before.select("client_id", F.struct("total_requested", "points").alias("old"))
+    totals = F.col("old.total_requested"), F.col("total_requested")
+    action = merge_action(F.isnotnull("old"), *totals)
+    return after.join(old, "client_id", "left").select(
         "client_id",
         "total_requested",
         "points",

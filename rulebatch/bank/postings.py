@@ -14,7 +14,7 @@ from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
-from rulebatch.sources.tables import Stamp, Store, TableSpec
+from rulebatch.sources.tables import Load, Stamp, Store, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -39,21 +39,27 @@ def current_postings(postings: DataFrame) -> DataFrame:
     return latest.select(*KEY, F.struct(*ORDER, "paid_on", "paid_amount").alias("posting"))
 
 
-def posted_changes(schedule: DataFrame, postings: DataFrame) -> DataFrame:
-    """The rows of the stored schedule that get a later posting than they hold, updated."""
-    posting = F.col("posting")
-    is_later = F.struct(*(posting[name] for name in ORDER)) > F.struct(*ORDER)
-    return (
-        schedule.join(current_postings(postings), [*KEY])
-        .where(F.isnull("posting_id") | is_later)
-        .select(*KEY, "due_on", "amount", "posting.*")
-    )
-
+def stage_postings(store: Store, postings: DataFrame) -> dict[str, Load]:
+    """Stage the installments that get a later posting as ``posted``, and ``unmatched`` postings.
 
-def unmatched_postings(schedule: DataFrame, postings: DataFrame) -> DataFrame:
-    """The distinct postings that name no installment of the schedule."""
-    distinct, known = postings.dropDuplicates(["posting_id"]), schedule.select(*KEY)
-    return lookup(distinct, known, KEY, "left_anti", spread_by="posting_id", keys_from=postings)
+    One join with the stored schedule serves both.
+    """
+    stored = F.struct("due_on", "amount", "added_by", F.struct(*ORDER).alias("order"))
+    schedule = narrowed(store[SCHEDULE].read(), postings, KEY).select(*KEY, stored.alias("stored"))
+    joined = lookup(postings, schedule, KEY, "left", spread_by="posting_id")
+    is_unmatched = F.isnull("stored")
+    is_later = F.isnull("stored.order.posting_id") | (F.struct(*ORDER) > F.col("stored.order"))
+    # Only an installment's latest posting is needed, but each unmatched one is a group of its own.
+    relevant = joined.where(is_later).select(
+        *postings.columns,
+        *("stored.due_on", "stored.amount", "stored.added_by"),
+        F.when(is_unmatched, F.col("posting_id")).alias("unmatched_id"),
+    )
+    return store.stage_routed(
+        latest_per_key(relevant, [*KEY, "unmatched_id"], ORDER),
+        F.when(F.isnull("unmatched_id"), "posted").otherwise("unmatched"),
+        {"posted": SCHEDULE, "unmatched": UNMATCHED_POSTINGS},
+    )
 
 
 def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None) -> None:
@@ -62,13 +68,13 @@ def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None
     Applying postings again, or in another order, leaves the same rows in both tables.
     """
     schedule, quarantine = store[SCHEDULE], store[UNMATCHED_POSTINGS]
-    rows = narrowed(schedule.read(), postings, KEY)
+    if schedule.has(stamp):
+        return
+    loads = stage_postings(store, postings)
     if not quarantine.has(stamp):
-        unmatched = unmatched_postings(rows, postings)
-        log.info("%s postings quarantined", quarantine.add(unmatched, stamp).measures["rows"])
-    if not schedule.has(stamp):
-        changed = schedule.add(posted_changes(rows, postings), stamp)
-        log.info("%s installments updated", changed.measures["rows"])
+        quarantine.add(loads["unmatched"], stamp)
+    schedule.add(loads["posted"], stamp)
+    log.info("postings: %s", {route: load.measures["rows"] for route, load in loads.items()})
 
 
 def installment_payment_merge(
@@ -90,10 +96,9 @@ def admit_new_loans(spark: SparkSession, source: str, output: str | None = None)
     schedule, quarantine = open_schedule(extracts, store), store[UNMATCHED_POSTINGS]
     installments, known = extracts["installments"], schedule.read().select("loan_id").distinct()
     schedule.add(lookup(installments, known, ["loan_id"], "left_anti", spread_by="installment_no"))
-    waiting = quarantine.read()
-    rows = narrowed(schedule.read(), waiting, KEY)
-    schedule.add(posted_changes(rows, waiting))
-    quarantine.replace(unmatched_postings(rows, waiting))
+    loads = stage_postings(store, quarantine.read())
+    schedule.add(loads["posted"])
+    quarantine.replace(loads["unmatched"])
     return schedule.read().select(*COLUMNS, "posting_id")
 
 

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.bank.deferral import (
+    DECISIONS,
     DeferralRules,
     decide,
-    deferrable_loans,
     is_granted,
     per_added_row,
+    requested_loans,
+    room_for_installments,
     settled_installments,
     settles,
+    stage_decisions,
+    with_new_last,
 )
+from rulebatch.bank.schedule import COLUMNS
 from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import compounded
 from rulebatch.operators.joins import lookup
@@ -27,6 +32,9 @@ from rulebatch.operators.keyed import union_all
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
+from rulebatch.sources.tables import Store, TableSpec
+
+REPLAY_DECISIONS = TableSpec("replay_decisions", f"{DECISIONS.schema}, next_request bigint")
 
 
 def decisions_in_order(
@@ -41,54 +49,63 @@ def decisions_in_order(
 
 
 def with_loan_position(decisions: OrderedGroups, rules: DeferralRules) -> DataFrame:
-    """Add ``months_so_far``, counted from ``last``, and the ``new_amount`` after each request."""
+    """Add where the loan ends after each request, as ``with_new_last`` describes it.
+
+    From the request at which a loan runs out of numbers or dates, all are ``out_of_range``.
+    """
     adds, factor = F.col("rows_added") > 0, F.col("factor")
     summed = decisions.running_sums(
         months_so_far=F.col("rows_added"),
         charged_so_far=(adds & (factor > 1)).cast("int"),
         unpriced_so_far=(adds & factor.isNull()).cast("int"),
     )
-    interest = rules.product_factor(F.col("product_code"))
-    amount = compounded(F.col("last.amount"), interest, F.col("charged_so_far"))
-    return summed.rows().withColumns(
+    fits = ~is_granted() | (F.col("months_so_far") <= room_for_installments())
+    checked = summed.rows().withColumns(
         {
-            "months_so_far": F.col("months_so_far").cast("int"),
-            "new_amount": F.when(F.col("unpriced_so_far") == 0, amount),
+            "outcome": F.when(fits, F.col("outcome")).otherwise("out_of_range"),
+            "rows_added": F.when(fits, F.col("rows_added")).otherwise(0),
+            "months_so_far": F.least("months_so_far", room_for_installments()).cast("int"),
         }
     )
+    interest = rules.product_factor(F.col("product_code"))
+    amount = compounded(F.col("last.amount"), interest, F.col("charged_so_far"))
+    return with_new_last(checked, F.col("months_so_far"), amount, F.col("unpriced_so_far") == 0)
 
 
 @dated
 def deferral_replay(
     spark: SparkSession,
     source: str,
+    output: str | None = None,
     as_of: date | None = None,
     rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Replay all deferral requests in time order, as running the job once per request would.
 
-    Returns the installments that were marked paid or added, the latter with their request.
+    Returns the installments that were marked paid or added, the latter with their request. The
+    schedule isn't changed. ``replay_decisions`` tells what became of each request, and marks in
+    ``problem`` those whose installments have no amount because it outgrew its type.
     """
-    extracts = Extracts(spark, source)
-    loans = deferrable_loans(
-        extracts["installments"], extracts["loans"], extracts["bank_clients"], as_of
-    )
-    decisions = decisions_in_order(
-        extracts["deferral_requests"], loans, ["requested_at", "request_id"], rules
-    ).where(is_granted())
-    positions = with_loan_position(decisions.following(next_request=F.col("request_id")), rules)
+    extracts, table = Extracts(spark, source), Store(spark, output)[REPLAY_DECISIONS]
+    requests = extracts["deferral_requests"]
+    book = (extracts[name] for name in ("installments", "loans", "bank_clients"))
+    in_order = decisions_in_order(
+        requests, requested_loans(*book, requests, as_of), ["requested_at", "request_id"], rules
+    ).following(next_request=F.when(is_granted(), F.col("request_id")))
+    decisions = table.replace(stage_decisions(table, with_loan_position(in_order, rules))).stored
 
-    months = F.col("months_so_far") - F.col("rows_added") + F.col("step")
+    number = F.col("last_installment_no") - F.col("rows_added") + F.col("step")
+    due_on = step_months(F.col("last.due_on"), number - F.col("last.installment_no"))
     # A request's final row is the loan's last installment when the next request comes.
     is_settled = settles() & (F.col("step") == F.col("rows_added")) & F.isnotnull("next_request")
-    dated = per_added_row(positions).withColumn("due_on", step_months(F.col("last.due_on"), months))
-    added = dated.select(
+    added = per_added_row(decisions).withColumn("due_on", due_on)
+    added = added.select(
         "loan_id",
-        (F.col("last.installment_no") + months).alias("installment_no"),
+        number.alias("installment_no"),
         "due_on",
-        F.col("new_amount").alias("amount"),
+        F.col("last_amount").alias("amount"),
         F.when(is_settled, F.col("due_on")).alias("paid_on"),
-        F.when(is_settled, F.col("new_amount")).alias("paid_amount"),
+        F.when(is_settled, F.col("last_amount")).alias("paid_amount"),
         F.col("request_id").alias("added_by"),
     )
-    return union_all([added, settled_installments(decisions.rows()).distinct()])
+    return union_all([added, settled_installments(decisions).select(*COLUMNS).distinct()])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import unpaid_on
+from rulebatch.operators.joins import is_small
 from rulebatch.operators.keyed import latest_per_key
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
@@ -12,9 +13,13 @@ from rulebatch.sources.tables import Store, Table, TableSpec
 KEY = ("loan_id", "installment_no")
 COLUMNS = (*KEY, "due_on", "amount", "paid_on", "paid_amount")
 
-# Each installment remembers its latest posting, so that an older one arriving later is ignored.
+# Each installment remembers its latest posting, so that an older one arriving later is ignored,
+# and the deferral request that added it, if any.
 SCHEDULE = TableSpec(
-    "schedule", f"{SCHEMAS['installments']}, posting_id bigint, posted_at timestamp_ntz", keys=KEY
+    "schedule",
+    f"{SCHEMAS['installments']}, posting_id bigint, posted_at timestamp_ntz, added_by bigint",
+    keys=KEY,
+    sort_by=KEY,
 )
 
 # An installment that is still unpaid this many days after it fell due is in default.
@@ -22,10 +27,14 @@ DAYS_TO_DEFAULT = 90
 
 
 def open_schedule(extracts: Extracts, store: Store) -> Table:
-    """The schedule table, which starts as a copy of the installments extract."""
+    """The schedule table, which starts as a copy of the installments extract.
+
+    Each file of the copy holds a range of loans, so that a small batch skips most of them.
+    """
     table = store[SCHEDULE]
     if not table.exists():
-        table.replace(extracts["installments"])
+        rows = extracts["installments"]
+        table.replace(rows if is_small(rows) else rows.repartitionByRange(*KEY))
     return table
 
 

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from rulebatch.bank.deferral import DECISIONS, REQUESTS
 from rulebatch.catalog import AREAS, Query, all_queries, queries_in
 from rulebatch.operators.loads import LoadRefused
 from rulebatch.session import build_session
@@ -56,6 +57,9 @@ def _run(spark: SparkSession, query: Query, options: argparse.Namespace) -> None
     accepted = inspect.signature(query).parameters
     given = {name: value for name, value in _arguments(spark, options).items() if name in accepted}
     result = query(spark, options.source, **given)
+    if options.defer:
+        decisions = Store(spark, options.output)[DECISIONS].read().drop("last")
+        decisions.orderBy("request_id").show(len(options.defer), truncate=False, vertical=True)
     if options.save_result or "output" not in accepted:
         spec = TableSpec(f"reports/{options.name}", result.schema.toDDL().replace(" NOT NULL", ""))
         table = Store(spark, options.output)[spec]
@@ -77,8 +81,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
         arguments["national_ids"] = literal_rows(spark, ids, "national_id bigint")
     if options.defer:
         asked = [(request_id, *request) for request_id, request in enumerate(options.defer, 1)]
-        schema = "request_id bigint, loan_id bigint, n int"
-        arguments["requests"] = literal_rows(spark, asked, schema)
+        arguments["requests"] = literal_rows(spark, asked, REQUESTS)
     return arguments
 
 

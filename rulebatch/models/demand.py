@@ -28,7 +28,7 @@ def forecast_visits(
     age, visits = F.datediff(F.lit(first_day), "visited_on"), F.col("visits")
     history = daily.where(age > 0).withColumn("years_ago", F.ceil(age / YEAR_DAYS))
     (known_days,) = history.agg(F.coalesce(F.max(age), F.lit(0))).first()
-    # Growth compares the last half year with the same weeks a year earlier, as far as they are known.
+    # Growth compares the last half year with the same weeks a year earlier, as far as known.
     span = min(YEAR_DAYS // 2, (known_days - YEAR_DAYS) // 7 * 7)
     levels = history.groupBy("specialty_code").agg(
         F.sum(visits).alias("ever"),

@@ -74,8 +74,8 @@ def lookup(
     only those keys' dimension rows are repeated. Spark's own skew handling isn't enough, as it
     passes over joins that directly follow an aggregation.
 
-    ``keys_from`` is a cheaper frame with the same hot keys, such as the extract behind the facts, or
-    the hot keys themselves if they are known.
+    ``keys_from`` is a cheaper frame with the same hot keys, such as the extract behind the facts,
+    or the hot keys themselves if they are known.
     """
     hot = keys_from if isinstance(keys_from, HotKeys) else None
     values = (facts if hot or keys_from is None else keys_from).select(*keys)
@@ -90,8 +90,9 @@ def lookup(
 def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows that a small batch doesn't name while they are scanned, ahead of any shuffle.
 
-    Beside a large batch all rows stay, so use it only where that gives the same result. If the batch
-    has few values in the first key, files that are sorted by that key are mostly not even read.
+    Beside a large batch all rows stay, so use it only where that gives the same result. If the
+    batch has few values in the first key, files that are sorted by that key are mostly not even
+    read.
     """
     wanted = batch.select(*keys).distinct()
     if not is_small(wanted):

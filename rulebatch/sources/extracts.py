@@ -85,7 +85,7 @@ class Extracts:
         return self.source.removeprefix(CATALOG) if self.source.startswith(CATALOG) else None
 
     def _check_files(self, name: str) -> None:
-        """Spark would read a missing column as null. An unchanged extract is looked at only once."""
+        """Spark would read a missing column as null. An unchanged extract is looked at once."""
         path, files = self._path(name), Files(self.spark, self.source)
         if not files.exists(path):
             return

@@ -87,7 +87,7 @@ class _Version:
 
     @classmethod
     def latest(cls, files: Files, path: str, known: int = 0) -> "_Version":
-        """Numbers have no gaps, so a few probes from a known one find the last without a listing."""
+        """Numbers have no gaps, so a few probes from a known one find the last, with no listing."""
         step = 1
         while step:
             if files.exists(cls.file(path, known + step)):

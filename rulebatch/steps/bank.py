@@ -104,21 +104,18 @@ def request_loan_counts(spark: SparkSession, source: str, as_of: date | None = N
     """For each request on a known loan, how many loans its client asked for last year."""
     extracts = Extracts(spark, source)
     loans = extracts["loans"]
-    counted = lookup(
-        _requests_with_loans(extracts),
-        prior_year_totals(loans, as_of),
-        ["client_id"],
-        "left",
-        spread_by="request_id",
-        keys_from=loans,
-    )
-    return counted.select("request_id", "client_id", "loan_count").fillna({"loan_count": 0})
+    book, totals = loans.dropDuplicates(["loan_id"]), prior_year_totals(loans, as_of)
+    # The count goes to the loans first. Joined the other way, a hot loan would make a hot client.
+    counted = lookup(book, totals, ["client_id"], "left", spread_by="loan_id", keys_from=loans)
+    requests = _requests_with(counted, extracts)
+    return requests.select("request_id", "client_id", "loan_count").fillna({"loan_count": 0})
 
 
 def request_factors(spark: SparkSession, source: str) -> DataFrame:
     """The interest factor of each request on a known loan."""
     factor = DeferralRules().factor(F.col("product_code"), F.col("n"))
-    requests = _requests_with_loans(Extracts(spark, source))
+    extracts = Extracts(spark, source)
+    requests = _requests_with(extracts["loans"].dropDuplicates(["loan_id"]), extracts)
     return requests.select("request_id", "product_code", "n", factor.alias("factor"))
 
 
@@ -140,7 +137,8 @@ def deferred_amounts(spark: SparkSession, source: str, as_of: date | None = None
 @dated
 def new_installments(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The installments that the pending deferrals add."""
-    return added_installments(pending_decisions(Extracts(spark, source), as_of))
+    decisions = materialize(pending_decisions(Extracts(spark, source), as_of))
+    return added_installments(decisions).drop("added_by")
 
 
 @dated
@@ -159,7 +157,7 @@ def schedule_preview(spark: SparkSession, source: str, as_of: date | None = None
     return deferred_schedule(extracts["installments"], decisions)
 
 
-def _requests_with_loans(extracts: Extracts) -> DataFrame:
-    requests, loans = extracts["deferral_requests"], extracts["loans"].dropDuplicates(["loan_id"])
+def _requests_with(loans: DataFrame, extracts: Extracts) -> DataFrame:
+    requests = extracts["deferral_requests"]
     distinct = requests.select("request_id", "loan_id", "n").distinct()
     return lookup(distinct, loans, ["loan_id"], spread_by="request_id", keys_from=requests)

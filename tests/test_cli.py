@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -40,7 +41,7 @@ def test_a_report_is_stored_under_its_name(spark, odd_source, output):
     assert_matches_sql(stored, odd_source, sql_for("patient_fine_lists"))
 
 
-def test_the_bank_jobs_run_for_a_single_client_or_loan(spark, source, output):
+def test_the_bank_jobs_run_for_a_single_client_or_loan(spark, source, output, capsys):
     folder = source(
         code_lists=codes("client_type", {1: "Employed"}),
         bank_clients=[dict(client_id=i, national_id=10 * i, type_code=1) for i in (1, 2)],
@@ -49,6 +50,8 @@ def test_the_bank_jobs_run_for_a_single_client_or_loan(spark, source, output):
     )
     assert run(spark, "loyalty_points", folder, output, "--national-id", "20") == 0
     assert run(spark, "installment_deferral", folder, output, "--defer", "2", "1") == 0
+    printed = capsys.readouterr().out
+    assert re.search(r"prior_year_loans +\| 1.*last_installment_no +\| 2", printed, re.DOTALL)
     store = Store(spark, output)
     assert rows(store.read("client_points"), "client_id") == [(2,)]
     assert rows(store.read("schedule"), "loan_id", "installment_no") == [(1, 1), (2, 1), (2, 2)]

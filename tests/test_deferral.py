@@ -4,12 +4,14 @@ from operator import itemgetter
 
 import pytest
 
-from rulebatch.bank.deferral import DECISIONS, ProductTerms, installment_deferral
+from rulebatch.bank.deferral import DECISIONS, ProductTerms, deferral_notices, installment_deferral
 from rulebatch.bank.replay import deferral_replay
 from rulebatch.sources.tables import Store
+from rulebatch.streaming.bank import stream_deferral_requests
+from rulebatch.streaming.runner import Pace
 from tests.brute_force import defer_one_by_one
 from tests.odd_extracts import odd_tables
-from tests.support import by_key, in_order, rows, write_extracts
+from tests.support import by_key, deliver, in_order, rows, write_extracts
 
 AMOUNT, DUE = Decimal(105_555), date(2028, 12, 1)
 JANUARY, FEBRUARY, MARCH = (date(2029, month, 1) for month in (1, 2, 3))
@@ -85,3 +87,52 @@ def test_terms_that_the_schedule_cannot_hold_are_refused(factor):
 def test_replay_equals_applying_the_requests_one_by_one(spread_spark, odd_source):
     changed, _ = defer_one_by_one(odd_tables(), itemgetter("requested_at", "request_id"))
     assert rows(deferral_replay(spread_spark, odd_source)) == in_order(changed)
+
+
+def small_bank(loan_ids, amount=AMOUNT):
+    """Made-up clients with one loan of last year each, at 2% a deferral."""
+    return dict(
+        bank_clients=[dict(client_id=i, paternal_surname=" Rojas") for i in loan_ids],
+        loans=[
+            dict(loan_id=i, client_id=i, product_code=3, requested_on=date(2024, 5, 5))
+            for i in loan_ids
+        ],
+        installments=[
+            dict(loan_id=i, installment_no=36, due_on=DUE, amount=amount) for i in loan_ids
+        ],
+    )
+
+
+def request(request_id, loan_id, n):
+    return dict(request_id=request_id, loan_id=loan_id, n=n, requested_at=datetime(2025, 1, 1))
+
+
+def test_the_notice_of_a_single_deferral(spark, source, output):
+    notice = deferral_notices(spark, source(**small_bank([4, 5])), output, requests=(5, 2))
+    assert rows(notice) == [(1, 5, 5, "  Rojas", 1, 3, AMOUNT, Decimal("1.02"), FEBRUARY, 38)]
+    assert Store(spark, output).read("schedule").count() == 4
+
+
+def test_an_absurd_length_stops_no_other_request(spark, source, output):
+    asked = [request(1, 1, 2**31 - 1), request(2, 2, 10**8), request(3, 3, 25_001)]
+    folder = source(**small_bank([1, 2, 3]), deferral_requests=asked)
+    expected = [(3, number) for number in range(37, 25_038)]
+    for job, report in (installment_deferral, "deferral"), (deferral_replay, "replay"):
+        added = job(spark, folder, output).where("installment_no > 36")
+        assert rows(added, "loan_id", "installment_no") == expected
+        outcomes = by_key(Store(spark, output).read(f"{report}_decisions"), "request_id", "outcome")
+        assert outcomes == {1: "out_of_range", 2: "out_of_range", 3: "extended"}
+
+
+def test_amounts_that_outgrow_their_type_are_reported(spark, source, output, caplog):
+    # Two per cent on top of this fits once, but not twice.
+    folder = source(**small_bank([1], Decimal("970e12")), deferral_requests=[request(1, 1, 1)])
+    for request_id in (2, 3):
+        deliver(folder, "deferral_requests", [request(request_id, 1, 1)])
+    replayed = deferral_replay(spark, folder, output)
+    stream_deferral_requests(spark, folder, output, pace=Pace(files_per_batch=1))
+    assert rows(replayed, "added_by", "amount") == [(1, Decimal("989.4e12")), (2, None), (3, None)]
+    for table in ("replay_decisions", "deferral_answers"):
+        problems = by_key(Store(spark, output).read(table), "request_id", "problem")
+        assert problems == {1: None, 2: "amount_overflow", 3: "amount_overflow"}
+    assert "'amount_overflow': 2" in caplog.text

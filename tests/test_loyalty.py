@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from rulebatch.bank import loyalty
 from rulebatch.sources.tables import Store
-from tests.support import by_key, codes, frame, physical_plan, rows
+from tests.support import by_key, codes, deliver, frame, physical_plan, rows
 
 EMPLOYED, INDEPENDENT = 1, 2
 JUNE = datetime(2024, 6, 1)
@@ -106,6 +106,20 @@ def test_a_late_loan_lifts_the_rate_of_earlier_ones_once(spark, source, output):
     assert rows(again, "points", "action") == [*[(1300, "unchanged")] * 2, (15_000, "unchanged")]
 
 
+def test_the_merge_corrects_the_table_that_the_award_filled(spark, source, output):
+    loans = [loan(1, 1, 500_000), loan(2, 2, 100_000), loan(3, 1, 200_000, date(2023, 6, 1))]
+    clients = [client(1, EMPLOYED), client(2, EMPLOYED)]
+    folder = source(code_lists=TYPES, bank_clients=clients, loans=loans)
+    for year in (2024, 2025, 2025):
+        loyalty.loyalty_points(spark, folder, output, date(year, 1, 1))
+    deliver(folder, "loans", [loan(4, 1, 500_000, recorded_at=datetime(2025, 2, 1))])
+    merged = loyalty.client_points_late_merge(spark, folder, output)
+    assert rows(merged, "points", "points_before") == [(1200, 1200), (12_000, 6000)]
+    stored = Store(spark, output).read("client_points")
+    expected = [(1, 2023, 2400), (1, 2024, 12_000), (2, 2024, 1200)]
+    assert rows(stored, "client_id", "loan_year", "points") == expected
+
+
 def test_backfill_can_be_rerun_and_read_by_year(spark, odd_source, output):
     first = rows(loyalty.loyalty_points_backfill(spark, odd_source, output))
     loyalty.loyalty_points_backfill(spark, odd_source, output)

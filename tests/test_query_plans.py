@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from rulebatch.bank.deferral import pending_decisions
+from rulebatch.bank.deferral import REQUESTS, deferral_decisions, pending_decisions
 from rulebatch.bank.loyalty import prior_year_points
 from rulebatch.bank.loyalty_reports import top_point_earners
 from rulebatch.clinic.fines import billed_visits, prior_year_fines
 from rulebatch.clinic.roster import prior_year_postings
 from rulebatch.sources.extracts import Extracts
+from rulebatch.sources.scratch import literal_rows
+from rulebatch.steps.bank import request_loan_counts
 from tests.support import AS_OF, physical_plan
 
 
@@ -58,3 +60,31 @@ def test_bills_and_visits_are_shuffled_once_each(extracts):
 
 def test_leaders_are_cut_before_the_shuffle(spread_spark, odd_source):
     assert "row_number(), 20, Partial" in physical_plan(top_point_earners(spread_spark, odd_source))
+
+
+def test_requests_on_a_hot_loan_are_never_dealt_by_a_bare_key(spread_spark, source):
+    requests = [dict(request_id=i, loan_id=i if i % 3 else 0) for i in range(900)]
+    loans = [dict(loan_id=i, client_id=i) for i in range(900)]
+    plan = physical_plan(
+        request_loan_counts(spread_spark, source(deferral_requests=requests, loans=loans))
+    )
+    keys = re.findall(r"Exchange\nInput.*request_id.*\nArguments: hashpartitioning(.*)", plan)
+    assert keys and all("request_id" in key or "_salt" in key for key in keys)
+
+
+def test_a_single_deferral_reads_only_its_loan_and_client(spark, source):
+    session, ids = spark.newSession(), range(3000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")
+    extracts = Extracts(
+        session,
+        source(
+            bank_clients=[dict(client_id=-i) for i in ids],
+            loans=[dict(loan_id=i, client_id=-i) for i in ids],
+            installments=[dict(loan_id=i, installment_no=1) for i in ids],
+        ),
+    )
+    book = (extracts[name] for name in ("installments", "loans", "bank_clients"))
+    request = literal_rows(session, [(1, 7, 1)], REQUESTS)
+    pushed = re.findall("PushedFilters.*", physical_plan(deferral_decisions(*book, request, AS_OF)))
+    assert sum("EqualTo(client_id,-7)" in filters for filters in pushed) >= 3
+    assert any("EqualTo(loan_id,7)" in filters for filters in pushed)
