@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.bank.deferral import DeferralRules, deferrable_loans, is_granted, is_skipped
+from rulebatch.bank.deferral import DeferralRules, deferrable_loans, is_granted, stage_decisions
 from rulebatch.bank.loan_files import LINE_TABLES, stage_lines
 from rulebatch.bank.loyalty import LoyaltyRules, with_points, yearly_totals
 from rulebatch.bank.postings import apply_postings
 from rulebatch.bank.replay import decisions_in_order, with_loan_position
 from rulebatch.bank.schedule import COLUMNS, open_schedule
-from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import total
 from rulebatch.operators.joins import narrowed
 from rulebatch.operators.keyed import union_all
@@ -21,17 +20,20 @@ from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 from rulebatch.streaming.runner import Pace, add_once, run_stream
-from rulebatch.streaming.state import accumulated, first_arrivals
+from rulebatch.streaming.state import accumulated, first_arrivals, seen_keys, unseen
 
 RUNNING_POINTS = TableSpec(
     "running_points",
     "client_id bigint, loan_year int, loan_count bigint, total_requested bigint, points bigint",
     keys=("client_id", "loan_year"),
+    sort_by=("client_id",),
 )
+SEEN_LOANS = seen_keys("loans", loan_id="bigint")
 DEFERRAL_ANSWERS = TableSpec(
     "deferral_answers",
     "request_id bigint, loan_id bigint, outcome string, last_installment_no int, "
-    "last_due_on date, last_amount decimal(18,3)",
+    "last_due_on date, last_amount decimal(18,3), problem string",
+    sort_by=("loan_id",),
 )
 FILE_TOTALS = TableSpec(
     "loan_file_totals",
@@ -52,13 +54,15 @@ def stream_loyalty_points(
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[RUNNING_POINTS]
 
-    def upsert_points(new_loans: DataFrame, stamp: Stamp) -> None:
-        clients, types = extracts["bank_clients"], extracts.codes("client_type")
-        totals = accumulated(table, materialize(yearly_totals(new_loans), spark))
-        add_once(table, with_points(totals, clients, types, rules), stamp)
+    def upsert_points(batch: DataFrame, stamp: Stamp) -> None:
+        if (new_loans := first_arrivals(batch, store[SEEN_LOANS], stamp)) is None:
+            return
+        clients = narrowed(extracts["bank_clients"], new_loans, ["client_id"])
+        totals = accumulated(table, yearly_totals(new_loans))
+        add_once(table, with_points(totals, clients, extracts.codes("client_type"), rules), stamp)
 
     loans = extracts.stream("loans", pace.files_per_batch).drop("product_code", "recorded_at")
-    run_stream("loyalty_points", first_arrivals(loans), store, upsert_points, pace, "update")
+    run_stream("loyalty_points", loans, store, upsert_points, pace)
     return table.read()
 
 
@@ -83,19 +87,16 @@ def answer_requests(
     fields = ("installment_no", "due_on", "amount")
     answer = F.max(F.struct(*(F.col(f"last_{name}").alias(name) for name in fields)))
     original = F.struct(*(F.col("last")[name].alias(name) for name in fields))
-    latest = answered.where(is_granted()).groupBy("loan_id").agg(answer.alias("answer"))
+    latest = (
+        answered.where(is_granted())
+        .groupBy("loan_id")
+        .agg(answer.alias("answer"), F.max("problem").alias("earlier_problem"))
+    )
     last = F.coalesce("answer", original)
     standing = loans.join(latest, "loan_id", "left").withColumn("last", last)
     decisions = decisions_in_order(requests, standing.drop("answer"), ["request_id"], rules)
-    months = F.col("months_so_far")
-    position = {
-        "last_installment_no": F.col("last.installment_no") + months,
-        "last_due_on": step_months(F.col("last.due_on"), months),
-        "last_amount": F.col("new_amount"),
-    }
-    return with_loan_position(decisions, rules).withColumns(
-        {name: F.when(~is_skipped(), value) for name, value in position.items()}
-    )
+    problem = F.coalesce("problem", F.when(is_granted(), F.col("earlier_problem")))
+    return with_loan_position(decisions, rules).withColumn("problem", problem)
 
 
 @dated
@@ -109,7 +110,8 @@ def stream_deferral_requests(
 ) -> DataFrame:
     """Answer deferral requests as they arrive, each building on its loan's earlier deferrals.
 
-    ``deferral_answers`` is also the stream's memory, so answers and memory can never disagree.
+    ``deferral_answers`` is also the stream's memory, so answers and memory can never disagree. Its
+    column ``problem`` marks the answers whose amount is null because it has outgrown its type.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
     answers = store[DEFERRAL_ANSWERS]
@@ -117,14 +119,14 @@ def stream_deferral_requests(
     loans = materialize(deferrable_loans(*(extracts[name] for name in names), as_of))
 
     def append_answers(requests: DataFrame, stamp: Stamp) -> None:
-        answered, named = (narrowed(r, requests, ["loan_id"]) for r in (answers.read(), loans))
-        seen = narrowed(answers.read(), requests, ["request_id"])
-        new = requests.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
-        add_once(answers, answer_requests(new, answered, named, rules), stamp)
+        if (new := unseen(spark, requests, answers.read(), ["request_id"])) is None:
+            return
+        answered, named = (narrowed(rows, new, ["loan_id"]) for rows in (answers.read(), loans))
+        answers.add(stage_decisions(answers, answer_requests(new, answered, named, rules)), stamp)
 
     requests = extracts.stream("deferral_requests", pace.files_per_batch).drop("reason")
     run_stream("deferral_requests", requests, store, append_answers, pace)
-    return answers.read()
+    return answers.read().drop("problem")
 
 
 def stream_loan_file_intake(

@@ -1,38 +1,51 @@
 """The clinic's streams. Each returns its table as stored once the stream has ended."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.clinic.fines import FineRules, finable_bills, paid_late, with_fine
+from rulebatch.clinic.fines import FineRules, paid_late, patient_bills, with_fine
 from rulebatch.clinic.visits import recorded_late
-from rulebatch.functions.rows import as_rows
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import HotKeys, is_small, narrowed
 from rulebatch.operators.keyed import latest_per_key, union_all
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.scratch import materialize
-from rulebatch.sources.tables import Stamp, Store, TableSpec
+from rulebatch.sources.scratch import materialize, materialize_measured
+from rulebatch.sources.tables import Notes, Stamp, Store, TableSpec
 from rulebatch.streaming.runner import Pace, add_once, run_stream
-from rulebatch.streaming.state import accumulated, first_arrivals
+from rulebatch.streaming.state import accumulated, first_arrivals, seen_keys, unseen
+
+log = logging.getLogger(__name__)
 
 RUNNING_FINES = TableSpec(
     "running_fines",
     "visit_id bigint, national_id bigint, paid_on date, days_late int, fine decimal(18,2)",
+    sort_by=("visit_id",),
 )
 UNIT_DAYS = TableSpec(
     "unit_daily_visits",
     "unit_code int, visited_on date, visit_count bigint, active_doctors bigint, "
     "recorded_late bigint",
-    keys=("unit_code", "visited_on"),
+    keys=("visited_on", "unit_code"),
 )
+SEEN_VISITS = seen_keys("visits", visit_id="bigint")
+SEEN_WORKDAYS = seen_keys("workdays", visited_on="date", doctor_id="bigint")
 VISIT_VERDICTS = TableSpec(
     "visit_payment_verdicts",
     "visit_id bigint, patient_id bigint, status string, paid_on date, matched boolean",
     keys=("visit_id",),
     precedence="matched",
+    sort_by=("visit_id",),
+)
+LATE_ARRIVALS = TableSpec(
+    "unmatched_late_arrivals",
+    "feed string, visit_id bigint, recorded_at timestamp_ntz, due_on date, paid_on date, "
+    "reason string",
+    keys=("feed", "visit_id"),
 )
+_FEEDS = ("visits", "payments")
 
 
 @dated
@@ -44,16 +57,28 @@ def stream_late_payment_fines(
     pace: Pace = Pace(),
     rules: FineRules = FineRules(),
 ) -> DataFrame:
-    """Fine late payments as they arrive, appending each once to ``running_fines``."""
+    """Fine late payments as they arrive, appending each once to ``running_fines``.
+
+    That table is also the stream's memory: a payment is new if its visit has no fine yet.
+    """
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[RUNNING_FINES]
+    patient_ids = extracts["visits"].select(F.col("patient_id").alias("national_id"))
+    hot_patients = HotKeys.of(patient_ids, ["national_id"])
 
     def append_fines(payments: DataFrame, stamp: Stamp) -> None:
-        bills = finable_bills(extracts, materialize(payments, spark))
+        if (new := unseen(spark, payments, table.read(), ["visit_id"])) is None:
+            return
+        visits, patients = extracts["visits"], extracts["patients"]
+        if is_small(new) and not is_small(visits):
+            visits = materialize(narrowed(visits, new, ["visit_id"]))
+            named = visits.withColumnRenamed("patient_id", "national_id")
+            patients = narrowed(patients, named, ["national_id"])
+        bills = patient_bills(new, visits, patients, extracts.codes("specialty"), hot_patients)
         add_once(table, with_fine(bills, F.col("paid_on"), as_of, rules), stamp)
 
     late = extracts.stream("payments", pace.files_per_batch).where(paid_late()).drop("recorded_at")
-    run_stream("late_payment_fines", first_arrivals(late), store, append_fines, pace, "update")
+    run_stream("late_payment_fines", late, store, append_fines, pace)
     return table.read()
 
 
@@ -62,32 +87,34 @@ def stream_unit_daily_visits(
 ) -> DataFrame:
     """Keep the visits per unit and day current in ``unit_daily_visits``, however late they come.
 
-    A stream can't count distinct values. So each visit announces two facts, itself and that its
-    doctor worked that day, and only the first announcement of each fact is counted.
+    Distinct counts don't add up over batches. So a doctor counts for a day only in the batch that
+    first shows them at work on it.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[UNIT_DAYS]
 
-    def upsert_days(new_facts: DataFrame, stamp: Stamp) -> None:
-        per_unit = new_facts.groupBy(*UNIT_DAYS.keys).agg(
+    def upsert_days(batch: DataFrame, stamp: Stamp) -> None:
+        if (visits := first_arrivals(batch, store[SEEN_VISITS], stamp)) is None:
+            return
+        at_work = visits.select("visited_on", "doctor_id").dropna()
+        workdays = first_arrivals(at_work, store[SEEN_WORKDAYS], stamp)
+        facts = visits if workdays is None else union_all([visits, workdays])
+        per_doctor = facts.groupBy("doctor_id", "visited_on").agg(
             F.count("visit_id").alias("visit_count"),
-            F.count_if(F.isnull("visit_id") & F.isnotnull("doctor_id")).alias("active_doctors"),
+            F.count_if(F.isnull("visit_id")).alias("active_doctors"),
             F.count_if("late").alias("recorded_late"),
         )
-        add_once(table, accumulated(table, materialize(per_unit, spark)), stamp)
-
-    visits = lookup(
-        extracts.stream("visits", pace.files_per_batch).dropna(subset="visited_on"),
-        extracts["doctors"].select(F.col("national_id").alias("doctor_id"), "unit_code"),
-        ["doctor_id"],
-        "left",
-        spread_by="visit_id",
-        keys_from=extracts["visits"],
-    )
-    nothing = F.lit(None)
-    fact = as_rows(("visit_id", recorded_late()), (nothing, nothing)).alias("visit_id", "late")
-    facts = first_arrivals(visits.select(*UNIT_DAYS.keys, "doctor_id", fact))
-    run_stream("unit_daily_visits", facts, store, upsert_days, pace, "update")
+        units = extracts["doctors"].select(F.col("national_id").alias("doctor_id"), "unit_code")
+        per_unit = (
+            per_doctor.join(narrowed(units, visits, ["doctor_id"]), "doctor_id", "left")
+            .groupBy(*UNIT_DAYS.keys)
+            .agg(*(F.sum(name).alias(name) for name in per_doctor.columns[2:]))
+        )
+        add_once(table, accumulated(table, per_unit), stamp)
+
+    visits = extracts.stream("visits", pace.files_per_batch).dropna(subset="visited_on")
+    visits = visits.select("visit_id", "doctor_id", "visited_on", recorded_late().alias("late"))
+    run_stream("unit_daily_visits", visits, store, upsert_days, pace)
     return table.read()
 
 
@@ -107,7 +134,8 @@ def stream_visit_payment_match(
     The two meet in sliding windows that overlap by more than ``match_days``. That takes one
     aggregate, which absorbs repeats before the shuffle and costs far less state than a join. Both
     streams must come in ``recorded_at`` order, give or take ``disorder_days``, and a window is
-    forgotten once both have passed its end.
+    forgotten once both have passed its end. A row that comes later than that may have missed its
+    partner. Unless its visit has a match, it is kept in ``unmatched_late_arrivals`` for review.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[VISIT_VERDICTS]
@@ -117,11 +145,16 @@ def stream_visit_payment_match(
         events = rows.select("visit_id", _event_time(clock).alias("instant"), clock, *columns)
         return events.withWatermark("instant", f"{disorder_days} days")
 
-    def store_verdicts(events: DataFrame, stamp: Stamp) -> None:
-        flagged = events.withColumn("matched", F.isnotnull("paid_on"))
+    def store_verdicts(batch: DataFrame, stamp: Stamp) -> None:
+        feed, instant = F.col("feed"), F.unix_seconds(_event_time("recorded_at"))
+        newest = F.struct(*(F.max(F.when(feed == name, instant)).alias(name) for name in _FEEDS))
+        # Reading the batch is also what makes Spark save its state, so it is read even in a replay.
+        news, newest = materialize_measured(batch, newest, spark)
+        flagged = news.where(~feed.eqNullSafe("payments")).withColumn("matched", feed.isNull())
         status = F.when(~F.col("matched"), "no_payment").when(paid_late(), "late")
-        verdicts = latest_per_key(flagged, ["visit_id"], ["matched"])
+        verdicts = latest_per_key(flagged.drop("feed"), ["visit_id"], ["matched"])
         add_once(table, verdicts.withColumn("status", status.otherwise("on_time")), stamp)
+        _quarantine_late(store, news, newest.asDict(), timedelta(days=disorder_days), stamp)
 
     visits = timed("visits", "visit_at", "patient_id")
     paid = timed("payments", "payment_at", "due_on", "paid_on").dropna(subset="paid_on")
@@ -134,11 +167,37 @@ def stream_visit_payment_match(
         .where(F.abs(F.col("payment_at") - F.col("visit_at")) <= timedelta(days=match_days))
         .select("visit_id", "patient_id", "due_on", "paid_on")
     )
-    news = union_all([matches, visits.select("visit_id", "patient_id")])
+    arrivals = (
+        rows.drop("instant").withColumnRenamed(clock, "recorded_at").withColumn("feed", F.lit(feed))
+        for rows, clock, feed in zip((visits, paid), ("visit_at", "payment_at"), _FEEDS)
+    )
+    news = union_all([matches, *arrivals])
     run_stream("visit_payment_match", news, store, store_verdicts, pace, "update")
     return table.read().drop("matched")
 
 
+def _quarantine_late(
+    store: Store, news: DataFrame, newest: Notes, disorder: timedelta, stamp: Stamp
+) -> None:
+    """Keep the unmatched rows that lag behind their feed. The table notes how far each feed is."""
+    table = store[LATE_ARRIVALS]
+    if table.has(stamp):
+        return
+    reached = table.notes()
+    now = {feed: max(reached.get(feed, 0), newest[feed] or 0) for feed in _FEEDS}
+    if not (reached and any(newest.values())):
+        table.publish({}, stamp=stamp, notes=now)
+        return
+    feed_time = F.coalesce(*(F.when(F.col("feed") == feed, reached[feed]) for feed in _FEEDS))
+    lag = feed_time - F.unix_seconds(_event_time("recorded_at"))
+    late = news.where(lag > disorder.total_seconds()).dropDuplicates([*LATE_ARRIVALS.keys])
+    matched = narrowed(store[VISIT_VERDICTS].read(), late, ["visit_id"]).where("matched")
+    unmatched = late.join(matched, "visit_id", "left_anti")
+    load = table.add(unmatched.withColumn("reason", F.lit("out_of_order")), stamp, now)
+    if load.measures["rows"]:
+        log.warning("%s rows were too far out of order to be matched", load.measures["rows"])
+
+
 def _event_time(clock: str) -> Column:
     """A wall-clock time in the form that a watermark needs, without daylight-saving jumps.
 

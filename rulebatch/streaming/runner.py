@@ -4,7 +4,6 @@ Spark's checkpoint replays the unfinished batch after a stop. A table publishes
 together with its rows, and so knows whether it still needs the replay.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,8 +11,6 @@ from pyspark.sql import DataFrame
 
 from rulebatch.sources.tables import Load, Stamp, Store, Table
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -47,16 +44,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%s got rows that were too far out of order to be matched", name)
 
 
 def add_once(table: Table, rows: DataFrame | Load, stamp: Stamp) -> None:
-    """Add a batch's rows, unless they were added before a stop.
-
-    They are computed either way, because Spark saves a batch's state while it is being read.
-    """
-    load = rows if isinstance(rows, Load) else table.stage(rows)
-    if load.measures["rows"] and not table.has(stamp):
-        table.add(load, stamp)
+    """Add a batch's rows, unless they were added before a stop."""
+    if not table.has(stamp):
+        table.add(rows, stamp)

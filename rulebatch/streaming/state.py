@@ -1,32 +1,55 @@
 """What streams remember: the rows that they have seen, and their totals so far."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulebatch.operators.joins import narrowed
 from rulebatch.operators.keyed import join_null_safe
-from rulebatch.sources.tables import Table
+from rulebatch.sources.scratch import materialize, materialize_measured
+from rulebatch.sources.tables import Stamp, Table, TableSpec
+from rulebatch.streaming.runner import add_once
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives. Needs update mode.
+def unseen(
+    spark: SparkSession, batch: DataFrame, seen: DataFrame, keys: Sequence[str]
+) -> DataFrame | None:
+    """One stored row for each key of the batch that ``seen`` lacks, or None if there is none.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
-    before the shuffle. It remembers the time of the row's first batch, which Spark fixes for a
-    batch and keeps for its replay. A repeat may come at any time, so there is no watermark.
+    Copies are merged before the shuffle, whereas a stream's own ``dropDuplicates`` sends them all
+    to one task. A repeat may come at any time, so nothing is ever forgotten.
     """
-    batch_time = F.current_timestamp()
-    timed = rows.withColumn("_seen", batch_time)
-    seen = timed.groupBy(*rows.columns).agg(F.min("_seen").alias("_first_seen"))
-    return seen.where(F.col("_first_seen") == batch_time).drop("_first_seen")
+    new = batch.dropDuplicates([*keys]).join(narrowed(seen, batch, keys), [*keys], "left_anti")
+    stored, count = materialize_measured(new, F.count("*"), spark)
+    return stored if count else None
+
+
+def seen_keys(name: str, **types: str) -> TableSpec:
+    """The table in which ``first_arrivals`` notes the batch that brought each key."""
+    columns = "".join(f"{key} {data_type}, " for key, data_type in types.items())
+    return TableSpec(f"_seen/{name}", f"{columns}batch bigint", sort_by=tuple(types))
+
+
+def first_arrivals(batch: DataFrame, seen: Table, stamp: Stamp) -> DataFrame | None:
+    """The rows whose key no earlier batch had, as ``unseen``. A replayed batch gets the same."""
+    earlier = seen.read().where(F.col("batch") < stamp.batch)
+    new = unseen(seen.spark, batch, earlier, seen.spec.sort_by)
+    if new is not None:
+        add_once(seen, new.withColumn("batch", F.lit(stamp.batch)), stamp)
+    return new
 
 
 def accumulated(table: Table, increments: DataFrame) -> DataFrame:
     """The new totals of the keys in ``increments``: what the table holds, plus the increment.
 
-    ``increments`` has the table's keys and columns to sum, and is read twice.
+    ``increments`` has the table's keys, the first of them never null, and columns to sum.
     """
+    if not table.exists():
+        return increments
+    increments = materialize(increments)
     keys = table.spec.keys
-    stored = table.read().select(*increments.columns)
+    stored = narrowed(table.read(), increments, keys[:1]).select(*increments.columns)
     so_far = join_null_safe(stored, increments.select(*keys), keys, "left_semi")
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
     return so_far.unionByName(increments).groupBy(*keys).agg(*sums)

@@ -1,16 +1,20 @@
 """A stream's result doesn't depend on batch boundaries, stops or the time at which files arrive."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 from operator import itemgetter
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from rulebatch.bank.loan_files import LINE_TABLES
 from rulebatch.bank.postings import UNMATCHED_POSTINGS
+from rulebatch.operators.joins import HotKeys
 from rulebatch.operators.keyed import union_all
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
@@ -19,7 +23,7 @@ from rulebatch.streaming.runner import Pace
 from tests.brute_force import defer_one_by_one
 from tests.odd_extracts import odd_tables
 from tests.stops import run_through_stops
-from tests.support import assert_matches_sql, deliver, in_order, rows
+from tests.support import assert_matches_sql, by_key, deliver, duck, in_order, rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -64,6 +68,60 @@ def test_rows_may_come_in_any_order(interrupted, odd_source, stream, feed):
     assert_matches_sql(result, odd_source, sql_for(stream.__name__))
 
 
+@pytest.mark.parametrize(
+    ("stream", "feed"),
+    [
+        (bank.stream_loyalty_points, "loans"),
+        (clinic.stream_late_payment_fines, "payments"),
+        (clinic.stream_unit_daily_visits, "visits"),
+    ],
+)
+def test_repeats_count_once_after_the_clock_has_gone_back(spark, source, output, stream, feed):
+    folder = source(**odd_tables())
+    first = rows(stream(spark, folder, output))
+    (offsets,) = Path(output).glob("_checkpoints/*/offsets/0")
+    tomorrow = f'"batchTimestampMs":{round(1000 * time.time()) + 86_400_000}'
+    offsets.write_text(re.sub(r'"batchTimestampMs":\d+', tomorrow, offsets.read_text()))
+    offsets.with_name(".0.crc").unlink()
+    deliver(folder, feed, odd_tables()[feed])
+    assert rows(stream(spark, folder, output)) == first
+
+
+def test_hot_patients_are_found_once_and_repeated_fines_cost_no_join(spread_spark, source, output):
+    first, *later = shuffled("payments")
+    folder = source(**{**odd_tables(), "payments": first})
+    with duck(folder) as connection:
+        fined = {row[0] for row in connection.sql(sql_for("stream_late_payment_fines")).fetchall()}
+    for payments in [*later, [payment for payment in first if payment["visit_id"] in fined]]:
+        assert payments
+        deliver(folder, "payments", payments)
+    with (
+        patch.object(HotKeys, "of", wraps=HotKeys.of) as searches,
+        patch.object(clinic, "patient_bills", wraps=clinic.patient_bills) as joins,
+    ):
+        clinic.stream_late_payment_fines(spread_spark, folder, output, pace=FILE_BY_FILE)
+
+    def on_these_visits(calls, argument):
+        return sum(f"{folder}/" in str(call.args[argument].inputFiles()) for call in calls)
+
+    assert on_these_visits(searches.call_args_list, 0) == 1
+    assert on_these_visits(joins.call_args_list, 1) == 3
+
+
+def test_a_payment_whose_visit_is_forgotten_is_kept_for_review(spark, source, output):
+    start, end = datetime(2024, 1, 1), datetime(2025, 1, 1)
+    moments = {1: start, 2: start, 3: end}
+    paid = {i: dict(visit_id=i, paid_on=at.date(), recorded_at=at) for i, at in moments.items()}
+    visits = [dict(visit_id=i, recorded_at=at) for i, at in moments.items()]
+    folder = source(visits=visits, payments=[paid[2], paid[3]])
+    clinic.stream_visit_payment_match(spark, folder, output)
+    deliver(folder, "payments", [paid[1], paid[1], paid[2]])
+    verdicts = clinic.stream_visit_payment_match(spark, folder, output)
+    assert by_key(verdicts, "visit_id", "status") == {1: "no_payment", 2: "on_time", 3: "on_time"}
+    kept = Store(spark, output)[clinic.LATE_ARRIVALS].read()
+    assert rows(kept) == [("payments", 1, start, None, start.date(), "out_of_order")]
+
+
 def test_postings_are_applied_or_quarantined_once(spark, interrupted, odd_source, output):
     feed = shuffled("installment_postings")
     schedule = interrupted(bank.stream_installment_postings, installment_postings=feed)
