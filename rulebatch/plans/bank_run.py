@@ -1,64 +1,93 @@
-"""Both bank jobs under one process date, each applied exactly once."""
+"""The bank's jobs under one process date, each applied exactly once."""
 
-from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.bank.deferral import DeferralRules, installment_deferral
-from rulebatch.bank.loyalty import CLIENT_POINTS, LoyaltyRules, loyalty_points
+from rulebatch.bank.arrears import arrears_by_loan
+from rulebatch.bank.deferral import REQUESTS, DeferralRules, apply_deferrals
+from rulebatch.bank.loan_files import LOAN_BOOK, merge_loan_files
+from rulebatch.bank.loyalty import CLIENT_POINTS, LoyaltyRules, client_points
+from rulebatch.bank.postings import apply_postings
 from rulebatch.bank.schedule import SCHEDULE, open_schedule
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.operators.keyed import union_all
-from rulebatch.process_date import dated
+from rulebatch.plans.runs import open_run
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 
+# The requests that runs have taken on, so that no later run applies them again.
+TAKEN_REQUESTS = TableSpec("taken_requests", f"{REQUESTS}, as_of date", sort_by=("request_id",))
 
-class _Job(NamedTuple):
-    run: Callable[..., DataFrame]
-    target: TableSpec
-    value_column: str
-    # The part of the process date for which the job may run only once, as a date format.
-    once_per: str
+# By job, its table and the column that holds its result.
+TARGETS = {
+    "loyalty_points": (CLIENT_POINTS, "points"),
+    "installment_deferral": (SCHEDULE, "amount"),
+}
 
-    def stamp(self, as_of: date) -> Stamp:
-        return Stamp(f"{self.run.__name__} {as_of:{self.once_per}}")
 
-    def size_note(self, as_of: date) -> str:
-        return f"rows before {self.stamp(as_of).writer}"
+class Size(NamedTuple):
+    """The rows of a job's table, and those among them without a result."""
 
+    rows: int
+    null_values: int
 
-_JOBS = (
-    _Job(loyalty_points, CLIENT_POINTS, "points", once_per="%Y"),
-    _Job(installment_deferral, SCHEDULE, "amount", once_per="%Y-%m-%d"),
-)
 
-
-def bank_jobs(
-    extracts: Extracts,
-    store: Store,
-    as_of: date,
-    loyalty_rules: LoyaltyRules = LoyaltyRules(),
-    deferral_rules: DeferralRules = DeferralRules(),
-) -> Iterator[str]:
-    """Run the jobs that haven't finished for this date, yielding each name once it has.
+@dataclass(frozen=True)
+class BankRun:
+    """The two jobs of one date. Each does nothing if it has been done.
 
     A job is recorded as finished by the same step that publishes its rows. Wherever a stop falls,
     a job has therefore either happened or left no trace in its table.
     """
-    open_schedule(extracts, store)
-    for job, rules in zip(_JOBS, (loyalty_rules, deferral_rules), strict=True):
-        table, stamp = store[job.target], job.stamp(as_of)
+
+    extracts: Extracts
+    store: Store
+    as_of: date
+    loyalty_rules: LoyaltyRules = LoyaltyRules()
+    deferral_rules: DeferralRules = DeferralRules()
+
+    def award_points(self, loans: DataFrame) -> None:
+        """Award last year's points, once a year."""
+        self._note_size("loyalty_points")
+        table, stamp = self.store[CLIENT_POINTS], Stamp(f"loyalty_points {self.as_of.year}")
         if not table.has(stamp):
-            table.note({job.size_note(as_of): table.read().count()})
-            job.run(extracts.spark, extracts.source, store.folder, as_of, rules=rules, stamp=stamp)
-            yield job.run.__name__
+            clients, types = self.extracts["bank_clients"], self.extracts.codes("client_type")
+            table.add(client_points(clients, types, loans, self.as_of, self.loyalty_rules), stamp)
+
+    def defer(self, loans: DataFrame) -> None:
+        """Apply the requests that no earlier run has taken on, once a day."""
+        schedule, taken = open_schedule(self.extracts, self.store), self.store[TAKEN_REQUESTS]
+        self._note_size("installment_deferral")
+        stamp = Stamp(f"installment_deferral {self.as_of}")
+        if not taken.has(stamp):
+            requests = self.extracts["deferral_requests"].dropDuplicates(["request_id"])
+            new = requests.join(taken.read(), "request_id", "left_anti")
+            taken.add(new.withColumn("as_of", F.lit(self.as_of)), stamp)
+        if not schedule.has(stamp):
+            requests = taken.read().where(F.col("as_of") == self.as_of)
+            clients, rules = self.extracts["bank_clients"], self.deferral_rules
+            apply_deferrals(self.store, loans, clients, requests, self.as_of, rules, stamp)
+
+    def size(self, job: str) -> Size:
+        """The size of a job's table as it is stored now."""
+        target, column = TARGETS[job]
+        stored = self.store[target].read()
+        return Size(*stored.agg(F.count("*"), F.count_if(F.isnull(column))).first())
+
+    def size_before(self, job: str) -> Size:
+        """The size of a job's table when this date first came to the job."""
+        return Size(*self.store[TARGETS[job][0]].notes()["size_before"])
+
+    def _note_size(self, job: str) -> None:
+        table = self.store[TARGETS[job][0]]
+        if table.notes().get("as_of") != self.as_of.isoformat():
+            table.note({"as_of": self.as_of.isoformat(), "size_before": list(self.size(job))})
 
 
-@dated
 def run_bank(
     spark: SparkSession,
     source: str,
@@ -69,20 +98,79 @@ def run_bank(
 ) -> DataFrame:
     """Run or resume the points and deferral jobs, and summarise their stored tables.
 
-    Points are awarded once a year and requests are applied once per date, so resume a stopped run
-    with the date that it had.
+    A stopped run is finished under its own date. Points are awarded once a year and a request is
+    applied once, however often and on whichever day the run is started.
+    """
+    extracts, store = Extracts(spark, source), Store(spark, output)
+    loans = extracts["loans"]
+    with open_run(store, "run_bank", as_of) as day:
+        run = BankRun(extracts, store, day, loyalty_rules, deferral_rules)
+        run.award_points(loans)
+        run.defer(loans)
+    return union_all(
+        store[target]
+        .read()
+        .agg(
+            F.lit(job).alias("job"),
+            F.lit(run.size_before(job).rows).cast("bigint").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            total(column, INSTALLMENT_TOTAL).alias("total_value"),
+            F.count_if(F.isnull(column)).alias("null_values"),
+        )
+        for job, (target, column) in TARGETS.items()
+    )
+
+
+def bank_books_close(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date | None = None,
+    loyalty_rules: LoyaltyRules = LoyaltyRules(),
+    deferral_rules: DeferralRules = DeferralRules(),
+) -> DataFrame:
+    """Close the books from the raw feeds, and give each client's position.
+
+    Loan files update the loan book and postings the schedule. Deferrals and points then work on
+    those tables. A stopped close is finished under its own date, and repeats no stage.
     """
-    store = Store(spark, output)
-    list(bank_jobs(Extracts(spark, source), store, as_of, loyalty_rules, deferral_rules))
-    return union_all(_summary(store, job, as_of) for job in _JOBS)
-
-
-def _summary(store: Store, job: _Job, as_of: date) -> DataFrame:
-    table = store[job.target]
-    return table.read().agg(
-        F.lit(job.run.__name__).alias("job"),
-        F.lit(table.notes()[job.size_note(as_of)]).cast("bigint").alias("rows_before"),
-        F.count("*").alias("rows_after"),
-        total(job.value_column, INSTALLMENT_TOTAL).alias("total_value"),
-        F.count_if(F.isnull(job.value_column)).alias("null_values"),
+    extracts, store = Extracts(spark, source), Store(spark, output)
+    with open_run(store, "bank_books_close", as_of) as day:
+        book, stamp = store[LOAN_BOOK], Stamp(f"bank_books_close {day}")
+        if not book.has(stamp):
+            merge_loan_files(extracts, store, stamp)
+        open_schedule(extracts, store)
+        apply_postings(store, extracts["installment_postings"], stamp)
+        run = BankRun(extracts, store, day, loyalty_rules, deferral_rules)
+        run.defer(book.read())
+        run.award_points(book.read())
+    return client_positions(extracts["bank_clients"], store, day)
+
+
+def client_positions(clients: DataFrame, store: Store, as_of: date) -> DataFrame:
+    """Each client's loans, deferred installments, arrears and points, from the stored tables."""
+    schedule = store[SCHEDULE].read()
+    added = schedule.dropna(subset="added_by").groupBy("loan_id").count()
+    loans = (
+        store[LOAN_BOOK]
+        .read()
+        .join(arrears_by_loan(schedule, as_of), "loan_id", "left")
+        .join(added, "loan_id", "left")
+    )
+    awards = store[CLIENT_POINTS].read().where(F.col("loan_year") == as_of.year - 1)
+    known = clients.select("client_id", F.lit(True).alias("is_known"))
+    return (
+        union_all([known, loans, awards])
+        .groupBy("client_id")
+        .agg(
+            F.count("loan_id").alias("loan_count"),
+            total("count", "bigint").alias("added_installments"),
+            total("open_amount", INSTALLMENT_TOTAL).alias("open_amount"),
+            total("overdue_amount", INSTALLMENT_TOTAL).alias("overdue_amount"),
+            F.coalesce(F.max("days_past_due"), F.lit(0)).alias("days_past_due"),
+            F.max("points").alias("points"),
+            F.bool_or("is_known").alias("is_known"),
+        )
+        .where("is_known")
+        .drop("is_known")
     )

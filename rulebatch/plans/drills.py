@@ -8,7 +8,7 @@ from rulebatch.clinic.fines import LATE_PAYMENTS
 from rulebatch.clinic.roster import SERVICE_ROSTER, RosterRules
 from rulebatch.functions.dates import shift_months
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
-from rulebatch.plans.bank_run import bank_jobs, run_bank
+from rulebatch.plans.bank_run import BankRun, run_bank
 from rulebatch.plans.clinic_run import reload_clinic
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
@@ -23,8 +23,8 @@ def bank_batch_run(
     spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Stop the bank run after its first job, start it twice more, and summarise its tables."""
-    store = Store(spark, output)
-    next(bank_jobs(Extracts(spark, source), store, as_of), None)
+    extracts, store = Extracts(spark, source), Store(spark, output)
+    BankRun(extracts, store, as_of).award_points(extracts["loans"])
     run_bank(spark, source, store.folder, as_of)
     return run_bank(spark, source, store.folder, as_of)
 

@@ -5,19 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.clinic.fines import LATE_PAYMENTS, prior_year_fines, reload_fines
-from rulebatch.clinic.roster import (
-    prior_year_loads,
-    prior_year_postings,
-    prior_year_roster,
-    top_count,
-)
+from rulebatch.clinic.fines import LATE_PAYMENTS, reload_fines
+from rulebatch.clinic.roster import prior_year_roster
+from rulebatch.plans.ledger import REFRESHES
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
 from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
-from rulebatch.staff.credentials import listed_employees, reload_credentials
+from rulebatch.staff.credentials import reload_credentials
 from rulebatch.steps.bank import new_installments
 from rulebatch.steps.staff import derived_usernames
 
@@ -26,6 +22,12 @@ ACCOUNTS = TableSpec("accounts", "employee_id bigint, username string")
 DRAFT_ROSTER = TableSpec(
     "draft_roster", "roster_id bigint, full_name string, visit_count int, destination string"
 )
+LOAD_TOTALS = TableSpec(
+    "load_totals",
+    "as_of date, employees bigint, loaded_credentials bigint, "
+    "payments bigint, loaded_fines bigint, null_fines bigint, "
+    "doctors bigint, loaded_postings bigint, null_destinations bigint, max_visits bigint",
+)
 
 
 @dated
@@ -87,15 +89,16 @@ def fines_load_outcome(
 
 
 @dated
-def expected_totals(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
-    """The totals that the staff and clinic jobs would report, without loading anything."""
-    extracts = Extracts(spark, source)
-    counted = {
-        "employees": extracts["employees"],
-        "credential_rows": listed_employees(extracts),
-        "fine_rows": prior_year_fines(extracts, as_of),
-        "roster_rows": prior_year_postings(extracts, as_of),
-    }
-    top = prior_year_loads(extracts, as_of).agg(top_count().alias("max_visits"))
-    counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
-    return top.withColumns(counts)
+def load_totals(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Reload the credentials, fines and roster, and store what was loaded in ``load_totals``."""
+    extracts, store = Extracts(spark, source), Store(spark, output)
+    staff, fines, roster = (job.run(extracts, store, as_of, None) for job in REFRESHES.values())
+    line = (
+        as_of,
+        *(staff.source_rows, staff.loaded_rows),
+        *(fines.source_rows, fines.loaded_rows, fines.null_values),
+        *(roster.source_rows, roster.loaded_rows, roster.null_values, roster.max_visits),
+    )
+    return store[LOAD_TOTALS].add(literal_rows(spark, [line], LOAD_TOTALS.schema)).stored

@@ -9,7 +9,7 @@ from rulebatch.process_date import AS_OF_VARIABLE
 from rulebatch.session import build_session
 from rulebatch.specs import sql_for
 from tests.odd_extracts import odd_tables
-from tests.support import AS_OF, assert_matches_sql, write_extracts
+from tests.support import AS_OF, assert_declared_columns, assert_matches_sql, write_extracts
 
 
 def is_comparison(item) -> bool:
@@ -83,7 +83,9 @@ def comparisons(request, tmp_path_factory):
     def compare(session, folder, name):
         folder = folder or sample_folder("sf0.01")
         session._jvm.SparkSession.setActiveSession(session._jsparkSession)
-        assert_matches_sql(queries[name](session, folder), folder, sql_for(name))
+        result = queries[name](session, folder)
+        assert_declared_columns(result, name)
+        assert_matches_sql(result, folder, sql_for(name))
 
     def start(extracts, name):
         session = fixture("spread_spark" if extracts == "odd" else "spark")

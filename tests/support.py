@@ -29,6 +29,11 @@ _TYPES = {
 }
 
 
+# By query, the columns on which its readers rely.
+_DECLARED = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+RESULT_COLUMNS = dict(line.split(": ") for line in _DECLARED)
+
+
 def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
     columns = _arrow_schema(schema)
     named = [dict(zip(columns.names, row, strict=True)) for row in values]
@@ -100,6 +105,11 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
         assert all(map(_same, ours, theirs)), f"{ours} instead of {theirs}"
 
 
+def assert_declared_columns(result: DataFrame, name: str) -> None:
+    found = ", ".join(f"{column} {data_type}" for column, data_type in result.dtypes)
+    assert found == RESULT_COLUMNS.get(name, found)
+
+
 def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
@@ -114,7 +124,7 @@ def _arrow_schema(schema: str) -> pa.Schema:
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
-    return a == b
+    return type(a) is type(b) and a == b
 
 
 def _sortable(value):

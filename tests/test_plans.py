@@ -1,31 +1,105 @@
 """Runs that are stopped at their worst moments still end with the right tables."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import partial
+from itertools import count
 
 import pytest
 
-from rulebatch.bank.loyalty import CLIENT_POINTS
+from rulebatch.clinic.fines import LATE_PAYMENTS
+from rulebatch.operators.loads import LoadRefused
 from rulebatch.plans.backfill import YEARLY_FINES, backfill_fines, reload_fine_years
-from rulebatch.plans.bank_run import run_bank
+from rulebatch.plans.bank_run import bank_books_close, run_bank
 from rulebatch.plans.clinic_run import CLINIC_RUNS, clinic_batch_run
+from rulebatch.plans.ledger import load_ledger
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
 from tests.stops import run_through_stops, stop_at
-from tests.support import AS_OF, assert_matches_sql, codes, rows
+from tests.support import (
+    AS_OF,
+    assert_declared_columns,
+    assert_matches_sql,
+    by_key,
+    codes,
+    deliver,
+    rows,
+)
 
 
-def test_the_bank_run_applies_each_job_once(spark, odd_source, output):
-    job = partial(run_bank, spark, odd_source)
-    summary, stops = run_through_stops(job, output, [1, 2, 2, 3, 4, 4, 5, 6])
-    assert stops == 8
+def on_ever_later_days(job, *arguments):
+    days = (AS_OF + timedelta(later) for later in count())
+    return lambda output: job(*arguments, output, next(days))
+
+
+def test_the_bank_run_applies_each_job_once_whenever_it_is_restarted(spark, odd_source, output):
+    job, stops = on_ever_later_days(run_bank, spark, odd_source), [2, 3, 2, 4, 1, 2, 2, 3, 4, 1]
+    summary, hit = run_through_stops(job, output, stops)
+    assert hit == len(stops)
     assert_matches_sql(summary, odd_source, sql_for("bank_batch_run"))
+    again = job(output)
+    assert rows(again, "job", "rows_before", "rows_after") == rows(
+        summary, "job", "rows_after", "rows_after"
+    )
+
+
+def test_a_later_bank_run_applies_only_the_new_requests(spark, source, output):
+    folder = source(
+        bank_clients=[dict(client_id=1)],
+        loans=[dict(loan_id=1, client_id=1, requested_on=date(2024, 5, 5))],
+        installments=[dict(loan_id=1, installment_no=1)],
+    )
+    job = on_ever_later_days(run_bank, spark, folder)
+    for request_id in (7, 8):
+        deliver(folder, "deferral_requests", [dict(request_id=request_id, loan_id=1, n=1)])
+        job(output)
+    schedule = Store(spark, output).read("schedule")
+    assert rows(schedule, "installment_no", "added_by") == [(1, None), (2, 7), (3, 8)]
+
 
-    points = Store(spark, output)[CLIENT_POINTS]
-    awarded = points.parts()
-    run_bank(spark, odd_source, output, AS_OF + timedelta(1))
-    assert points.parts() == awarded
+def test_the_ledger_keeps_its_date_and_repeats_no_load(spark, odd_source, output):
+    job, stops = on_ever_later_days(load_ledger, spark, odd_source), [6, 2, 10, 4, 4]
+    lines, hit = run_through_stops(job, output, stops)
+    assert hit == len(stops)
+    assert_matches_sql(lines, odd_source, sql_for("load_ledger"))
+    store = Store(spark, output)
+    assert store[LATE_PAYMENTS].unused_folders() == []
+    refusals = by_key(store.read("load_ledger"), "job", "refusal")
+    assert refusals["community_service_roster"] == "violations"
+    with pytest.raises(LoadRefused, match="violations"):
+        load_ledger(spark, odd_source, output, AS_OF, strict=True)
+
+
+@pytest.mark.parametrize("stops", [[], [2, 9, 8, 4, 2, 7, 4, 4]], ids=["straight", "stopped"])
+def test_each_stage_of_the_close_works_on_what_the_one_before_left(spark, source, output, stops):
+    def installment(number, due_on):
+        return dict(loan_id=1, installment_no=number, due_on=due_on, amount=Decimal(100))
+
+    posting = dict(loan_id=1, paid_on=date(2024, 12, 1), posted_at=datetime(2024, 12, 1))
+    folder = source(
+        code_lists=codes("client_type", {1: "Employed"}),
+        bank_clients=[dict(client_id=i, type_code=1) for i in (1, 2)],
+        loans=[dict(loan_id=1, client_id=2, requested_on=date(2023, 5, 5), product_code=3)] * 2,
+        # The loan moves to client 1, into last year and to another product.
+        loan_file_lines=[
+            dict(line_id=i, file_name="a", line_text=text)
+            for i, text in enumerate(["1;1;05/05/2024;250000;2", "2;9;;;", "broken"])
+        ],
+        installments=[installment(1, date(2025, 1, 10)), installment(2, date(2025, 2, 10))],
+        installment_postings=[dict(posting_id=i, installment_no=i, **posting) for i in (1, 3)],
+        deferral_requests=[dict(request_id=1, loan_id=1, n=2), dict(request_id=2, loan_id=2, n=1)],
+    )
+    job = on_ever_later_days(bank_books_close, spark, folder)
+    positions, hit = run_through_stops(job, output, stops)
+    assert hit == len(stops)
+    assert_declared_columns(positions, "bank_books_close")
+    assert rows(positions) == [(1, 1, 2, 302, 201, 33, 2400), (2, 0, 0, 0, 0, 0, None)]
+    store = Store(spark, output)
+    assert rows(store.read("quarantined_loan_lines"), "line_text") == [("broken",)]
+    assert rows(store.read("unmatched_postings"), "posting_id") == [(3,)]
+    outcomes = by_key(store.read("deferral_decisions"), "request_id", "outcome")
+    assert outcomes == {1: "extended", 2: "no_installments"}
 
 
 def test_the_clinic_run_can_be_stopped_and_repeated(spark, odd_source, output):
