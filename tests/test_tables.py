@@ -113,7 +113,8 @@ def test_routed_loads_are_published_where_they_were_written(store, things):
     assert len({file.parents[2] for file in written}) == 1
     assert sorted(Path(store.folder).rglob("*.parquet")) == written
     assert rows(store.read("a")) == [(1, "a")]
-    assert [store[spec].unused_folders() for spec in targets.values()] == [[], [str(written[1].parent)]]
+    unused = [store[spec].unused_folders() for spec in targets.values()]
+    assert unused == [[], [str(written[1].parent)]]
 
 
 def test_routing_gives_an_empty_load_for_an_unused_route(store, things):
