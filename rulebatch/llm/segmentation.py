@@ -1,16 +1,14 @@
 """SentencePiece encoding into the n best segmentations of a text, and decoding.
 
-The lattice of a text has an edge for every piece that matches, and a segmentation's score is the sum
-of its pieces' scores in the model file. For a unigram model the best one is the usual encoding. A
-BPE model's scores are merge ranks, so its segmentations are valid alternatives to the merged
+The lattice of a text has an edge for every piece that matches, and a segmentation's score is the
+sum of its pieces' scores in the model file. For a unigram model the best one is the usual encoding.
+A BPE model's scores are merge ranks, so its segmentations are valid alternatives to the merged
 encoding, which need not be among them.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import nsmallest
-from itertools import count
-from math import inf
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +19,12 @@ from sentencepiece import SentencePieceProcessor
 
 from rulebatch.llm import ragged
 from rulebatch.llm.chunks import ChunkCache, UnsupportedTokenizer, read_tokenizer, split_chunks
+from rulebatch.llm.lattice import Lattice
 from rulebatch.llm.tasks import map_texts, ship_library
 
-# How a model writes a space, and how far below its worst piece it scores an unknown character.
+# How a model writes a space.
 _SPACE_MARK = "▁"
-_UNKNOWN_PENALTY = 10.0
-_CODE_POINTS = 0x110000
-# Longer chunks are too rare to be worth scoring side by side, and are always searched.
-_MAX_SCORED_CHUNK = 48
+_REMEMBERED_SEARCHES = 4096
 
 
 def encode_n_best(documents: DataFrame, model_path: str, n: int = 3) -> DataFrame:
@@ -79,101 +75,50 @@ class PieceModel:
         ids = list(range(model.vocab_size()))
         pieces = [piece.replace(_SPACE_MARK, " ") for piece in model.id_to_piece(ids)]
         reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        self.ids = {pieces[i]: i for i in ids if not any(test(i) for test in reserved)}
-        if any(" " in piece.lstrip(" ") for piece in self.ids):
+        self._ids = {pieces[i]: i for i in ids if not any(test(i) for test in reserved)}
+        if any(" " in piece.lstrip(" ") for piece in self._ids):
             raise UnsupportedTokenizer("pieces that reach across a space are not supported")
-        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
-        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
-        self._longest = max(map(len, self.ids))
         self._byte_ids = {int(pieces[i][1:-1], 16): i for i in ids if model.is_byte(i)}
+        self._unknown_id = model.unk_id()
+        self.lattice = Lattice(self._ids, {p: model.get_score(i) for p, i in self._ids.items()})
+        self._cache = ChunkCache(self.lattice.best_of_each)
 
         spellings = [b"" if model.is_control(i) else pieces[i].encode() for i in ids]
-        spellings[model.unk_id()] = model.decode([model.unk_id()]).encode()
+        spellings[self._unknown_id] = model.decode([self._unknown_id]).encode()
         for byte, i in self._byte_ids.items():
             spellings[i] = bytes([byte])
         self._spellings = pa.array(spellings, pa.binary())
         adds_space = model.normalize("a").startswith(_SPACE_MARK)
         self._opens_with_added_space = np.array([adds_space and p[0] == " " for p in pieces])
 
-        # A trie as sorted arrays: node i is entered by the step parent * _CODE_POINTS + character.
-        prefixes = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
-        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        nodes = {prefix: node for node, prefix in enumerate(["", *prefixes], -1)}
-        self._steps = np.array([nodes[p[:-1]] * _CODE_POINTS + ord(p[-1]) for p in prefixes])
-        self._node_ids = np.array([self.ids.get(prefix, -1) for prefix in prefixes], np.int32)
-        self._node_scores = np.array([self.scores.get(prefix, -inf) for prefix in prefixes])
-        self._cache = ChunkCache(self._score_chunks)
-
     def encode(self, texts: pa.StringArray, n: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """The row, rank, score and ids of each text's best segmentations.
 
-        Every path passes through the borders of the chunks. So the n best paths differ from the best
-        only in the n - 1 chunks whose second-best path loses least, and only those are searched.
+        Every path passes through the borders of the chunks. So the n best paths differ from the
+        best only in the n - 1 chunks whose second-best path loses least, and only those are
+        searched.
         """
         normalized = pa.array(self._library.normalize(texts.to_pylist()), pa.string())
         chunks, offsets = split_chunks(pc.replace_substring(normalized, _SPACE_MARK, " "))
-        best_ids, scores, losses = self._cache.lookup(chunks).flatten()
-        (ids, id_offsets), scores, losses = (
-            ragged.from_lists(best_ids),
-            scores.to_numpy(),
-            losses.to_numpy(),
-        )
-        search = lru_cache(maxsize=4096)(self.n_best)
-        for row, (first, end) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
+        best = self._cache.lookup(chunks)
+        ids, id_offsets = ragged.from_lists(best.field("ids"))
+        scores, losses = best.field("score").to_numpy(), best.field("loss").to_numpy()
+        search = lru_cache(_REMEMBERED_SEARCHES)(self._search)
+        for row, (first, end) in enumerate(pairwise(offsets.tolist())):
             wanted = min(n - 1 + np.count_nonzero(losses[first:end] < 0), end - first)
             searched = first + np.sort(losses[first:end].argpartition(wanted - 1)[:wanted])
             settled_score = scores[first:end].sum() - scores[searched].sum()
-            starts, ends = id_offsets[[first, *searched + 1]], id_offsets[[*searched, end]]
-            settled = [ids[start:end] for start, end in zip(starts, ends)]
+            starts, stops = id_offsets[[first, *searched + 1]], id_offsets[[*searched, end]]
+            settled = [ids[start:stop] for start, stop in zip(starts, stops)]
             paths = search(tuple(chunks[i].as_py() for i in searched), n)
             for rank, (score, by_chunk) in enumerate(paths, 1):
                 parts = [part for pair in zip(settled, by_chunk) for part in pair]
                 yield row, rank, settled_score + score, np.concatenate([*parts, settled[-1]])
 
-    def n_best(self, chunks: tuple[str, ...], n: int) -> list[tuple[float, list[np.ndarray]]]:
-        """The score and the ids by chunk of the best paths through some chunks in a row.
-
-        A Viterbi pass finds the best score up to each place. An A* search then grows paths from the
-        end backwards with that score as an exact heuristic, so they are completed in order.
-        """
-        text = "".join(chunks)
-        owner = [number for number, chunk in enumerate(chunks) for _ in chunk]
-
-        def edges_into(end):
-            if text[end - 1] not in self.scores:
-                yield end - 1, self.unknown_score
-            for start in range(max(0, end - self._longest), end):
-                if owner[start] == owner[end - 1] and text[start:end] in self.scores:
-                    yield start, self.scores[text[start:end]]
-
-        best = [0.0]
-        for end in range(1, len(text) + 1):
-            best.append(max(best[start] + score for start, score in edges_into(end)))
-
-        # A path has its loss against the best, its place, and its pieces from there on as a chain.
-        paths, arrival = [], count()
-        agenda = [(0.0, len(text), next(arrival), None)]
-        while agenda:
-            (loss, end, _, rest), *agenda = agenda
-            if end:
-                agenda += [
-                    (loss + (best[end] - (best[start] + score)), start, next(arrival), (end, rest))
-                    for start, score in edges_into(end)
-                ]
-            else:
-                by_chunk = [[] for _ in chunks]
-                while rest:
-                    start, (end, rest) = end, rest
-                    by_chunk[owner[start]] += self._ids_of(text[start:end])
-                paths.append((best[-1] - loss, [np.array(ids, np.int32) for ids in by_chunk]))
-            # Every path can be completed at its loss, so no more are needed than results are due.
-            agenda = nsmallest(n - len(paths), agenda)
-        return paths
-
     def decode(self, sequences: pa.ListArray) -> pa.BinaryArray:
         """The UTF-8 bytes that each list of ids spells."""
         ids, offsets = ragged.from_lists(sequences)
-        ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._library.unk_id())
+        ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown_id)
         data, piece_offsets = ragged.from_strings(self._spellings.take(ids))
         text_offsets = piece_offsets[offsets]
         spelled = ragged.to_strings(data, text_offsets, pa.binary())
@@ -182,60 +127,18 @@ class PieceModel:
         is_padded[is_padded] = self._opens_with_added_space[ids[first_visible]]
         return pc.if_else(is_padded, pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
 
-    def _ids_of(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        if self._byte_ids:
-            return [self._byte_ids[byte] for byte in piece.encode()]
-        return [self._library.unk_id()]
-
-    def _score_chunks(self, chunks: pa.StringArray) -> pa.StructArray:
-        """The Viterbi pass over many chunks side by side: the best ``ids`` and their ``score``.
+    def _search(self, chunks: tuple[str, ...], n: int) -> list[tuple[float, list[np.ndarray]]]:
+        paths = self.lattice.n_best(chunks, n)
+        return [(score, list(map(self._ids_of, by_chunk))) for score, by_chunk in paths]
 
-        ``loss`` is how far the second-best path falls behind. It is -1 for chunks that are left to
-        the search, being long or holding a character that is no piece.
-        """
-        characters = np.frombuffer("".join(chunks.to_pylist()).encode("utf-32-le"), "<u4")
-        lengths = pc.utf8_length(chunks).to_numpy()
-        offsets = ragged.offsets_of(lengths)
-        first_nodes, is_found = self._step(np.int64(-1), characters)
-        unknown = ragged.sums(~is_found | (self._node_ids[first_nodes] < 0), offsets)
-        scored = np.flatnonzero((lengths <= _MAX_SCORED_CHUNK) & (unknown == 0))
-        starts, lasts = offsets[scored], offsets[scored + 1] - 1
-
-        # By the last character of a path: its two best scores, and the best one's last piece.
-        best, second = np.full((2, len(characters)), -inf)
-        piece_id, piece_start = np.zeros((2, len(characters)), np.int32)
-        for place in range(lengths[scored].max(initial=0)):
-            start, last = starts[starts + place <= lasts] + place, lasts[starts + place <= lasts]
-            at, node = start, first_nodes[start]
-            while len(at):
-                score, held = self._node_scores[node], best[at]
-                reached = best[start - 1] + score if place else score
-                runner_up = np.maximum(second[at], second[start - 1] + score) if place else -inf
-                second[at] = np.maximum(runner_up, np.minimum(held, reached))
-                wins = np.flatnonzero(reached > held)
-                won = at[wins]
-                best[won], piece_start[won] = reached[wins], start[wins]
-                piece_id[won] = self._node_ids[node[wins]]
-                node, is_found = self._step(node, characters.take(at + 1, mode="clip"))
-                going = np.flatnonzero(is_found & (at < last))
-                start, last, at, node = start[going], last[going], at[going] + 1, node[going]
-
-        ends_piece, start, at = np.zeros(len(characters), bool), starts, lasts
-        while len(at):
-            ends_piece[at] = True
-            going = piece_start[at] > start
-            start, at = start[going], piece_start[at][going] - 1
-        scores, losses = np.zeros(len(chunks)), np.full(len(chunks), -1.0)
-        scores[scored], losses[scored] = best[lasts], best[lasts] - second[lasts]
-        ids = ragged.to_lists(piece_id[ends_piece], np.flatnonzero(ends_piece).searchsorted(offsets))
-        return pa.StructArray.from_arrays([ids, scores, losses], ["ids", "score", "loss"])
-
-    def _step(self, nodes: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        steps = nodes * _CODE_POINTS + characters
-        children = self._steps.searchsorted(steps).clip(max=len(self._steps) - 1)
-        return children, self._steps[children] == steps
+    def _ids_of(self, pieces: list[str]) -> np.ndarray:
+        ids = []
+        for piece in pieces:
+            if piece not in self._ids and self._byte_ids:
+                ids += (self._byte_ids[byte] for byte in piece.encode())
+            else:
+                ids.append(self._ids.get(piece, self._unknown_id))
+        return np.array(ids, np.int32)
 
 
 @lru_cache(maxsize=1)

@@ -30,14 +30,16 @@ def library():
     return SentencePieceProcessor(model_proto=read_tokenizer(queries.PIECE_MODEL))
 
 
-def best_scores(model, text, n):
+def best_scores(lattice, text, n):
     """Keeps the n best scores at every place, where the search keeps only the best."""
     text = f" {text}".replace("▁", " ") if text else ""
     best = [[0.0]]
     for end in range(1, len(text) + 1):
-        edges = {start: model.scores.get(text[start:end]) for start in range(max(0, end - 20), end)}
-        edges[end - 1] = model.scores.get(text[end - 1], model.unknown_score)
-        reached = [s + edge for start, edge in edges.items() if edge is not None for s in best[start]]
+        starts = range(max(0, end - 20), end)
+        edges = {start: lattice.scores.get(text[start:end]) for start in starts}
+        edges[end - 1] = lattice.scores.get(text[end - 1], lattice.unknown_score)
+        edges = {start: edge for start, edge in edges.items() if edge is not None}
+        reached = [score + edge for start, edge in edges.items() for score in best[start]]
         best.append(sorted(reached, reverse=True)[:n])
     return best[-1]
 
@@ -46,11 +48,11 @@ def assert_n_best(model, library, texts, n):
     found = list(model.encode(pa.array(texts), n))
     for row, text in enumerate(texts):
         _, ranks, scores, paths = zip(*(path for path in found if path[0] == row))
-        assert list(scores) == best_scores(model, text, n)
+        assert list(scores) == best_scores(model.lattice, text, n)
         assert list(ranks) == list(range(1, len({tuple(ids) for ids in paths}) + 1))
         for score, ids in zip(scores, (ids.tolist() for ids in paths)):
             unknown = len(library.decode([i for i in ids if library.is_byte(i)]))
-            assert score == sum(map(library.get_score, ids)) + unknown * model.unknown_score
+            assert score == sum(map(library.get_score, ids)) + unknown * model.lattice.unknown_score
             assert (library.decode(ids) or "") == text.replace("▁", " ")
 
 
@@ -61,7 +63,8 @@ def test_the_n_best_of_awkward_texts(model, library, texts, n):
 
 
 def test_the_n_best_of_prose_and_of_runs_full_of_ties(model, library):
-    assert_n_best(model, library, [prose(1, 300), prose(2, 3), "a" * 500, " " * 100, "ha " * 50], 25)
+    texts = [prose(1, 300), prose(2, 3), "a" * 500, " " * 100, "ha " * 50]
+    assert_n_best(model, library, texts, 25)
 
 
 def test_a_short_text_gives_every_segmentation_once(model, library):
