@@ -80,8 +80,8 @@ class BitSlicedIndex:
 
         found = map_batches(tiles, search_tiles, "query_id long, vec_id long, score long")
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _deal(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:

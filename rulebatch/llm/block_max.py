@@ -38,7 +38,7 @@ class BlockMaxIndex:
         return cls(rows[order], weights[order], starts, maxima.reshape(n_terms, n_blocks))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` rows of largest positive inner product, ties to the lower row, and the products.
+        """The rows and values of the ``k`` largest positive inner products, ties to the lower row.
 
         Blocks are read in the order of their upper bounds, twice as many each time, until no
         bound that is left reaches the k-th product.

@@ -107,7 +107,8 @@ def _flood(count: int, is_similar: Comparison, visits: np.ndarray | None) -> np.
         waiting[seed] = False
         while frontier and waiting.any():
             row = frontier.pop()
-            others = np.flatnonzero(waiting if visits is None else waiting & (visits != visits[row]))
+            meets = True if visits is None else visits != visits[row]
+            others = np.flatnonzero(waiting & meets)
             reached = others[is_similar(row, others)]
             roots[reached], waiting[reached] = seed, False
             frontier += reached.tolist()

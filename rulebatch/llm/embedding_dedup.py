@@ -56,7 +56,8 @@ def embedding_duplicates(
     distinct = materialize(
         rows.where(F.col("content").isNotNull())
         .groupBy("group", "content")
-        .agg(F.min("vec_id").alias("head"), F.count("*").alias("copies"), F.first(vector).alias("x"))
+        .agg(F.min("vec_id"), F.count("*"), F.first(vector))
+        .toDF("group", "content", "head", "copies", "embedding")
         .withColumn("node", F.monotonically_increasing_id())
     )
     compared = materialize(_compare_tiles(distinct, threshold, tile_rows))
@@ -77,7 +78,7 @@ def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> Dat
     tiles = (
         lookup(distinct, sizes, ["group"], spread_by="node")
         .groupBy("group", "tiles", F.pmod("content.a", "tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("node", "head", "copies", "x")).alias("rows"))
+        .agg(F.collect_list(F.struct("node", "head", "copies", "embedding")).alias("rows"))
     )
     later, earlier = F.sequence(tile, F.col("tiles") - 1), F.sequence(F.lit(0), tile)
     keys = ["group", "i", "j"]

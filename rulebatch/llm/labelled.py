@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 def sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of the id.
 
-    Rows without an id or with a label other than 0 and 1 are ignored. Of conflicting labels, 1 wins.
+    Rows without an id or with a label other than 0 and 1 are ignored. Of conflicting labels, 1
+    wins.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     distinct = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))

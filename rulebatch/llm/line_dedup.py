@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulebatch.llm.expressions import fingerprint, let, once, positions
+from rulebatch.functions.rows import let
+from rulebatch.llm.expressions import fingerprint, once, positions
 
 
 def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
@@ -36,7 +37,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
         .agg(F.collect_list("first.start").alias("firsts"))
     )
     rewritten = let(_lines(), lambda lines: _without_later_windows(lines, window))
-    return keyed.join(firsts, "document", "left").select(once(rewritten).alias("row")).select("row.*")
+    marked = keyed.join(firsts, "document", "left")
+    return marked.select(once(rewritten).alias("row")).select("row.*")
 
 
 def _lines() -> Column:

@@ -152,7 +152,8 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
     returned as often as they came. An empty table gives an empty table.
     """
     schema = (
-        "doc_id long, n_shingles long, content array<long>, bands array<long>, signature array<long>"
+        "doc_id long, n_shingles long, "
+        "content array<long>, bands array<long>, signature array<long>"
     )
     sketches = materialize(map_texts(documents, minhash.sketch, schema))
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))

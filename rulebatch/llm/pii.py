@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulebatch.llm.expressions import let, once, running
+from rulebatch.functions.rows import let
+from rulebatch.llm.expressions import once, running
 from rulebatch.llm.logistic import fit_logistic, sigmoid
 from rulebatch.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Kind, by_kind
 from rulebatch.sources.scratch import materialize
@@ -38,7 +39,7 @@ class SpanClassifier:
     weights: Sequence[float]
 
     def spans(self, text: Column, threshold: float = 0.6) -> Column:
-        """The personal data in a text, as an array of ``kind``, ``start``, ``end`` and ``probability``.
+        """A text's personal data, as structs of ``kind``, ``start``, ``end`` and ``probability``.
 
         Offsets count code points, the end is exclusive, and the order is by kind, then start. Valid
         spans of the base kinds are always there and may overlap. Other spans are added if their
@@ -93,7 +94,8 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> Data
 def mask_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``<EMAIL>``, and keep all other columns.
 
-    Overlapping spans get the one mask of the first. Null texts and texts without spans are unchanged.
+    Overlapping spans get the one mask of the first. Null texts and texts without spans are
+    unchanged.
     """
     text = F.col("text")
 
@@ -107,7 +109,8 @@ def mask_personal_data(documents: DataFrame, classifier: SpanClassifier) -> Data
 
             def up_to_mask(span):
                 tag = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))
-                return F.when(span.start >= span.covered, F.concat(between(span.covered, span.start), tag))
+                masked = F.concat(between(span.covered, span.start), tag)
+                return F.when(span.start >= span.covered, masked)
 
             tail = between(F.array_max(spans.end), F.length(text))
             return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), tail)
@@ -118,13 +121,14 @@ def mask_personal_data(documents: DataFrame, classifier: SpanClassifier) -> Data
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right, given rows of votes (1, -1 or 0) and how often they occur."""
+    """How often each labeler is right, given rows of votes (1, -1 or 0) and their counts."""
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     cast = counts @ (votes != 0) + _PRIOR_VOTES
     for _ in range(200):
         personal = _posterior(votes, reliabilities)
         right = counts * personal @ (votes > 0) + counts * (1 - personal) @ (votes < 0)
-        reliabilities = np.clip((right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / cast, *_RELIABILITY_RANGE)
+        right += _PRIOR_VOTES * _PRIOR_RELIABILITY
+        reliabilities = np.clip(right / cast, *_RELIABILITY_RANGE)
     return reliabilities
 
 
@@ -185,18 +189,14 @@ def _describe(span: Column) -> Column:
 
 
 def _in_text_order(spans: Column) -> Column:
-    """The spans by start, longest first, each with the offset that earlier ones have ``covered``."""
+    """The spans by start, longest first, each with the offset that earlier ones ``covered``."""
 
-    def with_covered(ordered, reach):
-        return F.transform(
-            ordered, lambda span, i: span.withField("covered", F.when(i > 0, reach[i - 1]).otherwise(0))
-        )
+    def with_covered(ordered):
+        reach = F.slice(F.array_prepend(running(ordered.end, F.greatest), 0), 1, F.size(ordered))
+        return F.zip_with(ordered, reach, lambda span, end: span.withField("covered", end))
 
     keyed = F.transform(spans, lambda span: _struct(start=span.start, longer=-span.end, span=span))
-    return let(
-        F.sort_array(keyed).span,
-        lambda ordered: let(running(ordered.end, F.greatest), lambda r: with_covered(ordered, r)),
-    )
+    return let(F.sort_array(keyed).span, with_covered)
 
 
 def _is_base(span: Column) -> Column:

@@ -66,9 +66,9 @@ def _is_phone(value: Column) -> Column:
 class Kind:
     """A kind of personal data. Its candidates are the leftmost matches of ``pattern``.
 
-    ``trigger`` is a cheap pattern that every text with a candidate has. ``layout`` matches the usual
-    ways to write one, ``listed`` what the gazetteers know, and ``cues`` the words that announce it.
-    ``check`` says whether a value is valid, or null if it cannot tell.
+    ``trigger`` is a cheap pattern that every text with a candidate has. ``layout`` matches the
+    usual ways to write one, ``listed`` what the gazetteers know, and ``cues`` the words that
+    announce it. ``check`` says whether a value is valid, or null if it cannot tell.
     """
 
     name: str
@@ -119,7 +119,8 @@ BASE_KINDS = (
 VOTED_KINDS = (
     Kind(
         "account",
-        r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+        r"(?<![0-9A-Za-z])(?:[0-9]{13,19}"
+        r"|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
         r"|[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?)(?![0-9A-Za-z])",
         layout="^(?:[A-Z]|(?:[0-9][ -]?){15,16}$)",
         listed=f"^(?:{CARD_ISSUERS}|{IBAN_COUNTRIES})",
@@ -128,7 +129,8 @@ VOTED_KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?=[(0-9])(?<![0-9A-Za-z-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])?[0-9]{3}[.-][0-9]{4}(?![0-9-])",
+        r"(?=[(0-9])(?<![0-9A-Za-z-])"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])?[0-9]{3}[.-][0-9]{4}(?![0-9-])",
         layout=r"^\(?[0-9]{3}\W+[0-9]{3}\W",
         cues=_PHONE_CUES,
     ),
@@ -180,7 +182,8 @@ def by_kind(number: Column, value: Callable[[Kind], Column]) -> Column:
 class Labeler:
     """Casts ``vote``, 1 for personal data and -1 against, where it fires, and otherwise abstains.
 
-    ``fires`` sees a struct of ``kind``, ``value``, ``valid``, and the text ``before`` and ``after``.
+    ``fires`` sees a struct of ``kind``, ``value``, ``valid``, and the text ``before`` and
+    ``after``.
     """
 
     name: str

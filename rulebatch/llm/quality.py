@@ -46,13 +46,15 @@ def importance_weights(documents: DataFrame, log_ratios: np.ndarray) -> DataFram
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Draw ``k`` rows without replacement, in proportion to their weights, or all if there are fewer.
+    """Draw ``k`` rows without replacement in proportion to their weights, or all of fewer.
 
-    Adds or replaces ``gumbel_key``, the log weight plus Gumbel noise; ``draw``, the rank by that key
-    from 1; and ``kept``, true for the first ``k`` draws. The noise is a hash of the seed, the id and
-    the weight, so a repeated or retried run draws the same. Repeated rows tie, and each takes a draw.
+    Adds or replaces ``gumbel_key``, the log weight plus Gumbel noise; ``draw``, the rank by that
+    key from 1; and ``kept``, true for the first ``k`` draws. The noise is a hash of the seed, the
+    id and the weight, so a repeated or retried run draws the same. Repeated rows tie, and each
+    takes a draw.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "log_weight"), 12) + 0.5) / 2**52
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "log_weight")
+    uniform = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
     key = F.col("log_weight") - F.log(-F.log(uniform))
     # Stored first, because sorting samples its input and would weigh every text twice.
     keyed = materialize(weights.select(key.alias("key"), F.struct("*").alias("row")))

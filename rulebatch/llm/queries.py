@@ -57,7 +57,7 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     documents = read_table(spark, source, "documents")
     pieces = packing.cut_into_pieces(documents, PACKING_TOKENIZER, CONTEXT_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
@@ -105,7 +105,8 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Per document: the counts of the base kinds, a digest of their spans, and all spans."""
 
     def listing(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def spans_of(*kinds):
         return F.filter("spans", lambda span: span.kind.isin([kind.name for kind in kinds]))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rulebatch.operators.joins import shuffle_partitions
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import materialize_measured, scratch_folder
 
@@ -87,7 +88,7 @@ def map_groups(
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that stand for much work, which Spark would coalesce by their few bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def stored_for_join(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -53,7 +53,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The indexed examples. The term after the last of ``vocabulary`` stands for all other words."""
+    """The indexed examples. The term that follows ``vocabulary`` stands for all other words."""
 
     vocabulary: pa.StringArray
     idf: np.ndarray
@@ -165,7 +165,8 @@ def fit_toxicity(
 
 
 def _words(texts: pa.StringArray) -> Words:
-    return Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_SIGNS, " ")), ALPHANUMERIC)
+    folded = pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_SIGNS, " "))
+    return Words.of(folded, ALPHANUMERIC)
 
 
 def _count_codes(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -190,13 +191,14 @@ def _tf_idf(terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray) -> tuple
 
 
 def _distinct_examples(documents: DataFrame, sample: DataFrame) -> DataFrame:
-    """``doc_id``, ``label`` and distinct ``words`` of the sampled texts that copy no earlier one."""
+    """``doc_id``, ``label`` and distinct ``words`` of the texts that copy no earlier one."""
 
     def describe(doc_ids, texts):
         words = _words(texts)
         codes, _, offsets = _count_codes(words.codes, words.offsets)
         marks = _COPY_TEST.minima(*words.ngrams(_COPY_TEST.shingle_words, keep_short=True))
-        return doc_ids, ragged.to_lists(words.distinct.take(codes), offsets), marks.view("i8").tolist()
+        spelled = ragged.to_lists(words.distinct.take(codes), offsets)
+        return doc_ids, spelled, marks.view(np.int64).tolist()
 
     schema = "doc_id long, words array<string>, marks array<long>"
     described = map_texts(documents, describe, schema).where(F.size("words") > 0)
@@ -218,7 +220,7 @@ def _distinct_examples(documents: DataFrame, sample: DataFrame) -> DataFrame:
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.StringArray:
     by_label = [F.count_if(F.col("label") == label) for label in (1, 0)]
     all_toxic, all_clean = map(F.lit, examples.agg(*by_label).first())
-    words = examples.select("label", F.explode("words").alias("word")).groupBy("word").agg(*by_label)
+    words = examples.select("label", F.explode("words").alias("word"))
     toxic, clean = F.col("toxic"), F.col("clean")
     significance = 2 * (
         _log_likelihood(toxic, clean)
@@ -226,7 +228,9 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.StringA
         - _log_likelihood(all_toxic, all_clean)
     )
     selected = (
-        words.toDF("word", "toxic", "clean")
+        words.groupBy("word")
+        .agg(*by_label)
+        .toDF("word", "toxic", "clean")
         .where(toxic >= settings.min_toxic_share * (toxic + clean))
         .where(significance >= settings.min_significance)
         .orderBy(significance.desc(), "word")
@@ -239,14 +243,16 @@ def _log_likelihood(a: Column, b: Column) -> Column:
 
 
 def _idf(counted: DataFrame, n_terms: int) -> np.ndarray:
-    """The smoothed inverse document frequencies. An extra term that all have counts the documents."""
+    """Smoothed inverse document frequencies. An extra term that all have counts the documents."""
     terms = counted.select(F.explode(F.array_append("terms", n_terms)).alias("term"))
     found = terms.groupBy("term").count().toArrow()
     frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), n_terms + 1)
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _index(examples: DataFrame, vocabulary: pa.StringArray, idf: np.ndarray, k: int) -> ToxicityModel:
+def _index(
+    examples: DataFrame, vocabulary: pa.StringArray, idf: np.ndarray, k: int
+) -> ToxicityModel:
     # Sorting by terms puts similar examples into one block, which tightens the bounds.
     table = examples.orderBy("terms", "doc_id").toArrow()
     ids, labels, terms, counts = (column.combine_chunks() for column in table.columns)

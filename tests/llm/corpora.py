@@ -62,7 +62,8 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 
 
 def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    return _frame(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()), label=pa.int32())
+    vector = pa.list_(pa.float64())
+    return _frame(spark, rows, vec_id=pa.int64(), embedding=vector, label=pa.int32())
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

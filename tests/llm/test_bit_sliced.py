@@ -32,7 +32,7 @@ def test_many_blocks_give_what_brute_force_gives(spread_spark, spread):
 
 
 def test_odd_vectors(spark):
-    usable = {0: [1.0, -0.001], 1: [0.0, 0.0], 2: [], 3: [-1.0], 4: [0.5, 0.5, 2.0], 5: [1.0, -0.001]}
+    usable = dict(enumerate([[1.0, -0.01], [0.0, 0.0], [], [-1.0], [0.5, 0.5, 2.0], [1.0, -0.01]]))
     unusable = [None, [1.0, None], [nan, 1.0], [-inf, 1.0], [1e30, 1.0]]
     table = [
         *((i, vector, None) for i, vector in [*usable.items(), *enumerate(unusable, 10)]),

@@ -31,7 +31,8 @@ def test_the_bounds_hold_and_are_tight(size):
     draw = np.random.default_rng(size)
     vectors = np.vstack([draw.normal(size=(100, size)), draw.standard_cauchy((100, size))])
     numbers = pa.array(range(len(vectors)))
-    tile = Tile.of(pa.StructArray.from_arrays([*[numbers] * 3, pa.array(list(vectors))], list("abcd")))
+    columns = dict(node=numbers, head=numbers, copies=numbers, embedding=list(vectors))
+    tile = Tile.of(pa.record_batch(columns).to_struct_array())
     slack = tile.upper_bounds(tile) - cosines(vectors)
     assert tile.codes.dtype == np.int8
     assert slack.min() >= 0 and slack[:100, :100].max() < 0.03

@@ -50,7 +50,7 @@ def edited(text, edits, seed):
 
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize(("shift", "similarity"), [(0, 1.0), (10, 0.8), (30, 0.5), (90, 0.0)])
-def test_the_estimate_is_unbiased_and_bands_collide_as_often_as_they_should(bits, shift, similarity):
+def test_the_estimate_is_unbiased_and_bands_collide_as_they_should(bits, shift, similarity):
     minhash = MinHash(shingle_words=1, bits=bits)
     starts = [1000 * pair + offset for pair in range(300) for offset in (0, shift)]
     texts = pa.array(numbered_words(start, start + 89) for start in starts)
@@ -108,7 +108,8 @@ def test_a_flood_of_similar_members_is_linked_in_small_tasks_and_linear_time(spa
         assert len(task) < 200
         return lambda row, others: compared.add(len(others)) or np.ones(len(others), bool)
 
-    constants = {"group": F.lit(1).cast("long"), "weight": F.lit(1).cast("long"), "load": F.lit(0.01)}
+    one = F.lit(1).cast("long")
+    constants = {"group": one, "weight": one, "load": F.lit(0.01)}
     linked = link_within_groups(spark.range(5000).withColumns(constants), everything_is_similar)
     assert set(rows(linked, "id", "root")) == {(i, 0) for i in range(5000)}
     assert compared.value < 5000
@@ -132,4 +133,5 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_the_sample_corpus(spark, sample_source):
     result = queries.document_duplicates(spark, sample_source)
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
-    assert rows(result) == by_all_pairs(sample_table(sample_source, "documents", "doc_id", "text"), 4)
+    corpus = sample_table(sample_source, "documents", "doc_id", "text")
+    assert rows(result) == by_all_pairs(corpus, 4)

@@ -27,7 +27,8 @@ def cut_by_library(corpus, capacity):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
             start = max(0, end - capacity)
-            pieces.append((doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()))
+            content = np.array(ids[start:end], "<u4").tobytes()
+            pieces.append((doc_id, piece, start, end - start, content))
     return in_order(pieces)
 
 

@@ -78,7 +78,8 @@ def test_running_sums_of_every_length(spark):
 def test_reliabilities_are_recovered_without_labels():
     draw, true = np.random.default_rng(1), np.array([0.92, 0.85, 0.75, 0.7])
     labels = draw.choice([-1, 1], (50_000, 1))
-    votes = np.where(draw.random((50_000, 4)) < true, labels, -labels) * (draw.random((50_000, 4)) < 0.6)
+    is_right, is_cast = draw.random((50_000, 4)) < true, draw.random((50_000, 4)) < 0.6
+    votes = np.where(is_right, labels, -labels) * is_cast
     found = pii.estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert found == pytest.approx(true, abs=0.02)
 
@@ -87,7 +88,7 @@ def test_base_spans_equal_the_plain_patterns(spark, classifier):
     draw = random.Random(2)
     pieces = [*"0123456789...  --++@@()a_é🙂\n", "255", "256", "4111", "4111111111111111", "a@b.c"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(50))) for _ in range(1500)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 30 + "1.02.003.255", "+1" + " " * 9000 + "2345678"]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 30 + "1.02.003.255", f"+1{2345678:9000}"]
     texts += ["1" * 3000, "1 " * 50_000, "a@b" + ".c" * 50_000, "é 1.2.3.4," * 5000]
     corpus = with_clashing_columns(documents(spark, [*enumerate(texts), *odd_documents()]))
     found = records(pii.find_personal_data(corpus, classifier).select("text", "spans"))

@@ -40,7 +40,8 @@ def test_the_heap_merges_like_a_search_of_the_whole_word():
     draw = random.Random(1)
     symbols = ["".join(letters) for size in (1, 2, 3) for letters in product("ab", repeat=size)]
     for _ in range(500):
-        ranks = {pair: r for r, pair in enumerate(draw.sample(list(product(symbols, repeat=2)), 120))}
+        merges = draw.sample(list(product(symbols, repeat=2)), 120)
+        ranks = {pair: rank for rank, pair in enumerate(merges)}
         word = draw.choices("ab", k=draw.randrange(1, 30))
         left = list(word)
         while found := [(ranks[pair], i) for i, pair in enumerate(pairwise(left)) if pair in ranks]:
@@ -75,7 +76,8 @@ def test_the_sample_corpus(spark, sample_source):
 
 @pytest.mark.parametrize("corpus", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, corpus):
-    result = count_tokens(with_clashing_columns(documents(spark, corpus)), queries.COUNTING_TOKENIZER)
+    table = with_clashing_columns(documents(spark, corpus))
+    result = count_tokens(table, queries.COUNTING_TOKENIZER)
     assert rows(result) == in_order(counted_by_library(corpus))
 
 

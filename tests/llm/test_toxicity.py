@@ -126,6 +126,7 @@ def test_held_out_accuracy_and_calibration(spark, large_source):
     assert all(held_out == (crc32(b"%d" % i) % 3 == 1) for i, (held_out, *_) in found.items())
     cited = rows(result.selectExpr("explode(neighbours.doc_id)").distinct())
     assert not any(found[doc_id][0] for (doc_id,) in cited)
-    truth, score, predicted = np.array([(labels[i], *found[i][1:]) for i in labels if found[i][0]]).T
+    judged = [(label, *found[i][1:]) for i, label in labels.items() if found[i][0]]
+    truth, score, predicted = np.array(judged).T
     assert truth[predicted == 1].mean() > 0.97 and predicted[truth == 1].mean() > 0.85
     assert abs(score.mean() - truth.mean()) < 0.02 and np.mean((score - truth) ** 2) < 0.02
