@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from rulebatch.llm import ragged
 from rulebatch.llm.chunks import ChunkCache, UnsupportedTokenizer, read_tokenizer, split_chunks
 from rulebatch.llm.lattice import Lattice
-from rulebatch.llm.tasks import map_texts, ship_library
+from rulebatch.llm.tasks import map_texts, prepare_tasks
 
 # How a model writes a space.
 _SPACE_MARK = "▁"
@@ -56,7 +56,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     Null or empty ids give an empty text. Control ids spell nothing, and null or foreign ids read as
     the unknown piece. Byte pieces that form no character give U+FFFD.
     """
-    ship_library(encoded.sparkSession)
+    prepare_tasks(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(model_path))
 
     @F.arrow_udf("binary")

@@ -36,7 +36,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -132,7 +132,7 @@ def equal_runs(*keys: np.ndarray) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([0, *changes.tolist(), len(keys[0])])]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
     """Let executors import this library without installing it, through the shared folder."""
     package = Path(__file__).resolve().parents[1]
     with _shipping:

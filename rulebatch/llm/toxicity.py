@@ -20,7 +20,7 @@ from rulebatch.llm.block_max import BlockMaxIndex
 from rulebatch.llm.labelled import documents_of, sample_labels
 from rulebatch.llm.logistic import fit_logistic, sigmoid
 from rulebatch.llm.minhash import MinHash
-from rulebatch.llm.tasks import blocks_of, map_batches, map_texts, ship_library, whole_text
+from rulebatch.llm.tasks import blocks_of, map_batches, map_texts, prepare_tasks, whole_text
 from rulebatch.llm.words import ALPHANUMERIC, Words
 from rulebatch.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ class ToxicityModel:
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below the threshold, with all their columns and without a shuffle."""
-        ship_library(documents.sparkSession)
+        prepare_tasks(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
