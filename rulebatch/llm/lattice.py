@@ -19,21 +19,28 @@ _MAX_SCORED_CHUNK = 48
 
 
 class Lattice:
-    """Searches one text for its n best paths, or scores many short ones side by side."""
+    """Searches one text for its n best paths, or scores many short ones side by side.
+
+    A character that is no piece has an edge too, whose id is the complement of its code point.
+    """
 
     def __init__(self, ids: Mapping[str, int], scores: Mapping[str, float]):
         self.scores, self.unknown_score = scores, min(scores.values()) - _UNKNOWN_PENALTY
+        self._ids = ids
         self._suffixes = {piece[start:] for piece in scores for start in range(len(piece))}
         # A trie as sorted arrays: node i is entered by the step parent * _CODE_POINTS + character.
         prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(["", *prefixes], -1)}
         self._steps = np.array([nodes[p[:-1]] * _CODE_POINTS + ord(p[-1]) for p in prefixes])
-        self._node_ids = np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)
-        self._node_scores = np.array([scores.get(prefix, -inf) for prefix in prefixes])
+        # One more node, without children, stands for the characters with which no piece begins.
+        self._node_ids = np.array([*(ids.get(prefix, -1) for prefix in prefixes), -1], np.int32)
+        self._node_scores = np.array(
+            [scores.get(p, self.unknown_score if len(p) < 2 else -inf) for p in [*prefixes, ""]]
+        )
 
-    def n_best(self, chunks: Sequence[str], n: int) -> list[tuple[float, list[list[str]]]]:
-        """The score and the pieces by chunk of the best paths through some chunks in a row.
+    def n_best(self, chunks: Sequence[str], n: int) -> list[tuple[float, list[list[int]]]]:
+        """The score and the ids by chunk of the best paths through some chunks in a row.
 
         A Viterbi pass finds the best score up to each place. An A* search then grows paths from the
         end backwards with that score as an exact heuristic, so they are completed in order.
@@ -58,7 +65,7 @@ class Lattice:
                 by_chunk = [[] for _ in chunks]
                 while rest:
                     start, (end, rest) = end, rest
-                    by_chunk[owner[start]].append(text[start:end])
+                    by_chunk[owner[start]].append(self._ids.get(text[start:end], ~ord(text[start])))
                 paths.append((best[-1] - loss, by_chunk))
             # Every path can be completed at its loss, so no more are needed than results are due.
             agenda = nsmallest(n - len(paths), agenda)
@@ -67,16 +74,15 @@ class Lattice:
     def best_of_each(self, chunks: pa.StringArray) -> pa.StructArray:
         """The ``ids`` and ``score`` of each chunk's best path, and the ``loss`` of the second best.
 
-        The loss is -1 for the chunks that are left to ``n_best``: long ones, and those with a
-        character that is no piece.
+        The loss is -1 for the chunks that are so long that they are left to ``n_best``.
         """
         joined = ragged.from_strings(chunks)[0].tobytes().decode()
-        characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        characters = np.frombuffer(joined.encode("utf-32-le"), "<i4")
         lengths = pc.utf8_length(chunks).to_numpy()
         offsets = ragged.offsets_of(lengths)
         nodes, is_found = self._step(np.int64(-1), characters)
-        unknown = ragged.sums(~is_found | (self._node_ids[nodes] < 0), offsets)
-        scored = np.flatnonzero((lengths <= _MAX_SCORED_CHUNK) & (unknown == 0))
+        nodes[~is_found] = len(self._steps)
+        scored = np.flatnonzero(lengths <= _MAX_SCORED_CHUNK)
         firsts, lasts = offsets[scored], offsets[scored + 1] - 1
         best, second, piece_id, piece_start = self._viterbi(characters, nodes, firsts, lasts)
 
@@ -88,7 +94,8 @@ class Lattice:
         id_offsets = np.flatnonzero(ends_piece).searchsorted(offsets)
         scores, losses = np.zeros(len(chunks)), np.full(len(chunks), -1.0)
         scores[scored], losses[scored] = best[lasts], best[lasts] - second[lasts]
-        ids = ragged.to_lists(piece_id[ends_piece], id_offsets)
+        ids = np.where(piece_id < 0, ~characters, piece_id)[ends_piece]
+        ids = ragged.to_lists(ids, id_offsets)
         return pa.StructArray.from_arrays([ids, scores, losses], ["ids", "score", "loss"])
 
     def _edges(self, text: str, owner: list[int], end: int) -> Iterator[tuple[int, float]]:

@@ -6,7 +6,6 @@ A BPE model's scores are merge ranks, so its segmentations are valid alternative
 encoding, which need not be among them.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -41,8 +40,7 @@ def encode_n_best(documents: DataFrame, model_path: str, n: int = 3) -> DataFram
 
     def encode(doc_ids, texts):
         model = _model(shared.value)
-        rows, ranks, scores, ids = map(list, zip(*model.encode(texts, n)))
-        ids = ragged.to_lists(np.concatenate(ids), ragged.offsets_of([*map(len, ids)]))
+        rows, ranks, scores, ids = model.encode(texts, n)
         round_trip = pc.equal(model.decode(ids), texts.take(rows).view(pa.binary()))
         return doc_ids.take(rows), ranks, scores, ids, round_trip
 
@@ -75,12 +73,12 @@ class PieceModel:
         ids = list(range(model.vocab_size()))
         pieces = [piece.replace(_SPACE_MARK, " ") for piece in model.id_to_piece(ids)]
         reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        self._ids = {pieces[i]: i for i in ids if not any(test(i) for test in reserved)}
-        if any(" " in piece.lstrip(" ") for piece in self._ids):
+        plain = {pieces[i]: i for i in ids if not any(test(i) for test in reserved)}
+        if any(" " in piece.lstrip(" ") for piece in plain):
             raise UnsupportedTokenizer("pieces that reach across a space are not supported")
         self._byte_ids = {int(pieces[i][1:-1], 16): i for i in ids if model.is_byte(i)}
         self._unknown_id = model.unk_id()
-        self.lattice = Lattice(self._ids, {p: model.get_score(i) for p, i in self._ids.items()})
+        self.lattice = Lattice(plain, {piece: model.get_score(i) for piece, i in plain.items()})
         self._cache = ChunkCache(self.lattice.best_of_each)
 
         spellings = [b"" if model.is_control(i) else pieces[i].encode() for i in ids]
@@ -91,8 +89,8 @@ class PieceModel:
         adds_space = model.normalize("a").startswith(_SPACE_MARK)
         self._opens_with_added_space = np.array([adds_space and p[0] == " " for p in pieces])
 
-    def encode(self, texts: pa.StringArray, n: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
-        """The row, rank, score and ids of each text's best segmentations.
+    def encode(self, texts: pa.StringArray, n: int) -> tuple[list, list, list, pa.ListArray]:
+        """The rows, ranks, scores and ids of each text's best segmentations.
 
         Every path passes through the borders of the chunks. So the n best paths differ from the
         best only in the n - 1 chunks whose second-best path loses least, and only those are
@@ -103,7 +101,7 @@ class PieceModel:
         best = self._cache.lookup(chunks)
         ids, id_offsets = ragged.from_lists(best.field("ids"))
         scores, losses = best.field("score").to_numpy(), best.field("loss").to_numpy()
-        search = lru_cache(_REMEMBERED_SEARCHES)(self._search)
+        search, found = lru_cache(_REMEMBERED_SEARCHES)(self.lattice.n_best), []
         for row, (first, end) in enumerate(pairwise(offsets.tolist())):
             wanted = min(n - 1 + np.count_nonzero(losses[first:end] < 0), end - first)
             searched = first + np.sort(losses[first:end].argpartition(wanted - 1)[:wanted])
@@ -113,7 +111,10 @@ class PieceModel:
             paths = search(tuple(chunks[i].as_py() for i in searched), n)
             for rank, (score, by_chunk) in enumerate(paths, 1):
                 parts = [part for pair in zip(settled, by_chunk) for part in pair]
-                yield row, rank, settled_score + score, np.concatenate([*parts, settled[-1]])
+                path = np.concatenate([*parts, settled[-1]], dtype=np.int32)
+                found.append((row, rank, settled_score + score, path))
+        *described, paths = map(list, zip(*found))
+        return *described, self._with_fallback(paths)
 
     def decode(self, sequences: pa.ListArray) -> pa.BinaryArray:
         """The UTF-8 bytes that each list of ids spells."""
@@ -127,18 +128,17 @@ class PieceModel:
         is_padded[is_padded] = self._opens_with_added_space[ids[first_visible]]
         return pc.if_else(is_padded, pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
 
-    def _search(self, chunks: tuple[str, ...], n: int) -> list[tuple[float, list[np.ndarray]]]:
-        paths = self.lattice.n_best(chunks, n)
-        return [(score, list(map(self._ids_of, by_chunk))) for score, by_chunk in paths]
-
-    def _ids_of(self, pieces: list[str]) -> np.ndarray:
-        ids = []
-        for piece in pieces:
-            if piece not in self._ids and self._byte_ids:
-                ids += (self._byte_ids[byte] for byte in piece.encode())
-            else:
-                ids.append(self._ids.get(piece, self._unknown_id))
-        return np.array(ids, np.int32)
+    def _with_fallback(self, paths: list[np.ndarray]) -> pa.ListArray:
+        """Write the characters that are no pieces as their bytes, or else as the unknown piece."""
+        ids, offsets = np.concatenate(paths), ragged.offsets_of([len(path) for path in paths])
+        places = np.flatnonzero(ids < 0)
+        spelled = [chr(code).encode() for code in (~ids[places]).tolist()]
+        ids[places] = [self._byte_ids.get(first, self._unknown_id) for first, *_ in spelled]
+        if self._byte_ids:
+            after = np.repeat(places + 1, np.array([len(each) - 1 for each in spelled], int))
+            ids = np.insert(ids, after, [self._byte_ids[b] for each in spelled for b in each[1:]])
+            offsets += after.searchsorted(offsets, "right")
+        return ragged.to_lists(ids, offsets)
 
 
 @lru_cache(maxsize=1)

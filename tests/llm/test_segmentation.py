@@ -45,12 +45,12 @@ def best_scores(lattice, text, n):
 
 
 def assert_n_best(model, library, texts, n):
-    found = list(model.encode(pa.array(texts), n))
+    found = list(zip(*model.encode(pa.array(texts), n)))
     for row, text in enumerate(texts):
         _, ranks, scores, paths = zip(*(path for path in found if path[0] == row))
         assert list(scores) == best_scores(model.lattice, text, n)
-        assert list(ranks) == list(range(1, len({tuple(ids) for ids in paths}) + 1))
-        for score, ids in zip(scores, (ids.tolist() for ids in paths)):
+        assert list(ranks) == list(range(1, len({tuple(ids.as_py()) for ids in paths}) + 1))
+        for score, ids in zip(scores, (ids.as_py() for ids in paths)):
             unknown = len(library.decode([i for i in ids if library.is_byte(i)]))
             assert score == sum(map(library.get_score, ids)) + unknown * model.lattice.unknown_score
             assert (library.decode(ids) or "") == text.replace("▁", " ")
@@ -68,7 +68,7 @@ def test_the_n_best_of_prose_and_of_runs_full_of_ties(model, library):
 
 
 def test_a_short_text_gives_every_segmentation_once(model, library):
-    paths = [library.id_to_piece(ids.tolist()) for *_, ids in model.encode(pa.array(["the"]), 99)]
+    paths = map(library.id_to_piece, model.encode(pa.array(["the"]), 99)[-1].to_pylist())
     assert sorted(map("|".join, paths)) == sorted(
         ["▁the", "▁th|e", "▁t|he", "▁t|h|e", "▁|the", "▁|th|e", "▁|t|he", "▁|t|h|e"]
     )
