@@ -7,8 +7,17 @@ from math import exp, log
 import pytest
 from pytest import approx
 
-from rulebatch.bank import allocation, arrears, balances, master, postings, rates, sequences
-from rulebatch.bank.deferral_reports import deferral_cash_flow_shift, deferral_costs_by_product
+from rulebatch.bank import (
+    allocation,
+    arrears,
+    balances,
+    deferral_reports,
+    loyalty_reports,
+    master,
+    postings,
+    rates,
+    sequences,
+)
 from rulebatch.sources.tables import Store
 from tests.support import AS_OF, assert_declared_columns, by_key, codes, duck, rows
 
@@ -182,8 +191,9 @@ def deferring(source):
 
 
 def test_what_deferrals_earn_write_off_and_shift(spark, deferring):
-    assert rows(deferral_costs_by_product(spark, deferring)) == [(2, 2, 2, 0, 4, 200, 0)]
-    assert rows(deferral_cash_flow_shift(spark, deferring)) == [
+    costs = deferral_reports.deferral_costs_by_product(spark, deferring)
+    assert rows(costs) == [(2, 2, 2, 0, 4, 200, 0)]
+    assert rows(deferral_reports.deferral_cash_flow_shift(spark, deferring)) == [
         (2, day("2025-03-01"), 2, 1, 400, 200, 0),
         (2, day("2025-04-01"), 0, 2, 0, 404, 0),
     ]
@@ -251,3 +261,31 @@ def test_merged_clients_pool_their_loans_and_their_best_fields(spark, source, ou
     assert rows(master.read_master(store, "removed")) == [(2, 1), (3, 1)]
     moved = by_key(master.read_master(store, "loans"), "loan_id", "client_id")
     assert list(moved.values()) == [1, 1, 1, 77, None]
+
+
+def test_outcomes_and_quotes_of_deferrals(spark, deferring):
+    factor, april, may = Decimal("1.01"), day("2025-04-01"), day("2025-05-01")
+    assert rows(deferral_reports.deferral_outcomes(spark, deferring)) == [
+        (1, 1, "extended", 1, 1, factor, 1, 2),
+        (2, 2, "settled_and_extended", 2, 2, factor, 1, 2),
+    ]
+    quotes = deferral_reports.deferral_quotes(spark, deferring).where("loan_id = 1")
+    assert rows(quotes) == [(1, 1, 1, april, 202, 2), (1, 2, 1, may, 202, 4)]
+
+
+def test_tiers_leaders_and_lookups_of_the_same_clients(spark, source):
+    asked = [(1, "2023-12-31", 999_999), (1, "2024-01-01", 3_000_000), (2, "2024-12-31", 3_000_001)]
+    folder = source(
+        code_lists=codes("client_type", {1: "Employed"}),
+        bank_clients=[dict(client_id=i, national_id=10 + i // 3, type_code=1) for i in (1, 2, 3)],
+        loans=[loan(i, c, on, requested_amount=amount) for i, (c, on, amount) in enumerate(asked)],
+    )
+    assert rows(loyalty_reports.loyalty_tier_migration(spark, folder)) == [
+        (1, "low", "middle", 1, 999_999, 3_000_000),
+        (1, "none", "high", 1, 0, 3_000_001),
+        (1, "none", "none", 1, 0, 0),
+    ]
+    leaders = loyalty_reports.top_point_earners(spark, folder)
+    assert rows(leaders) == [(1, 1, 1, 36_000, 0.5), (1, 2, 2, 36_000, 0.5)]
+    lookups = loyalty_reports.client_lookup_audit(spark, folder)
+    assert rows(lookups) == [(10, "several_matches", 2, [1, 2]), (11, "no_match", 0, [3])]

@@ -1,11 +1,11 @@
-"""Hand-worked cases on the boundaries of the clinic's reports."""
+"""Hand-worked cases on the boundaries of the clinic's reports. All people are made up for them."""
 
 from datetime import date, timedelta
 
 import pytest
 from pytest import approx
 
-from rulebatch.clinic import overdue, visits, workload
+from rulebatch.clinic import fine_reports, overdue, patients, roster_reports, visits, workload
 from tests.support import AS_OF, codes, rows
 
 day = date.fromisoformat
@@ -110,3 +110,50 @@ def test_two_doctors_who_hand_a_patient_to_and_fro_outrank_an_idle_one(spark, so
     # The idle doctor's score s settles where s = 0.15 / 3 + 0.85 * s / 3.
     expected = [(1, 1, 1, approx(20 / 43)), (2, 1, 1, approx(20 / 43)), (3, 0, 0, approx(3 / 43))]
     assert rows(visits.doctor_handoff_rank(spark, folder)) == expected
+
+
+def test_fines_add_up_by_age_band_and_by_person(spark, source):
+    tables = billed(*[("2024-01-01", "2024-01-02")] * 3)
+    person = dict(first_name="Ana", middle_name="Luz", paternal_surname="Rojas")
+    tables["patients"] = [dict(national_id=i, born_on=date(1960, 3, 15), **person) for i in (1, 2)]
+    tables["patients"].append(dict(national_id=3, **person))
+    tables["visits"] = [visit(i, "2023-01-01", patient_id=i + 1) for i in range(3)]
+    folder = source(**tables)
+    bands = [("65-70", 2, 2, 0, 2352, 48), ("all", 3, 3, 1, 2352, 48), ("unknown", 1, 1, 1, 0, 0)]
+    totals = fine_reports.fines_by_specialty_and_age(spark, folder)
+    assert rows(totals) == [(specialty, *band) for specialty in ("100", "all") for band in bands]
+    assert rows(patients.fines_per_person(spark, folder)) == [(1, 2, 2, 2352), (3, 1, 1, None)]
+
+
+@pytest.fixture
+def colleagues(source):
+    """Doctor 1001 was the busiest in 2023, and 3001 in 2024. All get the same e-mail address."""
+    seen = [(1001, 7), (1001, 8), (2001, 7), (3001, 8), (3001, 9), (3001, None), (4001, 6)]
+    names = {1001: "Rojas", 2001: "ROJAS", 3001: "Rojas", 4001: "Lejas"}
+    last_year = [visit(i, "2024-01-01", *people) for i, people in enumerate(seen)]
+    return source(
+        code_lists=codes("unit", {600: "Psychiatry"}),
+        doctors=[dict(national_id=i, paternal_surname=names[i], unit_code=600) for i in names],
+        visits=[*last_year, visit(99, "2023-12-31", 1001, 6)],
+    )
+
+
+def test_the_lowest_of_equally_familiar_colleagues_covers(spark, colleagues):
+    cover = roster_reports.roster_cover_doctors(spark, colleagues)
+    assert rows(cover) == [(1001, 2, 2001, 1), (2001, 1, 1001, 1), (4001, 1, None, 0)]
+
+
+def test_the_busiest_doctors_of_two_years_swap_places(spark, colleagues):
+    centres = "Centros de Salud Familiar (CESFAM)"
+    assert rows(roster_reports.roster_year_changes(spark, colleagues)) == [
+        (1001, "added", 1, 2, None, centres),
+        (3001, "removed", 0, 3, centres, None),
+    ]
+
+
+def test_addresses_collide_whatever_their_case(spark, colleagues):
+    collisions = roster_reports.roster_email_collisions(spark, colleagues)
+    assert rows(collisions) == [("psja001@medicocktk.cl", 3, 1, [1001, 2001, 4001])]
+    own = rows(roster_reports.unique_doctor_emails(spark, colleagues), "doctor_id", "address")
+    mailboxes = [address.partition("@")[0] for _, address in own]
+    assert mailboxes == ["psja001", "psja001.2", "psja001.3", "psja001.4"]
