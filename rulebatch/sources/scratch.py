@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
@@ -12,14 +13,17 @@ from pyspark.sql.types import StructType
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder inside the shared one that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out. It then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which lasts as
+    long as the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rulebatch-"))
+        temporary = tempfile.TemporaryDirectory(prefix="rulebatch-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/rulebatch-{uuid4().hex}"
 
