@@ -15,31 +15,43 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic, by a model learned from the corpus folder."""
+    """Drop the documents that score as toxic, by a model learned from the corpus folder.
+
+    Null and empty texts stay, and equal texts get the same verdict.
+    """
     corpus = queries.read_table(spark, sf_dir, "documents")
     model, _ = toxicity.fit_toxicity(corpus, queries.toxicity_labels(spark, sf_dir))
     return model.drop_toxic(_document_columns(docs), queries.TOXICITY_THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of three lines that have occurred before, and documents with nothing else."""
+    """Remove runs of three lines that have occurred before, and documents with nothing else.
+
+    The lowest id keeps a run. Null and empty texts stay, and repeated rows all get the same text.
+    """
     shortened = line_dedup.remove_repeated_lines(_document_columns(docs))
     remains = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
     return _recounted(shortened.where(remains))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that shares 80% of its five-word shingles, once."""
+    """Keep the lowest id of each group that shares 80% of its five-word shingles.
+
+    A repeated row stays once. Rows without an id or without words are in no group, and stay.
+    """
     return minhash.drop_near_duplicates(_document_columns(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by masks such as ``<EMAIL>``. Every document stays."""
+    """Replace personal data by masks such as ``<EMAIL>``. Every row stays, null texts as null."""
     return _recounted(pii.mask_personal_data(docs, pii.fit_span_classifier(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece that holds the end token. Repeated rows are each packed.
+    """
     pieces = packing.cut_into_pieces(docs, queries.PACKING_TOKENIZER, queries.CONTEXT_TOKENS)
     return packing.pack(pieces, queries.CONTEXT_TOKENS)
 
