@@ -98,9 +98,11 @@ def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     if not is_small(wanted):
         return rows
     if not is_small(rows.select(keys[0])):
-        values = batch.select(keys[0]).distinct().take(MAX_PUSHED_VALUES + 1)
+        # The values travel as text, since Python's dates don't reach as far as Spark's.
+        key, data_type = F.col(keys[0]), rows.schema[keys[0]].dataType.simpleString()
+        values = batch.select(key.cast("string")).distinct().take(MAX_PUSHED_VALUES + 1)
         if len(values) <= MAX_PUSHED_VALUES:
-            rows = rows.where(F.col(keys[0]).isin([v for (v,) in values if v is not None]))
+            rows = rows.where(key.isin([F.lit(value).try_cast(data_type) for (value,) in values]))
     return rows.join(F.broadcast(wanted), [*keys], "left_semi")
 
 

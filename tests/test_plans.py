@@ -24,6 +24,7 @@ from tests.support import (
     by_key,
     codes,
     deliver,
+    duck,
     rows,
 )
 
@@ -102,6 +103,33 @@ def test_each_stage_of_the_close_works_on_what_the_one_before_left(spark, source
     assert outcomes == {1: "extended", 2: "no_installments"}
 
 
+def test_the_close_equals_its_stages_in_sql(spark, odd_source):
+    stages = [
+        ("loans", "loan_book_upsert"),
+        ("installments", "installment_payment_merge"),
+        ("added", "new_installments"),
+        ("installments", "installment_deferral"),
+        ("awards", "loyalty_points"),
+        ("arrears", "loan_arrears_aging"),
+    ]
+    with duck(odd_source) as connection:
+        for view, name in stages:
+            connection.execute(f"CREATE TABLE after_{name} AS {sql_for(name)}")
+            connection.execute(f"CREATE OR REPLACE VIEW {view} AS FROM after_{name}")
+        expected = connection.sql("""
+            SELECT c.client_id, count(loan_id), coalesce(sum(n), 0), coalesce(sum(open_amount), 0),
+                coalesce(sum(overdue_amount), 0), coalesce(max(days_past_due), 0), max(points)
+            FROM bank_clients c
+            LEFT JOIN awards USING (client_id)
+            LEFT JOIN loans USING (client_id)
+            LEFT JOIN arrears USING (loan_id)
+            LEFT JOIN (SELECT loan_id, count(*) AS n FROM added GROUP BY loan_id) USING (loan_id)
+            GROUP BY c.client_id
+            ORDER BY c.client_id
+        """).fetchall()
+    assert rows(bank_books_close(spark, odd_source)) == expected
+
+
 def test_the_clinic_run_can_be_stopped_and_repeated(spark, odd_source, output):
     # The odd roster is refused, so the run publishes twice: the fines and the summary.
     job = partial(clinic_batch_run, spark, odd_source)
