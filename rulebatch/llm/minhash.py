@@ -117,7 +117,7 @@ class MinHash:
         """Whether rows with a ``text`` do reach the threshold."""
         shingles, offsets = self.shingle_sets(rows["text"])
         sizes, shared = np.diff(offsets), _shared_bitmaps(shingles, offsets)
-        numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
+        numerator, denominator = Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
         def is_similar(row, others):
             common = np.bitwise_count(shared[others] & shared[row]).sum(axis=1, dtype=np.int64)

@@ -66,3 +66,11 @@ def test_odd_and_empty_tables_pass_through_every_stage(spark, tmp_path, corpus):
     assert rows(docs, "doc_id", "text") == in_order(set(corpus) - copies)
     firsts = packing(spark, with_clashing_columns(docs), folder).where("piece = 0")
     assert rows(firsts, "doc_id") == rows(docs, "doc_id")
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_sample])
+def test_the_classifiers_on_a_corpus_without_documents_or_labels(spark, tmp_path, query):
+    as_table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = frame(spark, "doc_id bigint, quality int, toxic int", [])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows(query(spark, str(tmp_path))) == []
