@@ -9,9 +9,11 @@ import json
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from rulebatch.llm import ragged
 
@@ -19,6 +21,8 @@ from rulebatch.llm import ragged
 MAX_REMEMBERED_CHUNKS = 500_000
 MAX_REMEMBERED_BYTES = 64 * 2**20
 
+_IS_LETTER = np.array([chr(byte) in ascii_letters for byte in range(256)])
+
 
 class UnsupportedTokenizer(ValueError):
     """A tokenizer file with settings under which these operators would give other tokens."""
@@ -45,21 +49,34 @@ class ChunkCache:
         return values.take(encoded.indices[known:])
 
 
-def split_chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """All chunks of the texts in order, and their offsets by text."""
+def split_chunks(texts: pa.StringArray, signs: bytes = b"") -> tuple[pa.StringArray, np.ndarray]:
+    """All chunks of the texts in order, and their offsets by text.
+
+    A chunk also ends between an ASCII letter and one of ``signs``, which makes fewer distinct.
+    """
     data, text_offsets = ragged.from_strings(texts)
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+    is_cut = bytes(byte in b" " + signs for byte in range(256))
+    cuts = np.flatnonzero(np.frombuffer(data.tobytes().translate(is_cut), bool))
+    last, second, third = (data.take(cuts - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII starts with C2, or with E1 to E3.
     after_visible = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    is_safe = np.where(data[cuts] == ord(" "), after_visible, _IS_LETTER[last])
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[spaces[after_visible]] = is_edge[text_offsets] = True
+    is_edge[cuts[is_safe]] = is_edge[text_offsets] = True
     edges = np.flatnonzero(is_edge)
     return ragged.to_strings(data, edges), edges.searchsorted(text_offsets)
 
 
+def word_ending_signs(tokenizer: Tokenizer) -> bytes:
+    """The signs that this tokenizer parts from a letter before them, and no special token holds."""
+    special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    parted = (sign for sign in punctuation if len(split(f"a{sign}a")[0][0]) == 1)
+    return bytes(ord(sign) for sign in parted if sign not in special)
+
+
 def read_tokenizer(path: str) -> bytes:
-    """A tokenizer file's content. A relative path starts from ``$TOKENIZER_DIR``, if that is set."""
+    """A tokenizer file's content. A relative path starts from ``$TOKENIZER_DIR`` if it is set."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
 
 
@@ -75,7 +92,7 @@ def read_byte_pair_tokenizer(path: str) -> bytes:
         and any(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters)
         and any(map(_splits_at_spaces, splitters))
         and all(map(_acts_locally, _steps(settings["normalizer"], "normalizers")))
-        and not any(token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and all(map(_is_plain_string, settings["added_tokens"]))
     )
     if not supported:
         raise UnsupportedTokenizer(f"{path} is not plain byte-level BPE that splits at spaces")
@@ -93,3 +110,8 @@ def _splits_at_spaces(step: dict) -> bool:
 def _acts_locally(step: dict) -> bool:
     by_character = step["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")
     return by_character or step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+
+def _is_plain_string(token: dict) -> bool:
+    options = ("normalized", "lstrip", "rstrip", "single_word")
+    return " " not in token["content"] and not any(map(token.get, options))

@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rulebatch.llm import ragged
-from rulebatch.llm.chunks import ChunkCache, read_byte_pair_tokenizer, split_chunks
+from rulebatch.llm.chunks import (
+    ChunkCache,
+    read_byte_pair_tokenizer,
+    split_chunks,
+    word_ending_signs,
+)
 from rulebatch.llm.tasks import map_texts, stored_for_join
 from rulebatch.operators.ordered import ROW_BITS
 from rulebatch.sources.scratch import materialize
 
+# The library returns a large object for each chunk, so few are asked for at a time.
+_CHUNKS_PER_CALL = 512
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -41,10 +48,8 @@ def cut_into_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(read_byte_pair_tokenizer(tokenizer_path))
 
     def cut(doc_ids, texts):
-        chunks, chunk_offsets = split_chunks(texts)
-        ids, id_offsets = ragged.from_lists(_encoder(shared.value).lookup(chunks))
-        ids = np.insert(ids, id_offsets[chunk_offsets[1:]], end_id).astype("<u4")
-        totals = np.diff(id_offsets[chunk_offsets]) + 1
+        ids, offsets = _encoder(shared.value).encode(texts)
+        ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         counts = -(-totals // capacity)
         document = np.repeat(np.arange(len(counts)), counts)
         piece = ragged.ranges(np.zeros_like(counts), counts)
@@ -170,19 +175,34 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
 
 
+class _Encoder:
+    """The library's ids, of which it is asked only for chunks that this worker hasn't met."""
+
+    def __init__(self, content: bytes):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._library = Tokenizer.from_buffer(content)
+        self._library.no_truncation()
+        self._library.no_padding()
+        self._cache, self._signs = ChunkCache(self._encode_chunks), word_ending_signs(self._library)
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and their offsets by text."""
+        chunks, chunk_offsets = split_chunks(texts, self._signs)
+        ids, id_offsets = ragged.from_lists(self._cache.lookup(chunks))
+        return ids, id_offsets[chunk_offsets]
+
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
+        ids, ends = [], [0]
+        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                ends.append(len(ids))
+        return ragged.to_lists(np.array(ids, np.uint32), ends)
+
+
 @lru_cache(maxsize=1)
-def _encoder(content: bytes) -> ChunkCache:
-    """One cache per worker, which serves task after task."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks):
-        # An encoding is a large object, so few of them are alive at a time.
-        groups = (chunks[start : start + 1024].to_pylist() for start in range(0, len(chunks), 1024))
-        batches = (tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        return pa.array([found.ids for batch in batches for found in batch], pa.list_(pa.uint32()))
-
-    return ChunkCache(encode)
+def _encoder(content: bytes) -> _Encoder:
+    """One encoder per worker, so that its cache serves task after task."""
+    return _Encoder(content)

@@ -16,9 +16,9 @@ from tokenizers import Tokenizer
 from rulebatch.llm import ragged
 from rulebatch.llm.chunks import (
     ChunkCache,
-    UnsupportedTokenizer,
     read_byte_pair_tokenizer,
     split_chunks,
+    word_ending_signs,
 )
 from rulebatch.llm.tasks import map_texts
 
@@ -35,11 +35,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     Every row gives one row, also a repeated one or one without an id, and an empty table gives
     none. A null or empty text has 0 bytes and 0 tokens. A word of n bytes costs n log n steps.
     """
-    content = read_byte_pair_tokenizer(tokenizer_path)
-    for token in json.loads(content)["added_tokens"]:
-        if token["normalized"] or token["lstrip"] or token["single_word"]:
-            raise UnsupportedTokenizer(f"{token['content']} is not matched as a plain string")
-    shared = documents.sparkSession.sparkContext.broadcast(content)
+    shared = documents.sparkSession.sparkContext.broadcast(read_byte_pair_tokenizer(tokenizer_path))
 
     def count(ids, texts):
         return ids, pc.binary_length(texts), _counter(shared.value).count(texts)
@@ -92,11 +88,11 @@ class TokenCounter:
         special = sorted((token["content"] for token in settings["added_tokens"]), reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self._tokens_in_word = lru_cache(_REMEMBERED_WORDS)(self._count_word)
-        self._cache = ChunkCache(self._count_chunks)
+        self._cache, self._signs = ChunkCache(self._count_chunks), word_ending_signs(library)
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens in each text."""
-        chunks, offsets = split_chunks(texts)
+        chunks, offsets = split_chunks(texts, self._signs)
         return ragged.sums(self._cache.lookup(chunks).to_numpy(), offsets)
 
     def _count_chunks(self, chunks: pa.StringArray) -> pa.Array:
