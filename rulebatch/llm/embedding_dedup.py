@@ -1,6 +1,7 @@
 """Near-duplicate vectors by exact cosine, screened with int8 tile products."""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ def embedding_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.98,
     within: str | None = None,
+    block_components: int = 2**21,
     tile_rows: int = 1024,
 ) -> DataFrame:
     """Link all vectors whose cosine in double precision reaches the threshold, and no others.
@@ -36,9 +38,10 @@ def embedding_duplicates(
     kept. Vectors of different lengths never link. Repeated rows link with each other, and rows that
     share an id share their component. An empty table gives an empty table.
 
-    Equal vectors are compared once. The others are dealt into tiles, and each pair of a group's
-    tiles is one small task that returns counts and a spanning forest, never the pairs. The products
-    grow with the square of a group's distinct vectors, but are spread over all executors.
+    Equal vectors are compared once. The others are dealt into blocks of about ``block_components``
+    numbers. Each pair of a group's blocks is one task, which works tile by tile and returns counts
+    and a spanning forest, never the pairs. The products grow with the square of a group's distinct
+    vectors, but are spread over all executors.
     """
     vector, label = F.col("embedding"), F.col(within) if within else F.lit(0)
     usable = (
@@ -60,7 +63,7 @@ def embedding_duplicates(
         .toDF("group", "content", "head", "copies", "embedding")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    compared = materialize(_compare_tiles(distinct, threshold, tile_rows))
+    compared = materialize(_compare(_block_pairs(distinct, block_components), threshold, tile_rows))
     neighbours = compared.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     n_links = F.col("copies") - 1 + F.coalesce("neighbours", F.lit(0))
     totals = distinct.join(neighbours, "node", "left").select("content", "head", n_links.alias("n"))
@@ -72,31 +75,35 @@ def embedding_duplicates(
     return with_components(counted.drop("head"), "vec_id", links)
 
 
-def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    sizes = distinct.groupBy("group").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    tile = F.col("tile")
-    tiles = (
+def _block_pairs(distinct: DataFrame, block_components: int) -> DataFrame:
+    """Each pair of a group's blocks as ``left`` and ``right``, and each block alone as ``left``."""
+    count = F.ceil(F.count("*") * F.col("group.size") / block_components)
+    sizes, block = distinct.groupBy("group").agg(count.alias("blocks")), F.col("block")
+    blocks = (
         lookup(distinct, sizes, ["group"], spread_by="node")
-        .groupBy("group", "tiles", F.pmod("content.a", "tiles").alias("tile"))
+        .groupBy("group", "blocks", F.pmod("content.a", "blocks").alias("block"))
         .agg(F.collect_list(F.struct("node", "head", "copies", "embedding")).alias("rows"))
     )
-    later, earlier = F.sequence(tile, F.col("tiles") - 1), F.sequence(F.lit(0), tile)
+    later, earlier = F.sequence(block, F.col("blocks") - 1), F.sequence(F.lit(0), block)
     keys = ["group", "i", "j"]
-    left = tiles.select("group", tile, F.explode(later), "rows").toDF(*keys, "left")
-    right = tiles.select("group", F.explode(earlier), tile, "rows").toDF(*keys, "right")
-    paired = spread(left, *keys).join(spread(right, *keys).hint("merge"), keys)
+    left = blocks.select("group", block, F.explode(later), "rows").toDF(*keys, "left")
+    right = blocks.select("group", F.explode(earlier), block, "rows").toDF(*keys, "right")
+    right = right.where(F.col("i") < F.col("j"))
+    return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys, "left")
 
+
+def _compare(block_pairs: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     def compare(batches):
         for batch in batches:
-            for left, right, is_same in zip(*batch.columns):
-                yield _link(Tile.of(left.values), Tile.of(right.values), is_same.as_py(), threshold)
+            for left, right in zip(*batch.columns):
+                yield _link(left.values, right.values, threshold, tile_rows)
 
     schema = "node long, neighbours long, head long, root long"
-    return map_batches(paired.select("left", "right", F.col("i") == F.col("j")), compare, schema)
+    return map_batches(block_pairs.select("left", "right"), compare, schema)
 
 
 @dataclass(frozen=True)
-class Tile:
+class Quantised:
     """Vectors in full precision and as ``scales * codes``, their unit vectors up to ``errors``."""
 
     nodes: np.ndarray
@@ -108,7 +115,7 @@ class Tile:
     errors: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.StructArray) -> "Tile":
+    def of(cls, rows: pa.StructArray) -> "Quantised":
         *identity, vectors = rows.flatten()
         vectors = vectors.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
         # Scaling by a power of two changes no cosine and keeps all squares in range.
@@ -119,52 +126,60 @@ class Tile:
         errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
         return cls(*(column.to_numpy() for column in identity), vectors, codes, scales, errors)
 
-    def upper_bounds(self, other: "Tile") -> np.ndarray:
-        """For each pair, a number that its cosine cannot exceed.
+    def upper_bounds(self, rows: slice, others: slice) -> np.ndarray:
+        """For each pair in a tile, a number that its cosine cannot exceed.
 
         For unit vectors a and b with residuals r and s, a.b = (a - r).(b - s) + r.b + a.s - r.s.
         By the Cauchy-Schwarz inequality the last three terms are at most |r| + |s| + |r| |s|.
         """
         # BLAS has no integer product, but floats hold these sums exactly below 2^24 or 2^53.
         exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
-        bounds = self.codes.astype(exact) @ other.codes.astype(exact).T
-        bounds *= self.scales.astype(exact)[:, None]
-        bounds *= other.scales.astype(exact)
-        bounds += np.outer((1 + self.errors).astype(exact), (1 + other.errors).astype(exact))
+        bounds = exact(self.codes[rows]) @ exact(self.codes[others]).T
+        bounds *= exact(self.scales[rows, None])
+        bounds *= exact(self.scales[others])
+        bounds += np.outer(exact(1 + self.errors[rows]), exact(1 + self.errors[others]))
         bounds += _ROUNDING_SLACK - 1
         return bounds
 
-
-def _link(left: Tile, right: Tile, is_same: bool, threshold: float) -> list[np.ndarray]:
-    """For each vector with links: their weight, and the smallest id that they lead to."""
-    possible = left.upper_bounds(right) >= threshold
-    a, b = np.nonzero(np.triu(possible, 1) if is_same else possible)
-    b += 0 if is_same else len(left.nodes)
-    nodes, heads, copies, vectors = (
-        np.concatenate([getattr(left, name), getattr(right, name)])
-        for name in ("nodes", "heads", "copies", "vectors")
-    )
-    linked = _cosines(vectors, a, b) >= threshold
-    ends, others = np.concatenate([a[linked], b[linked]]), np.concatenate([b[linked], a[linked]])
-    neighbours = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-    ids, numbers = np.unique(heads, return_inverse=True)
-    roots = ids[_lowest_reachable(len(ids), numbers[ends], numbers[others])[numbers]]
-    return [column[neighbours > 0] for column in (nodes, neighbours, heads, roots)]
-
-
-def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    squares, products = np.einsum("ij,ij->i", vectors, vectors), np.empty(len(a))
-    step = max(1, _RECOMPUTED_AT_ONCE // vectors.shape[1])
-    for start in range(0, len(a), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", vectors[a[some]], vectors[b[some]])
-    return products / np.sqrt(squares[a] * squares[b])
-
-
-def _lowest_reachable(count: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    roots = np.arange(count)
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, roots[ends], roots[others])
+    def cosines(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The cosines of some pairs of rows, in double precision."""
+        cosines, step = np.empty(len(a)), max(1, _RECOMPUTED_AT_ONCE // self.vectors.shape[1])
+        for some in _slices(0, len(a), step):
+            x, y = self.vectors[a[some]], self.vectors[b[some]]
+            cosines[some] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+        return cosines
+
+
+def _link(
+    left: pa.StructArray, right: pa.StructArray | None, threshold: float, tile_rows: int
+) -> list[np.ndarray]:
+    """For each vector with links: the rows that they stand for, and an id that they lead to."""
+    both = Quantised.of(left if right is None else pa.concat_arrays([left, right]))
+    count, own = len(both.nodes), _slices(0, len(left), tile_rows)
+    tiles = product(own, _slices(len(left), count, tile_rows))
+    neighbours, roots = np.zeros(count, np.int64), np.arange(count)
+    for rows, others in combinations_with_replacement(own, 2) if right is None else tiles:
+        possible = both.upper_bounds(rows, others) >= threshold
+        a, b = np.nonzero(np.triu(possible, 1) if rows == others else possible)
+        a, b = a + rows.start, b + others.start
+        linked = both.cosines(a, b) >= threshold
+        a, b = a[linked], b[linked]
+        np.add.at(neighbours, a, both.copies[b])
+        np.add.at(neighbours, b, both.copies[a])
+        roots = _united(roots, a, b)
+    lowest = both.heads.copy()
+    np.minimum.at(lowest, roots, both.heads)
+    return [each[neighbours > 0] for each in (both.nodes, neighbours, both.heads, lowest[roots])]
+
+
+def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first row of each row's component, once these pairs are linked as well."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
         while (roots != roots[roots]).any():
             roots = roots[roots]
     return roots
+
+
+def _slices(start: int, stop: int, size: int) -> list[slice]:
+    return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]

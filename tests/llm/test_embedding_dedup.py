@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from rulebatch.llm import queries
-from rulebatch.llm.embedding_dedup import Tile, embedding_duplicates
+from rulebatch.llm.embedding_dedup import Quantised, embedding_duplicates
 from tests.brute_force import components
 from tests.llm.corpora import embeddings, sample_table, with_clashing_columns
 from tests.support import in_order, rows
@@ -32,9 +32,9 @@ def test_the_bounds_hold_and_are_tight(size):
     vectors = np.vstack([draw.normal(size=(100, size)), draw.standard_cauchy((100, size))])
     numbers = pa.array(range(len(vectors)))
     columns = dict(node=numbers, head=numbers, copies=numbers, embedding=list(vectors))
-    tile = Tile.of(pa.record_batch(columns).to_struct_array())
-    slack = tile.upper_bounds(tile) - cosines(vectors)
-    assert tile.codes.dtype == np.int8
+    quantised = Quantised.of(pa.record_batch(columns).to_struct_array())
+    slack = quantised.upper_bounds(slice(None), slice(None)) - cosines(vectors)
+    assert quantised.codes.dtype == np.int8
     assert slack.min() >= 0 and slack[:100, :100].max() < 0.03
 
 
@@ -48,7 +48,8 @@ def test_clusters_at_the_threshold_across_many_tiles(spread_spark, within):
     vectors += list(np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30))))
     ids = draw.permutation(len(vectors)).tolist()
     table = [(i, v.tolist(), int(within is not None and i % 4 == 0)) for i, v in zip(ids, vectors)]
-    result = embedding_duplicates(embeddings(spread_spark, table), 0.98, within, tile_rows=50)
+    sizes = dict(block_components=70 * 32, tile_rows=16)
+    result = embedding_duplicates(embeddings(spread_spark, table), 0.98, within, **sizes)
     assert rows(result) == by_all_pairs(table, 0.98)
 
 
