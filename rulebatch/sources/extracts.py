@@ -20,15 +20,15 @@ _CODE_PREFIXES = {
     "unit": "unit",
 }
 
-# By path, the modification time at which an extract was found to have all its columns.
-_complete_since: dict[str, int] = {}
+# By path, the revision in which an extract was found to have all its columns.
+_complete_revisions: dict[str, object] = {}
 
 
 class SchemaMismatch(ValueError):
     """An extract's columns or types are not the declared ones."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Extracts:
     """Where the extracts are.
 
@@ -89,8 +89,9 @@ class Extracts:
         path, files = self._path(name), Files(self.spark, self.source)
         if not files.exists(path):
             return
-        modified_at = files.modified_at(path)
-        if modified_at and _complete_since.get(path) == modified_at:
+        # Where the store can't tell a change, each job looks for itself.
+        revision = files.revision(path) or self
+        if _complete_revisions.get(path) == revision:
             return
         try:
             stored = self._as_stored(name)
@@ -100,7 +101,7 @@ class Extracts:
                 raise
         else:
             _require_columns(stored, name)
-            _complete_since[path] = modified_at
+            _complete_revisions[path] = revision
 
     def _as_stored(self, name: str) -> DataFrame:
         if self._database:

@@ -24,9 +24,11 @@ class Files:
         matches = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def modified_at(self, path: str) -> int:
-        """When a file or folder last changed. Object stores give 0 for folders."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
+    def revision(self, path: str) -> tuple[int, int] | None:
+        """A value that changes with a file or folder. Folders on object stores have none."""
+        status = self._system.getFileStatus(self._path(path))
+        revision = status.getModificationTime(), status.getLen()
+        return revision if any(revision) else None
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
