@@ -200,7 +200,8 @@ def with_new_last(
 def stage_decisions(table: Table, decisions: DataFrame) -> Load:
     """Write decisions for a table, and log how many were skipped or lost their amount."""
     skipped = {reason: F.count_if(F.col("outcome") == reason) for reason in SKIP_REASONS}
-    load = table.stage(decisions, **skipped, amount_overflow=F.count("problem"))
+    measures = dict(amount_overflow=F.count("problem"), most_rows=F.max("rows_added"))
+    load = table.stage(decisions, **skipped, **measures)
     is_odd = load.measures["out_of_range"] or load.measures["amount_overflow"]
     log.log(logging.WARNING if is_odd else logging.INFO, "%s: %s", table.spec.name, load.measures)
     return load
@@ -220,22 +221,26 @@ def settled_installments(decisions: DataFrame) -> DataFrame:
     return last.withColumns({"paid_on": F.col("due_on"), "paid_amount": F.col("amount")})
 
 
-def per_added_row(decisions: DataFrame) -> DataFrame:
-    """Repeat each stored decision for every installment that it adds, with a ``step`` from 1."""
+def per_added_row(decisions: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Repeat each stored decision for every installment that it adds, with a ``step`` from 1.
+
+    Knowing the ``most_rows`` that any request adds may save the shuffle that spreads long ones.
+    """
     count, first = F.col("rows_added"), F.col("first_step")
-    short = decisions.where(count.between(1, ROWS_PER_BLOCK)).withColumn("first_step", F.lit(1))
-    blocks = (
-        decisions.where(count > ROWS_PER_BLOCK)
-        .withColumn("first_step", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_BLOCK))))
-        .repartition(shuffle_partitions(decisions), "request_id", first)
-    )
+    blocks = decisions.where(count.between(1, ROWS_PER_BLOCK)).withColumn("first_step", F.lit(1))
+    if most_rows is None or most_rows > ROWS_PER_BLOCK:
+        blocks = blocks.union(
+            decisions.where(count > ROWS_PER_BLOCK)
+            .withColumn("first_step", F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_BLOCK))))
+            .repartition(shuffle_partitions(decisions), "request_id", first)
+        )
     steps = F.sequence(first, first + F.least(count - first, F.lit(ROWS_PER_BLOCK - 1)))
-    return short.union(blocks).withColumn("step", F.explode(steps))
+    return blocks.withColumn("step", F.explode(steps))
 
 
-def added_installments(decisions: DataFrame) -> DataFrame:
+def added_installments(decisions: DataFrame, most_rows: int | None = None) -> DataFrame:
     """The new, unpaid installments, each ``added_by`` a request. All of one cost the same."""
-    return per_added_row(decisions).select(
+    return per_added_row(decisions, most_rows).select(
         "loan_id",
         (F.col("last.installment_no") + F.col("step")).alias("installment_no"),
         step_months(F.col("last.due_on"), F.col("step")).alias("due_on"),
@@ -244,9 +249,9 @@ def added_installments(decisions: DataFrame) -> DataFrame:
     )
 
 
-def schedule_changes(decisions: DataFrame) -> DataFrame:
+def schedule_changes(decisions: DataFrame, most_rows: int | None = None) -> DataFrame:
     """The rows to upsert into the schedule."""
-    return union_all([settled_installments(decisions), added_installments(decisions)])
+    return union_all([settled_installments(decisions), added_installments(decisions, most_rows)])
 
 
 def deferred_schedule(installments: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -272,10 +277,10 @@ def apply_deferrals(
     schedule, report = store[SCHEDULE], store[DECISIONS]
     schedule.refuse_repeat(stamp)
     decisions = deferral_decisions(schedule.read(), loans, clients, requests, as_of, rules)
-    decided = report.replace(stage_decisions(report, decisions)).stored
-    changed = schedule.add(schedule_changes(decided), stamp)
+    decided = report.replace(stage_decisions(report, decisions))
+    changed = schedule.add(schedule_changes(decided.stored, decided.measures["most_rows"]), stamp)
     log.info("%s installments added or settled", changed.measures["rows"])
-    return decided
+    return decided.stored
 
 
 @dated

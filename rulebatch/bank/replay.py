@@ -92,14 +92,14 @@ def deferral_replay(
     in_order = decisions_in_order(
         requests, requested_loans(*book, requests, as_of), ["requested_at", "request_id"], rules
     ).following(next_request=F.when(is_granted(), F.col("request_id")))
-    decisions = table.replace(stage_decisions(table, with_loan_position(in_order, rules))).stored
+    decided = table.replace(stage_decisions(table, with_loan_position(in_order, rules)))
 
     number = F.col("last_installment_no") - F.col("rows_added") + F.col("step")
     due_on = step_months(F.col("last.due_on"), number - F.col("last.installment_no"))
     # A request's final row is the loan's last installment when the next request comes.
     is_settled = settles() & (F.col("step") == F.col("rows_added")) & F.isnotnull("next_request")
-    added = per_added_row(decisions).withColumn("due_on", due_on)
-    added = added.select(
+    steps = per_added_row(decided.stored, decided.measures["most_rows"])
+    added = steps.withColumn("due_on", due_on).select(
         "loan_id",
         number.alias("installment_no"),
         "due_on",
@@ -108,4 +108,4 @@ def deferral_replay(
         F.when(is_settled, F.col("last_amount")).alias("paid_amount"),
         F.col("request_id").alias("added_by"),
     )
-    return union_all([added, settled_installments(decisions).select(*COLUMNS).distinct()])
+    return union_all([added, settled_installments(decided.stored).select(*COLUMNS).distinct()])

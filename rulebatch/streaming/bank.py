@@ -32,7 +32,7 @@ SEEN_LOANS = seen_keys("loans", loan_id="bigint")
 DEFERRAL_ANSWERS = TableSpec(
     "deferral_answers",
     "request_id bigint, loan_id bigint, outcome string, last_installment_no int, "
-    "last_due_on date, last_amount decimal(18,3), problem string",
+    "last_due_on date, last_amount decimal(18,3), rows_added int, problem string",
     sort_by=("loan_id",),
 )
 FILE_TOTALS = TableSpec(
@@ -126,7 +126,7 @@ def stream_deferral_requests(
 
     requests = extracts.stream("deferral_requests", pace.files_per_batch).drop("reason")
     run_stream("deferral_requests", requests, store, append_answers, pace)
-    return answers.read().drop("problem")
+    return answers.read().drop("rows_added", "problem")
 
 
 def stream_loan_file_intake(
