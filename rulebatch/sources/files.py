@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, for callers that would take a bare one for a local file."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
