@@ -144,6 +144,7 @@ def prepare_tasks(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         path = f"{scratch_folder(spark)}.zip"
-        Files(spark, path).create(path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        files = Files(spark, path)
+        files.create(path, content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(path))
         _shipped_to.add(spark.sparkContext)
