@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from rulebatch.llm import ragged
 from rulebatch.llm.chunks import ChunkCache, UnsupportedTokenizer, read_tokenizer, split_chunks
 from rulebatch.llm.lattice import Lattice
-from rulebatch.llm.tasks import map_texts, prepare_tasks
+from rulebatch.llm.tasks import BLOCK_BYTES, map_texts, prepare_tasks
 
 # How a model writes a space.
 _SPACE_MARK = "▁"
@@ -45,7 +45,8 @@ def encode_n_best(documents: DataFrame, model_path: str, n: int = 3) -> DataFram
         return doc_ids.take(rows), ranks, scores, ids, round_trip
 
     schema = "doc_id long, rank int, score double, ids array<int>, round_trip boolean"
-    return map_texts(documents, encode, schema)
+    # A block is held once as text and once for each segmentation.
+    return map_texts(documents, encode, schema, block_bytes=2 * BLOCK_BYTES // (n + 1))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

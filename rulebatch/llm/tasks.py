@@ -48,12 +48,15 @@ def map_batches(
 
 
 def map_texts(
-    documents: DataFrame, function: Callable[[pa.Array, pa.Array], Columns], schema: str
+    documents: DataFrame,
+    function: Callable[[pa.Array, pa.Array], Columns],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Call ``function(doc_ids, texts)`` on blocks of whole documents, without a shuffle."""
     return map_batches(
         ids_and_texts(documents),
-        lambda batches: (function(*block) for block in text_blocks(batches)),
+        lambda batches: (function(*block) for block in text_blocks(batches, block_bytes)),
         schema,
     )
 
@@ -107,16 +110,18 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.Array, pa.Array]]:
     """The ids and texts of the batches, block by block."""
     for batch in batches:
         ids, texts = batch.columns
-        yield from ((ids[block], texts[block]) for block in blocks_of(texts))
+        yield from ((ids[block], texts[block]) for block in blocks_of(texts, block_bytes))
 
 
-def blocks_of(texts: pa.StringArray) -> list[slice]:
-    """Slices that hold about ``BLOCK_BYTES`` of the texts. No text is cut."""
-    return slices_by_size(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+def blocks_of(texts: pa.StringArray, block_bytes: int = BLOCK_BYTES) -> list[slice]:
+    """Slices that hold about ``block_bytes`` of the texts. No text is cut."""
+    return slices_by_size(pc.binary_length(texts).to_numpy(), block_bytes)
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
