@@ -23,6 +23,7 @@ from rulebatch.sources.scratch import materialize_measured, scratch_folder
 # The text that a task works on at once. Its working arrays take some twenty times as much.
 BLOCK_BYTES = 4 * 2**20
 MAX_BROADCAST_ROWS = 500_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -138,6 +139,13 @@ def equal_runs(*keys: np.ndarray) -> list[slice]:
 
 
 def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for these tasks: their code, and batches of a block unless set otherwise."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without installing it, through the shared folder."""
     package = Path(__file__).resolve().parents[1]
     with _shipping:
