@@ -13,6 +13,8 @@ from rulebatch.sources.scratch import materialize
 
 # For the rows of one task: whether a row is similar to each of some others, all given by number.
 Comparison = Callable[[int, np.ndarray], np.ndarray]
+# For some members: ``id`` and ``remoteness``, which adds up to 1 at most for two similar ones.
+Screen = Callable[[DataFrame], DataFrame]
 
 
 def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
@@ -27,7 +29,9 @@ def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFr
 
 
 def link_within_groups(
-    members: DataFrame, comparison: Callable[[pa.RecordBatch], Comparison]
+    members: DataFrame,
+    comparison: Callable[[pa.RecordBatch], Comparison],
+    screen: Screen | None = None,
 ) -> DataFrame:
     """Rows of ``id``, ``weight`` and ``root``, such that similar members of a group share a root.
 
@@ -39,7 +43,8 @@ def link_within_groups(
     A group with a load above 1 is cut into slices, each with a copy of its heaviest member, the
     hub. Members that reach the hub are connected and need not meet. Only the rest visit the other
     slices, a bounded party at a time. So no similar pair is missed, and a flood of near copies
-    costs time in proportion to its size.
+    costs time in proportion to its size. Where the rest would fill several parties, ``screen``
+    first rules out meetings that can find nothing, which does the same for a flood of unlike texts.
     """
     hub = F.min_by("id", F.struct(-F.col("weight"), "id"))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("slices"), hub.alias("hub"))
@@ -54,16 +59,18 @@ def link_within_groups(
     settled = at_home.select("group", "id", F.col("root").alias("hub")).distinct()
     crowded = (
         members.join(crowds, "group")
-        .join(settled.withColumn("loose", F.lit(False)), ["group", "id", "hub"], "left")
-        .fillna(True, ["loose"])
-    )
-    parties, n_parties = stored_for_join(
-        crowded.where("loose").groupBy("group").agg(F.ceil(F.sum("load")).alias("parties"))
+        .join(settled.withColumn("travels", F.lit(False)), ["group", "id", "hub"], "left")
+        .fillna(True, ["travels"])
     )
+    parties, n_parties = _parties(crowded)
+    contested = parties.where(F.col("parties") > 1)
+    if screen and n_parties and not contested.isEmpty():
+        crowded = _screened(crowded, screen(members.join(contested, "group", "left_semi")))
+        parties, n_parties = _parties(crowded)
     if not n_parties:
         return at_home.drop("group")
 
-    roles = F.when(F.col("loose"), F.lit([False, True])).otherwise(F.lit([False]))
+    roles = F.when(F.col("travels"), F.lit([False, True])).otherwise(F.lit([False]))
     meetings = (
         crowded.join(parties, "group")
         .withColumn("visits", F.explode(roles))
@@ -74,6 +81,26 @@ def link_within_groups(
     return at_home.union(_link(meetings, comparison)).drop("group")
 
 
+def _parties(crowded: DataFrame) -> tuple[DataFrame, int]:
+    travellers = crowded.where("travels").groupBy("group")
+    return stored_for_join(travellers.agg(F.ceil(F.sum("load")).alias("parties")))
+
+
+def _screened(crowded: DataFrame, remoteness: DataFrame) -> DataFrame:
+    """Leave out the members that are too remote for any other, and let few of the rest travel.
+
+    Every pair that has yet to meet has a member that hasn't reached the hub, and also one whose
+    remoteness is a half at most. So it is enough that the rarer of these two kinds travels.
+    """
+    known, _ = stored_for_join(remoteness)
+    measured = crowded.join(known, "id", "left").fillna(0.0, ["remoteness"])
+    possible, is_close = measured.where(F.col("remoteness") <= 1), F.col("remoteness") <= 0.5
+    few_are_close = (F.count_if(is_close) < F.count_if("travels")).alias("few_are_close")
+    choices, _ = stored_for_join(possible.groupBy("group").agg(few_are_close))
+    travels = F.when(F.col("few_are_close"), is_close).otherwise(F.col("travels"))
+    return possible.join(choices, "group").withColumn("travels", travels).select(*crowded.columns)
+
+
 def _deal(count: str, to_all: Column) -> Column:
     every, own = F.sequence(F.lit(0), F.col(count) - 1), F.array(F.pmod(F.xxhash64("id"), count))
     return F.explode(F.when(to_all, every).otherwise(own))

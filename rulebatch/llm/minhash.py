@@ -7,7 +7,7 @@ into a few words, estimate the similarity of candidates (Li and König, "b-Bit M
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 from math import sqrt
 
 import numpy as np
@@ -117,7 +117,7 @@ class MinHash:
         """Whether rows with a ``text`` do reach the threshold."""
         shingles, offsets = self.shingle_sets(rows["text"])
         sizes, shared = np.diff(offsets), _shared_bitmaps(shingles, offsets)
-        numerator, denominator = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        numerator, denominator = self.exact_threshold
 
         def is_similar(row, others):
             common = np.bitwise_count(shared[others] & shared[row]).sum(axis=1, dtype=np.int64)
@@ -125,6 +125,11 @@ class MinHash:
 
         return is_similar
 
+    @cached_property
+    def exact_threshold(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     @property
     def _n_hashes(self) -> int:
         return self.bands * self.rows_per_band
@@ -168,8 +173,15 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
     )
     copied = distinct.where(F.col("copies") > 1).select("content", "id")
     equal = lookup(usable.select("doc_id", "content"), copied, ["content"], spread_by="doc_id")
-    likely = link_within_groups(_band_buckets(distinct, minhash), minhash.by_estimate)
-    confirmed = link_within_groups(_with_texts(likely, documents, minhash), minhash.by_full_sets)
+    screen = partial(remoteness, minhash=minhash)
+    likely = link_within_groups(
+        _band_buckets(distinct, minhash),
+        minhash.by_estimate,
+        lambda members: screen(_with_texts(members.select("id"), documents)),
+    )
+    confirmed = link_within_groups(
+        _texts_by_root(likely, documents, minhash), minhash.by_full_sets, screen
+    )
     links = equal.select("doc_id", "id").union(confirmed.select("id", "root"))
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
 
@@ -185,6 +197,36 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     return unique.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
+def remoteness(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each ``id``, how far the shingles that no other ``text`` has set it apart.
+
+    Two sets reach a threshold t only if those of their shingles that differ are at most (1 - t) / t
+    times the common ones. A text's remoteness is the part of this allowance that its own shingles
+    use up, even if all its other shingles were common. This tells pages of one template apart
+    without comparing any two. An id with several texts gets the lowest of their values.
+    """
+
+    def list_shingles(ids, block):
+        shingles, offsets = minhash.shingle_sets(block)
+        return ids, np.diff(offsets), ragged.to_lists(shingles.view(np.int64), offsets)
+
+    schema = "id long, size long, shingles array<long>"
+    sets = map_texts(texts.withColumnRenamed("id", "doc_id"), list_shingles, schema)
+    sets = materialize(sets.withColumn("owner", F.xxhash64("id", "shingles")))
+    unshared = (
+        sets.select("owner", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+        .where(F.col("owner") == F.col("last_owner"))
+        .groupBy("owner")
+        .count()
+    )
+    (numerator, denominator), own = minhash.exact_threshold, F.coalesce("count", F.lit(0))
+    allowance = F.greatest((denominator - numerator) * (F.col("size") - own), F.lit(1))
+    by_id = sets.join(unshared, "owner", "left").groupBy("id")
+    return by_id.agg(F.min(numerator * own / allowance).alias("remoteness"))
+
+
 def _band_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of all buckets that hold several. A member weighs as much as its buckets hold."""
     entries = distinct.select("id", F.explode("bands").alias("group"))
@@ -202,10 +244,14 @@ def _band_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _with_texts(likely: DataFrame, documents: DataFrame, minhash: MinHash) -> DataFrame:
+def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
+    wanted, _ = stored_for_join(members.distinct())
+    return ids_and_texts(documents).withColumnRenamed("doc_id", "id").join(wanted, "id")
+
+
+def _texts_by_root(likely: DataFrame, documents: DataFrame, minhash: MinHash) -> DataFrame:
     """Group likely duplicates by their root, so that a text travels per root and not per pair."""
-    members, _ = stored_for_join(likely.withColumnRenamed("root", "group").distinct())
-    texts = ids_and_texts(documents).withColumnRenamed("doc_id", "id").join(members, "id")
+    texts = _with_texts(likely.withColumnRenamed("root", "group"), documents)
     by_size = F.octet_length("text") / minhash.text_bytes_per_task
     load = F.least(F.greatest(F.lit(1 / minhash.texts_per_task), by_size), F.lit(0.5))
     return materialize(texts.distinct().withColumn("load", load))

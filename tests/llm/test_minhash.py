@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.llm import queries, tasks
 from rulebatch.llm.components import link_within_groups
-from rulebatch.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from rulebatch.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, remoteness
 from tests.brute_force import components
 from tests.llm.corpora import documents, odd_documents, prose, sample_table, with_clashing_columns
 from tests.support import by_key, in_order, rows
@@ -115,6 +115,55 @@ def test_a_flood_of_similar_members_is_linked_in_small_tasks_and_linear_time(spa
     assert compared.value < 5000
 
 
+def test_remoteness_is_the_part_of_the_allowance_that_own_shingles_use(spark):
+    template = numbered_words(1, 16)
+    corpus = [
+        (1, template),
+        *[(2, f"{template} a b")] * 2,
+        (3, f"{template} c d e f"),
+        (4, f"{template} g h i j k"),
+        (5, f"{template} l"),
+        (5, f"{template} m n o"),
+        (6, None),
+    ]
+    texts = documents(spark, corpus).withColumnRenamed("doc_id", "id")
+    found = by_key(remoteness(texts, MinHash(shingle_words=1)), "id", "remoteness")
+    assert found == {1: 0.0, 2: 0.5, 3: 1.0, 4: 1.25, 5: 0.25, 6: 0.0}
+
+
+def test_pages_of_one_template_lose_no_link_at_the_threshold(spark):
+    def page(template, number, own_words):
+        # A template has 80 shingles, so two pages link if they add 20 words at most between them.
+        own = (f"page{number}word{i}" for i in range(own_words))
+        return " ".join([numbered_words(100 * template, 100 * template + 83), *own])
+
+    kinds = [(1, 0), *[(1, 20), (1, 21), (1, 60)] * 20, *[(2, 10)] * 4, *[(2, 11)] * 70]
+    ids = random.Random(5).sample(range(1000), len(kinds))
+    corpus = [(i, page(template, i, own_words)) for i, (template, own_words) in zip(ids, kinds)]
+    small_tasks = MinHash(signatures_per_task=4, texts_per_task=8)
+    assert rows(near_duplicates(documents(spark, corpus), small_tasks)) == by_all_pairs(corpus, 5)
+
+
+@pytest.mark.parametrize("usual_remoteness", [0.6, 1.5])
+def test_a_flood_of_remote_members_is_not_compared_pair_by_pair(spark, usual_remoteness):
+    compared, alike = spark.sparkContext.accumulator(0), [7, 1900, 2999]
+
+    def three_are_similar(task):
+        is_alike = np.isin(task["id"].to_numpy(), alike)
+        return lambda row, others: compared.add(len(others)) or is_alike[row] & is_alike[others]
+
+    def screen(members):
+        value = F.when(F.col("id").isin(alike), 0.5).otherwise(usual_remoteness)
+        return members.select("id", value.alias("remoteness"))
+
+    one = F.lit(1).cast("long")
+    members = spark.range(3000).withColumns({"group": one, "weight": one, "load": F.lit(0.02)})
+    linked = rows(link_within_groups(members, three_are_similar, screen), "id", "root")
+    assert {components(linked).get(i, i) for i in alike} == {7}
+    assert {i for i, _ in linked} == set(alike)
+    assert compared.value < 3000 * 50
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_and_empty_tables(spark, is_empty):
     more = [(20, ""), (21, None), (22, edited(prose(8, 60_000), 500, 1)), (0, prose(7, 60))]
