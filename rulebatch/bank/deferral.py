@@ -13,13 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.bank.loyalty import prior_year_totals
-from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, last_installments, open_schedule
+from rulebatch.bank.schedule import (
+    COLUMNS,
+    KEY,
+    SCHEDULE,
+    current_schedule,
+    last_installments,
+    open_schedule,
+)
 from rulebatch.functions.dates import months_of_room, step_months
 from rulebatch.functions.money import INSTALLMENT, with_interest
 from rulebatch.functions.text import joined
 from rulebatch.operators.joins import is_small, lookup, narrowed, shuffle_partitions
 from rulebatch.operators.keyed import keyed_update, union_all
 from rulebatch.process_date import dated
+from rulebatch.session import side_by_side
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import literal_rows, materialize
 from rulebatch.sources.tables import Load, Stamp, Store, Table, TableSpec
@@ -274,13 +282,10 @@ def apply_deferrals(
     Settled and added rows are published together, and the rest of the schedule isn't rewritten.
     Every call defers again, but the table refuses a ``stamp`` that it has seen.
     """
-    schedule, report = store[SCHEDULE], store[DECISIONS]
+    schedule = store[SCHEDULE]
     schedule.refuse_repeat(stamp)
     decisions = deferral_decisions(schedule.read(), loans, clients, requests, as_of, rules)
-    decided = report.replace(stage_decisions(report, decisions))
-    changed = schedule.add(schedule_changes(decided.stored, decided.measures["most_rows"]), stamp)
-    log.info("%s installments added or settled", changed.measures["rows"])
-    return decided.stored
+    return _publish(store, stage_decisions(store[DECISIONS], decisions), stamp)
 
 
 @dated
@@ -343,6 +348,18 @@ def _defer(
         requests = extracts["deferral_requests"]
     elif isinstance(requests, tuple):
         requests = literal_rows(extracts.spark, [(1, *requests)], REQUESTS)
-    loans, clients = extracts["loans"], extracts["bank_clients"]
-    open_schedule(extracts, store)
-    return apply_deferrals(store, loans, clients, requests, as_of, rules)
+    book = current_schedule(extracts, store), extracts["loans"], extracts["bank_clients"]
+
+    def stage() -> Load:
+        return stage_decisions(store[DECISIONS], deferral_decisions(*book, requests, as_of, rules))
+
+    _, decided = side_by_side(extracts.spark, lambda: open_schedule(extracts, store), stage)
+    return _publish(store, decided)
+
+
+def _publish(store: Store, decided: Load, stamp: Stamp | None = None) -> DataFrame:
+    store[DECISIONS].replace(decided)
+    changes = schedule_changes(decided.stored, decided.measures["most_rows"])
+    changed = store[SCHEDULE].add(changes, stamp)
+    log.info("%s installments added or settled", changed.measures["rows"])
+    return decided.stored

@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, open_schedule
+from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, current_schedule, open_schedule
 from rulebatch.functions.dates import year_start
 from rulebatch.operators.joins import lookup, narrowed
 from rulebatch.operators.keyed import latest_per_key
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
+from rulebatch.session import side_by_side
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
 from rulebatch.sources.tables import Load, Stamp, Store, TableSpec
@@ -39,14 +40,14 @@ def current_postings(postings: DataFrame) -> DataFrame:
     return latest.select(*KEY, F.struct(*ORDER, "paid_on", "paid_amount").alias("posting"))
 
 
-def stage_postings(store: Store, postings: DataFrame) -> dict[str, Load]:
+def stage_postings(store: Store, schedule: DataFrame, postings: DataFrame) -> dict[str, Load]:
     """Stage the installments that get a later posting as ``posted``, and ``unmatched`` postings.
 
-    One join with the stored schedule serves both.
+    One join with the schedule serves both.
     """
     stored = F.struct("due_on", "amount", "added_by", F.struct(*ORDER).alias("order"))
-    schedule = narrowed(store[SCHEDULE].read(), postings, KEY).select(*KEY, stored.alias("stored"))
-    joined = lookup(postings, schedule, KEY, "left", spread_by="posting_id")
+    named = narrowed(schedule, postings, KEY).select(*KEY, stored.alias("stored"))
+    joined = lookup(postings, named, KEY, "left", spread_by="posting_id")
     is_unmatched = F.isnull("stored")
     is_later = F.isnull("stored.order.posting_id") | (F.struct(*ORDER) > F.col("stored.order"))
     # Only an installment's latest posting is needed, but each unmatched one is a group of its own.
@@ -67,10 +68,14 @@ def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None
 
     Applying postings again, or in another order, leaves the same rows in both tables.
     """
+    schedule = store[SCHEDULE]
+    if not schedule.has(stamp):
+        publish_postings(store, stage_postings(store, schedule.read(), postings), stamp)
+
+
+def publish_postings(store: Store, loads: dict[str, Load], stamp: Stamp | None = None) -> None:
+    """Publish what ``stage_postings`` wrote. The schedule comes last, so its stamp covers both."""
     schedule, quarantine = store[SCHEDULE], store[UNMATCHED_POSTINGS]
-    if schedule.has(stamp):
-        return
-    loads = stage_postings(store, postings)
     if not quarantine.has(stamp):
         quarantine.add(loads["unmatched"], stamp)
     schedule.add(loads["posted"], stamp)
@@ -82,8 +87,13 @@ def installment_payment_merge(
 ) -> DataFrame:
     """Update the stored schedule's payment fields from the feed, with corrections and reversals."""
     extracts, store = Extracts(spark, source), Store(spark, output)
-    schedule = open_schedule(extracts, store)
-    apply_postings(store, extracts["installment_postings"])
+    before, postings = current_schedule(extracts, store), extracts["installment_postings"]
+    schedule, loads = side_by_side(
+        spark,
+        lambda: open_schedule(extracts, store),
+        lambda: stage_postings(store, before, postings),
+    )
+    publish_postings(store, loads)
     return schedule.read().select(*COLUMNS, "posting_id")
 
 
@@ -96,7 +106,7 @@ def admit_new_loans(spark: SparkSession, source: str, output: str | None = None)
     schedule, quarantine = open_schedule(extracts, store), store[UNMATCHED_POSTINGS]
     installments, known = extracts["installments"], schedule.read().select("loan_id").distinct()
     schedule.add(lookup(installments, known, ["loan_id"], "left_anti", spread_by="installment_no"))
-    loads = stage_postings(store, quarantine.read())
+    loads = stage_postings(store, schedule.read(), quarantine.read())
     schedule.add(loads["posted"])
     quarantine.replace(loads["unmatched"])
     return schedule.read().select(*COLUMNS, "posting_id")

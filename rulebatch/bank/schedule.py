@@ -38,6 +38,12 @@ def open_schedule(extracts: Extracts, store: Store) -> Table:
     return table
 
 
+def current_schedule(extracts: Extracts, store: Store) -> DataFrame:
+    """The rows of ``open_schedule``, without waiting for the copy if that is still to be made."""
+    table = store[SCHEDULE]
+    return table.read() if table.exists() else extracts["installments"].to(table.schema)
+
+
 def last_installments(installments: DataFrame) -> DataFrame:
     """Each loan's highest-numbered installment, which isn't always the one due last."""
     return latest_per_key(installments, ["loan_id"], ["installment_no"])

@@ -1,10 +1,7 @@
 """Both clinic jobs under one process date."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +9,7 @@ from rulebatch.clinic.fines import FineRules, reload_fines
 from rulebatch.clinic.roster import RosterRules, reload_roster
 from rulebatch.operators.loads import LoadReport
 from rulebatch.process_date import dated
+from rulebatch.session import side_by_side
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import literal_rows
 from rulebatch.sources.tables import Store, TableSpec
@@ -32,14 +30,11 @@ def reload_clinic(
     roster_rules: RosterRules = RosterRules(),
 ) -> tuple[LoadReport, LoadReport]:
     """Reload the fines and the roster side by side. Neither is held up if the other fails."""
-    loads = (partial(reload_fines, rules=fine_rules), partial(reload_roster, rules=roster_rules))
-    with ThreadPoolExecutor(len(loads)) as pool:
-        # Each thread is wrapped anew, because threads must not share Spark's local properties.
-        fines, roster = [
-            pool.submit(inheritable_thread_target(extracts.spark)(load), extracts, store, as_of)
-            for load in loads
-        ]
-    return fines.result(), roster.result()
+    return side_by_side(
+        extracts.spark,
+        lambda: reload_fines(extracts, store, as_of, rules=fine_rules),
+        lambda: reload_roster(extracts, store, as_of, rules=roster_rules),
+    )
 
 
 @dated

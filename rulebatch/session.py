@@ -1,7 +1,9 @@
 """A Spark session set up for these jobs. Every job also runs on a session made elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -33,3 +35,11 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("rulebatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> tuple:
+    """The results of independent jobs that run at once. If one fails, the others still finish."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        # Each thread is wrapped anew, because threads must not share Spark's local properties.
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return tuple(job.result() for job in started)
