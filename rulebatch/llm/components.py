@@ -65,7 +65,8 @@ def link_within_groups(
     parties, n_parties = _parties(crowded)
     contested = parties.where(F.col("parties") > 1)
     if screen and n_parties and not contested.isEmpty():
-        crowded = _screened(crowded, screen(members.join(contested, "group", "left_semi")))
+        remoteness = screen(members.join(contested, "group", "left_semi"))
+        crowded = _screened(crowded, contested, remoteness)
         parties, n_parties = _parties(crowded)
     if not n_parties:
         return at_home.drop("group")
@@ -86,14 +87,20 @@ def _parties(crowded: DataFrame) -> tuple[DataFrame, int]:
     return stored_for_join(travellers.agg(F.ceil(F.sum("load")).alias("parties")))
 
 
-def _screened(crowded: DataFrame, remoteness: DataFrame) -> DataFrame:
+def _screened(crowded: DataFrame, contested: DataFrame, remoteness: DataFrame) -> DataFrame:
     """Leave out the members that are too remote for any other, and let few of the rest travel.
 
     Every pair that has yet to meet has a member that hasn't reached the hub, and also one whose
     remoteness is a half at most. So it is enough that the rarer of these two kinds travels.
+    Remoteness holds only within the contested groups, since a member may have partners elsewhere.
     """
     known, _ = stored_for_join(remoteness)
-    measured = crowded.join(known, "id", "left").fillna(0.0, ["remoteness"])
+    measured = (
+        crowded.join(known, "id", "left")
+        .join(contested, "group", "left")
+        .withColumn("remoteness", F.when(F.col("parties").isNotNull(), F.col("remoteness")))
+        .fillna(0.0, ["remoteness"])
+    )
     possible, is_close = measured.where(F.col("remoteness") <= 1), F.col("remoteness") <= 0.5
     few_are_close = (F.count_if(is_close) < F.count_if("travels")).alias("few_are_close")
     choices, _ = stored_for_join(possible.groupBy("group").agg(few_are_close))

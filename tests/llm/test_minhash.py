@@ -12,7 +12,7 @@ from rulebatch.llm.components import link_within_groups
 from rulebatch.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, remoteness
 from tests.brute_force import components
 from tests.llm.corpora import documents, odd_documents, prose, sample_table, with_clashing_columns
-from tests.support import by_key, in_order, rows
+from tests.support import by_key, frame, in_order, rows
 
 
 def shingles(text, width):
@@ -164,6 +164,25 @@ def test_a_flood_of_remote_members_is_not_compared_pair_by_pair(spark, usual_rem
     assert compared.value < 3000 * 50
 
 
+def test_a_member_that_is_remote_in_one_group_still_finds_its_partner_in_another(spark):
+    # No two of the first group are alike. Five of them have a partner in the flood of the second.
+    partners = {1000 + i: i for i in range(5)}
+
+    def by_id(task):
+        ids = task["id"].to_numpy()
+        kinds = np.where(ids > max(partners), -1, ids % 1000)
+        return lambda row, others: kinds[others] == kinds[row]
+
+    def screen(members):
+        return members.select("id", F.lit(1.5).alias("remoteness"))
+
+    groups = {1: range(100), 2: [*partners.values(), *range(1000, 1400)]}
+    members = frame(spark, "group bigint, id bigint", [(g, i) for g in groups for i in groups[g]])
+    members = members.withColumns({"weight": F.col("id"), "load": F.lit(0.05)})
+    lowest = components(rows(link_within_groups(members, by_id, screen), "id", "root"))
+    assert {i: lowest.get(i, i) for i in partners} == partners
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_and_empty_tables(spark, is_empty):
     more = [(20, ""), (21, None), (22, edited(prose(8, 60_000), 500, 1)), (0, prose(7, 60))]
