@@ -26,13 +26,13 @@ def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """``vec_id`` and ``vector``, whose components are ``floor(scale * x)`` in double precision.
 
     Rows take no part if the id, the embedding or a component is null, if a component isn't finite,
-    or if the vector is longer than 2^31, where scores could outgrow 64 bits. Rows that share an id
-    count once, with the greatest of their vectors.
+    or if the vector's length reaches 2^62, where components outgrow 64-bit integers. Rows that
+    share an id count once, with the greatest of their vectors.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_length <= 2.0**62))
+        embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**124))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
     )
@@ -61,8 +61,9 @@ class BitSlicedIndex:
 
         Queries are quantised like the index. Ties go to the smaller id, and the row with a query's
         own id is no candidate. With fewer candidates all are returned, and with none, no row.
-        Shorter vectors count as padded with zeros. Each block of queries meets each block of the
-        index in a task of bounded size, and only its ``k`` best rows per query leave that task.
+        Shorter vectors count as padded with zeros. A score beyond 64 bits is null, and its row
+        still has its exact rank. Each block of queries meets each block of the index in a task of
+        bounded size, and only its ``k`` best rows per query leave that task.
         """
         dealt, n_batches = _deal(queries, "batch", queries_per_block)
         batches = dealt.groupBy("batch").agg(
@@ -78,10 +79,11 @@ class BitSlicedIndex:
                 for tile in batch.to_struct_array():
                     yield from _search_tile(tile, k)
 
-        found = map_batches(tiles, search_tiles, "query_id long, vec_id long, score long")
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = map_batches(tiles, search_tiles, "query_id long, vec_id long, high long, low long")
+        order = Window.partitionBy("query_id").orderBy(F.desc("high"), F.desc("low"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        score = F.when(F.col("high") == 0, F.col("low"))
+        return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _deal(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
@@ -115,11 +117,19 @@ def _search_tile(tile: pa.StructScalar, k: int):
     for start in range(0, len(all_ids), step):
         query_ids, weights = all_ids[start : start + step], all_weights[start : start + step]
         scores = _weighted_sum(operands, np.hstack([weights, -weights]).clip(min=0))
-        constant = weights @ minima + weights.clip(max=0).sum(axis=1) * (2 ** len(slices) - 1)
+        # The few scores that are read off are Python integers, which cannot overflow.
+        wide = weights.astype(object)
+        constant = wide @ minima + wide.clip(max=0).sum(axis=1) * (2 ** len(slices) - 1)
         query, row = _top_rows(scores, _to_bitmaps(ids != query_ids[:, None]), k)
         bits = scores[:, query, row // 64].view(np.int64) >> row % 64 & 1
-        exact = (bits << np.arange(len(scores))[:, None]).sum(axis=0) + constant[query]
-        yield query_ids[query], ids[row], exact
+        exact = 2 ** np.arange(len(scores), dtype=object) @ bits + constant[query]
+        yield query_ids[query], ids[row], *_two_words(exact)
+
+
+def _two_words(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each number as ``high * 2^64 + low``. Both are signed, so ``high`` is 0 if one word does."""
+    high = (numbers + 2**63) >> 64
+    return high.astype(np.int64), (numbers - (high << 64)).astype(np.int64)
 
 
 def _weighted_sum(operands: np.ndarray, weights: np.ndarray) -> np.ndarray:

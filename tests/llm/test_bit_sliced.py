@@ -43,6 +43,21 @@ def test_odd_vectors(spark):
     assert rows(result) == by_brute_force(usable, usable, 20)
 
 
+def test_very_long_vectors_take_part_and_rank_exactly_beyond_64_bits(spark):
+    draw = np.random.default_rng(2)
+    vectors = {i: draw.normal(0, 10.0 ** (i % 17), 3).tolist() for i in range(50)}
+    # With the last of these, the others score 2^63, -2^63 and 2^63 - 1.
+    edges = [[2.0**25], [-(2.0**25)], [2.0**25, 1 / 64], [2.0**26, -1 / 64]]
+    vectors |= dict(enumerate(edges, 50))
+    quantised = quantise(embeddings(spark, [(i, v, 0) for i, v in vectors.items()]))
+    index = BitSlicedIndex.build(quantised, rows_per_block=20)
+    for k in 3, 60:
+        assert rows(index.search(quantised, k)) == [
+            (*place, score if -(2**63) <= score < 2**63 else None)
+            for *place, score in by_brute_force(vectors, vectors, k)
+        ]
+
+
 @pytest.mark.parametrize("table", [[], [(0, [1.0], 0)]], ids=["empty", "alone"])
 def test_without_candidates_there_are_no_rows(spark, table):
     quantised = quantise(embeddings(spark, table))
