@@ -13,7 +13,8 @@ from rulebatch.sources.scratch import materialize
 
 # For the rows of one task: whether a row is similar to each of some others, all given by number.
 Comparison = Callable[[int, np.ndarray], np.ndarray]
-# For some members: ``id`` and ``remoteness``, which adds up to 1 at most for two similar ones.
+# From members with ``id`` and ``family`` to ``id`` and ``remoteness``, which adds up to 1 at most
+# for two similar members of different families.
 Screen = Callable[[DataFrame], DataFrame]
 
 
@@ -45,6 +46,7 @@ def link_within_groups(
     slices, a bounded party at a time. So no similar pair is missed, and a flood of near copies
     costs time in proportion to its size. Where the rest would fill several parties, ``screen``
     first rules out meetings that can find nothing, which does the same for a flood of unlike texts.
+    For that, members which are already connected in any group form a family, and needn't meet.
     """
     hub = F.min_by("id", F.struct(-F.col("weight"), "id"))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("slices"), hub.alias("hub"))
@@ -56,6 +58,7 @@ def link_within_groups(
         return at_home.drop("group")
 
     at_home = materialize(at_home)
+    linked = at_home.drop("group")
     settled = at_home.select("group", "id", F.col("root").alias("hub")).distinct()
     crowded = (
         members.join(crowds, "group")
@@ -65,11 +68,13 @@ def link_within_groups(
     parties, n_parties = _parties(crowded)
     contested = parties.where(F.col("parties") > 1)
     if screen and n_parties and not contested.isEmpty():
-        remoteness = screen(members.join(contested, "group", "left_semi"))
-        crowded = _screened(crowded, contested, remoteness)
+        rivals = members.join(contested, "group", "left_semi")
+        families, _ = stored_for_join(_families(rivals, linked))
+        crowded = _screened(crowded, contested, screen(rivals.join(families, ["id", "weight"])))
         parties, n_parties = _parties(crowded)
+        linked = linked.union(linked.select("id").distinct().join(families, "id"))
     if not n_parties:
-        return at_home.drop("group")
+        return linked
 
     roles = F.when(F.col("travels"), F.lit([False, True])).otherwise(F.lit([False]))
     meetings = (
@@ -79,7 +84,14 @@ def link_within_groups(
         .withColumn("party", _deal("parties", to_all=~F.col("visits")))
         .withColumn("task", F.col("slice") * F.col("parties") + F.col("party"))
     )
-    return at_home.union(_link(meetings, comparison)).drop("group")
+    return linked.union(_link(meetings, comparison).drop("group"))
+
+
+def _families(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``id``, ``weight`` and ``family``, the smallest id that the links so far lead to."""
+    distinct, links = members.select("id", "weight").distinct(), linked.select("id", "root")
+    family = F.col("component_id").alias("family")
+    return with_components(distinct, "id", links).select("id", "weight", family)
 
 
 def _parties(crowded: DataFrame) -> tuple[DataFrame, int]:

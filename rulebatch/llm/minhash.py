@@ -20,10 +20,13 @@ from rulebatch.llm import ragged
 from rulebatch.llm.components import Comparison, link_within_groups, with_components
 from rulebatch.llm.tasks import (
     BLOCK_BYTES,
+    blocks_of,
     ids_and_texts,
+    map_batches,
     map_texts,
     slices_by_size,
     stored_for_join,
+    whole_text,
 )
 from rulebatch.llm.words import NON_BLANK, Words, chain, scramble
 from rulebatch.operators.joins import lookup
@@ -177,7 +180,7 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
     likely = link_within_groups(
         _band_buckets(distinct, minhash),
         minhash.by_estimate,
-        lambda members: screen(_with_texts(members.select("id"), documents)),
+        lambda members: screen(_with_texts(members.select("id", "family"), documents)),
     )
     confirmed = link_within_groups(
         _texts_by_root(likely, documents, minhash), minhash.by_full_sets, screen
@@ -198,33 +201,35 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 
 def remoteness(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each ``id``, how far the shingles that no other ``text`` has set it apart.
+    """For each ``id``, how far the shingles that no other ``family`` has set its ``text`` apart.
 
     Two sets reach a threshold t only if those of their shingles that differ are at most (1 - t) / t
-    times the common ones. A text's remoteness is the part of this allowance that its own shingles
-    use up, even if all its other shingles were common. This tells pages of one template apart
-    without comparing any two. An id with several texts gets the lowest of their values.
+    times the common ones. A text's remoteness is the part of this allowance that its family's own
+    shingles use up, even if all its other shingles were common. This tells pages of one template
+    apart without comparing any two, also where each page has near copies of its own. An id with
+    several texts gets the lowest of their values.
     """
 
-    def list_shingles(ids, block):
-        shingles, offsets = minhash.shingle_sets(block)
-        return ids, np.diff(offsets), ragged.to_lists(shingles.view(np.int64), offsets)
-
-    schema = "id long, size long, shingles array<long>"
-    sets = map_texts(texts.withColumnRenamed("id", "doc_id"), list_shingles, schema)
-    sets = materialize(sets.withColumn("owner", F.xxhash64("id", "shingles")))
-    unshared = (
-        sets.select("owner", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .where(F.col("owner") == F.col("last_owner"))
-        .groupBy("owner")
-        .count()
-    )
-    (numerator, denominator), own = minhash.exact_threshold, F.coalesce("count", F.lit(0))
-    allowance = F.greatest((denominator - numerator) * (F.col("size") - own), F.lit(1))
-    by_id = sets.join(unshared, "owner", "left").groupBy("id")
-    return by_id.agg(F.min(numerator * own / allowance).alias("remoteness"))
+    def list_shingles(batches):
+        for batch in batches:
+            for block in blocks_of(batch["text"]):
+                ids, families, some = batch[block].columns
+                shingles, offsets = minhash.shingle_sets(some)
+                listed = ragged.to_lists(shingles.view(np.int64), offsets)
+                yield ids, families, np.diff(offsets), listed
+
+    schema = "id long, family long, size long, shingles array<long>"
+    whole = texts.select("id", "family", whole_text().alias("text")).distinct()
+    sets = map_batches(whole, list_shingles, schema)
+    sets = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
+    held = sets.select("row", "family", F.explode("shingles").alias("shingle"))
+    in_several = (F.min("family") < F.max("family")).alias("in_several")
+    widespread = materialize(held.groupBy("shingle").agg(in_several).where("in_several"))
+    counts = lookup(held, widespread, ["shingle"], spread_by="row").groupBy("row").count()
+    (numerator, denominator), common = minhash.exact_threshold, F.coalesce("count", F.lit(0))
+    allowance = F.greatest((denominator - numerator) * common, F.lit(1))
+    by_id = sets.join(counts, "row", "left").groupBy("id")
+    return by_id.agg(F.min(numerator * (F.col("size") - common) / allowance).alias("remoteness"))
 
 
 def _band_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:

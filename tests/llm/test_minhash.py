@@ -126,11 +126,47 @@ def test_remoteness_is_the_part_of_the_allowance_that_own_shingles_use(spark):
         (5, f"{template} m n o"),
         (6, None),
     ]
-    texts = documents(spark, corpus).withColumnRenamed("doc_id", "id")
+    texts = documents(spark, corpus).selectExpr("doc_id AS id", "doc_id AS family", "text")
     found = by_key(remoteness(texts, MinHash(shingle_words=1)), "id", "remoteness")
     assert found == {1: 0.0, 2: 0.5, 3: 1.0, 4: 1.25, 5: 0.25, 6: 0.0}
 
 
+def test_shingles_that_stay_within_a_family_count_as_own(spark):
+    ends = {10: "a b c d e", 11: "a b c d", 20: "f g", 21: "f g h", 30: "h"}
+    corpus = [(i, f"{numbered_words(1, 16)} {end}") for i, end in ends.items()]
+    texts = documents(spark, corpus).selectExpr("doc_id AS id", "doc_id div 10 AS family", "text")
+    found = by_key(remoteness(texts, MinHash(shingle_words=1)), "id", "remoteness")
+    assert found == {10: 1.25, 11: 1.0, 20: 0.5, 21: 8 / 17, 30: 0.0}
+
+
+def test_pages_of_one_template_with_near_copies_of_their_own(spark):
+    def copy(page, number):
+        own = (f"page{page}word{i}" for i in range(7 + page))
+        return " ".join([numbered_words(0, 83), *own, f"copy{page}number{number}"])
+
+    texts = [copy(page, number) for page in range(40) for number in range(3)]
+    corpus = list(zip(random.Random(6).sample(range(1000), len(texts)), texts))
+    small_tasks = MinHash(signatures_per_task=8, texts_per_task=8)
+    assert rows(near_duplicates(documents(spark, corpus), small_tasks)) == by_all_pairs(corpus, 5)
+
+
+def test_members_of_a_family_share_a_root_without_meeting(spark):
+    def by_last_digits(task):
+        kinds = task["id"].to_numpy() % 100
+        return lambda row, others: kinds[others] == kinds[row]
+
+    def screen(members):
+        return members.select("id", F.lit(1.5).alias("remoteness"))
+
+    # Small groups link i and 200 + i to 100 + i. The two meet in the crowded group alone.
+    table = [(i, i + step) for i in range(200) for step in (0, 100)] + [(-1, i) for i in range(300)]
+    members = frame(spark, "group bigint, id bigint", table)
+    members = members.withColumns({"weight": F.col("id"), "load": F.lit(0.05)})
+    linked = rows(link_within_groups(members, by_last_digits, screen), "id", "root")
+    assert {(i, i % 100) for i in range(300)} <= set(linked)
+    assert all(i % 100 == root % 100 for i, root in linked)
+
+
 def test_pages_of_one_template_lose_no_link_at_the_threshold(spark):
     def page(template, number, own_words):
         # A template has 80 shingles, so two pages link if they add 20 words at most between them.
