@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,5 +42,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> tuple:
     """The results of independent jobs that run at once. If one fails, the others still finish."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         # Each thread is wrapped anew, because threads must not share Spark's local properties.
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        wrapped = (inheritable_thread_target(spark)(job) for job in jobs)
+        started = [pool.submit(copy_context().run, job) for job in wrapped]
     return tuple(job.result() for job in started)

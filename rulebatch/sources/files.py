@@ -22,6 +22,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def remove(self, path: str) -> None:
+        """Remove a file, or a folder with all in it. Only for what this process has made itself."""
+        self._system.delete(self._path(path), True)
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below a folder that match a glob, in order and relative to the folder."""
         depth = pattern.count("/") + 1

@@ -1,20 +1,78 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor and removed once they have served.
+
+Every folder that this module hands out belongs to the innermost ``scratch_scope``, or else to the
+process, and goes when that ends. No other path is ever removed.
+"""
 
 import atexit
+import logging
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulebatch.sources.files import Files
+
+log = logging.getLogger(__name__)
+
+
+class Scope:
+    """The scratch folders that were made during one piece of work."""
+
+    def __init__(self, outer: "Scope | None" = None):
+        self._outer = outer
+        self._folders: dict[str, SparkSession] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows in stored form, which lasts as long as the scope around this one."""
+        stored = rows if _folder_of.get(rows) in self._folders else materialize(rows)
+        folder = _folder_of[stored]
+        self._outer._folders[folder] = self._folders.pop(folder)
+        return stored
+
+    def clear(self, *spared: DataFrame) -> None:
+        """Remove what the scope holds so far, except for some results of ``materialize``."""
+        for folder in self._folders.keys() - {_folder_of.get(stored) for stored in spared}:
+            try:
+                Files(self._folders.pop(folder), folder).remove(folder)
+            except (Py4JError, OSError) as error:
+                log.warning("%s could not be removed: %s", folder, error)
+
+
+_process = Scope()
+atexit.register(_process.clear)
+_innermost: ContextVar[Scope] = ContextVar("scratch_scope", default=_process)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Remove what is stored within a block or a decorated function when it ends, even by an error.
+
+    DataFrames that were built on those folders cannot be read afterwards, so write the result to a
+    table before leaving, or pass it to ``Scope.keep``. Each thread has its own scopes.
+    """
+    scope = Scope(_innermost.get())
+    token = _innermost.set(scope)
+    try:
+        yield scope
+    finally:
+        _innermost.reset(token)
+        scope.clear()
+
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, until_exit: bool = False) -> str:
     """The path of a new folder inside the shared one that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out. It then gets a temporary folder, which lasts as
-    long as the process.
+    Only a local session may leave the setting out, and then gets a temporary folder. The new folder
+    lasts as long as the current scope or, with ``until_exit``, as long as the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -25,7 +83,9 @@ def scratch_folder(spark: SparkSession) -> str:
         atexit.register(temporary.cleanup)
         context.setCheckpointDir(temporary.name)
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/rulebatch-{uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/rulebatch-{uuid4().hex}"
+    (_process if until_exit else _innermost.get())._folders[folder] = spark
+    return folder
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -37,7 +97,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_measured(
