@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from rulebatch.llm import packing, pii, quality
 from rulebatch.llm.bit_sliced import BitSlicedIndex, quantise
 from rulebatch.llm.embedding_dedup import embedding_duplicates
+from rulebatch.llm.fill_in_middle import FillInMiddle
+from rulebatch.llm.hard_negatives import mine_hard_negatives
 from rulebatch.llm.labelled import documents_of, sample_labels
 from rulebatch.llm.line_dedup import remove_repeated_lines
 from rulebatch.llm.minhash import MinHash, near_duplicates
 from rulebatch.llm.pii_labelers import BASE_KINDS
 from rulebatch.llm.segmentation import encode_n_best
+from rulebatch.llm.substring_dedup import remove_repeated_passages
 from rulebatch.llm.token_counts import count_tokens
 from rulebatch.llm.toxicity import fit_toxicity
 from rulebatch.sources.scratch import materialize
@@ -123,3 +126,30 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, source: str) -> DataFrame:
     """The three best SentencePiece segmentations of each document, each decoded as a check."""
     return encode_n_best(read_table(spark, source, "documents"), PIECE_MODEL, n=3)
+
+
+def infilling_examples(spark: SparkSession, source: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the output and of its restoration."""
+    infilling = FillInMiddle()
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    examples = infilling.transform(read_table(spark, source, "documents"))
+    return examples.withColumns(digests).drop("output")
+
+
+def deduplicated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to repeated 35-word passages, and a digest of the rest."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
+    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return remove_repeated_passages(documents).select("doc_id", "n_words", "n_removed", digest)
+
+
+def hard_negative_triples(spark: SparkSession, source: str) -> DataFrame:
+    """For every fiftieth vector, its five best positives and three hard negatives for each."""
+    return mine_hard_negatives(read_table(spark, source, "embeddings"), is_anchor())
+
+
+def is_anchor() -> Column:
+    """The vectors for which training triples are mined."""
+    return F.col("vec_id") % 50 == 0

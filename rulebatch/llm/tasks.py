@@ -5,6 +5,7 @@ from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -101,9 +102,9 @@ def stored_for_join(rows: DataFrame) -> tuple[DataFrame, int]:
     return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored, count
 
 
-def whole_text() -> Column:
-    """``text`` as tasks get it. A null text is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    """A text as tasks get it. A null text is empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
@@ -156,7 +157,8 @@ def _ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark)}.zip"
+        # Executors that join later fetch it too.
+        path = f"{scratch_folder(spark, until_exit=True)}/{package.name}-{uuid4().hex}.zip"
         files = Files(spark, path)
         files.create(path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(path))

@@ -1,11 +1,12 @@
 """Splitting a block of texts into words and hashing them, without a loop over the words."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from rulebatch.llm import ragged
 
@@ -42,6 +43,12 @@ class Words:
         spelled = self.distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))[self.codes]
 
+    def wide_hashes(self) -> np.ndarray:
+        """A 128-bit hash of every word, as two rows of halves."""
+        spelled = self.distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
+        digests = np.frombuffer(b"".join(map(xxh3_128_digest, spelled)), "<u8")
+        return digests.reshape(-1, 2).T.take(self.codes, axis=1)
+
     def ngrams(self, width: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``width`` words, and their offsets by text.
 
@@ -58,6 +65,24 @@ class Words:
         return ngrams, ragged.offsets_of(counts)
 
 
+def word_bounds(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in a block's bytes the words between ASCII white space start, and where they end."""
+    in_word = np.frombuffer(data.tobytes().translate(NON_BLANK.tobytes()), bool)
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[text_offsets] = False
+    return np.flatnonzero(in_word > goes_on[:-1]), np.flatnonzero(in_word > goes_on[1:]) + 1
+
+
+def sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    """Combine every ``width`` values in a row from two overlapping halves, in log(width) passes."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hash of two hashes in order."""
     return scramble(first) + second
