@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulebatch.operators.bloom import PAGE_BYTES, bloom_filtered
+
 # Hot keys are the most frequent ones in a sample. Any other key is rare in the sample or holds
 # less than 1 / MAX_HOT_KEYS of it. The sample only steers rows to tasks and never changes a result.
 SAMPLE_FRACTION = 0.01
@@ -88,15 +90,16 @@ def lookup(
 
 
 def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows that a small batch doesn't name while they are scanned, ahead of any shuffle.
+    """Drop the rows that a batch doesn't name while they are scanned, ahead of any shuffle.
 
-    Beside a large batch all rows stay, so use it only where that gives the same result. If the
-    batch has few values in the first key, files that are sorted by that key are mostly not even
-    read.
+    A batch that is too large to broadcast sends a Bloom filter, which lets some other rows stay. So
+    use this only where that gives the same result. If the batch has few values in the first key,
+    files that are sorted by that key are mostly not even read.
     """
     wanted = batch.select(*keys).distinct()
     if not is_small(wanted):
-        return rows
+        is_cheap = is_small(rows) or estimated_bytes(rows) <= PAGE_BYTES
+        return rows if is_cheap else bloom_filtered(rows, batch, keys)
     if not is_small(rows.select(keys[0])):
         # The values travel as text, since Python's dates don't reach as far as Spark's.
         key, data_type = F.col(keys[0]), rows.schema[keys[0]].dataType.simpleString()
@@ -106,9 +109,17 @@ def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(wanted), [*keys], "left_semi")
 
 
+def named_in(rows: DataFrame, batch: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Exactly the rows whose key is in the batch. Of the others, few or none are shuffled."""
+    wanted, likely = batch.select(*keys).distinct(), narrowed(rows, batch, keys)
+    if is_small(wanted):
+        return likely
+    return lookup(likely, wanted, keys, "left_semi", spread_by=spread_by, keys_from=rows)
+
+
 def join_codes(rows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a code list on its first column. Shuffling on so few values would idle most tasks."""
-    is_tiny = _estimated_bytes(codes) <= MAX_CODE_LIST_BYTES
+    is_tiny = estimated_bytes(codes) <= MAX_CODE_LIST_BYTES
     return rows.join(F.broadcast(codes) if is_tiny else codes, codes.columns[0], how)
 
 
@@ -119,7 +130,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size. After a join it can be far too high."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _largest_shares(values: DataFrame) -> dict[int, float]:
@@ -129,7 +145,3 @@ def _largest_shares(values: DataFrame) -> dict[int, float]:
     frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
     sampled = dict(frequent.take(MAX_HOT_KEYS + 1))
     return {hashed: rows / sampled[None] for hashed, rows in sampled.items() if hashed is not None}
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
