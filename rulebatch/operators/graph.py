@@ -1,10 +1,12 @@
 """Iterative graph algorithms. Every pass is stored, so a lost executor costs one pass at most."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulebatch.operators.joins import SALT, HotKeys, is_small, lookup
-from rulebatch.sources.scratch import materialize, materialize_measured
+from rulebatch.sources.scratch import materialize, materialize_measured, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,24 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond", 2014), which never adds links and needs
     a number of passes that grows with the logarithm of the longest chain.
     """
-    links = materialize(links.select("high", "low").distinct())
-    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    while True:
-        of_low = _lowest_neighbours(links).withColumnRenamed("high", "low")
-        shortened = lookup(links, of_low, ["low"], "left", spread_by="high").select(
-            high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
-        )
-        of_high = _lowest_neighbours(shortened)
-        merged = lookup(shortened, of_high, ["high"], spread_by="low", keys_from=links).groupBy(
-            F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low")
-        )
-        stored, moved = materialize_measured(
-            merged.agg(F.bool_or(F.col("moved") | (low != lowest)).alias("moved")),
-            F.count_if("moved"),
-        )
-        links = stored.drop("moved")
-        if not moved:
-            return links
+    with scratch_scope() as scope:
+        links, moved = materialize(links.select("high", "low").distinct()), True
+        while moved:
+            links, moved = _contracted(links.drop("moved"))
+            scope.clear(links)
+        return scope.keep(links).drop("moved")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -48,19 +38,35 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     if not is_small(placed):
         # Partitioned and sorted once, so that no pass shuffles the edges again.
         placed = placed.repartition(*on).sortWithinPartitions(*on)
-    placed.persist()
-    try:
-        scores = nodes.select(F.col("id").alias("source"), F.lit(1 / count).alias("score"))
+    with scratch_scope() as scope, ExitStack() as cleanup:
+        cleanup.callback(placed.persist().unpersist)
+        received = nodes.select(F.col("id").alias("target"))
+        score = F.lit(1 / count)
         for _ in range(iterations):
+            scores = received.select(F.col("target").alias("source"), score.alias("score"))
             flows = placed.join(hot.repeat(scores), on).groupBy("target")
             received, travelled = materialize_measured(
                 flows.agg(F.sum(F.col("share") * F.col("score")).alias("flow")), F.sum("flow")
             )
             score = (1 - damping * (travelled or 0.0)) / count + damping * F.col("flow")
-            scores = received.select(F.col("target").alias("source"), score.alias("score"))
-    finally:
-        placed.unpersist()
-    return nodes.join(scores.withColumnRenamed("source", "id"), "id")
+            scope.clear(received)
+        scores = scope.keep(received).select(F.col("target").alias("id"), score.alias("score"))
+    return nodes.join(scores, "id")
+
+
+def _contracted(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links after one step of each kind, and how many of them have moved."""
+    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
+    of_low = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    shortened = lookup(links, of_low, ["low"], "left", spread_by="high").select(
+        high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
+    )
+    of_high = _lowest_neighbours(shortened)
+    merged = lookup(shortened, of_high, ["high"], spread_by="low", keys_from=links).groupBy(
+        F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low")
+    )
+    moved = F.bool_or(F.col("moved") | (low != lowest)).alias("moved")
+    return materialize_measured(merged.agg(moved), F.count_if("moved"))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

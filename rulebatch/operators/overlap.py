@@ -7,6 +7,9 @@ That leaves partners who share nothing but common items. Members with the same c
 interchangeable and form a class, and classes are dealt into blocks. A class is compared with a
 block only if the block holds enough of its items to match a partner that is already known, and only
 the best two of each comparison become rows. No task ever gets all the holders of a common item.
+
+The few members with too many common items for one list are in no class. What they share with each
+other member is counted item by item, by as many tasks as it takes.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +21,7 @@ from rulebatch.sources.scratch import materialize, materialize_measured
 
 MAX_RARE_HOLDERS = 64
 CLASSES_PER_BLOCK = 256
+MAX_LISTED_ITEMS = 4096
 
 
 def best_partners(holdings: DataFrame, max_rare_holders: int = MAX_RARE_HOLDERS) -> DataFrame:
@@ -43,11 +47,34 @@ def best_partners(holdings: DataFrame, max_rare_holders: int = MAX_RARE_HOLDERS)
     # The most widely held of a member's items decides with whom it shares a block.
     anchor = F.max_by("number", F.struct("count", "number")).alias("anchor")
     items = F.sort_array(F.collect_list("number")).alias("items")
-    common = materialize(held.where(is_common).groupBy("member").agg(items, anchor))
+    listed, pairs = _without_hoarders(held.where(is_common), pairs)
+    common = materialize(listed.groupBy("member").agg(items, anchor))
     known = materialize(_best(_with_common_items(materialize(pairs), common.drop("anchor"))))
     return _best(known.unionByName(_by_common_items(common, known)))
 
 
+def _without_hoarders(common: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The holdings that fit into lists, and the pairs with all that the other members share."""
+    sizes = common.groupBy("member").count().where(F.col("count") > MAX_LISTED_ITEMS)
+    hoarders, count = materialize_measured(sizes.select("member"), F.count("*"))
+    if not count:
+        return common, pairs
+    hoarded, listed = (
+        lookup(common, hoarders, ["member"], how, spread_by="number")
+        for how in ("left_semi", "left_anti")
+    )
+    theirs = hoarded.select(F.col("member").alias("partner"), "number")
+    counted = materialize(
+        lookup(common, theirs, ["number"], spread_by="member")
+        .where(F.col("member") != F.col("partner"))
+        .groupBy("member", "partner")
+        .agg(F.count("*").alias("shared"))
+    )
+    both_ways = counted.union(counted.select("partner", "member", "shared")).distinct()
+    by_pair = pairs.union(both_ways).groupBy("member", "partner")
+    return listed, by_pair.agg(F.sum("shared").alias("shared"))
+
+
 def _with_common_items(pairs: DataFrame, common: DataFrame) -> DataFrame:
     of_member = lookup(pairs, common, ["member"], "left", spread_by="partner")
     theirs = common.toDF("partner", "their_items")

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rulebatch.operators import overlap
+from rulebatch.operators import bloom, graph, overlap
 from rulebatch.operators.checks import constraint_check, max_widths, not_null
 from rulebatch.operators.graph import connected_components
-from rulebatch.operators.joins import HotKeys, lookup
+from rulebatch.operators.joins import HotKeys, lookup, named_in, narrowed
 from rulebatch.operators.keyed import keyed_update, upsert
 from rulebatch.operators.ordered import OrderedGroups, sequential_id
 from rulebatch.operators.similarity import near_pairs
@@ -137,6 +137,7 @@ def test_near_pairs_loses_nothing_when_every_cell_is_split(spark, max_distance):
 )
 def test_best_partners_with_common_items(spark, monkeypatch, sizes):
     monkeypatch.setattr(overlap, "CLASSES_PER_BLOCK", 12)
+    monkeypatch.setattr(overlap, "MAX_LISTED_ITEMS", 9)
     draw = random.Random(4)
     holdings = [(m, item) for item, size in enumerate(sizes) for m in draw.sample(range(240), size)]
     items = defaultdict(set)
@@ -153,6 +154,7 @@ def test_best_partners_with_common_items(spark, monkeypatch, sizes):
     assert by_key(found, "member", "partner", "shared") == expected
     meetings, classes, blocks = compare.call_args.args
     assert max(len(others) for (others,) in rows(blocks.select("others.member"))) < 30
+    assert max(len(listed) for (listed,) in rows(classes, "items")) <= 9
     assert meetings.count() < classes.count() * blocks.count()
 
 
@@ -166,3 +168,29 @@ def test_plain_numbering_spans_slices_without_shuffling_the_rows_again(spread_sp
 def test_running_sums_come_out_in_order(spread_spark):
     summed = OrderedGroups.of(spread_spark.range(500), [], [F.desc("id")]).running_sums(n=F.lit(1))
     assert [row.n for row in summed.rows_in_order().collect()] == list(range(1, 501))
+
+
+def test_a_batch_too_large_to_broadcast_still_filters_ahead_of_the_shuffle(spread_spark):
+    facts = spread_spark.range(60_000).selectExpr("nullif(id, 7) AS a", "string(id % 2) AS b", "id")
+    # Its keys have another type, and come with repeats and a null.
+    batch = spread_spark.range(12_000).selectExpr("int(nullif(id % 6000 * 10, 0)) AS a", "'0' AS b")
+    likely, exact = narrowed(facts, batch, ["a", "b"]), [(i,) for i in range(10, 60_000, 10)]
+    passed = rows(likely, "id")
+    assert set(passed) >= set(exact) and len(passed) < len(exact) + 54_000 // 100
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n +:- Project", physical_plan(likely))
+    assert rows(named_in(facts, batch, ["a", "b"], spread_by="id"), "id") == exact
+    assert rows(narrowed(facts, batch.where("a < 0"), ["a", "b"])) == []
+
+
+def test_keys_that_would_saturate_the_filter_get_none(spark, monkeypatch):
+    facts = spark.range(50_000)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", bloom.PAGE_BYTES)
+    assert bloom.bloom_filtered(facts, facts, ["id"]) is facts
+
+
+def test_the_links_of_a_large_star_are_salted(spread_spark):
+    star = spread_spark.range(1, 3000).selectExpr("id AS high", "id DIV 3000 AS low")
+    with patch.object(graph, "lookup", wraps=lookup) as joins:
+        graph._contracted(star)
+    (on_the_centre,) = (call for call in joins.call_args_list if call.args[0] is star)
+    assert largest_task_share(lookup(*on_the_centre.args, **on_the_centre.kwargs)) < 0.5
