@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulebatch.operators.checks import Rules, breaks_any
+from rulebatch.session import side_by_side
 from rulebatch.sources.tables import Load, Notes, Stamp, Table
 
 log = logging.getLogger(__name__)
@@ -76,20 +77,45 @@ def reconciled_load(
     source: DataFrame,
     notes: Notes | None = None,
     stamp: Stamp | None = None,
+    *,
+    keys: Sequence[str] = (),
+    rules: Rules | None = None,
 ) -> LoadReport:
-    """Replace the table if no source row was lost, else end with ``counts_differ``.
+    """Replace the table if it gets each source row once, going by ``keys`` or its first column.
 
     The report counts ``source_rows``, the produced ``rows`` and ``written_rows`` read from storage.
+    The outcome is ``counts_differ`` if these do, ``keys_differ`` if a lost row hides behind a
+    doubled or foreign one, and otherwise the name of the first rule that a row breaks.
     """
-    load = table.stage(rows)
-    source_rows, written_rows = source.count(), load.stored.count()
-    agree = source_rows == load.measures["rows"] == written_rows
-    if agree:
+    rules, keys = rules or {}, keys or table.schema.names[:1]
+    load = table.stage(rows, **{name: F.count_if(broken) for name, broken in rules.items()})
+    stored = load.stored.select(*keys)
+    (source_rows, *expected), (written_rows, *found) = side_by_side(
+        table.spark,
+        lambda: digest(source.select(*keys).to(stored.schema)),
+        lambda: digest(stored),
+    )
+    if not source_rows == load.measures["rows"] == written_rows:
+        outcome = "counts_differ"
+    elif found != expected:
+        outcome = "keys_differ"
+    else:
+        outcome = next((name for name in rules if load.measures[name]), "published")
+    if outcome == "published":
         table.replace(load, notes, stamp)
-    outcome = "published" if agree else "counts_differ"
     return _report(table, outcome, load, source_rows=source_rows, written_rows=written_rows)
 
 
+def digest(rows: DataFrame) -> tuple:
+    """The number of rows and two sums of their hashes, which no order or partitioning changes.
+
+    Unlike an exclusive or, a sum doesn't let two copies of a row cancel out.
+    """
+    values = [value for name in rows.columns for value in (F.isnull(name), F.col(name))]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28,0)")) for seed in (1, 2))
+    return tuple(rows.agg(F.count("*"), *sums).first())
+
+
 def _report(table: Table, outcome: str, load: Load, **counts: int) -> LoadReport:
     report = LoadReport(outcome, load.stored, {**load.measures, **counts})
     if report.published:

@@ -8,13 +8,17 @@ which folders make up the table::
     late_payments/versions/0000000002.json
 
 Creating that file is the only step that readers can observe, so a refused or interrupted load
-changes nothing. A table has one writer at a time, and nothing is ever deleted.
+changes nothing. A table has one writer at a time, and none of its files is ever deleted.
+
+An update by key writes only the changed rows. The rest, the base, lies in Spark's buckets, so that
+reading deals the changes into the same buckets and never moves the base.
 """
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,7 +26,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rulebatch.operators.keyed import latest_per_key, union_all, upsert
+from rulebatch.operators.checks import breaks_any, not_null
+from rulebatch.operators.joins import estimated_bytes, is_small, shuffle_partitions
+from rulebatch.operators.keyed import join_null_safe, latest_per_key, union_all
+from rulebatch.sources.external import Folder, show_as
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_folder
 
@@ -31,6 +38,10 @@ log = logging.getLogger(__name__)
 # Added parts are merged whenever this many of one generation have gathered. So the number of parts
 # and the number of times that a row is rewritten both grow with the logarithm of the loads.
 PARTS_PER_MERGE = 8
+# A base gets a bucket for every so many bytes, but no more than the session has shuffle partitions.
+BUCKET_BYTES = 8 * 2**20
+# Changes are folded into a new base once they outnumber its rows, and this many.
+MIN_FOLDED_ROWS = 1_000_000
 
 _ROUTED = "_routed"
 
@@ -55,6 +66,12 @@ class TableSpec:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def has_base(self) -> bool:
+        """Whether later parts override a first one, which can be stored in buckets."""
+        is_plain = self.file_format == "parquet" and not (self.partition_by or self.options)
+        return bool(self.keys) and not self.precedence and is_plain
+
 
 class Stamp(NamedTuple):
     """Names a run, or a stream's batch, so that a table can tell that it already has its rows."""
@@ -65,11 +82,15 @@ class Stamp(NamedTuple):
 
 @dataclass(frozen=True)
 class Load:
-    """Rows written for a table. ``measures`` were taken while writing and include ``rows``."""
+    """Rows written for a table. ``measures`` were taken while writing and include ``rows``.
+
+    ``buckets`` is set for a large base. It is 0 if a key is null, as such joins need a shuffle.
+    """
 
     folder: str
     stored: DataFrame
     measures: Mapping[str, object]
+    buckets: int | None = None
 
 
 @dataclass
@@ -80,6 +101,9 @@ class _Version:
     stamps: dict[str, int] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
     generations: dict[str, int] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, int | None] = field(default_factory=dict)
+    listing: dict[str, object] | None = None
 
     @staticmethod
     def file(path: str, number: int) -> str:
@@ -135,34 +159,30 @@ class Table:
 
     def read(self, *parts: str) -> DataFrame:
         """The table, or the named parts, as of now. Later loads don't alter the result."""
-        current = self._current().parts
-        folders = [current[name] for name in parts or current]
-        if not self.spec.keys or len(folders) < 2:
+        version, keys = self._current(), [*self.spec.keys]
+        names = list(parts or version.parts)
+        folders = [version.parts[name] for name in names]
+        if not keys or len(folders) < 2:
             return self._scan(folders)
         if self.spec.precedence:
-            return latest_per_key(self._scan(folders), self.spec.keys, [self.spec.precedence])
-        base, *later = (self._scan([folder]) for folder in folders)
-        if len(later) == 1:
-            return upsert(base, later[0], self.spec.keys)
+            return latest_per_key(self._scan(folders), keys, [self.spec.precedence])
+        later = (self._scan([folder]) for folder in folders[1:])
         changes = union_all(rows.withColumn("_part", F.lit(i)) for i, rows in enumerate(later))
-        newest = latest_per_key(changes, self.spec.keys, ["_part"]).drop("_part")
-        return upsert(base, newest, self.spec.keys)
+        newest = latest_per_key(changes, keys, ["_part"]) if len(folders) > 2 else changes
+        if buckets := version.buckets.get(names[0]):
+            base = self._folder(folders[0], buckets).read(self.spark)
+            kept = base.join(changes.select(*keys), keys, "left_anti")
+        else:
+            kept = join_null_safe(self._scan(folders[:1]), changes.select(*keys), keys, "left_anti")
+        return kept.select(*self.schema.names).unionByName(newest.drop("_part"))
 
     def stage(self, rows: DataFrame, **measures: Column) -> Load:
         """Write rows under the declared schema, unseen by readers. Omitted columns are null."""
-        folder, observation = uuid4().hex, Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        rows = rows.to(self.schema)
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
-        observed = rows.observe(observation, F.count("*").alias("rows"), *named)
-        writer = observed.write.format(self.spec.file_format).options(**self.spec.options)
-        try:
-            writer.partitionBy(*self.spec.partition_by).save(self.load_path(folder))
-        except Exception:
-            log.error("%s kept as it was: its new rows could not be written", self.spec.name)
-            raise
-        return Load(folder, self._scan([folder]), observation.get)
+        return self._write(rows, measures)
+
+    def staged(self, folder: str, measures: Mapping[str, object]) -> Load:
+        """A load that has been written, perhaps by a run that was stopped."""
+        return Load(folder, self._scan([folder]), measures)
 
     def publish(
         self,
@@ -172,20 +192,36 @@ class Table:
         stamp: Stamp | None = None,
         notes: Notes | None = None,
         generation: int = 0,
+        listing: Notes | None = None,
     ) -> None:
         """Show staged loads to readers in one step. Each replaces the part with its name."""
         version = self._current()
         version.number += 1
-        version.spec = asdict(self.spec)
+        version.spec = asdict(self.spec) if parts or not version.spec else version.spec
         for name in dropping:
             del version.parts[name]
-            version.generations.pop(name, None)
-        version.generations.update(dict.fromkeys(parts, generation))
-        version.parts.update({name: load.folder for name, load in parts.items()})
+            for by_part in (version.generations, version.rows, version.buckets):
+                by_part.pop(name, None)
+        for name, load in parts.items():
+            version.parts[name], version.generations[name] = load.folder, generation
+            version.rows[name], version.buckets[name] = load.measures["rows"], load.buckets
+        version.listing = listing or version.listing
         version.stamps.update([stamp] if stamp else [])
         version.notes.update(notes or {})
         path = _Version.file(self.path, version.number)
         self._files.create(path, json.dumps(asdict(version), indent=1).encode())
+        self._show(version)
+
+    def list_as(self, name: str, hiding: Sequence[str] = ()) -> None:
+        """Show the table in the session's catalog, now and after every later publication.
+
+        Calling this again repairs an entry that a stop left behind, or that a new catalog lacks.
+        """
+        version, listing = self._current(), {"name": name, "hiding": [*hiding]}
+        if version.listing == listing:
+            self._show(version)
+        else:
+            self.publish({}, listing=listing)
 
     def note(self, notes: Notes) -> None:
         """Record notes without changing the rows."""
@@ -195,10 +231,25 @@ class Table:
         self, rows: DataFrame | Load, notes: Notes | None = None, stamp: Stamp | None = None
     ) -> Load:
         """Make the rows the whole table."""
-        load = rows if isinstance(rows, Load) else self.stage(rows)
+        load = rows if isinstance(rows, Load) else self._stage_whole(rows)
         self.publish({load.folder: load}, dropping=self.parts(), stamp=stamp, notes=notes)
         return load
 
+    def replace_where(self, condition: Column, rows: DataFrame) -> Load:
+        """Put the rows in place of those that meet the condition, in a table without keys.
+
+        Parts that hold no such row stay as they are, and the new rows get a part of their own.
+        """
+        touched = [name for name in self.parts() if not self.read(name).where(condition).isEmpty()]
+        load = self.stage(rows)
+        loads = {load.folder: load}
+        is_other = ~condition.eqNullSafe(True)
+        if touched and not (rest := self.read(*touched).where(is_other)).isEmpty():
+            others = self.stage(rest)
+            loads[others.folder] = others
+        self.publish(loads, dropping=touched)
+        return load
+
     def add(
         self, rows: DataFrame | Load, stamp: Stamp | None = None, notes: Notes | None = None
     ) -> Load:
@@ -207,6 +258,8 @@ class Table:
         load = rows if isinstance(rows, Load) else self.stage(rows)
         is_needed = load.measures["rows"] or not self.exists()
         self.publish({load.folder: load} if is_needed else {}, stamp=stamp, notes=notes)
+        if self._needs_new_base():
+            self.compact()
         self._merge_latest_parts()
         return load
 
@@ -228,6 +281,57 @@ class Table:
         ]
         return [self.load_path(folder) for folder in written if folder not in used]
 
+    def _stage_whole(self, rows: DataFrame) -> Load:
+        if not self.spec.has_base or is_small(rows):
+            return self.stage(rows)
+        buckets = min(ceil(estimated_bytes(rows) / BUCKET_BYTES) or 1, shuffle_partitions(rows))
+        null_keys = F.count_if(breaks_any(not_null(self.spec.keys)))
+        load = self._write(rows, {"null_keys": null_keys}, buckets)
+        return replace(load, buckets=0 if load.measures["null_keys"] else buckets)
+
+    def _write(self, rows: DataFrame, measures: Mapping[str, Column], buckets: int = 0) -> Load:
+        folder, observation, spec = uuid4().hex, Observation(), self.spec
+        named = [measure.alias(name) for name, measure in measures.items()]
+        rows = rows.to(self.schema)
+        if buckets:
+            rows = rows.repartition(buckets, *spec.keys)
+        elif spec.sort_by:
+            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
+        observed = rows.observe(observation, F.count("*").alias("rows"), *named)
+        try:
+            if buckets:
+                self._folder(folder, buckets).write(observed, spec.sort_by or spec.keys)
+            else:
+                writer = observed.write.format(spec.file_format).options(**spec.options)
+                writer.partitionBy(*spec.partition_by).save(self.load_path(folder))
+        except Exception:
+            log.error("%s kept as it was: its new rows could not be written", spec.name)
+            raise
+        return self.staged(folder, observation.get)
+
+    def _needs_new_base(self) -> bool:
+        """Whether reading would shuffle a large base, or more changes than the base has rows."""
+        version = self._current()
+        base, *later = version.parts
+        if not (self.spec.has_base and later):
+            return False
+        changed = sum(version.rows.get(name, 0) for name in later)
+        if changed > max(version.rows.get(base, 0), MIN_FOLDED_ROWS):
+            return True
+        return version.buckets.get(base) is None and not is_small(self.read(base))
+
+    def _show(self, version: _Version) -> None:
+        if version.listing and version.parts:
+            table = Table(self.spark, self._store_folder, TableSpec(**version.spec))
+            buckets = (version.buckets.get(name) or 0 for name in version.parts)
+            parts = list(map(table._folder, version.parts.values(), buckets))
+            columns = [name for name in table.schema.names if name not in version.listing["hiding"]]
+            show_as(self.spark, version.listing["name"], parts, columns)
+
+    def _folder(self, folder: str, buckets: int) -> Folder:
+        path = self._files.qualified(self.load_path(folder))
+        return Folder(path, self.schema, self.spec.keys, buckets)
+
     def _merge_latest_parts(self) -> None:
         """The first part, which is usually the bulk of the table, is never rewritten."""
         version = self._current()
@@ -245,7 +349,7 @@ class Table:
         folder = self._routed_folder(write, route)
         if not rows:
             self._files.make_folder(self.load_path(folder))
-        return Load(folder, self._scan([folder]), {"rows": rows})
+        return self.staged(folder, {"rows": rows})
 
     def _current(self) -> _Version:
         version = _Version.latest(self._files, self.path, self._known_version)

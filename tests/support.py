@@ -116,6 +116,19 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_scans(result: DataFrame) -> str:
+    """The paths of the files whose rows the plan sends through a shuffle."""
+
+    def paths(node, is_shuffled: bool) -> list[str]:
+        if node.nodeName().startswith("Scan parquet"):
+            return [node.relation().location().rootPaths().toString()] if is_shuffled else []
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        is_shuffled = is_shuffled or node.nodeName() == "Exchange"
+        return [path for child in children for path in paths(child, is_shuffled)]
+
+    return " ".join(paths(result._jdf.queryExecution().executedPlan().initialPlan(), False))
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     columns = (column.split() for column in schema.split(", "))
     return pa.schema((name, _TYPES[data_type]) for name, data_type in columns)

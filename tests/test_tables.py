@@ -12,7 +12,7 @@ from rulebatch.sources import tables
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_folder
 from rulebatch.sources.tables import Stamp, Store, TableSpec
-from tests.support import frame, rows
+from tests.support import by_key, frame, rows, shuffled_scans
 
 SPEC = TableSpec("things", "key int, value string")
 
@@ -96,6 +96,42 @@ def test_a_keyed_table_upserts_and_compacts_itself(store, things, monkeypatch):
     assert len(table.parts()) == 1 and table.has(Stamp("feed", 3))
 
 
+def test_updates_by_key_neither_rewrite_nor_shuffle_the_base(spread_spark, output, monkeypatch):
+    def numbered(start, end, value):
+        return spread_spark.range(start, end).selectExpr("int(id) AS key", f"'{value}' AS value")
+
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 12_000)
+    table = Store(spread_spark, output)[replace(SPEC, keys=("key",))]
+    base, expected = table.replace(numbered(0, 1000, "a")), dict.fromkeys(range(1000), "a")
+    assert 1 < base.buckets == len(base.stored.inputFiles()) < 4
+    for start, end, value in (990, 1010, "b"), (995, 1005, "c"), (0, 3, "d"):
+        change = table.add(numbered(start, end, value))
+        expected |= dict.fromkeys(range(start, end), value)
+        assert by_key(table.read(), "key", "value") == expected
+        shuffled = shuffled_scans(table.read())
+        assert change.folder in shuffled and base.folder not in shuffled
+        assert (change.measures["rows"], table.parts()[0]) == (end - start, base.folder)
+
+
+def test_a_table_that_outgrows_its_base_gets_a_new_one(store, things, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_FOLDED_ROWS", 2)
+    table = store[replace(SPEC, keys=("key",))]
+    sizes = []
+    for key in range(9):
+        table.add(things((key, "a")))
+        sizes.append(len(table.parts()))
+    assert sizes == [1, 2, 3, 1, 2, 3, 4, 5, 1] and table.read().count() == 9
+
+
+def test_replacing_some_rows_keeps_the_rest_of_their_parts_and_all_other_parts(store, things):
+    table = store[SPEC]
+    untouched = table.add(things((1, "a")))
+    table.add(things((2, "b"), (3, "b"), (None, "b")))
+    table.replace_where(F.col("key") == 2, things((2, "c")))
+    assert rows(table.read()) == [(None, "b"), (1, "a"), (2, "c"), (3, "b")]
+    assert table.parts()[0] == untouched.folder and len(table.parts()) == 3
+
+
 def test_parts_stay_few_and_versions_are_never_listed(store, things):
     with patch.object(Files, "find", side_effect=AssertionError):
         for batch in range(50):
