@@ -11,7 +11,7 @@ from rulebatch.functions.dates import in_prior_year, year_start
 from rulebatch.functions.money import whole_units
 from rulebatch.functions.text import blank_padded_id, full_name
 from rulebatch.operators.checks import match_problem
-from rulebatch.operators.joins import join_codes, lookup
+from rulebatch.operators.joins import join_codes, named_in
 from rulebatch.operators.keyed import latest_per_key, merge_action, upsert
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
@@ -94,7 +94,7 @@ def prior_year_points(
     extracts: Extracts, as_of: date, rules: LoyaltyRules = LoyaltyRules()
 ) -> DataFrame:
     """Last year's totals and points of all clients in the extracts, with the clients' columns."""
-    totals = prior_year_totals(extracts["loans"], as_of)
+    totals = prior_year_totals(extracts.past_years("loans", as_of), as_of)
     return with_points(totals, extracts["bank_clients"], extracts.codes("client_type"), rules)
 
 
@@ -189,23 +189,22 @@ def client_points_late_merge(
 
     Clients without an award first get the one that they were due at year end. A late loan can move
     its client into another tier, so those clients, and only they, are recomputed from all their
-    loans. The year is left with one row per client; of repeated awards, the highest counts. Returns
-    each client's points before and after this run's merge.
+    loans. The year is left with one row per client; of repeated awards, the highest counts. The
+    files of other years stay as they are. Returns each client's points before and after the merge.
     """
     extracts, table = Extracts(spark, source), Store(spark, output)[CLIENT_POINTS]
-    clients, loans = extracts["bank_clients"], extracts["loans"]
+    clients, loans = extracts["bank_clients"], extracts.past_years("loans", as_of)
     types = extracts.codes("client_type")
     in_year = F.col("loan_year") == as_of.year - 1
     is_late = F.col("recorded_at") >= F.lit(year_start(as_of)).cast("timestamp_ntz")
     unawarded = clients.join(table.read().where(in_year), "client_id", "left_anti")
     table.add(client_points(unawarded, types, loans.where(~is_late), as_of, rules))
 
-    stored = table.read()
-    before = latest_per_key(stored.where(in_year), ["client_id"], ["total_requested", "points"])
+    stored = table.read().where(in_year)
+    before = latest_per_key(stored, ["client_id"], ["total_requested", "points"])
     touched = clients.join(prior_year_totals(loans.where(is_late), as_of), "client_id", "left_semi")
     corrected = client_points(touched, types, loans, as_of, rules).drop("national_id")
-    merged = stored.where(~in_year).unionByName(upsert(before, corrected, ["client_id"]))
-    after = table.replace(merged).stored.where(in_year)
+    after = table.replace_where(in_year, upsert(before, corrected, ["client_id"])).stored
 
     old = before.select("client_id", F.struct("total_requested", "points").alias("old"))
     totals = F.col("old.total_requested"), F.col("total_requested")
@@ -239,8 +238,7 @@ def loyalty_points_backfill(
 def _points_of(
     extracts: Extracts, national_ids: DataFrame | None, as_of: date, rules: LoyaltyRules
 ) -> DataFrame:
-    clients = extracts["bank_clients"]
+    clients, loans = extracts["bank_clients"], extracts.past_years("loans", as_of)
     if national_ids is not None:
-        wanted = national_ids.select("national_id").distinct()
-        clients = lookup(clients, wanted, ["national_id"], "left_semi", spread_by="client_id")
-    return client_points(clients, extracts.codes("client_type"), extracts["loans"], as_of, rules)
+        clients = named_in(clients, national_ids, ["national_id"], spread_by="client_id")
+    return client_points(clients, extracts.codes("client_type"), loans, as_of, rules)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.bank.loyalty import LoyaltyRules, prior_year_points, prior_year_totals, yearly_totals
-from rulebatch.functions.dates import in_years
 from rulebatch.functions.money import total
 from rulebatch.operators.checks import match_problem
 from rulebatch.operators.joins import join_codes
@@ -46,13 +45,12 @@ def loyalty_tier_migration(
     """Count how clients of each type moved between the amount tiers over the last two years."""
     extracts = Extracts(spark, source)
     years = {f"requested_{year}": year for year in (as_of.year - 2, as_of.year - 1)}
-    both_years = in_years("requested_on", as_of.year - 2, as_of.year - 1)
 
     def requested_in(year: int) -> Column:
         return F.when(F.col("loan_year") == year, F.coalesce("total_requested", F.lit(0)))
 
     totals = (
-        yearly_totals(extracts["loans"].where(both_years))
+        yearly_totals(extracts.past_years("loans", as_of, 2))
         .groupBy("client_id")
         .agg(*(F.sum(requested_in(year)).alias(name) for name, year in years.items()))
     )

@@ -12,7 +12,7 @@ from rulebatch.operators.keyed import first_per_key, ordered_list
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.scratch import materialize
+from rulebatch.sources.scratch import materialize, scratch_scope
 from rulebatch.sources.tables import Store, TableSpec
 
 REGISTER = TableSpec(
@@ -48,10 +48,12 @@ def late_payment_register(
     fines = prior_year_fines(Extracts(spark, source), as_of, rules).select(
         "visit_id", "due_on", "paternal_surname", full_name().alias("full_name"), "fine"
     )
-    entries = OrderedGroups.of(fines, [], load_order()).running_sums(
-        entry_no=F.lit(1), running_total=F.col("fine")
-    )
-    return Store(spark, output)[REGISTER].replace(entries.rows_in_order()).stored
+    register = Store(spark, output)[REGISTER]
+    with scratch_scope():
+        entries = OrderedGroups.of(fines, [], load_order(rules.collation)).running_sums(
+            entry_no=F.lit(1), running_total=F.col("fine")
+        )
+        return register.replace(entries.rows_in_order()).stored
 
 
 @dated

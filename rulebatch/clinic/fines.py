@@ -1,6 +1,6 @@
 """Fines for late payments: days late, times the specialty's daily rate, less a senior discount."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.functions.dates import in_prior_year, whole_years
+from rulebatch.functions.dates import whole_years
 from rulebatch.functions.money import FINE, FINE_TOTAL, total
-from rulebatch.functions.text import full_name
+from rulebatch.functions.text import alphabetical, full_name
 from rulebatch.operators.joins import HotKeys, is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.process_date import dated
@@ -55,6 +55,8 @@ class FineRules:
         AgeBand("81-85", 85, Decimal("0.90")),
         AgeBand("86-120", 120, Decimal("0.80")),
     )
+    # How surnames are sorted: by a collation such as ``es_CI_AI``, or else by code point.
+    collation: str | None = None
 
     def daily_rate(self, specialty: Column) -> Column:
         """Pesos per day late."""
@@ -76,9 +78,9 @@ def paid_late() -> Column:
     return F.col("paid_on") > F.col("due_on")
 
 
-def load_order() -> list[Column]:
+def load_order(collation: str | None = None) -> list[Column]:
     """The order in which fines are stored and numbered."""
-    return [F.asc("due_on"), F.asc_nulls_last("paternal_surname"), F.asc("visit_id")]
+    return [F.asc("due_on"), alphabetical("paternal_surname", collation), F.asc("visit_id")]
 
 
 def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def full_fine() -> Column:
 
 def prior_year_fines(extracts: Extracts, as_of: date, rules: FineRules = FineRules()) -> DataFrame:
     """The bills that were paid late last year, with their patients and fines. Ages are today's."""
-    late = extracts["payments"].where(paid_late() & in_prior_year("paid_on", as_of))
+    late = extracts.past_years("payments", as_of).where(paid_late())
     return with_fine(finable_bills(extracts, late), F.col("paid_on"), as_of, rules)
 
 
@@ -152,7 +154,7 @@ def reload_fines(
         "null_fines": F.count_if(F.isnull("fine")),
         "total_fines": total("fine", FINE_TOTAL),
     }
-    ordered = fines.orderBy(*load_order())
+    ordered = fines.orderBy(*load_order(rules.collation))
     return guarded_load(store[LATE_PAYMENTS], ordered, measures=measures, stamp=stamp)
 
 
@@ -164,9 +166,12 @@ def late_payment_fines(
     as_of: date | None = None,
     rules: FineRules = FineRules(),
     strict: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Fine last year's late payments and refresh ``late_payments``.
 
-    A run without fines keeps the old table, and fails if ``strict``.
+    Rows are stored by due date and surname, the latter under ``collation`` if one is given. A run
+    without fines keeps the old table, and fails if ``strict``.
     """
+    rules = replace(rules, collation=collation or rules.collation)
     return reload_fines(Extracts(spark, source), Store(spark, output), as_of, rules).result(strict)

@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import in_prior_year
-from rulebatch.functions.text import full_name, joined, letters_at, text_slice, zero_padded_id
+from rulebatch.functions.text import (
+    alphabetical,
+    full_name,
+    joined,
+    letters_at,
+    text_slice,
+    zero_padded_id,
+)
 from rulebatch.operators.checks import max_widths, not_null
 from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
+from rulebatch.sources.scratch import scratch_scope
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 SERVICE_ROSTER = TableSpec(
@@ -44,6 +52,8 @@ class RosterRules:
     )
     few_visits: int = 3
     email_domain: str = "medicocktk.cl"
+    # How names are sorted: by a collation such as ``es_CI_AI``, or else by code point.
+    collation: str | None = None
 
     def destination(self, visit_count: Column) -> Column:
         """Null for a unit that has no posting."""
@@ -93,7 +103,7 @@ def doctor_loads(doctors: DataFrame, visits: DataFrame, as_of: date) -> DataFram
 
 def prior_year_loads(extracts: Extracts, as_of: date) -> DataFrame:
     """``doctor_loads`` of the extracts."""
-    return doctor_loads(extracts["doctors"], extracts["visits"], as_of)
+    return doctor_loads(extracts["doctors"], extracts.past_years("visits", as_of), as_of)
 
 
 def top_count(name: str = "visit_count") -> Column:
@@ -136,9 +146,9 @@ def service_roster(
     """Post the doctors below the top count, numbered without gaps by unit name and surname."""
     listed = units.withColumn("listed", F.lit(True))
     loads = join_codes(doctor_loads(doctors, visits, as_of), listed, "left")
-    order = [F.asc_nulls_last("unit_name"), F.asc_nulls_last("paternal_surname"), "national_id"]
+    names = (alphabetical(name, rules.collation) for name in ("unit_name", "paternal_surname"))
     # Everyone is sorted, so that the top count can be read from the stored slices as well.
-    everyone = OrderedGroups.of(loads, [], order)
+    everyone = OrderedGroups.of(loads, [], [*names, "national_id"])
     (max_visits,) = everyone.rows().agg(top_count()).first()
     posted = everyone.where(F.col("listed") & (F.col("visit_count") < max_visits))
     numbered = posted.running_sums(roster_id=F.lit(1)).rows().drop("listed")
@@ -149,8 +159,8 @@ def prior_year_roster(
     extracts: Extracts, as_of: date, rules: RosterRules = RosterRules()
 ) -> Roster:
     """``service_roster`` of the extracts."""
-    units = extracts.codes("unit")
-    return service_roster(extracts["doctors"], units, extracts["visits"], as_of, rules)
+    units, visits = extracts.codes("unit"), extracts.past_years("visits", as_of)
+    return service_roster(extracts["doctors"], units, visits, as_of, rules)
 
 
 def roster_constraints() -> dict[str, Column]:
@@ -158,6 +168,7 @@ def roster_constraints() -> dict[str, Column]:
     return not_null(["roster_id", "visit_count", *WIDTHS]) | max_widths(WIDTHS)
 
 
+@scratch_scope()
 def reload_roster(
     extracts: Extracts,
     store: Store,
@@ -187,10 +198,13 @@ def community_service_roster(
     email_domain: str | None = None,
     rules: RosterRules = RosterRules(),
     strict: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Post every doctor below last year's top visit count, and recreate ``service_roster``.
 
-    Unless ``strict``, it returns the roster even if its checks failed and the old table was kept.
+    Ids follow the unit's name and the surname, under ``collation`` if one is given. Unless
+    ``strict``, it returns the roster even if its checks failed and the old table was kept.
     """
-    rules = replace(rules, email_domain=email_domain or rules.email_domain)
+    email_domain, collation = email_domain or rules.email_domain, collation or rules.collation
+    rules = replace(rules, email_domain=email_domain, collation=collation)
     return reload_roster(Extracts(spark, source), Store(spark, output), as_of, rules).result(strict)

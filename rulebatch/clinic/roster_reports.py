@@ -86,7 +86,7 @@ def roster_year_changes(
     both_years = in_years("visited_on", as_of.year - 2, as_of.year - 1)
     is_new = in_prior_year("visited_on", as_of)
     counts = (
-        visits_between(extracts["visits"], both_years)
+        visits_between(extracts.past_years("visits", as_of, 2), both_years)
         .groupBy("national_id")
         .agg(F.count_if(~is_new).alias("old_visits"), F.count_if(is_new).alias("new_visits"))
     )
@@ -120,8 +120,7 @@ def roster_cover_doctors(spark: SparkSession, source: str, as_of: date | None =
     """Name for each posted doctor the unit colleague who already knows most of their patients."""
     extracts = Extracts(spark, source)
     seen = (
-        extracts["visits"]
-        .where(in_prior_year("visited_on", as_of))
+        extracts.past_years("visits", as_of)
         .select(F.col("doctor_id").alias("member"), "patient_id")
         .dropna()
     )

@@ -28,7 +28,7 @@ def doctor_monthly_workload(
     january = F.lit(year_start(as_of, -1))
     both_years = in_years("visited_on", as_of.year - 2, as_of.year - 1)
     counts = (
-        visits_between(extracts["visits"], both_years)
+        visits_between(extracts.past_years("visits", as_of, 2), both_years)
         .withColumn("month", month_index("visited_on") - month_index(january))
         .groupBy("national_id")
         .agg(F.array(*(F.count_if(F.col("month") == m) for m in range(-11, 12))).alias("counts"))

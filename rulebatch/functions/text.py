@@ -55,3 +55,8 @@ def _in_threes(digits: Column, separator: str) -> Column:
 def _padded(text: Column, width: int, fill: str) -> Column:
     """Like ``lpad``, but longer text stays whole."""
     return F.concat(F.repeat(F.lit(fill), width - F.length(text)), text)
+
+
+def alphabetical(column: str, collation: str | None) -> Column:
+    """Ascending order with nulls last, by code point or by one of Spark's collations."""
+    return F.asc_nulls_last(F.collate(column, collation) if collation else column)

@@ -1,14 +1,17 @@
 """The raw extracts, read in batch or as streams under the declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulebatch.functions.dates import in_years
 from rulebatch.sources.files import Files
-from rulebatch.sources.schemas import SCHEMAS
+from rulebatch.sources.schemas import SCHEMAS, YEAR_COLUMNS
 
 CATALOG = "catalog:"
 
@@ -34,18 +37,27 @@ class Extracts:
 
     ``source`` is a folder with one ``<name>.parquet`` file or directory per extract, or
     ``catalog:<database>`` for tables and views of those names in any catalog of the session.
+    ``given`` holds DataFrames that batch jobs read instead, such as an extract mended by hand.
     """
 
     spark: SparkSession
     source: str
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The extract as delivered, repeats included. It must have all the declared columns."""
-        if self._database:
-            return _as_declared(self.spark.table(self._table(name)), name)
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        self._check_files(name)
-        return rows
+        return _as_declared(self._read(name), name)
+
+    def past_years(self, name: str, as_of: date, years: int = 1) -> DataFrame:
+        """The loans, visits or payments of the calendar years before that of ``as_of``.
+
+        If the extract is partitioned as in ``YEAR_COLUMNS``, no other year's file is opened.
+        """
+        (day, year), period = YEAR_COLUMNS[name], (as_of.year - years, as_of.year - 1)
+        rows = self._read(name)
+        if year in rows.columns:
+            rows = rows.where(F.col(year).between(*period))
+        return _as_declared(rows, name).where(in_years(day, *period))
 
     def codes(self, list_name: str) -> DataFrame:
         """One code list, named for joining: ``unit`` gives ``unit_code`` and ``unit_name``."""
@@ -62,7 +74,8 @@ class Extracts:
             return _as_declared(reader.table(self._table(name)), name)
         self._check_files(name)
         # A file stream refuses the path of a single file, but accepts a glob that matches it.
-        return reader.schema(SCHEMAS[name]).parquet(self._path("{" + name + "}"))
+        path = self._path("{" + name + "}")
+        return reader.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
 
     def delivered(self) -> list[str]:
         """The extracts that the source holds. A job needs only those that it reads."""
@@ -74,7 +87,8 @@ class Extracts:
     def verify(self, *names: str) -> None:
         """Refuse extracts whose columns or types differ from the declared ones in any way."""
         for name in names:
-            declared, stored = StructType.fromDDL(SCHEMAS[name]), self._as_stored(name).schema
+            declared = StructType.fromDDL(SCHEMAS[name])
+            stored = self._as_stored(name).drop(*YEAR_COLUMNS.get(name, ())[1:]).schema
             if _types(stored) != _types(declared):
                 raise SchemaMismatch(
                     f"{name} is stored as {stored.simpleString()}, not {declared.simpleString()}"
@@ -84,6 +98,13 @@ class Extracts:
     def _database(self) -> str | None:
         return self.source.removeprefix(CATALOG) if self.source.startswith(CATALOG) else None
 
+    def _read(self, name: str) -> DataFrame:
+        if self._database or name in self.given:
+            return self._as_stored(name)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        self._check_files(name)
+        return rows
+
     def _check_files(self, name: str) -> None:
         """Spark would read a missing column as null. An unchanged extract is looked at once."""
         path, files = self._path(name), Files(self.spark, self.source)
@@ -104,6 +125,8 @@ class Extracts:
             _complete_revisions[path] = revision
 
     def _as_stored(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         if self._database:
             return self.spark.table(self._table(name))
         return self.spark.read.parquet(self._path(name))
@@ -121,8 +144,10 @@ def _require_columns(rows: DataFrame, name: str) -> None:
 
 
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
-    _require_columns(rows, name)
     declared = StructType.fromDDL(SCHEMAS[name])
+    if rows.schema == declared:
+        return rows
+    _require_columns(rows, name)
     return rows.select(*declared.names).to(declared)
 
 

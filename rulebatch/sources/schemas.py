@@ -46,3 +46,10 @@ REDELIVERED = {
     "visits": "visit_id",
     "payments": "visit_id",
 }
+
+# Extracts that may be partitioned by year: the date that decides, and the column with its year.
+YEAR_COLUMNS = {
+    "loans": ("requested_on", "requested_year"),
+    "visits": ("visited_on", "visited_year"),
+    "payments": ("paid_on", "paid_year"),
+}

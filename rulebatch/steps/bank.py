@@ -14,11 +14,11 @@ from rulebatch.bank.deferral import (
 )
 from rulebatch.bank.loyalty import LoyaltyRules, prior_year_points, prior_year_totals
 from rulebatch.bank.schedule import KEY, last_installments
-from rulebatch.functions.dates import in_prior_year, step_months
+from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import whole_units, with_interest
 from rulebatch.functions.text import blank_padded_id, zero_padded_id
 from rulebatch.operators.checks import match_problem
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import lookup, named_in
 from rulebatch.operators.keyed import keyed_update
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
@@ -28,19 +28,21 @@ from rulebatch.sources.scratch import materialize
 @dated
 def prior_year_loans(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The loans that count for this year's points and deferrals."""
-    return Extracts(spark, source)["loans"].where(in_prior_year("requested_on", as_of)).distinct()
+    return Extracts(spark, source).past_years("loans", as_of).distinct()
 
 
 @dated
 def requested_per_client(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """What each client asked to borrow last year."""
-    return prior_year_totals(Extracts(spark, source)["loans"], as_of).drop("loan_count")
+    loans = Extracts(spark, source).past_years("loans", as_of)
+    return prior_year_totals(loans, as_of).drop("loan_count")
 
 
 @dated
 def loans_per_client(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """How many different loans each client asked for last year."""
-    return prior_year_totals(Extracts(spark, source)["loans"], as_of).drop("total_requested")
+    loans = Extracts(spark, source).past_years("loans", as_of)
+    return prior_year_totals(loans, as_of).drop("total_requested")
 
 
 @dated
@@ -69,8 +71,8 @@ def client_id_labels(spark: SparkSession, source: str) -> DataFrame:
 def requested_schedules(spark: SparkSession, source: str) -> DataFrame:
     """The installments of the loans that the deferral requests name."""
     extracts = Extracts(spark, source)
-    named = extracts["deferral_requests"].select("loan_id").distinct()
-    return lookup(extracts["installments"], named, ["loan_id"], spread_by="installment_no")
+    requests = extracts["deferral_requests"]
+    return named_in(extracts["installments"], requests, ["loan_id"], spread_by="installment_no")
 
 
 def final_installments(spark: SparkSession, source: str) -> DataFrame:

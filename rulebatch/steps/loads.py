@@ -5,14 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.clinic.fines import LATE_PAYMENTS, reload_fines
-from rulebatch.clinic.roster import prior_year_roster
+from rulebatch.bank.loyalty import prior_year_points
+from rulebatch.clinic.fines import LATE_PAYMENTS, prior_year_fines, reload_fines
+from rulebatch.clinic.roster import prior_year_postings, prior_year_roster
+from rulebatch.functions.money import FINE_TOTAL, total
+from rulebatch.operators.keyed import union_all
 from rulebatch.plans.ledger import REFRESHES
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
-from rulebatch.sources.scratch import literal_rows
+from rulebatch.sources.scratch import literal_rows, scratch_folder
 from rulebatch.sources.tables import Store, TableSpec
+from rulebatch.sources.yearly import store_by_year
 from rulebatch.staff.credentials import reload_credentials
 from rulebatch.steps.bank import new_installments
 from rulebatch.steps.staff import derived_usernames
@@ -102,3 +106,25 @@ def load_totals(
         *(roster.source_rows, roster.loaded_rows, roster.null_values, roster.max_visits),
     )
     return store[LOAD_TOTALS].add(literal_rows(spark, [line], LOAD_TOTALS.schema)).stored
+
+
+@dated
+def totals_from_yearly_copy(
+    spark: SparkSession, source: str, as_of: date | None = None
+) -> DataFrame:
+    """Store the extracts by year, and total the three yearly jobs from last year's folders alone.
+
+    These are the control totals to compare before the jobs are switched to such a copy.
+    """
+    copy = Extracts(spark, store_by_year(Extracts(spark, source), scratch_folder(spark)))
+    jobs = {
+        "loyalty_points": (prior_year_points, "points"),
+        "late_payment_fines": (prior_year_fines, "fine"),
+        "community_service_roster": (prior_year_postings, "visit_count"),
+    }
+    return union_all(
+        rows(copy, as_of)
+        .agg(F.lit(job), F.count("*"), total(value, FINE_TOTAL))
+        .toDF("job", "row_count", "total_value")
+        for job, (rows, value) in jobs.items()
+    )

@@ -113,7 +113,10 @@ def test_the_merge_corrects_the_table_that_the_award_filled(spark, source, outpu
     for year in (2024, 2025, 2025):
         loyalty.loyalty_points(spark, folder, output, date(year, 1, 1))
     deliver(folder, "loans", [loan(4, 1, 500_000, recorded_at=datetime(2025, 2, 1))])
+    table = Store(spark, output)[loyalty.CLIENT_POINTS]
+    earlier_year = table.parts()[0]
     merged = loyalty.client_points_late_merge(spark, folder, output)
+    assert table.parts()[:-1] == [earlier_year]
     assert rows(merged, "points", "points_before") == [(1200, 1200), (12_000, 6000)]
     stored = Store(spark, output).read("client_points")
     expected = [(1, 2023, 2400), (1, 2024, 12_000), (2, 2024, 1200)]
