@@ -1,9 +1,11 @@
 """Usernames and initial passwords, derived from each employee's record.
 
 Anyone who knows an employee can work out the password, so it is unfit for real authentication.
-Treat it as a placeholder to be changed at first login. Nothing in this package logs it.
+Treat it as a placeholder to be changed at first login. Nothing in this package logs it, and with a
+key it is encrypted in the step that derives it, so that it reaches no file and no shuffle.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,17 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import month_stamp, whole_years
+from rulebatch.functions.sealing import Key
 from rulebatch.functions.text import full_name, joined, last_digits, letters_at, text_slice
 from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, reconciled_load
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.tables import Stamp, Store, TableSpec
+from rulebatch.sources.tables import Stamp, Store, Table, TableSpec
 
-CREDENTIALS = TableSpec(
-    "credentials",
-    "employee_id bigint, national_id bigint, check_digit string, full_name string, "
-    "username string, initial_password string",
+log = logging.getLogger(__name__)
+
+_ACCOUNT = (
+    "employee_id bigint, national_id bigint, check_digit string, full_name string, username string"
+)
+# One table in two forms. Once it is sealed, it takes no plain load any more.
+CREDENTIALS = TableSpec("credentials", f"{_ACCOUNT}, initial_password string")
+SEALED_CREDENTIALS = TableSpec(
+    "credentials", f"{_ACCOUNT}, key_version int, sealed_password string"
 )
 
 
@@ -105,10 +113,44 @@ def reload_credentials(
     as_of: date,
     rules: CredentialRules = CredentialRules(),
     stamp: Stamp | None = None,
+    key: Key | None = None,
 ) -> LoadReport:
-    """Replace ``credentials``, noting ``as_of``, unless an employee would be left without any."""
-    rows = credentials(employees, statuses, as_of, rules)
-    return reconciled_load(store[CREDENTIALS], rows, employees, {"as_of": as_of.isoformat()}, stamp)
+    """Replace ``credentials``, noting ``as_of``, unless an employee would get none or several.
+
+    With a ``key`` the passwords are sealed, also those of a load that is then refused. A sealed
+    table refuses to be loaded without a key or with an older one as ``needs_key``, unwritten.
+    """
+    table = store[SEALED_CREDENTIALS if key else CREDENTIALS]
+    rows, in_use = credentials(employees, statuses, as_of, rules), table.notes().get("key_version")
+    if in_use is not None and (not key or key.version < in_use):
+        log.warning("credentials kept as it was: it is sealed under key %s", in_use)
+        return LoadReport("needs_key", table.read().limit(0), {"key_version": in_use})
+    if key:
+        rows = _sealed(rows, key)
+    notes = {"as_of": as_of.isoformat(), "key_version": key and key.version}
+    return reconciled_load(table, rows, employees, notes, stamp, keys=["employee_id"])
+
+
+def change_key(table: Table, old: Key, new: Key) -> LoadReport:
+    """Seal all the stored passwords of a table anew, or none. No extract is read.
+
+    The outcome is ``wrong_key`` if any of them can't be opened with the old key. The files sealed
+    under that key are among the table's ``unused_folders`` afterwards.
+    """
+    if new.version <= old.version or new.secret == old.secret:
+        raise ValueError("the new key needs a higher version and another secret")
+    stored, in_use = table.read(), table.notes().get("key_version")
+    if in_use != old.version:
+        return LoadReport("wrong_key", stored.limit(0), {"key_version": in_use})
+    rows = _sealed(opened(stored, old), new)
+    rules, notes = {"wrong_key": F.isnull("sealed_password")}, {"key_version": new.version}
+    return reconciled_load(table, rows, stored, notes, keys=["employee_id"], rules=rules)
+
+
+def opened(sealed: DataFrame, key: Key) -> DataFrame:
+    """Add ``initial_password`` to sealed credentials. It is null where the key doesn't fit."""
+    password = key.unseal(sealed.sparkSession, F.col("sealed_password"), F.col("employee_id"))
+    return sealed.withColumn("initial_password", password)
 
 
 @dated
@@ -119,12 +161,20 @@ def employee_credentials(
     as_of: date | None = None,
     rules: CredentialRules = CredentialRules(),
     strict: bool = False,
+    key: Key | None = None,
 ) -> DataFrame:
     """Derive all usernames and initial passwords, and refresh ``credentials`` if the counts agree.
 
-    Unless ``strict``, it returns the derived rows even if the table was kept as it was.
+    With a ``key``, passwords are stored and returned encrypted. Unless ``strict``, it returns the
+    derived rows even if the table was kept as it was.
     """
     extracts = Extracts(spark, source)
     employees, statuses = extracts["employees"], extracts.codes("marital_status")
-    report = reload_credentials(Store(spark, output), employees, statuses, as_of, rules)
+    report = reload_credentials(Store(spark, output), employees, statuses, as_of, rules, key=key)
     return report.result(strict)
+
+
+def _sealed(rows: DataFrame, key: Key) -> DataFrame:
+    password = key.seal(rows.sparkSession, F.col("initial_password"), F.col("employee_id"))
+    sealed = rows.withColumns({"key_version": F.lit(key.version), "sealed_password": password})
+    return sealed.drop("initial_password")
