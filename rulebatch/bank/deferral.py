@@ -5,9 +5,11 @@ old last installment written off as paid.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,13 @@ from rulebatch.bank.schedule import (
 from rulebatch.functions.dates import months_of_room, step_months
 from rulebatch.functions.money import INSTALLMENT, with_interest
 from rulebatch.functions.text import joined
-from rulebatch.operators.joins import is_small, lookup, narrowed, shuffle_partitions
+from rulebatch.operators.joins import is_small, lookup, named_in, narrowed, shuffle_partitions
 from rulebatch.operators.keyed import keyed_update, union_all
 from rulebatch.process_date import dated
 from rulebatch.session import side_by_side
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.scratch import literal_rows, materialize
-from rulebatch.sources.tables import Load, Stamp, Store, Table, TableSpec
+from rulebatch.sources.scratch import literal_rows, materialize, materialize_measured, scratch_scope
+from rulebatch.sources.tables import Load, Notes, Stamp, Store, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +43,32 @@ SKIP_REASONS = ("invalid", "duplicate_request", "no_installments", "out_of_range
 ROWS_PER_BLOCK = 10_000
 _MAX_INSTALLMENT_NO = 2**31 - 1
 
-# What the latest run decided on each request. ``last`` is the last installment before the run, and
-# the columns ``last_...`` describe the one after it.
-DECISIONS = TableSpec(
-    "deferral_decisions",
+# A decision on a request. ``last`` is the loan's last installment before it, with any payment that
+# it overwrote, and the columns ``last_...`` describe the last one after it.
+DECISION = (
     "request_id bigint, loan_id bigint, n int, outcome string, client_id bigint, "
     f"prior_year_loans bigint, product_code int, factor {FACTOR}, rows_added int, "
     f"last struct<{SCHEDULE.schema}>, last_installment_no int, last_due_on date, "
-    f"last_amount {INSTALLMENT}, problem string",
+    f"last_amount {INSTALLMENT}, problem string"
+)
+# The journal: every run appends what it decided, and none changes an earlier entry.
+DECISIONS = TableSpec(
+    "deferral_decisions", f"{DECISION}, client_name string, run_on date", sort_by=("request_id",)
 )
 
 
+class Deferrals(NamedTuple):
+    """What a run has written but not yet published: its journal entries and its installments."""
+
+    decisions: Load
+    changes: Load
+
+    def added(self) -> DataFrame:
+        """The new installments as they were written, without the settled ones."""
+        granted = self.decisions.stored.select(F.col("request_id").alias("added_by"))
+        return named_in(self.changes.stored, granted, ["added_by"], spread_by="installment_no")
+
+
 @dataclass(frozen=True)
 class ProductTerms:
     """The price of deferring ``n`` installments: ``factor``, or 1 if ``n`` is interest-free.
@@ -100,11 +117,13 @@ def deferrable_loans(
 ) -> DataFrame:
     """What a decision needs to know about each loan that has installments and a known client.
 
-    That is its ``client_id`` and ``product_code``, the client's ``prior_year_loans`` and ``last``,
-    a struct of the highest-numbered installment.
+    That is its ``client_id`` and ``product_code``, the ``client_name``, the client's
+    ``prior_year_loans`` and ``last``, a struct of the highest-numbered installment.
     """
     standing = clients.join(prior_year_totals(loans, as_of), "client_id", "left").select(
-        "client_id", F.coalesce("loan_count", F.lit(0)).alias("prior_year_loans")
+        "client_id",
+        joined(F.col("first_name"), F.lit(" "), F.col("paternal_surname")).alias("client_name"),
+        F.coalesce("loan_count", F.lit(0)).alias("prior_year_loans"),
     )
     last = last_installments(installments).select("loan_id", F.struct("*").alias("last"))
     book = loans.select("loan_id", "client_id", "product_code").dropDuplicates(["loan_id"])
@@ -125,7 +144,7 @@ def requested_loans(
 def room_for_installments() -> Column:
     """How many installments can follow ``last`` before a number or a date outgrows its type."""
     numbers = _MAX_INSTALLMENT_NO - F.col("last.installment_no").cast("bigint")
-    return F.least(numbers, months_of_room(F.col("last.due_on")), F.lit(_MAX_INSTALLMENT_NO))
+    return F.least(numbers, months_of_room(F.col("last.due_on")))
 
 
 def decide(requests: DataFrame, is_duplicate: Column, rules: DeferralRules) -> DataFrame:
@@ -195,13 +214,14 @@ def with_new_last(
     An amount can be null for want of a price. ``problem`` tells where it has outgrown its type.
     """
     described = {
-        "last_installment_no": F.col("last.installment_no") + months,
-        "last_due_on": step_months(F.col("last.due_on"), months),
+        "last_installment_no": (F.col("last.installment_no") + months).cast("int"),
+        "last_due_on": step_months(F.col("last.due_on"), months.try_cast("int")),
         "last_amount": F.when(is_priced, amount),
     }
     is_lost = is_granted() & is_priced & F.isnotnull("last.amount") & F.isnull("last_amount")
+    has_loan = ~is_skipped() | (F.col("outcome") == "out_of_range")
     return decisions.withColumns(
-        {name: F.when(~is_skipped(), value) for name, value in described.items()}
+        {name: F.when(has_loan, value) for name, value in described.items()}
     ).withColumn("problem", F.when(is_lost, "amount_overflow"))
 
 
@@ -220,7 +240,7 @@ def pending_decisions(
 ) -> DataFrame:
     """The decisions on the requests in the extracts, against the schedule in the extracts."""
     names = ("installments", "loans", "bank_clients", "deferral_requests")
-    return deferral_decisions(*(extracts[name] for name in names), as_of, rules)
+    return deferral_decisions(*(extracts[name] for name in names), as_of, rules).drop("client_name")
 
 
 def settled_installments(decisions: DataFrame) -> DataFrame:
@@ -268,24 +288,56 @@ def deferred_schedule(installments: DataFrame, decisions: DataFrame) -> DataFram
     return union_all([settled, added_installments(decisions).drop("added_by")])
 
 
-def apply_deferrals(
-    store: Store,
-    loans: DataFrame,
-    clients: DataFrame,
-    requests: DataFrame,
-    as_of: date,
-    rules: DeferralRules = DeferralRules(),
-    stamp: Stamp | None = None,
-) -> DataFrame:
-    """Apply requests to the stored ``schedule``, and return the decisions once it is published.
+def stage_deferrals(
+    extracts: Extracts, store: Store, requests: DataFrame, as_of: date, rules: DeferralRules
+) -> Deferrals:
+    """Decide requests against the stored ``schedule``, and write only what they change in it."""
+    book = current_schedule(extracts, store), extracts["loans"], extracts["bank_clients"]
+
+    @scratch_scope()
+    def decide_all() -> Load:
+        decisions = deferral_decisions(*book, requests, as_of, rules)
+        return stage_decisions(store[DECISIONS], decisions.withColumn("run_on", F.lit(as_of)))
+
+    _, decided = side_by_side(store.spark, lambda: open_schedule(extracts, store), decide_all)
+    changes = schedule_changes(decided.stored, decided.measures["most_rows"])
+    return Deferrals(decided, store[SCHEDULE].stage(changes))
+
+
+@scratch_scope()
+def stage_new_deferrals(
+    extracts: Extracts, store: Store, requests: DataFrame, as_of: date, rules: DeferralRules
+) -> Deferrals | None:
+    """``stage_deferrals`` for the requests that the journal lacks, if there are any."""
+    distinct = requests.select("request_id", "loan_id", "n").dropDuplicates(["request_id"])
+    taken = narrowed(open_journal(store).read(), requests, ["request_id"])
+    new, count = materialize_measured(distinct.join(taken, "request_id", "left_anti"), F.count("*"))
+    return stage_deferrals(extracts, store, new, as_of, rules) if count else None
+
+
+def publish_deferrals(
+    store: Store, staged: Deferrals, stamp: Stamp | None = None, notes: Notes | None = None
+) -> None:
+    """Publish the changes to the schedule, and only then the journal's entries.
 
-    Settled and added rows are published together, and the rest of the schedule isn't rewritten.
-    Every call defers again, but the table refuses a ``stamp`` that it has seen.
+    The first step also notes where those entries lie. So a stop before it leaves no trace, and
+    after it ``open_journal`` can finish the work.
     """
-    schedule = store[SCHEDULE]
-    schedule.refuse_repeat(stamp)
-    decisions = deferral_decisions(schedule.read(), loans, clients, requests, as_of, rules)
-    return _publish(store, stage_decisions(store[DECISIONS], decisions), stamp)
+    open_journal(store)
+    schedule, decisions = store[SCHEDULE], staged.decisions
+    number = schedule.notes().get("journal", {"number": 0})["number"] + 1
+    entries = {"number": number, "folder": decisions.folder, "rows": decisions.measures["rows"]}
+    schedule.add(staged.changes, stamp, {**(notes or {}), "journal": entries})
+    open_journal(store)
+    log.info("%s installments added or settled", staged.changes.measures["rows"])
+
+
+def open_journal(store: Store) -> Table:
+    """The table ``deferral_decisions``, with all the deferrals that the schedule has."""
+    journal, entries = store[DECISIONS], store[SCHEDULE].notes().get("journal")
+    if entries and not journal.has(stamp := Stamp("deferrals", entries["number"])):
+        journal.add(journal.staged(entries["folder"], entries), stamp)
+    return journal
 
 
 @dated
@@ -300,7 +352,7 @@ def installment_deferral(
     """Apply deferral requests to the stored ``schedule``, and return it.
 
     ``requests`` is a table of them or one ``(loan_id, n)``, and by default those in the extracts.
-    ``deferral_decisions`` tells what became of each, or why it was skipped.
+    Every call defers again, and adds to ``deferral_decisions`` what became of each request.
     """
     store = Store(spark, output)
     _defer(Extracts(spark, source), store, requests, as_of, rules)
@@ -320,14 +372,12 @@ def deferral_notices(
 
     Skipped requests get no notice.
     """
-    extracts = Extracts(spark, source)
-    decided = _defer(extracts, Store(spark, output), requests, as_of, rules).where(~is_skipped())
-    clients = narrowed(extracts["bank_clients"], decided, ["client_id"])
-    return lookup(decided, clients, ["client_id"], spread_by="request_id").select(
+    decided = _defer(Extracts(spark, source), Store(spark, output), requests, as_of, rules)
+    return decided.where(~is_skipped()).select(
         "request_id",
         "loan_id",
         "client_id",
-        joined(F.col("first_name"), F.lit(" "), F.col("paternal_surname")).alias("client_name"),
+        "client_name",
         "prior_year_loans",
         "product_code",
         F.col("last.amount").alias("installment_amount"),
@@ -337,6 +387,50 @@ def deferral_notices(
     )
 
 
+@dated
+def defer_new_requests(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date | None = None,
+    requests: DataFrame | None = None,
+    rules: DeferralRules = DeferralRules(),
+) -> DataFrame:
+    """Apply the requests that no earlier run has taken, and return the journal of all runs.
+
+    Only requests within one run can be duplicates, and a skipped one isn't tried again. Wherever a
+    run is stopped, the next one applies and records each request exactly once. The columns
+    ``replaced_...`` hold the payment that writing off an installment overwrote.
+    """
+    extracts, store = Extracts(spark, source), Store(spark, output)
+    requests = extracts["deferral_requests"] if requests is None else requests
+    if staged := stage_new_deferrals(extracts, store, requests, as_of, rules):
+        publish_deferrals(store, staged)
+
+    def unless_skipped(*names: str) -> list[Column]:
+        return [F.when(~is_skipped(), F.col(name)).alias(name) for name in names]
+
+    journal = store[DECISIONS].read().withColumn("installment_amount", F.col("last.amount"))
+    return journal.select(
+        *("request_id", "run_on", "loan_id", "outcome"),
+        *unless_skipped("client_id", "client_name", "prior_year_loans", "product_code"),
+        *unless_skipped("installment_amount", "factor", "rows_added"),
+        *unless_skipped("last_installment_no", "last_due_on"),
+        F.when(settles(), F.col("last.paid_on")).alias("replaced_paid_on"),
+        F.when(settles(), F.col("last.paid_amount")).alias("replaced_paid_amount"),
+    )
+
+
+def requests_by_hand(store: Store, asked: Sequence[tuple[int, int]]) -> DataFrame:
+    """Requests from pairs of ``loan_id`` and ``n``.
+
+    Their ids go down from -1 through the journal, so that none stands in for a delivered request.
+    """
+    (lowest,) = open_journal(store).read().agg(F.least(F.min("request_id"), F.lit(0))).first()
+    numbered = [(lowest - number, *request) for number, request in enumerate(asked, 1)]
+    return literal_rows(store.spark, numbered, REQUESTS)
+
+
 def _defer(
     extracts: Extracts,
     store: Store,
@@ -347,19 +441,7 @@ def _defer(
     if requests is None:
         requests = extracts["deferral_requests"]
     elif isinstance(requests, tuple):
-        requests = literal_rows(extracts.spark, [(1, *requests)], REQUESTS)
-    book = current_schedule(extracts, store), extracts["loans"], extracts["bank_clients"]
-
-    def stage() -> Load:
-        return stage_decisions(store[DECISIONS], deferral_decisions(*book, requests, as_of, rules))
-
-    _, decided = side_by_side(extracts.spark, lambda: open_schedule(extracts, store), stage)
-    return _publish(store, decided)
-
-
-def _publish(store: Store, decided: Load, stamp: Stamp | None = None) -> DataFrame:
-    store[DECISIONS].replace(decided)
-    changes = schedule_changes(decided.stored, decided.measures["most_rows"])
-    changed = store[SCHEDULE].add(changes, stamp)
-    log.info("%s installments added or settled", changed.measures["rows"])
-    return decided.stored
+        requests = requests_by_hand(store, [requests])
+    staged = stage_deferrals(extracts, store, requests, as_of, rules)
+    publish_deferrals(store, staged)
+    return staged.decisions.stored

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rulebatch.bank.schedule import COLUMNS, KEY, SCHEDULE, current_schedule, open_schedule
 from rulebatch.functions.dates import year_start
-from rulebatch.operators.joins import lookup, narrowed
+from rulebatch.operators.joins import lookup, named_in, narrowed
 from rulebatch.operators.keyed import latest_per_key
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
 from rulebatch.session import side_by_side
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
+from rulebatch.sources.scratch import scratch_scope
 from rulebatch.sources.tables import Load, Stamp, Store, TableSpec
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,18 @@ def stage_postings(store: Store, schedule: DataFrame, postings: DataFrame) -> di
     )
 
 
+def unquarantined(store: Store, postings: DataFrame) -> DataFrame:
+    """Leave out the postings that wait in quarantine, which only ``admit_new_loans`` tries again.
+
+    Delivered once more, they might otherwise pay an installment that a deferral has added since.
+    """
+    quarantine = store[UNMATCHED_POSTINGS]
+    if not quarantine.exists():
+        return postings
+    waiting = narrowed(quarantine.read(), postings, ["posting_id"])
+    return postings.dropDuplicates(["posting_id"]).join(waiting, "posting_id", "left_anti")
+
+
 def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None) -> None:
     """Update the stored schedule and quarantine the postings that match no installment.
 
@@ -70,7 +83,8 @@ def apply_postings(store: Store, postings: DataFrame, stamp: Stamp | None = None
     """
     schedule = store[SCHEDULE]
     if not schedule.has(stamp):
-        publish_postings(store, stage_postings(store, schedule.read(), postings), stamp)
+        loads = stage_postings(store, schedule.read(), unquarantined(store, postings))
+        publish_postings(store, loads, stamp)
 
 
 def publish_postings(store: Store, loads: dict[str, Load], stamp: Stamp | None = None) -> None:
@@ -91,7 +105,7 @@ def installment_payment_merge(
     schedule, loads = side_by_side(
         spark,
         lambda: open_schedule(extracts, store),
-        lambda: stage_postings(store, before, postings),
+        lambda: stage_postings(store, before, unquarantined(store, postings)),
     )
     publish_postings(store, loads)
     return schedule.read().select(*COLUMNS, "posting_id")
@@ -142,10 +156,10 @@ def installment_payment_history(
     posting_log.add(distinct.join(logged, "posting_id", "left_anti"))
     affected = posting_log.read()
     if history.exists():
-        touched = postings.select(*KEY).distinct()
-        affected = lookup(affected, touched, KEY, "left_semi", spread_by="posting_id")
+        affected = named_in(affected, postings, KEY, spread_by="posting_id")
     # A further posting never leaves an installment with fewer versions, so none must be deleted.
-    history.add(payment_versions(affected))
+    with scratch_scope():
+        history.add(payment_versions(affected))
     return history.read()
 
 

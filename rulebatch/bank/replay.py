@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.bank.deferral import (
-    DECISIONS,
+    DECISION,
     DeferralRules,
     decide,
     is_granted,
@@ -27,49 +27,79 @@ from rulebatch.bank.deferral import (
 from rulebatch.bank.schedule import COLUMNS
 from rulebatch.functions.dates import step_months
 from rulebatch.functions.money import compounded
-from rulebatch.operators.joins import lookup
-from rulebatch.operators.keyed import union_all
+from rulebatch.operators.joins import lookup, named_in
+from rulebatch.operators.keyed import keyed_update, union_all
 from rulebatch.operators.ordered import OrderedGroups
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
+from rulebatch.sources.scratch import materialize_measured, scratch_scope
 from rulebatch.sources.tables import Store, TableSpec
 
-REPLAY_DECISIONS = TableSpec("replay_decisions", f"{DECISIONS.schema}, next_request bigint")
+REPLAY_DECISIONS = TableSpec("replay_decisions", f"{DECISION}, next_request bigint")
 
 
 def decisions_in_order(
     requests: DataFrame, loans: DataFrame, order: Sequence[str], rules: DeferralRules
 ) -> OrderedGroups:
-    """Decide every request and line them up by loan. ``loans`` is ``deferrable_loans``."""
+    """Decide every request and line them up by loan. ``loans`` is ``deferrable_loans``.
+
+    A request for more installments than the earlier ones left room for is ``out_of_range``, and
+    takes no room from later ones.
+    """
     distinct = requests.select("request_id", "loan_id", "n", "requested_at").distinct()
     joined = lookup(
         distinct, loans, ["loan_id"], "left", spread_by="request_id", keys_from=requests
     )
-    return OrderedGroups.of(decide(joined, F.lit(False), rules), ["loan_id"], order)
+    decided = decide(joined.drop("client_name"), F.lit(False), rules)
+    in_order = OrderedGroups.of(decided, ["loan_id"], order)
+    adding = in_order.rows().where(F.col("rows_added") > 0)
+    adding = adding.select(*distinct.columns, room_for_installments().alias("room"))
+    asked = adding.groupBy("loan_id", "room").agg(F.sum("n").alias("asked"))
+    overfull = asked.where(F.col("asked") > F.col("room"))
+    if overfull.isEmpty():
+        return in_order
+    refused = _without_room(named_in(adding, overfull, ["loan_id"], "request_id"), order)
+    refusals = refused.withColumns({"outcome": F.lit("out_of_range"), "rows_added": F.lit(0)})
+    corrected = keyed_update(in_order.rows(), refusals, ["request_id"])
+    return OrderedGroups.of(corrected, ["loan_id"], order)
 
 
-def with_loan_position(decisions: OrderedGroups, rules: DeferralRules) -> DataFrame:
-    """Add where the loan ends after each request, as ``with_new_last`` describes it.
+def _without_room(waiting: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``request_id`` of those that don't fit when a loan's ``room`` is handed out in order.
 
-    From the request at which a loan runs out of numbers or dates, all are ``out_of_range``.
+    A pass supposes that requests for up to half the room fit and that the others don't. That holds
+    for all before the first surprise, after which less than half the room is left. So there are no
+    more passes than the room has bits, however many requests a loan has.
     """
+    n, refused, undecided = F.col("n"), [], True
+    is_modest, left = n <= F.col("room") / 2, F.col("room") - F.col("modest_so_far")
+    surprises = F.when(is_modest, left < 0).otherwise(n <= left)
+    left_after = F.when(is_modest, left + n).otherwise(left - n)
+    while undecided:
+        walked = (
+            OrderedGroups.of(waiting, ["loan_id"], order)
+            .running_sums(modest_so_far=F.when(is_modest, n))
+            .running_sums(surprises_so_far=surprises.cast("int"))
+            .previous(new_room=F.when(surprises & (F.col("surprises_so_far") == 1), left_after))
+        )
+        stored, undecided = materialize_measured(walked.rows(), F.count("new_room"))
+        refused.append(stored.where(F.isnull("new_room") & (is_modest == surprises)))
+        later = stored.dropna(subset="new_room").withColumn("room", F.col("new_room"))
+        waiting = later.select(*waiting.columns)
+    return union_all(refused).select("request_id")
+
+
+def with_loan_position(decisions: OrderedGroups, rules: DeferralRules) -> DataFrame:
+    """Add where the loan ends after each request, as ``with_new_last`` describes it."""
     adds, factor = F.col("rows_added") > 0, F.col("factor")
     summed = decisions.running_sums(
         months_so_far=F.col("rows_added"),
         charged_so_far=(adds & (factor > 1)).cast("int"),
         unpriced_so_far=(adds & factor.isNull()).cast("int"),
-    )
-    fits = ~is_granted() | (F.col("months_so_far") <= room_for_installments())
-    checked = summed.rows().withColumns(
-        {
-            "outcome": F.when(fits, F.col("outcome")).otherwise("out_of_range"),
-            "rows_added": F.when(fits, F.col("rows_added")).otherwise(0),
-            "months_so_far": F.least("months_so_far", room_for_installments()).cast("int"),
-        }
-    )
+    ).rows()
     interest = rules.product_factor(F.col("product_code"))
     amount = compounded(F.col("last.amount"), interest, F.col("charged_so_far"))
-    return with_new_last(checked, F.col("months_so_far"), amount, F.col("unpriced_so_far") == 0)
+    return with_new_last(summed, F.col("months_so_far"), amount, F.col("unpriced_so_far") == 0)
 
 
 @dated
@@ -89,10 +119,11 @@ def deferral_replay(
     extracts, table = Extracts(spark, source), Store(spark, output)[REPLAY_DECISIONS]
     requests = extracts["deferral_requests"]
     book = (extracts[name] for name in ("installments", "loans", "bank_clients"))
-    in_order = decisions_in_order(
-        requests, requested_loans(*book, requests, as_of), ["requested_at", "request_id"], rules
-    ).following(next_request=F.when(is_granted(), F.col("request_id")))
-    decided = table.replace(stage_decisions(table, with_loan_position(in_order, rules)))
+    with scratch_scope():
+        in_order = decisions_in_order(
+            requests, requested_loans(*book, requests, as_of), ["requested_at", "request_id"], rules
+        ).following(next_request=F.when(is_granted(), F.col("request_id")))
+        decided = table.replace(stage_decisions(table, with_loan_position(in_order, rules)))
 
     number = F.col("last_installment_no") - F.col("rows_added") + F.col("step")
     due_on = step_months(F.col("last.due_on"), number - F.col("last.installment_no"))

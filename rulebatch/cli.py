@@ -1,4 +1,4 @@
-"""The command line: ``python -m rulebatch list`` and ``python -m rulebatch run NAME ...``."""
+"""The command line: ``python -m rulebatch`` with ``list``, ``run NAME ...`` or ``change-key``."""
 
 import argparse
 import inspect
@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from rulebatch.bank.deferral import DECISIONS, REQUESTS
-from rulebatch.catalog import AREAS, Query, all_queries, queries_in
+from rulebatch.bank.deferral import DECISIONS, requests_by_hand
+from rulebatch.catalog import AREAS, all_queries, queries_in
+from rulebatch.functions.sealing import Key
 from rulebatch.operators.loads import LoadRefused
+from rulebatch.plans.ledger import JOBS
 from rulebatch.session import build_session
 from rulebatch.sources.extracts import Extracts, SchemaMismatch
-from rulebatch.sources.scratch import literal_rows
+from rulebatch.sources.scratch import literal_rows, scratch_scope
 from rulebatch.sources.tables import Store, TableSpec
+from rulebatch.staff.credentials import SEALED_CREDENTIALS, change_key
 from rulebatch.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -24,6 +28,10 @@ _NARROW_OPTIONS = {
     "national_id": "national_ids",
     "defer": "requests",
     "email_domain": "email_domain",
+    "collation": "collation",
+    "key_file": "key",
+    "job": "jobs",
+    "namespace": "namespace",
     "files_per_batch": "pace",
     "every": "pace",
 }
@@ -36,30 +44,37 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         print(_listing())
         return 0
-    query = all_queries()[options.name]
-    accepted = inspect.signature(query).parameters
-    for option, parameter in _NARROW_OPTIONS.items():
-        if getattr(options, option) is not None and parameter not in accepted:
-            parser.error(f"{options.name} takes no --{option.replace('_', '-')}")
+    if options.command == "run":
+        accepted = inspect.signature(all_queries()[options.name]).parameters
+        for option, parameter in _NARROW_OPTIONS.items():
+            if getattr(options, option) is not None and parameter not in accepted:
+                parser.error(f"{options.name} takes no --{option.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        _run(spark or build_session(options.master), query, options)
+        options.action(spark or build_session(options.master), options)
     except (LoadRefused, SchemaMismatch) as refusal:
         log.error("%s was refused: %s", options.name, refusal)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, query: Query, options: argparse.Namespace) -> None:
-    extracts = Extracts(spark, options.source)
+def _change_key(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = Store(spark, options.output)[SEALED_CREDENTIALS]
+    change_key(table, options.old_key_file, options.new_key_file).require_published()
+
+
+@scratch_scope()
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    query, extracts = all_queries()[options.name], Extracts(spark, options.source)
     extracts.verify(*extracts.delivered())
     accepted = inspect.signature(query).parameters
     given = {name: value for name, value in _arguments(spark, options).items() if name in accepted}
     result = query(spark, options.source, **given)
     if options.defer:
-        decisions = Store(spark, options.output)[DECISIONS].read().drop("last")
-        decisions.orderBy("request_id").show(len(options.defer), truncate=False, vertical=True)
+        journal = Store(spark, options.output)[DECISIONS].read().drop("last")
+        decisions = journal.join(given["requests"], "request_id", "left_semi")
+        decisions.orderBy(F.desc("request_id")).show(len(options.defer), False, vertical=True)
     if options.save_result or "output" not in accepted:
         spec = TableSpec(f"reports/{options.name}", result.schema.toDDL().replace(" NOT NULL", ""))
         table = Store(spark, options.output)[spec]
@@ -74,14 +89,14 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
         "pace": Pace(options.files_per_batch, options.every),
         "strict": True,
     }
-    if options.email_domain:
-        arguments["email_domain"] = options.email_domain
+    for option in ("email_domain", "collation", "key_file", "job", "namespace"):
+        if value := getattr(options, option):
+            arguments[_NARROW_OPTIONS[option]] = value
     if options.national_id:
         ids = [[national_id] for national_id in options.national_id]
         arguments["national_ids"] = literal_rows(spark, ids, "national_id bigint")
     if options.defer:
-        asked = [(request_id, *request) for request_id, request in enumerate(options.defer, 1)]
-        arguments["requests"] = literal_rows(spark, asked, REQUESTS)
+        arguments["requests"] = requests_by_hand(Store(spark, options.output), options.defer)
     return arguments
 
 
@@ -99,11 +114,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and reports")
     run = commands.add_parser("run", help="run a job or report")
+    run.set_defaults(action=_run)
+    rekey = commands.add_parser("change-key", help="seal the stored passwords under a new key")
+    rekey.set_defaults(action=_change_key, name="the change of key")
+    for option in ("--old-key-file", "--new-key-file"):
+        rekey.add_argument(option, required=True, type=Key.read, help="file with VERSION:HEX")
+    for command in (run, rekey):
+        command.add_argument("--output", required=True, help="folder of the result tables")
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("name", choices=all_queries(), metavar="NAME")
     run.add_argument("--source", required=True, help="folder of the extracts, or catalog:DATABASE")
-    run.add_argument("--output", required=True, help="folder of the result tables")
     run.add_argument("--as-of", type=date.fromisoformat, help="process date, else today")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument(
         "--national-id", type=int, action="append", help="points: award only this client"
     )
@@ -116,6 +137,10 @@ def _parser() -> argparse.ArgumentParser:
         help="deferral: apply this request instead of those in the extracts",
     )
     run.add_argument("--email-domain", help="roster: domain of the doctors' addresses")
+    run.add_argument("--collation", help="fines, roster: order of names, such as es_CI_AI")
+    run.add_argument("--key-file", type=Key.read, help="credentials: seal them with VERSION:HEX")
+    run.add_argument("--job", choices=JOBS, action="append", help="runs of all jobs: only this one")
+    run.add_argument("--namespace", help="publish_results: where in the catalog the tables appear")
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one batch")
     run.add_argument("--every", help="streams: keep running at this interval, such as '1 minute'")
     run.add_argument(

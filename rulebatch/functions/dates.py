@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LAST_WHOLE_YEAR = 5_881_579
+# The last day that a date can hold, 2^31 - 1 days after the start of 1970.
+_LAST_YEAR, _LAST_MONTH, _LAST_DAY = 5_881_580, 7, 11
+_DAYS_IN_400_YEARS = 146_097
 
 
 def month_start(day: date, months_later: int = 0) -> date:
@@ -79,11 +81,12 @@ def step_months(day: Column, steps: Column) -> Column:
     date sticks to the end from the first month that is no longer than its day. That month can only
     be one of the first three or one of the next two Februaries, and no loop is needed.
     """
-    day_of_month = F.dayofmonth(day)
-    to_february = (14 - F.month(day)) % 12
+    # The calendar repeats, and looking ahead from the same day in an early cycle can't overflow.
+    alike = F.date_from_unix_date(F.unix_date(day) % _DAYS_IN_400_YEARS)
+    day_of_month, to_february = F.dayofmonth(alike), (14 - F.month(alike)) % 12
     sticks_from = F.least(
         *(
-            F.when(day_of_month >= F.dayofmonth(F.last_day(F.add_months(day, ahead))), ahead)
+            F.when(day_of_month >= F.dayofmonth(F.last_day(F.add_months(alike, ahead))), ahead)
             for ahead in (F.lit(0), F.lit(1), F.lit(2), to_february, to_february + 12)
         )
     )
@@ -93,4 +96,5 @@ def step_months(day: Column, steps: Column) -> Column:
 
 def months_of_room(day: Column) -> Column:
     """How many months a date can be stepped on before it outgrows its 32 bits."""
-    return _LAST_WHOLE_YEAR * 12 + 12 - month_index(day)
+    misses_last_month = (F.dayofmonth(day) > _LAST_DAY).cast("int")
+    return _LAST_YEAR * 12 + _LAST_MONTH - misses_last_month - month_index(day)

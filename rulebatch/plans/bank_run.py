@@ -8,19 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.bank.arrears import arrears_by_loan
-from rulebatch.bank.deferral import REQUESTS, DeferralRules, apply_deferrals
+from rulebatch.bank.deferral import (
+    DeferralRules,
+    open_journal,
+    publish_deferrals,
+    stage_new_deferrals,
+)
 from rulebatch.bank.loan_files import LOAN_BOOK, merge_loan_files
 from rulebatch.bank.loyalty import CLIENT_POINTS, LoyaltyRules, client_points
 from rulebatch.bank.postings import apply_postings
 from rulebatch.bank.schedule import SCHEDULE, open_schedule
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.operators.keyed import union_all
-from rulebatch.plans.runs import open_run
+from rulebatch.plans.runs import Run, open_run
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.tables import Stamp, Store, TableSpec
+from rulebatch.sources.tables import Notes, Store, TableSpec
 
-# The requests that runs have taken on, so that no later run applies them again.
-TAKEN_REQUESTS = TableSpec("taken_requests", f"{REQUESTS}, as_of date", sort_by=("request_id",))
+POSITIONS = TableSpec(
+    "client_positions",
+    "client_id bigint, loan_count bigint, added_installments bigint, "
+    f"open_amount {INSTALLMENT_TOTAL}, overdue_amount {INSTALLMENT_TOTAL}, days_past_due int, "
+    "points bigint",
+)
 
 # By job, its table and the column that holds its result.
 TARGETS = {
@@ -29,16 +38,16 @@ TARGETS = {
 }
 
 
-class Size(NamedTuple):
-    """The rows of a job's table, and those among them without a result."""
+class Added(NamedTuple):
+    """The rows that a run added to a job's table, and those among them without a result."""
 
-    rows: int
-    null_values: int
+    rows: int = 0
+    null_values: int = 0
 
 
 @dataclass(frozen=True)
 class BankRun:
-    """The two jobs of one date. Each does nothing if it has been done.
+    """The two jobs within one run. Each does nothing if the run has done it.
 
     A job is recorded as finished by the same step that publishes its rows. Wherever a stop falls,
     a job has therefore either happened or left no trace in its table.
@@ -46,46 +55,48 @@ class BankRun:
 
     extracts: Extracts
     store: Store
-    as_of: date
+    run: Run
     loyalty_rules: LoyaltyRules = LoyaltyRules()
     deferral_rules: DeferralRules = DeferralRules()
 
-    def award_points(self, loans: DataFrame) -> None:
-        """Award last year's points, once a year."""
-        self._note_size("loyalty_points")
-        table, stamp = self.store[CLIENT_POINTS], Stamp(f"loyalty_points {self.as_of.year}")
-        if not table.has(stamp):
-            clients, types = self.extracts["bank_clients"], self.extracts.codes("client_type")
-            table.add(client_points(clients, types, loans, self.as_of, self.loyalty_rules), stamp)
-
-    def defer(self, loans: DataFrame) -> None:
-        """Apply the requests that no earlier run has taken on, once a day."""
-        schedule, taken = open_schedule(self.extracts, self.store), self.store[TAKEN_REQUESTS]
-        self._note_size("installment_deferral")
-        stamp = Stamp(f"installment_deferral {self.as_of}")
-        if not taken.has(stamp):
-            requests = self.extracts["deferral_requests"].dropDuplicates(["request_id"])
-            new = requests.join(taken.read(), "request_id", "left_anti")
-            taken.add(new.withColumn("as_of", F.lit(self.as_of)), stamp)
-        if not schedule.has(stamp):
-            requests = taken.read().where(F.col("as_of") == self.as_of)
-            clients, rules = self.extracts["bank_clients"], self.deferral_rules
-            apply_deferrals(self.store, loans, clients, requests, self.as_of, rules, stamp)
-
-    def size(self, job: str) -> Size:
-        """The size of a job's table as it is stored now."""
-        target, column = TARGETS[job]
-        stored = self.store[target].read()
-        return Size(*stored.agg(F.count("*"), F.count_if(F.isnull(column))).first())
-
-    def size_before(self, job: str) -> Size:
-        """The size of a job's table when this date first came to the job."""
-        return Size(*self.store[TARGETS[job][0]].notes()["size_before"])
-
-    def _note_size(self, job: str) -> None:
-        table = self.store[TARGETS[job][0]]
-        if table.notes().get("as_of") != self.as_of.isoformat():
-            table.note({"as_of": self.as_of.isoformat(), "size_before": list(self.size(job))})
+    def award_points(self) -> Added:
+        """Award last year's points to the clients who have none for that year yet."""
+        job, table, as_of = "loyalty_points", self.store[CLIENT_POINTS], self.run.as_of
+        if not table.has(stamp := self.run.stamp(job)):
+            awarded = table.read().where(F.col("loan_year") == as_of.year - 1)
+            clients = self.extracts["bank_clients"].join(awarded, "client_id", "left_anti")
+            types = self.extracts.codes("client_type")
+            loans = self.extracts.past_years("loans", as_of)
+            load = table.stage(client_points(clients, types, loans, as_of, self.loyalty_rules))
+            table.add(load, stamp, self._notes(job, load.stored))
+        return self._added(job)
+
+    def defer(self) -> Added:
+        """Apply the requests that the journal doesn't have yet."""
+        job, extracts, store = "installment_deferral", self.extracts, self.store
+        if not open_schedule(extracts, store).has(stamp := self.run.stamp(job)):
+            requests, rules = extracts["deferral_requests"], self.deferral_rules
+            if staged := stage_new_deferrals(extracts, store, requests, self.run.as_of, rules):
+                publish_deferrals(store, staged, stamp, self._notes(job, staged.added()))
+        open_journal(store)
+        return self._added(job)
+
+    def added_that_day(self, job: str) -> int:
+        """The rows that all runs of this name and date have added to a job's table."""
+        latest = self._latest(job)
+        return latest["that_day"] if latest.get("as_of") == self.run.as_of.isoformat() else 0
+
+    def _notes(self, job: str, written: DataFrame) -> Notes:
+        added = Added(*written.agg(F.count("*"), F.count_if(F.isnull(TARGETS[job][1]))).first())
+        as_of, that_day = self.run.as_of.isoformat(), self.added_that_day(job) + added.rows
+        return {self.run.name: {"as_of": as_of, "added": added, "that_day": that_day}}
+
+    def _added(self, job: str) -> Added:
+        has_added = self.store[TARGETS[job][0]].has(self.run.stamp(job))
+        return Added(*self._latest(job)["added"]) if has_added else Added()
+
+    def _latest(self, job: str) -> Notes:
+        return self.store[TARGETS[job][0]].notes().get(self.run.name, {})
 
 
 def run_bank(
@@ -98,21 +109,20 @@ def run_bank(
 ) -> DataFrame:
     """Run or resume the points and deferral jobs, and summarise their stored tables.
 
-    A stopped run is finished under its own date. Points are awarded once a year and a request is
-    applied once, however often and on whichever day the run is started.
+    A stopped run is finished under its own date. A client is awarded points once a year and a
+    request is applied once, however often and on whichever day the run is started.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
-    loans = extracts["loans"]
-    with open_run(store, "run_bank", as_of) as day:
-        run = BankRun(extracts, store, day, loyalty_rules, deferral_rules)
-        run.award_points(loans)
-        run.defer(loans)
+    with open_run(store, "run_bank", as_of) as run:
+        jobs = BankRun(extracts, store, run, loyalty_rules, deferral_rules)
+        jobs.award_points()
+        jobs.defer()
     return union_all(
         store[target]
         .read()
         .agg(
             F.lit(job).alias("job"),
-            F.lit(run.size_before(job).rows).cast("bigint").alias("rows_before"),
+            (F.count("*") - jobs.added_that_day(job)).alias("rows_before"),
             F.count("*").alias("rows_after"),
             total(column, INSTALLMENT_TOTAL).alias("total_value"),
             F.count_if(F.isnull(column)).alias("null_values"),
@@ -132,19 +142,24 @@ def bank_books_close(
     """Close the books from the raw feeds, and give each client's position.
 
     Loan files update the loan book and postings the schedule. Deferrals and points then work on
-    those tables. A stopped close is finished under its own date, and repeats no stage.
+    those tables. A stopped close is finished under its own date, and repeats no stage. It ends when
+    ``client_positions`` is stored. A later close takes only the postings and requests that are new.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
-    with open_run(store, "bank_books_close", as_of) as day:
-        book, stamp = store[LOAN_BOOK], Stamp(f"bank_books_close {day}")
-        if not book.has(stamp):
+    with open_run(store, "bank_books_close", as_of) as run:
+        book, positions = store[LOAN_BOOK], store[POSITIONS]
+        if not book.has(stamp := run.stamp("loan_files")):
             merge_loan_files(extracts, store, stamp)
         open_schedule(extracts, store)
-        apply_postings(store, extracts["installment_postings"], stamp)
-        run = BankRun(extracts, store, day, loyalty_rules, deferral_rules)
-        run.defer(book.read())
-        run.award_points(book.read())
-    return client_positions(extracts["bank_clients"], store, day)
+        apply_postings(store, extracts["installment_postings"], run.stamp("postings"))
+        booked = {"loans": book.read().withColumn("recorded_at", F.lit(None))}
+        jobs = BankRun(Extracts(spark, source, booked), store, run, loyalty_rules, deferral_rules)
+        jobs.defer()
+        jobs.award_points()
+        if not positions.has(stamp := run.stamp("positions")):
+            clients = extracts["bank_clients"]
+            positions.replace(client_positions(clients, store, run.as_of), stamp=stamp)
+    return positions.read()
 
 
 def client_positions(clients: DataFrame, store: Store, as_of: date) -> DataFrame:

@@ -1,21 +1,45 @@
 """Rehearsals of stops and mistaken runs on the real extracts, to show that the tables survive."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rulebatch.bank.deferral import defer_new_requests
 from rulebatch.clinic.fines import LATE_PAYMENTS
 from rulebatch.clinic.roster import SERVICE_ROSTER, RosterRules
-from rulebatch.functions.dates import shift_months
+from rulebatch.functions.dates import month_start, shift_months
+from rulebatch.functions.money import INSTALLMENT_TOTAL, total
+from rulebatch.functions.sealing import KEY_BYTES, Key
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
 from rulebatch.plans.bank_run import BankRun, run_bank
 from rulebatch.plans.clinic_run import reload_clinic
+from rulebatch.plans.ledger import JOBS
+from rulebatch.plans.publication import publish_results
+from rulebatch.plans.runs import start_run
 from rulebatch.process_date import dated
+from rulebatch.session import side_by_side
+from rulebatch.sources.external import open_namespace
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.scratch import literal_rows
-from rulebatch.sources.tables import Store
+from rulebatch.sources.scratch import literal_rows, scratch_folder, scratch_scope
+from rulebatch.sources.tables import Store, TableSpec
+from rulebatch.staff.credentials import SEALED_CREDENTIALS, change_key, reload_credentials
 
 OVERLONG_DOMAIN = "staff.clinic.example"
+# Known to all, and so only fit for rehearsing on scratch tables.
+REHEARSAL_KEYS = Key(1, b"\x01" * KEY_BYTES), Key(2, b"\x02" * KEY_BYTES)
+REFUSED_CREDENTIALS = TableSpec("refused_credentials", SEALED_CREDENTIALS.schema)
+
+# By published table, the column whose values are counted and the one that is added up.
+_FIGURES = {
+    "client_points": ("client_id", "points"),
+    "schedule": ("loan_id", "amount"),
+    "credentials": ("employee_id", None),
+    "late_payments": ("visit_id", "fine"),
+    "service_roster": ("roster_id", "visit_count"),
+}
 
 
 @dated
@@ -24,7 +48,7 @@ def bank_batch_run(
 ) -> DataFrame:
     """Stop the bank run after its first job, start it twice more, and summarise its tables."""
     extracts, store = Extracts(spark, source), Store(spark, output)
-    BankRun(extracts, store, as_of).award_points(extracts["loans"])
+    BankRun(extracts, store, start_run(store, "run_bank", as_of)).award_points()
     run_bank(spark, source, store.folder, as_of)
     return run_bank(spark, source, store.folder, as_of)
 
@@ -64,3 +88,70 @@ def clinic_guarded_reload(spark: SparkSession, source: str, as_of: date | None =
         "run_no int, target string, produced_rows bigint, bad_rows bigint, outcome string, "
         "target_rows bigint",
     )
+
+
+@dated
+def catalog_publication(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """Publish last year's run, this year's and one with a wrong date, and read each by name.
+
+    The first leaves out the deferral, and the last has only the clinic's jobs. It works in a
+    namespace of its own, and reports what a reader of each table sees after each run.
+    """
+    runs = (
+        (shift_months(as_of, -12), [job for job in JOBS if job != "installment_deferral"]),
+        (as_of, JOBS),
+        (shift_months(as_of, -20 * 12), ["late_payment_fines", "community_service_roster"]),
+    )
+    namespace, lines = f"rehearsal_{uuid4().hex}", []
+    with scratch_scope():
+        open_namespace(spark, namespace, scratch_folder(spark))
+        try:
+            for run_no, (day, jobs) in enumerate(runs, 1):
+                publish_results(spark, source, as_of=day, namespace=namespace, jobs=jobs)
+                readers = (partial(_read_by_name, spark, namespace, table) for table in _FIGURES)
+                lines += [(run_no, *figures) for figures in side_by_side(spark, *readers)]
+        finally:
+            spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    figures = f"row_count bigint, key_count bigint, total_value {INSTALLMENT_TOTAL}"
+    return literal_rows(spark, lines, f"run_no int, table_name string, {figures}")
+
+
+@dated
+def deferral_journal(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Defer at the start of last month and of this one, today and tomorrow, and give the journal.
+
+    The two monthly runs see the requests made before their day, and the other two see all.
+    """
+    store, requests = Store(spark, output), Extracts(spark, source)["deferral_requests"]
+    for day in (month_start(as_of, -1), month_start(as_of)):
+        made = requests.where(F.col("requested_at") < F.lit(day).cast("timestamp_ntz"))
+        defer_new_requests(spark, source, store.folder, day, made)
+    defer_new_requests(spark, source, store.folder, as_of)
+    return defer_new_requests(spark, source, store.folder, as_of + timedelta(days=1))
+
+
+@dated
+def sealed_credentials(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """Store the credentials under one rehearsal key, change to the other, and return them sealed.
+
+    It works on scratch tables. If the load is refused, the key of its rows is changed all the same.
+    """
+    extracts, store, (old, new) = Extracts(spark, source), Store(spark), REHEARSAL_KEYS
+    employees, statuses = extracts["employees"], extracts.codes("marital_status")
+    report = reload_credentials(store, employees, statuses, as_of, key=old)
+    table = store[SEALED_CREDENTIALS if report.published else REFUSED_CREDENTIALS]
+    if not report.published:
+        table.replace(report.rows, {"key_version": old.version})
+    change_key(table, old, new).require_published()
+    return table.read().select("employee_id", "username", "key_version", "sealed_password")
+
+
+def _read_by_name(spark: SparkSession, namespace: str, table: str) -> tuple:
+    name, (key, value) = f"{namespace}.{table}", _FIGURES[table]
+    if not spark.catalog.tableExists(name):
+        return table, 0, 0, 0
+    amount = F.col(value).cast(INSTALLMENT_TOTAL) if value else F.lit(0)
+    figures = F.count("*"), F.count_distinct(key), total(amount, INSTALLMENT_TOTAL)
+    return table, *spark.table(name).agg(*figures).first()

@@ -1,16 +1,19 @@
 """All five jobs under one process date, with a lasting record of what each read and loaded."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulebatch.bank.schedule import open_schedule
 from rulebatch.clinic.fines import LATE_PAYMENTS, reload_fines
 from rulebatch.clinic.roster import SERVICE_ROSTER, reload_roster
+from rulebatch.functions.sealing import Key
+from rulebatch.operators.keyed import union_all
 from rulebatch.operators.loads import LoadRefused, LoadReport
-from rulebatch.plans.bank_run import BankRun
+from rulebatch.plans.bank_run import TARGETS, BankRun
 from rulebatch.plans.runs import open_run
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import REDELIVERED, SCHEMAS
@@ -20,8 +23,8 @@ from rulebatch.staff.credentials import CREDENTIALS, reload_credentials
 
 LEDGER = TableSpec(
     "load_ledger",
-    "job string, as_of date, source_rows bigint, produced_rows bigint, null_values bigint, "
-    "published boolean, loaded_rows bigint, max_visits bigint, refusal string",
+    "run_no int, job string, as_of date, source_rows bigint, produced_rows bigint, "
+    "null_values bigint, published boolean, loaded_rows bigint, max_visits bigint, refusal string",
 )
 _UNREAD = ("installment_postings", "loan_file_lines")
 
@@ -46,13 +49,15 @@ class Refresh(NamedTuple):
     source: str
     value_column: str | None
 
-    def run(self, extracts: Extracts, store: Store, as_of: date, stamp: Stamp | None) -> Totals:
+    def run(
+        self, extracts: Extracts, store: Store, as_of: date, stamp: Stamp | None, **options: object
+    ) -> Totals:
         """Load the table unless it has the stamp, and count the rows as they were written."""
         table = store[self.target]
         if table.has(stamp):
             report = LoadReport("published", table.read(), table.notes())
         else:
-            report = self.reload(extracts, store, as_of, stamp=stamp)
+            report = self.reload(extracts, store, as_of, stamp=stamp, **options)
         is_null = F.isnull(self.value_column) if self.value_column else F.lit(False)
         rows, nulls = report.rows.agg(F.count("*"), F.count_if(is_null)).first()
         return Totals(
@@ -67,10 +72,10 @@ class Refresh(NamedTuple):
 
 
 def _reload_credentials(
-    extracts: Extracts, store: Store, as_of: date, stamp: Stamp | None
+    extracts: Extracts, store: Store, as_of: date, stamp: Stamp | None, key: Key | None = None
 ) -> LoadReport:
     employees, statuses = extracts["employees"], extracts.codes("marital_status")
-    return reload_credentials(store, employees, statuses, as_of, stamp=stamp)
+    return reload_credentials(store, employees, statuses, as_of, stamp=stamp, key=key)
 
 
 REFRESHES = {
@@ -83,6 +88,43 @@ _ADDITIONS = {
     "loyalty_points": (BankRun.award_points, "loans"),
     "installment_deferral": (BankRun.defer, "deferral_requests"),
 }
+# By job, in the order in which they run, the table that it loads.
+TABLES = {job: spec for job, (spec, _) in TARGETS.items()} | {
+    job: refresh.target for job, refresh in REFRESHES.items()
+}
+JOBS = tuple(TABLES)
+
+
+def run_jobs(
+    extracts: Extracts,
+    store: Store,
+    as_of: date | None = None,
+    jobs: Sequence[str] = JOBS,
+    key: Key | None = None,
+) -> DataFrame:
+    """Run jobs, append their totals to ``load_ledger``, and return this run's lines.
+
+    A stopped run is finished with its own date and jobs, and repeats no load and no line. Any other
+    start is a new run, also on the same day, which makes good what faulty input had left out: it
+    reloads the tables that are replaced, and adds only the awards and deferrals that are missing.
+    A refused load gets its line and holds up no other job. ``key`` seals the credentials.
+    """
+    if unknown := set(jobs) - set(JOBS):
+        raise ValueError(f"there are no jobs {sorted(unknown)}, only {JOBS}")
+    extracts.verify(*(name for name in SCHEMAS if name not in _UNREAD))
+    ledger, options = store[LEDGER], {"employee_credentials": {"key": key}}
+    with open_run(store, "load_ledger", as_of, jobs) as run:
+        open_schedule(extracts, store)
+        for job in run.jobs:
+            if ledger.has(stamp := run.stamp(job)):
+                continue
+            if refresh := REFRESHES.get(job):
+                totals = refresh.run(extracts, store, run.as_of, stamp, **options.get(job, {}))
+            else:
+                totals = _run_addition(BankRun(extracts, store, run), job)
+            line = run.number, job, run.as_of, *totals
+            ledger.add(literal_rows(store.spark, [line], LEDGER.schema), stamp)
+    return ledger.read().where(F.col("run_no") == run.number)
 
 
 def load_ledger(
@@ -91,36 +133,36 @@ def load_ledger(
     output: str | None = None,
     as_of: date | None = None,
     strict: bool = False,
+    jobs: Sequence[str] = JOBS,
+    key: Key | None = None,
 ) -> DataFrame:
-    """Run all five jobs, append their totals to ``load_ledger``, and return this date's lines.
+    """Run all five jobs or some of them, and return what each read, produced and loaded.
 
-    There is one run per date. A stopped one is finished under its own date, and repeats no load and
-    no line. A refused load gets its line and holds up no other job; if ``strict``, it is an error
-    once the run has finished.
+    See ``run_jobs``. If ``strict``, a refused load is an error once the run has finished.
     """
-    extracts, store = Extracts(spark, source), Store(spark, output)
-    extracts.verify(*(name for name in SCHEMAS if name not in _UNREAD))
-    ledger = store[LEDGER]
-    with open_run(store, "load_ledger", as_of) as day:
-        for job in (*_ADDITIONS, *REFRESHES):
-            if ledger.has(stamp := Stamp(f"{job} {day}")):
-                continue
-            if job in REFRESHES:
-                totals = REFRESHES[job].run(extracts, store, day, stamp)
-            else:
-                totals = _run_addition(BankRun(extracts, store, day), job)
-            ledger.add(literal_rows(spark, [(job, day, *totals)], LEDGER.schema), stamp)
-    lines = ledger.read().where(F.col("as_of") == day)
-    if strict and (refused := dict(lines.select("job", "refusal").dropna().collect())):
+    lines = run_jobs(Extracts(spark, source), Store(spark, output), as_of, jobs, key)
+    if strict:
+        require_published(lines)
+    return lines.drop("run_no", "refusal")
+
+
+def require_published(lines: DataFrame) -> None:
+    """Make the refusals among a run's lines an error, which a scheduler will notice."""
+    if refused := dict(lines.select("job", "refusal").dropna().collect()):
         raise LoadRefused(str(refused))
-    return lines.drop("refusal")
 
 
-def _run_addition(run: BankRun, job: str) -> Totals:
+def table_sizes(store: Store) -> DataFrame:
+    """Each ``job`` with the ``target_rows`` that its table holds now. Later loads don't count."""
+    return union_all(
+        store[spec].read().agg(F.lit(job).alias("job"), F.count("*").alias("target_rows"))
+        for job, spec in TABLES.items()
+    )
+
+
+def _run_addition(bank: BankRun, job: str) -> Totals:
     add, source = _ADDITIONS[job]
-    add(run, run.extracts["loans"])
-    rows, nulls = (now - before for now, before in zip(run.size(job), run.size_before(job)))
-    source_rows = _distinct_rows(run.extracts, source)
+    (rows, nulls), source_rows = add(bank), _distinct_rows(bank.extracts, source)
     return Totals(source_rows, rows, nulls, published=True, loaded_rows=rows)
 
 

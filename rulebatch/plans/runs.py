@@ -1,26 +1,52 @@
-"""Runs of several jobs, which keep their process date until they have finished."""
+"""Numbered runs of several jobs, which keep their date and their jobs until they have finished."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from rulebatch.process_date import process_date
-from rulebatch.sources.tables import Store, TableSpec
+from rulebatch.sources.scratch import scratch_scope
+from rulebatch.sources.tables import Stamp, Store, TableSpec
 
 log = logging.getLogger(__name__)
 
-# It has no rows. Its notes hold the date of each unfinished run.
-OPEN_RUNS = TableSpec("_open_runs", "run string")
+# It has no rows. Its notes describe the latest run of each name.
+RUNS = TableSpec("_runs", "run string")
 
 
-@contextmanager
-def open_run(store: Store, name: str, as_of: date | None) -> Iterator[date]:
-    """The date of the named run if one was stopped, and otherwise that of a new run."""
-    runs = store[OPEN_RUNS]
-    if stopped := runs.notes().get(name):
-        log.warning("%s was stopped, and is finished under its own date, %s", name, stopped)
+class Run(NamedTuple):
+    """One pass through some jobs, however many starts that takes."""
+
+    name: str
+    number: int
+    as_of: date
+    jobs: tuple[str, ...]
+
+    def stamp(self, stage: str) -> Stamp:
+        """What a table remembers of having got the rows of one of this run's stages."""
+        return Stamp(f"{self.name} {stage}", self.number)
+
+
+def start_run(store: Store, name: str, as_of: date | None, jobs: Sequence[str] = ()) -> Run:
+    """The named run that was stopped, or else a new one, also if the last was of the same day."""
+    latest = store[RUNS].notes().get(name, {"number": 0})
+    if "as_of" in latest:
+        log.warning("%s was stopped, and is finished under its own date, %s", name, latest["as_of"])
     else:
-        runs.note({name: process_date(as_of).isoformat()})
-    yield date.fromisoformat(runs.notes()[name])
-    runs.note({name: None})
+        day = process_date(as_of).isoformat()
+        latest = {"number": latest["number"] + 1, "as_of": day, "jobs": [*jobs]}
+        store[RUNS].note({name: latest})
+    return Run(name, latest["number"], date.fromisoformat(latest["as_of"]), tuple(latest["jobs"]))
+
+
+@contextmanager
+def open_run(
+    store: Store, name: str, as_of: date | None, jobs: Sequence[str] = ()
+) -> Iterator[Run]:
+    """``start_run``, finished when the block ends without an error. It leaves no scratch behind."""
+    run = start_run(store, name, as_of, jobs)
+    with scratch_scope():
+        yield run
+    store[RUNS].note({name: {"number": run.number}})

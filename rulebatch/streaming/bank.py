@@ -17,7 +17,7 @@ from rulebatch.operators.joins import narrowed
 from rulebatch.operators.keyed import union_all
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.scratch import materialize
+from rulebatch.sources.scratch import materialize, scratch_scope
 from rulebatch.sources.tables import Stamp, Store, TableSpec
 from rulebatch.streaming.runner import Pace, add_once, run_stream
 from rulebatch.streaming.state import accumulated, first_arrivals, seen_keys, unseen
@@ -116,16 +116,18 @@ def stream_deferral_requests(
     extracts, store = Extracts(spark, source), Store(spark, output)
     answers = store[DEFERRAL_ANSWERS]
     names = ("installments", "loans", "bank_clients")
-    loans = materialize(deferrable_loans(*(extracts[name] for name in names), as_of))
+    deferrable = deferrable_loans(*(extracts[name] for name in names), as_of).drop("client_name")
 
-    def append_answers(requests: DataFrame, stamp: Stamp) -> None:
+    def append_answers(loans: DataFrame, requests: DataFrame, stamp: Stamp) -> None:
         if (new := unseen(spark, requests, answers.read(), ["request_id"])) is None:
             return
         answered, named = (narrowed(rows, new, ["loan_id"]) for rows in (answers.read(), loans))
         answers.add(stage_decisions(answers, answer_requests(new, answered, named, rules)), stamp)
 
     requests = extracts.stream("deferral_requests", pace.files_per_batch).drop("reason")
-    run_stream("deferral_requests", requests, store, append_answers, pace)
+    with scratch_scope():
+        handle = partial(append_answers, materialize(deferrable))
+        run_stream("deferral_requests", requests, store, handle, pace)
     return answers.read().drop("rows_added", "problem")
 
 

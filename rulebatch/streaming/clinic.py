@@ -135,7 +135,8 @@ def stream_visit_payment_match(
     aggregate, which absorbs repeats before the shuffle and costs far less state than a join. Both
     streams must come in ``recorded_at`` order, give or take ``disorder_days``, and a window is
     forgotten once both have passed its end. A row that comes later than that may have missed its
-    partner. Unless its visit has a match, it is kept in ``unmatched_late_arrivals`` for review.
+    partner. It is kept in ``unmatched_late_arrivals`` for review, unless its visit has a match or
+    it only repeats a visit that came before.
     """
     extracts, store = Extracts(spark, source), Store(spark, output)
     table = store[VISIT_VERDICTS]
@@ -153,8 +154,8 @@ def stream_visit_payment_match(
         flagged = news.where(~feed.eqNullSafe("payments")).withColumn("matched", feed.isNull())
         status = F.when(~F.col("matched"), "no_payment").when(paid_late(), "late")
         verdicts = latest_per_key(flagged.drop("feed"), ["visit_id"], ["matched"])
-        add_once(table, verdicts.withColumn("status", status.otherwise("on_time")), stamp)
         _quarantine_late(store, news, newest.asDict(), timedelta(days=disorder_days), stamp)
+        add_once(table, verdicts.withColumn("status", status.otherwise("on_time")), stamp)
 
     visits = timed("visits", "visit_at", "patient_id")
     paid = timed("payments", "payment_at", "due_on", "paid_on").dropna(subset="paid_on")
@@ -179,7 +180,10 @@ def stream_visit_payment_match(
 def _quarantine_late(
     store: Store, news: DataFrame, newest: Notes, disorder: timedelta, stamp: Stamp
 ) -> None:
-    """Keep the unmatched rows that lag behind their feed. The table notes how far each feed is."""
+    """Keep the unmatched rows that lag behind their feed. The table notes how far each feed is.
+
+    This comes before the batch's verdicts are stored, so that a visit which has one is a repeat.
+    """
     table = store[LATE_ARRIVALS]
     if table.has(stamp):
         return
@@ -191,8 +195,12 @@ def _quarantine_late(
     feed_time = F.coalesce(*(F.when(F.col("feed") == feed, reached[feed]) for feed in _FEEDS))
     lag = feed_time - F.unix_seconds(_event_time("recorded_at"))
     late = news.where(lag > disorder.total_seconds()).dropDuplicates([*LATE_ARRIVALS.keys])
-    matched = narrowed(store[VISIT_VERDICTS].read(), late, ["visit_id"]).where("matched")
-    unmatched = late.join(matched, "visit_id", "left_anti")
+    earlier = narrowed(store[VISIT_VERDICTS].read(), late, ["visit_id"])
+    unmatched = (
+        late.join(news.where(F.isnull("feed")).select("visit_id"), "visit_id", "left_anti")
+        .join(earlier.select("visit_id", "matched"), "visit_id", "left")
+        .where(F.isnull("matched") | (~F.col("matched") & (F.col("feed") == "payments")))
+    )
     load = table.add(unmatched.withColumn("reason", F.lit("out_of_order")), stamp, now)
     if load.measures["rows"]:
         log.warning("%s rows were too far out of order to be matched", load.measures["rows"])

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rulebatch.sources.scratch import scratch_scope
 from rulebatch.sources.tables import Load, Stamp, Store, Table
 
 
@@ -31,7 +32,11 @@ def run_stream(
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Pass each batch to ``handle``, resuming from the store's checkpoint for ``name``."""
+    """Pass each batch to ``handle``, resuming from the store's checkpoint for ``name``.
+
+    What a batch stores on the way is removed when it ends.
+    """
+    handle = scratch_scope()(handle)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         rows.writeStream.outputMode(output_mode)

@@ -1,17 +1,26 @@
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from operator import itemgetter
 
 import pytest
 
-from rulebatch.bank.deferral import DECISIONS, ProductTerms, deferral_notices, installment_deferral
+from rulebatch.bank.deferral import (
+    DECISIONS,
+    ProductTerms,
+    defer_new_requests,
+    deferral_notices,
+    installment_deferral,
+)
 from rulebatch.bank.replay import deferral_replay
+from rulebatch.bank.schedule import SCHEDULE
 from rulebatch.sources.tables import Store
 from rulebatch.streaming.bank import stream_deferral_requests
 from rulebatch.streaming.runner import Pace
 from tests.brute_force import defer_one_by_one
 from tests.odd_extracts import odd_tables
-from tests.support import by_key, deliver, in_order, rows, write_extracts
+from tests.stops import stop_at
+from tests.support import AS_OF, by_key, deliver, in_order, rows, write_extracts
 
 AMOUNT, DUE = Decimal(105_555), date(2028, 12, 1)
 JANUARY, FEBRUARY, MARCH = (date(2029, month, 1) for month in (1, 2, 3))
@@ -109,7 +118,7 @@ def request(request_id, loan_id, n):
 
 def test_the_notice_of_a_single_deferral(spark, source, output):
     notice = deferral_notices(spark, source(**small_bank([4, 5])), output, requests=(5, 2))
-    assert rows(notice) == [(1, 5, 5, "  Rojas", 1, 3, AMOUNT, Decimal("1.02"), FEBRUARY, 38)]
+    assert rows(notice) == [(-1, 5, 5, "  Rojas", 1, 3, AMOUNT, Decimal("1.02"), FEBRUARY, 38)]
     assert Store(spark, output).read("schedule").count() == 4
 
 
@@ -136,3 +145,56 @@ def test_amounts_that_outgrow_their_type_are_reported(spark, source, output, cap
         problems = by_key(Store(spark, output).read(table), "request_id", "problem")
         assert problems == {1: None, 2: "amount_overflow", 3: "amount_overflow"}
     assert "'amount_overflow': 2" in caplog.text
+
+
+# From the small bank's last due date to July 5881580, in which dates end on the 11th.
+ROOM = (5_881_580 - DUE.year) * 12 + 7 - DUE.month
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_request_without_room_takes_none_from_later_ones(spark, source, output, files_per_batch):
+    draw = random.Random(1)
+    asked = [(1, 40_000_000), (1, 40_000_000), (1, 1), (2, ROOM), (2, 1), (2, 0)]
+    asked += [(3, draw.randrange(ROOM // draw.choice([1, 5, 20]))) for _ in range(25)]
+    requests = [request(i, *each) for i, each in enumerate(asked)]
+    folder = source(**small_bank([1, 2, 3]), deferral_requests=requests[:2])
+    deliver(folder, "deferral_requests", requests[2:4])
+    deliver(folder, "deferral_requests", requests[4:])
+    used, expected = dict.fromkeys([1, 2, 3], 0), []
+    for i, (loan_id, n) in enumerate(asked):
+        fits = used[loan_id] + n <= ROOM
+        used[loan_id] += n * fits
+        expected.append((i, "extended" if fits else "out_of_range", 36 + used[loan_id]))
+    answers = stream_deferral_requests(spark, folder, output, pace=Pace(files_per_batch))
+    assert rows(answers.select("request_id", "outcome", "last_installment_no")) == expected
+    ends = answers.where("loan_id = 2").selectExpr("string(last_due_on)")
+    assert rows(ends) == [("+5881580-07-01",)] * 3
+
+
+def test_the_journal_keeps_every_run_and_the_payments_that_were_overwritten(spark, source, output):
+    bank, paid = small_bank([1]), dict(paid_on=date(2025, 1, 2), paid_amount=Decimal(5))
+    bank["loans"].append(dict(loan_id=2, client_id=1, requested_on=date(2024, 6, 6)))
+    bank["installments"][0] |= paid
+    folder, days = source(**bank), [AS_OF + timedelta(later) for later in range(3)]
+    for day, new in zip(days, [[(1, 1, 1)], [(2, 1, 1), (3, 1, 1)], [(1, 1, 1), (4, 1, 1)]]):
+        deliver(folder, "deferral_requests", [request(*each) for each in new])
+        journal = defer_new_requests(spark, folder, output, day)
+    columns = "run_on", "outcome", "installment_amount", "replaced_paid_on", "replaced_paid_amount"
+    assert by_key(journal, "request_id", *columns) == {
+        1: (days[0], "settled_and_extended", AMOUNT, *paid.values()),
+        2: (days[1], "duplicate_request", None, None, None),
+        3: (days[1], "duplicate_request", None, None, None),
+        4: (days[2], "settled_and_extended", Decimal("107666.1"), None, None),
+    }
+
+
+@pytest.mark.parametrize("moment", [3, 4, 6])
+def test_the_journal_never_runs_ahead_of_the_schedule(spark, source, output, moment):
+    folder = source(**small_bank([1]), deferral_requests=[request(7, 1, 2)])
+    store = Store(spark, output)
+    with stop_at(output, moment), pytest.raises(InterruptedError):
+        defer_new_requests(spark, folder, output)
+    assert store[DECISIONS].read().count() <= store[SCHEDULE].read().count() // 3
+    journal = defer_new_requests(spark, folder, output, AS_OF + timedelta(1))
+    assert rows(journal, "request_id", "rows_added") == [(7, 2)]
+    assert rows(store[SCHEDULE].read(), "added_by") == [(None,), (7,), (7,)]

@@ -4,18 +4,22 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
 from rulebatch.clinic.fines import LATE_PAYMENTS
 from rulebatch.operators.loads import LoadRefused
+from rulebatch.plans import bank_run
 from rulebatch.plans.backfill import YEARLY_FINES, backfill_fines, reload_fine_years
 from rulebatch.plans.bank_run import bank_books_close, run_bank
 from rulebatch.plans.clinic_run import CLINIC_RUNS, clinic_batch_run
+from rulebatch.plans.drills import clinic_guarded_reload
 from rulebatch.plans.ledger import load_ledger
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Store
 from rulebatch.specs import sql_for
+from rulebatch.steps.loads import load_totals
 from tests.stops import run_through_stops, stop_at
 from tests.support import (
     AS_OF,
@@ -27,6 +31,7 @@ from tests.support import (
     duck,
     rows,
 )
+from tests.test_roster import clinic
 
 
 def on_ever_later_days(job, *arguments):
@@ -35,7 +40,7 @@ def on_ever_later_days(job, *arguments):
 
 
 def test_the_bank_run_applies_each_job_once_whenever_it_is_restarted(spark, odd_source, output):
-    job, stops = on_ever_later_days(run_bank, spark, odd_source), [2, 3, 2, 4, 1, 2, 2, 3, 4, 1]
+    job, stops = on_ever_later_days(run_bank, spark, odd_source), [2, 1, 2, 3, 2, 1, 2, 1]
     summary, hit = run_through_stops(job, output, stops)
     assert hit == len(stops)
     assert_matches_sql(summary, odd_source, sql_for("bank_batch_run"))
@@ -60,7 +65,7 @@ def test_a_later_bank_run_applies_only_the_new_requests(spark, source, output):
 
 
 def test_the_ledger_keeps_its_date_and_repeats_no_load(spark, odd_source, output):
-    job, stops = on_ever_later_days(load_ledger, spark, odd_source), [6, 2, 10, 4, 4]
+    job, stops = on_ever_later_days(load_ledger, spark, odd_source), [6, 4, 2, 6, 2]
     lines, hit = run_through_stops(job, output, stops)
     assert hit == len(stops)
     assert_matches_sql(lines, odd_source, sql_for("load_ledger"))
@@ -72,7 +77,7 @@ def test_the_ledger_keeps_its_date_and_repeats_no_load(spark, odd_source, output
         load_ledger(spark, odd_source, output, AS_OF, strict=True)
 
 
-@pytest.mark.parametrize("stops", [[], [2, 9, 8, 4, 2, 7, 4, 4]], ids=["straight", "stopped"])
+@pytest.mark.parametrize("stops", [[], [2, 9, 6, 2, 2, 3, 2, 2]], ids=["at the end", "often"])
 def test_each_stage_of_the_close_works_on_what_the_one_before_left(spark, source, output, stops):
     def installment(number, due_on):
         return dict(loan_id=1, installment_no=number, due_on=due_on, amount=Decimal(100))
@@ -92,11 +97,18 @@ def test_each_stage_of_the_close_works_on_what_the_one_before_left(spark, source
         deferral_requests=[dict(request_id=1, loan_id=1, n=2), dict(request_id=2, loan_id=2, n=1)],
     )
     job = on_ever_later_days(bank_books_close, spark, folder)
+    if not stops:
+        with patch.object(bank_run, "client_positions", side_effect=InterruptedError):
+            pytest.raises(InterruptedError, job, output)
     positions, hit = run_through_stops(job, output, stops)
     assert hit == len(stops)
     assert_declared_columns(positions, "bank_books_close")
     assert rows(positions) == [(1, 1, 2, 302, 201, 33, 2400), (2, 0, 0, 0, 0, 0, None)]
+    # The next day's close gets the same feed, in which a posting names a deferred installment.
     store = Store(spark, output)
+    schedule = rows(store.read("schedule"))
+    assert rows(job(output), "open_amount", "points") == [(0, None), (302, 2400)]
+    assert rows(store.read("schedule")) == schedule
     assert rows(store.read("quarantined_loan_lines"), "line_text") == [("broken",)]
     assert rows(store.read("unmatched_postings"), "posting_id") == [(3,)]
     outcomes = by_key(store.read("deferral_decisions"), "request_id", "outcome")
@@ -164,3 +176,55 @@ def test_a_mistyped_year_is_backfilled_like_any_other(spark, source):
         payments=[dict(visit_id=1, due_on=date(24, 5, 1), paid_on=date(24, 5, 3))],
     )
     assert rows(backfill_fines(spark, folder)) == [(1, 24, 1, 2, None)]
+
+
+def small_clinic():
+    """Made-up extracts: two doctors below the top in each year, and three late bills."""
+    tables = clinic((200, 1), (600, 0), (200, 5))
+    tables["code_lists"] = [*tables["code_lists"], *codes("specialty", {100: "Bones", 999: "New"})]
+    # The visit, its specialty and the year in which it was paid. No rate covers the new specialty.
+    bills = [(1, 100, 2023), (2, 100, 2024), (3, 999, 2024)]
+    seen = dict(patient_id=1, doctor_id=7654321, visited_on=date(2023, 5, 1))
+    tables["visits"] += [dict(visit_id=i, specialty_code=code, **seen) for i, code, _ in bills]
+    late = [dict(visit_id=i, due_on=date(y, 6, 1), paid_on=date(y, 6, 2)) for i, _, y in bills]
+    patient = dict(national_id=1, born_on=date(1990, 1, 1))
+    return tables | dict(patients=[patient], payments=late * 2)
+
+
+def test_a_refused_or_incomplete_load_is_made_good_on_the_same_day(spark, source, output):
+    folder = source(
+        code_lists=codes("client_type", {1: "Employed"}),
+        bank_clients=[dict(client_id=i, type_code=i) for i in (1, 2)],
+        loans=[dict(loan_id=i, client_id=i, requested_on=date(2024, 5, 5)) for i in (1, 2)],
+        installments=[dict(loan_id=1, installment_no=1)],
+        deferral_requests=[dict(request_id=1, loan_id=1, n=2)],
+        employees=[dict(employee_id=10, status_code=10)],
+    )
+    jobs = ["employee_credentials", "installment_deferral", "loyalty_points"]
+    load_ledger(spark, folder, output, jobs=jobs)
+    mended = codes("client_type", {2: "Retired"}) + codes("marital_status", {10: "Married"})
+    deliver(folder, "code_lists", mended)
+    load_ledger(spark, folder, output, jobs=jobs, strict=True)
+    store = Store(spark, output)
+    assert rows(store.read("load_ledger"), "job", "run_no", "loaded_rows", "refusal") == [
+        *[(jobs[0], 1, 0, "counts_differ"), (jobs[0], 2, 1, None)],
+        *[(jobs[1], 1, 2, None), (jobs[1], 2, 0, None)],
+        *[(jobs[2], 1, 1, None), (jobs[2], 2, 1, None)],
+    ]
+    assert (store.read("client_points").count(), store.read("schedule").count()) == (2, 3)
+
+
+def test_the_totals_of_a_small_clinic(spark, source):
+    folder = source(**small_clinic(), employees=[dict(employee_id=10)])
+    assert rows(load_totals(spark, folder)) == [(AS_OF, 1, 0, 3, 2, 1, 3, 2, 0, 5)]
+
+
+def test_mistaken_runs_on_a_small_clinic_keep_its_tables(spark, source):
+    assert rows(clinic_guarded_reload(spark, source(**small_clinic()))) == [
+        (1, "late_payments", 1, 0, "published", 1),
+        (1, "service_roster", 2, 0, "published", 2),
+        (2, "late_payments", 0, 0, "empty", 1),
+        (2, "service_roster", 0, 0, "empty", 2),
+        (3, "late_payments", 2, 0, "published", 2),
+        (3, "service_roster", 2, 2, "violations", 2),
+    ]

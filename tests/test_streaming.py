@@ -108,7 +108,7 @@ def test_hot_patients_are_found_once_and_repeated_fines_cost_no_join(spread_spar
     assert on_these_visits(joins.call_args_list, 1) == 3
 
 
-def test_a_payment_whose_visit_is_forgotten_is_kept_for_review(spark, source, output):
+def test_a_payment_whose_visit_is_forgotten_is_kept_for_review(spark, source, output, caplog):
     start, end = datetime(2024, 1, 1), datetime(2025, 1, 1)
     moments = {1: start, 2: start, 3: end}
     paid = {i: dict(visit_id=i, paid_on=at.date(), recorded_at=at) for i, at in moments.items()}
@@ -116,10 +116,16 @@ def test_a_payment_whose_visit_is_forgotten_is_kept_for_review(spark, source, ou
     folder = source(visits=visits, payments=[paid[2], paid[3]])
     clinic.stream_visit_payment_match(spark, folder, output)
     deliver(folder, "payments", [paid[1], paid[1], paid[2]])
+    deliver(folder, "visits", [visits[0], dict(visit_id=4, recorded_at=start)])
     verdicts = clinic.stream_visit_payment_match(spark, folder, output)
-    assert by_key(verdicts, "visit_id", "status") == {1: "no_payment", 2: "on_time", 3: "on_time"}
+    statuses = by_key(verdicts, "visit_id", "status")
+    assert statuses == {1: "no_payment", 2: "on_time", 3: "on_time", 4: "no_payment"}
     kept = Store(spark, output)[clinic.LATE_ARRIVALS].read()
-    assert rows(kept) == [("payments", 1, start, None, start.date(), "out_of_order")]
+    assert rows(kept) == [
+        ("payments", 1, start, None, start.date(), "out_of_order"),
+        ("visits", 4, start, None, None, "out_of_order"),
+    ]
+    assert "too far out of order" in caplog.text
 
 
 def test_postings_are_applied_or_quarantined_once(spark, interrupted, odd_source, output):
@@ -155,7 +161,7 @@ def test_visits_and_payments_match_whichever_comes_first(interrupted, odd_source
     visits[2] += visits[0]
     result = interrupted(clinic.stream_visit_payment_match, visits=visits, payments=payments)
     assert_matches_sql(result, odd_source, sql_for("stream_visit_payment_match"))
-    assert "too far out of order" in caplog.text
+    assert "too far out of order" not in caplog.text
 
 
 def test_the_match_forgets_visits_that_can_no_longer_be_paid_in_time(spark, source, output):
