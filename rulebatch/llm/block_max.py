@@ -6,21 +6,24 @@ import numpy as np
 
 from rulebatch.llm import ragged
 
-# Bounds and scores are summed in different orders, so a bound may fall short by rounding.
-_ROUNDING_SLACK = 1e-9
+# Products that differ by less than this are taken for equal, since sums are rounded.
+_ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True, eq=False)
 class BlockMaxIndex:
     """Postings sorted by term and row, with each term's largest weight in each block of rows.
 
-    The postings of a term in a block run from ``starts[term, block]`` to the next block's start
-    (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
+    A cell holds the postings of one term in one block, and only cells with postings exist (Ding and
+    Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
     """
 
+    n_rows: int
     rows: np.ndarray
     weights: np.ndarray
-    starts: np.ndarray
+    first_cells: np.ndarray
+    first_postings: np.ndarray
+    blocks: np.ndarray
     maxima: np.ndarray
 
     @classmethod
@@ -28,37 +31,48 @@ class BlockMaxIndex:
         cls, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block: int = 64
     ) -> "BlockMaxIndex":
         """Index postings with positive weights. Rows that are alike should have nearby numbers."""
-        n_blocks = rows.max(initial=0) // block + 1
         order = np.lexsort((rows, terms))
-        cells = (terms.astype(np.int64) * n_blocks + rows // block)[order]
-        maxima = np.zeros(n_terms * n_blocks)
-        np.maximum.at(maxima, cells, weights[order])
-        edges = np.arange(n_terms)[:, None] * n_blocks + np.arange(n_blocks + 1)
-        starts = cells.searchsorted(edges).astype(np.int32)
-        return cls(rows[order], weights[order], starts, maxima.reshape(n_terms, n_blocks))
+        rows, terms, weights = rows[order], terms[order], weights[order]
+        firsts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(rows // block, prepend=-1))
+        return cls(
+            rows.max(initial=-1) + 1,
+            rows,
+            weights,
+            terms[firsts].searchsorted(np.arange(n_terms + 1)),
+            np.append(firsts, len(rows)),
+            rows[firsts] // block,
+            np.maximum.reduceat(weights, firsts),
+        )
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The rows and values of the ``k`` largest positive inner products, ties to the lower row.
+        """The rows and values of the ``k`` largest positive inner products, and of all that tie.
 
-        Blocks are read in the order of their upper bounds, twice as many each time, until no
-        bound that is left reaches the k-th product.
+        Blocks are read in the order of their upper bounds, more of them each time, until no bound
+        that is left reaches the k-th product.
         """
-        bounds = weights @ self.maxima[terms]
-        blocks = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, products, step = np.empty(0, np.int64), np.empty(0), 4
-        while len(blocks):
-            more_rows, more_products = self._score(terms, weights, blocks[:step])
-            rows, products = np.append(rows, more_rows), np.append(products, more_products)
-            best = np.lexsort((rows, -products))[:k]
-            rows, products, blocks, step = rows[best], products[best], blocks[step:], 2 * step
-            if len(rows) == k:
-                blocks = blocks[bounds[blocks] + _ROUNDING_SLACK >= products[-1]]
-        return rows, products
+        counts = self.first_cells[terms + 1] - self.first_cells[terms]
+        cells, weights = ragged.ranges(self.first_cells[terms], counts), weights.repeat(counts)
+        blocks = self.blocks[cells]
+        bounds = np.bincount(blocks, weights * self.maxima[cells])
+        products, least, step = np.zeros(self.n_rows), 0.0, 4
+        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
+        while len(waiting):
+            is_due = np.zeros(len(bounds), bool)
+            is_due[waiting[:step]] = True
+            due = np.flatnonzero(is_due[blocks])
+            products += self._score(cells[due], weights[due])
+            if len(leading := products[products > least]) >= k:
+                least = max(0.0, np.partition(leading, -k)[-k] - _ROUNDING_SLACK)
+            waiting, step = waiting[step:], 8 * step
+            waiting = waiting[bounds[waiting] + _ROUNDING_SLACK > least]
+        rows = np.flatnonzero(products > least)
+        rows = rows[np.argsort(-products[rows], kind="stable")]
+        return rows, products[rows]
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray):
-        starts = self.starts[terms[:, None], blocks]
-        lengths = self.starts[terms[:, None], blocks + 1] - starts
-        postings = ragged.ranges(starts.ravel(), lengths.ravel())
-        contributions = self.weights[postings] * np.repeat(weights, lengths.sum(axis=1))
-        rows, places = np.unique(self.rows[postings], return_inverse=True)
-        return rows, np.bincount(places, contributions)
+    def _score(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        starts = self.first_postings[cells]
+        lengths = self.first_postings[cells + 1] - starts
+        postings = ragged.ranges(starts, lengths)
+        contributions = weights.repeat(lengths)
+        contributions *= self.weights[postings]
+        return np.bincount(self.rows[postings], contributions, self.n_rows)

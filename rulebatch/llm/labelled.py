@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of the id.
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` per ``doc_id``.
 
     Rows without an id or with a label other than 0 and 1 are ignored. Of conflicting labels, 1
     wins.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    distinct = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    return distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
+def sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` of the ``usable_labels``, chosen by a hash of the id."""
+    return usable_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
 
 def documents_of(documents: DataFrame, sample: DataFrame) -> DataFrame:

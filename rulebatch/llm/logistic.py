@@ -10,13 +10,16 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(log_odds / 2))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, ridge: float, importance: np.ndarray | float = 1.0
+) -> np.ndarray:
     """The weights that fit targets between 0 and 1 best, by Newton's method with short steps."""
     weights = np.zeros(features.shape[1])
     for _ in range(_MAX_STEPS):
         fitted = sigmoid(features @ weights)
-        gradient = features.T @ (fitted - targets) + ridge * weights
-        curvature = features.T * (fitted * (1 - fitted)) @ features + ridge * np.eye(len(weights))
+        gradient = features.T @ (importance * (fitted - targets)) + ridge * weights
+        variances = importance * fitted * (1 - fitted)
+        curvature = features.T * variances @ features + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-8:

@@ -1,35 +1,46 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A toxic text differs from a clean one in a few of its words, which the others would drown out. So
-the vocabulary is the words that the labels single out, and all other words count as one term,
-which keeps the length of a text in its vector.
+each word's weight is also scaled by its relevance: the probability, given the labels, that it marks
+toxic texts. Every word keeps a little weight besides, up to a fixed total. So a text without
+markers finds the examples most like it, and no length of harmless text hides a marker.
 """
 
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulebatch.llm import ragged
 from rulebatch.llm.block_max import BlockMaxIndex
-from rulebatch.llm.labelled import documents_of, sample_labels
+from rulebatch.llm.labelled import usable_labels
 from rulebatch.llm.logistic import fit_logistic, sigmoid
 from rulebatch.llm.minhash import MinHash
-from rulebatch.llm.tasks import blocks_of, map_batches, map_texts, prepare_tasks, whole_text
+from rulebatch.llm.tasks import (
+    blocks_of,
+    ids_and_texts,
+    map_batches,
+    map_texts,
+    spread,
+    text_blocks,
+    whole_text,
+)
 from rulebatch.llm.words import ALPHANUMERIC, Words
-from rulebatch.sources.scratch import materialize
+from rulebatch.operators.keyed import first_per_key
+from rulebatch.sources.scratch import materialize, materialize_measured, scratch_scope
 
 # Latin-1 signs, general and CJK punctuation, and emoji: beyond ASCII, but no part of a word.
 _WIDE_SIGNS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
-# Each label starts with this much of a vote, which keeps the odds finite.
-_BASE_VOTE = 0.01
-# Examples that agree in any of four minima are taken for copies of each other.
-_COPY_TEST = MinHash(bands=4, rows_per_band=1)
+# Each label starts with this much of a vote, so that distant neighbours decide little.
+_BASE_VOTE = 0.3
+_COPY_TEST = MinHash()
+_EXAMPLES_PER_BLOCK = 128
 _SCORES = (
     "doc_id long, score double, terms array<string>, "
     "neighbours array<struct<doc_id: long, label: int, cosine: double>>"
@@ -38,25 +49,55 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` and ``max_terms`` bound the model, which is broadcast.
+    """``max_examples``, half for each label, bounds the model, which is broadcast.
 
-    A word joins the vocabulary if at least ``min_toxic_share`` of the examples with it are toxic
-    and its G statistic reaches ``min_significance``; 15 stands for a p-value of 0.0001.
+    A marker is a word that multiplies the odds of toxicity by ``marker_odds``, and before the
+    labels are seen a word is one with the odds ``marker_prior``. Any word also keeps
+    ``plain_share`` of its weight, or less if that part of the vector would be longer than
+    ``max_plain_length``, which is about that of four rare markers.
     """
 
-    neighbours: int = 10
-    max_examples: int = 20_000
-    max_terms: int = 10_000
-    min_toxic_share: float = 0.5
-    min_significance: float = 15.0
+    neighbours: int = 32
+    max_examples: int = 4096
+    marker_odds: float = 50.0
+    marker_prior: float = 0.01
+    plain_share: float = 0.08
+    max_plain_length: float = 12.0
+
+    def relevance(self, toxic: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """How likely each word is a marker, if so many of the examples that hold it are toxic."""
+        usual_share = (toxic.sum() + 1) / (holders.sum() + 2)
+        per_holder = log(1 + (self.marker_odds - 1) * usual_share)
+        evidence = toxic * log(self.marker_odds) - holders * per_holder
+        return sigmoid(log(self.marker_prior) + evidence)
 
 
 @dataclass(frozen=True, eq=False)
-class ToxicityModel:
-    """The indexed examples. The term that follows ``vocabulary`` stands for all other words."""
+class Vocabulary:
+    """All the words of the examples, in order, and what each weighs."""
 
-    vocabulary: pa.StringArray
+    words: pa.StringArray
     idf: np.ndarray
+    relevance: np.ndarray
+    settings: ToxicitySettings
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Vectors of length one, from (1 + log count) * idf."""
+
+        def length(weights):
+            return np.sqrt(ragged.sums(weights**2, offsets, float)).repeat(np.diff(offsets))
+
+        tf_idf, settings = (1 + np.log(counts)) * self.idf[terms], self.settings
+        plain = np.minimum(settings.plain_share, settings.max_plain_length / length(tf_idf))
+        weights = tf_idf * (self.relevance[terms] + plain)
+        return weights / length(weights)
+
+
+@dataclass(frozen=True, eq=False)
+class ToxicityModel:
+    """The indexed examples."""
+
+    vocabulary: Vocabulary
     index: BlockMaxIndex
     example_ids: np.ndarray
     labels: np.ndarray
@@ -67,58 +108,54 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` from 0 to 1, and the evidence, for every whole text.
 
-        The evidence is the text's ``terms`` and its ``neighbours`` with their labels and cosines.
-        The score depends on the text alone, and equally near examples are taken in a fixed order.
-        A null text or one without words scores 0. Repeated rows and rows without an id are scored
-        like any other, and an empty table gives an empty table. There is no shuffle.
+        The evidence is the likely markers among its ``terms``, and its ``neighbours`` with their
+        labels and cosines. All that tie with the last one vote too, so no id decides a score.
+
+        A null text, an empty one, or one that shares no word with any example scores 0. Repeated
+        rows and rows without an id are scored like any other, other columns are dropped, and an
+        empty table gives an empty table. There is no shuffle. A very long text costs time and
+        memory in proportion to its length, and at most one pass over the index.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
-
-        def score(doc_ids, texts):
-            return doc_ids, *shared.value.judge(*_count_terms(texts, shared.value.vocabulary))
-
-        return map_texts(documents, score, _SCORES)
+        return map_texts(documents, lambda ids, texts: (ids, *shared.value.judge(texts)), _SCORES)
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below the threshold, with all their columns and without a shuffle."""
-        prepare_tasks(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
-        @F.arrow_udf("double")
-        def score(texts: pa.Array) -> pa.Array:
-            model = shared.value
-            counted = (_count_terms(texts[block], model.vocabulary) for block in blocks_of(texts))
-            return pa.array(np.concatenate([model.judge(*block)[0] for block in counted]))
+        def keep_clean(batches):
+            for batch in batches:
+                for block in blocks_of(batch["text"]):
+                    scores, *_ = shared.value.judge(batch["text"][block])
+                    yield batch["row"][block].filter(scores < threshold).flatten()
 
-        return documents.where(score(whole_text()) < threshold)
+        wrapped = documents.select(whole_text().alias("text"), F.struct("*").alias("row"))
+        return map_batches(wrapped, keep_clean, documents.schema.toNullable().toDDL())
+
+    def judge(self, texts: pa.StringArray) -> list:
+        """The scores, markers and neighbours of a block of texts."""
+        terms, counts, offsets = _count_terms(texts, self.vocabulary.words)
+        weights, spans = self.vocabulary.weights(terms, counts, offsets), pairwise(offsets)
+
+        @lru_cache(maxsize=None)
+        def nearest(terms, weights):
+            vector = np.frombuffer(terms, np.int32), np.frombuffer(weights)
+            return self.index.nearest(*vector, self.neighbours)
 
-    def judge(self, terms: pa.ListArray, counts: pa.ListArray) -> list:
-        """The scores, terms and neighbours of a block of counted texts."""
-        found = self.search(terms, counts, self.neighbours)
+        found = [nearest(terms[a:b].tobytes(), weights[a:b].tobytes()) for a, b in spans]
         slope, intercept = self.calibration
-        scores = sigmoid(slope * self.vote(found) + intercept)
         rows, cosines = map(np.concatenate, zip(*found))
         evidence = pa.StructArray.from_arrays(
             [self.example_ids[rows], self.labels[rows], cosines], ["doc_id", "label", "cosine"]
         )
-        terms, offsets = ragged.from_lists(terms)
-        listed = np.flatnonzero(terms < len(self.vocabulary))
+        markers = np.flatnonzero(self.vocabulary.relevance[terms] >= 0.5)
+        spelled = self.vocabulary.words.take(terms[markers])
         return [
-            np.where(np.diff(offsets) > 0, scores, 0.0),
-            ragged.to_lists(self.vocabulary.take(terms[listed]), listed.searchsorted(offsets)),
+            np.where(np.diff(offsets) > 0, sigmoid(slope * self.vote(found) + intercept), 0.0),
+            ragged.to_lists(spelled, markers.searchsorted(offsets)),
             ragged.to_lists(evidence, ragged.offsets_of([len(rows) for rows, _ in found])),
         ]
 
-    def search(self, terms: pa.ListArray, counts: pa.ListArray, k: int) -> list[tuple]:
-        """The rows and cosines of each text's nearest examples. Equal vectors are searched once."""
-        terms, weights, offsets = _tf_idf(terms, counts, self.idf)
-
-        @lru_cache(maxsize=None)
-        def nearest(terms, weights):
-            return self.index.nearest(np.frombuffer(terms, np.int32), np.frombuffer(weights), k)
-
-        return [nearest(terms[a:b].tobytes(), weights[a:b].tobytes()) for a, b in pairwise(offsets)]
-
     def vote(self, found: list[tuple]) -> np.ndarray:
         """The log odds of the toxic votes, where a neighbour's vote is its squared cosine."""
         rows, cosines = map(np.concatenate, zip(*found))
@@ -127,41 +164,41 @@ class ToxicityModel:
         return np.log(votes[1::2] / votes[::2])
 
 
+@scratch_scope()
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
-) -> tuple[ToxicityModel, DataFrame]:
-    """A model, and its ``score`` of these documents, which needs no further pass over the texts.
+) -> ToxicityModel:
+    """Learn from ``labels``, which has ``doc_id`` and ``label``, 1 for toxic.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for toxic. The examples are a bounded sample of them,
-    without near copies, which would make each of their words look significant. Document frequencies
-    cover all documents. Scores are calibrated by a logistic curve on the votes that the examples
-    get from each other. Without any examples, every text with words scores 0.5.
+    The examples are a bounded sample of each label's distinct texts, chosen by a hash of the text.
+    Near copies all stay, but share one voice on which words are markers. Document frequencies cover
+    all documents. Scores are calibrated by a logistic curve on the votes that the examples get from
+    those that aren't their copies. Unless both labels have examples, the votes stay as they are.
     """
-    sample = materialize(sample_labels(labels, settings.max_examples))
-    examples = _distinct_examples(documents_of(documents, sample), sample)
-    vocabulary = _select_terms(examples, settings)
-    counted = materialize(
-        map_texts(
-            documents,
-            lambda doc_ids, texts: (doc_ids, *_count_terms(texts, vocabulary)),
-            "doc_id long, terms array<int>, counts array<int>",
-        )
-    )
-    indexed = materialize(
-        counted.join(F.broadcast(examples.select("doc_id", "label")), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max(F.struct("terms", "counts")).alias("vector"))
-        .select("doc_id", "label", "vector.*")
-    )
-    model = _index(indexed, vocabulary, _idf(counted, len(vocabulary) + 1), settings.neighbours)
-    model = replace(model, calibration=_calibrate(model, indexed))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches):
-        for batch in batches:
-            yield batch["doc_id"], *shared.value.judge(batch["terms"], batch["counts"])
-
-    return model, map_batches(counted, score, _SCORES)
+    stored, n_labelled = _examples(documents, labels, settings.max_examples // 2)
+    examples = stored.toArrow().sort_by([("label", "ascending"), ("content", "ascending")])
+    ids, _, labels, words, counts, signatures = (each.combine_chunks() for each in examples.columns)
+    labels, (counts, offsets) = labels.to_numpy(), ragged.from_lists(counts)
+    known, rows = words.flatten().unique().sort(), ragged.owners(offsets)
+    terms = pc.index_in(words.flatten(), known).to_numpy()
+
+    is_copy = _copies(signatures)
+    voices = 1 / (is_copy & (labels == labels[:, None])).sum(axis=1)
+    toxic, holders = (np.bincount(terms, v[rows], len(known)) for v in (voices * labels, voices))
+    relevance = settings.relevance(toxic, holders)
+    vocabulary = Vocabulary(known, _idf(documents, known), relevance, settings)
+    weights = vocabulary.weights(terms, counts, offsets)
+
+    # Examples with the same leading word are put side by side, which tightens the blocks' bounds.
+    leading = terms[np.lexsort((weights * np.sqrt(holders[terms]), rows))[offsets[1:] - 1]]
+    order = np.lexsort((leading, labels))
+    index = BlockMaxIndex.of(order.argsort()[rows], terms, weights, len(known), _EXAMPLES_PER_BLOCK)
+    described = ids.to_numpy()[order], labels[order]
+    model = ToxicityModel(vocabulary, index, *described, settings.neighbours)
+    if len(set(labels)) < 2:
+        return model
+    copies = dict(zip(_keys(examples), map(np.flatnonzero, is_copy[:, order])))
+    return replace(model, calibration=_calibrate(model, stored, copies, voices, n_labelled))
 
 
 def _words(texts: pa.StringArray) -> Words:
@@ -175,108 +212,96 @@ def _count_codes(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return pairs.astype(np.int32), counts, pairs.searchsorted(np.arange(len(offsets)) << 32)
 
 
-def _count_terms(texts: pa.StringArray, vocabulary: pa.StringArray) -> tuple[pa.ListArray, ...]:
+def _count_terms(texts: pa.StringArray, vocabulary: pa.StringArray) -> tuple[np.ndarray, ...]:
     words = _words(texts)
-    term_of = pc.index_in(words.distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()
-    terms, counts, offsets = _count_codes(term_of[words.codes], words.offsets)
-    return ragged.to_lists(terms, offsets), ragged.to_lists(counts, offsets)
-
-
-def _tf_idf(terms: pa.ListArray, counts: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Terms, weights and offsets of unit vectors, in which a term weighs (1 + log count) * idf."""
-    (terms, offsets), (counts, _) = ragged.from_lists(terms), ragged.from_lists(counts)
-    weights = (1 + np.log(counts)) * idf[terms]
-    lengths = np.sqrt(ragged.sums(weights**2, offsets, float))
-    return terms, weights / lengths[ragged.owners(offsets)], offsets
-
-
-def _distinct_examples(documents: DataFrame, sample: DataFrame) -> DataFrame:
-    """``doc_id``, ``label`` and distinct ``words`` of the texts that copy no earlier one."""
-
-    def describe(doc_ids, texts):
-        words = _words(texts)
-        codes, _, offsets = _count_codes(words.codes, words.offsets)
-        marks = _COPY_TEST.minima(*words.ngrams(_COPY_TEST.shingle_words, keep_short=True))
-        spelled = ragged.to_lists(words.distinct.take(codes), offsets)
-        return doc_ids, spelled, marks.view(np.int64).tolist()
-
-    schema = "doc_id long, words array<string>, marks array<long>"
-    described = map_texts(documents, describe, schema).where(F.size("words") > 0)
-    described = materialize(described.withColumn("row", F.monotonically_increasing_id()))
-    originals = materialize(
-        described.select("doc_id", "row", F.posexplode("marks"))
-        .groupBy("pos", "col")
-        .agg(F.min(F.struct("doc_id", "row")).alias("first"))
-        .groupBy("first.doc_id", "first.row")
-        .count()
-        .where(F.col("count") == _COPY_TEST.bands)
-        .groupBy("doc_id")
-        .agg(F.min("row").alias("row"))
-        .join(F.broadcast(sample), "doc_id")
+    terms = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()[words.codes]
+    known = np.flatnonzero(terms >= 0)
+    return _count_codes(terms[known], known.searchsorted(words.offsets))
+
+
+def _examples(documents: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, list]:
+    """The sampled texts that have words, and how many distinct texts have each label."""
+    texts = ids_and_texts(documents).withColumn("content", F.xxhash64("text"))
+    labelled = texts.drop("text").join(usable_labels(labels), "doc_id")
+    distinct, n_labelled = materialize_measured(
+        labelled.groupBy("label", "content").agg(F.min("doc_id").alias("doc_id")),
+        F.array(*(F.count_if(F.col("label") == label) for label in (0, 1))),
     )
-    return described.join(F.broadcast(originals), ["doc_id", "row"])
-
-
-def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.StringArray:
-    by_label = [F.count_if(F.col("label") == label) for label in (1, 0)]
-    all_toxic, all_clean = map(F.lit, examples.agg(*by_label).first())
-    words = examples.select("label", F.explode("words").alias("word"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    significance = 2 * (
-        _log_likelihood(toxic, clean)
-        + _log_likelihood(all_toxic - toxic, all_clean - clean)
-        - _log_likelihood(all_toxic, all_clean)
+    sample = F.broadcast(materialize(first_per_key(distinct, "label", per_label, "content")))
+
+    def describe(batches):
+        for some in (batch[block] for batch in batches for block in blocks_of(batch["text"])):
+            words = _words(some["text"])
+            codes, counts, offsets = _count_codes(words.codes, words.offsets)
+            minima = _COPY_TEST.minima(*_COPY_TEST.shingle_sets(some["text"]))
+            yield (
+                *some.select(["doc_id", "content", "label"]).columns,
+                ragged.to_lists(words.distinct.take(codes), offsets),
+                ragged.to_lists(counts, offsets),
+                [signature.tobytes() for signature in _COPY_TEST.signatures(minima)],
+            )
+
+    schema = (
+        "doc_id long, content long, label int, words array<string>, counts array<int>, "
+        "signature binary"
     )
-    selected = (
-        words.groupBy("word")
-        .agg(*by_label)
-        .toDF("word", "toxic", "clean")
-        .where(toxic >= settings.min_toxic_share * (toxic + clean))
-        .where(significance >= settings.min_significance)
-        .orderBy(significance.desc(), "word")
-    )
-    return pa.array([row.word for row in selected.take(settings.max_terms)], pa.string())
+    chosen = spread(texts.join(sample, ["doc_id", "content"]).distinct(), "content")
+    return materialize(map_batches(chosen, describe, schema).where(F.size("words") > 0)), n_labelled
 
 
-def _log_likelihood(a: Column, b: Column) -> Column:
-    return sum(F.when(count > 0, count * F.log(count / (a + b))).otherwise(0.0) for count in (a, b))
+def _keys(examples: pa.Table | pa.RecordBatch) -> list[tuple[int, int]]:
+    return list(zip(examples["label"].to_pylist(), examples["content"].to_pylist()))
 
 
-def _idf(counted: DataFrame, n_terms: int) -> np.ndarray:
-    """Smoothed inverse document frequencies. An extra term that all have counts the documents."""
-    terms = counted.select(F.explode(F.array_append("terms", n_terms)).alias("term"))
-    found = terms.groupBy("term").count().toArrow()
-    frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), n_terms + 1)
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+def _copies(signatures: pa.BinaryArray) -> np.ndarray:
+    """For each two examples, whether they share four fifths of their shingles."""
+    packed = [np.frombuffer(each, np.uint64) for each in signatures.to_pylist()]
+    packed = np.array([words.reshape(_COPY_TEST.bits, -1) for words in packed])
+    alike = [_COPY_TEST.estimate(own, packed) >= _COPY_TEST.threshold for own in packed]
+    return np.array(alike, bool).reshape(len(packed), len(packed))
 
 
-def _index(
-    examples: DataFrame, vocabulary: pa.StringArray, idf: np.ndarray, k: int
-) -> ToxicityModel:
-    # Sorting by terms puts similar examples into one block, which tightens the bounds.
-    table = examples.orderBy("terms", "doc_id").toArrow()
-    ids, labels, terms, counts = (column.combine_chunks() for column in table.columns)
-    terms, weights, offsets = _tf_idf(terms, counts, idf)
-    index = BlockMaxIndex.of(ragged.owners(offsets), terms, weights, len(idf))
-    return ToxicityModel(vocabulary, idf, index, ids.to_numpy(), labels.to_numpy(), k)
+def _idf(documents: DataFrame, vocabulary: pa.StringArray) -> np.ndarray:
+    """Smoothed inverse document frequencies. An extra term that all have counts the documents."""
+    shared, size = documents.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
+
+    def count(batches):
+        totals = np.zeros(size, np.int64)
+        for _, texts in text_blocks(batches):
+            totals += np.bincount(_count_terms(texts, shared.value)[0], minlength=size)
+            totals[-1] += len(texts)
+        yield np.flatnonzero(totals), totals[totals > 0]
+
+    by_task = map_batches(ids_and_texts(documents), count, "term int, holders long")
+    terms, holders = by_task.groupBy("term").sum("holders").toArrow().columns
+    frequencies = np.bincount(terms.to_numpy(), holders.to_numpy(), size)
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _calibrate(model: ToxicityModel, examples: DataFrame) -> tuple[float, float]:
-    """Platt scaling, on the vote that each example gets when it is left out."""
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+def _calibrate(
+    model: ToxicityModel, examples: DataFrame, copies: dict, voices: np.ndarray, n_labelled: list
+) -> tuple[float, float]:
+    """Platt scaling, in which each label weighs as it does among all the labelled texts."""
+    shared = examples.sparkSession.sparkContext.broadcast((model, copies))
 
     def vote(batches):
-        model = shared.value
+        model, copies = shared.value
         for batch in batches:
-            others = []
-            found = model.search(batch["terms"], batch["counts"], model.neighbours + 1)
-            for own, (rows, cosines) in zip(batch["doc_id"].to_numpy(), found):
-                chosen = np.flatnonzero(model.example_ids[rows] != own)[: model.neighbours]
-                others.append((rows[chosen], cosines[chosen]))
-            yield batch["doc_id"], batch["label"], model.vote(others)
-
-    votes = map_batches(examples, vote, "doc_id long, label int, vote double").toArrow()
-    _, labels, votes = (column.to_numpy() for column in votes.sort_by("doc_id").columns)
-    toxic, clean = labels.sum(), len(labels) - labels.sum()
+            terms = pc.index_in(batch["words"].flatten(), model.vocabulary.words).to_numpy()
+            counts, offsets = ragged.from_lists(batch["counts"])
+            weights, found = model.vocabulary.weights(terms, counts, offsets), []
+            for own, (a, b) in zip(map(copies.get, _keys(batch)), pairwise(offsets)):
+                wanted = model.neighbours + len(own)
+                rows, cosines = model.index.nearest(terms[a:b], weights[a:b], wanted)
+                is_other = ~np.isin(rows, own)
+                found.append((rows[is_other], cosines[is_other]))
+            yield batch["label"], batch["content"], model.vote(found)
+
+    found = map_batches(examples, vote, "label int, content long, vote double").collect()
+    shared.destroy()
+    labels, _, votes = map(np.array, zip(*sorted(found)))
+    clean, toxic = np.bincount(labels, voices)
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    return tuple(fit_logistic(np.column_stack([votes, np.ones_like(votes)]), targets, ridge=1e-3))
+    importance = voices * (np.array(n_labelled) / np.bincount(labels))[labels]
+    features = np.column_stack([votes, np.ones_like(votes)])
+    return tuple(fit_logistic(features, targets, ridge=1e-3, importance=importance))

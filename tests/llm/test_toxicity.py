@@ -1,11 +1,13 @@
 import random
 import re
 from collections import Counter
-from math import log
+from math import exp, log
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rulebatch.llm import queries
 from rulebatch.llm.block_max import BlockMaxIndex
@@ -33,7 +35,8 @@ def fitted(spark):
     odd_labels = [(100, 0), (101, 0), (None, 1), (4, None), (9, 7), (77, 1), (1, 1)]
     labels = frame(spark, "doc_id bigint, label int", labelled + odd_labels)
     corpus = with_clashing_columns(documents(spark, training_corpus() + odd_documents()))
-    return fit_toxicity(corpus, with_clashing_columns(labels))
+    model = fit_toxicity(corpus, with_clashing_columns(labels))
+    return model, model.score(corpus)
 
 
 def test_the_index_finds_what_comparing_with_every_row_finds():
@@ -46,7 +49,8 @@ def test_the_index_finds_what_comparing_with_every_row_finds():
         terms = np.sort(draw.choice(31, draw.integers(6), replace=False))
         weights = draw.integers(1, 4, len(terms)).astype(float)
         products = np.pad(matrix, ((0, 0), (0, 1)))[:, terms] @ weights
-        expected = [row for row in np.argsort(-products, kind="stable")[:k] if products[row]]
+        least = max(1, np.sort(products)[-k:][0])
+        expected = [row for row in np.argsort(-products, kind="stable") if products[row] >= least]
         found, found_products = index.nearest(terms, weights, k)
         assert (found.tolist(), found_products.tolist()) == (expected, products[expected].tolist())
 
@@ -54,38 +58,58 @@ def test_the_index_finds_what_comparing_with_every_row_finds():
 def test_the_index_skips_blocks_whose_bound_is_too_low(monkeypatch):
     index = BlockMaxIndex.of(np.arange(6400), np.zeros(6400, int), np.arange(1.0, 6401), 1)
     read, score = [], BlockMaxIndex._score
-    monkeypatch.setattr(BlockMaxIndex, "_score", lambda *a: read.extend(a[-1]) or score(*a))
+    monkeypatch.setattr(BlockMaxIndex, "_score", lambda *a: read.extend(a[1]) or score(*a))
     assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
     assert len(read) <= 4
 
 
-def test_near_copies_of_a_toxic_text_add_none_of_its_harmless_words(fitted):
-    assert sorted(fitted[0].vocabulary.to_pylist()) == INSULTS
+def test_near_copies_all_stay_but_make_no_harmless_word_a_marker(fitted):
+    model, _ = fitted
+    assert set(range(1000, 2000, 5)) <= set(model.example_ids)
+    assert model.vocabulary.words.filter(model.vocabulary.relevance > 0.999).to_pylist() == INSULTS
 
 
-def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_all_documents(fitted):
+def test_evidence_and_scores_equal_comparing_with_every_example(fitted):
     model, scores = fitted
-    corpus = training_corpus() + odd_documents()
+    corpus, texts = training_corpus() + odd_documents(), dict(training_corpus())
+    relevance = dict(zip(model.vocabulary.words.to_pylist(), model.vocabulary.relevance))
 
     def terms(text):
-        words = re.findall(r"\w+", (text or "").lower())
-        return Counter(word if word in INSULTS else None for word in words)
+        return Counter(re.findall(r"\w+", (text or "").lower()))
 
     frequencies = Counter(term for _, text in corpus for term in terms(text))
-    idf = {term: 1 + log((1 + len(corpus)) / (1 + count)) for term, count in frequencies.items()}
+    idf = {term: 1 + log((1 + len(corpus)) / (1 + frequencies[term])) for term in relevance}
 
     def vector(text):
-        counts = terms(text)
-        weights = [(1 + log(counts[term])) * idf[term] if counts[term] else 0 for term in idf]
+        tf = {term: 1 + log(count) for term, count in terms(text).items()}
+        plain = np.array([tf.get(term, 0) * idf[term] for term in relevance])
+        weights = plain * (model.vocabulary.relevance + min(0.08, 12 / np.linalg.norm(plain)))
         return weights / np.linalg.norm(weights)
 
-    vectors = {doc_id: vector(text) for doc_id, text in training_corpus()}
-    examples = np.array([vectors[doc_id] for doc_id in model.example_ids])
+    vectors, ids = np.array([vector(text) for text in texts.values()]), np.array(list(texts))
+    all_cosines, (slope, intercept) = dict(zip(texts, vectors @ vectors.T)), model.calibration
     for row in records(scores.where("doc_id >= 100")):
-        own, found = vectors[row["doc_id"]], [n["cosine"] for n in row["neighbours"]]
-        assert found == pytest.approx(np.sort(examples @ own)[::-1][:10])
-        assert found == pytest.approx([own @ vectors[n["doc_id"]] for n in row["neighbours"]])
-        assert (row["score"] >= 0.7) == (row["doc_id"] % 5 == 0) == bool(row["terms"])
+        cosines = all_cosines[row["doc_id"]]
+        is_near = cosines >= np.sort(cosines)[-32] - 1e-12
+        found = {neighbour["doc_id"]: neighbour["cosine"] for neighbour in row["neighbours"]}
+        assert found == pytest.approx(dict(zip(ids[is_near], cosines[is_near])))
+        clean, toxic = 0.3 + np.bincount(ids[is_near] % 5 == 0, cosines[is_near] ** 2, 2)
+        odds = exp(intercept) * (toxic / clean) ** slope
+        assert row["score"] == pytest.approx(odds / (1 + odds))
+        insults = set(row["terms"]) & set(INSULTS)
+        assert (row["score"] >= 0.7) == (row["doc_id"] % 5 == 0) == bool(insults)
+
+
+def test_renumbering_the_examples_changes_no_score(spark):
+    def scores(number):
+        corpus = documents(spark, [(number(i), text) for i, text in training_corpus()])
+        labelled = [(number(i), int(i % 5 == 0)) for i, _ in training_corpus()]
+        labels = frame(spark, "doc_id bigint, label int", labelled)
+        model = fit_toxicity(corpus, labels, ToxicitySettings(max_examples=300))
+        assert len(model.example_ids) == 300
+        return model.judge(pa.array([text for _, text in training_corpus()]))[0]
+
+    assert scores(lambda i: i) == pytest.approx(scores(lambda i: i * 7919 % 2003), abs=1e-12)
 
 
 def test_odd_rows_are_scored_by_their_text_alone(spark, fitted):
@@ -93,8 +117,9 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, fitted):
     again = model.score(with_clashing_columns(documents(spark, odd_documents())))
     scores = rows(again, "doc_id", "score")
     assert scores == rows(first_scores.where("doc_id IS NULL OR doc_id < 100"), "doc_id", "score")
-    assert [doc_id for doc_id, score in scores if score == 0] == [None, 1, 2, 3]
-    assert len({score for _, score in scores}) == 2 and max(score for _, score in scores) < 0.1
+    assert {None, 1, 2, 3, 4, 9} <= {doc_id for doc_id, score in scores if score == 0}
+    assert len({score for doc_id, score in scores if doc_id in (5, 7)}) == 1
+    assert max(score for _, score in scores) < 0.1
     assert rows(model.score(documents(spark, []))) == []
 
 
@@ -106,17 +131,31 @@ def test_filtering_keeps_every_clean_row_with_all_its_columns(spark, fitted):
     assert rows(kept, "doc_id", "text") == in_order(odd_documents())
 
 
-def test_without_labels_every_text_is_undecided(spark):
-    labels = frame(spark, "doc_id bigint, label int", [])
-    _, scores = fit_toxicity(documents(spark, [(1, "blorp"), (2, None)]), labels)
-    assert rows(scores) == [(1, 0.5, [], []), (2, 0.0, [], [])]
+@pytest.mark.parametrize("labelled", [[], [(1, 0)]], ids=["no labels", "only clean ones"])
+def test_without_toxic_examples_no_text_is_toxic(spark, labelled):
+    corpus = documents(spark, [(1, "blorp"), (2, None)])
+    model = fit_toxicity(corpus, frame(spark, "doc_id bigint, label int", labelled))
+    scores = by_key(model.score(corpus), "doc_id", "score")
+    assert scores == {1: pytest.approx(0.3 / 1.6 * len(labelled)), 2: 0.0}
+
+
+def test_a_handful_of_labels_already_ranks_the_texts(spark):
+    corpus = documents(spark, training_corpus()[:100])
+    labelled = [(i, int(i % 5 == 0)) for i in range(100, 130)]
+    model = fit_toxicity(corpus, frame(spark, "doc_id bigint, label int", labelled))
+    ranked = rows(model.score(corpus).where("doc_id >= 130"), "score", "doc_id")
+    assert len({score for score, _ in ranked}) == 70
+    assert sum(doc_id % 5 == 0 for _, doc_id in ranked[-14:]) >= 12
 
 
-def test_the_examples_are_bounded(spark):
-    labels = frame(spark, "doc_id bigint, label int", [(i, 0) for i in range(100, 400)])
-    settings = ToxicitySettings(max_examples=25)
-    model, scores = fit_toxicity(documents(spark, training_corpus()), labels, settings)
-    assert (len(model.example_ids), scores.count()) == (25, len(training_corpus()))
+def test_a_footer_on_every_text_costs_no_accuracy(spark, large_source):
+    corpus = queries.read_table(spark, large_source, "documents")
+    corpus = corpus.withColumn("text", F.concat("text", F.lit("\n" + prose(1, 100))))
+    model = fit_toxicity(corpus, queries.toxicity_labels(spark, large_source))
+    labels = queries.read_table(spark, large_source, "labels").where(queries.is_held_out())
+    judged = model.score(corpus.join(labels, "doc_id", "left_semi")).join(labels, "doc_id")
+    truth, score = np.array(rows(judged, "toxic", "score")).T
+    assert truth[score >= 0.7].mean() > 0.99 and (score[truth == 1] >= 0.7).mean() >= 0.9
 
 
 def test_held_out_accuracy_and_calibration(spark, large_source):
@@ -128,5 +167,5 @@ def test_held_out_accuracy_and_calibration(spark, large_source):
     assert not any(found[doc_id][0] for (doc_id,) in cited)
     judged = [(label, *found[i][1:]) for i, label in labels.items() if found[i][0]]
     truth, score, predicted = np.array(judged).T
-    assert truth[predicted == 1].mean() > 0.97 and predicted[truth == 1].mean() > 0.85
+    assert truth[predicted == 1].mean() > 0.99 and predicted[truth == 1].mean() >= 0.9
     assert abs(score.mean() - truth.mean()) < 0.02 and np.mean((score - truth) ** 2) < 0.02
