@@ -14,60 +14,70 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulebatch.llm import ragged
+from rulebatch.llm.integer_vectors import (
+    SCORE_COLUMNS,
+    highest_first,
+    padded,
+    quantised,
+    score_columns,
+)
 from rulebatch.llm.tasks import map_batches, map_groups, spread
+from rulebatch.operators.joins import shuffle_partitions
 from rulebatch.sources.scratch import materialize, materialize_measured
 
 # Queries are scored together until their addends have about this many words per slice.
 _WORDS_AT_ONCE = 2**17
-
-
-def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
-    """``vec_id`` and ``vector``, whose components are ``floor(scale * x)`` in double precision.
-
-    Rows take no part if the id, the embedding or a component is null, if a component isn't finite,
-    or if the vector's length reaches 2^62, where components outgrow 64-bit integers. Rows that
-    share an id count once, with the greatest of their vectors.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**124))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
-    )
+# Components from this size on need many slices, so their vectors get smaller blocks of their own.
+_HUGE, _HUGE_BLOCK_SHARE = 2**24, 1 / 64
+_MIN_QUERIES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class BitSlicedIndex:
-    """All rows of a table of quantised vectors, stored as one row per block."""
+    """All rows of a table of vectors, quantised and stored as one row per block."""
 
     blocks: DataFrame
     n_blocks: int
+    scale: float
 
     @classmethod
-    def build(cls, vectors: DataFrame, rows_per_block: int = 16_384) -> "BitSlicedIndex":
-        """Index the result of ``quantise``."""
-        dealt, n_blocks = _deal(vectors, "block", rows_per_block)
+    def build(
+        cls, vectors: DataFrame, scale: float = 64, block_components: int = 2**21
+    ) -> "BitSlicedIndex":
+        """Index ``finite_vectors`` by ``floor(scale * x)`` of each component, however large."""
+        is_huge = F.exists("embedding", lambda x: F.abs(x) >= _HUGE / scale)
+        stored, (usual, huge, width) = materialize_measured(
+            vectors, F.array(F.count_if(~is_huge), F.count_if(is_huge), _width())
+        )
+        ways = max(1, ceil(usual * width / block_components))
+        huge_ways = ceil(huge * width / (block_components * _HUGE_BLOCK_SHARE))
+        block = F.when(is_huge, ways + _dealt(max(1, huge_ways))).otherwise(_dealt(ways))
 
         def encode(batch, groups):
-            return [list(column) for column in zip(*(_encode_block(batch[g]) for g in groups))]
+            return list(map(list, zip(*(_encode_block(batch[g], scale) for g in groups))))
 
-        schema = "block long, ids array<long>, minima array<long>, bitmaps binary"
-        return cls(materialize(map_groups(dealt, ["block"], ["vec_id"], encode, schema)), n_blocks)
+        schema = "block long, ids array<long>, minima array<double>, bitmaps binary"
+        dealt = stored.withColumn("block", block)
+        blocks = map_groups(dealt, ["block"], ["vec_id"], encode, schema)
+        return cls(materialize(blocks), ways + huge_ways, scale)
 
-    def search(self, queries: DataFrame, k: int, queries_per_block: int = 512) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_components: int = 2**20) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
-        Queries are quantised like the index. Ties go to the smaller id, and the row with a query's
+        Queries are ``finite_vectors`` too. Ties go to the smaller id, and the row with a query's
         own id is no candidate. With fewer candidates all are returned, and with none, no row.
-        Shorter vectors count as padded with zeros. A score beyond 64 bits is null, and its row
-        still has its exact rank. Each block of queries meets each block of the index in a task of
-        bounded size, and only its ``k`` best rows per query leave that task.
+        Shorter vectors count as padded with zeros, and other columns are dropped. A score beyond 64
+        bits is null, and its row still has its exact rank.
+
+        Each block of queries meets each block of the index in a task, which only its ``k`` best
+        rows per query leave. Both take a few megabytes, since that copies the fewest bytes, unless
+        smaller blocks of queries are needed to fill the session's partitions.
         """
-        dealt, n_batches = _deal(queries, "batch", queries_per_block)
-        batches = dealt.groupBy("batch").agg(
-            F.collect_list(F.struct("vec_id", "vector")).alias("queries")
+        stored, (count, width) = materialize_measured(queries, F.array(F.count("*"), _width()))
+        to_fill = min(shuffle_partitions(stored) // self.n_blocks, count // _MIN_QUERIES_PER_TASK)
+        n_batches, scale = max(1, to_fill, ceil(count * width / block_components)), self.scale
+        batches = stored.groupBy(_dealt(n_batches).alias("batch")).agg(
+            F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
         )
         keys = ["block", "batch"]
         tiles = spread(self.blocks.withColumn("batch", _each_of(n_batches)), *keys).join(
@@ -77,45 +87,46 @@ class BitSlicedIndex:
         def search_tiles(batches):
             for batch in batches:
                 for tile in batch.to_struct_array():
-                    yield from _search_tile(tile, k)
+                    yield from _search_tile(tile, scale, k)
 
-        found = map_batches(tiles, search_tiles, "query_id long, vec_id long, high long, low long")
-        order = Window.partitionBy("query_id").orderBy(F.desc("high"), F.desc("low"), "vec_id")
+        found = map_batches(tiles, search_tiles, f"query_id long, vec_id long, {SCORE_COLUMNS}")
+        order = Window.partitionBy("query_id").orderBy(*highest_first(), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        score = F.when(F.col("high") == 0, F.col("low"))
-        return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
 
+def _width() -> Column:
+    return F.greatest(F.max(F.size("embedding")), F.lit(1))
 
-def _deal(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    stored, count = materialize_measured(vectors.select("vec_id", "vector"), F.count("*"))
-    ways = max(1, ceil(count / size))
-    return stored.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(ways))), ways
+
+def _dealt(ways: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(ways))
 
 
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
-def _encode_block(rows: pa.RecordBatch) -> tuple:
+def _encode_block(rows: pa.RecordBatch, scale: float) -> tuple:
     """Slice each component less its minimum, so that no slice stands for a sign."""
-    matrix = _padded(rows["vector"])
-    minima = matrix.min(axis=0)
-    raised = (matrix - minima).T
+    matrix = padded(rows["embedding"])
+    minima, raised = matrix.min(axis=0), quantised(matrix, scale)
+    raised = (raised - raised.min(axis=0)).T
     slices = [_to_bitmaps(raised >> bit & 1) for bit in range(int(raised.max()).bit_length() or 1)]
     return rows["block"][0].as_py(), rows["vec_id"].to_numpy(), minima, np.array(slices).tobytes()
 
 
-def _search_tile(tile: pa.StructScalar, k: int):
+def _search_tile(tile: pa.StructScalar, scale: float, k: int):
     ids, minima = tile["ids"].values.to_numpy(), tile["minima"].values.to_numpy()
-    words = ceil(len(ids) / 64)
+    (minima,), words = quantised(minima[None], scale), ceil(len(ids) / 64)
     slices = np.frombuffer(tile["bitmaps"].as_py(), np.uint64).reshape(-1, len(minima), words)
     # A negative weight adds the complement, as -x = ~x - (2^bits - 1). The last operand is zero.
     operands = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
     all_ids, vectors = tile["queries"].values.flatten()
-    all_ids, all_weights = all_ids.to_numpy(), _padded(vectors, len(minima))[:, : len(minima)]
-    step = max(1, _WORDS_AT_ONCE // slices[0].size)
+    all_ids, vectors = all_ids.to_numpy(), padded(vectors, len(minima))[:, : len(minima)]
+    step = max(1, _WORDS_AT_ONCE // max(slices[0].size, slices.size // 8))
     for start in range(0, len(all_ids), step):
-        query_ids, weights = all_ids[start : start + step], all_weights[start : start + step]
+        query_ids, weights = all_ids[start : start + step], quantised(vectors[start:][:step], scale)
         scores = _weighted_sum(operands, np.hstack([weights, -weights]).clip(min=0))
         # The few scores that are read off are Python integers, which cannot overflow.
         wide = weights.astype(object)
@@ -123,13 +134,7 @@ def _search_tile(tile: pa.StructScalar, k: int):
         query, row = _top_rows(scores, _to_bitmaps(ids != query_ids[:, None]), k)
         bits = scores[:, query, row // 64].view(np.int64) >> row % 64 & 1
         exact = 2 ** np.arange(len(scores), dtype=object) @ bits + constant[query]
-        yield query_ids[query], ids[row], *_two_words(exact)
-
-
-def _two_words(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each number as ``high * 2^64 + low``. Both are signed, so ``high`` is 0 if one word does."""
-    high = (numbers + 2**63) >> 64
-    return high.astype(np.int64), (numbers - (high << 64)).astype(np.int64)
+        yield query_ids[query], ids[row], *score_columns(exact)
 
 
 def _weighted_sum(operands: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -182,14 +187,6 @@ def _top_rows(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.nd
     return np.nonzero(certain | (boundary & (boundary.cumsum(axis=1, dtype=np.int32) <= missing)))
 
 
-def _padded(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:
-    values, offsets = ragged.from_lists(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(vectors), max(min_width, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
 def _to_bitmaps(flags: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(flags), ceil(flags.shape[1] / 64) * 64), bool)
     padded[:, : flags.shape[1]] = flags

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.llm import packing, pii, quality
-from rulebatch.llm.bit_sliced import BitSlicedIndex, quantise
+from rulebatch.llm.bit_sliced import BitSlicedIndex
 from rulebatch.llm.embedding_dedup import embedding_duplicates
 from rulebatch.llm.fill_in_middle import FillInMiddle
 from rulebatch.llm.hard_negatives import mine_hard_negatives
+from rulebatch.llm.integer_vectors import finite_vectors
 from rulebatch.llm.labelled import documents_of, sample_labels
 from rulebatch.llm.line_dedup import remove_repeated_lines
 from rulebatch.llm.minhash import MinHash, near_duplicates
@@ -68,7 +69,8 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """How likely each document is toxic, the verdict, and the evidence for it."""
-    _, scores = fit_toxicity(read_table(spark, source, "documents"), toxicity_labels(spark, source))
+    documents = read_table(spark, source, "documents")
+    scores = fit_toxicity(documents, toxicity_labels(spark, source)).score(documents)
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
     held_out = is_held_out().alias("held_out")
     return scores.select("doc_id", held_out, "score", predicted, "terms", "neighbours")
@@ -95,8 +97,9 @@ def document_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest quantised inner product."""
-    vectors = quantise(read_table(spark, source, "embeddings"), scale=64)
-    return BitSlicedIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    vectors = finite_vectors(read_table(spark, source, "embeddings"))
+    index = BitSlicedIndex.build(vectors, scale=64)
+    return index.search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def vector_duplicates(spark: SparkSession, source: str) -> DataFrame:

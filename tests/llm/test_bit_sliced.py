@@ -1,20 +1,22 @@
+from fractions import Fraction
 from math import floor, inf, nan
 
 import numpy as np
 import pytest
 
 from rulebatch.llm import queries
-from rulebatch.llm.bit_sliced import BitSlicedIndex, quantise
+from rulebatch.llm.bit_sliced import BitSlicedIndex
+from rulebatch.llm.integer_vectors import finite_vectors
 from rulebatch.specs import sql_for
 from tests.llm.corpora import embeddings, with_clashing_columns
 from tests.support import assert_matches_sql, physical_plan, rows
 
 
 def by_brute_force(vectors, query_ids, k):
-    quantised = {i: [floor(64 * x) for x in vector] for i, vector in vectors.items()}
+    whole = {i: [floor(64 * Fraction(x)) for x in vector] for i, vector in vectors.items()}
     found = []
     for query in sorted(query_ids):
-        products = {i: sum(map(int.__mul__, quantised[query], v)) for i, v in quantised.items()}
+        products = {i: sum(map(int.__mul__, whole[query], v)) for i, v in whole.items()}
         best = sorted(products.keys() - {query}, key=lambda i: (-products[i], i))[:k]
         found += [(query, rank, i, products[i]) for rank, i in enumerate(best, 1)]
     return found
@@ -24,22 +26,22 @@ def by_brute_force(vectors, query_ids, k):
 def test_many_blocks_give_what_brute_force_gives(spread_spark, spread):
     draw = np.random.default_rng(1)
     vectors = {i: draw.normal(0, spread, 7).tolist() for i in range(-50, 250)}
-    quantised = quantise(embeddings(spread_spark, [(i, v, 0) for i, v in vectors.items()]))
-    index = BitSlicedIndex.build(quantised, rows_per_block=70)
-    result = index.search(quantised.where("vec_id % 10 = 0"), k=9, queries_per_block=8)
+    finite = finite_vectors(embeddings(spread_spark, [(i, v, 0) for i, v in vectors.items()]))
+    index = BitSlicedIndex.build(finite, block_components=70 * 7)
+    result = index.search(finite.where("vec_id % 10 = 0"), k=9, block_components=8 * 7)
     assert rows(result) == by_brute_force(vectors, range(-50, 250, 10), 9)
     assert "Partial" in physical_plan(result) and "Cartesian" not in physical_plan(result)
 
 
 def test_odd_vectors(spark):
     usable = dict(enumerate([[1.0, -0.01], [0.0, 0.0], [], [-1.0], [0.5, 0.5, 2.0], [1.0, -0.01]]))
-    unusable = [None, [1.0, None], [nan, 1.0], [-inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [nan, 1.0], [-inf, 1.0]]
     table = [
         *((i, vector, None) for i, vector in [*usable.items(), *enumerate(unusable, 10)]),
         *[(5, usable[5], None), (4, [0.25], None), (None, [9.0, 9.0], None)],
     ]
-    quantised = quantise(with_clashing_columns(embeddings(spark, table)))
-    result = BitSlicedIndex.build(quantised, rows_per_block=2).search(quantised, k=20)
+    finite = finite_vectors(with_clashing_columns(embeddings(spark, table)))
+    result = BitSlicedIndex.build(finite, block_components=6).search(finite, k=20)
     assert rows(result) == by_brute_force(usable, usable, 20)
 
 
@@ -48,11 +50,12 @@ def test_very_long_vectors_take_part_and_rank_exactly_beyond_64_bits(spark):
     vectors = {i: draw.normal(0, 10.0 ** (i % 17), 3).tolist() for i in range(50)}
     # With the last of these, the others score 2^63, -2^63 and 2^63 - 1.
     edges = [[2.0**25], [-(2.0**25)], [2.0**25, 1 / 64], [2.0**26, -1 / 64]]
-    vectors |= dict(enumerate(edges, 50))
-    quantised = quantise(embeddings(spark, [(i, v, 0) for i, v in vectors.items()]))
-    index = BitSlicedIndex.build(quantised, rows_per_block=20)
+    beyond = [[1 / 64, 0.0], [1e17, 0.0], [1e30, -1.0], [1e30, 1.0], [-1.7e308, 3e38, 1.0]]
+    vectors |= dict(enumerate(edges + beyond, 50))
+    finite = finite_vectors(embeddings(spark, [(i, v, 0) for i, v in vectors.items()]))
+    index = BitSlicedIndex.build(finite, block_components=1500)
     for k in 3, 60:
-        assert rows(index.search(quantised, k)) == [
+        assert rows(index.search(finite, k)) == [
             (*place, score if -(2**63) <= score < 2**63 else None)
             for *place, score in by_brute_force(vectors, vectors, k)
         ]
@@ -60,8 +63,8 @@ def test_very_long_vectors_take_part_and_rank_exactly_beyond_64_bits(spark):
 
 @pytest.mark.parametrize("table", [[], [(0, [1.0], 0)]], ids=["empty", "alone"])
 def test_without_candidates_there_are_no_rows(spark, table):
-    quantised = quantise(embeddings(spark, table))
-    assert rows(BitSlicedIndex.build(quantised).search(quantised, k=3)) == []
+    finite = finite_vectors(embeddings(spark, table))
+    assert rows(BitSlicedIndex.build(finite).search(finite, k=3)) == []
 
 
 def test_the_sample_corpus(spark, sample_source):
