@@ -3,13 +3,14 @@
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All but
 the last return the columns of ``documents``, with ``n_chars`` following any change to the text;
 other columns are dropped. A null never removes a row, and an empty table gives an empty table.
+No stage cuts a text: a very long one costs time and memory about in proportion to its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.llm import line_dedup, minhash, packing, pii, queries, toxicity
-from rulebatch.sources.scratch import materialize
+from rulebatch.sources.scratch import materialize, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -20,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay, and equal texts get the same verdict.
     """
     corpus = queries.read_table(spark, sf_dir, "documents")
-    model, _ = toxicity.fit_toxicity(corpus, queries.toxicity_labels(spark, sf_dir))
+    model = toxicity.fit_toxicity(corpus, queries.toxicity_labels(spark, sf_dir))
     return model.drop_toxic(_document_columns(docs), queries.TOXICITY_THRESHOLD)
 
 
@@ -66,11 +67,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents, each to its predecessor's result as Parquet.
+
+    Once a stage's result is written, its input and all that it stored on the way are removed.
+    """
+    docs, (*cleaning, (_, last)) = queries.read_table(spark, sf_dir, "documents"), STAGES
+    with scratch_scope() as scope:
+        for _, stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir))
+            scope.clear(docs)
+        scope.keep(docs)
+    return last(spark, docs, sf_dir)
 
 
 def _document_columns(docs: DataFrame) -> DataFrame:
