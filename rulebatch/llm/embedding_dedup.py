@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulebatch.llm.components import with_components
+from rulebatch.llm.directions import blocks_by_direction
 from rulebatch.llm.expressions import fingerprint
 from rulebatch.llm.tasks import map_batches, spread
+from rulebatch.llm.tiles import gathered, tiles
 from rulebatch.operators.joins import lookup
-from rulebatch.sources.scratch import materialize
+from rulebatch.sources.scratch import materialize, materialize_measured
 
 # Covers the rounding of the screening itself, which runs in single precision.
 _ROUNDING_SLACK = 1e-5
@@ -36,12 +38,12 @@ def embedding_duplicates(
     A row links with nothing if its id, its ``within`` value, its embedding or a component is null,
     if a component isn't finite, or if all are zero; without an id its component is null and it is
     kept. Vectors of different lengths never link. Repeated rows link with each other, and rows that
-    share an id share their component. An empty table gives an empty table.
+    share an id share their component. Other columns are dropped, and an empty table gives no rows.
 
-    Equal vectors are compared once. The others are dealt into blocks of about ``block_components``
-    numbers. Each pair of a group's blocks is one task, which works tile by tile and returns counts
-    and a spanning forest, never the pairs. The products grow with the square of a group's distinct
-    vectors, but are spread over all executors.
+    Equal vectors are compared once. The others are cut by direction into blocks of about
+    ``block_components`` numbers. Two blocks meet unless their angles rule out a link, in a task
+    that works tile by tile and returns counts and a spanning forest, never the pairs. Among vectors
+    that form no clusters, the products still grow with the square of their number.
     """
     vector, label = F.col("embedding"), F.col(within) if within else F.lit(0)
     usable = (
@@ -63,7 +65,8 @@ def embedding_duplicates(
         .toDF("group", "content", "head", "copies", "embedding")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    compared = materialize(_compare(_block_pairs(distinct, block_components), threshold, tile_rows))
+    block_pairs = _block_pairs(distinct, block_components, threshold)
+    compared = materialize(_compare(block_pairs, threshold, tile_rows))
     neighbours = compared.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     n_links = F.col("copies") - 1 + F.coalesce("neighbours", F.lit(0))
     totals = distinct.join(neighbours, "node", "left").select("content", "head", n_links.alias("n"))
@@ -75,21 +78,25 @@ def embedding_duplicates(
     return with_components(counted.drop("head"), "vec_id", links)
 
 
-def _block_pairs(distinct: DataFrame, block_components: int) -> DataFrame:
-    """Each pair of a group's blocks as ``left`` and ``right``, and each block alone as ``left``."""
-    count = F.ceil(F.count("*") * F.col("group.size") / block_components)
-    sizes, block = distinct.groupBy("group").agg(count.alias("blocks")), F.col("block")
-    blocks = (
-        lookup(distinct, sizes, ["group"], spread_by="node")
-        .groupBy("group", "blocks", F.pmod("content.a", "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("node", "head", "copies", "embedding")).alias("rows"))
-    )
-    later, earlier = F.sequence(block, F.col("blocks") - 1), F.sequence(F.lit(0), block)
-    keys = ["group", "i", "j"]
-    left = blocks.select("group", block, F.explode(later), "rows").toDF(*keys, "left")
-    right = blocks.select("group", F.explode(earlier), block, "rows").toDF(*keys, "right")
-    right = right.where(F.col("i") < F.col("j"))
-    return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys, "left")
+def _block_pairs(distinct: DataFrame, block_components: int, threshold: float) -> DataFrame:
+    """Each block alone as ``left``, and each two that may hold a link as ``left`` and ``right``."""
+    blocks = F.ceil(F.count("*") * F.col("group.size") / block_components)
+    measures = F.min("node").alias("first"), F.count("*").alias("count"), blocks.alias("blocks")
+    sizes, most = materialize_measured(distinct.groupBy("group").agg(*measures), F.max("blocks"))
+    sized = lookup(distinct, sizes, ["group"], spread_by="node").withColumn("group", F.col("first"))
+    columns, is_small = ("node", "head", "copies", "embedding"), F.col("blocks") == 1
+
+    def alone(blocks: DataFrame) -> DataFrame:
+        nothing = F.lit(None).cast(blocks.schema["rows"].dataType)
+        return blocks.select("rows", nothing).toDF("left", "right")
+
+    small = sized.where(is_small).withColumn("block", F.col("group"))
+    whole = alone(gathered(spread(small, "block"), *columns))
+    if (most or 1) == 1:
+        return whole
+    places, pairs = blocks_by_direction(sized.where(~is_small), threshold)
+    cut = gathered(spread(distinct.join(places, "node"), "block"), *columns)
+    return whole.union(alone(cut)).union(tiles(cut, cut, pairs).select("left", "right"))
 
 
 def _compare(block_pairs: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -156,9 +163,9 @@ def _link(
     """For each vector with links: the rows that they stand for, and an id that they lead to."""
     both = Quantised.of(left if right is None else pa.concat_arrays([left, right]))
     count, own = len(both.nodes), _slices(0, len(left), tile_rows)
-    tiles = product(own, _slices(len(left), count, tile_rows))
+    across = product(own, _slices(len(left), count, tile_rows))
     neighbours, roots = np.zeros(count, np.int64), np.arange(count)
-    for rows, others in combinations_with_replacement(own, 2) if right is None else tiles:
+    for rows, others in combinations_with_replacement(own, 2) if right is None else across:
         possible = both.upper_bounds(rows, others) >= threshold
         a, b = np.nonzero(np.triu(possible, 1) if rows == others else possible)
         a, b = a + rows.start, b + others.start

@@ -1,10 +1,11 @@
-from math import inf, nan
+from math import comb, inf, nan
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rulebatch.llm import queries
+from rulebatch.llm import embedding_dedup, queries
 from rulebatch.llm.embedding_dedup import Quantised, embedding_duplicates
 from tests.brute_force import components
 from tests.llm.corpora import embeddings, sample_table, with_clashing_columns
@@ -53,6 +54,17 @@ def test_clusters_at_the_threshold_across_many_tiles(spread_spark, within):
     assert rows(result) == by_all_pairs(table, 0.98)
 
 
+def test_most_pairs_of_blocks_never_meet_if_the_vectors_form_clusters(spark):
+    draw = np.random.default_rng(2)
+    clustered = draw.normal(draw.normal(size=(20, 32))[draw.integers(20, size=1900)], 0.15)
+    vectors = np.vstack([clustered, draw.normal(size=(100, 32))]).tolist()
+    table = [(i, vector, 0) for i, vector in enumerate(vectors)]
+    with patch.object(embedding_dedup, "tiles", wraps=embedding_dedup.tiles) as tiles:
+        result = embedding_duplicates(embeddings(spark, table), 0.98, block_components=50 * 32)
+    assert rows(result) == by_all_pairs(table, 0.98)
+    assert tiles.call_args.args[2].count() < comb(40, 2) / 4
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]]
     alone = [(i, vector, 1) for i, vector in enumerate(unusable * 2, 100)]
