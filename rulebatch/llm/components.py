@@ -39,7 +39,8 @@ def link_within_groups(
     Members under one root are connected by similarity, and members similar to none give no row.
     ``members`` is a stored table with ``group``, ``id``, ``weight``, ``load`` and what
     ``comparison`` reads. A higher weight marks a member that is likelier to resemble the others.
-    The load is the share of a task that the member takes up.
+    The load is the share of a task that the member takes up. If there is a column ``searched``, two
+    members that both have it set have met elsewhere, and aren't compared.
 
     A group with a load above 1 is cut into slices, each with a copy of its heaviest member, the
     hub. Members that reach the hub are connected and need not meet. Only the rest visit the other
@@ -65,6 +66,8 @@ def link_within_groups(
         .join(settled.withColumn("travels", F.lit(False)), ["group", "id", "hub"], "left")
         .fillna(True, ["travels"])
     )
+    if "searched" in members.columns:
+        crowded = crowded.withColumn("travels", F.col("travels") & ~F.col("searched"))
     parties, n_parties = _parties(crowded)
     contested = parties.where(F.col("parties") > 1)
     if screen and n_parties and not contested.isEmpty():
@@ -126,14 +129,15 @@ def _deal(count: str, to_all: Column) -> Column:
 
 
 def _link(tasks: DataFrame, comparison: Callable[[pa.RecordBatch], Comparison]) -> DataFrame:
-    has_visitors = "visits" in tasks.columns
+    def flags(rows, name):
+        return np.array(rows[name]) if name in rows.column_names else None
 
     def link(batch, groups):
         roots = np.arange(len(batch))
         for group in groups:
             rows = batch[group]
-            visits = rows["visits"].to_numpy(zero_copy_only=False) if has_visitors else None
-            roots[group] = group.start + _flood(len(rows), comparison(rows), visits)
+            roles = flags(rows, "visits"), flags(rows, "searched")
+            roots[group] = group.start + _flood(len(rows), comparison(rows), *roles)
         is_linked = np.bincount(roots)[roots] > 1
         columns = batch["group"], batch["id"], batch["weight"], batch["id"].take(roots)
         return [column.filter(is_linked) for column in columns]
@@ -142,7 +146,9 @@ def _link(tasks: DataFrame, comparison: Callable[[pa.RecordBatch], Comparison])
     return map_groups(tasks, ["group", "task"], [F.desc("weight"), "id"], link, schema)
 
 
-def _flood(count: int, is_similar: Comparison, visits: np.ndarray | None) -> np.ndarray:
+def _flood(
+    count: int, is_similar: Comparison, visits: np.ndarray | None, searched: np.ndarray | None
+) -> np.ndarray:
     """The first row of each row's component. Rows that are already reached aren't compared again.
 
     With ``visits``, only visitors and hosts are compared with each other.
@@ -154,6 +160,8 @@ def _flood(count: int, is_similar: Comparison, visits: np.ndarray | None) -> np.
         while frontier and waiting.any():
             row = frontier.pop()
             meets = True if visits is None else visits != visits[row]
+            if searched is not None and searched[row]:
+                meets = meets & ~searched
             others = np.flatnonzero(waiting & meets)
             reached = others[is_similar(row, others)]
             roots[reached], waiting[reached] = seed, False

@@ -3,6 +3,9 @@
 Documents that agree in a whole band of minima are candidates. The low bits of all minima, packed
 into a few words, estimate the similarity of candidates (Li and König, "b-Bit Minwise Hashing",
 2010). Only the texts that pass are read again, and only their exact similarity makes a link.
+
+Pages of one template crowd into the same buckets without being duplicates. Such a crowd is searched
+once by an exact prefix filter, and not pair by pair in every band.
 """
 
 from dataclasses import dataclass
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulebatch.llm import ragged
+from rulebatch.llm import prefix_filter, ragged
 from rulebatch.llm.components import Comparison, link_within_groups, with_components
 from rulebatch.llm.tasks import (
     BLOCK_BYTES,
@@ -30,6 +33,7 @@ from rulebatch.llm.tasks import (
 )
 from rulebatch.llm.words import NON_BLANK, Words, chain, scramble
 from rulebatch.operators.joins import lookup
+from rulebatch.operators.keyed import union_all
 from rulebatch.sources.scratch import materialize
 
 # A pair is dismissed if its estimate lies this many standard deviations below the threshold.
@@ -54,6 +58,7 @@ class MinHash:
     signatures_per_task: int = 4096
     texts_per_task: int = 2048
     text_bytes_per_task: int = BLOCK_BYTES
+    crowded_bucket: int = 512
 
     def shingle_sets(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of each text's distinct shingles, and their offsets by text."""
@@ -157,7 +162,8 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     A null text or one without words links with nothing. So does a row without an id, which has a
     null component and is kept. Rows that share an id share their component, and repeated rows are
-    returned as often as they came. An empty table gives an empty table.
+    returned as often as they came. Other columns are dropped, and an empty table gives an empty
+    table. A very long text costs time and memory about in proportion to its length.
     """
     schema = (
         "doc_id long, n_shingles long, "
@@ -177,11 +183,13 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
     copied = distinct.where(F.col("copies") > 1).select("content", "id")
     equal = lookup(usable.select("doc_id", "content"), copied, ["content"], spread_by="doc_id")
     screen = partial(remoteness, minhash=minhash)
-    likely = link_within_groups(
-        _band_buckets(distinct, minhash),
+    buckets, *in_crowds = _search_crowds(_band_buckets(distinct, minhash), documents, minhash)
+    in_buckets = link_within_groups(
+        buckets,
         minhash.by_estimate,
         lambda members: screen(_with_texts(members.select("id", "family"), documents)),
     )
+    likely = union_all([in_buckets, *in_crowds])
     confirmed = link_within_groups(
         _texts_by_root(likely, documents, minhash), minhash.by_full_sets, screen
     )
@@ -209,19 +217,7 @@ def remoteness(texts: DataFrame, minhash: MinHash) -> DataFrame:
     apart without comparing any two, also where each page has near copies of its own. An id with
     several texts gets the lowest of their values.
     """
-
-    def list_shingles(batches):
-        for batch in batches:
-            for block in blocks_of(batch["text"]):
-                ids, families, some = batch[block].columns
-                shingles, offsets = minhash.shingle_sets(some)
-                listed = ragged.to_lists(shingles.view(np.int64), offsets)
-                yield ids, families, np.diff(offsets), listed
-
-    schema = "id long, family long, size long, shingles array<long>"
-    whole = texts.select("id", "family", whole_text().alias("text")).distinct()
-    sets = map_batches(whole, list_shingles, schema)
-    sets = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
+    sets = _stored_sets(texts, "family", minhash)
     held = sets.select("row", "family", F.explode("shingles").alias("shingle"))
     in_several = (F.min("family") < F.max("family")).alias("in_several")
     widespread = materialize(held.groupBy("shingle").agg(in_several).where("in_several"))
@@ -239,16 +235,65 @@ def _band_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     by_document = (
         lookup(entries, shared, ["group"], spread_by="id")
         .groupBy("id")
-        .agg(F.collect_set("group").alias("groups"), F.sum("count").alias("weight"))
+        .agg(F.collect_set("group"), F.sum("count"), F.max("count"))
+        .toDF("id", "groups", "weight", "largest")
     )
-    load = F.lit(1 / minhash.signatures_per_task)
+    load = F.lit(1 / minhash.signatures_per_task).alias("load")
     return materialize(
         by_document.join(distinct, "id").select(
-            F.explode("groups").alias("group"), "id", "weight", load.alias("load"), "signature"
+            F.explode("groups").alias("group"), "id", "weight", "largest", load, "signature"
         )
     )
 
 
+def _search_crowds(members: DataFrame, documents: DataFrame, minhash: MinHash) -> list[DataFrame]:
+    """The buckets that are left to search, followed by the possible links within any crowds.
+
+    Near copies meet in most of their bands. Members of a large bucket that don't form a crowd,
+    together with all that share any bucket with them. They are handed to the prefix filter if it
+    has them meet fewer others than the bands have their heaviest meet, and marked ``searched``.
+    """
+    largest, weight, threshold = F.col("largest"), F.col("weight"), minhash.exact_threshold
+    crowded = members.where(largest > minhash.crowded_bucket)
+    loose = crowded.where(2 * weight < minhash.bands * largest)
+    if loose.isEmpty():
+        return [members]
+    touched = materialize(loose.groupBy("group").agg(F.max(weight).alias("heaviest")))
+    mates = lookup(members, touched, ["group"], spread_by="id").groupBy("id", "weight")
+    crowd = materialize(mates.agg(F.max("heaviest").alias("heaviest")))
+    sets = _stored_sets(_with_texts(crowd, documents), "weight", minhash)
+    profiled = prefix_filter.profiles(sets, threshold)
+    is_cheaper = F.every(F.coalesce("cost", "heaviest") < F.col("heaviest")).alias("searched")
+    by_id = profiled.select("id", "cost").join(crowd, "id").groupBy("id").agg(is_cheaper)
+    searched, count = stored_for_join(by_id.where("searched"))
+    if not count:
+        return [members]
+    chosen = profiled.join(searched, "id", "left_semi")
+    marked = members.join(searched, "id", "left").fillna(False, ["searched"])
+    still_open = materialize(marked.where("NOT searched").select("group").distinct())
+    return [
+        materialize(lookup(marked, still_open, ["group"], spread_by="id", keys_from=members)),
+        prefix_filter.possible_links(chosen, threshold, 2 * minhash.crowded_bucket),
+    ]
+
+
+def _stored_sets(texts: DataFrame, carried: str, minhash: MinHash) -> DataFrame:
+    """A numbered ``row`` for each id's distinct texts, with ``size``, ``shingles`` and one long."""
+
+    def list_shingles(batches):
+        for batch in batches:
+            for block in blocks_of(batch["text"]):
+                *described, some = batch[block].columns
+                shingles, offsets = minhash.shingle_sets(some)
+                listed = ragged.to_lists(shingles.view(np.int64), offsets)
+                yield *described, np.diff(offsets), listed
+
+    schema = f"id long, {carried} long, size long, shingles array<long>"
+    whole = texts.select("id", carried, whole_text().alias("text")).distinct()
+    sets = map_batches(whole, list_shingles, schema)
+    return materialize(sets.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
     wanted, _ = stored_for_join(members.distinct())
     return ids_and_texts(documents).withColumnRenamed("doc_id", "id").join(wanted, "id")

@@ -1,13 +1,15 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import comb
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rulebatch.llm import queries, tasks
+from rulebatch.llm import prefix_filter, queries, tasks
 from rulebatch.llm.components import link_within_groups
 from rulebatch.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, remoteness
 from tests.brute_force import components
@@ -150,6 +152,36 @@ def test_pages_of_one_template_with_near_copies_of_their_own(spark):
     assert rows(near_duplicates(documents(spark, corpus), small_tasks)) == by_all_pairs(corpus, 5)
 
 
+def filled_template(variants):
+    """A page of 300 fixed words, and twelve slots of six words that depend on their variant."""
+    slots = (" ".join(f"s{s}v{v}w{i}" for i in range(6)) for s, v in enumerate(variants))
+    return " ".join(f"{numbered_words(25 * s, 25 * s + 24)} {slot}" for s, slot in enumerate(slots))
+
+
+def test_pages_that_mix_shared_phrases_meet_in_small_groups_and_lose_no_link(spread_spark):
+    draw = random.Random(7)
+    pages = [draw.choices(range(30), k=12) for _ in range(900)]
+    # Pages that differ in four slots link, those that differ in five don't, and edits fall between.
+    pages += [[v + 1 for v in page[:n]] + page[n:] for page, n in zip(pages, [4, 5] * 15)]
+    texts = list(map(filled_template, pages))
+    texts += [edited(texts[seed], 9 + seed % 5, seed) for seed in range(100, 160)]
+    corpus = documents(spread_spark, enumerate(texts))
+    with patch.object(prefix_filter, "link_within_groups", wraps=link_within_groups) as link:
+        result = near_duplicates(corpus, MinHash(4, crowded_bucket=12))
+    # Groups by the first shared phrase alone would hold a third of all pairs.
+    groups = rows(link.call_args.args[0].groupBy("group").count(), "count")
+    assert sum(comb(size, 2) for (size,) in groups) < comb(len(texts), 2) / 4
+
+    sets = [shingles(text, 4) for text in texts]
+    columns = {shingle: i for i, shingle in enumerate(set().union(*sets))}
+    held = np.float32([np.bincount([*map(columns.get, own)], None, len(columns)) for own in sets])
+    common, sizes = held @ held.T, held.sum(axis=1)
+    lowest = components(np.argwhere(5 * common >= 4 * (sizes + sizes[:, None] - common)).tolist())
+    expected = {i: lowest.get(i, i) for i in range(len(texts))}
+    assert by_key(result, "doc_id", "component_id") == expected
+    assert 30 < len(texts) - len(set(expected.values())) < 90
+
+
 def test_members_of_a_family_share_a_root_without_meeting(spark):
     def by_last_digits(task):
         kinds = task["id"].to_numpy() % 100
