@@ -14,8 +14,10 @@ from rulebatch.llm import ragged
 # A character that is no piece scores this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINTS = 0x110000
-# Longer chunks are too rare to be worth scoring side by side, and are left to the search.
-_MAX_SCORED_CHUNK = 48
+# A chunk of more bytes than this is cut further where that is possible.
+_LONG_CHUNK = 48
+# What is still longer than this many characters is too rare to score side by side.
+_MAX_SCORED_CHUNK = 256
 
 
 class Lattice:
@@ -71,13 +73,38 @@ class Lattice:
             agenda = nsmallest(n - len(paths), agenda)
         return paths
 
+    def cut_long(self, chunks: pa.StringArray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Cut long chunks wherever no piece crosses, as between most Chinese characters.
+
+        Every path passes through those places. ``offsets`` says which chunks belong to which text.
+        """
+        data, edges = ragged.from_strings(chunks)
+        long = np.flatnonzero(np.diff(edges) > _LONG_CHUNK)
+        if not len(long):
+            return chunks, offsets
+        places = ragged.ranges(edges[long], edges[long + 1] - edges[long])
+        characters = _code_points(data[places])
+        start = at = np.arange(len(characters))
+        reach, node = start.copy(), np.full(len(characters), -1)
+        while len(at):
+            node, is_found = self._step(node, characters[at])
+            is_piece = is_found & (self._node_ids[node] >= 0)
+            reach[start[is_piece]] = at[is_piece]
+            going = is_found & (at + 1 < len(characters))
+            start, at, node = start[going], at[going] + 1, node[going]
+        is_uncrossed = np.maximum.accumulate(reach)[:-1] < np.arange(1, len(characters))
+        is_edge = np.zeros(len(data) + 1, bool)
+        # In UTF-8, the bytes that continue a character start with the bits 10.
+        is_edge[edges] = is_edge[places[data[places] >> 6 != 0b10][1:][is_uncrossed]] = True
+        finer = np.flatnonzero(is_edge)
+        return ragged.to_strings(data, finer), finer.searchsorted(edges[offsets])
+
     def best_of_each(self, chunks: pa.StringArray) -> pa.StructArray:
         """The ``ids`` and ``score`` of each chunk's best path, and the ``loss`` of the second best.
 
         The loss is -1 for the chunks that are so long that they are left to ``n_best``.
         """
-        joined = ragged.from_strings(chunks)[0].tobytes().decode()
-        characters = np.frombuffer(joined.encode("utf-32-le"), "<i4")
+        characters = _code_points(ragged.from_strings(chunks)[0])
         lengths = pc.utf8_length(chunks).to_numpy()
         offsets = ragged.offsets_of(lengths)
         nodes, is_found = self._step(np.int64(-1), characters)
@@ -140,3 +167,7 @@ class Lattice:
         steps = nodes * _CODE_POINTS + characters
         children = self._steps.searchsorted(steps).clip(max=len(self._steps) - 1)
         return children, self._steps[children] == steps
+
+
+def _code_points(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")

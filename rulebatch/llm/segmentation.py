@@ -3,7 +3,7 @@
 The lattice of a text has an edge for every piece that matches, and a segmentation's score is the
 sum of its pieces' scores in the model file. For a unigram model the best one is the usual encoding.
 A BPE model's scores are merge ranks, so its segmentations are valid alternatives to the merged
-encoding, which need not be among them.
+encoding, which for a text of some length is hardly ever among them.
 """
 
 from functools import lru_cache
@@ -34,7 +34,9 @@ def encode_n_best(documents: DataFrame, model_path: str, n: int = 3) -> DataFram
     the mark for a space. Segmentations of equal score come in an order that only the text decides.
 
     A null or empty text has one segmentation, without ids and of score 0. Repeated rows and rows
-    without an id are encoded like any other, and an empty table gives an empty table.
+    without an id are encoded like any other, and an empty table gives an empty table. Other columns
+    are dropped. A very long text costs time and memory in proportion to its length; a stretch of
+    hundreds of characters in which some piece crosses every place takes ten times as long as prose.
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(model_path))
 
@@ -98,7 +100,8 @@ class PieceModel:
         searched.
         """
         normalized = pa.array(self._library.normalize(texts.to_pylist()), pa.string())
-        chunks, offsets = split_chunks(pc.replace_substring(normalized, _SPACE_MARK, " "))
+        words = split_chunks(pc.replace_substring(normalized, _SPACE_MARK, " "))
+        chunks, offsets = self.lattice.cut_long(*words)
         best = self._cache.lookup(chunks)
         ids, id_offsets = ragged.from_lists(best.field("ids"))
         scores, losses = best.field("score").to_numpy(), best.field("loss").to_numpy()

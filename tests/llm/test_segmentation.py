@@ -1,4 +1,7 @@
+import random
+import struct
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -67,6 +70,41 @@ def test_the_n_best_of_prose_and_of_runs_full_of_ties(model, library):
     assert_n_best(model, library, texts, 25)
 
 
+def test_text_without_spaces_is_cut_where_no_piece_crosses(model, library):
+    draw = random.Random(1)
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x5600)) for _ in range(600))
+    letters = "".join(draw.choices("aeqxzj7/", k=900))
+    texts = [chinese, f"{chinese[:99]}information{chinese}", letters]
+    with patch.object(model.lattice, "n_best", wraps=model.lattice.n_best) as search:
+        assert_n_best(model, library, texts, 4)
+    assert max(len(chunk) for call in search.call_args_list for chunk in call.args[0]) < 48
+    assert_n_best(model, library, ["".join(prose(3, 300).split())], 4)
+
+
+def unigram_model(scores):
+    """A model file with made-up pieces and scores, written field by field."""
+
+    def field(number, content):
+        return bytes([8 * number + 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    reserved = piece("<unk>", 0, 2) + piece("<s>", 0, 3) + piece("</s>", 0, 3)
+    pieces = b"".join(piece(text, score, 1) for text, score in scores.items())
+    return reserved + pieces + field(3, field(1, b"identity"))
+
+
+def test_the_best_path_of_a_unigram_model_is_the_usual_encoding():
+    draw, texts = random.Random(2), [prose(seed, 40, per_line=40) for seed in range(30)]
+    marked = "▁" + texts[0].replace(" ", "▁")
+    parts = {marked[i : i + size] for i in range(len(marked)) for size in (2, 3, 4)}
+    pieces = [*"▁abcdefghijklmnopqrstuvwxyz", *sorted(p for p in parts if "▁" not in p[1:])]
+    content = unigram_model({piece: -draw.uniform(2, 9) for piece in pieces})
+    *_, ids = PieceModel(content).encode(pa.array(texts), 1)
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 def test_a_short_text_gives_every_segmentation_once(model, library):
     paths = map(library.id_to_piece, model.encode(pa.array(["the"]), 99)[-1].to_pylist())
     assert sorted(map("|".join, paths)) == sorted(
