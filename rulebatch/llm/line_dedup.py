@@ -17,7 +17,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     A null text stays null and has no lines, like an empty one. Texts with fewer lines than a
     window, and windows of blank lines only, are left alone. Rows with the same id and text are one
     document, so all of them get the same result. Rows without an id come last, and different texts
-    under one id are ordered by their hash. An empty table gives an empty table.
+    under one id are ordered by their hash. An empty table gives an empty table. A very long text
+    costs time and memory in proportion to its length.
 
     Only first occurrences travel back to their documents, where all other windows count as later
     ones. So a window that is everywhere is reduced before the shuffle and is never a join key.

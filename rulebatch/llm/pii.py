@@ -87,6 +87,7 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> Data
     """Add or replace ``spans``, as ``SpanClassifier.spans`` gives them, without a shuffle.
 
     Every row gives one row, also a repeated one or one with nulls, and an empty table gives none.
+    A very long text costs time and memory about in proportion to its length.
     """
     return documents.withColumn("spans", once(classifier.spans(F.col("text"))))
 
@@ -120,15 +121,21 @@ def mask_personal_data(documents: DataFrame, classifier: SpanClassifier) -> Data
     return documents.withColumn("text", once(let(_in_text_order(classifier.spans(text)), mask)))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right, given rows of votes (1, -1 or 0) and their counts."""
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, bounds: tuple[float, float] = _RELIABILITY_RANGE
+) -> np.ndarray:
+    """How often each labeler is right, given rows of votes (1, -1 or 0) and their counts.
+
+    Labelers that only ever vote one way need ``bounds``. Without them, the likeliest explanation of
+    any votes is that everything is personal data and that every vote against is wrong.
+    """
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     cast = counts @ (votes != 0) + _PRIOR_VOTES
     for _ in range(200):
         personal = _posterior(votes, reliabilities)
         right = counts * personal @ (votes > 0) + counts * (1 - personal) @ (votes < 0)
         right += _PRIOR_VOTES * _PRIOR_RELIABILITY
-        reliabilities = np.clip(right / cast, *_RELIABILITY_RANGE)
+        reliabilities = np.clip(right / cast, *bounds)
     return reliabilities
 
 

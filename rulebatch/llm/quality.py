@@ -21,7 +21,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 10_000) ->
     """For each bucket, the logarithm of its probability in the target over that in the corpus.
 
     Both models count every text that they are given. The target is smoothed towards the corpus, so
-    an empty target prefers nothing.
+    an empty target prefers nothing, and with an empty corpus too every ratio is 1.
     """
     raw_counts, target_counts = _count_ngrams(raw, buckets), _count_ngrams(target, buckets)
     in_raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
@@ -33,7 +33,8 @@ def importance_weights(documents: DataFrame, log_ratios: np.ndarray) -> DataFram
     """``doc_id``, ``n_ngrams`` and ``log_weight`` of every whole text, without a shuffle.
 
     Every row gives one row, also a repeated one or one without an id. A null or empty text has no
-    n-grams and a log weight of 0.
+    n-grams and a log weight of 0. Other columns are dropped, and an empty table gives no rows. A
+    very long text costs time and memory in proportion to its length.
     """
 
     def weigh(doc_ids, texts):
@@ -51,7 +52,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     Adds or replaces ``gumbel_key``, the log weight plus Gumbel noise; ``draw``, the rank by that
     key from 1; and ``kept``, true for the first ``k`` draws. The noise is a hash of the seed, the
     id and the weight, so a repeated or retried run draws the same. Repeated rows tie, and each
-    takes a draw.
+    takes a draw. An empty table gives an empty table.
     """
     hashed = F.xxhash64(F.lit(seed), "doc_id", "log_weight")
     uniform = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52

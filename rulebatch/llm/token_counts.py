@@ -33,7 +33,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     library's without added special tokens. A special token's string within a text counts as one.
 
     Every row gives one row, also a repeated one or one without an id, and an empty table gives
-    none. A null or empty text has 0 bytes and 0 tokens. A word of n bytes costs n log n steps.
+    none. A null or empty text has 0 bytes and 0 tokens. Other columns are dropped. A word of n
+    bytes costs n log n steps, and a very long text as much as its words.
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_byte_pair_tokenizer(tokenizer_path))
 

@@ -84,6 +84,31 @@ def test_reliabilities_are_recovered_without_labels():
     assert found == pytest.approx(true, abs=0.02)
 
 
+def test_the_estimate_equals_expectation_maximisation_vote_by_vote():
+    draw = random.Random(3)
+    votes = [[draw.choice([0, label, label, -label]) for _ in range(3)] for label in [1, -1] * 40]
+    expected = [0.8] * 3
+    for _ in range(200):
+        right, cast = [8.0] * 3, [10] * 3
+        for row in votes:
+            likelihoods = {
+                label: np.prod([r if v == label else 1 - r for v, r in zip(row, expected) if v])
+                for label in (1, -1)
+            }
+            for labeler in np.flatnonzero(row):
+                right[labeler] += likelihoods[row[labeler]] / sum(likelihoods.values())
+                cast[labeler] += 1
+        expected = np.divide(right, cast)
+    patterns = np.unique(votes, axis=0, return_counts=True)
+    assert pii.estimate_reliabilities(*patterns, bounds=(0, 1)) == pytest.approx(expected)
+
+
+def test_bounds_keep_a_labeler_that_only_objects_from_counting_in_favour():
+    votes, counts = np.array([[1, 1, 0], [1, 0, -1], [0, 0, -1]]), np.array([900, 300, 2000])
+    assert pii.estimate_reliabilities(votes, counts, bounds=(0, 1))[-1] < 0.1
+    assert pii.estimate_reliabilities(votes, counts)[-1] > 0.5
+
+
 def test_base_spans_equal_the_plain_patterns(spark, classifier):
     draw = random.Random(2)
     pieces = [*"0123456789...  --++@@()a_é🙂\n", "255", "256", "4111", "4111111111111111", "a@b.c"]
