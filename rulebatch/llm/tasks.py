@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rulebatch.operators.joins import shuffle_partitions
+from rulebatch.operators.joins import estimated_bytes, shuffle_partitions
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import materialize_measured, scratch_folder
 
 # The text that a task works on at once. Its working arrays take some twenty times as much.
 BLOCK_BYTES = 4 * 2**20
 MAX_BROADCAST_ROWS = 500_000
+_MAX_SPREAD_MEGABYTES = 24
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -96,6 +97,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out a table that a single task would read, for work that is costly by the megabyte."""
+    megabytes = estimated_bytes(rows) // 2**20
+    if not 1 < megabytes <= _MAX_SPREAD_MEGABYTES:
+        return rows
+    return rows.repartition(min(megabytes, shuffle_partitions(rows)))
+
+
 def stored_for_join(rows: DataFrame) -> tuple[DataFrame, int]:
     """Store and count narrow rows. Few enough are broadcast, so the other side needn't move."""
     stored, count = materialize_measured(rows, F.count("*"))

@@ -28,6 +28,7 @@ from rulebatch.llm.tasks import (
     map_batches,
     map_texts,
     spread,
+    spread_if_small,
     text_blocks,
     whole_text,
 )
@@ -113,14 +114,15 @@ class ToxicityModel:
 
         A null text, an empty one, or one that shares no word with any example scores 0. Repeated
         rows and rows without an id are scored like any other, other columns are dropped, and an
-        empty table gives an empty table. There is no shuffle. A very long text costs time and
-        memory in proportion to its length, and at most one pass over the index.
+        empty table gives an empty table. Only a small table is shuffled. A very long text costs
+        time and memory in proportion to its length, and at most one pass over the index.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
-        return map_texts(documents, lambda ids, texts: (ids, *shared.value.judge(texts)), _SCORES)
+        dealt = spread_if_small(documents)
+        return map_texts(dealt, lambda ids, texts: (ids, *shared.value.judge(texts)), _SCORES)
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
-        """The rows that score below the threshold, with all their columns and without a shuffle."""
+        """The rows that score below the threshold, with all their columns."""
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def keep_clean(batches):
@@ -129,7 +131,8 @@ class ToxicityModel:
                     scores, *_ = shared.value.judge(batch["text"][block])
                     yield batch["row"][block].filter(scores < threshold).flatten()
 
-        wrapped = documents.select(whole_text().alias("text"), F.struct("*").alias("row"))
+        dealt = spread_if_small(documents)
+        wrapped = dealt.select(whole_text().alias("text"), F.struct("*").alias("row"))
         return map_batches(wrapped, keep_clean, documents.schema.toNullable().toDDL())
 
     def judge(self, texts: pa.StringArray) -> list:
