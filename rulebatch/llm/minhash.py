@@ -34,12 +34,14 @@ from rulebatch.llm.tasks import (
 from rulebatch.llm.words import NON_BLANK, Words, chain, scramble
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
-from rulebatch.sources.scratch import materialize
+from rulebatch.sources.scratch import materialize, materialize_measured
 
 # A pair is dismissed if its estimate lies this many standard deviations below the threshold.
 _ESTIMATE_MARGIN = 6
 # The shingles that are permuted at once, few enough to stay in the processor's cache.
 _SHINGLES_AT_ONCE = 2**16
+# A large bucket with this share of close copies is a flood, which its hub links in linear time.
+_MIN_CORE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -249,16 +251,22 @@ def _band_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:
 def _search_crowds(members: DataFrame, documents: DataFrame, minhash: MinHash) -> list[DataFrame]:
     """The buckets that are left to search, followed by the possible links within any crowds.
 
-    Near copies meet in most of their bands. Members of a large bucket that don't form a crowd,
-    together with all that share any bucket with them. They are handed to the prefix filter if it
-    has them meet fewer others than the bands have their heaviest meet, and marked ``searched``.
+    A crowd is a large bucket in which hardly any member meets the others in most bands, as the core
+    of a flood of near copies does. Its members and those who share a bucket with them go to the
+    prefix filter, if that has them meet fewer others than the bands do, and become ``searched``.
     """
     largest, weight, threshold = F.col("largest"), F.col("weight"), minhash.exact_threshold
-    crowded = members.where(largest > minhash.crowded_bucket)
-    loose = crowded.where(2 * weight < minhash.bands * largest)
-    if loose.isEmpty():
+    is_core = (2 * weight >= minhash.bands * largest).cast("int")
+    touched, most = materialize_measured(
+        members.where(largest > minhash.crowded_bucket)
+        .groupBy("group")
+        .agg(F.count("*"), F.avg(is_core), F.max(weight))
+        .toDF("group", "count", "core", "heaviest")
+        .where(F.col("core") < _MIN_CORE_SHARE),
+        F.max("count"),
+    )
+    if (most or 0) <= minhash.crowded_bucket:
         return [members]
-    touched = materialize(loose.groupBy("group").agg(F.max(weight).alias("heaviest")))
     mates = lookup(members, touched, ["group"], spread_by="id").groupBy("id", "weight")
     crowd = materialize(mates.agg(F.max("heaviest").alias("heaviest")))
     sets = _stored_sets(_with_texts(crowd, documents), "weight", minhash)
@@ -271,10 +279,9 @@ def _search_crowds(members: DataFrame, documents: DataFrame, minhash: MinHash) -
     chosen = profiled.join(searched, "id", "left_semi")
     marked = members.join(searched, "id", "left").fillna(False, ["searched"])
     still_open = materialize(marked.where("NOT searched").select("group").distinct())
-    return [
-        materialize(lookup(marked, still_open, ["group"], spread_by="id", keys_from=members)),
-        prefix_filter.possible_links(chosen, threshold, 2 * minhash.crowded_bucket),
-    ]
+    left = lookup(marked, still_open, ["group"], "left_semi", spread_by="id", keys_from=members)
+    links = prefix_filter.possible_links(chosen, threshold, 2 * minhash.crowded_bucket)
+    return [materialize(left), links]
 
 
 def _stored_sets(texts: DataFrame, carried: str, minhash: MinHash) -> DataFrame:
