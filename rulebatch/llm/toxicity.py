@@ -33,7 +33,7 @@ from rulebatch.llm.tasks import (
     whole_text,
 )
 from rulebatch.llm.words import ALPHANUMERIC, Words
-from rulebatch.operators.keyed import first_per_key
+from rulebatch.operators.keyed import union_all
 from rulebatch.sources.scratch import materialize, materialize_measured, scratch_scope
 
 # Latin-1 signs, general and CJK punctuation, and emoji: beyond ASCII, but no part of a word.
@@ -230,7 +230,8 @@ def _examples(documents: DataFrame, labels: DataFrame, per_label: int) -> tuple[
         labelled.groupBy("label", "content").agg(F.min("doc_id").alias("doc_id")),
         F.array(*(F.count_if(F.col("label") == label) for label in (0, 1))),
     )
-    sample = F.broadcast(materialize(first_per_key(distinct, "label", per_label, "content")))
+    in_order = (distinct.where(F.col("label") == label).orderBy("content") for label in (0, 1))
+    sample = F.broadcast(materialize(union_all(rows.limit(per_label) for rows in in_order)))
 
     def describe(batches):
         for some in (batch[block] for batch in batches for block in blocks_of(batch["text"])):
