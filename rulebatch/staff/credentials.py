@@ -125,9 +125,9 @@ def reload_credentials(
     if in_use is not None and (not key or key.version < in_use):
         log.warning("credentials kept as it was: it is sealed under key %s", in_use)
         return LoadReport("needs_key", table.read().limit(0), {"key_version": in_use})
+    notes = {"as_of": as_of.isoformat()}
     if key:
-        rows = _sealed(rows, key)
-    notes = {"as_of": as_of.isoformat(), "key_version": key and key.version}
+        rows, notes["key_version"] = _sealed(rows, key), key.version
     return reconciled_load(table, rows, employees, notes, stamp, keys=["employee_id"])
 
 
