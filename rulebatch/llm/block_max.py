@@ -1,13 +1,22 @@
 """An inverted index of sparse vectors that skips blocks which cannot hold a nearest neighbour."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from rulebatch.llm import ragged
+from rulebatch.llm.tasks import slices_by_size
 
 # Products that differ by less than this are taken for equal, since sums are rounded.
 _ROUNDING_SLACK = 1e-12
+# These change only the cost. A posting list that covers this share of the rows is unpacked.
+_FREQUENT_SHARE, _MAX_FREQUENT_TERMS = 0.06, 768
+_FIRST_BLOCKS = 4
+_VALUES_AT_ONCE = 2**20
+
+Neighbours = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -16,9 +25,13 @@ class BlockMaxIndex:
 
     A cell holds the postings of one term in one block, and only cells with postings exist (Ding and
     Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
+
+    Nearly every query holds the frequent terms. Their postings are unpacked where the index is
+    searched, so that one matrix product reads a block for all the queries that need it.
     """
 
-    n_rows: int
+    n_blocks: int
+    block: int
     rows: np.ndarray
     weights: np.ndarray
     first_cells: np.ndarray
@@ -35,44 +48,119 @@ class BlockMaxIndex:
         rows, terms, weights = rows[order], terms[order], weights[order]
         firsts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(rows // block, prepend=-1))
         return cls(
-            rows.max(initial=-1) + 1,
-            rows,
+            int(rows.max(initial=0)) // block + 1,
+            block,
+            rows.astype(np.int32),
             weights,
             terms[firsts].searchsorted(np.arange(n_terms + 1)),
             np.append(firsts, len(rows)),
-            rows[firsts] // block,
+            (rows[firsts] // block).astype(np.int32),
             np.maximum.reduceat(weights, firsts),
         )
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The rows and values of the ``k`` largest positive inner products, and of all that tie.
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Neighbours:
+        """The rows and values of the ``k`` largest positive inner products, and of all that tie."""
+        return self.nearest_each(terms, weights, np.array([0, len(terms)]), k)[0]
+
+    def nearest_each(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int
+    ) -> list[Neighbours]:
+        """``nearest`` for each of several queries, whose results don't depend on each other.
 
-        Blocks are read in the order of their upper bounds, more of them each time, until no bound
-        that is left reaches the k-th product.
+        A query first reads the blocks with its highest upper bounds. Of the others, it reads only
+        those whose bound reaches the k-th product found so far.
         """
-        counts = self.first_cells[terms + 1] - self.first_cells[terms]
-        cells, weights = ragged.ranges(self.first_cells[terms], counts), weights.repeat(counts)
-        blocks = self.blocks[cells]
-        bounds = np.bincount(blocks, weights * self.maxima[cells])
-        products, least, step = np.zeros(self.n_rows), 0.0, 4
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        while len(waiting):
-            is_due = np.zeros(len(bounds), bool)
-            is_due[waiting[:step]] = True
-            due = np.flatnonzero(is_due[blocks])
-            products += self._score(cells[due], weights[due])
-            if len(leading := products[products > least]) >= k:
-                least = max(0.0, np.partition(leading, -k)[-k] - _ROUNDING_SLACK)
-            waiting, step = waiting[step:], 8 * step
-            waiting = waiting[bounds[waiting] + _ROUNDING_SLACK > least]
-        rows = np.flatnonzero(products > least)
-        rows = rows[np.argsort(-products[rows], kind="stable")]
-        return rows, products[rows]
-
-    def _score(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        starts = self.first_postings[cells]
-        lengths = self.first_postings[cells + 1] - starts
-        postings = ragged.ranges(starts, lengths)
-        contributions = weights.repeat(lengths)
-        contributions *= self.weights[postings]
-        return np.bincount(self.rows[postings], contributions, self.n_rows)
+        postings = np.where(self._columns[terms] < 0, self._list_lengths[terms], 0)
+        sizes = ragged.sums(postings, offsets) + self.n_blocks * self.block
+        found = []
+        for some in slices_by_size(sizes, _VALUES_AT_ONCE):
+            edges = offsets[some.start : some.stop + 1]
+            span = slice(edges[0], edges[-1])
+            found += self._search(terms[span], weights[span], edges - edges[0], k)
+        return found
+
+    def _search(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int
+    ) -> Iterator[Neighbours]:
+        (tiles, tile_maxima), n_queries = self._unpacked, len(offsets) - 1
+        queries, columns = ragged.owners(offsets), self._columns[terms]
+        is_rare, frequent = columns < 0, np.zeros((n_queries, tiles.shape[2]))
+        frequent[queries[~is_rare], columns[~is_rare]] = weights[~is_rare]
+        cells, counts = _spanned(self.first_cells, terms[is_rare])
+        queries, weights = queries[is_rare].repeat(counts), weights[is_rare].repeat(counts)
+
+        visits = queries * self.n_blocks + self.blocks[cells]
+        bounds = frequent @ tile_maxima.T
+        _add_at(bounds, visits, weights * self.maxima[cells])
+        of_rare, products = np.zeros((2, n_queries, self.n_blocks, self.block))
+
+        def read(is_due):
+            due = np.flatnonzero(is_due.ravel()[visits])
+            postings, lengths = _spanned(self.first_postings, cells[due])
+            places = (queries[due] * of_rare[0].size).repeat(lengths)
+            places += self.rows.take(postings)
+            _add_at(of_rare, places, weights[due].repeat(lengths) * self.weights.take(postings))
+            for block in np.flatnonzero(is_due.any(axis=0)):
+                some = np.flatnonzero(is_due[:, block])
+                products[some, block] = of_rare[some, block] + self._score(block, frequent[some])
+
+        leading = np.arange(n_queries)[:, None], np.argsort(-bounds)[:, :_FIRST_BLOCKS]
+        is_first = np.zeros(bounds.shape, bool)
+        is_first[leading] = True
+        read(is_first)
+        least = _just_below_kth(products[leading].reshape(n_queries, -1), k)
+        read(~is_first & (bounds > least[:, None]))
+
+        by_row = tiles.reshape(self.n_blocks * self.block, tiles.shape[2])
+        for query, values in enumerate(products.reshape(n_queries, -1)):
+            rows = np.flatnonzero(values > least[query])
+            rows = rows[values[rows] > _just_below_kth(values[rows], k)]
+            # A matrix product's rounding depends on its shape, so the winners are summed again.
+            sums = of_rare[query].ravel()[rows] + (by_row[rows] * frequent[query]).sum(axis=1)
+            order = np.argsort(-sums, kind="stable")
+            yield rows[order], sums[order]
+
+    def _score(self, block: int, frequent: np.ndarray) -> np.ndarray:
+        tiles, _ = self._unpacked
+        return frequent @ tiles[block].T
+
+    @cached_property
+    def _list_lengths(self) -> np.ndarray:
+        return np.diff(self.first_postings[self.first_cells])
+
+    @cached_property
+    def _columns(self) -> np.ndarray:
+        """Each term's place among the frequent ones, or -1."""
+        longest = np.argsort(-self._list_lengths, kind="stable")[:_MAX_FREQUENT_TERMS]
+        is_frequent = self._list_lengths[longest] >= _FREQUENT_SHARE * self.n_blocks * self.block
+        columns = np.full(len(self._list_lengths), -1)
+        columns[longest[is_frequent]] = np.arange(is_frequent.sum())
+        return columns
+
+    @cached_property
+    def _unpacked(self) -> tuple[np.ndarray, np.ndarray]:
+        """The frequent terms' weights by block, row and column, and their maxima by block."""
+        terms = np.flatnonzero(self._columns >= 0)
+        postings, lengths = _spanned(self.first_postings[self.first_cells], terms)
+        tiles = np.zeros((self.n_blocks, self.block, len(terms)))
+        blocks, rows = np.divmod(self.rows[postings], self.block)
+        tiles[blocks, rows, self._columns[terms].repeat(lengths)] = self.weights[postings]
+        return tiles, tiles.max(axis=1)
+
+
+def _spanned(firsts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items of the chosen lists, and how many each has, given where every list starts."""
+    starts = firsts[chosen]
+    counts = firsts[chosen + 1] - starts
+    return ragged.ranges(starts, counts), counts
+
+
+def _add_at(totals: np.ndarray, flat_places: np.ndarray, values: np.ndarray) -> None:
+    totals += np.bincount(flat_places, values, totals.size).reshape(totals.shape)
+
+
+def _just_below_kth(values: np.ndarray, k: int) -> np.ndarray:
+    """What a product must exceed to tie with the k-th largest along the last axis, or else 0."""
+    if values.shape[-1] < k:
+        return np.zeros(values.shape[:-1])
+    return np.maximum(np.partition(values, -k)[..., -k] - _ROUNDING_SLACK, 0.0)

@@ -7,7 +7,6 @@ markers finds the examples most like it, and no length of harmless text hides a
 """
 
 from dataclasses import dataclass, replace
-from functools import lru_cache
 from itertools import pairwise
 from math import log
 
@@ -138,14 +137,8 @@ class ToxicityModel:
     def judge(self, texts: pa.StringArray) -> list:
         """The scores, markers and neighbours of a block of texts."""
         terms, counts, offsets = _count_terms(texts, self.vocabulary.words)
-        weights, spans = self.vocabulary.weights(terms, counts, offsets), pairwise(offsets)
-
-        @lru_cache(maxsize=None)
-        def nearest(terms, weights):
-            vector = np.frombuffer(terms, np.int32), np.frombuffer(weights)
-            return self.index.nearest(*vector, self.neighbours)
-
-        found = [nearest(terms[a:b].tobytes(), weights[a:b].tobytes()) for a, b in spans]
+        weights = self.vocabulary.weights(terms, counts, offsets)
+        found = self.index.nearest_each(terms, weights, offsets, self.neighbours)
         slope, intercept = self.calibration
         rows, cosines = map(np.concatenate, zip(*found))
         evidence = pa.StructArray.from_arrays(

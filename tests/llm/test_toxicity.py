@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rulebatch.llm import queries
+from rulebatch.llm import block_max, queries
 from rulebatch.llm.block_max import BlockMaxIndex
 from rulebatch.llm.toxicity import ToxicitySettings, fit_toxicity
 from tests.llm.corpora import documents, odd_documents, prose, sample_table, with_clashing_columns
@@ -58,9 +58,26 @@ def test_the_index_finds_what_comparing_with_every_row_finds():
 def test_the_index_skips_blocks_whose_bound_is_too_low(monkeypatch):
     index = BlockMaxIndex.of(np.arange(6400), np.zeros(6400, int), np.arange(1.0, 6401), 1)
     read, score = [], BlockMaxIndex._score
-    monkeypatch.setattr(BlockMaxIndex, "_score", lambda *a: read.extend(a[1]) or score(*a))
+    monkeypatch.setattr(BlockMaxIndex, "_score", lambda *a: read.append(a[1]) or score(*a))
     assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
-    assert len(read) <= 4
+    assert 0 < len(read) <= 4
+
+
+@pytest.mark.parametrize("values_at_once", [1, 5000, 2**20])
+def test_a_batch_of_queries_finds_what_each_finds_alone(monkeypatch, values_at_once):
+    monkeypatch.setattr(block_max, "_VALUES_AT_ONCE", values_at_once)
+    draw, shares = np.random.default_rng(2), 1 / np.arange(1, 201)
+    matrix, asked = (draw.random((n, 200)) * (draw.random((n, 200)) < shares) for n in (500, 60))
+    matrix[400:], asked[::20] = matrix[:100], 0
+    index = BlockMaxIndex.of(*np.nonzero(matrix), matrix[matrix > 0], 200, block=16)
+    owners, terms = np.nonzero(asked)
+    together = index.nearest_each(terms, asked[asked > 0], owners.searchsorted(range(61)), 7)
+    for query, (found, products) in zip(asked, together, strict=True):
+        exact = (matrix * query).sum(axis=1)
+        assert set(found) == set(np.flatnonzero((exact >= np.sort(exact)[-7]) & (exact > 0)))
+        assert products == pytest.approx(exact[found], abs=1e-12)
+        alone = index.nearest(np.flatnonzero(query), query[query > 0], 7)
+        assert [found.tolist(), products.tolist()] == [each.tolist() for each in alone]
 
 
 def test_near_copies_all_stay_but_make_no_harmless_word_a_marker(fitted):
