@@ -25,11 +25,20 @@ def bloom_filtered(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
     If the batch's keys would saturate a filter of ``MAX_FILTER_BYTES``, all rows stay.
     """
-    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    likely, _ = bloom_split(rows, batch, keys)
+    return likely
+
+
+def bloom_split(
+    rows: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``bloom_filtered`` keeps, and the rest, whose keys the batch surely lacks."""
+    schema = rows.schema.toNullable()
+    hashed = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
     wanted = batch.dropna(subset=[*keys])
     (count,) = wanted.agg(F.approx_count_distinct(hashed)).first()
     if count * MIN_BITS_PER_KEY > 8 * MAX_FILTER_BYTES:
-        return rows
+        return rows, rows.limit(0)
     n_pages = max(1, ceil(min(count * BITS_PER_KEY / 8, MAX_FILTER_BYTES) / PAGE_BYTES))
     n_words = n_pages * _WORDS_PER_PAGE
     word, bits = F.pmod(F.shiftright(hashed, _PROBES * _BITS_PER_PROBE), n_words), _bits(hashed)
@@ -43,7 +52,8 @@ def bloom_filtered(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
         .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).bits.alias("_words"))
     )
     has_bits = F.col("_words")[(word % _WORDS_PER_PAGE).cast("int")].bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(pages), (_page(word) == F.col("_page")) & has_bits, "left_semi")
+    passes = (_page(word) == F.col("_page")) & has_bits
+    return tuple(rows.join(F.broadcast(pages), passes, how) for how in ("left_semi", "left_anti"))
 
 
 def _bits(hashed: Column) -> Column:

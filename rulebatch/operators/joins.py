@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rulebatch.operators.bloom import PAGE_BYTES, bloom_filtered
+from rulebatch.operators.bloom import PAGE_BYTES, bloom_filtered, bloom_split
 
 # Hot keys are the most frequent ones in a sample. Any other key is rare in the sample or holds
 # less than 1 / MAX_HOT_KEYS of it. The sample only steers rows to tasks and never changes a result.
@@ -117,6 +117,24 @@ def named_in(rows: DataFrame, batch: DataFrame, keys: Sequence[str], spread_by:
     return lookup(likely, wanted, keys, "left_semi", spread_by=spread_by, keys_from=rows)
 
 
+def join_sparse(
+    rows: DataFrame, extras: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner join for wide rows of which many have no match. Those aren't shuffled.
+
+    Unless ``extras`` can be broadcast, a Bloom filter of its keys sorts the rows out while they are
+    scanned. Both sides are read more than once, so they should be stored.
+    """
+    if is_small(extras) or is_small(rows):
+        return rows.join(extras, [*keys], how)
+    likely, unmatched = bloom_split(rows, extras, keys)
+    joined = likely.join(extras, [*keys], how)
+    if how == "inner":
+        return joined
+    blanks = {name: F.lit(None) for name in extras.columns if name not in keys}
+    return joined.union(unmatched.withColumns(blanks).select(*joined.columns))
+
+
 def join_codes(rows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a code list on its first column. Shuffling on so few values would idle most tasks."""
     is_tiny = estimated_bytes(codes) <= MAX_CODE_LIST_BYTES

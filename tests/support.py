@@ -129,6 +129,21 @@ def shuffled_scans(result: DataFrame) -> str:
     return " ".join(paths(result._jdf.queryExecution().executedPlan().initialPlan(), False))
 
 
+def shuffled_rows(result: DataFrame, *columns: str) -> int:
+    """Run the plan, and count the rows of the shuffles that carry all these columns."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        carries = node.nodeName() == "Exchange" and {*columns} <= {*node.schema().fieldNames()}
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(map(count, children))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     columns = (column.split() for column in schema.split(", "))
     return pa.schema((name, _TYPES[data_type]) for name, data_type in columns)

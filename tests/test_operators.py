@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from rulebatch.operators import bloom, graph, overlap
 from rulebatch.operators.checks import constraint_check, max_widths, not_null
 from rulebatch.operators.graph import connected_components
-from rulebatch.operators.joins import HotKeys, lookup, named_in, narrowed
+from rulebatch.operators.joins import HotKeys, join_sparse, lookup, named_in, narrowed
 from rulebatch.operators.keyed import keyed_update, upsert
 from rulebatch.operators.ordered import OrderedGroups, sequential_id
 from rulebatch.operators.similarity import near_pairs
 from tests.brute_force import components, edit_distance
-from tests.support import by_key, frame, physical_plan, rows
+from tests.support import by_key, frame, physical_plan, rows, shuffled_rows
 
 
 def largest_task_share(result) -> float:
@@ -188,6 +188,17 @@ def test_keys_that_would_saturate_the_filter_get_none(spark, monkeypatch):
     assert bloom.bloom_filtered(facts, facts, ["id"]) is facts
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize(("filter_bytes", "moved"), [(2**20, range(100, 150)), (1, [4999, 5000])])
+def test_a_sparse_join_moves_only_likely_rows(spread_spark, monkeypatch, how, filter_bytes, moved):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
+    wide = spread_spark.range(5000).selectExpr("string(id) AS body", "nullif(id, 1) AS key")
+    extras = spread_spark.range(0, 6000, 50).selectExpr("array(id) extra", "nullif(id, 5500) key")
+    joined = join_sparse(wide, extras, ["key"], how)
+    assert rows(joined) == rows(wide.join(extras, "key", how))
+    assert shuffled_rows(joined, "body") in moved
+
+
 def test_the_links_of_a_large_star_are_salted(spread_spark):
     star = spread_spark.range(1, 3000).selectExpr("id AS high", "id DIV 3000 AS low")
     with patch.object(graph, "lookup", wraps=lookup) as joins:
