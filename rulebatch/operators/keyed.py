@@ -1,12 +1,25 @@
 """Choosing, changing and listing rows by key."""
 
 from collections.abc import Iterable, Sequence
+from enum import Enum, auto
 from functools import reduce
+from operator import eq, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+class NullKeys(Enum):
+    """How a join matches null keys. Spark uses buckets only where null doesn't equal null."""
+
+    # One null-safe join, which shuffles all rows.
+    MIXED = auto()
+    # A plain join, and a null-safe one of just the rows with a null in their key.
+    APART = auto()
+    # A plain join, since one side is known to have no null key.
+    ABSENT = auto()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -47,6 +60,31 @@ def upsert(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFram
     return join_null_safe(rows, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
+def not_overridden(
+    rows: DataFrame,
+    rivals: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    null_keys: NullKeys = NullKeys.MIXED,
+) -> DataFrame:
+    """The rows whose key no rival has or, with ``order``, none that is higher in those columns."""
+    rivals = rivals.select(*(F.col(name).alias(f"_rival_{name}") for name in [*keys, *order]))
+    rival_rank = F.struct(*(F.col(f"_rival_{name}").alias(name) for name in order))
+    is_higher = [rival_rank > F.struct(*order)] if order else []
+
+    def unmatched(left, right, equal):
+        same_key = [equal(F.col(key), F.col(f"_rival_{key}")) for key in keys]
+        return left.join(right, same_key + is_higher, "left_anti")
+
+    def has_null(prefix=""):
+        return reduce(or_, (F.isnull(f"{prefix}{key}") for key in keys))
+
+    if null_keys is not NullKeys.APART:
+        return unmatched(rows, rivals, eq if null_keys is NullKeys.ABSENT else F.equal_null)
+    odd = unmatched(rows.where(has_null()), rivals.where(has_null("_rival_")), F.equal_null)
+    return unmatched(rows.where(~has_null()), rivals, eq).union(odd)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -13,6 +13,8 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rulebatch.operators.keyed import NullKeys
+
 log = logging.getLogger(__name__)
 
 
@@ -24,6 +26,7 @@ class Folder:
     schema: StructType
     keys: Sequence[str] = ()
     buckets: int = 0
+    null_keys: NullKeys = NullKeys.MIXED
 
     def write(self, rows: DataFrame, sort_by: Sequence[str]) -> None:
         """Write rows into the buckets, one file each if they are already partitioned that way."""
@@ -54,10 +57,16 @@ def open_namespace(spark: SparkSession, namespace: str, folder: str | None = Non
 
 
 def show_as(
-    spark: SparkSession, name: str, parts: Sequence[Folder], columns: Sequence[str]
+    spark: SparkSession,
+    name: str,
+    parts: Sequence[Folder],
+    columns: Sequence[str],
+    precedence: str | None = None,
 ) -> None:
     """Make ``namespace.table`` stand for these parts, of which later ones override by key.
 
+    With ``precedence``, a row overrides only those that aren't higher in that column.
+
     The name is a view over one external table per part. A view changes in one step, and since a
     part never changes, no session can hold a stale list of its files. A table that had the name
     before is renamed, as dropping it might delete its rows.
@@ -72,28 +81,56 @@ def show_as(
         aside = f"{name}_replaced_{uuid4().hex}"
         spark.sql(f"ALTER TABLE {_name(name)} RENAME TO {_name(aside)}")
         log.warning("%s was another table, which is now called %s", name, aside)
-    query = _merging_query([_name(f"{namespace}.{entry}") for entry in entries], parts[0], columns)
+    tables = [_name(f"{namespace}.{entry}") for entry in entries]
+    query = _merging_query(tables, parts[0], columns, precedence)
     spark.sql(f"{'ALTER' if held == 'VIEW' else 'CREATE'} VIEW {_name(name)} AS {query}")
     for earlier in spark.catalog.listTables(namespace, f"{table}_part_{'[0-9a-f]' * 32}"):
         if earlier.name not in entries and earlier.tableType == "EXTERNAL":
             spark.sql(f"DROP TABLE {_name(f'{namespace}.{earlier.name}')}")
 
 
-def _merging_query(tables: Sequence[str], base: Folder, columns: Sequence[str]) -> str:
+def _merging_query(
+    tables: Sequence[str], base: Folder, columns: Sequence[str], precedence: str | None
+) -> str:
     if not base.keys or len(tables) == 1:
         return " UNION ALL ".join(f"SELECT {_listed(columns)} FROM {table}" for table in tables)
     changes = (f"SELECT *, {i} AS _part FROM {table}" for i, table in enumerate(tables[1:]))
-    equals = "=" if base.buckets else "<=>"
-    same_key = " AND ".join(f"base.{key} {equals} changes.{key}" for key in map(_name, base.keys))
-    newest = (f"max_by({column}, _part) AS {column}" for column in map(_name, columns))
+    rank = f"struct({_name(precedence)}, _part)" if precedence else "_part"
+    newest = ", ".join(f"max_by({column}, {rank}) AS {column}" for column in map(_name, columns))
+    ahead = _not_overridden("changes", "base", base, [*base.schema.names, "_part"], precedence)
     return f"""
-        WITH changes AS ({" UNION ALL ".join(changes)})
-        SELECT {_listed(columns)} FROM {tables[0]} AS base ANTI JOIN changes ON {same_key}
+        WITH base AS (SELECT *, -1 AS _part FROM {tables[0]}),
+        changes AS ({" UNION ALL ".join(changes)})
+        {_not_overridden("base", "changes", base, columns, precedence)}
         UNION ALL
-        SELECT {", ".join(newest)} FROM changes GROUP BY {_listed(base.keys)}
+        SELECT {newest} FROM {f"({ahead})" if precedence else "changes"}
+        GROUP BY {_listed(base.keys)}
     """
 
 
+def _not_overridden(
+    rows: str, rivals: str, base: Folder, columns: Sequence[str], precedence: str | None
+) -> str:
+    """``keyed.not_overridden`` as the text that a view needs."""
+    keys, is_higher = [*map(_name, base.keys)], []
+    if precedence:
+        rank = _name(precedence)
+        is_higher = [f"struct(rival.{rank}, rival._part) > struct(own.{rank}, own._part)"]
+
+    def unmatched(condition, equals):
+        same_key = [f"own.{key} {equals} rival.{key}" for key in keys]
+        return f"""
+            SELECT {_listed(columns)} FROM (SELECT * FROM {rows} WHERE {condition}) AS own
+            ANTI JOIN (SELECT * FROM {rivals} WHERE {condition}) AS rival
+            ON {" AND ".join(same_key + is_higher)}
+        """
+
+    if base.null_keys is not NullKeys.APART:
+        return unmatched("true", "=" if base.null_keys is NullKeys.ABSENT else "<=>")
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    return f"{unmatched(f'NOT ({has_null})', '=')} UNION ALL {unmatched(has_null, '<=>')}"
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     is_own = spark.catalog.currentCatalog() == "spark_catalog"

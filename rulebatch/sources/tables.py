@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from rulebatch.operators.checks import breaks_any, not_null
 from rulebatch.operators.joins import estimated_bytes, is_small, shuffle_partitions
-from rulebatch.operators.keyed import join_null_safe, latest_per_key, union_all
+from rulebatch.operators.keyed import NullKeys, latest_per_key, not_overridden, union_all
 from rulebatch.sources.external import Folder, show_as
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_folder
@@ -53,8 +53,8 @@ class TableSpec:
     """What a result table holds.
 
     With ``keys`` it has one row per key: the one added last or, with ``precedence``, the one that
-    is highest in that column. Files are sorted by ``sort_by``, so that a reader of a few values can
-    skip most of each.
+    is highest in that column, where null is lowest and a tie goes to the later row. Files are
+    sorted by ``sort_by``, so that a reader of a few values can skip most of each.
     """
 
     name: str
@@ -70,7 +70,7 @@ class TableSpec:
     def has_base(self) -> bool:
         """Whether later parts override a first one, which can be stored in buckets."""
         is_plain = self.file_format == "parquet" and not (self.partition_by or self.options)
-        return bool(self.keys) and not self.precedence and is_plain
+        return bool(self.keys) and is_plain
 
 
 class Stamp(NamedTuple):
@@ -84,7 +84,7 @@ class Stamp(NamedTuple):
 class Load:
     """Rows written for a table. ``measures`` were taken while writing and include ``rows``.
 
-    ``buckets`` is set for a large base. It is 0 if a key is null, as such joins need a shuffle.
+    ``buckets`` is set for a large base, whose measures also count the rows with ``null_keys``.
     """
 
     folder: str
@@ -103,6 +103,7 @@ class _Version:
     generations: dict[str, int] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     buckets: dict[str, int | None] = field(default_factory=dict)
+    null_keys: dict[str, int] = field(default_factory=dict)
     listing: dict[str, object] | None = None
 
     @staticmethod
@@ -164,17 +165,18 @@ class Table:
         folders = [version.parts[name] for name in names]
         if not keys or len(folders) < 2:
             return self._scan(folders)
-        if self.spec.precedence:
-            return latest_per_key(self._scan(folders), keys, [self.spec.precedence])
         later = (self._scan([folder]) for folder in folders[1:])
         changes = union_all(rows.withColumn("_part", F.lit(i)) for i, rows in enumerate(later))
-        newest = latest_per_key(changes, keys, ["_part"]) if len(folders) > 2 else changes
-        if buckets := version.buckets.get(names[0]):
-            base = self._folder(folders[0], buckets).read(self.spark)
-            kept = base.join(changes.select(*keys), keys, "left_anti")
-        else:
-            kept = join_null_safe(self._scan(folders[:1]), changes.select(*keys), keys, "left_anti")
-        return kept.select(*self.schema.names).unionByName(newest.drop("_part"))
+        first = self._part(version, names[0])
+        base = first.read(self.spark) if first.buckets else self._scan(folders[:1])
+        base = base.withColumn("_part", F.lit(-1))
+        order = [self.spec.precedence, "_part"] if self.spec.precedence else []
+        kept = not_overridden(base, changes, keys, order, first.null_keys)
+        if order:
+            # Joined after the aggregate, the base would be shuffled to match its partitions.
+            changes = not_overridden(changes, base, keys, order, first.null_keys)
+        newest = latest_per_key(changes, keys, order or ["_part"]) if len(folders) > 2 else changes
+        return kept.unionByName(newest).select(*self.schema.names)
 
     def stage(self, rows: DataFrame, **measures: Column) -> Load:
         """Write rows under the declared schema, unseen by readers. Omitted columns are null."""
@@ -200,11 +202,12 @@ class Table:
         version.spec = asdict(self.spec) if parts or not version.spec else version.spec
         for name in dropping:
             del version.parts[name]
-            for by_part in (version.generations, version.rows, version.buckets):
+            for by_part in (version.generations, version.rows, version.buckets, version.null_keys):
                 by_part.pop(name, None)
         for name, load in parts.items():
             version.parts[name], version.generations[name] = load.folder, generation
             version.rows[name], version.buckets[name] = load.measures["rows"], load.buckets
+            version.null_keys[name] = load.measures.get("null_keys", 0)
         version.listing = listing or version.listing
         version.stamps.update([stamp] if stamp else [])
         version.notes.update(notes or {})
@@ -286,8 +289,7 @@ class Table:
             return self.stage(rows)
         buckets = min(ceil(estimated_bytes(rows) / BUCKET_BYTES) or 1, shuffle_partitions(rows))
         null_keys = F.count_if(breaks_any(not_null(self.spec.keys)))
-        load = self._write(rows, {"null_keys": null_keys}, buckets)
-        return replace(load, buckets=0 if load.measures["null_keys"] else buckets)
+        return replace(self._write(rows, {"null_keys": null_keys}, buckets), buckets=buckets)
 
     def _write(self, rows: DataFrame, measures: Mapping[str, Column], buckets: int = 0) -> Load:
         folder, observation, spec = uuid4().hex, Observation(), self.spec
@@ -318,15 +320,21 @@ class Table:
         changed = sum(version.rows.get(name, 0) for name in later)
         if changed > max(version.rows.get(base, 0), MIN_FOLDED_ROWS):
             return True
-        return version.buckets.get(base) is None and not is_small(self.read(base))
+        return not version.buckets.get(base) and not is_small(self.read(base))
 
     def _show(self, version: _Version) -> None:
         if version.listing and version.parts:
             table = Table(self.spark, self._store_folder, TableSpec(**version.spec))
-            buckets = (version.buckets.get(name) or 0 for name in version.parts)
-            parts = list(map(table._folder, version.parts.values(), buckets))
+            parts = [table._part(version, name) for name in version.parts]
             columns = [name for name in table.schema.names if name not in version.listing["hiding"]]
-            show_as(self.spark, version.listing["name"], parts, columns)
+            show_as(self.spark, version.listing["name"], parts, columns, table.spec.precedence)
+
+    def _part(self, version: _Version, name: str) -> Folder:
+        folder = self._folder(version.parts[name], version.buckets.get(name) or 0)
+        if not folder.buckets:
+            return folder
+        null_keys = NullKeys.APART if version.null_keys.get(name) else NullKeys.ABSENT
+        return replace(folder, null_keys=null_keys)
 
     def _folder(self, folder: str, buckets: int) -> Folder:
         path = self._files.qualified(self.load_path(folder))

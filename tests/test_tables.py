@@ -1,3 +1,4 @@
+import random
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -12,7 +13,7 @@ from rulebatch.sources import tables
 from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_folder
 from rulebatch.sources.tables import Stamp, Store, TableSpec
-from tests.support import by_key, frame, rows, shuffled_scans
+from tests.support import by_key, frame, in_order, rows, shuffled_rows, shuffled_scans
 
 SPEC = TableSpec("things", "key int, value string")
 
@@ -113,6 +114,42 @@ def test_updates_by_key_neither_rewrite_nor_shuffle_the_base(spread_spark, outpu
         assert (change.measures["rows"], table.parts()[0]) == (end - start, base.folder)
 
 
+@pytest.mark.parametrize("precedence", [None, "rank"])
+@pytest.mark.parametrize("null_keys", [False, True])
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_a_table_and_its_view_agree_on_each_key(request, output, session, null_keys, precedence):
+    spark, draw = request.getfixturevalue(session), random.Random(0)
+    spec = TableSpec("ranked", "a int, b int, rank int, batch int", ("a", "b"), precedence)
+    table, expected = Store(spark, output)[spec], {}
+    keys = [(a, b) for a in [None, *range(5)] for b in [None, *range(5)]]
+    for batch in range(3):
+        chosen = [key for key in draw.sample(keys, 24) if batch or null_keys or None not in key]
+        added = [(*key, draw.choice([None, 1, 2]), batch) for key in chosen]
+        for row in added:
+            held = expected.get(row[:2], row)
+            expected[row[:2]] = held if precedence and (held[2] or 0) > (row[2] or 0) else row
+        (table.add if batch else table.replace)(frame(spark, spec.schema, added))
+        table.list_as("merged.ranked", hiding=["rank"])
+        assert rows(table.read()) == in_order(expected.values())
+        assert rows(spark.table("merged.ranked")) == rows(table.read(), "a", "b", "batch")
+
+
+@pytest.mark.parametrize("precedence", [None, "value"])
+def test_only_the_null_keys_of_a_base_are_shuffled(spread_spark, output, precedence):
+    def numbered(end, value):
+        return spread_spark.range(end).selectExpr("nullif(int(id), 0) key", f"'{value}' value")
+
+    table = Store(spread_spark, output)[replace(SPEC, keys=("key",), precedence=precedence)]
+    base = table.replace(numbered(1000, "a"))
+    table.add(numbered(10, "b"))
+    table.add(numbered(5, "b"))
+    table.list_as("merged.things")
+    assert base.buckets and base.measures["null_keys"] == 1
+    for merged in table.read(), spread_spark.table("merged.things"):
+        assert by_key(merged.groupBy("value").count(), "value", "count") == {"a": 990, "b": 10}
+        assert 0 < shuffled_rows(merged) < 50
+
+
 def test_a_table_that_outgrows_its_base_gets_a_new_one(store, things, monkeypatch):
     monkeypatch.setattr(tables, "MIN_FOLDED_ROWS", 2)
     table = store[replace(SPEC, keys=("key",))]
