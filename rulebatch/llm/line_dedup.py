@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rulebatch.functions.rows import let
 from rulebatch.llm.expressions import fingerprint, once, positions
+from rulebatch.operators.joins import join_sparse
+from rulebatch.sources.scratch import materialize
 
 
 def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
@@ -22,6 +24,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
     Only first occurrences travel back to their documents, where all other windows count as later
     ones. So a window that is everywhere is reduced before the shuffle and is never a join key.
+    Texts that lose no line stay in the task that read them.
     """
     doc_id = F.col("doc_id")
     key = F.struct(
@@ -30,15 +33,16 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
         F.xxhash64("text").alias("version"),
     )
     keyed = documents.select(key.alias("document"), F.struct("*").alias("row"))
-    firsts = (
+    shortened = (
         _windows(keyed, window)
         .groupBy("window")
         .agg(F.min(F.struct("document", "start")).alias("first"))
         .groupBy("first.document")
         .agg(F.collect_list("first.start").alias("firsts"))
+        .where(F.size("firsts") <= F.array_max("firsts"))
     )
     rewritten = let(_lines(), lambda lines: _without_later_windows(lines, window))
-    marked = keyed.join(firsts, "document", "left")
+    marked = join_sparse(keyed, materialize(shortened), ["document"])
     return marked.select(once(rewritten).alias("row")).select("row.*")
 
 
@@ -48,8 +52,12 @@ def _lines() -> Column:
 
 
 def _windows(keyed: DataFrame, window: int) -> DataFrame:
+    """Each text's windows, closed by a blank one, so that every later occurrence leaves a gap."""
     count = F.greatest(F.size("lines") - (window - 1), F.lit(0))
-    shifted = [F.slice("lines", i + 1, count).alias(f"line_{i}") for i in range(window)]
+    closing = F.array_repeat(F.lit(""), F.least(count, F.lit(1)))
+    shifted = [
+        F.concat(F.slice("lines", i + 1, count), closing).alias(f"line_{i}") for i in range(window)
+    ]
     windows = keyed.select("document", _lines().alias("lines")).select(
         "document", F.posexplode(F.arrays_zip(*shifted)).alias("start", "lines")
     )
@@ -61,7 +69,7 @@ def _windows(keyed: DataFrame, window: int) -> DataFrame:
 
 def _without_later_windows(lines: Column, window: int) -> Column:
     count = F.size(lines)
-    later = F.array_except(positions(count - (window - 1)), F.coalesce("firsts", F.array()))
+    later = F.coalesce(F.array_except(positions(count - (window - 1)), "firsts"), F.array())
     covered = F.flatten(F.transform(later, lambda start: F.sequence(start, start + (window - 1))))
 
     def rebuild(kept):

@@ -6,7 +6,7 @@ from rulebatch.llm import queries
 from rulebatch.llm.line_dedup import remove_repeated_lines
 from rulebatch.specs import sql_for
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
-from tests.support import assert_matches_sql, by_key, in_order, rows
+from tests.support import assert_matches_sql, by_key, in_order, rows, shuffled_rows
 
 
 def line_by_line(corpus, window=3):
@@ -50,12 +50,21 @@ def test_a_corpus_full_of_repeats(spread_spark, window):
 
 
 @pytest.mark.parametrize("corpus", [odd_documents(), []], ids=["odd", "empty"])
-def test_odd_and_empty_tables(spark, corpus):
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_odd_and_empty_tables(request, session, corpus):
+    spark = request.getfixturevalue(session)
     result = remove_repeated_lines(with_clashing_columns(documents(spark, corpus)))
     found = rows(result, "doc_id", "text", "n_lines", "n_removed_lines", "row", "firsts")
     assert found == [(*row, "extra", "extra") for row in line_by_line(corpus)]
 
 
+def test_only_texts_that_lose_a_line_are_shuffled(spread_spark):
+    corpus = [(i, f"opening {i}\na\nb\n{'shared' if i < 10 else i}") for i in range(500)]
+    result = remove_repeated_lines(documents(spread_spark, corpus))
+    assert rows(result) == line_by_line(corpus)
+    assert shuffled_rows(result, "row") == 9
+
+
 def test_a_text_of_very_many_equal_lines(spark):
     result = remove_repeated_lines(documents(spark, [(1, "again\n" * 100_000 + "end")]))
     assert rows(result.where("text != ''")) == [(1, "again\nend", 100_001, 99_999)]
