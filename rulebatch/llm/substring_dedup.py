@@ -20,6 +20,7 @@ from rulebatch.llm import ragged
 from rulebatch.llm.count_min import CountMin, SketchShape
 from rulebatch.llm.tasks import blocks_of, map_batches, whole_text
 from rulebatch.llm.words import NON_BLANK, Words, chain, scramble, sliding, word_bounds
+from rulebatch.operators.joins import join_sparse
 from rulebatch.sources.scratch import materialize, materialize_measured, scratch_scope
 
 # Rows are told apart by their id and a hash of their text, as ids may be null or repeated.
@@ -104,7 +105,8 @@ def remove_repeated_passages(documents: DataFrame, windows: Windows = Windows())
     table gives an empty table. A very long text costs time and memory in proportion to its length.
 
     Only windows that turn out to occur once travel back to their documents. So a window that is
-    everywhere is reduced before each shuffle and is never a join key.
+    everywhere is reduced before each shuffle and is never a join key. A text is shuffled once if it
+    has a suspected window, and once more only if it loses a word.
     """
     keyed = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
@@ -115,8 +117,8 @@ def remove_repeated_passages(documents: DataFrame, windows: Windows = Windows())
     with scratch_scope() as scope:
         suspects = _suspects(texts, windows)
         scope.clear(suspects)
-        cleared = _occurring_once(texts.join(suspects, _DOCUMENT), windows)
-        verdicts = scope.keep(suspects.join(cleared, _DOCUMENT, "left"))
+        cleared = _occurring_once(join_sparse(texts, suspects, _DOCUMENT, "inner"), windows)
+        verdicts = scope.keep(suspects.join(cleared, _DOCUMENT, "left").where(_has_repeats()))
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, spans: pa.Array, cleared: pa.Array) -> pa.Array:
@@ -128,7 +130,7 @@ def remove_repeated_passages(documents: DataFrame, windows: Windows = Windows())
     row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), F.col("cut.text")))
     for name in ("n_words", "n_removed", "removed"):
         row = row.withField(name, F.col("cut")[name])
-    judged = keyed.join(verdicts, _DOCUMENT, "left")
+    judged = join_sparse(keyed, verdicts, _DOCUMENT)
     return judged.select("row", result).select(row.alias("row")).select("row.*")
 
 
@@ -154,6 +156,11 @@ def _joined_runs() -> Column:
     return F.arrays_zip(starts, ends).alias("spans")
 
 
+def _has_repeats() -> Column:
+    suspected = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return suspected > F.size(F.coalesce("cleared", F.array()))
+
+
 def _occurring_once(suspects: DataFrame, windows: Windows) -> DataFrame:
     """By document, the starts of the suspected windows that are ``cleared``."""
 

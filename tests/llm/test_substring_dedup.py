@@ -12,7 +12,7 @@ from rulebatch.llm.count_min import CountMin, SketchShape
 from rulebatch.llm.substring_dedup import Windows, remove_repeated_passages
 from rulebatch.specs import sql_for
 from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns
-from tests.support import assert_matches_sql, by_key, in_order, physical_plan, rows
+from tests.support import assert_matches_sql, by_key, in_order, physical_plan, rows, shuffled_rows
 
 
 def by_counting(corpus, width):
@@ -37,6 +37,14 @@ def described(result):
     return rows(result.select("doc_id", "text", "n_words", "n_removed", *spans))
 
 
+def test_only_texts_that_lose_a_word_are_shuffled_to_be_cut(spread_spark):
+    # All texts have a window with the same anchor, but only ten have the same window.
+    corpus = [(i, f"a b c d e f {'shared' if i < 10 else i}") for i in range(500)]
+    result = remove_repeated_passages(documents(spread_spark, corpus), Windows(7, 1))
+    assert described(result) == by_counting(corpus, 7)
+    assert shuffled_rows(result, "row") == 10
+
+
 def test_hand_worked_cases(spark):
     cases = {
         1: ("a b c d", "d"),
