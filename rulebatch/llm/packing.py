@@ -8,7 +8,6 @@ place from its rank among the pieces of its length.
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,14 @@ from rulebatch.llm.chunks import (
     split_chunks,
     word_ending_signs,
 )
-from rulebatch.llm.tasks import map_texts, stored_for_join
+from rulebatch.llm.tasks import map_texts, stored_for_join, worker_model
 from rulebatch.operators.ordered import ROW_BITS
 from rulebatch.sources.scratch import materialize
 
 # The library returns a large object for each chunk, so few are asked for at a time.
 _CHUNKS_PER_CALL = 512
+# A worker holds the tokenizer and its chunks, which leaves less room for a block's arrays.
+_BLOCK_BYTES = 2 * 2**20
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -48,7 +49,7 @@ def cut_into_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(read_byte_pair_tokenizer(tokenizer_path))
 
     def cut(doc_ids, texts):
-        ids, offsets = _encoder(shared.value).encode(texts)
+        ids, offsets = worker_model(_Encoder, shared.value).encode(texts)
         ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         counts = -(-totals // capacity)
         document = np.repeat(np.arange(len(counts)), counts)
@@ -58,7 +59,8 @@ def cut_into_pieces(
         content = ragged.to_strings(ids, ids.itemsize * ragged.offsets_of(length), pa.binary())
         return doc_ids.take(document), piece, end - length, length, content
 
-    return map_texts(documents, cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_texts(documents, cut, schema, _BLOCK_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -200,9 +202,3 @@ class _Encoder:
                 ids += encoding.ids
                 ends.append(len(ids))
         return ragged.to_lists(np.array(ids, np.uint32), ends)
-
-
-@lru_cache(maxsize=1)
-def _encoder(content: bytes) -> _Encoder:
-    """One encoder per worker, so that its cache serves task after task."""
-    return _Encoder(content)

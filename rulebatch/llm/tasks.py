@@ -1,6 +1,10 @@
 """Running NumPy and Arrow code on the executors, over blocks of bounded size."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
@@ -31,6 +35,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 _shipped_to = WeakSet()
 _shipping = Lock()
+# The GNU C library keeps freed memory until asked for it, and it counts against the executor.
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def map_batches(
@@ -40,12 +46,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
     prepare_tasks(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields, step = to_arrow_schema(StructType.fromDDL(schema)), uuid4().hex
 
     def run(batches):
+        _switch_to(step)
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -148,6 +155,26 @@ def equal_runs(*keys: np.ndarray) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([0, *changes.tolist(), len(keys[0])])]
 
 
+@lru_cache(maxsize=1)
+def worker_model(build: Callable[[bytes], object], content: bytes):
+    """``build(content)``, which a worker keeps from task to task until it starts another step."""
+    return build(content)
+
+
+@lru_cache(maxsize=1)
+def _switch_to(step: str) -> None:
+    if worker_model.cache_info().currsize:
+        worker_model.cache_clear()
+        gc.collect()
+    _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(0)
+
+
 def prepare_tasks(spark: SparkSession) -> None:
     """Ready a session for these tasks: their code, and batches of a block unless set otherwise."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

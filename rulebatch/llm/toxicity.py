@@ -41,6 +41,8 @@ _WIDE_SIGNS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FA
 _BASE_VOTE = 0.3
 _COPY_TEST = MinHash()
 _EXAMPLES_PER_BLOCK = 128
+# A worker holds the whole model, which leaves less room for the arrays of a block of texts.
+_BLOCK_BYTES = 2**20
 _SCORES = (
     "doc_id long, score double, terms array<string>, "
     "neighbours array<struct<doc_id: long, label: int, cosine: double>>"
@@ -118,7 +120,9 @@ class ToxicityModel:
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
         dealt = spread_if_small(documents)
-        return map_texts(dealt, lambda ids, texts: (ids, *shared.value.judge(texts)), _SCORES)
+        return map_texts(
+            dealt, lambda ids, texts: (ids, *shared.value.judge(texts)), _SCORES, _BLOCK_BYTES
+        )
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below the threshold, with all their columns."""
@@ -126,7 +130,7 @@ class ToxicityModel:
 
         def keep_clean(batches):
             for batch in batches:
-                for block in blocks_of(batch["text"]):
+                for block in blocks_of(batch["text"], _BLOCK_BYTES):
                     scores, *_ = shared.value.judge(batch["text"][block])
                     yield batch["row"][block].filter(scores < threshold).flatten()
 
@@ -227,7 +231,7 @@ def _examples(documents: DataFrame, labels: DataFrame, per_label: int) -> tuple[
     sample = F.broadcast(materialize(union_all(rows.limit(per_label) for rows in in_order)))
 
     def describe(batches):
-        for some in (batch[block] for batch in batches for block in blocks_of(batch["text"])):
+        for some in (batch[b] for batch in batches for b in blocks_of(batch["text"], _BLOCK_BYTES)):
             words = _words(some["text"])
             codes, counts, offsets = _count_codes(words.codes, words.offsets)
             minima = _COPY_TEST.minima(*_COPY_TEST.shingle_sets(some["text"]))
@@ -264,7 +268,7 @@ def _idf(documents: DataFrame, vocabulary: pa.StringArray) -> np.ndarray:
 
     def count(batches):
         totals = np.zeros(size, np.int64)
-        for _, texts in text_blocks(batches):
+        for _, texts in text_blocks(batches, _BLOCK_BYTES):
             totals += np.bincount(_count_terms(texts, shared.value)[0], minlength=size)
             totals[-1] += len(texts)
         yield np.flatnonzero(totals), totals[totals > 0]
