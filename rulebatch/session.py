@@ -1,8 +1,10 @@
 """A Spark session set up for these jobs. Every job also runs on a session made elsewhere."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,6 +31,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_starting = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,6 +42,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session has chosen."""
+    with _starting:
+        unset = [key for key in SETTINGS if ".stateStore." in key and not spark.conf.get(key, None)]
+        for key in unset:
+            spark.conf.set(key, SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> tuple:
     """The results of independent jobs that run at once. If one fails, the others still finish."""
     with ThreadPoolExecutor(len(jobs)) as pool:

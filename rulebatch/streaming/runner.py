@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rulebatch.session import state_on_disk
+from rulebatch.sources.files import Files
 from rulebatch.sources.scratch import scratch_scope
 from rulebatch.sources.tables import Load, Stamp, Store, Table
 
@@ -38,20 +40,32 @@ def run_stream(
     """
     handle = scratch_scope()(handle)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
+        .option("checkpointLocation", _checkpoint(store, name))
         .foreachBatch(lambda batch, number: handle(batch, Stamp(name, number)))
         .trigger(**trigger)
-        .start()
     )
+    with state_on_disk(rows.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def will_replay(name: str, store: Store) -> bool:
+    """Whether the stream was stopped within a batch, with which it will therefore begin again."""
+    files, folder = Files(store.spark, store.folder), _checkpoint(store, name)
+    begun, ended = (files.find(f"{folder}/{log}", "[0-9]*") for log in ("offsets", "commits"))
+    return max(map(int, begun), default=-1) > max(map(int, ended), default=-1)
+
+
 def add_once(table: Table, rows: DataFrame | Load, stamp: Stamp) -> None:
     """Add a batch's rows, unless they were added before a stop."""
     if not table.has(stamp):
         table.add(rows, stamp)
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.folder}/_checkpoints/{name}"
