@@ -8,6 +8,7 @@ from rulebatch.functions.rows import as_rows
 from rulebatch.functions.text import full_name
 from rulebatch.operators.checks import constraint_check
 from rulebatch.operators.keyed import union_all
+from rulebatch.operators.partitions import dealt, in_bounded_tasks, partitions_by
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import REDELIVERED
 from rulebatch.sources.scratch import literal_rows
@@ -111,26 +112,31 @@ def broken_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that the jobs drop silently because a key or code points nowhere.
 
     Rows are counted per value before the values are looked up, so a hot key is a single row.
+    That wouldn't shrink a column that is its table's own key, which is looked up in bounded tasks.
     """
     extracts = Extracts(spark, source)
-    names, used, known = [], [], []
+    names, used, known, paired = [], [], [], []
     for table, targets in FOREIGN_KEYS.items():
-        pointers = {}
+        rows, own_key, pointers = extracts[table], REDELIVERED.get(table), {}
         for column, target in targets.items():
             slot = len(names)
             names.append((slot, f"{table}.{column}"))
-            pointers[slot] = F.col(column)
             keys = extracts[target] if target in PRIMARY_KEYS else extracts.codes(target)
-            known.append(_stacked(keys, {slot: F.col(PRIMARY_KEYS.get(target, keys.columns[0]))}))
-        rows = extracts[table]
-        if table in REDELIVERED:
-            rows = rows.dropDuplicates([REDELIVERED[table]])
-        used.append(_stacked(rows, pointers))
-    values = (
+            key = PRIMARY_KEYS.get(target, keys.columns[0])
+            if column == own_key == key:
+                paired.append(_shared_keys(rows, keys, key).withColumn("slot", F.lit(slot)))
+            else:
+                pointers[slot] = F.col(column)
+                known.append(_stacked(keys, {slot: F.col(key)}))
+        if pointers:
+            once = in_bounded_tasks(rows, own_key).dropDuplicates([own_key]) if own_key else rows
+            used.append(_stacked(once, pointers))
+    counted = (
         union_all([union_all(used).withColumn("is_use", F.lit(True)), *known])
         .groupBy("slot", "value")
         .agg(F.count("is_use").alias("uses"), F.bool_or(F.isnull("is_use")).alias("is_known"))
     )
+    values = union_all([counted, *paired])
     uses, is_null = F.col("uses"), F.isnull("value")
     is_unmatched = ~is_null & ~F.col("is_known")
     totals = values.groupBy("slot").agg(
@@ -166,6 +172,20 @@ def _is_empty(name: str) -> Column:
     return F.isnull(name) | (F.col(name) == "")
 
 
+def _shared_keys(rows: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    """Each ``value`` of a key of both tables, with its ``uses`` (1 or 0) and if it ``is_known``."""
+    both = union_all([rows.select(key, F.lit(1).alias("use")), targets.select(key)])
+    return (
+        dealt(both, [key], partitions_by(key, rows, targets))
+        .groupBy(key)
+        .agg(
+            F.least(F.count("use"), F.lit(1)).alias("uses"),
+            F.bool_or(F.isnull("use")).alias("is_known"),
+        )
+        .withColumnRenamed(key, "value")
+    )
+
+
 def _stacked(rows: DataFrame, values: dict[int, Column]) -> DataFrame:
     """One row of ``slot`` and ``value`` for each row and each of the numbered values."""
     slots = ((F.lit(slot), value.cast("bigint")) for slot, value in values.items())
