@@ -13,6 +13,7 @@ from rulebatch.functions.money import FINE, FINE_TOTAL, total
 from rulebatch.functions.text import alphabetical, full_name
 from rulebatch.operators.joins import HotKeys, is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
+from rulebatch.operators.partitions import dealt, merged_if_many, partitions_by
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Stamp, Store, TableSpec
@@ -87,12 +88,17 @@ def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
     """Each bill once, with its visit.
 
     A few bills, such as a stream's batch, are broadcast, and the visits are only scanned. Otherwise
-    dropping the repeats and joining share one shuffle of each side.
+    dropping the repeats and joining share one shuffle of each side. In large tables each task holds
+    a bounded number of bills, and the visits pass by them without being held or sorted.
     """
-    bills = payments.drop("recorded_at").dropDuplicates(["visit_id"])
+    key, payments = ["visit_id"], payments.drop("recorded_at")
+    bills = payments.dropDuplicates(key)
     if is_small(bills):
-        return F.broadcast(bills).join(visits, "visit_id").dropDuplicates(["visit_id"])
-    return bills.join(visits.dropDuplicates(["visit_id"]), "visit_id")
+        return F.broadcast(bills).join(visits, key).dropDuplicates(key)
+    if partitions := partitions_by("visit_id", payments, visits):
+        bills = dealt(payments, key, partitions).dropDuplicates(key).hint("shuffle_hash")
+        return bills.join(dealt(visits, key, partitions), key).dropDuplicates(key)
+    return bills.join(visits.dropDuplicates(key), key)
 
 
 def patient_bills(
@@ -105,7 +111,7 @@ def patient_bills(
     """The bills that can be fined: those with a visit, a known patient and a listed specialty."""
     visits = visits.withColumnRenamed("patient_id", "national_id")
     bills = join_codes(billed_visits(payments, visits), specialties)
-    keys_from = hot_patients or visits
+    patients, keys_from = merged_if_many(patients), hot_patients or visits
     return lookup(bills, patients, ["national_id"], spread_by="visit_id", keys_from=keys_from)
 
 

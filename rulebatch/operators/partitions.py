@@ -45,6 +45,14 @@ def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
     return dealt(rows, [key], partitions_by(key, rows))
 
 
+def merged_if_many(rows: DataFrame) -> DataFrame:
+    """A table that is joined by sorting if it is large and has more rows than a task should hold.
+
+    Spark would broadcast a few of its columns by their compressed size, whatever the rows.
+    """
+    return rows.hint("merge") if not is_small(rows) and tasks_for(rows.count()) > 1 else rows
+
+
 def _is_partitioned(rows: DataFrame, key: str) -> bool:
     layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
     return bool(re.fullmatch(rf"hashpartitioning\({re.escape(key)}#\w+, \d+\)", layout))

@@ -46,7 +46,17 @@ def spread(spread_spark, monkeypatch):
     "name",
     [
         "broken_reference_audit",
+        "stream_late_payment_fines",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
     assert spread(name, odd_source, len(odd_tables()["visits"]), "visit_id") >= TASKS
+
+
+def test_many_patients_are_not_broadcast_for_their_narrow_columns(spark, odd_source, monkeypatch):
+    session = spark.newSession()
+    size = estimated_bytes(Extracts(session, odd_source)["patients"])
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", size // 2)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", len(odd_tables()["patients"]) - 1)
+    plan = physical_plan(all_queries()["bill_details"](session, odd_source))
+    assert re.findall(r"(\w+Join)\nLeft keys .*national_id", plan) == ["SortMergeJoin"]
