@@ -53,6 +53,13 @@ def test_visits_are_dealt_by_their_number(spread, odd_source, name):
     assert spread(name, odd_source, len(odd_tables()["visits"]), "visit_id") >= TASKS
 
 
+def test_unpaid_bills_without_a_flood_of_copies_are_dealt_by_number(spread, source):
+    tables = odd_tables()
+    payments = {payment["visit_id"]: payment for payment in tables["payments"]}
+    folder = source(**{**tables, "payments": 2 * [*payments.values()]})
+    assert spread("unpaid_fine_accrual", folder, len(tables["visits"]), "visit_id") >= TASKS
+
+
 def test_many_patients_are_not_broadcast_for_their_narrow_columns(spark, odd_source, monkeypatch):
     session = spark.newSession()
     size = estimated_bytes(Extracts(session, odd_source)["patients"])
