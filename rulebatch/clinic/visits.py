@@ -8,6 +8,7 @@ from rulebatch.operators.graph import page_rank
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
 from rulebatch.operators.ordered import OrderedGroups
+from rulebatch.operators.partitions import in_bounded_tasks
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
 from rulebatch.sources.scratch import materialize
@@ -28,7 +29,8 @@ def recorded_late() -> Column:
 def validated_visits(extracts: Extracts) -> DataFrame:
     """Each visit once, with its ``status``, its number of ``repeats`` and its ``visit_year``."""
     raw = extracts["visits"]
-    visits = raw.groupBy(*raw.columns).agg((F.count("*") - 1).alias("repeats"))
+    copies = in_bounded_tasks(raw, "visit_id").groupBy(*raw.columns)
+    visits = copies.agg((F.count("*") - 1).alias("repeats"))
     status = F.when(F.isnull("visited_on"), "no_date")
     for column, known, problem in (
         ("patient_id", extracts["patients"].select("national_id"), "unknown_patient"),

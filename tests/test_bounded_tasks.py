@@ -47,6 +47,8 @@ def spread(spread_spark, monkeypatch):
     [
         "broken_reference_audit",
         "stream_late_payment_fines",
+        "bill_details",
+        "visits_validated_load",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
