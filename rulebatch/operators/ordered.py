@@ -7,11 +7,13 @@ brings along from its other slices is joined on from a table of at most two rows
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rulebatch.operators.keyed import join_null_safe
+from rulebatch.operators.partitions import tasks_for
 from rulebatch.sources.scratch import materialize, materialize_measured
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
@@ -147,9 +149,19 @@ def sequential_id(
 
 
 def _stored_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """The sorted rows with a rising ``_row`` and their ``_slice``, and the number of slices."""
+    """The sorted rows with a rising ``_row`` and their ``_slice``, and the number of slices.
+
+    Long sorted partitions are cut into several slices, so that each window gets bounded rows.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ordered.withColumn("_row", F.monotonically_increasing_id())
     slice_number = F.shiftright("_row", ROW_BITS).cast("int")
-    stored, last = materialize_measured(numbered, F.max(slice_number))
-    return stored.withColumn("_slice", slice_number), (last or 0) + 1
+    place = F.col("_row") % 2**ROW_BITS
+    ends = F.struct(F.max(slice_number).alias("last"), F.max(place).alias("farthest"))
+    stored, measured = materialize_measured(numbered, ends)
+    partitions, longest = ((end or 0) + 1 for end in measured)
+    if (cuts := tasks_for(longest)) > 1:
+        length = ceil(longest / cuts)
+        piece = slice_number * cuts + F.call_function("div", place, F.lit(length))
+        stored = stored.withColumn("_row", F.shiftleft(piece, ROW_BITS) + place % length)
+    return stored.withColumn("_slice", slice_number), partitions * cuts
