@@ -48,6 +48,8 @@ def spread(spread_spark, monkeypatch):
         "broken_reference_audit",
         "stream_late_payment_fines",
         "bill_details",
+        "visits_validated_load",
+        "fines_by_specialty_and_age",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
@@ -68,3 +70,13 @@ def test_many_patients_are_not_broadcast_for_their_narrow_columns(spark, odd_sou
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", len(odd_tables()["patients"]) - 1)
     plan = physical_plan(all_queries()["bill_details"](session, odd_source))
     assert re.findall(r"(\w+Join)\nLeft keys .*national_id", plan) == ["SortMergeJoin"]
+
+
+def test_a_long_schedule_is_allocated_in_short_slices(spread, source):
+    installments = [
+        dict(loan_id=i // 150, installment_no=i, due_on=date(2024, 1 + i % 12, 1), amount=100)
+        | dict(paid_on=date(2024, 1 + i % 7, 9), paid_amount=40 + i % 90)
+        for i in range(360)
+    ]
+    folder = source(installments=installments)
+    assert spread("payment_allocation", folder, 2 * len(installments), "_slice") >= TASKS
