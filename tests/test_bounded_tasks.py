@@ -50,6 +50,7 @@ def spread(spread_spark, monkeypatch):
         "bill_details",
         "visits_validated_load",
         "fines_by_specialty_and_age",
+        "fine_workings",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
