@@ -51,6 +51,7 @@ def spread(spread_spark, monkeypatch):
         "visits_validated_load",
         "fines_by_specialty_and_age",
         "fine_workings",
+        "patient_fine_lists",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
