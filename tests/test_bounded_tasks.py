@@ -52,6 +52,7 @@ def spread(spread_spark, monkeypatch):
         "fines_by_specialty_and_age",
         "fine_workings",
         "patient_fine_lists",
+        "statement_pages",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
