@@ -53,6 +53,7 @@ def spread(spread_spark, monkeypatch):
         "fine_workings",
         "patient_fine_lists",
         "statement_pages",
+        "totals_from_yearly_copy",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
