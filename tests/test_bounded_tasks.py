@@ -54,6 +54,7 @@ def spread(spread_spark, monkeypatch):
         "patient_fine_lists",
         "statement_pages",
         "totals_from_yearly_copy",
+        "catalog_publication",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
