@@ -55,6 +55,7 @@ def spread(spread_spark, monkeypatch):
         "statement_pages",
         "totals_from_yearly_copy",
         "catalog_publication",
+        "fines_backfill",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
