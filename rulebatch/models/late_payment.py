@@ -9,6 +9,7 @@ from rulebatch.clinic.fines import billed_visits
 from rulebatch.functions.dates import month_start, unpaid_on, whole_years
 from rulebatch.models.risk import RiskModel
 from rulebatch.operators.joins import lookup
+from rulebatch.operators.partitions import merged_if_many
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
@@ -50,10 +51,11 @@ def bill_examples(extracts: Extracts, learn_before: date, score_before: date) ->
         "other_late_bills": is_training & was_late,
         "other_punctual_bills": is_training & ~was_late,
     }
+    births = merged_if_many(extracts["patients"]).select("national_id", "born_on")
     records = (
         bills.groupBy("national_id")
         .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
-        .join(extracts["patients"].select("national_id", "born_on"), "national_id", "left")
+        .join(births, "national_id", "left")
     )
     features = {name: F.log1p(F.col(name) - kind.cast("int")) for name, kind in kinds.items()}
     features["age_decade"] = F.floor(whole_years("born_on", due_on) / 10)
