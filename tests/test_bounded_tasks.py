@@ -56,6 +56,7 @@ def spread(spread_spark, monkeypatch):
         "totals_from_yearly_copy",
         "catalog_publication",
         "fines_backfill",
+        "rule_gap_report",
     ],
 )
 def test_visits_are_dealt_by_their_number(spread, odd_source, name):
