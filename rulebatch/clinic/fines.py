@@ -13,7 +13,7 @@ from rulebatch.functions.money import FINE, FINE_TOTAL, total
 from rulebatch.functions.text import alphabetical, full_name
 from rulebatch.operators.joins import HotKeys, is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
-from rulebatch.operators.partitions import dealt, merged_if_many, partitions_by
+from rulebatch.operators.partitions import dealt, merged_if_many, partitions_by, partitions_for
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Stamp, Store, TableSpec
@@ -91,12 +91,12 @@ def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
     dropping the repeats and joining share one shuffle of each side. In large tables each task holds
     a bounded number of bills, and the visits pass by them without being held or sorted.
     """
-    key, payments = ["visit_id"], payments.drop("recorded_at")
-    bills = payments.dropDuplicates(key)
+    key, delivered = ["visit_id"], payments.drop("recorded_at")
+    bills = delivered.dropDuplicates(key)
     if is_small(bills):
         return F.broadcast(bills).join(visits, key).dropDuplicates(key)
     if partitions := partitions_by("visit_id", payments, visits):
-        bills = dealt(payments, key, partitions).dropDuplicates(key).hint("shuffle_hash")
+        bills = dealt(delivered, key, partitions).dropDuplicates(key).hint("shuffle_hash")
         return bills.join(dealt(visits, key, partitions), key).dropDuplicates(key)
     return bills.join(visits.dropDuplicates(key), key)
 
@@ -108,11 +108,20 @@ def patient_bills(
     specialties: DataFrame,
     hot_patients: HotKeys | None = None,
 ) -> DataFrame:
-    """The bills that can be fined: those with a visit, a known patient and a listed specialty."""
+    """The bills that can be fined: those with a visit, a known patient and a listed specialty.
+
+    Unless the patients are broadcast, each task sorts a bounded number of them and of the bills.
+    """
     visits = visits.withColumnRenamed("patient_id", "national_id")
     bills = join_codes(billed_visits(payments, visits), specialties)
-    patients, keys_from = merged_if_many(patients), hot_patients or visits
-    return lookup(bills, patients, ["national_id"], spread_by="visit_id", keys_from=keys_from)
+    return lookup(
+        bills,
+        merged_if_many(patients),
+        ["national_id"],
+        spread_by="visit_id",
+        keys_from=hot_patients or visits,
+        partitions=partitions_for(payments, patients),
+    )
 
 
 def finable_bills(extracts: Extracts, payments: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ def lookup(
     *,
     spread_by: str,
     keys_from: DataFrame | HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads hot keys, null included, over all tasks.
 
@@ -77,16 +78,19 @@ def lookup(
     passes over joins that directly follow an aggregation.
 
     ``keys_from`` is a cheaper frame with the same hot keys, such as the extract behind the facts,
-    or the hot keys themselves if they are known.
+    or the hot keys themselves if they are known. With ``partitions``, a dimension that isn't small
+    is joined in at least that many tasks, however well the two sides compress.
     """
     hot = keys_from if isinstance(keys_from, HotKeys) else None
     values = (facts if hot or keys_from is None else keys_from).select(*keys)
-    if not (is_small(values) or is_small(dimension)):
-        hot = hot or HotKeys.of(values, keys)
-        if hot.salts:
-            salted = hot.spread(facts, spread_by).join(hot.repeat(dimension), [*keys, SALT], how)
-            return salted.drop(SALT)
-    return facts.join(dimension, [*keys], how)
+    if (not partitions and is_small(values)) or is_small(dimension):
+        return facts.join(dimension, [*keys], how)
+    hot, on = hot or HotKeys.of(values, keys), [*keys]
+    if hot.salts:
+        facts, dimension, on = hot.spread(facts, spread_by), hot.repeat(dimension), [*keys, SALT]
+    if partitions:
+        facts, dimension = (side.repartition(partitions, *on) for side in (facts, dimension))
+    return facts.join(dimension, on, how).drop(SALT)
 
 
 def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

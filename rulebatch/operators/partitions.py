@@ -7,6 +7,7 @@ of rows, and each hash table and sort in it then takes many times those bytes.
 import re
 from collections.abc import Sequence
 from math import ceil
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +15,20 @@ from rulebatch.operators.joins import HotKeys, is_small
 
 ROWS_PER_TASK = 500_000
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def tasks_for(row_count: int) -> int:
     """How many tasks it takes to hold so many rows."""
     return ceil(row_count / ROWS_PER_TASK)
 
 
+def partitions_for(*tables: DataFrame) -> int | None:
+    """How many partitions the longest of some stored tables needs, or None if one task will do."""
+    tasks = max((tasks_for(_counted(rows)) for rows in tables if not is_small(rows)), default=0)
+    return max(tasks, tables[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 def partitions_by(key: str, *tables: DataFrame) -> int | None:
     """Into how many partitions to deal tables by a key. They are counted, so should be stored.
 
@@ -29,10 +38,10 @@ def partitions_by(key: str, *tables: DataFrame) -> int | None:
     large = [rows for rows in tables if not is_small(rows)]
     if not large or any(_is_partitioned(rows, key) for rows in large):
         return None
-    tasks = tasks_for(max(rows.count() for rows in large))
-    if tasks <= 1 or any(HotKeys.of(rows, [key]).salts for rows in large):
+    partitions = partitions_for(*large)
+    if not partitions or any(HotKeys.of(rows, [key]).salts for rows in large):
         return None
-    return max(tasks, large[0].sparkSession.sparkContext.defaultParallelism)
+    return partitions
 
 
 def dealt(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
@@ -50,7 +59,14 @@ def merged_if_many(rows: DataFrame) -> DataFrame:
 
     Spark would broadcast a few of its columns by their compressed size, whatever the rows.
     """
-    return rows.hint("merge") if not is_small(rows) and tasks_for(rows.count()) > 1 else rows
+    return rows.hint("merge") if partitions_for(rows) else rows
+
+
+def _counted(rows: DataFrame) -> int:
+    """Several steps size their tasks by the same frame, which is counted only for the first."""
+    if rows not in _row_counts:
+        _row_counts[rows] = rows.count()
+    return _row_counts[rows]
 
 
 def _is_partitioned(rows: DataFrame, key: str) -> bool:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import date
@@ -116,6 +117,12 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_by(result: DataFrame, key: str) -> list[int]:
+    """The number of partitions of each shuffle in the plan whose keys include this one."""
+    shuffle = rf"Arguments: hashpartitioning\(.*\b{key}#.*, (\d+)\), [A-Z]"
+    return [*map(int, re.findall(shuffle, physical_plan(result)))]
+
+
 def shuffled_scans(result: DataFrame) -> str:
     """The paths of the files whose rows the plan sends through a shuffle."""
 
