@@ -36,11 +36,14 @@ class HotKeys:
     salts: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find them with one small job. A small table has none and needs no job."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "HotKeys":
+        """Find them with one small job. A small table has none and needs no job.
+
+        Rows that are known to fill ``partitions`` are never small, and are salted for that many.
+        """
         values = rows.select(*keys)
-        shares = {} if is_small(values) else _largest_shares(values)
-        pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
+        shares = {} if not partitions and is_small(values) else _largest_shares(values)
+        pieces = PIECES_PER_PARTITION * max(shuffle_partitions(rows), partitions or 0)
         salts = {hashed: ceil(share * pieces) for hashed, share in shares.items()}
         spread = {hashed: ways for hashed, ways in salts.items() if ways > 1}
         return cls(values.schema.toNullable(), spread)
@@ -85,7 +88,7 @@ def lookup(
     values = (facts if hot or keys_from is None else keys_from).select(*keys)
     if (not partitions and is_small(values)) or is_small(dimension):
         return facts.join(dimension, [*keys], how)
-    hot, on = hot or HotKeys.of(values, keys), [*keys]
+    hot, on = hot or HotKeys.of(values, keys, partitions), [*keys]
     if hot.salts:
         facts, dimension, on = hot.spread(facts, spread_by), hot.repeat(dimension), [*keys, SALT]
     if partitions:

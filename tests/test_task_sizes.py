@@ -66,3 +66,11 @@ def sizes(rows, part):
 def test_unpaid_bills_meet_their_patients_in_bounded_tasks(checked, source):
     accrued = checked("unpaid_fine_accrual", source(**clinic_tables(paid_on=None)))
     assert min(shuffles_by(accrued, "national_id")) >= TASKS
+
+
+def test_a_frequent_patient_is_spread_over_more_tasks_as_their_number_grows(checked, source):
+    folder = source(**clinic_tables(lambda visit: visit % PATIENTS if visit % 36 else 60))
+    bills, task = checked("bill_details", folder), F.spark_partition_id()
+    assert max(sizes(bills, task)) <= 2 * ROWS_PER_TASK
+    frequent = bills.withColumn("task", task).where("national_id = 60")
+    assert len(sizes(frequent, F.col("task"))) >= 4
