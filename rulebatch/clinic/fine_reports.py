@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import FineRules, full_fine, load_order, prior_year_fines
@@ -10,6 +10,7 @@ from rulebatch.functions.money import FINE_TOTAL, total
 from rulebatch.functions.text import full_name
 from rulebatch.operators.keyed import first_per_key, ordered_list
 from rulebatch.operators.ordered import OrderedGroups
+from rulebatch.operators.partitions import sums_by
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize, scratch_scope
@@ -83,18 +84,46 @@ def patient_fine_lists(
 def fines_by_specialty_and_age(
     spark: SparkSession, source: str, as_of: date | None = None, rules: FineRules = FineRules()
 ) -> DataFrame:
-    """Total the fines and the senior discount by specialty and age band, with all subtotals."""
-    fines = prior_year_fines(Extracts(spark, source), as_of, rules).withColumns(
-        {"code": F.col("specialty_code").cast("string"), "band": rules.age_band(F.col("age"))}
+    """Total the fines and the senior discount by specialty and age band, with all subtotals.
+
+    Fines are summed per patient first, and each subtotal counts a patient by their first sum in it.
+    """
+    fines = prior_year_fines(Extracts(spark, source), as_of, rules).select(
+        "visit_id",
+        "national_id",
+        F.col("specialty_code").cast("string").alias("specialty"),
+        rules.age_band(F.col("age")).alias("age_band"),
+        full_fine().alias("full_fine"),
+        "fine",
+    )
+    cell = ["specialty", "age_band"]
+    values = {
+        "payments": F.lit(1),
+        "unpriced": F.isnull("fine").cast("int"),
+        "fined": F.col("fine"),
+        "discount": F.col("full_fine") - F.col("fine"),
+    }
+    shares = sums_by(materialize(fines), ["national_id", *cell], "visit_id", **values)
+    firsts = {"overall": [], "in_specialty": ["specialty"], "in_band": ["age_band"]}
+    for name, within in firsts.items():
+        others = [column for column in cell if column not in within]
+        own = Window.partitionBy("national_id", *within).orderBy(*others)
+        shares = shares.withColumn(name, F.row_number().over(own) == 1)
+    all_specialties, all_bands = (F.grouping(name) == 1 for name in cell)
+    patient_count = (
+        F.when(all_specialties & all_bands, F.count_if("overall"))
+        .when(all_specialties, F.count_if("in_band"))
+        .when(all_bands, F.count_if("in_specialty"))
+        .otherwise(F.count("*"))
     )
-    cube = fines.cube("code", "band").agg(
-        F.count("*").alias("payment_count"),
-        F.count_distinct("national_id").alias("patient_count"),
-        F.count_if(F.isnull("fine")).alias("null_fines"),
-        total("fine", FINE_TOTAL).alias("total_fine"),
-        total(full_fine() - F.col("fine"), FINE_TOTAL).alias("total_discount"),
+    cube = shares.cube(*cell).agg(
+        F.sum("payments").alias("payment_count"),
+        patient_count.alias("patient_count"),
+        F.sum("unpriced").alias("null_fines"),
+        total("fined", FINE_TOTAL).alias("total_fine"),
+        total("discount", FINE_TOTAL).alias("total_discount"),
     )
-    return cube.fillna("all").withColumnsRenamed({"code": "specialty", "band": "age_band"})
+    return cube.fillna("all")
 
 
 @dated

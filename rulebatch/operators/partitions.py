@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from math import ceil
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rulebatch.operators.joins import HotKeys, is_small
+from rulebatch.operators.joins import SALT, HotKeys, is_small
 
 ROWS_PER_TASK = 500_000
 
@@ -54,6 +55,19 @@ def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
     return dealt(rows, [key], partitions_by(key, rows))
 
 
+def sums_by(rows: DataFrame, keys: Sequence[str], spread_by: str, **values: Column) -> DataFrame:
+    """Sum values of stored rows by keys, in bounded tasks that hold whole groups of the first key.
+
+    Where that key is hot, its rows are first summed in pieces, cut by the column ``spread_by``.
+    """
+    partitions, sums = partitions_for(rows), [F.sum(name).alias(name) for name in values]
+    terms = rows.withColumns(values)
+    if partitions and (hot := HotKeys.of(rows, keys[:1], partitions)).salts:
+        pieces = dealt(hot.spread(terms, spread_by), [keys[0], SALT], partitions)
+        terms = pieces.groupBy(*keys, SALT).agg(*sums)
+    return dealt(terms, keys[:1], partitions).groupBy(*keys).agg(*sums)
+
+
 def merged_if_many(rows: DataFrame) -> DataFrame:
     """A table that is joined by sorting if it is large and has more rows than a task should hold.
 

@@ -74,3 +74,9 @@ def test_a_frequent_patient_is_spread_over_more_tasks_as_their_number_grows(chec
     assert max(sizes(bills, task)) <= 2 * ROWS_PER_TASK
     frequent = bills.withColumn("task", task).where("national_id = 60")
     assert len(sizes(frequent, F.col("task"))) >= 4
+
+
+def test_the_patients_of_all_subtotals_are_counted_in_bounded_tasks(checked, source):
+    totals = checked("fines_by_specialty_and_age", source(**clinic_tables(with_walk_ins)))
+    assert min(shuffles_by(totals, "national_id")) >= TASKS
+    assert shuffles_by(totals, "_salt")
