@@ -80,3 +80,8 @@ def test_the_patients_of_all_subtotals_are_counted_in_bounded_tasks(checked, sou
     totals = checked("fines_by_specialty_and_age", source(**clinic_tables(with_walk_ins)))
     assert min(shuffles_by(totals, "national_id")) >= TASKS
     assert shuffles_by(totals, "_salt")
+
+
+def test_fines_are_worked_out_in_bounded_tasks(checked, clinic):
+    fines = checked("fine_workings", clinic)
+    assert max(sizes(fines, F.spark_partition_id())) <= 2 * ROWS_PER_TASK
