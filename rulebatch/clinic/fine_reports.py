@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulebatch.clinic.fines import FineRules, full_fine, load_order, prior_year_fines
+from rulebatch.clinic.fines import (
+    FineRules,
+    full_fine,
+    load_order,
+    prior_year_fines,
+    prior_year_late_payments,
+)
 from rulebatch.functions.money import FINE_TOTAL, total
 from rulebatch.functions.text import full_name
 from rulebatch.operators.keyed import first_per_key, ordered_list
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.operators.partitions import sums_by
+from rulebatch.operators.partitions import dealt, partitions_for, sums_by
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize, scratch_scope
@@ -62,8 +68,10 @@ def patient_fine_lists(
     spark: SparkSession, source: str, as_of: date | None = None, rules: FineRules = FineRules()
 ) -> DataFrame:
     """Collect each patient's fines into one list, by due date, for a statement."""
+    extracts = Extracts(spark, source)
+    partitions = partitions_for(prior_year_late_payments(extracts, as_of))
     statements = (
-        prior_year_fines(Extracts(spark, source), as_of, rules)
+        dealt(prior_year_fines(extracts, as_of, rules), ["national_id"], partitions)
         .groupBy("national_id")
         .agg(
             ordered_list("due_on", "visit_id", "fine").alias("lines"),

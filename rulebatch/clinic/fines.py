@@ -150,9 +150,14 @@ def full_fine() -> Column:
     return F.col("days_late").cast("bigint") * F.col("daily_rate")
 
 
+def prior_year_late_payments(extracts: Extracts, as_of: date) -> DataFrame:
+    """Last year's late payments as delivered. They tell how many fines to expect without a join."""
+    return extracts.past_years("payments", as_of).where(paid_late())
+
+
 def prior_year_fines(extracts: Extracts, as_of: date, rules: FineRules = FineRules()) -> DataFrame:
     """The bills that were paid late last year, with their patients and fines. Ages are today's."""
-    late = extracts.past_years("payments", as_of).where(paid_late())
+    late = prior_year_late_payments(extracts, as_of)
     return with_fine(finable_bills(extracts, late), F.col("paid_on"), as_of, rules)
 
 

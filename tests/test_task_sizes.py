@@ -85,3 +85,8 @@ def test_the_patients_of_all_subtotals_are_counted_in_bounded_tasks(checked, sou
 def test_fines_are_worked_out_in_bounded_tasks(checked, clinic):
     fines = checked("fine_workings", clinic)
     assert max(sizes(fines, F.spark_partition_id())) <= 2 * ROWS_PER_TASK
+
+
+def test_lists_are_collected_in_bounded_tasks_and_a_long_one_stays_whole(checked, source):
+    lists = checked("patient_fine_lists", source(**clinic_tables(with_walk_ins)))
+    assert min(shuffles_by(lists, "national_id")) >= TASKS
