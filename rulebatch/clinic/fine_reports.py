@@ -150,7 +150,9 @@ def late_payment_audit_sample(
     fines = prior_year_fines(Extracts(spark, source), as_of, rules)
     fines = materialize(fines.select("visit_id", "specialty_code", "fine"))
     lot = F.xxhash64(F.lit(seed), "visit_id")
-    drawn = first_per_key(fines, "specialty_code", size, lot, "visit_id")
+    # A task sorts all its rows to find its leaders, and a scan would give it millions.
+    urns = dealt(fines, ["visit_id"], partitions_for(fines))
+    drawn = first_per_key(urns, "specialty_code", size, lot, "visit_id")
     strata = fines.groupBy("specialty_code").agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))
     return drawn.join(strata, "specialty_code").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulebatch.catalog import all_queries
 from rulebatch.operators import partitions
 from rulebatch.specs import sql_for
-from tests.support import assert_matches_sql, codes, shuffles_by, write_extracts
+from tests.support import assert_matches_sql, codes, rows, shuffles_by, write_extracts
 
 BILLS, PATIENTS, ROWS_PER_TASK = 2400, 1200, 100
 TASKS = BILLS // ROWS_PER_TASK
@@ -59,8 +59,8 @@ def checked(spread_spark):
     return run
 
 
-def sizes(rows, part):
-    return [size for _, size in rows.select(part.alias("part")).groupBy("part").count().collect()]
+def sizes(result, part):
+    return [size for _, size in result.select(part.alias("part")).groupBy("part").count().collect()]
 
 
 def test_unpaid_bills_meet_their_patients_in_bounded_tasks(checked, source):
@@ -90,3 +90,10 @@ def test_fines_are_worked_out_in_bounded_tasks(checked, clinic):
 def test_lists_are_collected_in_bounded_tasks_and_a_long_one_stays_whole(checked, source):
     lists = checked("patient_fine_lists", source(**clinic_tables(with_walk_ins)))
     assert min(shuffles_by(lists, "national_id")) >= TASKS
+
+
+def test_the_same_sample_is_drawn_in_bounded_tasks(spark, spread_spark, clinic):
+    draw = all_queries()["late_payment_audit_sample"]
+    sample = draw(spread_spark, clinic)
+    assert min(shuffles_by(sample, "visit_id"), default=0) >= TASKS
+    assert rows(sample) == rows(draw(spark, clinic))
