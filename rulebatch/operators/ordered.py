@@ -34,13 +34,19 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        partitions: int | None = None,
     ) -> "OrderedGroups":
         """Sort the rows, as one group if there are no keys. ``order`` must leave no ties.
 
         The slices are stored, since range boundaries are sampled anew each time a plan runs.
+        ``partitions`` is the number of tasks that sort, which Spark otherwise chooses by bytes.
         """
-        stored, slices = _stored_slices(rows.withColumn("_all", F.lit(True)), [*keys, *order])
+        marked = rows.withColumn("_all", F.lit(True))
+        stored, slices = _stored_slices(marked, [*keys, *order], partitions)
         group = tuple(keys) or ("_all",)
         firsts = stored.where(F.col("_row") % 2**ROW_BITS == 0).select(*group)
         return cls(stored, group, slices, firsts if slices > 1 else None)
@@ -134,13 +140,18 @@ class OrderedGroups:
 
 
 def sequential_id(
-    rows: DataFrame, name: str, order: Sequence[Column | str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order: Sequence[Column | str],
+    keys: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Number the rows, or those of each key, from 1 without gaps."""
+    """Number the rows, or those of each key, from 1 without gaps. See ``OrderedGroups.of``."""
     if keys:
-        return OrderedGroups.of(rows, keys, order).running_sums(**{name: F.lit(1)}).rows()
+        groups = OrderedGroups.of(rows, keys, order, partitions)
+        return groups.running_sums(**{name: F.lit(1)}).rows()
     # A row's place in its slice and the sizes of the earlier slices say it all, without a window.
-    stored, _ = _stored_slices(rows, order)
+    stored, _ = _stored_slices(rows, order, partitions)
     sizes = stored.groupBy("_slice").agg(F.count("*").alias("_size"))
     earlier = F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")
     carries = F.broadcast(sizes.select("_slice", earlier.alias("_carry")))
@@ -148,12 +159,15 @@ def sequential_id(
     return stored.join(carries, "_slice").withColumn(name, number).drop("_row", "_slice", "_carry")
 
 
-def _stored_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+def _stored_slices(
+    rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None
+) -> tuple[DataFrame, int]:
     """The sorted rows with a rising ``_row`` and their ``_slice``, and the number of slices.
 
     Long sorted partitions are cut into several slices, so that each window gets bounded rows.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     numbered = ordered.withColumn("_row", F.monotonically_increasing_id())
     slice_number = F.shiftright("_row", ROW_BITS).cast("int")
     place = F.col("_row") % 2**ROW_BITS

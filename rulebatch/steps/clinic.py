@@ -20,8 +20,10 @@ from rulebatch.operators.checks import constraint_check
 from rulebatch.operators.joins import join_codes, lookup
 from rulebatch.operators.keyed import ordered_list, union_all
 from rulebatch.operators.ordered import sequential_id
+from rulebatch.operators.partitions import dealt, partitions_for
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
+from rulebatch.sources.scratch import materialize
 
 
 def late_bills(spark: SparkSession, source: str) -> DataFrame:
@@ -78,9 +80,11 @@ def statement_pages(
 ) -> DataFrame:
     """Each patient's fines as ordered lists, on as many pages as it takes to keep rows small."""
     fines = prior_year_fines(Extracts(spark, source), as_of)
-    fines = fines.select("national_id", "due_on", "visit_id", "fine")
-    lines = sequential_id(fines, "line_no", ["due_on", "visit_id"], ["national_id"])
-    return lines.groupBy("national_id", F.ceil(F.col("line_no") / page_size).alias("page_no")).agg(
+    fines = materialize(fines.select("national_id", "due_on", "visit_id", "fine"))
+    page, partitions = ["national_id", "page_no"], partitions_for(fines)
+    lines = sequential_id(fines, "line_no", ["due_on", "visit_id"], ["national_id"], partitions)
+    paged = dealt(lines.withColumn("page_no", F.ceil(lines.line_no / page_size)), page, partitions)
+    return paged.groupBy(*page).agg(
         ordered_list("line_no", "fine")["fine"].alias("fines"), F.count("*").alias("fine_count")
     )
 

@@ -97,3 +97,10 @@ def test_the_same_sample_is_drawn_in_bounded_tasks(spark, spread_spark, clinic):
     sample = draw(spread_spark, clinic)
     assert min(shuffles_by(sample, "visit_id"), default=0) >= TASKS
     assert rows(sample) == rows(draw(spark, clinic))
+
+
+def test_pages_are_numbered_and_collected_in_bounded_tasks(checked, source):
+    pages = checked("statement_pages", source(**clinic_tables(with_walk_ins)))
+    assert min(shuffles_by(pages, "page_no"), default=0) >= TASKS
+    # Each task that sorted has stored one file.
+    assert len(pages.inputFiles()) >= TASKS
