@@ -2,22 +2,28 @@
 
 from pyspark.sql import functions as F
 
+from rulebatch.operators.partitions import partitions_by
 from rulebatch.sources.extracts import Extracts
-from rulebatch.sources.schemas import YEAR_COLUMNS
+from rulebatch.sources.schemas import REDELIVERED, YEAR_COLUMNS
 
 
 def store_by_year(extracts: Extracts, folder: str) -> str:
     """Copy the extracts into a new folder, and give the ``source`` that reads them.
 
     Loans, visits and payments get a subfolder per year, such as ``paid_year=2024``, and one for the
-    rows without a date. A large year is spread over many files of even size.
+    rows without a date. A large year is spread over many files of even size. A task sorts all that
+    it writes, so the tasks of a long extract are sized by rows.
     """
     for name in extracts.delivered():
         rows, path = extracts[name], f"{folder}/{name}.parquet"
         # Without any rows there would be no subfolder, and so no file to tell the columns.
         if name in YEAR_COLUMNS and not rows.isEmpty():
-            day, year = YEAR_COLUMNS[name]
-            dated = rows.withColumn(year, F.year(day)).hint("rebalance", year)
+            (day, year), key = YEAR_COLUMNS[name], REDELIVERED[name]
+            dated = rows.withColumn(year, F.year(day))
+            if partitions := partitions_by(key, rows):
+                dated = dated.repartitionByRange(partitions, year, key)
+            else:
+                dated = dated.hint("rebalance", year)
             dated.write.parquet(path, partitionBy=year)
         else:
             rows.write.parquet(path)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rulebatch.catalog import all_queries
 from rulebatch.operators import partitions
+from rulebatch.sources.extracts import Extracts
+from rulebatch.sources.yearly import store_by_year
 from rulebatch.specs import sql_for
 from tests.support import assert_matches_sql, codes, rows, shuffles_by, write_extracts
 
@@ -104,3 +106,11 @@ def test_pages_are_numbered_and_collected_in_bounded_tasks(checked, source):
     assert min(shuffles_by(pages, "page_no"), default=0) >= TASKS
     # Each task that sorted has stored one file.
     assert len(pages.inputFiles()) >= TASKS
+
+
+def test_a_long_year_is_copied_by_bounded_tasks(spread_spark, clinic, output):
+    store_by_year(Extracts(spread_spark, clinic), output)
+    for name in ("visits", "payments"):
+        copy = Extracts(spread_spark, output)[name]
+        assert max(sizes(copy, F.input_file_name())) <= 2 * ROWS_PER_TASK
+        assert rows(copy) == rows(Extracts(spread_spark, clinic)[name])
