@@ -13,7 +13,13 @@ from rulebatch.functions.money import FINE, FINE_TOTAL, total
 from rulebatch.functions.text import alphabetical, full_name
 from rulebatch.operators.joins import HotKeys, is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
-from rulebatch.operators.partitions import dealt, merged_if_many, partitions_by, partitions_for
+from rulebatch.operators.partitions import (
+    dealt,
+    is_filtered_out,
+    merged_if_many,
+    partitions_by,
+    partitions_for,
+)
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.tables import Stamp, Store, TableSpec
@@ -95,6 +101,9 @@ def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
     bills = delivered.dropDuplicates(key)
     if is_small(bills):
         return F.broadcast(bills).join(visits, key).dropDuplicates(key)
+    if is_filtered_out(payments):
+        # Told that there are no bills, Spark shuffles none of the tables that they would meet.
+        return bills.limit(0).join(visits, key)
     if partitions := partitions_by("visit_id", payments, visits):
         bills = dealt(delivered, key, partitions).dropDuplicates(key).hint("shuffle_hash")
         return bills.join(dealt(visits, key, partitions), key).dropDuplicates(key)

@@ -44,6 +44,18 @@ def first_per_key(rows: DataFrame, key: str, places: int, *order: Column | str)
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def id_blocks(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Aggregate rows by blocks of 64 integer ids. ``id_count`` is each block's different ids.
+
+    Its sum is the exact distinct count, nulls aside. A block's ids are the bits of one number, so
+    ids that lie close together are held and shuffled as one row, and scattered ones as a row each.
+    """
+    number = F.col(key).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    blocks = rows.groupBy(F.shiftright(number, 6).alias("block"))
+    return blocks.agg(F.bit_count(F.bit_or(bit)).alias("id_count"), *measures)
+
+
 def keyed_update(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set the other columns of ``changes``, nulls included, on the rows with the same key."""
     columns = [name for name in changes.columns if name not in keys]

@@ -30,6 +30,11 @@ def partitions_for(*tables: DataFrame) -> int | None:
     return max(tasks, tables[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def is_filtered_out(rows: DataFrame) -> bool:
+    """Whether a large table has no row left after its filter, which Spark's estimate can't tell."""
+    return not is_small(rows) and not _counted(rows)
+
+
 def partitions_by(key: str, *tables: DataFrame) -> int | None:
     """Into how many partitions to deal tables by a key. They are counted, so should be stored.
 

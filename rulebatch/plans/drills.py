@@ -13,6 +13,7 @@ from rulebatch.clinic.roster import SERVICE_ROSTER, RosterRules
 from rulebatch.functions.dates import month_start, shift_months
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.functions.sealing import KEY_BYTES, Key
+from rulebatch.operators.keyed import id_blocks
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
 from rulebatch.plans.bank_run import BankRun, run_bank
 from rulebatch.plans.clinic_run import reload_clinic
@@ -153,5 +154,7 @@ def _read_by_name(spark: SparkSession, namespace: str, table: str) -> tuple:
     if not spark.catalog.tableExists(name):
         return table, 0, 0, 0
     amount = F.col(value).cast(INSTALLMENT_TOTAL) if value else F.lit(0)
-    figures = F.count("*"), F.count_distinct(key), total(amount, INSTALLMENT_TOTAL)
-    return table, *spark.table(name).agg(*figures).first()
+    measures = F.count("*").alias("rows"), F.sum(amount).alias("value")
+    blocks = id_blocks(spark.table(name), key, *measures)
+    counts = total("rows", "bigint"), total("id_count", "bigint")
+    return table, *blocks.agg(*counts, total("value", INSTALLMENT_TOTAL)).first()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rulebatch.bank.schedule import open_schedule
 from rulebatch.clinic.fines import LATE_PAYMENTS, reload_fines
 from rulebatch.clinic.roster import SERVICE_ROSTER, reload_roster
+from rulebatch.functions.money import total
 from rulebatch.functions.sealing import Key
-from rulebatch.operators.keyed import union_all
+from rulebatch.operators.keyed import id_blocks, union_all
 from rulebatch.operators.loads import LoadRefused, LoadReport
 from rulebatch.plans.bank_run import TARGETS, BankRun
 from rulebatch.plans.runs import open_run
@@ -167,5 +168,8 @@ def _run_addition(bank: BankRun, job: str) -> Totals:
 
 
 def _distinct_rows(extracts: Extracts, name: str) -> int:
-    rows = extracts[name]
-    return (rows.select(REDELIVERED[name]).distinct() if name in REDELIVERED else rows).count()
+    if name not in REDELIVERED:
+        return extracts[name].count()
+    # Rows without an id count as one.
+    blocks = id_blocks(extracts[name], REDELIVERED[name]).fillna({"id_count": 1})
+    return blocks.agg(total("id_count", "bigint")).first()[0]

@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulebatch.catalog import all_queries
+from rulebatch.clinic.fines import prior_year_fines
 from rulebatch.operators import partitions
+from rulebatch.operators.keyed import id_blocks
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.yearly import store_by_year
 from rulebatch.specs import sql_for
-from tests.support import assert_matches_sql, codes, rows, shuffles_by, write_extracts
+from tests.support import (
+    assert_matches_sql,
+    codes,
+    frame,
+    physical_plan,
+    rows,
+    shuffles_by,
+    write_extracts,
+)
 
 BILLS, PATIENTS, ROWS_PER_TASK = 2400, 1200, 100
 TASKS = BILLS // ROWS_PER_TASK
@@ -114,3 +124,15 @@ def test_a_long_year_is_copied_by_bounded_tasks(spread_spark, clinic, output):
         copy = Extracts(spread_spark, output)[name]
         assert max(sizes(copy, F.input_file_name())) <= 2 * ROWS_PER_TASK
         assert rows(copy) == rows(Extracts(spread_spark, clinic)[name])
+
+
+def test_a_year_without_late_payments_shuffles_nothing(spread_spark, clinic):
+    fines = prior_year_fines(Extracts(spread_spark, clinic), date(2005, 3, 15))
+    assert "Exchange" not in physical_plan(fines)
+    assert rows(fines) == []
+
+
+def test_ids_are_counted_exactly_in_a_row_per_block(spark):
+    ids = [*range(-128, 128), -(2**63), 2**63 - 1, 10**12]
+    blocks = id_blocks(frame(spark, "id bigint", [[i] for i in [*ids, *ids, None]]), "id")
+    assert rows(blocks, "id_count") == [(None,), *3 * [(1,)], *4 * [(64,)]]
