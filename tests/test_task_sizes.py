@@ -136,3 +136,8 @@ def test_ids_are_counted_exactly_in_a_row_per_block(spark):
     ids = [*range(-128, 128), -(2**63), 2**63 - 1, 10**12]
     blocks = id_blocks(frame(spark, "id bigint", [[i] for i in [*ids, *ids, None]]), "id")
     assert rows(blocks, "id_count") == [(None,), *3 * [(1,)], *4 * [(64,)]]
+
+
+def test_past_years_are_sorted_and_written_by_bounded_tasks(checked, clinic):
+    stored = checked("fines_backfill", clinic)
+    assert max(sizes(stored, F.input_file_name())) <= 2 * ROWS_PER_TASK
