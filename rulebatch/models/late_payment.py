@@ -9,7 +9,7 @@ from rulebatch.clinic.fines import billed_visits
 from rulebatch.functions.dates import month_start, unpaid_on, whole_years
 from rulebatch.models.risk import RiskModel
 from rulebatch.operators.joins import lookup
-from rulebatch.operators.partitions import merged_if_many
+from rulebatch.operators.partitions import merged_if_many, partitions_for, sums_by
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import materialize
@@ -52,14 +52,12 @@ def bill_examples(extracts: Extracts, learn_before: date, score_before: date) ->
         "other_punctual_bills": is_training & ~was_late,
     }
     births = merged_if_many(extracts["patients"]).select("national_id", "born_on")
-    records = (
-        bills.groupBy("national_id")
-        .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
-        .join(births, "national_id", "left")
-    )
-    features = {name: F.log1p(F.col(name) - kind.cast("int")) for name, kind in kinds.items()}
+    key, ones = ["national_id"], {name: kind.cast("int") for name, kind in kinds.items()}
+    records = sums_by(bills, key, "visit_id", **ones).join(births, key, "left")
+    features = {name: F.log1p(F.col(name) - own) for name, own in ones.items()}
     features["age_decade"] = F.floor(whole_years("born_on", due_on) / 10)
-    described = lookup(bills, records, ["national_id"], "left", spread_by="visit_id")
+    partitions = partitions_for(bills)
+    described = lookup(bills, records, key, "left", spread_by="visit_id", partitions=partitions)
     return described.withColumns(features)
 
 

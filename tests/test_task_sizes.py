@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rulebatch.catalog import all_queries
 from rulebatch.clinic.fines import prior_year_fines
+from rulebatch.models.late_payment import bill_examples
 from rulebatch.operators import partitions
 from rulebatch.operators.keyed import id_blocks
 from rulebatch.sources.extracts import Extracts
@@ -141,3 +142,11 @@ def test_ids_are_counted_exactly_in_a_row_per_block(spark):
 def test_past_years_are_sorted_and_written_by_bounded_tasks(checked, clinic):
     stored = checked("fines_backfill", clinic)
     assert max(sizes(stored, F.input_file_name())) <= 2 * ROWS_PER_TASK
+
+
+def test_the_same_features_are_built_in_bounded_tasks(spark, spread_spark, source):
+    folder = source(**clinic_tables(lambda visit: with_walk_ins(visit) if visit % 10 else None))
+    days = date(2024, 3, 1), date(2024, 4, 1)
+    examples = bill_examples(Extracts(spread_spark, folder), *days)
+    assert min(shuffles_by(examples, "national_id")) >= TASKS
+    assert rows(examples) == rows(bill_examples(Extracts(spark, folder), *days))
