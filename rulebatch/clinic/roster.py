@@ -20,6 +20,7 @@ from rulebatch.operators.checks import max_widths, not_null
 from rulebatch.operators.joins import join_codes
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.operators.ordered import OrderedGroups
+from rulebatch.operators.partitions import in_bounded_tasks
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.scratch import scratch_scope
@@ -87,7 +88,7 @@ class Roster(NamedTuple):
 
 def visits_between(visits: DataFrame, period: Column) -> DataFrame:
     """The distinct visits of a period that name a doctor, who becomes ``national_id``."""
-    named = visits.where(period & F.isnotnull("doctor_id"))
+    named = in_bounded_tasks(visits.where(period & F.isnotnull("doctor_id")), "visit_id")
     return named.dropDuplicates(["visit_id"]).withColumnRenamed("doctor_id", "national_id")
 
 

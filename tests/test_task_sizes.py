@@ -150,3 +150,7 @@ def test_the_same_features_are_built_in_bounded_tasks(spark, spread_spark, sourc
     examples = bill_examples(Extracts(spread_spark, folder), *days)
     assert min(shuffles_by(examples, "national_id")) >= TASKS
     assert rows(examples) == rows(bill_examples(Extracts(spark, folder), *days))
+
+
+def test_the_gap_report_drops_repeated_visits_in_bounded_tasks(checked, clinic):
+    assert min(shuffles_by(checked("rule_gap_report", clinic), "visit_id")) >= TASKS
