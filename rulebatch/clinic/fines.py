@@ -14,11 +14,11 @@ from rulebatch.functions.text import alphabetical, full_name
 from rulebatch.operators.joins import HotKeys, is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.operators.partitions import (
-    dealt,
+    dealt_without_floods,
     is_filtered_out,
     merged_if_many,
-    partitions_by,
     partitions_for,
+    partitions_unless_bucketed,
 )
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
@@ -104,9 +104,10 @@ def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
     if is_filtered_out(payments):
         # Told that there are no bills, Spark shuffles none of the tables that they would meet.
         return bills.limit(0).join(visits, key)
-    if partitions := partitions_by("visit_id", payments, visits):
-        bills = dealt(delivered, key, partitions).dropDuplicates(key).hint("shuffle_hash")
-        return bills.join(dealt(visits, key, partitions), key).dropDuplicates(key)
+    if partitions := partitions_unless_bucketed("visit_id", payments, visits):
+        bills = dealt_without_floods(delivered, key, partitions).dropDuplicates(key)
+        visits = dealt_without_floods(visits, key, partitions)
+        return bills.hint("shuffle_hash").join(visits, key).dropDuplicates(key)
     return bills.join(visits.dropDuplicates(key), key)
 
 

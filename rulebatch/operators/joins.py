@@ -56,11 +56,19 @@ class HotKeys:
         """Give each row every salt that its key can have."""
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
+    @cached_property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the frequent values. It is never null."""
+        return self._hashed.isin(*self.salts)
+
+    @cached_property
+    def _hashed(self) -> Column:
+        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self.key))
+
     @cached_property
     def _ways(self) -> Column:
-        hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self.key))
         salts = F.map_from_arrays(F.lit([*self.salts]), F.lit([*self.salts.values()]))
-        return F.when(hashed.isin(*self.salts), salts.cast("map<bigint,int>")[hashed]).otherwise(1)
+        return F.when(self.is_hot, salts.cast("map<bigint,int>")[self._hashed]).otherwise(1)
 
 
 def lookup(

@@ -35,17 +35,20 @@ def is_filtered_out(rows: DataFrame) -> bool:
     return not is_small(rows) and not _counted(rows)
 
 
+def partitions_unless_bucketed(key: str, *tables: DataFrame) -> int | None:
+    """``partitions_for``, or None if one of the large tables already lies in buckets of the key."""
+    large = [rows for rows in tables if not is_small(rows)]
+    return None if any(_is_partitioned(rows, key) for rows in large) else partitions_for(*large)
+
+
 def partitions_by(key: str, *tables: DataFrame) -> int | None:
     """Into how many partitions to deal tables by a key. They are counted, so should be stored.
 
     It is None where Spark's own plan is better: if the rows fit into one task, lie in buckets of
     the key, or hold a flood of one key, which an aggregate shrinks before its own shuffle.
     """
-    large = [rows for rows in tables if not is_small(rows)]
-    if not large or any(_is_partitioned(rows, key) for rows in large):
-        return None
-    partitions = partitions_for(*large)
-    if not partitions or any(HotKeys.of(rows, [key]).salts for rows in large):
+    partitions = partitions_unless_bucketed(key, *tables)
+    if not partitions or any(HotKeys.of(rows, [key]).salts for rows in tables):
         return None
     return partitions
 
@@ -55,6 +58,18 @@ def dealt(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataF
     return rows.repartition(partitions, *keys) if partitions else rows
 
 
+def dealt_without_floods(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """``dealt`` for stored rows that are copies if their keys are equal. Rare repeats stay.
+
+    The copies of a frequent key would meet in one task, so they are merged where they are read.
+    That takes a second scan, whose tasks hold only a row for each of those few keys.
+    """
+    hot = HotKeys.of(rows, keys, None if is_small(rows) else partitions)
+    if hot.salts:
+        rows = rows.where(~hot.is_hot).union(rows.where(hot.is_hot).dropDuplicates([*keys]))
+    return dealt(rows, keys, partitions)
+
+
 def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
     """Stored rows, ready to be grouped by a key or by columns that include it."""
     return dealt(rows, [key], partitions_by(key, rows))

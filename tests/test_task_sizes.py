@@ -19,6 +19,7 @@ from tests.support import (
     frame,
     physical_plan,
     rows,
+    shuffled_rows,
     shuffles_by,
     write_extracts,
 )
@@ -55,6 +56,12 @@ def with_walk_ins(visit):
     return visit % PATIENTS if visit % 3 else 60
 
 
+def flooded_tables(name, visit_id=7):
+    """One row of a table is delivered again as often as there are bills."""
+    tables = clinic_tables()
+    return tables | {name: tables[name] + BILLS * [tables[name][7] | dict(visit_id=visit_id)]}
+
+
 @pytest.fixture(scope="module")
 def clinic(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("clinic"), **clinic_tables())
@@ -100,6 +107,15 @@ def test_fines_are_worked_out_in_bounded_tasks(checked, clinic):
     assert max(sizes(fines, F.spark_partition_id())) <= 2 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("visit_id", [7, None])
+@pytest.mark.parametrize("name, column", [("visits", "specialty_code"), ("payments", "due_on")])
+def test_a_flood_of_copies_leaves_the_tasks_bounded(checked, source, name, column, visit_id):
+    fines = checked("fine_workings", source(**flooded_tables(name, visit_id)))
+    assert max(shuffles_by(fines, "visit_id")) >= TASKS
+    # The rows move once by visit and once by patient, without the flood.
+    assert 2 * BILLS <= shuffled_rows(fines, "visit_id", column) <= 2 * BILLS + ROWS_PER_TASK
+
+
 def test_lists_are_collected_in_bounded_tasks_and_a_long_one_stays_whole(checked, source):
     lists = checked("patient_fine_lists", source(**clinic_tables(with_walk_ins)))
     assert min(shuffles_by(lists, "national_id")) >= TASKS
