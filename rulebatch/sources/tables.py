@@ -406,12 +406,19 @@ class Store:
         is_for = {name: F.col("route") == name for name in targets}
         table = F.coalesce(*(F.when(is_for[name], spec.name) for name, spec in targets.items()))
         write, observation, folders = uuid4().hex, Observation(), ["table", "route", *partition_by]
+        path, in_path = f"{_ROUTED}/{write}", []
+        if len(targets) == 1:
+            # Sorting by route holds all the rows of a task, and one route needs no sorting.
+            ((only, spec),) = targets.items()
+            path = self[spec]._routed_folder(write, only)
+            in_path, folders = ["table", "route"], [*partition_by]
+        routed = rows.withColumn("route", route).withColumn("table", table)
+        if folders or sort_by:
+            routed = routed.sortWithinPartitions(*folders, *sort_by)
         (
-            rows.withColumn("route", route)
-            .withColumn("table", table)
-            .sortWithinPartitions(*folders, *sort_by)
-            .observe(observation, *(F.count_if(is_for[name]).alias(name) for name in targets))
-            .write.parquet(f"{self.folder}/{_ROUTED}/{write}", partitionBy=folders)
+            routed.observe(observation, *(F.count_if(is_for[name]).alias(name) for name in targets))
+            .drop(*in_path)
+            .write.parquet(f"{self.folder}/{path}", partitionBy=folders)
         )
         written = observation.get
         return {

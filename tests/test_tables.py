@@ -200,6 +200,16 @@ def test_routing_gives_an_empty_load_for_an_unused_route(store, things):
     }
 
 
+@pytest.mark.parametrize("values", [[], [(1, "a"), (2, None)]])
+@pytest.mark.parametrize("spec", [SPEC, replace(SPEC, partition_by=("value",), sort_by=("key",))])
+def test_a_single_route_is_stored_like_one_of_several(store, things, spec, values):
+    load = store.stage_routed(things(*values), F.lit("all"), {"all": spec})["all"]
+    assert load.measures == {"rows": len(values)}
+    assert store[spec].unused_folders() == [store[spec].load_path(load.folder)]
+    store[spec].replace(load)
+    assert rows(store.read(spec.name)) == values
+
+
 @pytest.mark.parametrize(
     ("values", "outcome"),
     [

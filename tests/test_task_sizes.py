@@ -9,6 +9,7 @@ from rulebatch.catalog import all_queries
 from rulebatch.clinic.fines import prior_year_fines
 from rulebatch.models.late_payment import bill_examples
 from rulebatch.operators import partitions
+from rulebatch.operators.joins import estimated_bytes
 from rulebatch.operators.keyed import id_blocks
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.yearly import store_by_year
@@ -160,6 +161,23 @@ def test_past_years_are_sorted_and_written_by_bounded_tasks(checked, clinic):
     assert max(sizes(stored, F.input_file_name())) <= 2 * ROWS_PER_TASK
 
 
+def test_a_year_with_a_flood_of_copies_is_written_by_bounded_tasks(spark, spread_spark, source):
+    tables = flooded_tables("visits")
+    folder, session = source(**tables | dict(patients=tables["patients"][:90])), spark.newSession()
+    # With the patients broadcast, the tasks that join bills and visits also write the files.
+    size = estimated_bytes(Extracts(session, folder)["patients"])
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    stored = all_queries()["fines_backfill"](session, folder)
+    assert_matches_sql(stored, folder, sql_for("fines_backfill"))
+    assert len(stored.inputFiles()) >= TASKS
+
+
+def test_a_single_year_is_written_without_sorting_it(spark, checked, clinic, monkeypatch):
+    frame_type = type(spark.range(0))
+    monkeypatch.setattr(frame_type, "sortWithinPartitions", lambda *_: pytest.fail("rows sorted"))
+    assert checked("fines_backfill", clinic).count() == BILLS
+
+
 def test_the_same_features_are_built_in_bounded_tasks(spark, spread_spark, source):
     folder = source(**clinic_tables(lambda visit: with_walk_ins(visit) if visit % 10 else None))
     days = date(2024, 3, 1), date(2024, 4, 1)
