@@ -15,6 +15,8 @@ from rulebatch.operators.joins import HotKeys, is_small, join_codes, lookup
 from rulebatch.operators.loads import LoadReport, guarded_load
 from rulebatch.operators.partitions import (
     dealt_without_floods,
+    expect_key,
+    hot_keys,
     is_filtered_out,
     merged_if_many,
     partitions_for,
@@ -97,15 +99,17 @@ def billed_visits(payments: DataFrame, visits: DataFrame) -> DataFrame:
     dropping the repeats and joining share one shuffle of each side. In large tables each task holds
     a bounded number of bills, and the visits pass by them without being held or sorted.
     """
-    key, delivered = ["visit_id"], payments.drop("recorded_at")
-    bills = delivered.dropDuplicates(key)
+    key = ["visit_id"]
+    bills = payments.drop("recorded_at").dropDuplicates(key)
     if is_small(bills):
         return F.broadcast(bills).join(visits, key).dropDuplicates(key)
+    expect_key("visit_id", payments, visits)
     if is_filtered_out(payments):
         # Told that there are no bills, Spark shuffles none of the tables that they would meet.
         return bills.limit(0).join(visits, key)
     if partitions := partitions_unless_bucketed("visit_id", payments, visits):
-        bills = dealt_without_floods(delivered, key, partitions).dropDuplicates(key)
+        delivered = dealt_without_floods(payments, key, partitions)
+        bills = delivered.drop("recorded_at").dropDuplicates(key)
         visits = dealt_without_floods(visits, key, partitions)
         return bills.hint("shuffle_hash").join(visits, key).dropDuplicates(key)
     return bills.join(visits.dropDuplicates(key), key)
@@ -123,14 +127,21 @@ def patient_bills(
     Unless the patients are broadcast, each task sorts a bounded number of them and of the bills.
     """
     visits = visits.withColumnRenamed("patient_id", "national_id")
+    if seeks_hot := not (hot_patients or is_small(patients)):
+        expect_key("national_id", visits)
     bills = join_codes(billed_visits(payments, visits), specialties)
+    partitions = partitions_for(payments, patients)
+    if seeks_hot:
+        # Where there are no bills, the visits needn't be read for their frequent patients.
+        searched = bills if is_filtered_out(payments) else visits
+        hot_patients = hot_keys(searched, ["national_id"], partitions)
     return lookup(
         bills,
         merged_if_many(patients),
         ["national_id"],
         spread_by="visit_id",
         keys_from=hot_patients or visits,
-        partitions=partitions_for(payments, patients),
+        partitions=partitions,
     )
 
 

@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulebatch.operators.bloom import PAGE_BYTES, bloom_filtered, bloom_split
+from rulebatch.operators.measures import measured
 
 # Hot keys are the most frequent ones in a sample. Any other key is rare in the sample or holds
 # less than 1 / MAX_HOT_KEYS of it. The sample only steers rows to tasks and never changes a result.
@@ -27,6 +29,33 @@ MAX_CODE_LIST_BYTES = 2**20
 MAX_PUSHED_VALUES = 1000
 
 
+class Profile(NamedTuple):
+    """A table's exact number of rows and, by key, the shares of its most frequent values."""
+
+    row_count: int
+    shares: Mapping[str, Mapping[int, float]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Profile":
+        """Count all rows and sample each of the keys, in one scan."""
+        if not keys:
+            return cls(measured(rows.groupBy().count())[0]["count"], {})
+        # A drawn row counts once under each key's hash. Every row counts once under a null hash:
+        # at place 0 if it was drawn, and otherwise without a place.
+        hashes = F.when(F.rand(0) < SAMPLE_FRACTION, F.array(F.lit(None), *map(F.xxhash64, keys)))
+        drawn = rows.select(F.posexplode_outer(hashes).alias("place", "hash"))
+        counts, is_total = drawn.groupBy("place", "hash").count(), F.isnull("hash")
+        frequent = counts.where(is_total | (F.col("count") >= MIN_SAMPLED_ROWS))
+        ranked = frequent.orderBy(is_total.desc(), F.desc("count"))
+        found = measured(ranked.limit(len(keys) * MAX_HOT_KEYS + 2))
+        totals = {place: count for place, hashed, count in found if hashed is None}
+        shares = {
+            key: {hashed: count / totals[0] for at, hashed, count in found if at == place}
+            for place, key in enumerate(keys, 1)
+        }
+        return cls(sum(totals.values()), shares)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The frequent values of a join key, and how to salt the two sides of a join for them."""
@@ -36,13 +65,22 @@ class HotKeys:
     salts: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "HotKeys":
-        """Find them with one small job. A small table has none and needs no job.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: int | None = None,
+        shares: Mapping[int, float] | None = None,
+    ) -> "HotKeys":
+        """Find them with one small job, or in a profile's ``shares``. A small table has none.
 
         Rows that are known to fill ``partitions`` are never small, and are salted for that many.
         """
         values = rows.select(*keys)
-        shares = {} if not partitions and is_small(values) else _largest_shares(values)
+        if not partitions and is_small(values):
+            shares = {}
+        elif shares is None:
+            shares = _largest_shares(values)
         pieces = PIECES_PER_PARTITION * max(shuffle_partitions(rows), partitions or 0)
         salts = {hashed: ceil(share * pieces) for hashed, share in shares.items()}
         spread = {hashed: ways for hashed, ways in salts.items() if ways > 1}

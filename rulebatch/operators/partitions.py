@@ -12,11 +12,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulebatch.operators.joins import SALT, HotKeys, is_small
+from rulebatch.operators.joins import SALT, HotKeys, Profile, is_small
 
 ROWS_PER_TASK = 500_000
 
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_expected_keys: WeakKeyDictionary[DataFrame, set[str]] = WeakKeyDictionary()
+_profiles: WeakKeyDictionary[DataFrame, Profile] = WeakKeyDictionary()
 
 
 def tasks_for(row_count: int) -> int:
@@ -24,6 +25,18 @@ def tasks_for(row_count: int) -> int:
     return ceil(row_count / ROWS_PER_TASK)
 
 
+def expect_key(key: str, *tables: DataFrame) -> None:
+    """Have a key of stored tables sampled by the scan that counts them, if it comes to one."""
+    for rows in tables:
+        _expected_keys.setdefault(rows, set()).add(key)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> HotKeys:
+    """``HotKeys.of``, which needs no scan of its own for an expected key of counted rows."""
+    shares = _profiles[rows].shares if rows in _profiles and len(keys) == 1 else {}
+    return HotKeys.of(rows, keys, partitions, shares.get(keys[0]))
+
+
 def partitions_for(*tables: DataFrame) -> int | None:
     """How many partitions the longest of some stored tables needs, or None if one task will do."""
     tasks = max((tasks_for(_counted(rows)) for rows in tables if not is_small(rows)), default=0)
@@ -47,8 +60,9 @@ def partitions_by(key: str, *tables: DataFrame) -> int | None:
     It is None where Spark's own plan is better: if the rows fit into one task, lie in buckets of
     the key, or hold a flood of one key, which an aggregate shrinks before its own shuffle.
     """
+    expect_key(key, *tables)
     partitions = partitions_unless_bucketed(key, *tables)
-    if not partitions or any(HotKeys.of(rows, [key]).salts for rows in tables):
+    if not partitions or any(hot_keys(rows, [key]).salts for rows in tables):
         return None
     return partitions
 
@@ -64,7 +78,7 @@ def dealt_without_floods(rows: DataFrame, keys: Sequence[str], partitions: int)
     The copies of a frequent key would meet in one task, so they are merged where they are read.
     That takes a second scan, whose tasks hold only a row for each of those few keys.
     """
-    hot = HotKeys.of(rows, keys, None if is_small(rows) else partitions)
+    hot = hot_keys(rows, keys, None if is_small(rows) else partitions)
     if hot.salts:
         rows = rows.where(~hot.is_hot).union(rows.where(hot.is_hot).dropDuplicates([*keys]))
     return dealt(rows, keys, partitions)
@@ -98,9 +112,9 @@ def merged_if_many(rows: DataFrame) -> DataFrame:
 
 def _counted(rows: DataFrame) -> int:
     """Several steps size their tasks by the same frame, which is counted only for the first."""
-    if rows not in _row_counts:
-        _row_counts[rows] = rows.count()
-    return _row_counts[rows]
+    if rows not in _profiles:
+        _profiles[rows] = Profile.of(rows, sorted(_expected_keys.get(rows, ())))
+    return _profiles[rows].row_count
 
 
 def _is_partitioned(rows: DataFrame, key: str) -> bool:

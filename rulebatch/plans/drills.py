@@ -14,6 +14,7 @@ from rulebatch.functions.dates import month_start, shift_months
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.functions.sealing import KEY_BYTES, Key
 from rulebatch.operators.keyed import id_blocks
+from rulebatch.operators.measures import shared_measures
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
 from rulebatch.plans.bank_run import BankRun, run_bank
 from rulebatch.plans.clinic_run import reload_clinic
@@ -96,7 +97,8 @@ def catalog_publication(spark: SparkSession, source: str, as_of: date | None = N
     """Publish last year's run, this year's and one with a wrong date, and read each by name.
 
     The first leaves out the deferral, and the last has only the clinic's jobs. It works in a
-    namespace of its own, and reports what a reader of each table sees after each run.
+    namespace of its own, and reports what a reader of each table sees after each run. All three
+    read the same delivery, so they share its counts.
     """
     runs = (
         (shift_months(as_of, -12), [job for job in JOBS if job != "installment_deferral"]),
@@ -104,7 +106,7 @@ def catalog_publication(spark: SparkSession, source: str, as_of: date | None = N
         (shift_months(as_of, -20 * 12), ["late_payment_fines", "community_service_roster"]),
     )
     namespace, lines = f"rehearsal_{uuid4().hex}", []
-    with scratch_scope():
+    with scratch_scope(), shared_measures():
         open_namespace(spark, namespace, scratch_folder(spark))
         try:
             for run_no, (day, jobs) in enumerate(runs, 1):

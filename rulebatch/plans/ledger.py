@@ -14,6 +14,7 @@ from rulebatch.functions.money import total
 from rulebatch.functions.sealing import Key
 from rulebatch.operators.keyed import id_blocks, union_all
 from rulebatch.operators.loads import LoadRefused, LoadReport
+from rulebatch.operators.measures import measured
 from rulebatch.plans.bank_run import TARGETS, BankRun
 from rulebatch.plans.runs import open_run
 from rulebatch.sources.extracts import Extracts
@@ -169,7 +170,7 @@ def _run_addition(bank: BankRun, job: str) -> Totals:
 
 def _distinct_rows(extracts: Extracts, name: str) -> int:
     if name not in REDELIVERED:
-        return extracts[name].count()
+        return measured(extracts[name].groupBy().count())[0]["count"]
     # Rows without an id count as one.
     blocks = id_blocks(extracts[name], REDELIVERED[name]).fillna({"id_count": 1})
-    return blocks.agg(total("id_count", "bigint")).first()[0]
+    return measured(blocks.agg(total("id_count", "bigint").alias("count")))[0]["count"]
