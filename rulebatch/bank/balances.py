loan_running_balance: shuffle each installment once, by loan

Symptom: Building the statements shuffled about 13 times the bytes of the installments table.
Evidence: On 0.011 GB, 2.97 million entries were shuffled by loan and day (68 MB) and again by loan for the balance (75 MB); the first shuffle merged next to nothing.
Fix: Installments with an entry so far are shuffled by loan into tasks sized by rows, and only then split into charges and credits, summed and balanced over one sort. A hot loan is still summed by day first, so it cannot fill a task. Nothing is broadcast, and the rows returned are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 420 -> 286 s, shuffle 1.64 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 470 -> 84 MB; at 6 GB of input CPU 1737 -> 958 s, shuffle 9.99 -> 1.48 GB, spill 3.48 -> 0.00 GB, read 0.62 -> 0.75 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 1174 -> 403 MB; with hot keys, at 1 GB of input CPU 369 -> 290 s, shuffle 1.64 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 470 -> 84 MB.

@@ -1,7 +1,7 @@
 """Balances over time, by loan and by client.
 
-Movements are summed by day before any window runs. A window then holds one row per calendar day at
-most, however many rows its loan or client has.
+The movements of a client or a hot loan are summed by day before any window runs. The window then
+holds one row per calendar day at most, however many rows that client or loan has.
 """
 
 from collections.abc import Mapping
@@ -14,26 +14,31 @@ from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.functions.rows import as_rows
 from rulebatch.operators.joins import lookup
 from rulebatch.operators.keyed import union_all
+from rulebatch.operators.partitions import dealt, expect_key, hot_keys, partitions_unless_bucketed
 from rulebatch.process_date import dated
 from rulebatch.sources.extracts import Extracts
 
 
 @dated
 def loan_running_balance(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
-    """Build each loan's statement: charges and payments by day, with the running balance."""
-    nothing = F.lit(None)
-    charge, credit = ("due_on", "amount", nothing), ("paid_on", nothing, "paid_amount")
-    entries = Extracts(spark, source)["installments"].select(
-        "loan_id", as_rows(charge, credit).alias("entry_on", "charged", "paid")
-    )
-    days = (
-        entries.where(F.col("entry_on") <= as_of)
+    """Build each loan's statement: charges and payments by day, with the running balance.
+
+    Installments are shuffled once, by loan, and only then split into charges and credits. A hot
+    loan would fill one task that way, so it is first summed by day where it is read.
+    """
+    installments = Extracts(spark, source)["installments"]
+    expect_key("loan_id", installments)
+    partitions = partitions_unless_bucketed("loan_id", installments)
+    is_hot = hot_keys(installments, ["loan_id"], partitions).is_hot
+    begun = installments.where((F.col("due_on") <= as_of) | (F.col("paid_on") <= as_of))
+    entries = _entries(dealt(begun.where(~is_hot), ["loan_id"], partitions), as_of)
+    hot_days = (
+        _entries(begun, as_of)
+        .where(is_hot)
         .groupBy("loan_id", "entry_on")
         .agg(*(total(name, INSTALLMENT_TOTAL).alias(name) for name in ("charged", "paid")))
     )
-    so_far = Window.partitionBy("loan_id").orderBy("entry_on")
-    balance = F.sum(days.charged - days.paid).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return days.withColumn("balance", balance.cast(INSTALLMENT_TOTAL))
+    return _statement(entries).union(_statement(hot_days))
 
 
 def dated_loans(loans: DataFrame) -> DataFrame:
@@ -90,3 +95,29 @@ def client_debt_at_request(spark: SparkSession, source: str, recent_days: int =
         "open_debt": sum_before("debt").cast(INSTALLMENT_TOTAL),
     }
     return history_at_request(loans, movements, measures).select("loan_id", "client_id", *measures)
+
+
+def _entries(installments: DataFrame, as_of: date) -> DataFrame:
+    nothing = F.lit(None)
+    charge, credit = ("due_on", "amount", nothing), ("paid_on", nothing, "paid_amount")
+    entries = installments.select(
+        "loan_id", as_rows(charge, credit).alias("entry_on", "charged", "paid")
+    )
+    return entries.where(F.col("entry_on") <= as_of)
+
+
+def _statement(entries: DataFrame) -> DataFrame:
+    """One line per loan and day. All its sums share one sort, where grouping would also hash."""
+    by_day = Window.partitionBy("loan_id").orderBy("entry_on")
+    that_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    charged, paid = (F.coalesce(name, F.lit(0)) for name in ("charged", "paid"))
+    lines = entries.select(
+        "loan_id",
+        "entry_on",
+        F.sum(charged).over(that_day).cast(INSTALLMENT_TOTAL).alias("charged"),
+        F.sum(paid).over(that_day).cast(INSTALLMENT_TOTAL).alias("paid"),
+        F.sum(charged - paid).over(so_far).cast(INSTALLMENT_TOTAL).alias("balance"),
+        F.lead("entry_on").over(by_day).alias("next_on"),
+    )
+    return lines.where(~F.equal_null("entry_on", "next_on")).drop("next_on")
