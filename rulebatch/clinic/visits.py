care_episodes: find and total episodes after one shuffle by patient

Symptom: Grouping visits into episodes shuffled almost four times the bytes of visits and payments.
Evidence: On 0.08 GB, every patient took the route meant for very frequent ones. After the join with the bills, six shuffles of 2.1 to 3.0 million rows (241 MB) built calendar spans, joined them back and counted doctors.
Fix: Billed visits are shuffled once by patient, into tasks sized by rows, where sorting finds and totals the episodes. Only hot patients still take the route by spans, so none can fill a task; their few spans are the only new broadcast, behind a size check. The rows returned are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 502 s, shuffle 3.33 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.83 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 789 -> 755 MB; at 6 GB of input CPU 2567 -> 1739 s, shuffle 20.28 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 5.00 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 872 -> 973 MB; with hot keys, at 1 GB of input CPU 597 -> 523 s, shuffle 3.02 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.84 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 789 -> 554 MB.

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from rulebatch.clinic.fines import paid_late
 from rulebatch.operators.graph import page_rank
-from rulebatch.operators.joins import lookup
+from rulebatch.operators.joins import HotKeys, lookup, shuffle_partitions
 from rulebatch.operators.keyed import union_all
 from rulebatch.operators.ordered import OrderedGroups
-from rulebatch.operators.partitions import in_bounded_tasks
+from rulebatch.operators.partitions import (
+    dealt,
+    expect_key,
+    hot_keys,
+    in_bounded_tasks,
+    partitions_for,
+)
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import SCHEMAS
 from rulebatch.sources.scratch import materialize
@@ -19,6 +25,7 @@ VISIT_TABLES = {
     "clean": TableSpec("clean_visits", _VALIDATED, partition_by=("visit_year",)),
     "quarantine": TableSpec("quarantined_visits", _VALIDATED, partition_by=("visit_year",)),
 }
+_EPISODE = ("patient_id", "started_on")
 
 
 def recorded_late() -> Column:
@@ -70,32 +77,20 @@ def visits_validated_load(spark: SparkSession, source: str, output: str | None =
 def care_episodes(spark: SparkSession, source: str, max_gap_days: int = 30) -> DataFrame:
     """Group each patient's visits into episodes of care, and count the late bills in each.
 
-    The calendar is cut into spans too short to hold a gap. Episodes are found among a patient's
-    spans, whose number doesn't grow with the visits, and each visit looks up the one of its span.
+    Visits are shuffled twice: by id, to drop repeats and meet their bills, and then by patient.
+    Those of a hot patient would fill one task that way, so they are spread over many instead.
     """
     extracts = Extracts(spark, source)
-    span = F.floor(F.unix_date("visited_on") / (max_gap_days + 1))
-    visits = extracts["visits"].dropna(subset=["patient_id", "visited_on"]).withColumn("span", span)
-    keys = ["patient_id", "span"]
-    in_order = Window.partitionBy("patient_id").orderBy("span")
-    goes_on = F.datediff("first_day", F.lag("last_day").over(in_order)) <= max_gap_days
-    episodes = (
-        visits.groupBy(*keys)
-        .agg(F.min("visited_on").alias("first_day"), F.max("visited_on").alias("last_day"))
-        .withColumn("start", F.when(goes_on, None).otherwise(F.col("first_day")))
-        .select(*keys, F.max("start").over(in_order).alias("started_on"))
-    )
+    visits = extracts["visits"].dropna(subset=["patient_id", "visited_on"])
     late = extracts["payments"].where(paid_late()).select("visit_id").distinct()
-    billed = visits.dropDuplicates(["visit_id"]).join(
-        late.withColumn("late", F.lit(True)), "visit_id", "left"
-    )
-    placed = lookup(billed, episodes, keys, spread_by="visit_id", keys_from=visits)
-    return placed.groupBy("patient_id", "started_on").agg(
-        F.max("visited_on").alias("ended_on"),
-        F.count("*").alias("visit_count"),
-        F.count_distinct("doctor_id").alias("doctor_count"),
-        F.count("late").alias("late_bills"),
-    )
+    expect_key("patient_id", visits)
+    if partitions := partitions_for(visits):
+        # A task holds its visits in two sorts at once, so it gets half the usual number.
+        partitions *= 2
+    hot = hot_keys(visits, ["patient_id"], partitions)
+    billed = _with_late(visits.where(~hot.is_hot).dropDuplicates(["visit_id"]), late)
+    episodes = _episodes_by_sorting(dealt(billed, ["patient_id"], partitions), max_gap_days)
+    return episodes.unionByName(_hot_episodes(visits, late, hot, max_gap_days))
 
 
 def handoffs(visits: DataFrame, doctors: DataFrame) -> DataFrame:
@@ -131,3 +126,66 @@ def doctor_handoff_rank(
     share = F.col("count") / F.col("handoffs_out")
     edges = materialize(weighted.select("source", "target", share.alias("share")))
     return page_rank(doctors, edges, iterations, damping).withColumnRenamed("id", "doctor_id")
+
+
+def _with_late(visits: DataFrame, late: DataFrame) -> DataFrame:
+    return visits.join(late.withColumn("late", F.lit(True)), "visit_id", "left")
+
+
+def _episodes_by_sorting(billed: DataFrame, max_gap_days: int) -> DataFrame:
+    """Sorted by doctor, an episode's doctors can be counted without hash tables of all visits."""
+    placed = _with_episode_start(billed, "visited_on", "visited_on", max_gap_days)
+    by_doctor = Window.partitionBy(*_EPISODE).orderBy("doctor_id")
+    whole = by_doctor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    new_doctor = F.nullif("doctor_id", F.lag("doctor_id").over(by_doctor))
+    figures = _episode_figures(F.count("new_doctor"))
+    return (
+        placed.withColumns({"new_doctor": new_doctor, "place": F.row_number().over(by_doctor)})
+        .withColumns({name: figure.over(whole) for name, figure in figures.items()})
+        .where(F.col("place") == 1)
+        .select(*_EPISODE, *figures)
+    )
+
+
+def _hot_episodes(visits: DataFrame, late: DataFrame, hot: HotKeys, max_gap_days: int) -> DataFrame:
+    """The episodes of the hot patients, whose visits never meet in one task.
+
+    The calendar is cut into spans too short to hold a gap. Episodes are found among a patient's
+    spans, whose number doesn't grow with the visits, and each visit looks up the one of its span.
+    """
+    span = F.floor(F.unix_date("visited_on") / (max_gap_days + 1)).alias("span")
+    own = visits.where(hot.is_hot).select("visit_id", "patient_id", "doctor_id", "visited_on", span)
+    own = own.dropDuplicates(["visit_id"])
+    if hot.salts:
+        # They are read twice, which shouldn't cost two scans of all visits.
+        own = materialize(own)
+    keys = ["patient_id", "span"]
+    spans = own.groupBy(*keys).agg(
+        F.min("visited_on").alias("first_day"), F.max("visited_on").alias("last_day")
+    )
+    started = _with_episode_start(spans, "first_day", "last_day", max_gap_days)
+    episodes = started.select(*keys, "started_on")
+    # Left to size this join by its few bytes, Spark would pack all late bills into a few tasks.
+    billed = _with_late(dealt(own, ["visit_id"], shuffle_partitions(own)), late)
+    placed = lookup(billed, episodes, keys, spread_by="visit_id", keys_from=hot)
+    figures = _episode_figures(F.count_distinct("doctor_id"))
+    return placed.groupBy(*_EPISODE).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _with_episode_start(
+    periods: DataFrame, first_day: str, last_day: str, max_gap_days: int
+) -> DataFrame:
+    """Add ``started_on`` to patients' visits, or to spans of them that hold no gap."""
+    in_order = Window.partitionBy("patient_id").orderBy(first_day)
+    goes_on = F.datediff(first_day, F.lag(last_day).over(in_order)) <= max_gap_days
+    starts = periods.withColumn("start", F.when(goes_on, None).otherwise(F.col(first_day)))
+    return starts.withColumn("started_on", F.max("start").over(in_order))
+
+
+def _episode_figures(doctor_count: Column) -> dict[str, Column]:
+    return {
+        "ended_on": F.max("visited_on"),
+        "visit_count": F.count("*"),
+        "doctor_count": doctor_count,
+        "late_bills": F.count("late"),
+    }
