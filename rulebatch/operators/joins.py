catalog_publication: take each count of the same rows only once

Symptom: Three publications from one delivery read 45.1 million rows, five times the rows of their input.
Evidence: On 0.11 GB, 10.1 million rows were read only to size tasks, separately for each job and date, and 3.0 million to total five tables again that the last run had left unchanged.
Fix: Counts are shared. One scan of the visits and one of the late payments size the fines and the roster for all dates, and load_ledger shares the first as well. Every name is still looked up after every run, but is scanned only if it stands for other loads than before. Load checks, the ledger's read-backs and the rows returned are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 1267 s, shuffle 3.55 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.56 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4796 -> 3378 s, shuffle 23.04 -> 22.05 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 16.14 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 463 -> 463 MB; with hot keys, at 1 GB of input CPU 1400 -> 1350 s, shuffle 3.44 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.50 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -34,26 +34,31 @@ class Profile(NamedTuple):
 
     row_count: int
     shares: Mapping[str, Mapping[int, float]]
+    part_counts: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Profile":
-        """Count all rows and sample each of the keys, in one scan."""
-        if not keys:
+    def of(cls, rows: DataFrame, keys: Sequence[str], parts: Sequence[Column] = ()) -> "Profile":
+        """Count all rows and those in each of ``parts``, and sample the keys, in one scan."""
+        if not (keys or parts):
             return cls(measured(rows.groupBy().count())[0]["count"], {})
         # A drawn row counts once under each key's hash. Every row counts once under a null hash:
         # at place 0 if it was drawn, and otherwise without a place.
         hashes = F.when(F.rand(0) < SAMPLE_FRACTION, F.array(F.lit(None), *map(F.xxhash64, keys)))
-        drawn = rows.select(F.posexplode_outer(hashes).alias("place", "hash"))
-        counts, is_total = drawn.groupBy("place", "hash").count(), F.isnull("hash")
+        flags = {f"_part_{i}": part for i, part in enumerate(parts)}
+        places = F.posexplode_outer(hashes).alias("place", "hash")
+        drawn = rows.withColumns(flags).select(places, *flags)
+        sizes = F.count("*").alias("count"), *(F.count_if(name).alias(name) for name in flags)
+        counts, is_total = drawn.groupBy("place", "hash").agg(*sizes), F.isnull("hash")
         frequent = counts.where(is_total | (F.col("count") >= MIN_SAMPLED_ROWS))
         ranked = frequent.orderBy(is_total.desc(), F.desc("count"))
         found = measured(ranked.limit(len(keys) * MAX_HOT_KEYS + 2))
-        totals = {place: count for place, hashed, count in found if hashed is None}
+        totals = {place: count for place, hashed, count, *_ in found if hashed is None}
         shares = {
-            key: {hashed: count / totals[0] for at, hashed, count in found if at == place}
+            key: {hashed: count / totals[0] for at, hashed, count, *_ in found if at == place}
             for place, key in enumerate(keys, 1)
         }
-        return cls(sum(totals.values()), shares)
+        part_counts = [sum(row[name] for row in found if row["hash"] is None) for name in flags]
+        return cls(sum(totals.values()), shares, part_counts)
 
 
 @dataclass(frozen=True)

@@ -6,13 +6,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row
 
-_taken: ContextVar[list[tuple[DataFrame, list[Row]]]] = ContextVar("measures")
+_taken: ContextVar[list[tuple[DataFrame, object]]] = ContextVar("measures")
 
 
 @contextmanager
 def shared_measures() -> Iterator[None]:
-    """Take each measure once within a block, during which no extract may change."""
-    token = _taken.set([])
+    """Take each measure once within a block, during which no extract may change. Blocks nest."""
+    token = _taken.set(_taken.get([]))
     try:
         yield
     finally:
@@ -21,10 +21,18 @@ def shared_measures() -> Iterator[None]:
 
 def measured(figures: DataFrame) -> list[Row]:
     """The few rows of an aggregate. Within ``shared_measures``, equal plans run only once."""
-    taken = _taken.get([])
-    for earlier, rows in taken:
-        if earlier.sameSemantics(figures):
-            return rows
-    rows = figures.collect()
-    taken.append((figures, rows))
+    rows = recalled(figures)
+    if rows is None:
+        rows = figures.collect()
+        remember(figures, rows)
     return rows
+
+
+def remember(plan: DataFrame, measure: object) -> None:
+    """Keep what was measured of a plan until ``shared_measures`` ends. Outside it, do nothing."""
+    _taken.get([]).append((plan, measure))
+
+
+def recalled(plan: DataFrame) -> object | None:
+    """What is remembered of an equal plan, if anything."""
+    return next((measure for known, measure in _taken.get([]) if known.sameSemantics(plan)), None)

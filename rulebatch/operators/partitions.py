@@ -5,7 +5,7 @@ of rows, and each hash table and sort in it then takes many times those bytes.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 from weakref import WeakKeyDictionary
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulebatch.operators.joins import SALT, HotKeys, Profile, is_small
+from rulebatch.operators.measures import recalled, remember
 
 ROWS_PER_TASK = 500_000
 
@@ -31,6 +32,21 @@ def expect_key(key: str, *tables: DataFrame) -> None:
         _expected_keys.setdefault(rows, set()).add(key)
 
 
+def count_parts(table: DataFrame, keys: Sequence[str], parts: Mapping[DataFrame, Column]) -> None:
+    """Within ``shared_measures``, let one scan size the tasks for a table and for parts of it.
+
+    Each part comes with the condition that its rows meet. It is still sampled by itself for a key
+    that has frequent values in the table. Small and bucketed tables need no count.
+    """
+    if is_small(table) or recalled(table) or any(_is_partitioned(table, key) for key in keys):
+        return
+    profile = Profile.of(table, keys, [*parts.values()])
+    remember(table, profile)
+    even = {key: {} for key in keys if not profile.shares[key]}
+    for part, row_count in zip(parts, profile.part_counts, strict=True):
+        remember(part, Profile(row_count, even))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> HotKeys:
     """``HotKeys.of``, which needs no scan of its own for an expected key of counted rows."""
     shares = _profiles[rows].shares if rows in _profiles and len(keys) == 1 else {}
@@ -113,7 +129,7 @@ def merged_if_many(rows: DataFrame) -> DataFrame:
 def _counted(rows: DataFrame) -> int:
     """Several steps size their tasks by the same frame, which is counted only for the first."""
     if rows not in _profiles:
-        _profiles[rows] = Profile.of(rows, sorted(_expected_keys.get(rows, ())))
+        _profiles[rows] = recalled(rows) or Profile.of(rows, sorted(_expected_keys.get(rows, ())))
     return _profiles[rows].row_count
 
 

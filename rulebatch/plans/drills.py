@@ -14,13 +14,14 @@ from rulebatch.functions.dates import month_start, shift_months
 from rulebatch.functions.money import INSTALLMENT_TOTAL, total
 from rulebatch.functions.sealing import KEY_BYTES, Key
 from rulebatch.operators.keyed import id_blocks
-from rulebatch.operators.measures import shared_measures
+from rulebatch.operators.measures import measured, shared_measures
 from rulebatch.plans.backfill import backfill_fines, backfill_passes
 from rulebatch.plans.bank_run import BankRun, run_bank
 from rulebatch.plans.clinic_run import reload_clinic
 from rulebatch.plans.ledger import JOBS
 from rulebatch.plans.publication import publish_results
 from rulebatch.plans.runs import start_run
+from rulebatch.plans.sizing import count_late_payments, count_visits
 from rulebatch.process_date import dated
 from rulebatch.session import side_by_side
 from rulebatch.sources.external import open_namespace
@@ -107,6 +108,9 @@ def catalog_publication(spark: SparkSession, source: str, as_of: date | None = N
     )
     namespace, lines = f"rehearsal_{uuid4().hex}", []
     with scratch_scope(), shared_measures():
+        extracts, days = Extracts(spark, source), [day for day, _ in runs]
+        count_visits(extracts, *days)
+        count_late_payments(extracts, *days)
         open_namespace(spark, namespace, scratch_folder(spark))
         try:
             for run_no, (day, jobs) in enumerate(runs, 1):
@@ -152,6 +156,7 @@ def sealed_credentials(spark: SparkSession, source: str, as_of: date | None = No
 
 
 def _read_by_name(spark: SparkSession, namespace: str, table: str) -> tuple:
+    """The name is looked up each time, and scanned unless it stands for loads already measured."""
     name, (key, value) = f"{namespace}.{table}", _FIGURES[table]
     if not spark.catalog.tableExists(name):
         return table, 0, 0, 0
@@ -159,4 +164,4 @@ def _read_by_name(spark: SparkSession, namespace: str, table: str) -> tuple:
     measures = F.count("*").alias("rows"), F.sum(amount).alias("value")
     blocks = id_blocks(spark.table(name), key, *measures)
     counts = total("rows", "bigint"), total("id_count", "bigint")
-    return table, *blocks.agg(*counts, total("value", INSTALLMENT_TOTAL)).first()
+    return table, *measured(blocks.agg(*counts, total("value", INSTALLMENT_TOTAL)))[0]

@@ -14,9 +14,10 @@ from rulebatch.functions.money import total
 from rulebatch.functions.sealing import Key
 from rulebatch.operators.keyed import id_blocks, union_all
 from rulebatch.operators.loads import LoadRefused, LoadReport
-from rulebatch.operators.measures import measured
+from rulebatch.operators.measures import measured, shared_measures
 from rulebatch.plans.bank_run import TARGETS, BankRun
 from rulebatch.plans.runs import open_run
+from rulebatch.plans.sizing import count_visits
 from rulebatch.sources.extracts import Extracts
 from rulebatch.sources.schemas import REDELIVERED, SCHEMAS
 from rulebatch.sources.scratch import literal_rows
@@ -115,11 +116,13 @@ def run_jobs(
         raise ValueError(f"there are no jobs {sorted(unknown)}, only {JOBS}")
     extracts.verify(*(name for name in SCHEMAS if name not in _UNREAD))
     ledger, options = store[LEDGER], {"employee_credentials": {"key": key}}
-    with open_run(store, "load_ledger", as_of, jobs) as run:
+    with open_run(store, "load_ledger", as_of, jobs) as run, shared_measures():
         open_schedule(extracts, store)
         for job in run.jobs:
             if ledger.has(stamp := run.stamp(job)):
                 continue
+            if job == "late_payment_fines" and "community_service_roster" in run.jobs:
+                count_visits(extracts, run.as_of)
             if refresh := REFRESHES.get(job):
                 totals = refresh.run(extracts, store, run.as_of, stamp, **options.get(job, {}))
             else:

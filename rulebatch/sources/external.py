@@ -94,16 +94,16 @@ def _merging_query(
 ) -> str:
     if not base.keys or len(tables) == 1:
         return " UNION ALL ".join(f"SELECT {_listed(columns)} FROM {table}" for table in tables)
-    changes = (f"SELECT *, {i} AS _part FROM {table}" for i, table in enumerate(tables[1:]))
+    later = (f"SELECT *, {i} AS _part FROM {table}" for i, table in enumerate(tables[1:]))
+    # With a WITH clause instead of subqueries, Spark couldn't tell that two reads are the same.
+    first, changes = f"(SELECT *, -1 AS _part FROM {tables[0]})", f"({' UNION ALL '.join(later)})"
     rank = f"struct({_name(precedence)}, _part)" if precedence else "_part"
     newest = ", ".join(f"max_by({column}, {rank}) AS {column}" for column in map(_name, columns))
-    ahead = _not_overridden("changes", "base", base, [*base.schema.names, "_part"], precedence)
+    ahead = _not_overridden(changes, first, base, [*base.schema.names, "_part"], precedence)
     return f"""
-        WITH base AS (SELECT *, -1 AS _part FROM {tables[0]}),
-        changes AS ({" UNION ALL ".join(changes)})
-        {_not_overridden("base", "changes", base, columns, precedence)}
+        {_not_overridden(first, changes, base, columns, precedence)}
         UNION ALL
-        SELECT {newest} FROM {f"({ahead})" if precedence else "changes"}
+        SELECT {newest} FROM {f"({ahead})" if precedence else changes}
         GROUP BY {_listed(base.keys)}
     """
 
